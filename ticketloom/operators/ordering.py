@@ -1,0 +1,124 @@
+"""Order-dependent steps that stay parallel when one group holds much of a table.
+
+A window sends each group to one task. These functions use one only when the groups are known to be
+small. Otherwise they cut the sorted rows into slices, work on each slice alone, and carry a one-row
+summary from slice to slice. ``order`` must always leave no ties within a group.
+"""
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from ticketloom.runtime import Limits, Stored, materialize
+
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id holds the partition above this bit and the row number below it.
+_PARTITION_BIT = 33
+
+
+def top_rows(frame: DataFrame, group: Order, order: Order, limit: int, name: str) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``name``.
+
+    Spark applies the limit before the shuffle too, so a large group is no burden.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn(name, place).where(F.col(name) <= limit)
+
+
+def first_row(frame: DataFrame, group: Order, order: Order) -> DataFrame:
+    """The first row of each group."""
+    return top_rows(frame, group, order, 1, "_place").drop("_place")
+
+
+def group_size_bound(stored: Stored, group: Sequence[str]) -> int:
+    """A number of rows that no group exceeds. Groups are counted only if the total is large."""
+    if stored.rows <= Limits.of(stored.frame.sparkSession).window_rows:
+        return stored.rows
+    return stored.frame.groupBy(*group).count().agg(F.max("count")).first()[0]
+
+
+def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
+    """Number all rows without gaps. The result is stored, so it is cheap to read repeatedly."""
+    sliced = _slices(frame, order)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
+    first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice]")
+    number = first_of_slice + F.col("_place") % 2**_PARTITION_BIT
+    return sliced.withColumn(name, number).drop("_slice", "_place")
+
+
+def rank_within(
+    frame: DataFrame, group: Sequence[str], order: Order, name: str, max_rows: int | None = None
+) -> DataFrame:
+    """Number the rows of each group from 1. See ``look_back`` for ``max_rows``."""
+    counted = look_back(frame, group, order, sums={name: F.lit(1)}, max_rows=max_rows)
+    return counted.withColumn(name, (F.col(name) + 1).cast("int"))
+
+
+def look_back(
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    *,
+    sums: Mapping[str, Column] | None = None,
+    lasts: Mapping[str, Column] | None = None,
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Add columns that describe the rows strictly before each row in its group.
+
+    Args:
+        group: Non-null columns.
+        sums: New columns that hold the total of an expression, 0 at the start of a group.
+        lasts: New columns that hold the last non-null value of an expression.
+        max_rows: A number of rows that no group exceeds, if known; else it is measured.
+    """
+    sums, lasts = sums or {}, lasts or {}
+    limit = Limits.of(frame.sparkSession).window_rows
+    if max_rows is None or max_rows > limit:
+        stored = materialize(frame)
+        frame, max_rows = stored.frame, group_size_bound(stored, group)
+    if max_rows <= limit:
+        return frame.withColumns(_over(Window.partitionBy(*group).orderBy(*order), sums, lasts))
+
+    sliced, piece = _slices(frame, [*group, *order]), [*group, "_slice"]
+    summaries = sliced.groupBy(*piece).agg(
+        *(F.sum(value).alias(f"_{name}") for name, value in sums.items()),
+        *(
+            F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias(f"_{name}")
+            for name, value in lasts.items()
+        ),
+    )
+    carried = summaries.withColumns(
+        _over(
+            Window.partitionBy(*group).orderBy("_slice"),
+            {f"_{name}": F.col(f"_{name}") for name in sums},
+            {f"_{name}": F.col(f"_{name}") for name in lasts},
+        )
+    )
+    return (
+        sliced.withColumns(_over(Window.partitionBy(*piece).orderBy("_place"), sums, lasts))
+        .join(carried, piece)
+        .select(
+            *frame.columns,
+            *((F.col(name) + F.col(f"_{name}")).alias(name) for name in sums),
+            *(F.coalesce(name, f"_{name}").alias(name) for name in lasts),
+        )
+    )
+
+
+def _slices(frame: DataFrame, order: Order) -> DataFrame:
+    """Sort into ranges and store them: range bounds are sampled, so a rerun could move them."""
+    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(places)).frame
+
+
+def _over(
+    window: WindowSpec, sums: Mapping[str, Column], lasts: Mapping[str, Column]
+) -> dict[str, Column]:
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.coalesce(F.sum(value).over(before), F.lit(0)) for name, value in sums.items()}
+    return totals | {name: F.last(value, True).over(before) for name, value in lasts.items()}
