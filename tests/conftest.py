@@ -1,9 +1,13 @@
 import os
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 
+from tests.awkward_tables import AwkwardTables, write_table
+from tests.brute_force.expected import Expected
 from ticketloom.runtime import build_session
+from ticketloom.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -24,9 +28,27 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def sample():
+    """The sample tables, and what every query should make of them."""
+    return Expected(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    """Small, dirty and skewed tables, and what every query should make of them."""
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables(seed=1).write(folder)
+    return Expected(folder)
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    """Tables without rows, but for the one allowlist file that an ingest insists on."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    write_table(folder, "allowlist_files", [(1, "team", date(2026, 1, 1), "VIN: A\n1. 7")])
+    return Expected(folder)
 
 
 @pytest.fixture

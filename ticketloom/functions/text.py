@@ -69,31 +69,29 @@ def clean_program(text: Column | str) -> Column:
     return F.coalesce(non_blank(text), F.lit(MISSING_PROGRAM))
 
 
-def local_summary(text: Column) -> Column:
+def local_summary(column: str) -> Column:
     """The first half of a bilingual ``local text / English text`` summary, stripped.
 
     A slash inside square brackets, as in ``[A/C]``, divides nothing. Brackets nest, a stray ``]``
     closes nothing, and an unclosed ``[`` shields the rest of the text.
     """
-    flat = F.regexp_extract(text, _UP_TO_OPEN_SLASH, 0)
-    nested = F.left(text, _length_before_open_slash(text))
-    return strip(F.when(text.rlike(_NESTED_BRACKET), nested).otherwise(flat))
-
-
-def _length_before_open_slash(text: Column) -> Column:
-    """Count bracket depth, which a regular expression cannot. A depth of -1 means finished."""
-
-    def advance(state: Column, token: Column) -> Column:
-        depth = state["depth"]
-        finished = (depth < 0) | ((depth == 0) & (token == "/"))
-        change = (token == "[").cast("int") - (token == "]").cast("int")
-        return F.struct(
-            F.when(finished, -1).otherwise(F.greatest(depth + change, F.lit(0))).alias("depth"),
-            (state["length"] + F.when(finished, 0).otherwise(F.length(token))).alias("length"),
-        )
-
-    tokens = F.regexp_extract_all(text, F.lit(_RUN_OR_DELIMITER), 0)
-    return F.aggregate(tokens, F.expr("struct(0 AS depth, 0 AS length)"), advance)["length"]
+    # A regular expression cannot count, so the rare nested brackets are folded over.
+    nested_length = f"""
+        aggregate(
+            regexp_extract_all(`{column}`, r'{_RUN_OR_DELIMITER}', 0),
+            struct(0 AS depth, 0 AS length, false AS cut),
+            (seen, token) -> if(
+                seen.cut OR (token = '/' AND seen.depth = 0),
+                struct(0 AS depth, seen.length AS length, true AS cut),
+                struct(
+                    greatest(seen.depth + int(token = '[') - int(token = ']'), 0) AS depth,
+                    seen.length + length(token) AS length,
+                    false AS cut))).length"""
+    first_half = f"""
+        CASE WHEN NOT contains(`{column}`, '/') THEN `{column}`
+             WHEN `{column}` RLIKE r'{_NESTED_BRACKET}' THEN left(`{column}`, {nested_length})
+             ELSE regexp_extract(`{column}`, r'{_UP_TO_OPEN_SLASH}', 0) END"""
+    return strip(F.expr(first_half))
 
 
 def plain_wording(text: Column | str) -> Column:

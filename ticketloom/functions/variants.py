@@ -1,8 +1,16 @@
-"""Loosely typed JSON, held as Spark variants: any tracker field may take any shape."""
+"""Loosely typed JSON, held as Spark variants: any tracker field may take any shape.
 
-from pyspark.sql import Column, DataFrame
+These expressions nest deeply, so they are composed as SQL text: each function takes the SQL of a
+variant and returns SQL for ``F.expr``.
+"""
+
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.errors import InvalidInput
+
 # The members of a tracker object that can carry its value, in order of preference.
 VALUE_MEMBERS = ("value", "name", "key")
 
@@ -13,84 +21,80 @@ EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 _WHOLE_DECIMAL = r"\ADECIMAL\(([1-9]|1[0-8]),0\)"
 
 
-def with_json_object(frame: DataFrame, name: str, text: Column) -> DataFrame:
+def with_json_object(frame: DataFrame, name: str, text: str) -> DataFrame:
     """Add the variant column ``name``: the text parsed, or null unless it is one JSON object.
 
     A member named twice keeps its last value, for which a session setting is switched on.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value. Inside a wrapper that is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"v":'), text, F.lit("}]")))
-    parsed = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.try_variant_get(wrapped, "$[0].v", "variant"))
+    wrapped = f"""try_parse_json('[{{"v":' || {text} || '}}]')"""
+    opens_object = f"startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{')"
+    parsed = f"if({opens_object}, try_variant_get({wrapped}, '$[0].v'), NULL)"
     # Filters are not pushed through a generator, so no later step can parse the text again.
-    return frame.withColumn(name, F.explode(F.array(parsed)))
+    return frame.withColumn(name, F.expr(f"explode(array({parsed}))"))
 
 
-def member(value: Column | str, *names: str) -> Column:
+def member(value: str, *names: str) -> str:
     """The value found by following member names, or null if an object on the way is missing."""
-    return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")
+    if not all(re.fullmatch(r"[^\\'\"?]+", name) for name in names):
+        raise InvalidInput(f"a member name is empty or holds a special character: {names}")
+    path = "".join(f'["{name}"]' for name in names)
+    return f"try_variant_get({value}, '${path}')"
 
 
-def string_value(value: Column) -> Column:
+def string_value(value: str) -> str:
     """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
 
-def integer_value(value: Column) -> Column:
+def integer_value(value: str) -> str:
     """The value if it is a JSON integer, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
 
 
-def value_text(value: Column) -> Column:
+def value_text(value: str) -> str:
     """A string as it is, ``''`` for a missing or empty value, and compact JSON for the rest."""
-    kind, text = F.schema_of_variant(value), value.cast("string")
-    shown = (
-        F.when(kind == "STRING", text)
-        .when(text.isin(*EMPTY_VALUES), "")
-        .when(kind.rlike(_WHOLE_DECIMAL), F.concat(text, F.lit(".0")))
-        .otherwise(text)
-    )
-    return F.coalesce(shown, F.lit(""))
+    kind, text = f"schema_of_variant({value})", f"string({value})"
+    return f"""
+        CASE WHEN {kind} = 'STRING' THEN {text}
+             WHEN {text} IS NULL OR {text} IN {EMPTY_VALUES} THEN ''
+             WHEN {kind} RLIKE r'{_WHOLE_DECIMAL}' THEN {text} || '.0'
+             ELSE {text} END"""
 
 
-def json_shape(value: Column | str) -> Column:
+def json_shape(value: str) -> str:
     """The JSON type: null, boolean, number, string, list or object."""
-    shapes = F.expr(
-        "map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string',"
-        " 'ARRAY', 'list', 'OBJECT', 'object')"
-    )
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(shapes, kind), F.lit("number"))
+    scalars = "'VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string'"
+    shapes = f"map({scalars}, 'ARRAY', 'list', 'OBJECT', 'object')"
+    kind = f"substring_index(schema_of_variant({value}), '<', 1)"
+    return f"coalesce(try_element_at({shapes}, {kind}), 'number')"
 
 
-def leaf_texts(value: Column) -> Column:
+def leaf_texts(value: str) -> str:
     """The ``value_text`` of every scalar in a nest of lists and objects, however deep.
 
     A list stands for all its elements, an object for its first non-null ``VALUE_MEMBERS`` member.
     Each step of the fold opens one level; the number of opening brackets bounds the levels.
     """
-
-    def open_level(state: Column, _: Column) -> Column:
-        nodes = state["nodes"]
-        texts = F.transform(F.filter(nodes, _is_scalar), value_text)
-        opened = F.struct(
-            F.flatten(F.transform(nodes, _children)).alias("nodes"),
-            F.concat(state["texts"], texts).alias("texts"),
-        )
-        return F.when(F.size(nodes) > 0, opened).otherwise(state)
-
-    brackets = F.coalesce(F.regexp_count(value.cast("string"), F.lit(r"[\[{]")), F.lit(0))
-    start = F.struct(F.array(value).alias("nodes"), F.array().cast("array<string>").alias("texts"))
-    nested = F.aggregate(F.sequence(F.lit(0), brackets), start, open_level)["texts"]
-    plain = F.array(value.cast("string"))
-    return F.when(F.schema_of_variant(value) == "STRING", plain).otherwise(nested)
-
-
-def _is_scalar(node: Column) -> Column:
-    return node.try_cast("array<variant>").isNull() & node.try_cast("map<string,variant>").isNull()
-
-
-def _children(node: Column) -> Column:
-    members = F.array(*(member(node, name) for name in VALUE_MEMBERS))
-    filled = F.filter(members, lambda found: found.isNotNull() & ~F.is_variant_null(found))
-    return F.coalesce(node.try_cast("array<variant>"), F.slice(filled, 1, 1))
+    as_list = "try_cast(node AS array<variant>)"
+    is_scalar = f"{as_list} IS NULL AND try_cast(node AS struct<any: int>) IS NULL"
+    members = ", ".join(member("node", name) for name in VALUE_MEMBERS)
+    filled = f"filter(array({members}), found -> found IS NOT NULL AND NOT is_variant_null(found))"
+    children = f"transform(seen.nodes, node -> coalesce({as_list}, slice({filled}, 1, 1)))"
+    texts = f"transform(filter(seen.nodes, node -> {is_scalar}), node -> {value_text('node')})"
+    nested = f"""
+        aggregate(
+            sequence(0, coalesce(regexp_count(string({value}), r'[\\[{{]'), 0)),
+            struct(array({value}) AS nodes, cast(array() AS array<string>) AS texts),
+            (seen, level) -> if(
+                size(seen.nodes) = 0,
+                seen,
+                struct(flatten({children}) AS nodes, seen.texts || {texts} AS texts))).texts"""
+    option = member(value, VALUE_MEMBERS[0])
+    return f"""
+        CASE WHEN schema_of_variant({value}) = 'STRING' THEN array(string({value}))
+             WHEN schema_of_variant({option}) = 'STRING' THEN array(string({option}))
+             WHEN schema_of_variant({value}) = 'ARRAY<STRING>'
+                  THEN array_compact(cast({value} AS array<string>))
+             ELSE {nested} END"""

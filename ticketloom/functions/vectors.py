@@ -10,15 +10,25 @@ SIMILARITY_PLACES = 12
 
 
 def squared_norm(vector: Column | str) -> Column:
-    """The sum of squares. It is null, NaN or infinite if any element is."""
+    """The sum of the squared elements."""
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
 
+def is_finite(vector: Column | str) -> Column:
+    """Whether no element is null, NaN or infinite. That holds for a null or empty vector too."""
+    # A search that finds nothing answers null if the list holds a null.
+    is_complete = F.array_contains(vector, float("nan")).eqNullSafe(False)
+    return F.isnull(vector) | (is_complete & ~_peak(vector).eqNullSafe(float("inf")))
+
+
+def is_zero(vector: Column | str) -> Column:
+    """Whether a finite vector has elements, all of which are zero."""
+    return _peak(vector).eqNullSafe(0.0)
+
+
 def is_usable(vector: Column | str, dimension: int = DIMENSION) -> Column:
     """Whether the vector has ``dimension`` finite elements that are not all zero."""
-    # The logarithm is finite exactly for a positive, finite sum, so one pass tests everything.
-    has_direction = F.log(squared_norm(vector)) < float("inf")
-    return F.coalesce((F.size(vector) == dimension) & has_direction, F.lit(False))
+    return F.array_size(vector).eqNullSafe(dimension) & is_finite(vector) & ~is_zero(vector)
 
 
 def unit_vector(vector: Column | str) -> Column:
@@ -38,3 +48,7 @@ def fingerprint(*columns: Column | str) -> Column:
     """A 128-bit digest as text, by which copies are found without shuffling on whole vectors."""
     halves = (F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2))
     return F.concat_ws("-", *halves)
+
+
+def _peak(vector: Column | str) -> Column:
+    return F.greatest(F.array_max(vector), F.negative(F.array_min(vector)))

@@ -5,15 +5,12 @@ to its stored vector. New texts can then be compared with the stored vectors. Tr
 synonyms lie close wherever the stored vectors say so; unseen words are ignored.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.encoders import Encode, Encoder, words_of
-from ticketloom.errors import InvalidInput
 from ticketloom.functions.text import words
 from ticketloom.functions.vectors import DIMENSION
 from ticketloom.kernels.batches import matrix_of, unit_rows
@@ -38,24 +35,25 @@ def imitate_encoder(
     place = {row["word"]: number for number, row in enumerate(listed, start=1)}
     width = len(place) + 1
 
-    def features(texts: Sequence[str]) -> np.ndarray:
-        """Which words each text has, after a constant, scaled to unit length."""
-        present = np.zeros((len(texts), width), dtype=np.float32)
-        for row, text in zip(present, texts):
-            row[[0, *(place.get(word, 0) for word in words_of(text or ""))]] = 1
-        return unit_rows(present)
+    def places(text: str | None) -> np.ndarray:
+        """The known words of a text, after the place 0 that every text has."""
+        return np.array(sorted({0, *(place.get(word, 0) for word in words_of(text or ""))}))
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
-        given = features(batch["summary"].to_pylist())
-        wanted = unit_rows(matrix_of(batch["embedding"])).astype(np.float32)
-        return np.hstack([given.T @ given, given.T @ wanted])
-
-    total = matrix_total(examples.select("summary", "embedding"), (width, width + dimension), moments)
-    if not total.any():
-        raise InvalidInput("there is no stored vector to learn from")
-    weights = np.linalg.solve(total[:, :width] + _RIDGE * np.eye(width), total[:, width:])
+        """The normal equations, with each text's word indicators scaled to unit length."""
+        together, toward = np.zeros((width, width)), np.zeros((width, dimension))
+        wanted = unit_rows(matrix_of(batch["embedding"]))
+        for used, vector in zip(map(places, batch["summary"].to_pylist()), wanted):
+            together[used[:, None], used] += 1 / len(used)
+            toward[used] += vector / np.sqrt(len(used))
+        return np.hstack([np.triu(together), toward])
+
+    shape = (width, width + dimension)
+    total = matrix_total(examples.select("summary", "embedding"), shape, moments)
+    upper, toward = np.hsplit(total, [width])
+    weights = np.linalg.solve(upper + np.triu(upper, 1).T + _RIDGE * np.eye(width), toward)
 
     def load() -> Encode:
-        return lambda texts: features(texts) @ weights
+        return lambda texts: np.array([weights[places(text)].sum(axis=0) for text in texts])
 
     return Encoder(name, dimension, load)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import clean_program, is_blank, or_empty, strip
-from ticketloom.functions.vectors import DIMENSION, squared_norm
-from ticketloom.runtime import materialize
+from ticketloom.functions.vectors import DIMENSION, is_finite, is_zero
+from ticketloom.runtime import lookup, materialize
 
 log = logging.getLogger(__name__)
 
@@ -73,9 +73,9 @@ def align(
             "encoder",
             "faults",
         ),
-        aligned=F.expr("count_if(size(faults) = 0)"),
+        aligned=F.expr("count_if(faults = '')"),
         mixed=F.expr("min(encoder) != max(encoder)"),
-        **{fault: F.expr(f"count_if(array_contains(faults, '{fault}'))") for fault in FAULTS},
+        **{fault: F.expr(f"count_if(contains(faults, '{fault}'))") for fault in FAULTS},
     )
     if checked.metrics["mixed"]:
         raise InvalidInput("the vectors come from several encoders and cannot be compared")
@@ -85,7 +85,7 @@ def align(
     if found:
         log.warning("set aside faulty vectors: %s", found)
     return Alignment(
-        issues=checked.frame.where("size(faults) = 0").drop("vector_row", "encoder", "faults"),
+        issues=checked.frame.where("faults = ''").drop("vector_row", "encoder", "faults"),
         faults=_listed(checked.frame),
         counts={"aligned": checked.metrics["aligned"]} | found,
     )
@@ -106,7 +106,7 @@ def vector_states(issues: DataFrame, vectors: DataFrame, dimension: int = DIMENS
     state = (
         F.when(is_blank("summary"), "blank_summary")
         .when(F.isnull("repeated"), "no_vector")
-        .when(F.size("faults") > 0, "faulty")
+        .when(F.col("faults") != "", "faulty")
         .when(strip("stored_summary") == strip("summary"), "up_to_date")
         .otherwise("outdated")
     )
@@ -148,8 +148,8 @@ def _stored(issues: DataFrame, vectors: DataFrame) -> DataFrame:
 def _checked(issues: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:
     stored = _stored(issues, vectors)
     repeats = stored.groupBy("source_row").agg(F.expr("count(*) > 1 AS repeated")).where("repeated")
-    joined = stored.join(_known(issues), "source_row", "left").join(repeats, "source_row", "left")
-    return _with_faults(joined, dimension)
+    joined = stored.join(_known(issues), "source_row", "left")
+    return _with_faults(joined.join(lookup(repeats), "source_row", "left"), dimension)
 
 
 def _with_faults(rows: DataFrame, dimension: int) -> DataFrame:
@@ -157,16 +157,20 @@ def _with_faults(rows: DataFrame, dimension: int) -> DataFrame:
         "bad_source_row": "known IS NULL",
         "repeated_source_row": "repeated",
         "bad_shape": f"NOT array_size(embedding) <=> {int(dimension)}",
-        "not_finite": "embedding IS NOT NULL AND (square < double('inf')) IS NOT TRUE",
-        "zero_vector": "array_size(embedding) > 0 AND square = 0",
+        "not_finite": "NOT finite",
+        "zero_vector": "finite AND zero",
         "stale_key": "known AND stored_key != coalesce(issue_key, '')",
         "empty_key": "known AND keyless",
     }
     flags = ", ".join(f"if({applies[fault]}, '{fault}', NULL)" for fault in FAULTS)
-    measures = {"square": squared_norm("embedding"), "keyless": is_blank("issue_key")}
-    return rows.withColumns(measures).withColumn("faults", F.expr(f"array_compact(array({flags}))"))
+    facts = {
+        "finite": is_finite("embedding"),
+        "zero": is_zero("embedding"),
+        "keyless": is_blank("issue_key"),
+    }
+    return rows.withColumns(facts).withColumn("faults", F.expr(f"concat_ws(' ', {flags})"))
 
 
 def _listed(checked: DataFrame) -> DataFrame:
-    faults = checked.select("vector_row", F.explode_outer("faults").alias("fault"), "source_row")
-    return faults.where("fault IS NOT NULL")
+    fault = "explode(split(nullif(faults, ''), ' ')) AS fault"
+    return checked.selectExpr("vector_row", fault, "source_row")

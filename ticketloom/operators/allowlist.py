@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import SPACE, drop_byte_order_mark, normal_code, normal_vin, strip
-from ticketloom.runtime import materialize
+from ticketloom.runtime import materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def classify_lines(files: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("file_id").orderBy("line_no")
     return (
         # Every later step is per file, so this one shuffle of the compact texts serves them all.
-        files.repartition("file_id")
+        spread(files, "file_id")
         .select(*_FILE, F.posexplode(lines).alias("line_no", "line"))
         .withColumn("line", strip(line))
         .where("line != '' OR line_no = 0")

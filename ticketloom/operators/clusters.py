@@ -128,7 +128,7 @@ def audit_clusters(
         .agg(
             F.min("program").alias("program"),
             F.expr("sum(weight) * (sum(weight) - 1) div 2 AS pairs"),
-            F.sum("total").alias("total"),
+            F.expr("sum(weight * total) AS total"),
             F.expr(f"min({pair}) FILTER (WHERE id IS NOT NULL) AS pair"),
         )
         .where("pairs > 0")

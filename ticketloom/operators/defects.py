@@ -10,7 +10,7 @@ from ticketloom.functions.dates import found_day, week_start
 from ticketloom.functions.text import is_blank, known_vin, words
 from ticketloom.operators.clusters import PROGRAM
 from ticketloom.operators.ordering import rank_within, top_rows
-from ticketloom.runtime import Stored, materialize
+from ticketloom.runtime import Stored, lookup, materialize
 
 # From the most severe to the least.
 SEVERITIES = ("Critical", "High", "Medium", "Low")
@@ -69,17 +69,20 @@ def find_rising(labels: DataFrame, min_issues: int = 3, weeks_back: int = 4) ->
 
 def code_lift(labels: DataFrame) -> DataFrame:
     """How much commoner each code is in a defect than in its program (``frs``)."""
-    coded = labels.where(~is_blank("frs"))
-    clustered = coded.where("size > 1")
-
-    def count(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count("*").alias(name))
-
+    coded = labels.where(~is_blank("frs")).selectExpr(
+        "program", "frs", "if(size > 1, cluster_id, NULL) AS cluster_id"
+    )
+    levels = [("cluster_id",), ("program", "frs"), ("program",)]
+    totals = lookup(coded.groupingSets(levels, "cluster_id", "program", "frs").count())
+    in_cluster = totals.where("program IS NULL").selectExpr("cluster_id", "count AS in_cluster")
+    with_code = totals.where("frs IS NOT NULL").selectExpr("program", "frs", "count AS with_code")
+    in_program = totals.where("frs IS NULL").selectExpr("program", "count AS in_program")
     return (
-        count(clustered, "members", "cluster_id", "frs", "program")
-        .join(count(clustered, "in_cluster", "cluster_id"), "cluster_id")
-        .join(count(coded, "with_code", "program", "frs"), ["program", "frs"])
-        .join(count(coded, "in_program", "program"), "program")
+        coded.groupBy("cluster_id", "frs", "program")
+        .agg(F.count("*").alias("members"))
+        .join(in_cluster, "cluster_id")
+        .join(with_code, ["program", "frs"])
+        .join(in_program, "program")
         .selectExpr(
             "cluster_id",
             "frs",
@@ -94,23 +97,25 @@ def code_lift(labels: DataFrame) -> DataFrame:
 
 def keywords(labels: DataFrame, count: int = 3) -> DataFrame:
     """The words that best set each defect apart in its program, by TF-IDF (``summary``)."""
-    uses = labels.withColumn("word", F.explode(F.array_distinct(words("summary"))))
-    issues = labels.groupBy("program").agg(F.count("*").alias("issues"))
+    uses = materialize(
+        labels.withColumn("word", F.explode(F.array_distinct(words("summary"))))
+        .groupBy("program", "word", F.expr("if(size > 1, cluster_id, NULL) AS cluster_id"))
+        .agg(F.count("*").alias("members"))
+    ).frame
+    issues = lookup(labels.groupBy("program").agg(F.count("*").alias("issues")))
     rarity = (
         uses.groupBy("program", "word")
-        .count()
+        .agg(F.sum("members").alias("users"))
         .join(issues, "program")
-        .selectExpr("program", "word", "ln(issues / count) AS rarity")
+        .selectExpr("program", "word", "ln(issues / users) AS rarity")
     )
     scored = (
-        uses.where("size > 1")
-        .groupBy("program", "cluster_id", "word")
-        .agg(F.count("*").cast("int").alias("members"))
-        .join(rarity, ["program", "word"])
+        uses.where("cluster_id IS NOT NULL")
+        .join(lookup(rarity), ["program", "word"])
         .withColumn("score", F.expr("round(members * rarity, 9)"))
     )
     best = top_rows(scored, ["cluster_id"], [F.desc("score"), "word"], count, "word_rank")
-    return best.select("cluster_id", "word_rank", "word", "members", "score")
+    return best.selectExpr("cluster_id", "word_rank", "word", "int(members) AS members", "score")
 
 
 def cooccurrence(labels: DataFrame, tile_size: int = _DEFECTS_PER_TILE) -> DataFrame:
@@ -123,18 +128,25 @@ def cooccurrence(labels: DataFrame, tile_size: int = _DEFECTS_PER_TILE) -> DataF
     seen = labels.where("size > 1").select("program", "cluster_id", known_vin("vin").alias("vin"))
     seen = materialize(seen.dropna().distinct()).frame
     vehicle = ["program", "vin"]
+    load = lookup(seen.groupBy(*vehicle).count())
     defects = (
-        seen.join(seen.groupBy(*vehicle).count(), vehicle)
+        seen.join(load, vehicle)
         .groupBy("cluster_id")
         .agg(F.expr("max(struct(count, vin)).vin AS busiest"), F.count("*").alias("vehicles"))
     )
-    others = seen.join(defects, "cluster_id").where("vin != busiest")
-    others = others.select(*vehicle, F.struct("cluster_id", "busiest", "vehicles").alias("defect"))
-    others = materialize(others).frame
-    tiles = others.groupBy(*vehicle).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    others = materialize(
+        seen.join(lookup(defects), "cluster_id")
+        .join(load, vehicle)
+        .where("vin != busiest AND count > 1")
+        .select(
+            *vehicle,
+            F.struct("cluster_id", "busiest", "vehicles").alias("defect"),
+            F.ceil(F.col("count") / tile_size).alias("tiles"),
+        )
+    ).frame
 
     def side(own: str, other: str) -> DataFrame:
-        return others.join(tiles, vehicle).selectExpr(
+        return others.selectExpr(
             *vehicle,
             f"defect AS {own}",
             f"pmod(xxhash64(defect.cluster_id), tiles) AS tile_{own}",

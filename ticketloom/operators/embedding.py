@@ -11,7 +11,7 @@ from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import strip
 from ticketloom.kernels.batches import unit_rows
 from ticketloom.operators.alignment import vector_states
-from ticketloom.runtime import materialize
+from ticketloom.runtime import materialize, spread
 
 BATCH_SIZE = 16
 
@@ -45,11 +45,9 @@ def embed(rows: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> Da
         return unit_vectors
 
     encode = predict_batch_udf(load, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
-    texts, spark = with_summary(rows), rows.sparkSession
-    # Short texts are costly to encode, so the partitions are fixed and not sized by their bytes.
-    distinct = texts.select("summary").distinct()
-    spread = distinct.repartition(spark.sparkContext.defaultParallelism)
-    vectors = spread.withColumn("embedding", encode("summary")).hint("merge")
+    texts = with_summary(rows)
+    distinct = spread(texts.select("summary").distinct())
+    vectors = distinct.withColumn("embedding", encode("summary")).hint("merge")
     return texts.join(vectors, "summary").select(
         *rows.columns, "embedding", F.lit(encoder.name).alias("encoder")
     )

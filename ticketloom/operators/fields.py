@@ -1,6 +1,8 @@
 """Flattens a ticket's JSON fields into clean text columns."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,29 +33,32 @@ class FieldIds:
     program: str = "customfield_10800"
 
 
-def _text(*path: str) -> Column:
-    return string_value(member("fields", *path))
-
-
-def _vins(ids: FieldIds) -> Column:
-    named = F.transform(leaf_texts(member("fields", ids.vin)), normal_vin)
-    return F.array_remove(F.array_distinct(named), "")
-
+TEXT_FIELDS = ("summary", "found_datetime", "frs", "tpv", "severity", "status", "program")
 
-_COLUMNS = {
-    "readable": lambda _: F.col("fields").isNotNull(),
-    "summary": lambda ids: or_empty(local_summary(_text(ids.summary))),
-    "found_datetime": lambda ids: or_empty(readable_datetime(_text(ids.found_datetime))),
-    "frs": lambda ids: normal_code(value_text(member("fields", ids.frs, "fields", "summary"))),
-    "tpv": lambda ids: normal_code(value_text(member("fields", ids.tpv))),
-    "severity": lambda ids: _text(ids.severity, "value"),
-    "status": lambda ids: _text(ids.status, "name"),
-    "program": lambda ids: _text(ids.program, "value"),
-    "vins": _vins,
-    "whole_vin": lambda ids: normal_vin(value_text(member("fields", ids.vin))),
+_CLEANERS: dict[str, Callable[[str], Column]] = {
+    "summary": lambda name: or_empty(local_summary(name)),
+    "found_datetime": lambda name: or_empty(readable_datetime(name)),
+    "frs": normal_code,
+    "tpv": normal_code,
+    "vins": lambda name: F.array_remove(F.array_distinct(F.transform(name, normal_vin)), ""),
+    "whole_vin": normal_vin,
 }
 
-TEXT_FIELDS = ("summary", "found_datetime", "frs", "tpv", "severity", "status", "program")
+
+def _raw_values(ids: FieldIds) -> dict[str, str]:
+    field = partial(member, "fields")
+    return {
+        "readable": "fields IS NOT NULL",
+        "summary": string_value(field(ids.summary)),
+        "found_datetime": string_value(field(ids.found_datetime)),
+        "frs": value_text(field(ids.frs, "fields", "summary")),
+        "tpv": value_text(field(ids.tpv)),
+        "severity": string_value(field(ids.severity, "value")),
+        "status": string_value(field(ids.status, "name")),
+        "program": string_value(field(ids.program, "value")),
+        "vins": leaf_texts(field(ids.vin)),
+        "whole_vin": value_text(field(ids.vin)),
+    }
 
 
 def with_fields(records: DataFrame, *names: str, field_ids: FieldIds = FieldIds()) -> DataFrame:
@@ -64,19 +69,23 @@ def with_fields(records: DataFrame, *names: str, field_ids: FieldIds = FieldIds(
     JSON object. Severity, status and program are null where absent; the other texts are ``''``.
     """
     if "fields" not in records.columns:
-        records = with_json_object(records, "fields", F.col("fields_json"))
-    return records.withColumns({name: _COLUMNS[name](field_ids) for name in names}).drop("fields")
+        records = with_json_object(records, "fields", "fields_json")
+    raw = _raw_values(field_ids)
+    return (
+        records.withColumns({name: F.expr(raw[name]) for name in names})
+        .withColumns({name: _CLEANERS[name](name) for name in names if name in _CLEANERS})
+        .drop("fields")
+    )
 
 
 def profile_shapes(records: DataFrame) -> DataFrame:
     """Count the JSON types of each field per month, to notice when the tracker changes one."""
-    members = F.explode_outer(F.col("fields").cast("map<string,variant>"))
-    shape = F.when(F.col("readable"), json_shape("value")).otherwise("unreadable")
+    shape = F.expr(f"if(readable, {json_shape('value')}, 'unreadable') AS shape")
     return (
-        with_json_object(records, "fields", F.col("fields_json"))
+        with_json_object(records, "fields", "fields_json")
         .withColumns({"fetch_month": utc_month("fetched_at"), "readable": F.isnotnull("fields")})
-        .select("record_id", "fetch_month", "readable", members)
+        .select("*", F.explode_outer(F.col("fields").cast("map<string,variant>")))
         .where("key IS NOT NULL OR NOT readable")
-        .groupBy("fetch_month", or_empty("key").alias("field_name"), shape.alias("shape"))
+        .groupBy("fetch_month", or_empty("key").alias("field_name"), shape)
         .agg(F.count("*").alias("records"), F.min("record_id").alias("first_record_id"))
     )

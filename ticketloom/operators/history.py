@@ -10,7 +10,7 @@ from ticketloom.operators.allowlist import Allowlist, CheckedFiles
 from ticketloom.operators.fields import TEXT_FIELDS
 from ticketloom.operators.matching import best_pair, issue_columns, tried_pairs
 from ticketloom.operators.ordering import first_row, group_size_bound, look_back
-from ticketloom.runtime import materialize
+from ticketloom.runtime import lookup, materialize
 from ticketloom.sources.issue_csv import ISSUE_HEADERS
 
 
@@ -121,4 +121,4 @@ def _sides(versions: DataFrame, series: str, order: Sequence[str], name: str) ->
     previous = f"previous_{name}"
     linked = look_back(versions, [series], order, lasts={previous: F.col(name)})
     both = f"stack(2, {name}, true, {previous}, false) AS (shown_id, is_later)"
-    return materialize(linked.where(f"{previous} IS NOT NULL").selectExpr("*", both)).lookup()
+    return lookup(linked.where(f"{previous} IS NOT NULL").selectExpr("*", both))

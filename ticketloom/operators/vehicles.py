@@ -13,9 +13,9 @@ from ticketloom.functions.text import is_blank, known_vin
 from ticketloom.kernels.batches import Reach, codes_of
 from ticketloom.kernels.spaces import Vectors
 from ticketloom.operators.clusters import THRESHOLD, as_items
-from ticketloom.operators.ordering import first_row
+from ticketloom.operators.ordering import first_row, top_rows
 from ticketloom.similarity.pairs import check_threshold
-from ticketloom.similarity.tiles import columns_at, pair_tiles
+from ticketloom.similarity.tiles import columns_at, probe_tiles, with_fingerprint
 
 EPISODE_GAP_HOURS = 168
 
@@ -36,9 +36,16 @@ def repeated_defects(issues: DataFrame, threshold: float = THRESHOLD) -> DataFra
         F.unix_date(found_day("found_datetime")).alias("day"),
         F.when(~is_blank("frs"), F.col("frs")).alias("frs"),
     )
+    items, vehicle = items.dropna(subset=["vin", "day"]), ["program", "vin"]
+
+    def thin(rows: DataFrame) -> DataFrame:
+        """Of one day's copies, only the last and the last under another key can be repeated."""
+        alike, last = ["fingerprint", "day"], [F.desc("id")]
+        per_key = first_row(with_fingerprint(rows, vehicle), [*alike, "issue_key"], last)
+        return top_rows(per_key, alike, last, 2, "place").select(*rows.columns)
 
     def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
-        reach = Reach(task, table["side"].to_numpy(), both_ways=True)
+        reach = Reach(task, table["side"].to_numpy())
         day, key = table["day"].to_numpy(), codes_of(table["issue_key"])
         for rows, columns, scores in Vectors(table["features"]).scores_above(reach, threshold):
             earlier = (day[columns] < day[rows, None]) & (key[columns] != key[rows, None])
@@ -52,7 +59,7 @@ def repeated_defects(issues: DataFrame, threshold: float = THRESHOLD) -> DataFra
                 "same_frs": pc.equal(table["frs"].take(now), table["frs"].take(before)),
             }
 
-    tiling = pair_tiles(items.dropna(subset=["vin", "day"]), ["program", "vin"])
+    tiling = probe_tiles(items, items, vehicle, thin)
     found = "previous_row bigint, days_between int, similarity double, same_frs boolean"
     repeats = tiling.run(kernel, found, keep=["id", "vin"], order=["day", "id"])
     if tiling.split_tasks:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import strip
-from ticketloom.functions.vectors import cosine
+from ticketloom.functions.vectors import SIMILARITY_PLACES, cosine
 from ticketloom.operators.clusters import THRESHOLD, as_items
 from ticketloom.operators.ordering import first_row
-from ticketloom.runtime import materialize
+from ticketloom.runtime import lookup, materialize
 from ticketloom.similarity.components import connected_components
 from ticketloom.similarity.linkage import AUDIT_TOLERANCE
 from ticketloom.similarity.pairs import weakest_pairs
@@ -29,31 +29,33 @@ def judged_pairs(reviews: DataFrame, issues: DataFrame) -> DataFrame:
         .groupBy(F.expr("least(key_a, key_b) AS key_a"), F.expr("greatest(key_a, key_b) AS key_b"))
         .agg(F.expr("max_by(is_duplicate, struct(reviewed_at, review_id)) AS is_duplicate"))
     )
-    keyed = first_row(issues, ["issue_key"], ["source_row"]).select("issue_key", F.struct("*"))
+    first = first_row(issues, ["issue_key"], ["source_row"])
+    keyed = lookup(first.select("issue_key", F.struct("*").alias("issue")))
     return (
         verdicts.join(keyed.toDF("key_a", "a"), "key_a")
         .join(keyed.toDF("key_b", "b"), "key_b")
+        .select(*verdicts.columns, "a", "b")
         .withColumn("similarity", cosine("a.embedding", "b.embedding"))
     )
 
 
 def calibrate(pairs: DataFrame, percents: Sequence[int] = range(50, 100)) -> DataFrame:
     """The precision and recall with which each threshold finds the confirmed pairs."""
-    levels = F.lit(sorted(set(percents)))
-    passed = F.size(F.filter(levels, lambda percent: F.col("similarity") > percent / 100))
-    histogram = pairs.select("is_duplicate", passed.alias("passed"))
+    # Similarities have twelve places, so in these units the comparison is one of whole numbers.
+    units = f"rint(similarity * 1e{SIMILARITY_PLACES})"
+    reached = F.expr(f"ceil({units} / 1e{SIMILARITY_PLACES - 2}) AS reached")
     # The empty row keeps every threshold in the result even if nothing was judged.
     no_pairs = pairs.sparkSession.range(1, numPartitions=1).select()
     return (
-        histogram.groupBy("is_duplicate", "passed")
+        pairs.groupBy("is_duplicate", reached)
         .count()
         .unionByName(no_pairs, allowMissingColumns=True)
-        .select("*", F.posexplode(levels).alias("level", "threshold_pct"))
+        .withColumn("threshold_pct", F.explode(F.lit(sorted(set(percents)))))
         .groupBy("threshold_pct")
         .agg(
-            F.expr("sum(if(level < passed, count, 0)) AS flagged"),
-            F.expr("sum(if(level < passed AND is_duplicate, count, 0)) AS confirmed"),
-            F.expr("sum(if(level >= passed AND is_duplicate, count, 0)) AS missed"),
+            F.expr("sum(if(reached > threshold_pct, count, 0)) AS flagged"),
+            F.expr("sum(if(reached > threshold_pct AND is_duplicate, count, 0)) AS confirmed"),
+            F.expr("sum(if(reached <= threshold_pct AND is_duplicate, count, 0)) AS missed"),
         )
         .selectExpr(
             "*",

@@ -7,6 +7,7 @@ from ticketloom.operators import allowlist, matching
 from ticketloom.operators.fields import FieldIds
 from ticketloom.operators.history import edition_changes
 from ticketloom.plans.common import fetched_tickets, stored_allowlist
+from ticketloom.runtime import lookup
 from ticketloom.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ def allowlist_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes allowed for each VIN, over all files that are free of faults."""
     pairs = stored_allowlist(spark, data_dir).pairs
     codes = pairs.groupBy("vin").agg(F.count("*").alias("vin_codes"))
-    return pairs.join(codes, "vin")
+    return pairs.join(lookup(codes), "vin")
 
 
 def allowlist_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def pull_changes(spark: SparkSession, data_dir: str, field_ids: FieldIds = Field
 
 def _land(download: Download, output_dir: str) -> JobResult:
     spark = download.issues.sparkSession
-    issues = download.issues.withColumn("fields_json", F.col("fields").cast("string")).drop("fields")
+    as_json = F.when(~F.is_variant_null("fields"), F.to_json("fields"))
+    issues = download.issues.withColumn("fields_json", as_json).drop("fields")
     table = Table(spark, f"{output_dir}/landed_issues")
     landed, failed = concurrently(
         spark,

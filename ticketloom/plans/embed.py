@@ -42,13 +42,8 @@ def run_embed(
 
     Args:
         issues: ``source_row`` and ``summary``, and optionally ``file_id`` and ``issue_key``.
-
-    Raises:
-        InvalidInput: If there is no summary at all.
     """
     require_columns(issues, "the issue table", "source_row", "summary")
-    if with_summary(issues).isEmpty():
-        raise InvalidInput("there is no summary to embed")
     columns = [name for name in ("file_id", *METADATA_HEADERS) if name in issues.columns]
     table = Table(issues.sparkSession, f"{output_dir}/vectors")
     vectors = table.replace(
@@ -57,11 +52,14 @@ def run_embed(
         keys=F.count("issue_key" if "issue_key" in columns else F.lit(None)),
     )
 
-    headers = {n: h for n, h in METADATA_HEADERS.items() if n != "issue_key" or vectors.metrics["keys"]}
+    headers = dict(METADATA_HEADERS)
+    if not vectors.metrics["keys"]:
+        del headers["issue_key"]
     order = [name for name in ("file_id", "source_row") if name in columns]
     listing = write_csv(vectors.frame, f"{output_dir}/metadata_csv", headers, order, single_file)
     counts = {"vectors": vectors.rows, "dimension": vectors.metrics["dimension"]}
-    return finish("embed", vectors.frame, counts, table=table.current().path, metadata_csv=listing)
+    paths = {"vector_table": table.current().path, "metadata_csv": listing}
+    return finish("embed", vectors.frame, counts, **paths)
 
 
 def run_embed_sheets(
@@ -70,25 +68,28 @@ def run_embed_sheets(
     encoder: Encoder,
     batch_size: int = BATCH_SIZE,
     single_file: bool = False,
+    stop_on_faults: bool = False,
 ) -> JobResult:
-    """``run_embed`` for issue sheets. Those that give nothing are listed in ``refused_sheets``."""
-    spark = files.sparkSession
+    """``run_embed`` for issue sheets.
+
+    Sheets without a Summary column or without any summary are listed in ``refused_sheets``. With
+    ``stop_on_faults`` they fail the run before anything is embedded.
+    """
     rows = materialize(sheet_rows(files).select("file_id", *METADATA_HEADERS)).frame
+    is_record = F.col("source_row") >= 0
     reason = (
         F.when(F.count("summary") == 0, "no_summary_column")
-        .when(F.count_if(F.expr("source_row >= 0") & ~is_blank("summary")) == 0, "no_summary")
+        .when(F.count_if(is_record & ~is_blank("summary")) == 0, "no_summary")
         .alias("reason")
     )
-    result, refused = concurrently(
-        spark,
-        lambda: run_embed(rows.where("source_row >= 0"), output_dir, encoder, batch_size, single_file),
-        lambda: Table(spark, f"{output_dir}/refused_sheets").replace(
-            rows.groupBy("file_id").agg(reason).dropna()
-        ),
-    )
-    if refused.rows:
-        log.warning("refused %d sheets without a summary", refused.rows)
-    return JobResult(result.rows, result.counts | {"refused_sheets": refused.rows}, result.paths)
+    refusals = Table(files.sparkSession, f"{output_dir}/refused_sheets")
+    refused = refusals.replace(rows.groupBy("file_id").agg(reason).dropna()).rows
+    if refused and stop_on_faults:
+        raise InvalidInput(f"{refused} sheets have no summary; see {refusals.folder}")
+    if refused:
+        log.warning("refused %d sheets without a summary", refused)
+    result = run_embed(rows.where(is_record), output_dir, encoder, batch_size, single_file)
+    return JobResult(result.rows, result.counts | {"refused_sheets": refused}, result.paths)
 
 
 def embed_summaries(

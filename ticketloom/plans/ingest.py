@@ -13,13 +13,12 @@ from ticketloom.operators.allowlist import Allowlist, load_allowlist
 from ticketloom.operators.fields import TEXT_FIELDS, FieldIds, with_fields
 from ticketloom.operators.matching import kept_issues, with_strict_verdict
 from ticketloom.operators.ordering import number_rows
-from ticketloom.plans.common import JobResult, finish, output_folder
+from ticketloom.plans.common import JobResult, finish, ingest_inputs, output_folder
 from ticketloom.runtime import concurrently, materialize
 from ticketloom.sinks.editions import Table
 from ticketloom.sinks.text import write_csv
 from ticketloom.sources.issue_csv import ISSUE_HEADERS
 from ticketloom.sources.pages import Download, unpack
-from ticketloom.sources.tables import read_table
 
 STRICT_HEADERS = {name: header for name, header in ISSUE_HEADERS.items() if name != "tpv"}
 
@@ -91,12 +90,6 @@ def ingest_strict(
     return run_strict_ingest(*inputs, output_folder(spark, output_dir), field_ids).rows
 
 
-def ingest_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The tables ``search_pages`` and ``allowlist_files``."""
-    pages = read_table(spark, data_dir, "search_pages")
-    return pages, read_table(spark, data_dir, "allowlist_files")
-
-
 def _inputs(
     pages: DataFrame, allowlist_files: DataFrame, output_dir: str
 ) -> tuple[Allowlist, Download, dict[str, int]]:

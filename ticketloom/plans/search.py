@@ -14,7 +14,7 @@ from ticketloom.operators.complaints import assign_to_defects, complaint_items,
 from ticketloom.operators.embedding import embed
 from ticketloom.plans.common import aligned_issues, output_folder
 from ticketloom.plans.embed import STORED_ENCODER
-from ticketloom.runtime import materialize
+from ticketloom.runtime import lookup, materialize
 from ticketloom.similarity.blocking import random_cells
 from ticketloom.similarity.pairs import pairs_above, similarity_quantiles
 from ticketloom.similarity.search import nearest
@@ -88,7 +88,8 @@ def run_text_search(
         questions, issues = (rows.withColumn("program", F.lit("")) for rows in (questions, issues))
     else:
         questions = questions.withColumn("program", clean_program("program"))
-    asked = materialize(as_items(embed(questions, encoder), "id")).frame
+    answerable = questions.join(lookup(issues.select("program").distinct()), "program", "left_semi")
+    asked = materialize(as_items(embed(answerable, encoder), "id")).frame
     return nearest(asked, _corpus(issues), PROGRAM, hits).selectExpr("id", *_HIT)
 
 

@@ -15,9 +15,9 @@ from ticketloom.operators.clusters import THRESHOLD, label_issues, list_clusters
 from ticketloom.operators.embedding import BATCH_SIZE
 from ticketloom.operators.fields import FieldIds
 from ticketloom.plans.cluster import run_clustering
-from ticketloom.plans.common import JobResult, finish, output_folder
+from ticketloom.plans.common import JobResult, finish, ingest_inputs, output_folder
 from ticketloom.plans.embed import STAND_IN, run_embed, run_embed_sheets
-from ticketloom.plans.ingest import ingest_inputs, run_ingest
+from ticketloom.plans.ingest import run_ingest
 from ticketloom.runtime import concurrently, materialize
 from ticketloom.similarity.pairs import check_threshold
 from ticketloom.sinks.editions import Output, Table

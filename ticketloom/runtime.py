@@ -42,13 +42,15 @@ class Limits:
     Each limit is read from the session setting ``spark.ticketloom.<name>``.
 
     Attributes:
-        task_rows: Vectors compared with each other in one task.
+        task_rows: Rows of a group that one task compares with each other.
+        task_values: Vector elements held in one task, at about 16 bytes each.
         task_links: Similar pairs held in one task while clustering.
         window_rows: Rows of one group that a single task puts in order.
         broadcast_bytes: Measured size up to which a lookup table is broadcast.
     """
 
     task_rows: int = 32_768
+    task_values: int = 2**24
     task_links: int = 4_000_000
     window_rows: int = 1_000_000
     broadcast_bytes: int = 64 * 2**20
@@ -93,7 +95,11 @@ class Stored:
         return self.metrics["rows"]
 
     def lookup(self) -> DataFrame:
-        """The frame as the side of a join: broadcast if it proved small, otherwise shuffled."""
+        """The frame as the side of a join whose other side may have hot keys.
+
+        It is broadcast if it proved small. Otherwise both sides are plainly shuffled, which is the
+        one shape of join in which adaptive execution can split the partition of a hot key.
+        """
         size = self.metrics.get("bytes")
         if size is not None and size <= Limits.of(self.frame.sparkSession).broadcast_bytes:
             return F.broadcast(self.frame)
@@ -132,6 +138,19 @@ def spill(frame: DataFrame, **metrics: Column) -> Stored:
     return Stored(spark.read.schema(frame.schema).parquet(folder), seen.get)
 
 
+def lookup(frame: DataFrame) -> DataFrame:
+    """Store and measure ``frame``, and return it as ``Stored.lookup`` does."""
+    return materialize(frame).lookup()
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that cost far more than their bytes suggest, into partitions that stay apart."""
+    spark = frame.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, min(usual, 4 * cores)), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     checkpoint_folder(spark)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.kernels.batches import STRIP_ROWS, lists_of, matrix_of, unit_rows
+from ticketloom.runtime import lookup
 
 Blocking = Callable[[DataFrame, float], DataFrame]
 
@@ -33,7 +34,7 @@ def rare_words(items: DataFrame, threshold: float) -> DataFrame:
     if threshold < 0:
         return items.withColumn("block", F.lit(""))
     uses = items.select("id", F.explode("features").alias("block"))
-    frequency = uses.groupBy("block").agg(F.count("*").alias("frequency"))
+    frequency = lookup(uses.groupBy("block").agg(F.count("*").alias("frequency")))
     text = Window.partitionBy("id")
     square = F.sum(F.col("count") * F.col("count"))
     so_far = square.over(text.orderBy(F.desc("frequency"), "block")) / square.over(text)

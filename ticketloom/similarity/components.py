@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.kernels.forest import connect
-from ticketloom.runtime import Limits, materialize, spill
+from ticketloom.runtime import Limits, lookup, materialize, spill
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renamed = names.join(known, "name", "left")
         labels = spill(renamed.selectExpr("id", "coalesce(component, name) AS component")).frame
     if renamings:
-        smallest = labels.groupBy("component").agg(F.min("id").alias("smallest"))
+        smallest = lookup(labels.groupBy("component").agg(F.min("id").alias("smallest")))
         labels = labels.join(smallest, "component").selectExpr("id", "smallest AS component")
     return materialize(labels).frame
 

@@ -27,7 +27,7 @@ from ticketloom.kernels.forest import agglomerate, roots_of
 from ticketloom.kernels.scans import weakest_partners
 from ticketloom.kernels.spaces import space_of
 from ticketloom.operators.ordering import rank_within
-from ticketloom.runtime import Limits, Stored, materialize
+from ticketloom.runtime import Limits, Stored, lookup, materialize
 from ticketloom.similarity.blocking import Blocking
 from ticketloom.similarity.linkage_passes import merge_across_tasks
 from ticketloom.similarity.pairs import blocked_tiles, chains_in, check_threshold, weakest_pairs
@@ -130,7 +130,7 @@ def affected_items(
     touched = matches_by_label(arrivals, known, group, threshold).selectExpr("label AS family")
     if departed is not None:
         touched = touched.union(departed.select("family"))
-    reopened = settled.join(materialize(touched.distinct()).lookup(), "family", "left_semi")
+    reopened = settled.join(lookup(touched.distinct()), "family", "left_semi")
     return reopened.select(*arrivals.columns).unionByName(arrivals)
 
 
@@ -159,14 +159,14 @@ def _cluster(
 
     def by_family(many: DataFrame, crowded: Stored) -> DataFrame:
         tiling = blocked_tiles(many.drop("fingerprint"), group, crowded, threshold, blocking)
-        families = chains_in(tiling, threshold).selectExpr("id", "family AS part")
+        families = chains_in(tiling, threshold).withColumnRenamed("family", "part")
         members = many.join(families, "id", "left").withColumn("part", F.coalesce("part", "id"))
         return by_group_size(
             materialize(members).frame,
             ["part"],
             lambda few: _in_tasks(few, ["part"], threshold),
             lambda giants, _: _across_tasks(giants, threshold, with_tree),
-        ).drop("part")
+        ).drop("part", "links")
 
     return by_group_size(marked, group, by_group, without_copies).drop("weight")
 
@@ -185,8 +185,8 @@ def _in_tasks(items: DataFrame, group: Sequence[str], threshold: float) -> DataF
         root = roots_of(forest.parent)
         members = np.flatnonzero(np.bincount(root)[root] > 1)
         members = members[np.argsort(root[members], kind="stable")]
-        weakest = np.ones(len(root))
-        weakest[members] = weakest_partners(space, Reach(root[members]), weight[members], members)[0]
+        weakest, reach = np.ones(len(root)), Reach(root[members], both_ways=True)
+        weakest[members] = weakest_partners(space, reach, weight[members], members)[0]
 
         found = {
             "cluster_id": ids[root],
@@ -206,20 +206,18 @@ def _in_tasks(items: DataFrame, group: Sequence[str], threshold: float) -> DataF
 def _across_tasks(members: DataFrame, threshold: float, with_tree: bool) -> DataFrame:
     """Cluster families that no task can hold. The column ``part`` names the family."""
     rows = members.select("part", "id", "features", "weight")
-    whole = rows.select("part").limit(0)
-    if not with_tree:
-        # A family in which all pairs pass ends as one cluster, whatever the order of its merges.
-        lowest = weakest_pairs(rows, ["part"]).groupBy("part").agg(F.min("weakest").alias("lowest"))
-        whole = materialize(lowest.where(F.col("lowest") > threshold).select("part")).lookup()
-    clusters, merges = merge_across_tasks(rows.join(whole, "part", "left_anti"), threshold)
-    clusters = clusters.union(rows.join(whole, "part", "left_semi").select("id", "part"))
-
-    labelled = materialize(members.join(clusters, "id")).frame
-    sizes = labelled.groupBy("cluster_id").agg(F.sum("weight").alias("size"))
+    whole = None if with_tree else _whole_families(members, threshold)
+    if whole is not None:
+        rows = rows.join(whole, "id", "left_anti")
+    clusters, merges = merge_across_tasks(rows, threshold)
+    scored = weakest_pairs(materialize(rows.join(clusters, "id")).frame, ["cluster_id"])
+    labels = materialize(scored if whole is None else scored.unionByName(whole)).frame
+    sizes = labels.groupBy("cluster_id").agg(F.sum("weight").alias("size"))
     return (
-        labelled.join(weakest_pairs(labelled, ["cluster_id"]).select("id", "weakest"), "id")
+        members.drop("features")
+        .join(labels.select("id", "cluster_id", "weakest"), "id")
         .join(merges, "id", "left")
-        .join(sizes, "cluster_id")
+        .join(lookup(sizes), "cluster_id")
         .withColumns(
             {
                 "family": F.col("part"),
@@ -228,5 +226,17 @@ def _across_tasks(members: DataFrame, threshold: float, with_tree: bool) -> Data
                 "height": F.coalesce("height", F.lit(1.0)),
             }
         )
-        .drop("features")
     )
+
+
+def _whole_families(members: DataFrame, threshold: float) -> DataFrame:
+    """The ``weakest_pairs`` of the families in which all pairs pass, such as a mass of near copies.
+
+    Each of them ends as one cluster, whatever the order of its merges.
+    """
+    fully_linked = F.expr("min(links + weight) >= sum(weight) AS fully_linked")
+    likely = lookup(members.groupBy("part").agg(fully_linked).where("fully_linked"))
+    tried = members.join(likely, "part", "left_semi").withColumnRenamed("part", "cluster_id")
+    scored = materialize(weakest_pairs(tried, ["cluster_id"])).frame
+    failed = scored.where(F.col("weakest") <= threshold).select("cluster_id").distinct()
+    return scored.join(lookup(failed), "cluster_id", "left_anti")

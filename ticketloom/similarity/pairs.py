@@ -12,7 +12,7 @@ from ticketloom.kernels.batches import Reach, matrix_of, run_starts, unit_rows
 from ticketloom.kernels.forest import connect
 from ticketloom.kernels.scans import links_above, weakest_partners
 from ticketloom.kernels.spaces import space_of
-from ticketloom.runtime import Limits, Stored, materialize
+from ticketloom.runtime import Stored, lookup, materialize
 from ticketloom.similarity.blocking import Blocking
 from ticketloom.similarity.components import connected_components
 from ticketloom.similarity.tiles import (
@@ -147,7 +147,7 @@ def linked_families(items: DataFrame, group: Sequence[str], threshold: float) ->
         .where("links > 0")
     ).frame
     sizes = linked.groupBy("family").agg(F.sum("weight").alias("family_size"))
-    sized = linked.join(sizes, "family")
+    sized = linked.join(lookup(sizes), "family")
     return marked.join(sized, "fingerprint").drop("features", "fingerprint", "weight")
 
 
@@ -164,8 +164,7 @@ def weakest_pairs(items: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     weight = F.col("weight") if "weight" in items.columns else F.lit(1).cast("bigint")
     rows = items.select(*group, "id", "features", weight.alias("weight"))
-    limit = min(_COLLAPSE_ABOVE, Limits.of(items.sparkSession).task_rows)
-    large = crowded_groups(rows, group, limit)
+    large = crowded_groups(rows, group, also_above=_COLLAPSE_ABOVE)
     if large.rows:
         many = with_fingerprint(rows.join(large.lookup(), list(group)), group)
         many = many.withColumn("leads", F.col("id") == F.col("first_id"))

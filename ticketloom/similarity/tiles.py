@@ -7,13 +7,14 @@ never exist as rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,7 +26,10 @@ from ticketloom.runtime import Limits, Stored, materialize
 # Takes the sorted rows of some whole tasks and each row's task number; yields result columns.
 Kernel = Callable[[pa.Table, np.ndarray], Iterable[Mapping[str, Any]]]
 
-_TILE_PAIRS_PER_PARTITION = 16
+_TILE_PAIRS_PER_PARTITION = 4
+
+# However short its features, a row takes about as much memory as this many vector elements.
+_MIN_ROW_VALUES = 64
 
 
 @dataclass(frozen=True)
@@ -71,15 +75,21 @@ def columns_at(table: pa.Table, names: Iterable[str], rows: np.ndarray) -> dict[
     return {name: table[name].take(rows) for name in names}
 
 
-def crowded_groups(items: DataFrame, group: Sequence[str], limit: int | None = None) -> Stored:
-    """The groups of more than ``limit`` rows, by default those too large for one task."""
-    task_rows = Limits.of(items.sparkSession).task_rows
+def crowded_groups(items: DataFrame, group: Sequence[str], also_above: int | None = None) -> Stored:
+    """The groups that are too large for one task, and any of more than ``also_above`` rows.
+
+    Returns:
+        The group, its ``group_rows``, its ``first_id`` and the number of ``tiles`` to cut it into.
+    """
     sizes = items.groupBy(*group).agg(
-        F.count("*").alias("group_rows"), F.min("id").alias("first_id")
+        F.expr("count(*) AS group_rows"),
+        F.expr("min(id) AS first_id"),
+        _tile_count(items.sparkSession).alias("tiles"),
     )
-    tiles = _tile_count("group_rows", task_rows)
-    crowded = sizes.where(F.col("group_rows") > (limit or task_rows))
-    return materialize(crowded, tasks=F.sum(tiles * (tiles + 1) / 2).cast("bigint"))
+    # A task holds two tiles, so a group of two needs no cutting.
+    sizes = sizes.withColumn("tiles", F.expr("if(tiles > 2, tiles, 1)"))
+    crowded = sizes.where("tiles > 1" + (f" OR group_rows > {also_above}" if also_above else ""))
+    return materialize(crowded, tasks=F.expr("sum(tiles * (tiles + 1) div 2)"))
 
 
 def by_group_size(
@@ -107,7 +117,7 @@ def random_tiles(items: DataFrame, group: Sequence[str]) -> Tiling:
     crowded = crowded_groups(items, group)
     if not crowded.rows:
         return whole_groups(items, group)
-    tiles = _tile_count("group_rows", Limits.of(items.sparkSession).task_rows)
+    tiles = F.coalesce("tiles", F.lit(1))
     rows = items.join(crowded.lookup(), list(group), "left")
     rows = rows.select(*items.columns, F.pmod(F.xxhash64("id"), tiles).alias("tile_a"))
     return whole_groups(rows, [*group, "tile_a"])
@@ -126,7 +136,7 @@ def pair_tiles(
     crowded = crowded or crowded_groups(items, group)
     if not crowded.rows:
         return whole_groups(items, group)
-    tiles = _tile_count("group_rows", Limits.of(items.sparkSession).task_rows)
+    tiles = F.coalesce("tiles", F.lit(1))
     own, other = F.col("_own"), F.col("_other")
     rows = (
         items.join(crowded.lookup(), list(group), "left")
@@ -153,14 +163,13 @@ def probe_tiles(
     ``thin`` may replace corpus rows by fewer that give the same answers. It is used only when a
     group needs more than one tile.
     """
-    task_rows = Limits.of(queries.sparkSession).task_rows
     rows = queries.withColumn("side", F.lit(LEFT)).unionByName(
         corpus.withColumn("side", F.lit(RIGHT)), allowMissingColumns=True
     )
     is_query = F.col("side") == LEFT
     grid = rows.groupBy(*group).agg(
-        _tile_count(F.count_if(is_query), task_rows).alias("_down"),
-        _tile_count(F.count_if(~is_query), task_rows).alias("_across"),
+        _tile_count(rows.sparkSession, f"side = {LEFT}").alias("_down"),
+        _tile_count(rows.sparkSession, f"side = {RIGHT}").alias("_across"),
     )
     down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
     crowded = materialize(grid.where(down * across > 1), tasks=F.sum(down * across))
@@ -199,5 +208,15 @@ def collapse_copies(items: DataFrame, keys: Sequence[str] = ("fingerprint",)) ->
     )
 
 
-def _tile_count(rows: Column | str, task_rows: int) -> Column:
-    return F.greatest(F.ceil(F.try_divide(rows, F.lit(task_rows // 2))), F.lit(1))
+def _tile_count(spark: SparkSession, counted: str = "true") -> Column:
+    """An aggregate: into how many tiles to cut the ``counted`` rows of a group.
+
+    Every row is shuffled once per tile. So once there are enough tile pairs to keep all cores busy,
+    tiles grow as far as memory allows before there are more of them.
+    """
+    limits = Limits.of(spark)
+    enough = max(3, math.isqrt(8 * spark.sparkContext.defaultParallelism))
+    for_time = f"ceil(2 * count_if({counted}) / {limits.task_rows})"
+    values = f"sum(if({counted}, greatest(array_size(features), {_MIN_ROW_VALUES}), 0))"
+    for_memory = f"ceil(2 * {values} / {limits.task_values})"
+    return F.expr(f"greatest(least({for_time}, {enough}), {for_memory}, 1)")

@@ -46,10 +46,11 @@ class Output:
         self.folder = str(folder).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._known: list[int] | None = None
 
     def editions(self) -> Iterator[Edition]:
         """The finished editions that are still in force, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in reversed(self._numbers()):
             path = self._edition_path(number)
             for marker in self._files.globStatus(self._path(f"{path}/_FINISHED-*")):
                 kind, tag = _MARKER.fullmatch(marker.getPath().getName()).groups()
@@ -77,9 +78,24 @@ class Output:
         return f"{self.folder}/edition-{number:06d}"
 
     def _numbers(self) -> list[int]:
-        found = self._files.globStatus(self._path(f"{self.folder}/edition-*"))
-        names = (_FOLDER.fullmatch(status.getPath().getName()) for status in found)
-        return [int(name[1]) for name in names if name]
+        """All edition numbers in order. Only the first call lists the folder, which may be long."""
+        if self._known is None:
+            found = self._files.globStatus(self._path(f"{self.folder}/edition-*"))
+            names = (_FOLDER.fullmatch(status.getPath().getName()) for status in found)
+            self._known = sorted(int(name[1]) for name in names if name)
+        following = max(self._known, default=0) + 1
+        while self._files.exists(self._path(self._edition_path(following))):
+            self._known.append(following)
+            following += 1
+        return self._known
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """The current edition if ``path`` is an output that is replaced whole, else ``path`` itself."""
+    edition = Output(spark, path).current()
+    if edition and edition.kind != FULL:
+        raise InvalidInput(f"{path} is spread over several editions; read it with Table")
+    return edition.path if edition else str(path)
 
 
 class Table(Output):

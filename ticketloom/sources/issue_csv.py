@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import drop_byte_order_mark, is_blank, or_empty
 from ticketloom.operators.ordering import number_rows
+from ticketloom.runtime import spread
 
 # The columns of an issue sheet and their headers, in the order in which they are written.
 ISSUE_HEADERS = {
@@ -69,8 +70,8 @@ def sheet_rows(
         )
 
     is_large = F.octet_length("file_text") > large_file_bytes
-    spread = records_of(files.where(is_large)).repartition("file_id", "number")
-    records = records_of(files.where(~is_large)).union(spread)
+    of_large = spread(records_of(files.where(is_large)), "file_id", "number")
+    records = records_of(files.where(~is_large)).union(of_large)
 
     def value(index: int) -> Column:
         place = F.col("places")[index]

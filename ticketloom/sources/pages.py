@@ -46,7 +46,7 @@ class Download:
 def page_headers(pages: DataFrame) -> DataFrame:
     """Reduce each response to its number of ``issues`` and the ``state`` it leaves its pull in."""
     require_columns(pages, "the responses", "pull_id", "page_id", "start_at", "http_status", "body")
-    parsed = with_json_object(pages, "json", F.when(F.col("http_status") < 400, F.col("body")))
+    parsed = with_json_object(pages, "json", "if(http_status < 400, body, NULL)")
     state = """
         CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
              WHEN json IS NULL THEN 'bad_body'
@@ -57,7 +57,7 @@ def page_headers(pages: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "issues": F.expr("coalesce(array_size(json.issues), 0L)"),
-                "total": integer_value(F.col("json.total")),
+                "total": F.expr(integer_value("json.total")),
             }
         )
         .selectExpr("pull_id", "start_at", "page_id", "issues", f"{state} AS state")
@@ -97,7 +97,7 @@ def unpack(pages: DataFrame) -> Download:
     bodies = pages.join(used.lookup(), ["pull_id", "page_id"], "left_semi")
     elements = F.try_variant_get("json", "$.issues", ISSUES_SCHEMA)
     issues = (
-        with_json_object(bodies, "json", F.col("body"))
+        with_json_object(bodies, "json", "body")
         .select("pull_id", "page_id", "start_at", F.posexplode(elements).alias("place", "issue"))
         .selectExpr(
             "pull_id",

@@ -35,8 +35,14 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# Tables whose text costs far more to parse than to read.
-_COSTLY_ROWS = ("search_pages", "raw_issues")
+# The columns that clustering can do without.
+_OPTIONAL = {
+    "issue_rows": ("found_datetime", "frs", "tpv", "severity", "vin", "status"),
+    "issue_vectors": ("vector_row", "issue_key", "summary"),
+}
+
+# The tables whose text costs far more to parse than to read, with their unique column.
+_COSTLY_ROWS = {"search_pages": "page_id", "raw_issues": "record_id"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,20 +50,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared types, refusing it if a declared column is missing.
+def conform(frame: DataFrame, name: str) -> DataFrame:
+    """Give a frame the declared types of a table, refusing it if a declared column is missing.
 
     A value that does not fit its type becomes null, and further columns are kept.
     """
-    frame = spark.read.parquet(table_path(data_dir, name))
     declared = T.StructType.fromDDL(SCHEMAS[name])
-    require_columns(frame, name, *declared.names)
-    if mistyped := [f for f in declared if frame.schema[f.name].dataType != f.dataType]:
-        frame = frame.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in mistyped})
-    return _use_all_cores(frame, declared.names[0]) if name in _COSTLY_ROWS else frame
+    optional = _OPTIONAL.get(name, ())
+    require_columns(frame, name, *(column for column in declared.names if column not in optional))
+    present = [field for field in declared if field.name in frame.columns]
+    mistyped = [f for f in present if frame.schema[f.name].dataType != f.dataType]
+    return frame.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in mistyped})
 
 
-def _use_all_cores(frame: DataFrame, row_id: str) -> DataFrame:
-    """Spread a scan that would leave most cores idle. A large table is never shuffled for this."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, row_id) if 2 * frame.rdd.getNumPartitions() < cores else frame
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table and ``conform`` it."""
+    frame = conform(spark.read.parquet(table_path(data_dir, name)), name)
+    cores = spark.sparkContext.defaultParallelism
+    # Only a scan that would leave most cores idle is spread, so a large table is never shuffled.
+    if name in _COSTLY_ROWS and 2 * frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores, _COSTLY_ROWS[name])
+    return frame

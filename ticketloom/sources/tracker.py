@@ -79,13 +79,22 @@ def fetch_pages(
     fixed = {"fieldsByKeys": "false", "fields": ",".join(astuple(field_ids))}
 
     def download(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for wanted in batch.to_pylist():
-                for page in _pages_of(wanted, lambda asked: transport(asked | fixed), page_size):
-                    yield pa.RecordBatch.from_pylist([page], arrow_schema)
+        for wanted in (row for batch in batches for row in batch.to_pylist()):
+            for page in _pages_of(wanted, lambda asked: transport(asked | fixed), page_size):
+                yield pa.RecordBatch.from_pylist([page], arrow_schema)
+                # Failing the task would have Spark send all its requests again, several times.
+                if page["http_status"] >= 400:
+                    return
 
     def fetch(ranges: DataFrame) -> DataFrame:
-        return materialize(ranges.repartition(connections).mapInArrow(download, schema)).frame
+        error = "format_string('HTTP %d at offset %d of %s', http_status, start_at, search_name)"
+        pages = materialize(
+            ranges.repartition(connections).mapInArrow(download, schema),
+            error=F.expr(f"min(if(http_status >= 400, {error}, NULL))"),
+        )
+        if pages.metrics["error"]:
+            raise DownloadFailed(pages.metrics["error"])
+        return pages.frame
 
     search = ["pull_id", "search_name", "query"]
     first = fetch(searches.selectExpr(*search, "0L AS start_at", "true AS first_only"))
@@ -105,8 +114,6 @@ def _pages_of(wanted: dict, send: Transport, page_size: int) -> Iterator[dict]:
     while offset is not None and offset < stop:
         count = min(page_size, stop - offset)
         status, body = send({"jql": wanted["query"], "startAt": offset, "maxResults": count})
-        if status >= 400:
-            raise DownloadFailed(f"HTTP {status} at offset {offset} of {wanted['search_name']}")
         received, total = _extent(body)
         finished = not received or (total is not None and offset + received >= total)
         page = {"page_id": offset, "start_at": offset, "http_status": status, "body": body}

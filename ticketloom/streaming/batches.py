@@ -10,12 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.runtime import materialize
 from ticketloom.sinks.editions import Output, Table
-from ticketloom.sources.tables import SCHEMAS, read_table, table_path
+from ticketloom.sources.tables import SCHEMAS, conform, table_path
 
 # Keyword arguments for DataStreamWriter.trigger.
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_ROWS_WORTH_A_TASK = 4000
+_FILES_PER_CORE = 4
+
 
 def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Watch a folder for Parquet files that have the declared schema of ``table``."""
@@ -28,17 +31,21 @@ def backfill(
 ) -> DataFrame:
     """Read a stored table as a stream of several batches.
 
-    A table of enough files is read where it lies. Any other is first split by arrival order into
-    ``output_dir``, once, so that a restart finds the same files.
+    A folder is read where it lies, so a restart also picks up files that were added since. A table
+    that is a single file is first cut into files under ``output_dir``, once.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < max(2, batches):
+    folder, cores = table_path(data_dir, table), spark.sparkContext.defaultParallelism
+    rows = conform(spark.read.parquet(folder), table)
+    if any(file.endswith(f"/{table}.parquet") for file in rows.inputFiles()):
         arrivals = Output(spark, f"{output_dir}/arrivals/{table}")
         if arrivals.current() is None:
-            arrivals.publish(rows.repartitionByRange(batches, rows.columns[0]).write.parquet)
-        folder, files = arrivals.current().path, batches
-    return stream_folder(spark, folder, table, -(-files // batches))
+            count = rows.count()
+            parts = batches * min(cores, count // _ROWS_WORTH_A_TASK + 1)
+            arrivals.publish(rows.write.option("maxRecordsPerFile", -(-count // parts)).parquet)
+        folder = arrivals.current().path
+    files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+    per_batch = min(-(-files // batches), _FILES_PER_CORE * cores)
+    return stream_folder(spark, folder, table, max(1, per_batch))
 
 
 def maintain(

@@ -14,7 +14,7 @@ from ticketloom.operators.embedding import BATCH_SIZE, embed
 from ticketloom.operators.fields import TEXT_FIELDS, FieldIds, with_fields
 from ticketloom.operators.history import with_known_key
 from ticketloom.operators.matching import MATCH_FIELDS, best_pair, kept_issues, tried_pairs
-from ticketloom.runtime import materialize
+from ticketloom.runtime import lookup, materialize
 from ticketloom.sinks.editions import Table
 from ticketloom.sources.issue_csv import read_sheets
 from ticketloom.sources.pages import page_headers, pull_outcomes, replay
@@ -132,7 +132,7 @@ def start_pull_status(
     def update(headers: DataFrame, tag: str) -> None:
         if not seen.has(tag):
             seen.append(headers, tag)
-        touched = materialize(headers.select("pull_id").distinct()).lookup()
+        touched = lookup(headers.select("pull_id").distinct())
         table.upsert(pull_outcomes(replay(seen.read().join(touched, "pull_id", "left_semi"))), tag)
 
     return maintain(table, page_headers(pages), update, trigger)
