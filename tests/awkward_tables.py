@@ -16,13 +16,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.brute_force.tickets import HEADERS
-from ticketloom.sources.tables import SCHEMAS
+from ticketloom.schemas import SCHEMAS
 
 MARK, WIDE, ODD_BREAK = "\N{BYTE ORDER MARK}", "\N{IDEOGRAPHIC SPACE}", "\N{LINE SEPARATOR}"
 START = datetime(2026, 1, 30, 23, tzinfo=timezone.utc)
 VINS = ["RIG1"] * 3 + ["CAR1", "CAR2", "CAR22", "ẞTRASSE", "CAR 3", "12345"]
 TYPOS = ["RIG", "RIG11", "RGI1", "CAR3", "xcar1", "CAR😀", "0", " ", "R" * 300]
 CODES = ["FRS.01.02", "frs 01. 03.", "FRS.01.02.4", "FRSFRS1", "1.2", "FRS-7", "01.03.2.0"]
+SUFFIXES = [None, None, "4", 2, 2.0, ".2", 0, "0", {"b": 1, "a": "é"}]
 PROGRAMS = ["A"] * 4 + ["B", "B", " B\x1f", "b", "Đ, c", "two\nlines", "😀", "\xa0", "", None]
 STATUSES = ["Open", "Open", "Closed", "Resolved", "Rejected", "closed", " Open", "", None]
 SEVERITIES = ["Low", "Medium", "High", "Critical", "high", " Low", "", None]
@@ -87,7 +88,8 @@ class AwkwardTables:
 
     def vin_field(self, depth=0):
         if self.chance(0.6) or depth > 3:
-            return self.pick([*VINS, *VINS, *TYPOS, f"{WIDE}car1 ", 12345, 0, 1.5, True, False, None])
+            others = [f"{WIDE}car1 ", 12345, 0, 1.5, True, False, None]
+            return self.pick([*VINS, *VINS, *TYPOS, *others])
         inner = self.vin_field(depth + 1)
         deep = inner
         for _ in range(12):
@@ -104,7 +106,7 @@ class AwkwardTables:
             "summary": self.pick([*SUMMARIES, 3, ["x"]]),
             "customfield_17433": self.pick(["2026-03-20T22:29:00.000+0700", "TBD", None, 2026]),
             "customfield_17403": link if self.chance(0.9) else self.pick([CODES[0], {"fields": 1}]),
-            "customfield_13600": self.pick([None, None, "4", 2, 2.0, ".2", 0, "0", {"b": 1, "a": "é"}]),
+            "customfield_13600": self.pick(SUFFIXES),
             "customfield_11731": self.vin_field(),
             "customfield_10226": option("value", SEVERITIES),
             "customfield_10800": option("value", PROGRAMS),
@@ -126,11 +128,13 @@ class AwkwardTables:
         for pull in range(30):
             count = 150 if pull == 0 else self.random.randrange(12)
             issues = [{"key": self.key(), "fields": self.fields()} for _ in range(count)]
-            issues = [i if self.chance(0.93) else self.pick([None, 1, {}, {"key": 7}]) for i in issues]
+            malformed = [None, 1, {}, {"key": 7}]
+            issues = [issue if self.chance(0.93) else self.pick(malformed) for issue in issues]
             total, start = self.pick([count] * 4 + [None, str(count), count + 3, 1.0, True]), 0
             while start <= count:
                 size = self.random.randrange(1, 6)
-                page = {"total": total, "issues": issues[start : start + size] or self.pick([[], "x"])}
+                sent = issues[start : start + size] or self.pick([[], "x"])
+                page = {"total": total, "issues": sent}
                 attempts = [(start, 200, json.dumps(page))]
                 if self.chance(0.3):
                     attempts.insert(0, (start, 503, ""))
@@ -163,7 +167,8 @@ class AwkwardTables:
         yield 3, "blank", '\n\nSummary\n""\n \n'
         yield 4, "sound", 'Key,"Summary",Program\nK-1,5" screen,A'
         for file_id in range(5, 16):
-            header = self.random.sample([*HEADERS, "Summary", "key", "Note"], self.pick([7, 12, 12]))
+            names = [*HEADERS, "Summary", "key", "Note"]
+            header = self.random.sample(names, self.pick([7, 12, 12]))
             text = io.StringIO()
             quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             writer = csv.writer(text, quoting=quoting, lineterminator=self.pick(["\n", "\r\n"]))

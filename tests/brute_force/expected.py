@@ -331,7 +331,9 @@ class Expected(Tickets):
         overall = {name: uses(rows) for name, rows in self.by_program.items()}
         for cluster, rows in self.clusters.items():
             total, counts = len(self.by_program[rows[0].program]), overall[rows[0].program]
-            scored = [(-round(n * math.log(total / counts[w]), 9), w, n) for w, n in uses(rows).items()]
+            scored = [
+                (-round(n * math.log(total / counts[w]), 9), w, n) for w, n in uses(rows).items()
+            ]
             for rank, (score, word, members) in enumerate(sorted(scored)[:3], start=1):
                 yield cluster, rank, word, members, -score
 
@@ -347,7 +349,7 @@ class Expected(Tickets):
         for (_, car), rows in grouped(dated, lambda row: (row.program, vin(row.vin))).items():
             for row in rows:
                 earlier = ranked(row, [r for r in rows if r.day < row.day and r.key != row.key])
-                if near := [(other.day, other.id, s, other.frs) for s, other in earlier if s > 0.85]:
+                if near := [(r.day, r.id, score, r.frs) for score, r in earlier if score > 0.85]:
                     when, other, score, frs = max(near)
                     same = frs == row.frs if strip(frs) and strip(row.frs) else None
                     yield row.id, car, other, (row.day - when).days, score, same
@@ -365,7 +367,8 @@ class Expected(Tickets):
 
     def returned_defects(self):
         for cluster, rows in self.clusters.items():
-            fixed = [(r.day, r.id, r.key) for r in rows if r.day and r.status in ("Resolved", "Closed")]
+            done = [row for row in rows if row.day and row.status in ("Resolved", "Closed")]
+            fixed = [(row.day, row.id, row.key) for row in done]
             for row in (row for row in rows if row.day and is_open(row)):
                 if earlier := [fix for fix in fixed if fix[0] < row.day and fix[2] != row.key]:
                     when, other, key = max(earlier)
@@ -377,7 +380,8 @@ class Expected(Tickets):
     def judged(self):
         """``(a, b, verdict, similarity)`` of each judged pair."""
         first, latest = {row.key: row for row in reversed(self.aligned)}, {}
-        for r in sorted(self.table("duplicate_reviews"), key=lambda r: (r.reviewed_at, r.review_id)):
+        reviews = self.table("duplicate_reviews")
+        for r in sorted(reviews, key=lambda r: (r.reviewed_at, r.review_id)):
             a, b = sorted((strip(r.key_a), strip(r.key_b)))
             if r.is_duplicate is not None and a != b and a in first and b in first:
                 latest[a, b] = r.is_duplicate

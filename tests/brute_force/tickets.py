@@ -102,12 +102,14 @@ class Tickets:
         complete = [pull for pull in self.pulls if pull.outcome == "complete"]
         for series in grouped(complete, lambda pull: pull.search_name).values():
             for before, after in zip(series, series[1:]):
-                old, new = ({strip(t.issue_key): t for t in held[p.pull_id]} for p in (before, after))
+                old = {strip(t.issue_key): t for t in held[before.pull_id]}
+                new = {strip(t.issue_key): t for t in held[after.pull_id]}
                 for key in {*old, *new}:
                     a, b = old.get(key), new.get(key)
                     if not (a and b and pick(a, TEXTS) == pick(b, TEXTS)):
                         change = "changed" if a and b else "added" if b else "removed"
-                        yield after.pull_id, key, before.pull_id, change, a and a.status, b and b.status
+                        statuses = a and a.status, b and b.status
+                        yield after.pull_id, key, before.pull_id, change, *statuses
 
     # Allowlists
 
@@ -151,11 +153,12 @@ class Tickets:
 
     @cached_property
     def accepted(self):
+        files = self.table("allowlist_files")
         refused = {error[0] for error in self.allowlist_errors()}
         entries = grouped((line for line in self.lines if line[2] == "entry"), lambda e: e[0])
         return [
             file | {"pairs": {entry[3:] for entry in entries[file.file_id]}}
-            for file in sorted(self.table("allowlist_files"), key=lambda f: (f.listed_on, f.file_id))
+            for file in sorted(files, key=lambda f: (f.listed_on, f.file_id))
             if file.file_id not in refused
         ]
 
@@ -214,7 +217,8 @@ class Tickets:
     def ingest_strict(self):
         for t in self.landed:
             shown = pick(t | {"vin": t.whole_vin}, [name for name in SHEET if name != "tpv"])
-            yield t.pull_id, t.offset, (t.whole_vin, t.frs) in self.allowed, *(v or "" for v in shown)
+            kept = (t.whole_vin, t.frs) in self.allowed
+            yield t.pull_id, t.offset, kept, *(value or "" for value in shown)
 
     def issue_fields(self):
         return [(t.record_id, t.issue_key, *pick(t, TEXTS)) for t in self.fetched]
@@ -240,7 +244,8 @@ class Tickets:
     def retention_counts(self):
         for name, tickets in grouped(self.fetched, lambda t: t.search_name).items():
             strict = {t.record_id for t in tickets if (t.whole_vin, t.frs) in self.allowed}
-            multi = {t.record_id: self.matches(t)[0][1] != t.frs for t in tickets if self.matches(t)}
+            kept = [t for t in tickets if self.matches(t)]
+            multi = {t.record_id: self.matches(t)[0][1] != t.frs for t in kept}
             sizes = len(tickets), len(strict), len(tickets) - len(strict), len(multi)
             yield name, *sizes, sum(multi.values()), len(multi.keys() - strict)
 

@@ -97,7 +97,8 @@ def named_vins(field):
             case list():
                 waiting += node
             case dict():
-                waiting += [node[m] for m in ("value", "name", "key") if at(node, m) is not None][:1]
+                members = [node.get(name) for name in ("value", "name", "key")]
+                waiting += [value for value in members if value is not None][:1]
             case _:
                 found.add(vin(as_text(node)))
     return found - {""}

@@ -7,7 +7,7 @@ import pytest
 from tests.awkward_tables import AwkwardTables, write_table
 from tests.brute_force.expected import Expected
 from ticketloom.runtime import build_session
-from ticketloom.sources.tables import SCHEMAS
+from ticketloom.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="session")

@@ -10,8 +10,9 @@ import duckdb
 import numpy as np
 
 from ticketloom.plans.catalog import all_queries
+from ticketloom.schemas import SCHEMAS
 from ticketloom.sinks.editions import Output
-from ticketloom.sources.tables import SCHEMAS, table_path
+from ticketloom.sources.tables import table_path
 
 
 def rows_of(frame):

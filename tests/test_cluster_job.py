@@ -91,7 +91,8 @@ def test_faulty_vectors_are_otherwise_set_aside_and_listed(spark, example, tmp_p
     result = run_clustering(issues, vectors.select(text, "embedding"), 0.85, 2, output_dir=tmp_path)
     assert "K-1, K-3" in [row.issue_keys for row in result.rows.collect()]
     assert result.counts["bad_source_row"] == 1
-    assert rows_of(Table(spark, tmp_path / "vector_faults").read()) == [(None, "bad_source_row", None)]
+    listed = Table(spark, tmp_path / "vector_faults").read()
+    assert rows_of(listed) == [(None, "bad_source_row", None)]
 
 
 @pytest.mark.parametrize("column", ["issue_key", "summary", "program", "source_row"])
@@ -141,5 +142,6 @@ def test_cooccurrence_is_the_same_in_small_tiles(spark, awkward):
 
 def test_a_rig_with_every_defect_pairs_none_of_them(spark):
     vins = "explode(array('RIG', string(if(id < 2, 0, id)))) AS vin"
-    labels = spark.range(100_000).selectExpr("id AS cluster_id", "2 AS size", "'A' AS program", vins)
+    defect = ("id AS cluster_id", "2 AS size", "'A' AS program")
+    labels = spark.range(100_000).selectExpr(*defect, vins)
     assert rows_of(cooccurrence(labels)) == [(0, 1, "A", 2, 1.0)]

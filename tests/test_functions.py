@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.brute_force import values
 from ticketloom.errors import InvalidInput
 from ticketloom.functions import dates, text, vectors
-from ticketloom.operators.fields import FieldIds, with_fields
+from ticketloom.operators.fields import with_fields
+from ticketloom.schemas import FieldIds
 
 NAN, INF = float("nan"), float("inf")
 
@@ -133,7 +134,8 @@ def test_only_one_whole_json_object_is_readable(spark):
 
 
 def test_field_ids_come_from_the_caller(spark):
-    frame = spark.createDataFrame([('{"the.car": "v1", "customfield_11731": "v2"}',)], ["fields_json"])
+    fields = '{"the.car": "v1", "customfield_11731": "v2"}'
+    frame = spark.createDataFrame([(fields,)], ["fields_json"])
     assert with_fields(frame, "vins", field_ids=FieldIds(vin="the.car")).first().vins == ["V1"]
     with pytest.raises(InvalidInput):
         with_fields(frame, "vins", field_ids=FieldIds(vin="a'b"))

@@ -8,12 +8,11 @@ import pytest
 from tests.support import assert_same_rows, rows_of, written_csv, written_parts
 from ticketloom.errors import InvalidInput
 from ticketloom.operators.allowlist import check_files, load_allowlist
-from ticketloom.operators.fields import FieldIds
 from ticketloom.plans import tickets
 from ticketloom.plans.download import run_download
 from ticketloom.plans.ingest import run_ingest, run_strict_ingest
+from ticketloom.schemas import SCHEMAS, FieldIds
 from ticketloom.sinks.editions import Table
-from ticketloom.sources.tables import SCHEMAS
 
 ALLOWLIST = """VIN: tst0001
 1. FRS.01.02

@@ -20,7 +20,8 @@ texts = st.lists(
 
 
 def vectors(rows):
-    return Vectors(pa.chunked_array([[list(map(float, row)) for row in rows]], pa.list_(pa.float32())))
+    floats = [list(map(float, row)) for row in rows]
+    return Vectors(pa.chunked_array([floats], pa.list_(pa.float32())))
 
 
 def merges_of(space, count, threshold, max_links):

@@ -149,7 +149,8 @@ def test_only_touched_families_are_clustered_again(spark):
 @pytest.mark.parametrize("task_links", [10**6, 40])
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, limits, task_links):
     chain = np.random.default_rng(9).permutation(150).tolist()
-    pairs = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 260)), (-4, -4), (999, 998)]
-    with limits(task_links=task_links):
+    star = [(300, leaf) for leaf in range(200, 260)]
+    pairs = [*zip(chain, chain[1:]), *star, (-4, -4), (999, 998)]
+    with limits(task_links=task_links, window_rows=task_links):
         found = connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()
     assert dict(found) == linkage.components({end for pair in pairs for end in pair}, pairs)

@@ -20,6 +20,8 @@ from tests.support import (
 from ticketloom.learning import duplicates, severity
 from ticketloom.learning.centres import table_matrix
 from ticketloom.learning.index import search_index
+from ticketloom.learning.text_encoder import imitate_encoder
+from ticketloom.operators.embedding import with_summary
 from ticketloom.operators.verdicts import judged_pairs
 from ticketloom.plans import analytics, cluster, embed, learn, search, streams, workflow
 from ticketloom.plans.catalog import all_queries
@@ -53,7 +55,8 @@ def test_embed_summaries(spark, tables, tmp_path):
     distinct = {row[3]: row[4] for row in found if words(row[3])}
     wording, similarity = [set(words(s)) for s in distinct], linkage.cosines([*distinct.values()])
     pairs = combinations(range(len(wording)), 2)
-    assert np.mean([similarity[i, j] > 0.85 for i, j in pairs if not wording[i] & wording[j]]) <= 0.01
+    unrelated = [similarity[i, j] for i, j in pairs if not wording[i] & wording[j]]
+    assert np.mean(np.array(unrelated) > 0.85) <= 0.01
 
     metadata = [(str(row[1]), row[2] or "", row[3]) for row in found]
     assert written_csv(spark, tmp_path / "metadata_csv") == ("Source row,Key,Summary", metadata)
@@ -104,7 +107,8 @@ def test_sheets_to_report(spark, tables, tmp_path):
     found = rows_of(workflow.sheets_to_report(spark, tables.folder, tmp_path))
     vectors = {row[:2]: row[4] for row in rows_of(Table(spark, tmp_path / "vectors").read())}
     rows = [
-        Row(id=r[0] * 2**32 + r[1], key=strip(r[2]), program=program(r[10]), embedding=vectors[r[:2]])
+        Row(id=r[0] * 2**32 + r[1], key=strip(r[2]), program=program(r[10]))
+        | {"embedding": vectors[r[:2]]}
         for r in sorted(tables.read_issue_csv())
         if r[:2] in vectors and strip(r[2]) and r[10] is not None
     ]
@@ -180,7 +184,8 @@ def test_approx_similarity_quantiles(spark, tables):
 @pytest.mark.parametrize("task_rows", [10_000, 3_000])
 def test_quantiles_of_a_group_that_is_sampled(spark, limits, task_rows):
     random = np.random.default_rng(1)
-    vectors = random.normal(size=(30, 8))[random.zipf(1.5, 4200) % 30] + random.normal(size=(4200, 8))
+    centres = random.normal(size=(30, 8))
+    vectors = centres[random.zipf(1.5, 4200) % 30] + random.normal(size=(4200, 8))
     rows = [(i, "g", vector) for i, vector in enumerate(vectors.tolist())]
     items = spark.createDataFrame(rows, "id bigint, program string, features array<float>")
     with limits(task_rows=task_rows):
@@ -203,9 +208,26 @@ def test_search_by_text_finds_what_the_withheld_vectors_find(spark, sample):
     assert np.mean([scores([c], [issues[best[c.id]]])[0, 0] > 0.75 for c in asked]) >= 0.9
 
 
+def test_the_learned_encoder_predicts_vectors_that_it_never_saw(spark, sample):
+    issues = aligned_issues(spark, sample.folder, "summary")
+    withheld = F.crc32("summary") % 5 == 0
+    encoder = imitate_encoder(issues.where(~withheld))
+    unseen = with_summary(issues.where(withheld)).collect()
+    predicted = encoder.load()([row.summary for row in unseen])
+    assert np.diag(linkage.cosines(predicted, [row.embedding for row in unseen])).mean() > 0.7
+
+
+def test_embed_learned_model(spark, awkward):
+    found = rows_of(embed.embed_learned_model(spark, awkward.folder))
+    assert_same_rows([row[:4] for row in found], awkward.sheet_summaries())
+    assert_sound_vectors([row[3] for row in found], [row[4] for row in found])
+    assert {row[5] for row in found} == {"LEARNED-WORDS-64"}
+
+
 def test_learn_duplicates(spark, sample, tmp_path):
     found = sorted(rows_of(learn.learn_duplicates(spark, sample.folder, tmp_path)))
-    assert_same_rows([r[:4] for r in found], [(a.key, b.key, *rest) for a, b, *rest in sample.judged])
+    judged = [(a.key, b.key, *rest) for a, b, *rest in sample.judged]
+    assert_same_rows([row[:4] for row in found], judged)
     verdict, fold, probability = (np.array([row[i] for row in found], float) for i in (2, 4, 5))
     assert set(fold) == set(range(5)) and 0 <= probability.min() <= probability.max() <= 1
     assert np.mean((probability - verdict) ** 2) <= 0.75 * verdict.var()

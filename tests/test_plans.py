@@ -75,7 +75,9 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, lim
 
 def test_no_task_outgrows_its_memory_however_hot_the_group(spark, limits):
     items = spark.range(6000).select(
-        "id", F.expr("if(id % 3 = 0, -1, id % 50) AS g"), F.array_repeat(F.lit(1.0), 64).alias("features")
+        "id",
+        F.expr("if(id % 3 = 0, -1, id % 50) AS g"),
+        F.array_repeat(F.lit(1.0), 64).alias("features"),
     )
     with limits(task_values=400 * 64):
         tilings = [pair_tiles(items, ["g"]), probe_tiles(items, items, ["g"])]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, written_csv, written_parts
 from ticketloom.errors import InvalidInput
-from ticketloom.operators.ordering import look_back, number_rows
+from ticketloom.ordering import look_back, number_rows
 from ticketloom.sinks import editions
 from ticketloom.sinks.editions import DELETED, Table
 from ticketloom.sinks.text import write_csv, write_lines
@@ -41,7 +41,7 @@ def test_a_write_that_stops_midway_leaves_the_earlier_table(spark, tmp_path):
     with pytest.raises(InvalidInput):
         table.read()
     table.replace(spark.range(3))
-    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('stop'), id) id")
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('stop'), id) AS id")
     for write in (table.upsert, table.replace):
         with pytest.raises(Exception, match="stop"):
             write(failing)
@@ -117,6 +117,7 @@ def test_looking_back_is_the_same_across_slices(spark, limits, window_rows):
         sums, lasts = {"total": F.col("v")}, {"last": F.col("v")}
         found = rows_of(look_back(frame, ["g"], [F.desc("n")], sums=sums, lasts=lasts))
         numbered = rows_of(number_rows(frame.select("n"), [F.desc("n")], "number", start=1))
-    before = [[v for g, _, v in rows[n + 1 :] if g == group and v is not None] for group, n, _ in rows]
+    filled = [row for row in rows if row[2] is not None]
+    before = [[v for g, m, v in filled if g == group and m > n] for group, n, _ in rows]
     assert_same_rows(found, [(*row, sum(b), min(b, default=None)) for row, b in zip(rows, before)])
     assert_same_rows(numbered, [(n, 300 - n) for n in range(300)])

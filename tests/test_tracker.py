@@ -54,7 +54,7 @@ def test_every_issue_comes_once_however_the_server_pages(spark, tmp_path):
 @pytest.mark.parametrize("status, message", [(503, "HTTP 503 at offset 10"), (200, "bad_body")])
 def test_a_bad_response_fails_the_run_and_lands_nothing(spark, tmp_path, status, message):
     with pytest.raises(DownloadFailed, match=message):
-        download(spark, tmp_path, {"held": 23, "cap": 5, "total": 23, "fails_at": 10, "status": status})
+        download(spark, tmp_path, dict(held=23, cap=5, total=23, fails_at=10, status=status))
     assert not list(tmp_path.iterdir())
 
 

@@ -55,7 +55,8 @@ def test_three_commands_give_the_report_of_one(spark, awkward, tmp_path, capsys)
     assert ingested["kept"] == len(awkward.ingest_multi())
     assert ingested["allowlist_files"] - ingested["refused_files"] == len(awkward.accepted)
     assert command(f"embed {sheets} --encoder hashed-words")["counts"]["dimension"] == 64
-    assert command(f"cluster {sheets} --vectors {steps}/vectors --single-file")["counts"]["clusters"]
+    clustered = command(f"cluster {sheets} --vectors {steps}/vectors --single-file")
+    assert clustered["counts"]["clusters"]
     command(f"run {inputs} --encoder hashed-words --single-file --output {whole}")
     assert written_parts(spark, steps / "report") == written_parts(spark, whole / "report")
 

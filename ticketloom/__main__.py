@@ -16,7 +16,6 @@ from ticketloom import encoders
 from ticketloom.errors import AuditFailed, DownloadFailed, InvalidInput
 from ticketloom.operators.clusters import THRESHOLD
 from ticketloom.operators.embedding import BATCH_SIZE
-from ticketloom.operators.fields import FieldIds
 from ticketloom.plans.catalog import all_queries
 from ticketloom.plans.common import JobResult
 from ticketloom.plans.download import run_live_download
@@ -24,6 +23,7 @@ from ticketloom.plans.embed import run_embed_sheets
 from ticketloom.plans.ingest import run_ingest, run_strict_ingest
 from ticketloom.plans.workflow import run_sheet_report, run_workflow
 from ticketloom.runtime import build_session
+from ticketloom.schemas import FieldIds
 from ticketloom.sinks.editions import Table, current_path
 from ticketloom.sources.tables import conform
 from ticketloom.sources.text_files import read_allowlist_files, read_text_files

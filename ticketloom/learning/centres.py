@@ -116,7 +116,9 @@ def _start(vectors: DataFrame, count: int) -> np.ndarray:
     return centres
 
 
-def _step(vectors: DataFrame, pivots: np.ndarray, before: np.ndarray | None) -> tuple[Division, float]:
+def _step(
+    vectors: DataFrame, pivots: np.ndarray, before: np.ndarray | None
+) -> tuple[Division, float]:
     """Divide by the pivots, and find the share of rows that the pivots ``before`` put elsewhere."""
     shape = (len(pivots), pivots.shape[1] + 2)
 

@@ -1,4 +1,4 @@
-"""Learns from people's verdicts how likely two tickets are to be duplicates (logistic regression)."""
+"""Learns from people's verdicts how likely two tickets are duplicates, by logistic regression."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import found_day
 from ticketloom.functions.text import known_vin, non_blank, words
-from ticketloom.operators.ordering import number_rows
+from ticketloom.ordering import number_rows
 from ticketloom.runtime import concurrently, materialize
 
 FOLDS = 5
@@ -23,7 +23,8 @@ INTERCEPT = "intercept"
 # The intercept and the weight of each piece of evidence.
 Model = Mapping[str, float]
 
-_EXAMPLES_PER_PARTITION = 500_000
+# One model leaves out each fold. The last number is that of no fold, so its model sees all pairs.
+_LEFT_OUT = range(FOLDS + 1)
 
 
 def evidence() -> dict[str, Column]:
@@ -66,29 +67,32 @@ def cross_validate(pairs: DataFrame) -> tuple[DataFrame, Model]:
 
     Also returns the model of all pairs.
     """
+    tallies = {}
+    for left_out in _LEFT_OUT:
+        tallies[f"pairs{left_out}"] = F.expr(f"count_if(fold != {left_out})")
+        tallies[f"confirmed{left_out}"] = F.expr(f"count_if(fold != {left_out} AND is_duplicate)")
     fold = F.pmod(F.xxhash64("key_a", "key_b"), F.lit(FOLDS)).cast("int")
-    tallies = {f"all{f}": F.expr(f"count_if(fold != {f})") for f in range(FOLDS + 1)}
-    tallies |= {f"yes{f}": F.expr(f"count_if(fold != {f} AND is_duplicate)") for f in range(FOLDS + 1)}
-    examples = materialize(with_evidence(pairs).withColumn("fold", fold), **tallies)
-    if any(examples.metrics[f"all{f}"] == examples.rows for f in range(FOLDS)):
+    folded = with_evidence(pairs).withColumn("fold", fold)
+    examples = materialize(folded.hint("rebalance"), **tallies)
+    if any(examples.metrics[f"pairs{number}"] == examples.rows for number in range(FOLDS)):
         examples = materialize(_dealt_in_turn(examples.frame), **tallies)
 
     names = examples.frame.schema["evidence"].dataType.names
-    training = examples.frame.coalesce(examples.rows // _EXAMPLES_PER_PARTITION + 1).select(
+    training = examples.frame.select(
         "fold",
         F.col("is_duplicate").cast("double").alias("label"),
         array_to_vector(F.array("evidence.*")).alias("features"),
     )
 
     def fit(left_out: int) -> Model:
-        count, confirmed = examples.metrics[f"all{left_out}"], examples.metrics[f"yes{left_out}"]
+        count, confirmed = (examples.metrics[f"{n}{left_out}"] for n in ("pairs", "confirmed"))
         if confirmed in (0, count):
             return {INTERCEPT: math.log((confirmed + 1) / (count - confirmed + 1))}
         learner = LogisticRegression(regParam=2 / count, maxIter=25, tol=1e-3)
         fitted = learner.fit(training.where(F.col("fold") != left_out))
-        return {INTERCEPT: fitted.intercept} | dict(zip(names, fitted.coefficients.toArray().tolist()))
+        return {INTERCEPT: fitted.intercept} | dict(zip(names, map(float, fitted.coefficients)))
 
-    *held_out, final = concurrently(pairs.sparkSession, *(partial(fit, f) for f in range(FOLDS + 1)))
+    *held_out, final = concurrently(pairs.sparkSession, *(partial(fit, n) for n in _LEFT_OUT))
     by_fold = F.array(*map(probability, held_out))[F.col("fold")]
     return examples.frame.withColumn("probability", by_fold).drop("evidence"), final
 

@@ -24,7 +24,7 @@ from ticketloom.learning.centres import (
     nearest_cells,
     table_matrix,
 )
-from ticketloom.operators.ordering import top_rows
+from ticketloom.ordering import top_rows
 from ticketloom.runtime import concurrently, materialize
 from ticketloom.similarity.search import best_hits, nearest
 from ticketloom.sinks.editions import Output
@@ -103,7 +103,8 @@ def _tune(
             score = np.einsum("ij,ij->i", sample[query], unit[hit])
             yield pa.record_batch({"query": query, "cell": batch["cell"].take(hit), "score": score})
 
-    found = entries.select("cell", "features").mapInArrow(scan, "query long, cell int, score double")
+    vectors = entries.select("cell", "features")
+    found = vectors.mapInArrow(scan, "query long, cell int, score double")
     hits = top_rows(found, ["query"], [F.desc("score"), "cell"], count, "place").toArrow()
     depth = np.argsort(np.argsort(-sample @ pivots.T)) + 1
     needed = depth[hits["query"].to_numpy(), hits["cell"].to_numpy()]

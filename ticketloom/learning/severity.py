@@ -68,7 +68,7 @@ def train(examples: DataFrame) -> Stored:
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``predicted`` severity and its ``confidence``, by the model of each example's ``fold``."""
+    """The ``predicted`` severity and its ``confidence``, by the model of each row's ``fold``."""
     # The empty word, which every summary has, carries the prior.
     uses = examples.withColumn("word", F.explode(F.array_append(_distinct_words(), "")))
     sums = (F.expr(f"coalesce(sum(weights[{c}]), 0) * {_UNIT}") for c in _CLASSES)

@@ -23,10 +23,7 @@ _RIDGE = 0.1
 
 
 def imitate_encoder(
-    examples: DataFrame,
-    name: str,
-    dimension: int = DIMENSION,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    examples: DataFrame, dimension: int = DIMENSION, vocabulary_size: int = VOCABULARY_SIZE
 ) -> Encoder:
     """Learn an encoder from stored rows of ``summary`` and usable ``embedding``."""
     uses = examples.select(F.explode(F.array_distinct(words("summary"))).alias("word"))
@@ -56,4 +53,4 @@ def imitate_encoder(
     def load() -> Encode:
         return lambda texts: np.array([weights[places(text)].sum(axis=0) for text in texts])
 
-    return Encoder(name, dimension, load)
+    return Encoder(f"LEARNED-WORDS-{dimension}", dimension, load)

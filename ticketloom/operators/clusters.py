@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import AuditFailed
-from ticketloom.operators.ordering import first_row, rank_within
+from ticketloom.ordering import first_row, rank_within
 from ticketloom.runtime import Stored, materialize
 from ticketloom.similarity.blocking import Blocking
 from ticketloom.similarity.linkage import (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.text import clean_program, known_vin
 from ticketloom.functions.vectors import DIMENSION, is_usable
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items
-from ticketloom.operators.ordering import first_row
+from ticketloom.ordering import first_row
 from ticketloom.runtime import materialize
 from ticketloom.similarity.linkage import complete_linkage
 from ticketloom.similarity.search import matches_by_label
@@ -54,16 +54,19 @@ def assign_to_defects(
     whole = labels.where("source_row = cluster_id").select("cluster_id", "size")
     fitting = near.join(whole.toDF("label", "matches"), ["label", "matches"])
     best = first_row(fitting, ["id"], [F.desc("lowest"), "label"])
+    best = best.selectExpr("id AS complaint_id", "label", "lowest AS fit")
     outcome = "CASE WHEN NOT usable THEN 'unusable' WHEN fit IS NULL THEN 'new' ELSE 'assigned' END"
     return (
         complaints.select("complaint_id", is_usable("embedding").alias("usable"))
         .distinct()
-        .join(best.selectExpr("id AS complaint_id", "label", "lowest AS fit"), "complaint_id", "left")
+        .join(best, "complaint_id", "left")
         .selectExpr("complaint_id", f"{outcome} AS outcome", "label AS cluster_id", "fit")
     )
 
 
-def duplicate_alerts(items: DataFrame, issues: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def duplicate_alerts(
+    items: DataFrame, issues: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
     """The complaint items that match aligned issues, each with its best match and their number."""
     known = as_items(issues).withColumn("label", F.lit(0))
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.dates import found_day, week_start
 from ticketloom.functions.text import is_blank, known_vin, words
 from ticketloom.operators.clusters import PROGRAM
-from ticketloom.operators.ordering import rank_within, top_rows
+from ticketloom.ordering import rank_within, top_rows
 from ticketloom.runtime import Stored, lookup, materialize
 
 # From the most severe to the least.
@@ -27,7 +27,7 @@ def is_open() -> Column:
 
 
 def rank_recurring(labels: Stored) -> DataFrame:
-    """Rank each program's defects that were seen on several vehicles (``vin``, ``found_datetime``)."""
+    """Rank each program's defects seen on several vehicles (``vin``, ``found_datetime``)."""
     day = found_day("found_datetime")
     defects = (
         labels.frame.where("size > 1")
@@ -47,7 +47,7 @@ def rank_recurring(labels: Stored) -> DataFrame:
 
 
 def find_rising(labels: DataFrame, min_issues: int = 3, weeks_back: int = 4) -> DataFrame:
-    """The weeks in which a defect has more tickets than in the weeks before (``found_datetime``)."""
+    """The weeks in which a defect has more tickets than in those before (``found_datetime``)."""
     defect = ["cluster_id", "program"]
     return (
         labels.where("size > 1")
@@ -181,7 +181,7 @@ def cooccurrence(labels: DataFrame, tile_size: int = _DEFECTS_PER_TILE) -> DataF
 
 
 def build_queue(labels: Stored) -> DataFrame:
-    """One ranked entry per defect with open tickets, led by the most severe (``severity``, ``status``)."""
+    """One ranked entry per open defect, led by its worst ticket (``severity``, ``status``)."""
     place = F.nullif(F.array_position(F.lit(list(SEVERITIES)), F.col("severity")), F.lit(0))
     mildness = F.coalesce(place, F.lit(len(SEVERITIES) + 1)).alias("mildness")
     defects = (

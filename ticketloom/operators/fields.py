@@ -1,7 +1,6 @@
 """Flattens a ticket's JSON fields into clean text columns."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,21 +16,7 @@ from ticketloom.functions.variants import (
     value_text,
     with_json_object,
 )
-
-
-@dataclass(frozen=True)
-class FieldIds:
-    """The tracker's ids of the fields that are read. Custom ids differ between installations."""
-
-    summary: str = "summary"
-    found_datetime: str = "customfield_17433"
-    frs: str = "customfield_17403"
-    tpv: str = "customfield_13600"
-    severity: str = "customfield_10226"
-    vin: str = "customfield_11731"
-    status: str = "status"
-    program: str = "customfield_10800"
-
+from ticketloom.schemas import FieldIds
 
 TEXT_FIELDS = ("summary", "found_datetime", "frs", "tpv", "severity", "status", "program")
 

@@ -9,9 +9,9 @@ from ticketloom.functions.text import or_empty, strip
 from ticketloom.operators.allowlist import Allowlist, CheckedFiles
 from ticketloom.operators.fields import TEXT_FIELDS
 from ticketloom.operators.matching import best_pair, issue_columns, tried_pairs
-from ticketloom.operators.ordering import first_row, group_size_bound, look_back
+from ticketloom.ordering import first_row, group_size_bound, look_back
 from ticketloom.runtime import lookup, materialize
-from ticketloom.sources.issue_csv import ISSUE_HEADERS
+from ticketloom.schemas import ISSUE_HEADERS
 
 
 def with_known_key(rows: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import non_blank, normal_code, or_empty
 from ticketloom.operators.allowlist import Allowlist
-from ticketloom.operators.ordering import first_row
+from ticketloom.ordering import first_row
 from ticketloom.runtime import materialize
-from ticketloom.sources.issue_csv import ISSUE_HEADERS
+from ticketloom.schemas import ISSUE_HEADERS
 
 MATCH_FIELDS = ("vins", "frs", "tpv")
 RECORD = ("record_id",)

@@ -13,7 +13,7 @@ from ticketloom.functions.text import is_blank, known_vin
 from ticketloom.kernels.batches import Reach, codes_of
 from ticketloom.kernels.spaces import Vectors
 from ticketloom.operators.clusters import THRESHOLD, as_items
-from ticketloom.operators.ordering import first_row, top_rows
+from ticketloom.ordering import first_row, top_rows
 from ticketloom.similarity.pairs import check_threshold
 from ticketloom.similarity.tiles import columns_at, probe_tiles, with_fingerprint
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.text import strip
 from ticketloom.functions.vectors import SIMILARITY_PLACES, cosine
 from ticketloom.operators.clusters import THRESHOLD, as_items
-from ticketloom.operators.ordering import first_row
+from ticketloom.ordering import first_row
 from ticketloom.runtime import lookup, materialize
 from ticketloom.similarity.components import connected_components
 from ticketloom.similarity.linkage import AUDIT_TOLERANCE

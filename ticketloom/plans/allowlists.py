@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators import allowlist, matching
-from ticketloom.operators.fields import FieldIds
 from ticketloom.operators.history import edition_changes
-from ticketloom.plans.common import fetched_tickets, stored_allowlist
+from ticketloom.plans.common import fetched_tickets, output_folder, stored_allowlist
 from ticketloom.runtime import lookup
+from ticketloom.schemas import FieldIds
+from ticketloom.sinks.editions import Table
 from ticketloom.sources.tables import read_table
 
 
@@ -23,11 +24,12 @@ def allowlist_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return allowlist.errors_of(allowlist.with_errors(lines))
 
 
-def allowlist_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes allowed for each VIN, over all files that are free of faults."""
-    pairs = stored_allowlist(spark, data_dir).pairs
-    codes = pairs.groupBy("vin").agg(F.count("*").alias("vin_codes"))
-    return pairs.join(lookup(codes), "vin")
+def allowlist_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The codes allowed for each VIN. Faulty files add none and go to ``refused_allowlists``."""
+    loaded = stored_allowlist(spark, data_dir)
+    Table(spark, f"{output_folder(spark, output_dir)}/refused_allowlists").replace(loaded.errors)
+    codes = loaded.pairs.groupBy("vin").agg(F.count("*").alias("vin_codes"))
+    return loaded.pairs.join(lookup(codes), "vin")
 
 
 def allowlist_totals(spark: SparkSession, data_dir: str) -> DataFrame:

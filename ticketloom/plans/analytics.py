@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators import defects, trends, verdicts
 from ticketloom.operators.clusters import THRESHOLD, label_issues
-from ticketloom.operators.fields import FieldIds
 from ticketloom.operators.vehicles import repeated_defects
 from ticketloom.plans.common import aligned_issues, fetched_tickets
 from ticketloom.runtime import Stored
+from ticketloom.schemas import FieldIds
 from ticketloom.sources.tables import read_table
 
 
@@ -86,7 +86,7 @@ def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confirmed_groups(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Confirmed duplicates joined under one master ticket, and where they break the all-pairs rule."""
+    """Confirmed duplicates under one master ticket, and where they break the all-pairs rule."""
     issues = aligned_issues(spark, data_dir)
     pairs = verdicts.judged_pairs(read_table(spark, data_dir, "duplicate_reviews"), issues)
     return verdicts.group_confirmed(pairs, issues, threshold)

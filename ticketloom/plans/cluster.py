@@ -63,7 +63,7 @@ def cluster_issues(
     stop_on_faults: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The groups of duplicate tickets in each program: all pairs of a group exceed the threshold."""
+    """The groups of duplicate tickets in each program. All their pairs exceed the threshold."""
     inputs = issues_and_vectors(spark, data_dir)
     return run_clustering(*inputs, threshold, DIMENSION, stop_on_faults, output_dir).rows
 
@@ -86,7 +86,7 @@ def cluster_report(
 def cluster_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 0.9
 ) -> DataFrame:
-    """Every issue's cluster at a stricter threshold, written to ``labels`` for other jobs to join."""
+    """Every issue's cluster at a stricter threshold, written to ``labels`` for other jobs."""
     labels = label_issues(aligned_issues(spark, data_dir), threshold).frame.selectExpr(*_LABELS)
     return Table(spark, f"{output_folder(spark, output_dir)}/labels").replace(labels).frame
 

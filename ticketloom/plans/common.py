@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators.alignment import align
 from ticketloom.operators.allowlist import Allowlist, load_allowlist
-from ticketloom.operators.fields import FieldIds, with_fields
+from ticketloom.operators.fields import with_fields
 from ticketloom.runtime import scratch_folder
+from ticketloom.schemas import FieldIds
 from ticketloom.sources.tables import read_table
 
 log = logging.getLogger("ticketloom")

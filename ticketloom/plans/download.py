@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.errors import DownloadFailed
-from ticketloom.operators.fields import TEXT_FIELDS, FieldIds, with_fields
+from ticketloom.operators.fields import TEXT_FIELDS, with_fields
 from ticketloom.operators.history import download_changes
 from ticketloom.plans.common import JobResult, finish, output_folder
 from ticketloom.runtime import concurrently
+from ticketloom.schemas import FieldIds
 from ticketloom.sinks.editions import Table
 from ticketloom.sources.pages import Download, page_headers, pull_outcomes, replay, unpack
 from ticketloom.sources.tables import read_table

@@ -11,10 +11,17 @@ from ticketloom.encoders import Encoder, hashed_words, sentence_model
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import is_blank
 from ticketloom.functions.vectors import DIMENSION, unit_vector
+from ticketloom.learning.text_encoder import imitate_encoder
 from ticketloom.operators import alignment
-from ticketloom.operators.embedding import BATCH_SIZE, embed, refresh, with_summary
-from ticketloom.plans.common import JobResult, finish, issues_and_vectors, output_folder
-from ticketloom.runtime import concurrently, materialize
+from ticketloom.operators.embedding import BATCH_SIZE, embed, refresh
+from ticketloom.plans.common import (
+    JobResult,
+    aligned_issues,
+    finish,
+    issues_and_vectors,
+    output_folder,
+)
+from ticketloom.runtime import materialize
 from ticketloom.sinks.editions import Table
 from ticketloom.sinks.text import write_csv
 from ticketloom.sources.issue_csv import sheet_rows
@@ -99,7 +106,7 @@ def embed_summaries(
     encoder: Encoder = STAND_IN,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """A unit vector for each summary in the issue sheets; from its words alone unless told better."""
+    """A unit vector for each summary in the issue sheets, by default from its wording alone."""
     files = read_table(spark, data_dir, "issue_csv_files")
     return run_embed_sheets(files, output_folder(spark, output_dir), encoder, batch_size).rows
 
@@ -111,6 +118,14 @@ def embed_semantic_model(
     return embed_summaries(spark, data_dir, output_dir, sentence_model(), batch_size)
 
 
+def embed_learned_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """``embed_summaries`` with an encoder learned from the stored vectors, to compare with them."""
+    encoder = imitate_encoder(aligned_issues(spark, data_dir, "summary"))
+    return embed_summaries(spark, data_dir, output_dir, encoder)
+
+
 def refresh_vectors(
     spark: SparkSession,
     data_dir: str,
@@ -140,9 +155,16 @@ def vector_faults(spark: SparkSession, data_dir: str, dimension: int = DIMENSION
     return alignment.find_faults(*issues_and_vectors(spark, data_dir), dimension)
 
 
-def align_vectors(spark: SparkSession, data_dir: str, dimension: int = DIMENSION) -> DataFrame:
-    """Each issue that has a sound vector, with clean key and program and that vector at length 1."""
+def align_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = DIMENSION
+) -> DataFrame:
+    """Each issue that has a sound vector, with clean key and program and that vector at length 1.
+
+    The faulty vectors are counted in the log, and listed in ``vector_faults`` of an output folder.
+    """
     aligned = alignment.align(*issues_and_vectors(spark, data_dir), dimension=dimension)
+    if output_dir:
+        Table(spark, f"{output_dir}/vector_faults").replace(aligned.faults)
     return aligned.issues.withColumn("embedding", unit_vector("embedding"))
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import or_empty
 from ticketloom.operators.allowlist import Allowlist, load_allowlist
-from ticketloom.operators.fields import TEXT_FIELDS, FieldIds, with_fields
+from ticketloom.operators.fields import TEXT_FIELDS, with_fields
 from ticketloom.operators.matching import kept_issues, with_strict_verdict
-from ticketloom.operators.ordering import number_rows
+from ticketloom.ordering import number_rows
 from ticketloom.plans.common import JobResult, finish, ingest_inputs, output_folder
 from ticketloom.runtime import concurrently, materialize
+from ticketloom.schemas import ISSUE_HEADERS, FieldIds
 from ticketloom.sinks.editions import Table
 from ticketloom.sinks.text import write_csv
-from ticketloom.sources.issue_csv import ISSUE_HEADERS
 from ticketloom.sources.pages import Download, unpack
 
 STRICT_HEADERS = {name: header for name, header in ISSUE_HEADERS.items() if name != "tpv"}
@@ -37,7 +37,8 @@ def run_ingest(
     tickets = with_fields(download.issues, *TEXT_FIELDS, "vins", field_ids=field_ids)
     kept = materialize(kept_issues(tickets, allowlist, _ARRIVAL))
     rows = number_rows(kept.frame, _ARRIVAL, "source_row").select("source_row", *kept.frame.columns)
-    path = write_csv(rows, f"{output_dir}/issues_csv", ISSUE_HEADERS, ["source_row"], single_file)
+    folder = f"{output_dir}/issues_csv"
+    path = write_csv(rows, folder, ISSUE_HEADERS, ["source_row"], single_file, already_sorted=True)
     return finish("ingest", rows, counts | {"kept": kept.rows}, issues_csv=path)
 
 

@@ -38,7 +38,7 @@ def learn_duplicates(
 
 
 def learn_severity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A held-out severity suggestion for each ticket from its summary. Stores ``severity_model``."""
+    """Each ticket's held-out severity, told from its summary. Stores ``severity_model``."""
     examples = severity.examples_of(read_table(spark, data_dir, "issue_rows"))
     model = severity.train(examples)
     table = Table(spark, f"{output_folder(spark, output_dir)}/severity_model")
@@ -69,7 +69,7 @@ def learn_themes(
 def compress_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = 32
 ) -> DataFrame:
-    """Shorter vectors that lose as little as possible. Stores ``projection`` and ``reduced_vectors``."""
+    """Shorter vectors that lose the least. Stores ``projection`` and ``reduced_vectors``."""
     issues, folder = aligned_issues(spark, data_dir), output_folder(spark, output_dir)
     directions = learn_projection(issues, dimension)
     Table(spark, f"{folder}/projection").replace(matrix_table(spark, directions))

@@ -13,7 +13,6 @@ from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items, label_is
 from ticketloom.operators.complaints import assign_to_defects, complaint_items, group_complaints
 from ticketloom.operators.embedding import embed
 from ticketloom.plans.common import aligned_issues, output_folder
-from ticketloom.plans.embed import STORED_ENCODER
 from ticketloom.runtime import lookup, materialize
 from ticketloom.similarity.blocking import random_cells
 from ticketloom.similarity.pairs import pairs_above, similarity_quantiles
@@ -102,7 +101,7 @@ def search_by_text(
     languages in which the tickets are written.
     """
     issues = aligned_issues(spark, data_dir, "summary")
-    encoder = encoder or imitate_encoder(issues, f"IMITATED-{STORED_ENCODER}")
+    encoder = encoder or imitate_encoder(issues)
     complaints = read_table(spark, data_dir, "complaints")
     questions = complaints.selectExpr("complaint_id AS id", "program", "summary").distinct()
     return run_text_search(questions, issues, encoder, hits).withColumnRenamed("id", "complaint_id")

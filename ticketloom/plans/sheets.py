@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.operators.ordering import number_rows
+from ticketloom.ordering import number_rows
 from ticketloom.plans.common import output_folder
 from ticketloom.runtime import concurrently
+from ticketloom.schemas import ISSUE_HEADERS
 from ticketloom.sinks.text import write_csv
 from ticketloom.sources import issue_csv
 from ticketloom.sources.tables import read_table
@@ -31,7 +32,7 @@ def write_issue_csv(
     folder = f"{output_folder(spark, output_dir)}/issues_csv"
 
     def export() -> DataFrame:
-        path = write_csv(issues, folder, issue_csv.ISSUE_HEADERS, ["source_row"], single_file)
+        path = write_csv(issues, folder, ISSUE_HEADERS, ["source_row"], single_file)
         return issue_csv.read_written_records(spark, path)
 
     written, expected = concurrently(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.operators import history, matching
 from ticketloom.operators.allowlist import Allowlist
-from ticketloom.operators.fields import TEXT_FIELDS, FieldIds, profile_shapes, with_fields
+from ticketloom.operators.fields import TEXT_FIELDS, profile_shapes, with_fields
 from ticketloom.operators.matching import MATCH_FIELDS
 from ticketloom.plans.common import (
     JobResult,
@@ -17,6 +17,7 @@ from ticketloom.plans.common import (
     stored_allowlist,
 )
 from ticketloom.runtime import concurrently, materialize
+from ticketloom.schemas import FieldIds
 from ticketloom.sinks.editions import DELETED, Table
 from ticketloom.sources.tables import read_table
 
@@ -39,7 +40,9 @@ def field_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_shapes(read_table(spark, data_dir, "raw_issues"))
 
 
-def issue_matches(spark: SparkSession, data_dir: str, field_ids: FieldIds = FieldIds()) -> DataFrame:
+def issue_matches(
+    spark: SparkSession, data_dir: str, field_ids: FieldIds = FieldIds()
+) -> DataFrame:
     """Every allowlist pair that each fetched ticket matches, and the one that an ingest picks."""
     tickets = fetched_tickets(spark, data_dir, field_ids, *MATCH_FIELDS)
     matches = matching.all_matches(tickets, stored_allowlist(spark, data_dir))

@@ -13,12 +13,12 @@ from ticketloom.errors import InvalidInput
 from ticketloom.operators.alignment import align
 from ticketloom.operators.clusters import THRESHOLD, label_issues, list_clusters
 from ticketloom.operators.embedding import BATCH_SIZE
-from ticketloom.operators.fields import FieldIds
 from ticketloom.plans.cluster import run_clustering
 from ticketloom.plans.common import JobResult, finish, ingest_inputs, output_folder
 from ticketloom.plans.embed import STAND_IN, run_embed, run_embed_sheets
 from ticketloom.plans.ingest import run_ingest
 from ticketloom.runtime import concurrently, materialize
+from ticketloom.schemas import FieldIds
 from ticketloom.similarity.pairs import check_threshold
 from ticketloom.sinks.editions import Output, Table
 from ticketloom.sinks.report import write_report
@@ -44,7 +44,7 @@ def run_workflow(
     """Ingest the responses, embed the kept summaries, cluster them and write the report.
 
     Calling this again on the same output folder resumes it: a stage is redone only if it did not
-    finish, or if its settings, its input files or an earlier stage changed. Inputs are told apart by
+    finish, or if its settings, its input files or an earlier stage changed. Inputs are known by
     their file names alone, so give a new ``run_id`` when their content changes in any other way.
 
     Returns:
@@ -55,6 +55,7 @@ def run_workflow(
     issues, vectors, clustered = (
         Table(spark, f"{output_dir}/{name}") for name in ("issues", "vectors", "clustered_issues")
     )
+    report = Output(spark, f"{output_dir}/report")
 
     def ingest() -> dict[str, int]:
         result = run_ingest(pages, allowlist_files, output_dir, field_ids, single_file)
@@ -76,7 +77,7 @@ def run_workflow(
         concurrently(
             spark,
             lambda: Table(spark, f"{output_dir}/vector_faults").replace(aligned.faults),
-            lambda: write_report(found, f"{output_dir}/report", encoder.name, threshold, single_file),
+            lambda: write_report(found, report.folder, encoder.name, threshold, single_file),
             lambda: clustered.replace(rows),
         )
         return aligned.counts | {name: labels.metrics[name] for name in ("clusters", "clustered")}
@@ -89,8 +90,7 @@ def run_workflow(
         (embed, (encoder.name, encoder.dimension)),
         (cluster, (threshold,)),
     )
-    report = Output(spark, f"{output_dir}/report").current().path
-    return finish("workflow", clustered.read(), counts, report=report)
+    return finish("workflow", clustered.read(), counts, report=report.current().path)
 
 
 def pages_to_report(
@@ -147,7 +147,7 @@ def sheets_to_report(
 def _run_stages(
     spark: SparkSession, folder: str, *stages: tuple[Callable[[], dict[str, int]], tuple]
 ) -> dict[str, int]:
-    """Run each stage unless it has finished with these settings since the one before it last ran."""
+    """Run each stage unless it has finished with these settings since the stage before last ran."""
     counts: dict[str, int] = {}
     upstream = ""
     for stage, settings in stages:

@@ -22,7 +22,12 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column triples the time spent building plans.
+    # Streams remember every key, which only this store keeps outside the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -58,8 +63,9 @@ class Limits:
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
         """The limits in force in a session."""
+        setting = spark.conf.get
         return cls(
-            *(int(spark.conf.get(f"spark.ticketloom.{f.name}", str(f.default))) for f in fields(cls))
+            *(int(setting(f"spark.ticketloom.{f.name}", str(f.default))) for f in fields(cls))
         )
 
 
@@ -109,11 +115,8 @@ class Stored:
 def measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Make the next action on ``frame`` also count its rows, its bytes and the given aggregates."""
     metrics["rows"] = F.count("*")
-    varying = [f for f in frame.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
-    if all(isinstance(f.dataType, T.StringType) for f in varying):
-        widths = [f"{16 * len(frame.schema)}L"]
-        widths += [f"coalesce(octet_length(`{f.name}`), 0)" for f in varying]
-        metrics["bytes"] = F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
+    if width := _width({f"`{field.name}`": field.dataType for field in frame.schema}):
+        metrics["bytes"] = F.expr(f"coalesce(sum({width}), 0)")
     seen = Observation()
     return frame.observe(seen, *(value.alias(name) for name, value in metrics.items())), seen
 
@@ -157,3 +160,18 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _width(columns: dict[str, T.DataType]) -> str | None:
+    """SQL for the bytes that some columns take in memory, unless that is costly to find out."""
+    terms = [f"{16 * len(columns)}L"]
+    for name, kind in columns.items():
+        if isinstance(kind, T.StringType):
+            terms.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+            terms.append(f"8L * coalesce(array_size({name}), 0)")
+        elif isinstance(kind, T.StructType):
+            terms.append(_width({f"{name}.`{field.name}`": field.dataType for field in kind}))
+        elif not isinstance(kind, _FIXED_WIDTH):
+            return None
+    return " + ".join(terms) if all(terms) else None

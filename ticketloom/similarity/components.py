@@ -1,6 +1,6 @@
 """Connected components of a graph of any size and diameter."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,56 +8,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.kernels.forest import connect
-from ticketloom.runtime import Limits, lookup, materialize, spill
+from ticketloom.runtime import Limits, Stored, lookup, materialize, spill
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every end of the edges ``(a, b)`` with the smallest id connected to it.
 
-    The graph is contracted until it fits in a task: each node takes the name of whichever of itself
-    and its neighbours comes first in a fresh pseudo-random order. That removes a constant share of
+    Each task connects the edges that it happens to hold, and each node takes the name of the first
+    node that any task connected it to. The graph of those names is treated alike until the tasks
+    agree. "First" is by a fresh pseudo-random order each time, which removes a constant share of
     the nodes even from a long chain (Bögeholz, Brand and Todor 2020, arXiv:1802.09478).
 
     Returns:
         ``id`` and ``component``, stored.
     """
-    limit = Limits.of(edges.sparkSession).task_links
-    graph = materialize(edges.select("a", "b"))
-    renamings = []
-    while graph.rows > limit:
-        renamings.append(spill(_new_names(graph.frame, seed=len(renamings))).frame)
-        graph = spill(_contract(graph.frame, renamings[-1]))
+    graph = materialize(edges.select("a", "b").hint("rebalance")).frame
+    renamings = [_new_names(graph, seed=0)]
+    while renamings[-1].metrics["disputed"]:
+        graph = spill(_contract(graph, renamings[-1].lookup())).frame
+        renamings.append(_new_names(graph, seed=len(renamings)))
 
-    labels = graph.frame.coalesce(1).mapInArrow(_label, "id bigint, component bigint")
+    labels = renamings.pop().frame.select("id", "name").toDF("id", "component")
+    if not renamings:
+        return labels
     for names in reversed(renamings):
-        known = labels.withColumnRenamed("id", "name")
-        renamed = names.join(known, "name", "left")
+        renamed = names.frame.join(labels.withColumnRenamed("id", "name"), "name", "left")
         labels = spill(renamed.selectExpr("id", "coalesce(component, name) AS component")).frame
-    if renamings:
-        smallest = lookup(labels.groupBy("component").agg(F.min("id").alias("smallest")))
-        labels = labels.join(smallest, "component").selectExpr("id", "smallest AS component")
-    return materialize(labels).frame
+    smallest = lookup(labels.groupBy("component").agg(F.min("id").alias("smallest")))
+    named = labels.join(smallest, "component").selectExpr("id", "smallest AS component")
+    return materialize(named).frame
+
 
+def _new_names(edges: DataFrame, seed: int) -> Stored:
+    """Each node's ``name``. Seed 0 stands for the order of the ids, which may be final at once."""
+    limit = Limits.of(edges.sparkSession).task_links
+    ranks = [F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in "ab"]
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("id"), F.least(a, b).alias("first"))
-    return ends.groupBy("id").agg(F.min("first")["name"].alias("name"))
+    def name_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(np.column_stack(batch.columns))
+            if sum(map(len, held)) >= limit:
+                yield _first_connected(np.concatenate(held))
+                held = []
+        if held:
+            yield _first_connected(np.concatenate(held))
+
+    names = (
+        edges.select("a", "b", ranks[0].alias("rank_a"), ranks[1].alias("rank_b"))
+        .mapInArrow(name_locally, "id bigint, name bigint, rank bigint")
+        .groupBy("id")
+        .agg(F.expr("min_by(name, rank) AS name"), F.expr("min(name) != max(name) AS disputed"))
+    )
+    return spill(names, disputed=F.count_if("disputed"))
+
+
+def _first_connected(edges: np.ndarray) -> pa.RecordBatch:
+    ids, where, index = np.unique(edges[:, :2].ravel(), return_index=True, return_inverse=True)
+    rank = edges[:, 2:].ravel()[where]
+    order = np.argsort(rank, kind="stable")
+    place = np.argsort(order)[index]
+    first = order[connect(np.arange(len(ids)), place[::2], place[1::2])]
+    return pa.record_batch({"id": ids[order], "name": ids[first], "rank": rank[first]})
 
 
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
     return (
-        edges.join(names.toDF("a", "new_a"), "a")
-        .join(names.toDF("b", "new_b"), "b")
+        edges.join(names.selectExpr("id AS a", "name AS new_a"), "a")
+        .join(names.selectExpr("id AS b", "name AS new_b"), "b")
         .where("new_a != new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _label(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if ends:
-        ids, index = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        root = connect(np.arange(len(ids)), index[::2], index[1::2])
-        yield pa.record_batch({"id": ids, "component": ids[root]})

@@ -1,7 +1,7 @@
 """Exact complete-linkage clustering, for groups of any size.
 
 Every row starts as a cluster. Two clusters are as similar as their least similar pair, and the most
-similar two merge for as long as that is strictly above the threshold. A cluster goes by its smallest
+similar two merge as long as that is strictly above the threshold. A cluster goes by its smallest
 id, and ties go to the smallest pair of ids, so the result does not depend on the partitioning.
 
 A group that fits in a task is clustered there. A crowded group is broken down without changing the
@@ -26,7 +26,7 @@ from ticketloom.kernels.batches import Reach, codes_of
 from ticketloom.kernels.forest import agglomerate, roots_of
 from ticketloom.kernels.scans import weakest_partners
 from ticketloom.kernels.spaces import space_of
-from ticketloom.operators.ordering import rank_within
+from ticketloom.ordering import rank_within
 from ticketloom.runtime import Limits, Stored, lookup, materialize
 from ticketloom.similarity.blocking import Blocking
 from ticketloom.similarity.linkage_passes import merge_across_tasks

@@ -36,7 +36,7 @@ _MIN_ROW_VALUES = 64
 class Tiling:
     """Rows with the keys of their task and their side in it.
 
-    ``split_tasks`` estimates the tasks of crowded groups. If it is 0, every task sees a whole group.
+    ``split_tasks`` counts the tasks of crowded groups. If it is 0, every task sees a whole group.
     """
 
     rows: DataFrame

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.text import BYTE_ORDER_MARK, or_empty
+from ticketloom.functions.text import BYTE_ORDER_MARK
 from ticketloom.sinks.editions import Output
 
 # Keeps each part within what spreadsheets open and what one task can read back whole.
@@ -32,11 +32,11 @@ def write_lines(
     return Output(lines.sparkSession, folder).publish(writer.option("maxRecordsPerFile", 0).text)
 
 
-def csv_field(value: Column) -> Column:
+def csv_field(column: str) -> Column:
     """A value as CSV text: quoted only where it must be, and otherwise unchanged."""
-    text, quote = or_empty(value.cast("string")), F.lit('"')
-    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    text = f"coalesce(string(`{column}`), '')"
+    quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
+    return F.expr(rf"""if({text} RLIKE '[,"\r\n]', {quoted}, {text})""")
 
 
 def write_csv(
@@ -46,6 +46,7 @@ def write_csv(
     order: Sequence[str],
     single_file: bool = False,
     records_per_file: int = RECORDS_PER_FILE,
+    already_sorted: bool = False,
 ) -> str:
     """Publish CSV files that spreadsheets open correctly, and return the folder that holds them.
 
@@ -56,12 +57,14 @@ def write_csv(
         headers: The columns to write, each with its header.
         order: Non-null columns to sort by. They need not be written.
         single_file: Write through one task into one file; for small results.
+        already_sorted: The rows come straight from ``number_rows``, which saves a shuffle.
     """
-    record = F.concat_ws(",", *(csv_field(F.col(name)) for name in headers))
-    records = rows.select(*order, record.alias("record"))
-    # This row sorts first and stands for the header of the first file.
-    header_row = rows.sparkSession.range(1, numPartitions=1).select()
-    ordered = _in_order(records.unionByName(header_row, True), order, single_file)
+    record = F.concat_ws(",", *(csv_field(name) for name in headers))
+    ordered = rows.select(*order, record.alias("record"))
+    if single_file or not already_sorted or rows.isEmpty():
+        # This row sorts first and stands for the header of the first file.
+        header_row = rows.sparkSession.range(1, numPartitions=1).select()
+        ordered = _in_order(ordered.unionByName(header_row, True), order, single_file)
 
     per_file = _ROWS_PER_PARTITION if single_file else records_per_file
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION % per_file == 0

@@ -10,21 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import drop_byte_order_mark, is_blank, or_empty
-from ticketloom.operators.ordering import number_rows
+from ticketloom.ordering import number_rows
 from ticketloom.runtime import spread
+from ticketloom.schemas import ISSUE_HEADERS
 
-# The columns of an issue sheet and their headers, in the order in which they are written.
-ISSUE_HEADERS = {
-    "issue_key": "Key",
-    "summary": "Summary",
-    "found_datetime": "Found datetime",
-    "frs": "FRS",
-    "tpv": "TPV",
-    "severity": "Severity",
-    "vin": "VIN",
-    "status": "Status",
-    "program": "Program",
-}
 NEEDED_TO_CLUSTER = ("issue_key", "program", "summary")
 
 # The records of a file with more bytes than this are spread over many tasks.
@@ -55,7 +44,7 @@ def csv_fields(record: Column) -> Column:
 def sheet_rows(
     files: DataFrame, na_values: Sequence[str] = (), large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
-    """The records of ``read_sheets``, plus one row per file, with ``source_row`` -1, for its header.
+    """The records of ``read_sheets``, plus a row with ``source_row`` -1 for each file's header.
 
     In that row, as in all others, a column is null exactly if the file lacks it.
     """

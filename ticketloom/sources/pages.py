@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import require_columns
 from ticketloom.functions.variants import integer_value, with_json_object
-from ticketloom.operators.ordering import group_size_bound
+from ticketloom.ordering import group_size_bound
 from ticketloom.runtime import Limits, materialize
 
 # The parts of a response that are read. To count issues, any cheap element type will do.

@@ -5,35 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketloom.errors import require_columns
-
-SCHEMAS = {
-    "search_pages": (
-        "page_id bigint, pull_id bigint, search_name string, start_at bigint,"
-        " fetched_at timestamp, http_status int, body string"
-    ),
-    "raw_issues": (
-        "record_id bigint, search_name string, fetched_at timestamp, issue_key string,"
-        " fields_json string"
-    ),
-    "allowlist_files": "file_id bigint, team string, listed_on date, file_text string",
-    "issue_csv_files": "file_id bigint, file_name string, file_text string",
-    "issue_rows": (
-        "source_row bigint, issue_key string, summary string, found_datetime string, frs string,"
-        " tpv string, severity string, vin string, status string, program string"
-    ),
-    "issue_vectors": (
-        "vector_row bigint, source_row bigint, issue_key string, summary string,"
-        " embedding array<float>"
-    ),
-    "complaints": (
-        "complaint_id bigint, reported_at timestamp, program string, vin string, summary string,"
-        " embedding array<float>"
-    ),
-    "duplicate_reviews": (
-        "review_id bigint, key_a string, key_b string, is_duplicate boolean, reviewed_at timestamp"
-    ),
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
+from ticketloom.schemas import SCHEMAS
 
 # The columns that clustering can do without.
 _OPTIONAL = {

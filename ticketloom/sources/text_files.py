@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.operators.ordering import number_rows
+from ticketloom.ordering import number_rows
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ticketloom.errors import DownloadFailed, require_columns
-from ticketloom.operators.fields import FieldIds
 from ticketloom.runtime import materialize
-from ticketloom.sources.tables import SCHEMAS
+from ticketloom.schemas import SCHEMAS, FieldIds
 
 PAGE_SIZE = 1000
 

@@ -8,9 +8,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketloom.runtime import materialize
+from ticketloom.runtime import Stored, materialize
+from ticketloom.schemas import SCHEMAS
 from ticketloom.sinks.editions import Output, Table
-from ticketloom.sources.tables import SCHEMAS, conform, table_path
+from ticketloom.sources.tables import conform, table_path
 
 # Keyword arguments for DataStreamWriter.trigger.
 Trigger = Mapping[str, object]
@@ -51,7 +52,7 @@ def backfill(
 def maintain(
     table: Table,
     stream: DataFrame,
-    apply: Callable[[DataFrame, str], None],
+    apply: Callable[[Stored, str], None],
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch, stored, and its tag to ``apply``.
@@ -63,15 +64,16 @@ def maintain(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         # Even a repeated batch is computed, since that is what commits the stream's own state.
-        rows, tag = materialize(batch).frame, f"batch{number}"
+        stored, tag = materialize(batch), f"batch{number}"
         if table.has(tag):
             return
         # A stateful stream's session lacks adaptive execution, and with it skew handling. The view
         # carries the batch over to the caller's session.
         view = f"batch_{uuid.uuid4().hex}"
-        rows.createGlobalTempView(view)
+        stored.frame.createGlobalTempView(view)
         try:
-            apply(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), tag)
+            rows = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+            apply(Stored(rows, stored.metrics), tag)
         finally:
             spark.catalog.dropGlobalTempView(view)
 

@@ -1,7 +1,7 @@
 """Streams of customer complaints.
 
-A complaint may be delivered again at any time, so the stream's state holds every id seen. Use the
-RocksDB state store where those outgrow the executors' memory.
+A complaint may be delivered again at any time, so the stream's state holds every id seen. The
+session defaults choose the RocksDB state store for that reason.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD
 from ticketloom.operators.complaints import complaint_items, duplicate_alerts
 from ticketloom.operators.vehicles import EPISODE_GAP_HOURS, join_episodes, visits
-from ticketloom.runtime import materialize
+from ticketloom.runtime import Stored, materialize
 from ticketloom.similarity.linkage import affected_items, complete_linkage
 from ticketloom.similarity.pairs import check_threshold
 from ticketloom.sinks.editions import Table
@@ -34,8 +34,8 @@ def start_alerts(
     check_threshold(threshold)
     table = alert_table(complaints.sparkSession, output_dir)
 
-    def append(arrivals: DataFrame, tag: str) -> None:
-        table.append(duplicate_alerts(arrivals, issues, threshold), tag)
+    def append(arrivals: Stored, tag: str) -> None:
+        table.append(duplicate_alerts(arrivals.frame, issues, threshold), tag)
 
     return maintain(table, complaint_items(complaints), append, trigger)
 
@@ -51,15 +51,16 @@ def start_clusters(
     threshold: float = THRESHOLD,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep the exact clusters of all complaints so far, redoing only the families that are touched."""
+    """Keep the exact clusters of all complaints so far, redoing only the families touched."""
     check_threshold(threshold)
     table = label_table(complaints.sparkSession, output_dir)
 
-    def relabel(arrivals: DataFrame, tag: str) -> None:
+    def relabel(arrivals: Stored, tag: str) -> None:
+        items = arrivals.frame
         if table.current():
             settled = table.read().withColumnRenamed("embedding", "features")
-            arrivals = materialize(affected_items(settled, arrivals, PROGRAM, threshold)).frame
-        items = arrivals.withColumn("embedding", F.col("features"))
+            items = materialize(affected_items(settled, items, PROGRAM, threshold)).frame
+        items = items.withColumn("embedding", F.col("features"))
         table.upsert(complete_linkage(items, PROGRAM, threshold).frame, tag)
 
     return maintain(table, complaint_items(complaints), relabel, trigger)
@@ -79,8 +80,8 @@ def start_episodes(
     """Group each vehicle's complaints into episodes. A late complaint may join two of them."""
     table = episode_table(complaints.sparkSession, output_dir)
 
-    def extend(arrivals: DataFrame, tag: str) -> None:
-        spans = visits(arrivals, gap_hours)
+    def extend(arrivals: Stored, tag: str) -> None:
+        spans = visits(arrivals.frame, gap_hours)
         if table.current():
             new = materialize(spans)
             spans = new.frame.unionByName(table.read().join(new.lookup(), "vin", "left_semi"))

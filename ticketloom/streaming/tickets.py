@@ -11,10 +11,11 @@ from ticketloom.functions.dates import utc_day
 from ticketloom.functions.text import clean_program
 from ticketloom.operators.allowlist import Allowlist
 from ticketloom.operators.embedding import BATCH_SIZE, embed
-from ticketloom.operators.fields import TEXT_FIELDS, FieldIds, with_fields
+from ticketloom.operators.fields import TEXT_FIELDS, with_fields
 from ticketloom.operators.history import with_known_key
 from ticketloom.operators.matching import MATCH_FIELDS, best_pair, kept_issues, tried_pairs
-from ticketloom.runtime import lookup, materialize
+from ticketloom.runtime import Stored, lookup, materialize
+from ticketloom.schemas import FieldIds
 from ticketloom.sinks.editions import Table
 from ticketloom.sources.issue_csv import read_sheets
 from ticketloom.sources.pages import page_headers, pull_outcomes, replay
@@ -38,9 +39,9 @@ def start_ingest(
     """Clean arriving records, and append those that the default rule keeps."""
     table = kept_table(records.sparkSession, output_dir)
 
-    def append(tickets: DataFrame, tag: str) -> None:
-        kept = table.append(kept_issues(tickets, allowlist), tag)
-        log.info("%s: received %d records and kept %d", tag, tickets.count(), kept.rows)
+    def append(tickets: Stored, tag: str) -> None:
+        kept = table.append(kept_issues(tickets.frame, allowlist), tag)
+        log.info("%s: received %d records and kept %d", tag, tickets.rows, kept.rows)
 
     tickets = with_fields(records, *TEXT_FIELDS, "vins", field_ids=field_ids)
     return maintain(table, tickets.drop("fields_json"), append, trigger)
@@ -62,9 +63,9 @@ def start_daily_counts(
     table = daily_counts_table(records.sparkSession, output_dir)
     sums = [F.sum(name).alias(name) for name in ("downloaded", "kept", "dropped")]
 
-    def add(tickets: DataFrame, tag: str) -> None:
+    def add(tickets: Stored, tag: str) -> None:
         counts = (
-            best_pair(tried_pairs(tickets, allowlist))
+            best_pair(tried_pairs(tickets.frame, allowlist))
             .groupBy(*table.key)
             .agg(F.count("*").alias("downloaded"), F.count_if("listed").alias("kept"))
             .withColumn("dropped", F.expr("downloaded - kept"))
@@ -114,7 +115,7 @@ def start_latest_issues(
         )
         .select("issue_key", "latest.*", "fetches")
     )
-    return maintain(table, latest, table.upsert, trigger)
+    return maintain(table, latest, lambda changed, tag: table.upsert(changed.frame, tag), trigger)
 
 
 def pull_status_table(spark: SparkSession, output_dir: str) -> Table:
@@ -129,10 +130,10 @@ def start_pull_status(
     table = pull_status_table(pages.sparkSession, output_dir)
     seen = Table(pages.sparkSession, f"{output_dir}/page_headers")
 
-    def update(headers: DataFrame, tag: str) -> None:
+    def update(headers: Stored, tag: str) -> None:
         if not seen.has(tag):
-            seen.append(headers, tag)
-        touched = lookup(headers.select("pull_id").distinct())
+            seen.append(headers.frame, tag)
+        touched = lookup(headers.frame.select("pull_id").distinct())
         table.upsert(pull_outcomes(replay(seen.read().join(touched, "pull_id", "left_semi"))), tag)
 
     return maintain(table, page_headers(pages), update, trigger)
@@ -153,8 +154,8 @@ def start_embed(
     """Append a vector, with its metadata, for each summary in the arriving issue sheets."""
     table = vector_table(files.sparkSession, output_dir)
 
-    def append(sheets: DataFrame, tag: str) -> None:
-        records = read_sheets(sheets).select("file_id", "source_row", "issue_key", "summary")
+    def append(sheets: Stored, tag: str) -> None:
+        records = read_sheets(sheets.frame).select("file_id", "source_row", "issue_key", "summary")
         table.append(embed(materialize(records).frame, encoder, batch_size), tag)
 
     return maintain(table, files, append, trigger)
