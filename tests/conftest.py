@@ -6,6 +6,7 @@ import pytest
 
 from tests.awkward_tables import AwkwardTables, write_table
 from tests.brute_force.expected import Expected
+from tests.support import limit_settings
 from ticketloom.runtime import build_session
 from ticketloom.schemas import SCHEMAS
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, to show that no result depends on the session's zone.
@@ -57,12 +59,9 @@ def limits(spark):
 
     @contextmanager
     def lowered(**values):
-        settings = {f"spark.ticketloom.{name}": value for name, value in values.items()}
-        if "window_rows" in values:
-            settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
-            settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = 7
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
+        settings = limit_settings(values)
+        for setting in settings.items():
+            spark.conf.set(*setting)
         try:
             yield
         finally:

@@ -15,11 +15,28 @@ from ticketloom.sinks.editions import Output
 from ticketloom.sources.tables import table_path
 
 
+def limit_settings(limits):
+    """Session settings for some limits. Short windows come with many partitions and batches."""
+    settings = {f"spark.ticketloom.{name}": str(value) for name, value in limits.items()}
+    if "window_rows" in limits:
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+        settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = "7"
+    return settings
+
+
 def rows_of(frame):
     """The rows as tuples, with timestamps as aware datetimes."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def query_rows(spark, name, folder):
+    """The rows of a query, with JSON text parsed, as its formatting is free."""
+    found = rows_of(all_queries()[name](spark, folder))
+    if name == "download_issues":
+        return [(*row[:-1], row[-1] and json.loads(row[-1])) for row in found]
+    return found
+
+
 def sql_rows(statement, folder):
     """The rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
@@ -50,15 +67,6 @@ def assert_same_rows(found, expected):
     assert len(found) == len(expected)
 
 
-def assert_as_expected(spark, name, tables):
-    """Run a query, compare it with its brute-force version, and return its rows."""
-    found = rows_of(all_queries()[name](spark, tables.folder))
-    if name == "download_issues":
-        found = [(*row[:-1], row[-1] and json.loads(row[-1])) for row in found]
-    assert_same_rows(found, getattr(tables, name)())
-    return found
-
-
 def assert_sound_vectors(summaries, vectors):
     """All are finite, of one dimension and of length one, and equal for equal summaries."""
     assert np.allclose(np.linalg.norm(np.array(vectors), axis=1), 1, atol=1e-5)

@@ -1,14 +1,24 @@
 """Every query with a fixed output equals its brute-force version, and its SQL if it has one."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from tests.brute_force.expected import Expected
-from tests.support import assert_as_expected, assert_same_rows, sql_rows
+from tests.support import assert_same_rows, limit_settings, query_rows, sql_rows
 from ticketloom.plans import sql
 from ticketloom.plans.catalog import all_queries
 
 EXACT = sorted(name for name in all_queries() if hasattr(Expected, name))
 
+# Lower limits send a few rows down the paths that very large inputs take.
+LIMITS = {
+    "usual": {},
+    "low": {"task_rows": 60, "task_links": 50, "window_rows": 6, "broadcast_bytes": 0},
+    "lowest": {"task_rows": 14},
+}
+
 # Between them, these take every branch that depends on the size of a group or a lookup table.
 SIZE_AWARE = """
     allowlist_changes assign_complaints cluster_by_wording cluster_frs_lift cluster_report
@@ -21,36 +31,41 @@ SIZE_AWARE_IN_SMALL_GROUPS = """
 """.split()
 
 
-def check(spark, name, tables):
-    found = assert_as_expected(spark, name, tables)
-    assert found, "these tables do not exercise the query"
-    return found
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables(spark, awkward, name):
-    check(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample, name):
-    found = check(spark, name, sample)
-    if name in sql.names():
-        assert_same_rows(found, sql_rows(sql.statement(name), sample.folder))
-
-
-@pytest.mark.parametrize("name", SIZE_AWARE)
-def test_on_the_paths_for_very_large_inputs(spark, awkward, limits, name):
-    with limits(task_rows=60, task_links=50, window_rows=6, broadcast_bytes=0):
-        check(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", SIZE_AWARE_IN_SMALL_GROUPS)
-def test_with_even_small_groups_split(spark, awkward, limits, name):
-    with limits(task_rows=14):
-        check(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", [name for name in EXACT if not name.startswith("allowlist")])
-def test_on_empty_tables(spark, empty, name):
-    assert_as_expected(spark, name, empty)
+class Case(NamedTuple):
+    query: str
+    tables: str
+    limits: str = "usual"
+
+
+CASES = [
+    *(Case(name, "awkward", "lowest") for name in SIZE_AWARE_IN_SMALL_GROUPS),
+    *(Case(name, "awkward", "low") for name in SIZE_AWARE),
+    *(Case(name, tables) for name in EXACT for tables in ("awkward", "sample", "empty")),
+]
+
+
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """Runs the selected cases side by side, as one alone would leave most cores idle."""
+    sessions = {name: spark.newSession() for name in LIMITS}
+    for name, limits in LIMITS.items():
+        for setting in limit_settings(limits).items():
+            sessions[name].conf.set(*setting)
+    items = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        started = {}
+        for case in (item.callspec.params["case"] for item in items):
+            folder = request.getfixturevalue(case.tables).folder
+            started[case] = pool.submit(query_rows, sessions[case.limits], case.query, folder)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(request, running, case):
+    tables = request.getfixturevalue(case.tables)
+    found = running[case].result()
+    assert_same_rows(found, getattr(tables, case.query)())
+    assert found or case.tables == "empty", "these tables do not exercise the query"
+    if case.tables == "sample" and case.query in sql.names():
+        assert_same_rows(found, sql_rows(sql.statement(case.query), tables.folder))

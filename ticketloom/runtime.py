@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job has more generated classes than the default cache holds, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
