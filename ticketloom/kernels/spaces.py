@@ -26,6 +26,7 @@ from ticketloom.kernels.batches import (
 SKETCH_ERROR = 1e-3
 
 _SCALE = 10.0**SIMILARITY_PLACES
+_COLUMNS_IN_CACHE = 1024
 _WORD_BUCKETS = 128
 _WORDS_AT_A_TIME = 256
 
@@ -47,7 +48,9 @@ class Space:
         All other entries of a block are minus infinity.
         """
         for rows, span in reach.strips():
-            highest = (self.sketch[rows] @ self.sketch[span].T).max(axis=0)
+            left, right = self.sketch[rows], self.sketch[span]
+            blocks = np.array_split(right, -(-len(right) // _COLUMNS_IN_CACHE))
+            highest = np.concatenate([(left @ block.T).max(axis=0) for block in blocks])
             columns = span.start + np.flatnonzero(highest > floor - SKETCH_ERROR)
             if len(columns):
                 scores = self.exact(rows, columns)
