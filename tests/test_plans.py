@@ -1,13 +1,17 @@
 """The shapes of plan that the jobs rely on to scale."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput
+from ticketloom.operators.clusters import as_items
 from ticketloom.plans import analytics, cluster, tickets
-from ticketloom.runtime import checkpoint_folder, lookup
+from ticketloom.plans.common import aligned_issues
+from ticketloom.runtime import checkpoint_folder, lookup, materialize, spill
+from ticketloom.similarity.search import matches_by_label
 from ticketloom.similarity.tiles import pair_tiles, probe_tiles
 
 
@@ -85,6 +89,30 @@ def test_no_task_outgrows_its_memory_however_hot_the_group(spark, limits):
         assert tiling.rows.groupBy(*tiling.keys).count().agg(F.max("count")).first()[0] < 480
 
 
+def test_a_few_arrivals_do_not_shuffle_the_stored_vectors(spark, awkward, limits, plan_of):
+    known = as_items(aligned_issues(spark, awkward.folder)).withColumn("label", F.lit(0))
+
+    def steps_before_scoring():
+        plan = plan_of(matches_by_label(known.limit(20), known, ["program"], 0.85))
+        return plan.split("\n\n")[0].partition("MapInArrow")[2]
+
+    assert "Exchange" not in steps_before_scoring()
+    with limits(broadcast_bytes=100):
+        assert "Exchange" in steps_before_scoring()
+
+
+@pytest.mark.parametrize("store", [materialize, spill])
+def test_stored_results_lie_in_the_shared_folder_and_need_no_lineage(spark, tmp_path, store):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    source = tmp_path / "numbers.txt"
+    source.write_text("1\n2\n")
+    stored = store(spark.read.text(str(source)).distinct())
+    source.write_text("")
+    assert set(shared.glob("*/*")) - before
+    assert (stored.rows, sorted(row.value for row in stored.frame.collect())) == (2, ["1", "2"])
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidInput, match="spark.checkpoint.dir"):

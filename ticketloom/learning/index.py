@@ -46,7 +46,7 @@ def build_index(issues: DataFrame, folder: str) -> str:
         F.col("source_row").alias("id"),
         F.col("issue_key").alias("key"),
         F.col("embedding").alias("features"),
-    )
+    ).hint("rebalance", "cell")
 
     def write(path: str) -> None:
         concurrently(
@@ -83,6 +83,10 @@ def search_index(
     log.info("searching %d of %d cells per query", probes, len(pivots))
     routed = materialize(queries.withColumn("cell", nearest_cells("features", pivots, probes)))
     probing = routed.frame.withColumn("cell", F.explode("cell"))
+    if routed.rows * probes < len(pivots):
+        # The entries are stored by cell, so a small batch reads only the cells that it asks for.
+        wanted = [row["cell"] for row in probing.select("cell").distinct().collect()]
+        entries = entries.where(F.col("cell").isin(wanted))
     return best_hits(nearest(probing, entries, ["cell"], count), count)
 
 

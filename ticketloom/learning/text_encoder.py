@@ -1,10 +1,12 @@
 """Learns to imitate an encoder that is no longer at hand, from the vectors that it left behind.
 
-Ridge regression finds a vector for each common word, such that the words of a stored summary add up
-to its stored vector. New texts can then be compared with the stored vectors. Translations and
-synonyms lie close wherever the stored vectors say so; unseen words are ignored.
+Ridge regression finds a vector for each word, such that the words of a stored summary add up to its
+stored vector. New texts can then be compared with the stored vectors. Translations and synonyms lie
+close wherever the stored vectors say so.
 """
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,25 +18,29 @@ from ticketloom.functions.vectors import DIMENSION
 from ticketloom.kernels.batches import matrix_of, unit_rows
 from ticketloom.learning.totals import matrix_total
 
-VOCABULARY_SIZE = 2048
+# The commonest words get a vector each. All others are hashed to vectors that they share.
+OWN_VECTORS = 1024
+SHARED_VECTORS = 1024
 
 _MIN_USES = 3
 _RIDGE = 0.1
 
 
-def imitate_encoder(
-    examples: DataFrame, dimension: int = DIMENSION, vocabulary_size: int = VOCABULARY_SIZE
-) -> Encoder:
+def imitate_encoder(examples: DataFrame, dimension: int = DIMENSION) -> Encoder:
     """Learn an encoder from stored rows of ``summary`` and usable ``embedding``."""
     uses = examples.select(F.explode(F.array_distinct(words("summary"))).alias("word"))
     common = uses.groupBy("word").count().where(F.col("count") >= _MIN_USES)
-    listed = common.orderBy(F.desc("count"), "word").limit(vocabulary_size).collect()
+    listed = common.orderBy(F.desc("count"), "word").limit(OWN_VECTORS).collect()
     place = {row["word"]: number for number, row in enumerate(listed, start=1)}
-    width = len(place) + 1
+    shared = len(place) + 1
+    width = shared + SHARED_VECTORS
+
+    def place_of(word: str) -> int:
+        return place.get(word) or shared + zlib.crc32(word.encode()) % SHARED_VECTORS
 
     def places(text: str | None) -> np.ndarray:
-        """The known words of a text, after the place 0 that every text has."""
-        return np.array(sorted({0, *(place.get(word, 0) for word in words_of(text or ""))}))
+        """The places of a text's words, after the place 0 that every text has."""
+        return np.array(sorted({0, *map(place_of, words_of(text or ""))}))
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         """The normal equations, with each text's word indicators scaled to unit length."""

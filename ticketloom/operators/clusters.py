@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import AuditFailed
-from ticketloom.ordering import first_row, rank_within
+from ticketloom.ordering import first_row, ordered_lists, rank_within
 from ticketloom.runtime import Stored, materialize
 from ticketloom.similarity.blocking import Blocking
 from ticketloom.similarity.linkage import (
@@ -55,11 +55,9 @@ def list_clusters(labels: Stored) -> DataFrame:
     Larger clusters come first, then those with the smaller list of keys. As a row holds all keys of
     its cluster, jobs that only need the membership should use the labels.
     """
-    clusters = (
-        labels.frame.where("size > 1")
-        .groupBy("program", "cluster_id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(source_row, issue_key))).issue_key AS keys"))
-    )
+    members, cluster = labels.frame.where("size > 1"), ["program", "cluster_id", "size"]
+    largest = labels.metrics["largest"]
+    clusters = ordered_lists(members, cluster, "source_row", "issue_key", "keys", largest)
     order = [F.desc("size"), "keys", "cluster_id"]
     numbered = rank_within(clusters, PROGRAM, order, "cluster_no", labels.metrics["clusters"])
     return numbered.selectExpr(

@@ -62,7 +62,7 @@ def repeated_defects(issues: DataFrame, threshold: float = THRESHOLD) -> DataFra
     tiling = probe_tiles(items, items, vehicle, thin)
     found = "previous_row bigint, days_between int, similarity double, same_frs boolean"
     repeats = tiling.run(kernel, found, keep=["id", "vin"], order=["day", "id"])
-    if tiling.split_tasks:
+    if tiling.is_split:
         repeats = first_row(repeats, ["id"], ["days_between", F.desc("previous_row")])
     return repeats.withColumnRenamed("id", "source_row")
 

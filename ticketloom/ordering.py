@@ -109,6 +109,26 @@ def look_back(
     )
 
 
+def ordered_lists(
+    frame: DataFrame, group: Sequence[str], row_id: str, value: str, name: str, max_rows: int
+) -> DataFrame:
+    """One row per group, with the list ``name`` of its values in the order of an integer id.
+
+    Only for results that must show a group as one value. If ``max_rows`` says that a group may be
+    long, ranges of ids are sorted and packed in parallel, and one task only joins the packs.
+    """
+
+    def listed(place: str, item: str) -> str:
+        return f"sort_array(collect_list(struct({place} AS place, {item} AS item))).item"
+
+    limit = Limits.of(frame.sparkSession).window_rows
+    whole = F.expr(listed(row_id, value)).alias(name)
+    if max_rows <= limit:
+        return frame.groupBy(*group).agg(whole)
+    packs = frame.groupBy(*group, F.expr(f"{row_id} div {limit} AS pack")).agg(whole)
+    return packs.groupBy(*group).agg(F.expr(f"flatten({listed('pack', name)})").alias(name))
+
+
 def _slices(frame: DataFrame, order: Order) -> DataFrame:
     """Sort into ranges and store them: range bounds are sampled, so a rerun could move them."""
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -14,6 +14,7 @@ from ticketloom.operators import clusters
 from ticketloom.operators.alignment import align
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items, label_issues
 from ticketloom.operators.history import with_known_key
+from ticketloom.ordering import ordered_lists
 from ticketloom.plans.common import (
     JobResult,
     aligned_issues,
@@ -181,11 +182,10 @@ def cluster_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.
     """The clusters within each label of any vector table, at a loose threshold."""
     vectors = read_table(spark, data_dir, "embeddings").where(is_usable("embedding"))
     items = as_items(vectors, "vec_id").withColumn("group", or_empty(F.col("label").cast("string")))
-    return (
-        complete_linkage(items, ["group"], threshold)
-        .frame.where("size > 1")
-        .groupBy("cluster_id", "label", F.col("size").cast("int").alias("size"))
-        .agg(F.expr("array_join(sort_array(collect_list(id)), ', ') AS members"))
+    labels = complete_linkage(items, ["group"], threshold)
+    members, cluster = labels.frame.where("size > 1"), ["cluster_id", "label", "size"]
+    return ordered_lists(members, cluster, "id", "id", "ids", labels.metrics["largest"]).selectExpr(
+        "cluster_id", "label", "int(size) AS size", "array_join(ids, ', ') AS members"
     )
 
 

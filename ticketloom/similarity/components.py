@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = materialize(edges.select("a", "b").hint("rebalance")).frame
     renamings = [_new_names(graph, seed=0)]
     while renamings[-1].metrics["disputed"]:
-        graph = spill(_contract(graph, renamings[-1].lookup())).frame
+        graph = spill(_renamed_edges(graph, renamings[-1].lookup())).frame
         renamings.append(_new_names(graph, seed=len(renamings)))
 
     labels = renamings.pop().frame.select("id", "name").toDF("id", "component")
@@ -72,7 +72,7 @@ def _first_connected(edges: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"id": ids[order], "name": ids[first], "rank": rank[first]})
 
 
-def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
+def _renamed_edges(edges: DataFrame, names: DataFrame) -> DataFrame:
     return (
         edges.join(names.selectExpr("id AS a", "name AS new_a"), "a")
         .join(names.selectExpr("id AS b", "name AS new_b"), "b")

@@ -63,7 +63,7 @@ def complete_linkage(
         The items without ``features``, plus ``cluster_id``, the cluster's ``size``, ``weakest``
         (the row's lowest similarity within its cluster), and the ``family`` and ``fingerprint``
         that ``affected_items`` needs. The metrics ``clusters`` and ``clustered`` count the clusters
-        of two or more and their members.
+        of two or more and their members, and ``largest`` is the greatest size.
 
     Raises:
         AuditFailed: If a cluster holds a pair below the threshold.
@@ -73,6 +73,7 @@ def complete_linkage(
         labels.drop(*_TREE_COLUMNS),
         clusters=F.expr("count_if(size > 1 AND id = cluster_id)"),
         clustered=F.expr("count_if(size > 1)"),
+        largest=F.expr("coalesce(max(size), 0)"),
         weakest=F.expr("coalesce(min(weakest), 1D)"),
     )
     if stored.metrics["weakest"] + AUDIT_TOLERANCE < threshold:

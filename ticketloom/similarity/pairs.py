@@ -115,7 +115,7 @@ def chains_in(tiling: Tiling, threshold: float) -> DataFrame:
         yield {"id": ids[linked], "family": ids[root[linked]], "links": links[linked]}
 
     seen = tiling.run(kernel, "id bigint, family bigint, links bigint")
-    if not tiling.split_tasks and "block" not in tiling.keys:
+    if not tiling.is_split and "block" not in tiling.keys:
         return seen
     parts = materialize(seen.groupBy("id", "family").agg(F.sum("links").alias("links"))).frame
     families = connected_components(parts.selectExpr("id AS a", "family AS b").where("a != b"))
@@ -184,7 +184,7 @@ def weakest_pairs(items: DataFrame, group: Sequence[str]) -> DataFrame:
         yield {name: table[name] for name in keep} | found | {"total": total}
 
     scored = tiling.run(kernel, "weakest double, partner bigint, total double", keep)
-    if tiling.split_tasks:
+    if tiling.is_split:
         met = F.when(F.col("partner") != F.col("id"), F.struct("weakest", "partner"))
         scored = scored.groupBy(*keep).agg(
             F.min("weakest").alias("weakest"),

@@ -36,12 +36,20 @@ _MIN_ROW_VALUES = 64
 class Tiling:
     """Rows with the keys of their task and their side in it.
 
-    ``split_tasks`` counts the tasks of crowded groups. If it is 0, every task sees a whole group.
+    Attributes:
+        split_tasks: The tasks of crowded groups.
+        guests: A few rows that are sent to every task. The other rows then stay where they are.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     split_tasks: int = 0
+    guests: pa.Table | None = None
+
+    @property
+    def is_split(self) -> bool:
+        """Whether a task may see only part of a group, so that findings have to be combined."""
+        return self.split_tasks > 0 or self.guests is not None
 
     def run(
         self, kernel: Kernel, columns: str, keep: Sequence[str] = (), order: Sequence[str] = ("id",)
@@ -50,16 +58,22 @@ class Tiling:
         given = self.rows.schema
         fields = [*(given[name] for name in keep), *T.StructType.fromDDL(columns)]
         schema = T.StructType(fields).toNullable()
-        arrow_schema, keys = to_arrow_schema(schema), list(self.keys)
+        arrow_schema, keys, guests = to_arrow_schema(schema), list(self.keys), self.guests
+        sort_keys = [*keys, "side", *order]
+
+        def with_guests(batch: pa.RecordBatch) -> pa.Table:
+            both = pa.concat_tables([guests, pa.table(batch).cast(guests.schema)])
+            return both.sort_by([(key, "ascending") for key in sort_keys]).combine_chunks()
 
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-            for table in whole_runs(batches, keys):
+            for table in whole_runs(batches, keys) if guests is None else map(with_guests, batches):
                 for found in kernel(table, run_numbers(table, keys)):
                     result = pa.table({name: found[name] for name in arrow_schema.names})
                     if result.num_rows:
                         yield from result.cast(arrow_schema).to_batches()
 
-        return self._spread().sortWithinPartitions(*keys, "side", *order).mapInArrow(apply, schema)
+        rows = self._spread().sortWithinPartitions(*sort_keys) if guests is None else self.rows
+        return rows.mapInArrow(apply, schema)
 
     def _spread(self) -> DataFrame:
         if not self.split_tasks:
@@ -163,10 +177,7 @@ def probe_tiles(
     ``thin`` may replace corpus rows by fewer that give the same answers. It is used only when a
     group needs more than one tile.
     """
-    rows = queries.withColumn("side", F.lit(LEFT)).unionByName(
-        corpus.withColumn("side", F.lit(RIGHT)), allowMissingColumns=True
-    )
-    is_query = F.col("side") == LEFT
+    rows, is_query = _facing(queries, corpus), F.col("side") == LEFT
     grid = rows.groupBy(*group).agg(
         _tile_count(rows.sparkSession, f"side = {LEFT}").alias("_down"),
         _tile_count(rows.sparkSession, f"side = {RIGHT}").alias("_across"),
@@ -192,6 +203,21 @@ def probe_tiles(
     return Tiling(tiled, [*group, "tile_a", "tile_b"], crowded.metrics["tasks"])
 
 
+def visiting_queries(queries: DataFrame, corpus: DataFrame, group: Sequence[str]) -> Tiling | None:
+    """Like ``probe_tiles`` without shuffling the corpus, if the queries prove few enough for that.
+
+    This is what keeps a small batch of arrivals cheap against a large stored table.
+    """
+    limits = Limits.of(queries.sparkSession)
+    count, size = queries.selectExpr("count(*)", "sum(8L * array_size(features))").first()
+    if count > limits.task_rows // 2 or (size or 0) > limits.broadcast_bytes:
+        return None
+    rows = _facing(queries, corpus)
+    schema = to_arrow_schema(rows.schema.toNullable())
+    guests = rows.where(F.col("side") == LEFT).toArrow().cast(schema)
+    return Tiling(rows.where(F.col("side") == RIGHT), group, guests=guests)
+
+
 def with_fingerprint(items: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add ``fingerprint``, which copies share: rows of one group with equal features."""
     return items.withColumn("fingerprint", fingerprint(*group, "features"))
@@ -208,6 +234,11 @@ def collapse_copies(items: DataFrame, keys: Sequence[str] = ("fingerprint",)) ->
     )
 
 
+def _facing(queries: DataFrame, corpus: DataFrame) -> DataFrame:
+    left, right = queries.withColumn("side", F.lit(LEFT)), corpus.withColumn("side", F.lit(RIGHT))
+    return left.unionByName(right, allowMissingColumns=True)
+
+
 def _tile_count(spark: SparkSession, counted: str = "true") -> Column:
     """An aggregate: into how many tiles to cut the ``counted`` rows of a group.
 
