@@ -105,7 +105,7 @@ def test_pages_to_report(spark, tables, tmp_path):
 
 def test_sheets_to_report(spark, tables, tmp_path):
     found = rows_of(workflow.sheets_to_report(spark, tables.folder, tmp_path))
-    vectors = {row[:2]: row[4] for row in rows_of(Table(spark, tmp_path / "vectors").read())}
+    vectors = {row[:2]: row[4] for row in rows_of(Table(spark, tmp_path / "issue_vectors").read())}
     rows = [
         Row(id=r[0] * 2**32 + r[1], key=strip(r[2]), program=program(r[10]))
         | {"embedding": vectors[r[:2]]}

@@ -14,7 +14,7 @@ from ticketloom.plans.workflow import pages_to_report
 
 def writes(folder):
     """How often the issues, the vectors and the report were written to the end."""
-    outputs = ("issues_csv", "vectors", "report")
+    outputs = ("issues_csv", "issue_vectors", "report")
     return [len(list(folder.glob(f"{name}/*/_FINISHED-*"))) for name in outputs]
 
 
@@ -49,18 +49,19 @@ def test_three_commands_give_the_report_of_one(spark, awkward, tmp_path, capsys)
     for file in awkward.table("allowlist_files"):
         Path(lists, f"{file.file_id}.txt").write_bytes(file.file_text.encode())
     inputs = f"--pages {awkward.folder}/search_pages.parquet --allowlists {lists}"
+    encoder = "--encoder hashed-words --dimension 96"
     sheets = f"--sheets {steps}/issues_csv --output {steps}"
 
     ingested = command(f"ingest {inputs} --output {steps}")["counts"]
     assert ingested["kept"] == len(awkward.ingest_multi())
     assert ingested["allowlist_files"] - ingested["refused_files"] == len(awkward.accepted)
-    assert command(f"embed {sheets} --encoder hashed-words")["counts"]["dimension"] == 64
-    clustered = command(f"cluster {sheets} --vectors {steps}/vectors --single-file")
+    assert command(f"embed {sheets} {encoder}")["counts"]["dimension"] == 96
+    clustered = command(f"cluster {sheets} --vectors {steps}/issue_vectors --single-file")
     assert clustered["counts"]["clusters"]
-    command(f"run {inputs} --encoder hashed-words --single-file --output {whole}")
+    command(f"run {inputs} {encoder} --single-file --output {whole}")
     assert written_parts(spark, steps / "report") == written_parts(spark, whole / "report")
 
-    queried = command(f"query pull_status --data {awkward.folder} --output {whole}")
-    assert spark.read.parquet(queried["paths"]["result"]).count() == len(awkward.pulls)
+    queried = command(f"query cluster_audit --data {whole} --dimension 96 --output {whole}")
+    assert spark.read.parquet(queried["paths"]["result"]).count() == clustered["counts"]["clusters"]
     with pytest.raises(SystemExit, match="between -1 and 1"):
-        command(f"cluster {sheets} --vectors {steps}/vectors --threshold 2")
+        command(f"cluster {sheets} --vectors {steps}/issue_vectors --threshold 2")

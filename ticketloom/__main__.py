@@ -22,7 +22,7 @@ from ticketloom.plans.download import run_live_download
 from ticketloom.plans.embed import run_embed_sheets
 from ticketloom.plans.ingest import run_ingest, run_strict_ingest
 from ticketloom.plans.workflow import run_sheet_report, run_workflow
-from ticketloom.runtime import build_session
+from ticketloom.runtime import DIMENSION_SETTING, build_session
 from ticketloom.schemas import FieldIds
 from ticketloom.sinks.editions import Table, current_path
 from ticketloom.sources.tables import conform
@@ -43,7 +43,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "use the strict rule, and write the rejects too"},
     "sheets": {"required": True, "help": "an issue CSV file, or a folder or pattern of them"},
     "encoder": {"default": encoders.DEFAULT_MODEL, "help": f"a sentence model, or {HASHED_WORDS}"},
-    "dimension": {"type": int, "help": "the encoder's dimension, if not the usual one"},
+    "dimension": {"type": int, "help": "the length of the vectors, if not the usual one"},
     "batch-size": {"type": int, "default": BATCH_SIZE, "help": "summaries encoded at a time"},
     "vectors": {"required": True, "help": "the vector table that embed wrote for these sheets"},
     "threshold": {"type": float, "default": THRESHOLD, "help": "the similarity to exceed"},
@@ -92,6 +92,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """Run a query over stored tables and write its result as Parquet."""
+    if args.dimension:
+        spark.conf.set(DIMENSION_SETTING, str(args.dimension))
     query = all_queries()[args.name]
     writes = "output_dir" in inspect.signature(query).parameters
     rows = query(spark, args.data, **({"output_dir": args.output} if writes else {}))
@@ -137,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_cluster, "sheets vectors threshold stop-on-faults single-file")
     add(_run, "pages allowlists field encoder dimension batch-size threshold single-file run-id")
     names = list(all_queries())
-    add(_query, "data").add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+    query = add(_query, "data dimension")
+    query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     return parser
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The length of stored vectors, unless the session or the caller says otherwise.
 DIMENSION = 64
 
 # Similarities are rounded to this many places, so that floating-point noise decides no tie.
@@ -26,7 +27,7 @@ def is_zero(vector: Column | str) -> Column:
     return _peak(vector).eqNullSafe(0.0)
 
 
-def is_usable(vector: Column | str, dimension: int = DIMENSION) -> Column:
+def is_usable(vector: Column | str, dimension: int) -> Column:
     """Whether the vector has ``dimension`` finite elements that are not all zero."""
     return F.array_size(vector).eqNullSafe(dimension) & is_finite(vector) & ~is_zero(vector)
 

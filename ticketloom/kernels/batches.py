@@ -37,6 +37,17 @@ def codes_of(values: pa.ChunkedArray) -> np.ndarray:
     return values.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
 
 
+def without_copies(table: pa.Table, task: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Reduce each task's rows of equal ``fingerprint`` to the first of them.
+
+    Returns the indices of those rows, the total ``weight`` that each stands for, and for every row
+    the place of its own among them.
+    """
+    original = codes_of(pa.chunked_array([task * len(task) + codes_of(table["fingerprint"])]))
+    weight = np.bincount(original, table["weight"].to_numpy()).astype(np.int64)
+    return np.unique(original, return_index=True)[1], weight, original
+
+
 def run_numbers(table: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Number the runs of consecutive rows with equal, non-null keys from 0."""
     opens_run = np.zeros(table.num_rows, dtype=bool)

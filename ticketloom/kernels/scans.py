@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ticketloom.kernels.batches import Reach
+from ticketloom.kernels.batches import Reach, run_starts
 from ticketloom.kernels.spaces import SKETCH_ERROR, Space, Vectors
 
 
@@ -87,6 +87,25 @@ def weakest_partners(
     return lowest, partner, total
 
 
+def matches_per_label(
+    space: Space, reach: Reach, floor: float, label: np.ndarray, weight: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Sum up each row's partners above the floor by label. Partners must be sorted by label.
+
+    Yields ``(row, best partner, total weight, lowest similarity, highest similarity)``.
+    """
+    for rows, columns, scores in space.scores_above(reach, floor):
+        i, j = np.nonzero(scores > floor)
+        if not len(i):
+            continue
+        partner, score = columns[j], scores[i, j]
+        firsts = run_starts(i * len(label) + label[partner])
+        lowest, highest = np.minimum.reduceat(score, firsts), np.maximum.reduceat(score, firsts)
+        is_best = score == np.repeat(highest, np.diff(firsts, append=len(score)))
+        best = np.minimum.reduceat(np.where(is_best, partner, len(label)), firsts)
+        yield rows[i[firsts]], best, np.add.reduceat(weight[partner], firsts), lowest, highest
+
+
 def best_partners(
     space: Vectors, reach: Reach, count: int, key: np.ndarray | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

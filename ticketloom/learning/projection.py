@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput
-from ticketloom.functions.vectors import DIMENSION
 from ticketloom.kernels.batches import lists_of, matrix_of, unit_rows
 from ticketloom.learning.totals import matrix_total
+from ticketloom.runtime import stored_dimension
 
 
-def learn_projection(vectors: DataFrame, count: int, dimension: int = DIMENSION) -> np.ndarray:
+def learn_projection(vectors: DataFrame, count: int) -> np.ndarray:
     """The ``count`` best orthonormal directions, as rows, for the column ``embedding``.
 
     The vectors are not centred, unlike in PCA, because their dot products are what must be kept.
     """
+    dimension = stored_dimension(vectors.sparkSession)
     if not 1 <= count <= dimension:
         raise InvalidInput(f"cannot keep {count} of {dimension} dimensions")
 

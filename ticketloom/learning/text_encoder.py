@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ticketloom.encoders import Encode, Encoder, words_of
 from ticketloom.functions.text import words
-from ticketloom.functions.vectors import DIMENSION
 from ticketloom.kernels.batches import matrix_of, unit_rows
 from ticketloom.learning.totals import matrix_total
+from ticketloom.runtime import stored_dimension
 
 # The commonest words get a vector each. All others are hashed to vectors that they share.
 OWN_VECTORS = 1024
@@ -26,8 +26,9 @@ _MIN_USES = 3
 _RIDGE = 0.1
 
 
-def imitate_encoder(examples: DataFrame, dimension: int = DIMENSION) -> Encoder:
+def imitate_encoder(examples: DataFrame) -> Encoder:
     """Learn an encoder from stored rows of ``summary`` and usable ``embedding``."""
+    dimension = stored_dimension(examples.sparkSession)
     uses = examples.select(F.explode(F.array_distinct(words("summary"))).alias("word"))
     common = uses.groupBy("word").count().where(F.col("count") >= _MIN_USES)
     listed = common.orderBy(F.desc("count"), "word").limit(OWN_VECTORS).collect()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import clean_program, is_blank, or_empty, strip
-from ticketloom.functions.vectors import DIMENSION, is_finite, is_zero
-from ticketloom.runtime import lookup, materialize
+from ticketloom.functions.vectors import is_finite, is_zero
+from ticketloom.runtime import lookup, materialize, stored_dimension
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ class Alignment:
     counts: dict[str, int]
 
 
-def find_faults(issues: DataFrame, vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+def find_faults(issues: DataFrame, vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     """``vector_row``, ``fault`` and ``source_row`` for each of ``FAULTS`` that a vector has."""
     return _listed(_checked(issues, vectors, dimension))
 
@@ -53,7 +53,7 @@ def align(
     issues: DataFrame,
     vectors: DataFrame,
     columns: Sequence[str] = (),
-    dimension: int = DIMENSION,
+    dimension: int | None = None,
     stop_on_faults: bool = False,
 ) -> Alignment:
     """Give each issue its vector, provided that it has exactly one and that one has no fault.
@@ -91,7 +91,7 @@ def align(
     )
 
 
-def vector_states(issues: DataFrame, vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+def vector_states(issues: DataFrame, vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     """Each issue with the first of ``VECTOR_STATES`` that applies to it, and its stored vector."""
     per_issue = (
         _stored(issues, vectors)
@@ -145,14 +145,15 @@ def _stored(issues: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _checked(issues: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:
+def _checked(issues: DataFrame, vectors: DataFrame, dimension: int | None) -> DataFrame:
     stored = _stored(issues, vectors)
     repeats = stored.groupBy("source_row").agg(F.expr("count(*) > 1 AS repeated")).where("repeated")
     joined = stored.join(_known(issues), "source_row", "left")
     return _with_faults(joined.join(lookup(repeats), "source_row", "left"), dimension)
 
 
-def _with_faults(rows: DataFrame, dimension: int) -> DataFrame:
+def _with_faults(rows: DataFrame, dimension: int | None) -> DataFrame:
+    dimension = dimension or stored_dimension(rows.sparkSession)
     applies = {
         "bad_source_row": "known IS NULL",
         "repeated_source_row": "repeated",

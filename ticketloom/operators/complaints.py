@@ -1,23 +1,23 @@
 """Customer complaints, among themselves and against the known tickets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import clean_program, known_vin
-from ticketloom.functions.vectors import DIMENSION, is_usable
+from ticketloom.functions.vectors import is_usable
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items
 from ticketloom.ordering import first_row
-from ticketloom.runtime import materialize
+from ticketloom.runtime import materialize, stored_dimension
 from ticketloom.similarity.linkage import complete_linkage
 from ticketloom.similarity.search import matches_by_label
 
 
-def complaint_items(complaints: DataFrame, *columns: str, dimension: int = DIMENSION) -> DataFrame:
+def complaint_items(complaints: DataFrame, *columns: str) -> DataFrame:
     """Each complaint with a usable vector, once, as an item of its clean program.
 
     This works on a stream too. Rows with equal ids are taken to be deliveries of one complaint.
     """
-    usable = complaints.where(is_usable("embedding", dimension))
+    usable = complaints.where(_has_usable_vector(complaints))
     items = as_items(usable, "complaint_id").withColumn("program", clean_program("program"))
     return items.select("id", "program", "features", *columns).dropDuplicates(["id"])
 
@@ -57,7 +57,7 @@ def assign_to_defects(
     best = best.selectExpr("id AS complaint_id", "label", "lowest AS fit")
     outcome = "CASE WHEN NOT usable THEN 'unusable' WHEN fit IS NULL THEN 'new' ELSE 'assigned' END"
     return (
-        complaints.select("complaint_id", is_usable("embedding").alias("usable"))
+        complaints.select("complaint_id", _has_usable_vector(complaints).alias("usable"))
         .distinct()
         .join(best, "complaint_id", "left")
         .selectExpr("complaint_id", f"{outcome} AS outcome", "label AS cluster_id", "fit")
@@ -75,3 +75,7 @@ def duplicate_alerts(
         .join(issues.select("source_row", "issue_key"), "source_row")
         .select("complaint_id", "program", "source_row", "issue_key", "similarity", "matches")
     )
+
+
+def _has_usable_vector(complaints: DataFrame) -> Column:
+    return is_usable("embedding", stored_dimension(complaints.sparkSession))

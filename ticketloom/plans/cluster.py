@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import found_day
 from ticketloom.functions.text import clean_program, or_empty, strip, words
-from ticketloom.functions.vectors import DIMENSION, is_usable
+from ticketloom.functions.vectors import is_usable
 from ticketloom.operators import clusters
 from ticketloom.operators.alignment import align
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items, label_issues
@@ -23,7 +23,7 @@ from ticketloom.plans.common import (
     output_folder,
 )
 from ticketloom.plans.embed import STORED_ENCODER
-from ticketloom.runtime import materialize
+from ticketloom.runtime import materialize, stored_dimension
 from ticketloom.similarity.blocking import random_cells, rare_words
 from ticketloom.similarity.linkage import complete_linkage, linkage_merges
 from ticketloom.similarity.pairs import check_threshold, linked_families
@@ -39,7 +39,7 @@ def run_clustering(
     issues: DataFrame,
     vectors: DataFrame,
     threshold: float = THRESHOLD,
-    dimension: int = DIMENSION,
+    dimension: int | None = None,
     stop_on_faults: bool = False,
     output_dir: str | None = None,
 ) -> JobResult:
@@ -66,7 +66,8 @@ def cluster_issues(
 ) -> DataFrame:
     """The groups of duplicate tickets in each program. All their pairs exceed the threshold."""
     inputs = issues_and_vectors(spark, data_dir)
-    return run_clustering(*inputs, threshold, DIMENSION, stop_on_faults, output_dir).rows
+    options = {"stop_on_faults": stop_on_faults, "output_dir": output_dir}
+    return run_clustering(*inputs, threshold, **options).rows
 
 
 def cluster_report(
@@ -180,7 +181,8 @@ def cluster_by_wording(
 
 def cluster_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.25) -> DataFrame:
     """The clusters within each label of any vector table, at a loose threshold."""
-    vectors = read_table(spark, data_dir, "embeddings").where(is_usable("embedding"))
+    usable = is_usable("embedding", stored_dimension(spark))
+    vectors = read_table(spark, data_dir, "embeddings").where(usable)
     items = as_items(vectors, "vec_id").withColumn("group", or_empty(F.col("label").cast("string")))
     labels = complete_linkage(items, ["group"], threshold)
     members, cluster = labels.frame.where("size > 1"), ["cluster_id", "label", "size"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketloom.encoders import Encoder, hashed_words, sentence_model
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import is_blank
-from ticketloom.functions.vectors import DIMENSION, unit_vector
+from ticketloom.functions.vectors import unit_vector
 from ticketloom.learning.text_encoder import imitate_encoder
 from ticketloom.operators import alignment
 from ticketloom.operators.embedding import BATCH_SIZE, embed, refresh
@@ -45,14 +45,14 @@ def run_embed(
     batch_size: int = BATCH_SIZE,
     single_file: bool = False,
 ) -> JobResult:
-    """Write a unit vector per non-blank summary to ``vectors``, and list them in ``metadata_csv``.
+    """Write a unit vector per non-blank summary to ``issue_vectors``, listed in ``metadata_csv``.
 
     Args:
         issues: ``source_row`` and ``summary``, and optionally ``file_id`` and ``issue_key``.
     """
     require_columns(issues, "the issue table", "source_row", "summary")
     columns = [name for name in ("file_id", *METADATA_HEADERS) if name in issues.columns]
-    table = Table(issues.sparkSession, f"{output_dir}/vectors")
+    table = Table(issues.sparkSession, f"{output_dir}/issue_vectors")
     vectors = table.replace(
         embed(issues.select(*columns), encoder, batch_size),
         dimension=F.max(F.size("embedding")),
@@ -134,9 +134,9 @@ def refresh_vectors(
     stored_encoder: str = STORED_ENCODER,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Bring ``vectors``, which starts out as the stored vectors, up to date with the issues."""
+    """Write up-to-date ``issue_vectors``, encoding only what is new, edited or badly stored."""
     issues, vectors = issues_and_vectors(spark, data_dir)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/vectors")
+    table = Table(spark, f"{output_folder(spark, output_dir)}/issue_vectors")
     if table.current():
         vectors = table.read()
     refreshed = table.replace(
@@ -150,13 +150,13 @@ def refresh_vectors(
     return refreshed.frame
 
 
-def vector_faults(spark: SparkSession, data_dir: str, dimension: int = DIMENSION) -> DataFrame:
+def vector_faults(spark: SparkSession, data_dir: str, dimension: int | None = None) -> DataFrame:
     """Every stored vector that is broken, orphaned, repeated or stale, with each of its faults."""
     return alignment.find_faults(*issues_and_vectors(spark, data_dir), dimension)
 
 
 def align_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = DIMENSION
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int | None = None
 ) -> DataFrame:
     """Each issue that has a sound vector, with clean key and program and that vector at length 1.
 
@@ -168,7 +168,9 @@ def align_vectors(
     return aligned.issues.withColumn("embedding", unit_vector("embedding"))
 
 
-def embedding_coverage(spark: SparkSession, data_dir: str, dimension: int = DIMENSION) -> DataFrame:
+def embedding_coverage(
+    spark: SparkSession, data_dir: str, dimension: int | None = None
+) -> DataFrame:
     """How many issues of each program have a sound, current vector, and why the others do not."""
     states = alignment.vector_states(*issues_and_vectors(spark, data_dir), dimension)
     return alignment.coverage_by_program(states)

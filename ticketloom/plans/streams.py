@@ -11,35 +11,47 @@ from ticketloom.encoders import Encoder
 from ticketloom.operators.clusters import THRESHOLD
 from ticketloom.plans.common import aligned_issues, output_folder, stored_allowlist
 from ticketloom.plans.embed import STAND_IN
+from ticketloom.schemas import FieldIds
 from ticketloom.streaming import complaints, tickets
 from ticketloom.streaming.batches import backfill
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    field_ids: FieldIds = FieldIds(),
+) -> DataFrame:
     """Clean fetched tickets as they arrive, and append those on the allowlist to the issues."""
     folder, allowlist = output_folder(spark, output_dir), stored_allowlist(spark, data_dir)
     records = backfill(spark, data_dir, "raw_issues", folder)
-    tickets.start_ingest(records, allowlist, folder).awaitTermination()
+    tickets.start_ingest(records, allowlist, folder, field_ids).awaitTermination()
     return tickets.kept_table(spark, folder).read()
 
 
 def stream_daily_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    field_ids: FieldIds = FieldIds(),
 ) -> DataFrame:
     """Daily downloaded and kept counts per program, which show early that an allowlist is stale."""
     folder, allowlist = output_folder(spark, output_dir), stored_allowlist(spark, data_dir)
     records = backfill(spark, data_dir, "raw_issues", folder)
-    tickets.start_daily_counts(records, allowlist, folder).awaitTermination()
+    tickets.start_daily_counts(records, allowlist, folder, field_ids).awaitTermination()
     return tickets.daily_counts_table(spark, folder).read()
 
 
 def stream_latest_issues(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    field_ids: FieldIds = FieldIds(),
 ) -> DataFrame:
     """The current version of every ticket, kept up while repeated and late fetches arrive."""
     folder = output_folder(spark, output_dir)
     records = backfill(spark, data_dir, "raw_issues", folder)
-    tickets.start_latest_issues(records, folder).awaitTermination()
+    tickets.start_latest_issues(records, folder, field_ids).awaitTermination()
     return tickets.latest_issues_table(spark, folder).read()
 
 

@@ -52,9 +52,9 @@ def run_workflow(
     """
     check_threshold(threshold)
     spark = pages.sparkSession
-    issues, vectors, clustered = (
-        Table(spark, f"{output_dir}/{name}") for name in ("issues", "vectors", "clustered_issues")
-    )
+    issues = Table(spark, f"{output_dir}/issue_rows")
+    vectors = Table(spark, f"{output_dir}/issue_vectors")
+    clustered = Table(spark, f"{output_dir}/clustered_issues")
     report = Output(spark, f"{output_dir}/report")
 
     def ingest() -> dict[str, int]:

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketloom.errors import InvalidInput
+from ticketloom.functions.vectors import DIMENSION
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Split the partition of a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every key, which only this store keeps outside the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +31,7 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+DIMENSION_SETTING = "spark.ticketloom.dimension"
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
@@ -71,6 +71,11 @@ class Limits:
         )
 
 
+def stored_dimension(spark: SparkSession) -> int:
+    """The length that stored vectors must have: the setting ``spark.ticketloom.dimension``."""
+    return int(spark.conf.get(DIMENSION_SETTING, str(DIMENSION)))
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -106,11 +111,13 @@ class Stored:
         """The frame as the side of a join whose other side may have hot keys.
 
         It is broadcast if it proved small. Otherwise both sides are plainly shuffled, which is the
-        one shape of join in which adaptive execution can split the partition of a hot key.
+        one shape of join in which adaptive execution can split the partition of a hot key, and the
+        session is told to split it even where that costs one more shuffle.
         """
-        size = self.metrics.get("bytes")
-        if size is not None and size <= Limits.of(self.frame.sparkSession).broadcast_bytes:
+        spark, size = self.frame.sparkSession, self.metrics.get("bytes")
+        if size is not None and size <= Limits.of(spark).broadcast_bytes:
             return F.broadcast(self.frame)
+        spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         return self.frame.hint("merge")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import AuditFailed
-from ticketloom.kernels.batches import Reach, codes_of
+from ticketloom.kernels.batches import Reach, without_copies
 from ticketloom.kernels.forest import agglomerate, roots_of
 from ticketloom.kernels.scans import weakest_partners
 from ticketloom.kernels.spaces import space_of
@@ -153,7 +153,7 @@ def _cluster(
     def by_group(few: DataFrame) -> DataFrame:
         return _in_tasks(few, group, threshold)
 
-    def without_copies(many: DataFrame, _: Stored) -> DataFrame:
+    def by_copies(many: DataFrame, _: Stored) -> DataFrame:
         distinct = collapse_copies(many.select(*group, "id", "features", "fingerprint"))
         labels = by_group_size(materialize(distinct).frame, group, by_group, by_family)
         return many.drop("features").join(labels.drop(*group, "id", "weight"), "fingerprint")
@@ -169,7 +169,7 @@ def _cluster(
             lambda giants, _: _across_tasks(giants, threshold, with_tree),
         ).drop("part", "links")
 
-    return by_group_size(marked, group, by_group, without_copies).drop("weight")
+    return by_group_size(marked, group, by_group, by_copies).drop("weight")
 
 
 def _in_tasks(items: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
@@ -177,9 +177,7 @@ def _in_tasks(items: DataFrame, group: Sequence[str], threshold: float) -> DataF
     keep = [name for name in items.columns if name != "features"]
 
     def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
-        original = codes_of(table["fingerprint"])
-        firsts = np.unique(original, return_index=True)[1]
-        weight = np.bincount(original, table["weight"].to_numpy())
+        firsts, weight, original = without_copies(table, task)
         space, ids = space_of(table["features"].take(firsts)), table["id"].to_numpy()[firsts]
 
         forest, family = agglomerate(space, task[firsts], weight, threshold, max_links)

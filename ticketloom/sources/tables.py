@@ -1,4 +1,8 @@
-"""The stored input tables. Each is ``<name>.parquet``, a file or a folder, in one data folder."""
+"""The stored input tables of one data folder.
+
+A table is what a job wrote there as ``<name>``, or else ``<name>.parquet``, a file or a folder. So
+the output folder of one job can be the data folder of the next.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from pyspark.sql import types as T
 
 from ticketloom.errors import require_columns
 from ticketloom.schemas import SCHEMAS
+from ticketloom.sinks.editions import Table
 
 # The columns that clustering can do without.
 _OPTIONAL = {
@@ -37,7 +42,9 @@ def conform(frame: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table and ``conform`` it."""
-    frame = conform(spark.read.parquet(table_path(data_dir, name)), name)
+    written = Table(spark, f"{data_dir}/{name}")
+    stored = written.read() if written.current() else spark.read.parquet(table_path(data_dir, name))
+    frame = conform(stored, name)
     cores = spark.sparkContext.defaultParallelism
     # Only a scan that would leave most cores idle is spread, so a large table is never shuffled.
     if name in _COSTLY_ROWS and 2 * frame.rdd.getNumPartitions() < cores:
