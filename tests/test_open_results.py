@@ -86,6 +86,10 @@ def test_refresh_vectors(spark, tables, tmp_path):
     assert [row[4:] for row in again] == [row[4:] for row in found]
     assert {row[3] for row in again if strip(row[1])} == {"kept"}
 
+    uniform = sorted(rows_of(embed.refresh_vectors(spark, tables.folder, one_encoder=True)))
+    assert_sound_vectors([row[2] for row in found], [row[4] for row in uniform])
+    assert {row[5] for row in uniform} == {"HASHED-WORDS-64"}
+
 
 def test_pages_to_report(spark, tables, tmp_path):
     found = sorted(rows_of(workflow.pages_to_report(spark, tables.folder, tmp_path)))

@@ -38,6 +38,7 @@ def test_every_issue_comes_once_however_the_server_pages(spark, tmp_path):
         {"held": 10, "cap": 4, "total": None},
         {"held": 10, "cap": 4, "total": "10"},
         {"held": 4, "cap": 4, "total": 30},
+        {"held": 12, "cap": 5, "total": 10**15},
         {"held": 5, "cap": 5, "total": 5},
         {"held": 0, "cap": 5, "total": 0},
     ]
@@ -48,7 +49,7 @@ def test_every_issue_comes_once_however_the_server_pages(spark, tmp_path):
     pages = Table(spark, tmp_path / "search_pages").read().select("pull_id", "start_at")
     asked = sorted(rows_of(pages))
     assert [offset for pull, offset in asked if pull == 0] == [0, 5, 10, 15, 20]
-    assert [offset for pull, offset in asked if pull == 2] == [0, 4, 8, 10]
+    assert [offset for pull, offset in asked if pull == 2] == [0, 4, 5, 9, 10, 15]
 
 
 @pytest.mark.parametrize("status, message", [(503, "HTTP 503 at offset 10"), (200, "bad_body")])

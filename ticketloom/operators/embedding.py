@@ -59,25 +59,28 @@ def refresh(
     encoder: Encoder,
     stored_encoder: str,
     batch_size: int = BATCH_SIZE,
+    one_encoder: bool = False,
 ) -> DataFrame:
     """One current vector per issue that has a summary, encoding only what is missing or stale.
 
     Args:
         stored_encoder: The encoder's name for stored vectors that do not carry one.
+        one_encoder: Also replace the vectors of other encoders, so that all can be compared.
 
     Returns:
         The vector table, with the ``action`` ``kept``, ``added`` or ``replaced``.
     """
-    action = "decode(state, 'up_to_date', 'kept', 'no_vector', 'added', 'replaced')"
+    made_by = F.coalesce("encoder", F.lit(stored_encoder))
+    action = (
+        F.when(F.col("state") == "no_vector", "added")
+        .when(F.col("state") != "up_to_date", "replaced")
+        .when(F.lit(one_encoder) & (made_by != encoder.name), "replaced")
+        .otherwise("kept")
+    )
     planned = materialize(
-        with_summary(vector_states(issues, vectors, encoder.dimension)).select(
-            "source_row",
-            "issue_key",
-            "summary",
-            F.expr(action).alias("action"),
-            "embedding",
-            F.coalesce("encoder", F.lit(stored_encoder)).alias("encoder"),
-        )
+        with_summary(vector_states(issues, vectors, encoder.dimension))
+        .withColumns({"action": action, "encoder": made_by})
+        .select("source_row", "issue_key", "summary", "action", "embedding", "encoder")
     ).frame
     stale = planned.where("action != 'kept'").drop("embedding", "encoder")
     return planned.where("action = 'kept'").unionByName(embed(stale, encoder, batch_size))

@@ -133,6 +133,7 @@ def refresh_vectors(
     encoder: Encoder = STAND_IN,
     stored_encoder: str = STORED_ENCODER,
     batch_size: int = BATCH_SIZE,
+    one_encoder: bool = False,
 ) -> DataFrame:
     """Write up-to-date ``issue_vectors``, encoding only what is new, edited or badly stored."""
     issues, vectors = issues_and_vectors(spark, data_dir)
@@ -140,13 +141,13 @@ def refresh_vectors(
     if table.current():
         vectors = table.read()
     refreshed = table.replace(
-        refresh(issues, vectors, encoder, stored_encoder, batch_size),
+        refresh(issues, vectors, encoder, stored_encoder, batch_size, one_encoder),
         encoded=F.expr("count_if(action != 'kept')"),
         mixed=F.expr("min(encoder) != max(encoder)"),
     )
     log.info("encoded %(encoded)d of %(rows)d summaries", refreshed.metrics)
     if refreshed.metrics["mixed"]:
-        log.warning("the table now mixes encoders, whose vectors cannot be compared")
+        log.warning("the table now mixes encoders, which clustering refuses; see one_encoder")
     return refreshed.frame
 
 

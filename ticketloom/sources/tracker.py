@@ -10,6 +10,7 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,9 @@ PAGE_SIZE = 1000
 # Takes the parameters of one search request and returns the HTTP status and the body.
 Transport = Callable[[Mapping[str, object]], tuple[int, str]]
 
+# Each wave of requests reaches this many times as far as all the waves before it.
+_WAVE_GROWTH = 4
+
 _FETCHED = f"{SCHEMAS['search_pages']}, query string, resume_at bigint, total bigint"
 
 
@@ -64,9 +68,9 @@ def fetch_pages(
 ) -> DataFrame:
     """Download searches and return the responses, stored, in the form of ``search_pages``.
 
-    The first page of a search tells its total. The rest is cut into ranges of one page, which are
-    fetched side by side; where the server sends short pages, a range asks again until it is full.
-    A search without a usable total can only be read in sequence. Any HTTP error fails the run.
+    Offsets are cut into ranges of one page, which are fetched side by side; where the server sends
+    short pages, a range asks again until it is full. The ranges go out in growing waves until each
+    search has shown its end, so a missing or wrong total does no harm. An HTTP error fails the run.
 
     Args:
         searches: ``pull_id``, ``search_name`` and the ``query`` that is passed to the tracker.
@@ -85,42 +89,41 @@ def fetch_pages(
                 if page["http_status"] >= 400:
                     return
 
-    def fetch(ranges: DataFrame) -> DataFrame:
-        error = "format_string('HTTP %d at offset %d of %s', http_status, start_at, search_name)"
-        pages = materialize(
+    search = ["pull_id", "search_name", "query"]
+    error = "format_string('HTTP %d at offset %d of %s', http_status, start_at, search_name)"
+    ranges, waves = searches.selectExpr(*search, "0L AS start_at", "true AS is_last"), []
+    while True:
+        wave = materialize(
             ranges.repartition(connections).mapInArrow(download, schema),
             error=F.expr(f"min(if(http_status >= 400, {error}, NULL))"),
+            unfinished=F.count("resume_at"),
+        )
+        if wave.metrics["error"]:
+            raise DownloadFailed(wave.metrics["error"])
+        waves.append(wave.frame.drop("query", "resume_at", "total"))
+        if not wave.metrics["unfinished"]:
+            return reduce(DataFrame.union, waves)
+        ranges = (
+            wave.frame.where("resume_at IS NOT NULL")
+            .withColumn("last", F.least("total", _WAVE_GROWTH * F.col("resume_at")) - 1)
+            .withColumn("start_at", F.expr(f"explode(sequence(resume_at, last, {page_size}))"))
+            .selectExpr(*search, "start_at", f"start_at + {page_size} > last AS is_last")
         )
-        if pages.metrics["error"]:
-            raise DownloadFailed(pages.metrics["error"])
-        return pages.frame
-
-    search = ["pull_id", "search_name", "query"]
-    first = fetch(searches.selectExpr(*search, "0L AS start_at", "true AS first_only"))
-    last_start = "greatest(resume_at, total - 1)"
-    rest = (
-        first.where("resume_at IS NOT NULL")
-        .withColumn("start_at", F.expr(f"explode(sequence(resume_at, {last_start}, {page_size}))"))
-        .withColumn("stop_at", F.col("start_at") + page_size)
-        # The last range stays open, in case the result has grown meanwhile.
-        .selectExpr(*search, "start_at", "if(stop_at < total, stop_at, NULL) AS stop_at")
-    )
-    return first.union(fetch(rest)).drop("query", "resume_at", "total")
 
 
 def _pages_of(wanted: dict, send: Transport, page_size: int) -> Iterator[dict]:
-    offset, stop = wanted["start_at"], wanted.get("stop_at") or float("inf")
-    while offset is not None and offset < stop:
-        count = min(page_size, stop - offset)
-        status, body = send({"jql": wanted["query"], "startAt": offset, "maxResults": count})
-        received, total = _extent(body)
-        finished = not received or (total is not None and offset + received >= total)
+    """The responses that fill one range. A wave's last one says where to go on, if anywhere."""
+    offset, stop, finished = wanted["start_at"], wanted["start_at"] + page_size, False
+    while offset < stop and not finished:
+        asked = {"jql": wanted["query"], "startAt": offset, "maxResults": stop - offset}
+        status, body = send(asked)
         page = {"page_id": offset, "start_at": offset, "http_status": status, "body": body}
-        offset = None if finished else offset + received
-        page |= {"fetched_at": datetime.now(timezone.utc), "resume_at": offset, "total": total}
-        yield wanted | page
-        if wanted.get("first_only"):
-            return
+        received, page["total"] = _extent(body)
+        offset += received
+        finished = not received or (page["total"] is not None and offset >= page["total"])
+        if wanted["is_last"] and offset >= stop and not finished:
+            page["resume_at"] = offset
+        yield wanted | page | {"fetched_at": datetime.now(timezone.utc)}
 
 
 def _extent(body: str) -> tuple[int, int | None]:
