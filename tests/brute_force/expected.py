@@ -406,3 +406,15 @@ class Expected(Tickets):
             programs, lowest = len({row.program for row in rows}), scores(rows).min()
             passes = bool(programs == 1 and lowest + 1e-6 >= 0.85)
             yield master, rows[0].key, len(rows), programs, lowest, passes
+
+    def cluster_disagreements(self):
+        label = {row.id: cluster for cluster, rows in self.defects.items() for row in rows}
+        for a, b, verdict, score in self.judged:
+            causes = {
+                "wrongly_joined": not verdict,
+                "other_program": a.program != b.program,
+                "not_similar": score <= 0.85,
+                "split_by_linkage": True,
+            }
+            if verdict != (label[a.id] == label[b.id]):
+                yield a.key, b.key, label[a.id], label[b.id], score, max(causes, key=causes.get)

@@ -379,6 +379,16 @@ class Tickets:
             if len(set(keys)) > 1:
                 yield *key, len(set(keys)), len(group), group[0].source_row, keys[0]
 
+    def draft_allowlist(self):
+        for vehicle, rows in grouped(self.issues, lambda row: vin(row.vin)).items():
+            seen = []
+            for frs, group in sorted(grouped(rows, lambda row: code(row.frs)).items()):
+                days = {day(row.found_datetime) for row in group} - {None}
+                if days and frs and vehicle and not re.search("[\r\n]", vehicle):
+                    seen.append((vehicle, frs, max(days), len(group)))
+            latest = sorted(seen, key=lambda entry: entry[2], reverse=True)[:2]
+            yield from ((*entry, number) for number, entry in enumerate(latest, start=1))
+
     # Streams
 
     def stream_pull_status(self):

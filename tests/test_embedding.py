@@ -64,8 +64,13 @@ def test_the_sentence_model_is_loaded_late_and_never_replaced(monkeypatch):
         encoder.load()
 
     def model(name):
-        return SimpleNamespace(encode=lambda texts, batch_size: (name, texts, batch_size))
+        def encode(texts, batch_size, normalize_embeddings):
+            assert name == "BAAI/bge-m3" and batch_size == 2 and normalize_embeddings
+            assert max(map(len, texts)) < 10
+            return np.array([["a" in text, "b" in text] for text in texts], dtype=np.float32)
+
+        return SimpleNamespace(encode=encode, max_seq_length=10)
 
     package = SimpleNamespace(SentenceTransformer=model)
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
-    assert encoder.load()(["a", "b"]) == ("BAAI/bge-m3", ["a", "b"], 2)
+    assert encoder.load()(["a" * 12 + "bb", "b"]).tolist() == [[12, 2], [0, 1]]

@@ -9,10 +9,12 @@ from tests.support import assert_same_rows, rows_of, written_csv, written_parts
 from ticketloom.errors import InvalidInput
 from ticketloom.operators.allowlist import check_files, load_allowlist
 from ticketloom.plans import tickets
+from ticketloom.plans.allowlists import draft_allowlist
 from ticketloom.plans.download import run_download
 from ticketloom.plans.ingest import run_ingest, run_strict_ingest
 from ticketloom.schemas import SCHEMAS, FieldIds
-from ticketloom.sinks.editions import Table
+from ticketloom.sinks.editions import Table, current_path
+from ticketloom.sources.text_files import read_allowlist_files
 
 ALLOWLIST = """VIN: tst0001
 1. FRS.01.02
@@ -157,3 +159,12 @@ def test_merging_the_same_tickets_again_changes_nothing(spark, awkward, tmp_path
     again = rows_of(tickets.upsert_issues(spark, awkward.folder, tmp_path))
     assert_same_rows(again, [(*row, "unchanged") for row in merged])
     assert table.current() == edition
+
+
+def test_a_drafted_allowlist_loads_back_from_any_number_of_parts(spark, sample, limits, tmp_path):
+    with limits(window_rows=1):
+        drafted = rows_of(draft_allowlist(spark, sample.folder, tmp_path).select("vin", "frs"))
+    parts = current_path(spark, tmp_path / "allowlist_draft")
+    loaded = load_allowlist(read_allowlist_files(spark, parts))
+    assert loaded.counts["allowlist_files"] > 1 and not loaded.counts["refused_files"]
+    assert_same_rows(rows_of(loaded.pairs.select("vin", "frs")), drafted)

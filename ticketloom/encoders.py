@@ -18,6 +18,7 @@ DEFAULT_MODEL_DIMENSION = 1024
 
 Encode = Callable[[Sequence[str]], np.ndarray]
 
+_RESERVED_TOKENS = 4
 _WORD = re.compile(r"(?:[^\W_]|[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}])+")
 
 
@@ -40,7 +41,8 @@ class Encoder:
 def sentence_model(model: str = DEFAULT_MODEL, dimension: int = DEFAULT_MODEL_DIMENSION) -> Encoder:
     """A pretrained model, by name or path, under which texts of like meaning lie close.
 
-    The executors need the package ``sentence-transformers``, which uses a GPU if there is one.
+    The executors need the package ``sentence-transformers``, which uses a GPU if there is one. A
+    text that might not fit the model's window is encoded in pieces, weighted by their length.
     """
 
     def load() -> Encode:
@@ -49,7 +51,15 @@ def sentence_model(model: str = DEFAULT_MODEL, dimension: int = DEFAULT_MODEL_DI
         except ImportError as error:
             raise ImportError(f"{model} needs sentence-transformers on the executors") from error
         loaded = SentenceTransformer(model)
-        return lambda texts: loaded.encode(list(texts), batch_size=len(texts))
+        window = loaded.max_seq_length - _RESERVED_TOKENS
+
+        def encode(texts: Sequence[str]) -> np.ndarray:
+            cut = [[text[i : i + window] for i in range(0, len(text), window)] for text in texts]
+            pieces = [piece for some in cut for piece in some]
+            vectors = loaded.encode(pieces, batch_size=len(texts), normalize_embeddings=True)
+            return _sum_per_text(vectors * np.array([[len(piece)] for piece in pieces]), cut)
+
+        return encode
 
     return Encoder(model.rstrip("/").rpartition("/")[2].upper(), dimension, load)
 
@@ -69,7 +79,7 @@ def hashed_words(dimension: int = DIMENSION) -> Encoder:
             parts = [words_of(text) or [text] for text in texts]
             digests = b"".join(digest(word) for words in parts for word in words)
             vectors = np.frombuffer(digests, np.uint8).reshape(-1, dimension) - 127.5
-            return np.add.reduceat(vectors, np.cumsum([0, *map(len, parts[:-1])]))
+            return _sum_per_text(vectors, parts)
 
         return encode
 
@@ -79,3 +89,7 @@ def hashed_words(dimension: int = DIMENSION) -> Encoder:
 def words_of(text: str) -> list[str]:
     """The lower-cased words of a text, accents included."""
     return _WORD.findall(text.lower())
+
+
+def _sum_per_text(vectors: np.ndarray, parts: Sequence[Sequence[str]]) -> np.ndarray:
+    return np.add.reduceat(vectors, np.cumsum([0, *map(len, parts[:-1])]))

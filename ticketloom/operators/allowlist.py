@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput, require_columns
+from ticketloom.functions.dates import found_day
 from ticketloom.functions.text import SPACE, drop_byte_order_mark, normal_code, normal_vin, strip
+from ticketloom.ordering import top_rows
 from ticketloom.runtime import materialize, spread
 
 log = logging.getLogger(__name__)
@@ -175,3 +177,24 @@ def team_totals(checked: CheckedFiles) -> DataFrame:
         .fillna({"team": ""})
         .select("scope", "team", "files", "refused_files", "pairs", "vins")
     )
+
+
+def recent_codes(issues: DataFrame, count: int) -> DataFrame:
+    """The ``count`` codes with which each vehicle's tickets were last found, numbered from 1.
+
+    A VIN with a line break in it is left out, as no allowlist could hold it.
+    """
+    seen = (
+        issues.groupBy(normal_vin("vin").alias("vin"), normal_code("frs").alias("frs"))
+        .agg(F.max(found_day("found_datetime")).alias("last_day"), F.count("*").alias("records"))
+        .where(r"last_day IS NOT NULL AND frs != '' AND vin != '' AND NOT vin RLIKE '[\r\n]'")
+    )
+    return top_rows(seen, ["vin"], [F.desc("last_day"), "frs"], count, "entry_no")
+
+
+def as_sections(entries: DataFrame) -> DataFrame:
+    """The few numbered entries of each ``vin`` as one ``line``: its section of an allowlist."""
+    entry = F.format_string("%d. FRS.%s", "entry_no", "frs").alias("text")
+    ordered = F.sort_array(F.collect_list(F.struct("entry_no", entry)))["text"]
+    section = F.format_string("VIN: %s\n%s\n", "vin", F.array_join(ordered, "\n"))
+    return entries.groupBy("vin").agg(section.alias("line"))

@@ -86,3 +86,21 @@ def group_confirmed(pairs: DataFrame, issues: DataFrame, threshold: float = THRE
         .withColumn("passes", (F.col("programs") == 1) & close_enough)
         .withColumnRenamed("component", "master_row")
     )
+
+
+def find_disagreements(pairs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The judged pairs that the clusters get wrong, and why. Their issues need a ``cluster_id``."""
+    cause = (
+        F.when(~F.col("is_duplicate"), "wrongly_joined")
+        .when(F.expr("a.program != b.program"), "other_program")
+        .when(F.col("similarity") <= threshold, "not_similar")
+        .otherwise("split_by_linkage")
+    )
+    return pairs.where("is_duplicate != (a.cluster_id = b.cluster_id)").select(
+        "key_a",
+        "key_b",
+        F.col("a.cluster_id").alias("cluster_a"),
+        F.col("b.cluster_id").alias("cluster_b"),
+        "similarity",
+        cause.alias("cause"),
+    )

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from ticketloom.operators import allowlist, matching
 from ticketloom.operators.history import edition_changes
 from ticketloom.plans.common import fetched_tickets, output_folder, stored_allowlist
-from ticketloom.runtime import lookup
+from ticketloom.runtime import lookup, materialize
 from ticketloom.schemas import FieldIds
 from ticketloom.sinks.editions import Table
+from ticketloom.sinks.text import write_lines
 from ticketloom.sources.tables import read_table
 
 
@@ -65,3 +66,14 @@ def vin_typo_matches(
     """The listed vehicles that a ticket's VIN misses by one mistyped character."""
     tickets = fetched_tickets(spark, data_dir, field_ids, "vins")
     return matching.suggest_vins(tickets, stored_allowlist(spark, data_dir))
+
+
+def draft_allowlist(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, codes_per_vin: int = 2
+) -> DataFrame:
+    """Each vehicle's most recent codes in the stored issues, written as ``allowlist_draft``."""
+    issues = read_table(spark, data_dir, "issue_rows")
+    entries = materialize(allowlist.recent_codes(issues, codes_per_vin)).frame
+    folder = f"{output_folder(spark, output_dir)}/allowlist_draft"
+    write_lines(allowlist.as_sections(entries), folder, ["vin"])
+    return entries

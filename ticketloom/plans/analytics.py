@@ -92,5 +92,16 @@ def confirmed_groups(spark: SparkSession, data_dir: str, threshold: float = THRE
     return verdicts.group_confirmed(pairs, issues, threshold)
 
 
+def cluster_disagreements(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The pairs on which the clusters contradict people's verdicts, each with the cause."""
+    issues = aligned_issues(spark, data_dir)
+    labels = label_issues(issues, threshold).frame.select("source_row", "cluster_id")
+    reviews = read_table(spark, data_dir, "duplicate_reviews")
+    pairs = verdicts.judged_pairs(reviews, issues.join(labels, "source_row"))
+    return verdicts.find_disagreements(pairs, threshold)
+
+
 def _labels(spark: SparkSession, data_dir: str, threshold: float, *columns: str) -> Stored:
     return label_issues(aligned_issues(spark, data_dir, *columns), threshold)

@@ -65,10 +65,8 @@ class Limits:
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
         """The limits in force in a session."""
-        setting = spark.conf.get
-        return cls(
-            *(int(setting(f"spark.ticketloom.{f.name}", str(f.default))) for f in fields(cls))
-        )
+        given = {f.name: spark.conf.get(f"spark.ticketloom.{f.name}", None) for f in fields(cls)}
+        return cls(**{name: int(value) for name, value in given.items() if value is not None})
 
 
 def stored_dimension(spark: SparkSession) -> int:
