@@ -33,9 +33,12 @@ def check_field(spark, name, field_id, cases):
     assert [row[name] for row in frame.collect()] == [expected for _, expected in cases]
 
 
-def test_white_space_is_what_python_strips():
+def test_white_space_is_what_python_strips(spark):
     every = map(chr, range(sys.maxunicode + 1))
     assert sorted(text.WHITE_SPACE) == [character for character in every if character.isspace()]
+    plane = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    matched = apply(spark, lambda x: F.regexp_extract_all(x, F.lit(text.SPACE), 0), [plane])
+    assert matched == [sorted(text.WHITE_SPACE)]
 
 
 def test_normal_code(spark):
@@ -129,7 +132,7 @@ def test_only_one_whole_json_object_is_readable(spark):
     readable = ["{}", ' \n{"a":1} ', '{"a":1,"a":2}']
     broken = [None, "", "null", "[{}]", '"{}"', '{"a":', "{} x", "{}{}", "{}}", "{}]", "{'a':1}"]
     frame = spark.createDataFrame([(t,) for t in readable + broken], "fields_json string")
-    found = with_fields(frame, "readable").where("readable").collect()
+    found = with_fields(frame, "summary").where("readable").collect()
     assert [row.fields_json for row in found] == readable
 
 

@@ -9,7 +9,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-SPACE = f"[{WHITE_SPACE}]"
+# The same characters for regular expressions.
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 BYTE_ORDER_MARK = "\ufeff"
 
 # The program under which tickets without one are grouped.

@@ -4,13 +4,9 @@ These expressions nest deeply, so they are composed as SQL text: each function t
 variant and returns SQL for ``F.expr``.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.errors import InvalidInput
-
 # The members of a tracker object that can carry its value, in order of preference.
 VALUE_MEMBERS = ("value", "name", "key")
 
@@ -21,26 +17,24 @@ EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 _WHOLE_DECIMAL = r"\ADECIMAL\(([1-9]|1[0-8]),0\)"
 
 
-def with_json_object(frame: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the variant column ``name``: the text parsed, or null unless it is one JSON object.
+def with_json_object(frame: DataFrame, name: str, text: str, schema: str) -> DataFrame:
+    """Add the column ``name``: the text read as ``schema``, or null unless it is one JSON object.
 
-    A member named twice keeps its last value, for which a session setting is switched on.
+    A member that does not fit its declared type is null. A member named twice keeps its last value,
+    for which a session setting is switched on.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value. Inside a wrapper that is an error.
     wrapped = f"""try_parse_json('[{{"v":' || {text} || '}}]')"""
     opens_object = f"startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{')"
-    parsed = f"if({opens_object}, try_variant_get({wrapped}, '$[0].v'), NULL)"
+    parsed = f"if({opens_object}, try_variant_get({wrapped}, '$[0].v', '{schema}'), NULL)"
     # Filters are not pushed through a generator, so no later step can parse the text again.
     return frame.withColumn(name, F.expr(f"explode(array({parsed}))"))
 
 
 def member(value: str, *names: str) -> str:
     """The value found by following member names, or null if an object on the way is missing."""
-    if not all(re.fullmatch(r"[^\\'\"?]+", name) for name in names):
-        raise InvalidInput(f"a member name is empty or holds a special character: {names}")
-    path = "".join(f'["{name}"]' for name in names)
-    return f"try_variant_get({value}, '${path}')"
+    return f"try_variant_get({value}, '$.{'.'.join(names)}')"
 
 
 def string_value(value: str) -> str:

@@ -1,7 +1,7 @@
 """Flattens a ticket's JSON fields into clean text columns."""
 
 from collections.abc import Callable
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,56 +20,68 @@ from ticketloom.schemas import FieldIds
 
 TEXT_FIELDS = ("summary", "found_datetime", "frs", "tpv", "severity", "status", "program")
 
-_CLEANERS: dict[str, Callable[[str], Column]] = {
-    "summary": lambda name: or_empty(local_summary(name)),
-    "found_datetime": lambda name: or_empty(readable_datetime(name)),
-    "frs": normal_code,
-    "tpv": normal_code,
-    "vins": lambda name: F.array_remove(F.array_distinct(F.transform(name, normal_vin)), ""),
-    "whole_vin": normal_vin,
-}
 
+def _distinct_vins(texts: str) -> Column:
+    several = F.array_distinct(F.transform(texts, normal_vin))
+    # Most tickets name one vehicle. Without a lambda, that case runs as generated code.
+    one = F.array(normal_vin(F.get(texts, 0)))
+    return F.array_remove(F.when(F.size(texts) == 1, one).otherwise(several), "")
+
+
+class _Recipe(NamedTuple):
+    """How a column comes about: from which of the ``FieldIds``, and by which members within it."""
 
-def _raw_values(ids: FieldIds) -> dict[str, str]:
-    field = partial(member, "fields")
-    return {
-        "readable": "fields IS NOT NULL",
-        "summary": string_value(field(ids.summary)),
-        "found_datetime": string_value(field(ids.found_datetime)),
-        "frs": value_text(field(ids.frs, "fields", "summary")),
-        "tpv": value_text(field(ids.tpv)),
-        "severity": string_value(field(ids.severity, "value")),
-        "status": string_value(field(ids.status, "name")),
-        "program": string_value(field(ids.program, "value")),
-        "vins": leaf_texts(field(ids.vin)),
-        "whole_vin": value_text(field(ids.vin)),
-    }
+    field: str
+    members: tuple[str, ...]
+    read: Callable[[str], str]
+    clean: Callable[[str], Column] = F.col
+
+
+_RECIPES = {
+    "summary": _Recipe("summary", (), string_value, lambda text: or_empty(local_summary(text))),
+    "found_datetime": _Recipe(
+        "found_datetime", (), string_value, lambda text: or_empty(readable_datetime(text))
+    ),
+    "frs": _Recipe("frs", ("fields", "summary"), value_text, normal_code),
+    "tpv": _Recipe("tpv", (), value_text, normal_code),
+    "severity": _Recipe("severity", ("value",), string_value),
+    "status": _Recipe("status", ("name",), string_value),
+    "program": _Recipe("program", ("value",), string_value),
+    "vins": _Recipe("vin", (), leaf_texts, _distinct_vins),
+    "whole_vin": _Recipe("vin", (), value_text, normal_vin),
+}
 
 
 def with_fields(records: DataFrame, *names: str, field_ids: FieldIds = FieldIds()) -> DataFrame:
     """Add the named columns, from the variant ``fields`` or else from the text ``fields_json``.
 
     Besides ``TEXT_FIELDS`` there are ``vins``, the distinct vehicles that the VIN field names in
-    whatever shape; ``whole_vin``, that field as one text; and ``readable``, whether the text is a
-    JSON object. Severity, status and program are null where absent; the other texts are ``''``.
+    whatever shape, and ``whole_vin``, that field as one text. Severity, status and program are null
+    where absent; the other texts are ``''``. ``readable`` tells whether the fields are an object.
     """
-    if "fields" not in records.columns:
-        records = with_json_object(records, "fields", "fields_json")
-    raw = _raw_values(field_ids)
-    return (
-        records.withColumns({name: F.expr(raw[name]) for name in names})
-        .withColumns({name: _CLEANERS[name](name) for name in names if name in _CLEANERS})
-        .drop("fields")
-    )
+    recipes = {name: _RECIPES[name] for name in names}
+    ids = {recipe.field: getattr(field_ids, recipe.field) for recipe in recipes.values()}
+    schema = "struct<" + ", ".join(f"`{field}`: variant" for field in sorted({*ids.values()})) + ">"
+    if "fields" in records.columns:
+        records = records.withColumn("fields", F.col("fields").try_cast(schema))
+    else:
+        records = with_json_object(records, "fields", "fields_json", schema)
+
+    raw = {"readable": F.isnotnull("fields")}
+    for name, recipe in recipes.items():
+        value = f"fields.`{ids[recipe.field]}`"
+        raw[name] = F.expr(recipe.read(member(value, *recipe.members) if recipe.members else value))
+    cleaned = {name: recipe.clean(name) for name, recipe in recipes.items()}
+    return records.withColumns(raw).withColumns(cleaned).drop("fields")
 
 
 def profile_shapes(records: DataFrame) -> DataFrame:
     """Count the JSON types of each field per month, to notice when the tracker changes one."""
     shape = F.expr(f"if(readable, {json_shape('value')}, 'unreadable') AS shape")
     return (
-        with_json_object(records, "fields", "fields_json")
+        with_json_object(records, "fields", "fields_json", "map<string, variant>")
         .withColumns({"fetch_month": utc_month("fetched_at"), "readable": F.isnotnull("fields")})
-        .select("*", F.explode_outer(F.col("fields").cast("map<string,variant>")))
+        .select("*", F.explode_outer("fields"))
         .where("key IS NOT NULL OR NOT readable")
         .groupBy("fetch_month", or_empty("key").alias("field_name"), shape)
         .agg(F.count("*").alias("records"), F.min("record_id").alias("first_record_id"))

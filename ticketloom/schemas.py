@@ -1,6 +1,9 @@
 """The shapes of the data: input tables, issue sheets and the tracker's fields."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import astuple, dataclass
+
+from ticketloom.errors import InvalidInput
 
 # The input tables, which the README describes.
 SCHEMAS = {
@@ -58,3 +61,7 @@ class FieldIds:
     vin: str = "customfield_11731"
     status: str = "status"
     program: str = "customfield_10800"
+
+    def __post_init__(self) -> None:
+        if not all(re.fullmatch(r"[\w .-]+", field) for field in astuple(self)):
+            raise InvalidInput(f"a field id is empty or holds a special character: {self}")

@@ -22,7 +22,7 @@ from ticketloom.runtime import Limits, materialize
 
 # The parts of a response that are read. To count issues, any cheap element type will do.
 HEADER_SCHEMA = "struct<total: variant, issues: array<boolean>>"
-ISSUES_SCHEMA = "array<struct<key: string, fields: variant>>"
+ISSUES_SCHEMA = "struct<issues: array<struct<key: string, fields: variant>>>"
 
 
 @dataclass(frozen=True)
@@ -46,22 +46,18 @@ class Download:
 def page_headers(pages: DataFrame) -> DataFrame:
     """Reduce each response to its number of ``issues`` and the ``state`` it leaves its pull in."""
     require_columns(pages, "the responses", "pull_id", "page_id", "start_at", "http_status", "body")
-    parsed = with_json_object(pages, "json", "if(http_status < 400, body, NULL)")
+    parsed = with_json_object(pages, "json", "if(http_status < 400, body, NULL)", HEADER_SCHEMA)
     state = """
         CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
              WHEN json IS NULL THEN 'bad_body'
              WHEN issues = 0 OR start_at + issues >= total THEN 'complete'
              ELSE 'more' END"""
-    return (
-        parsed.withColumn("json", F.col("json").try_cast(HEADER_SCHEMA))
-        .withColumns(
-            {
-                "issues": F.expr("coalesce(array_size(json.issues), 0L)"),
-                "total": F.expr(integer_value("json.total")),
-            }
-        )
-        .selectExpr("pull_id", "start_at", "page_id", "issues", f"{state} AS state")
-    )
+    extent = {
+        "issues": F.expr("coalesce(array_size(json.issues), 0L)"),
+        "total": F.expr(integer_value("json.total")),
+    }
+    page = ("pull_id", "start_at", "page_id")
+    return parsed.withColumns(extent).selectExpr(*page, "issues", f"{state} AS state")
 
 
 def replay(headers: DataFrame) -> DataFrame:
@@ -95,10 +91,10 @@ def unpack(pages: DataFrame) -> Download:
     used = steps.where("on_path AND issues > 0").join(complete, "pull_id", "left_semi")
     used = materialize(used.select("pull_id", "page_id", "issues"), issues=F.sum("issues"))
     bodies = pages.join(used.lookup(), ["pull_id", "page_id"], "left_semi")
-    elements = F.try_variant_get("json", "$.issues", ISSUES_SCHEMA)
+    elements = F.posexplode("json.issues").alias("place", "issue")
     issues = (
-        with_json_object(bodies, "json", "body")
-        .select("pull_id", "page_id", "start_at", F.posexplode(elements).alias("place", "issue"))
+        with_json_object(bodies, "json", "body", ISSUES_SCHEMA)
+        .select("pull_id", "page_id", "start_at", elements)
         .selectExpr(
             "pull_id",
             "start_at + place AS issue_offset",

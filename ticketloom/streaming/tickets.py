@@ -106,7 +106,7 @@ def start_latest_issues(
     shown = ("summary", "frs", "severity", "status", "program")
     version = F.struct("record_id", "fetched_at", *shown)
     latest = (
-        with_fields(with_known_key(records), "readable", *shown, field_ids=field_ids)
+        with_fields(with_known_key(records), *shown, field_ids=field_ids)
         .where("readable")
         .groupBy("issue_key")
         .agg(
