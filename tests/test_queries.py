@@ -21,10 +21,11 @@ LIMITS = {
 
 # Between them, these take every branch that depends on the size of a group or a lookup table.
 SIZE_AWARE = """
-    allowlist_changes assign_complaints cluster_by_wording cluster_frs_lift cluster_report
-    complaint_search defect_cooccurrence download_issues ingest_multi merge_tree nearest_issues
-    pull_changes pull_status reject_reasons related_groups similar_pairs status_history
-    stream_duplicate_alerts triage_queue update_clusters write_issue_csv
+    allowlist_changes allowlist_errors allowlist_lines assign_complaints cluster_by_wording
+    cluster_embeddings cluster_frs_lift cluster_report complaint_search defect_cooccurrence
+    download_issues ingest_multi merge_tree nearest_issues pull_changes pull_status reject_reasons
+    related_groups similar_pairs status_history stream_duplicate_alerts triage_queue
+    update_clusters write_issue_csv
 """.split()
 SIZE_AWARE_IN_SMALL_GROUPS = """
     cluster_audit confirmed_groups cross_program_matches stream_clusters vehicle_repeats

@@ -1,5 +1,6 @@
 """Each streaming job is right between batches, and after a crash at the worst moment."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -39,7 +40,10 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, awkward, tmp_path, name
 
     def deliver_and_check(*parts):
         for part in parts:
-            pq.write_table(rows[part::3], data / source / f"part-{part}.parquet")
+            file = data / source / f"part-{part}.parquet"
+            pq.write_table(rows[part::3], file)
+            # Each file bears a date months before the one delivered ahead of it.
+            os.utime(file, (0, file.stat().st_mtime - part * 10**7))
         found = rows_of(getattr(streams, name)(spark, data, output))
         if name == "stream_embed":
             assert_same_rows([row[:4] for row in found], Expected(data).sheet_summaries())

@@ -12,14 +12,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.dates import found_day
 from ticketloom.functions.text import SPACE, drop_byte_order_mark, normal_code, normal_vin, strip
-from ticketloom.ordering import top_rows
-from ticketloom.runtime import materialize, spread
+from ticketloom.ordering import look_back, top_rows, with_totals
+from ticketloom.runtime import Limits, materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ HEADER = rf"(?isu)\AVIN{SPACE}*:(.+)"
 ENTRY = r"(?s)\A\p{Nd}+\.(.+)"
 
 _FILE = ("file_id", "team", "listed_on")
+_LINE = ("line_no", "kind", "vin", "frs")
 
 
 @dataclass(frozen=True)
@@ -62,62 +63,45 @@ class Allowlist:
     counts: dict[str, int]
 
 
-def classify_lines(files: DataFrame) -> DataFrame:
-    """The non-blank lines of each file with their ``kind``, their section's ``vin`` and ``frs``.
+def checked_lines(files: DataFrame) -> DataFrame:
+    """The non-blank lines of each file, classified and validated.
 
     Each file also gets a line 0 of kind ``file``, so that an empty one is not lost from sight.
+
+    Returns:
+        The file's columns, ``line_no``, ``kind``, the section's ``vin``, an entry's ``frs``, the
+        line's ``error`` if it has one, and whether its file is ``refused``.
     """
     require_columns(files, "the allowlist table", *_FILE, "file_text")
-    lines = F.split(F.concat(F.lit("\n"), drop_byte_order_mark("file_text")), r"\r\n|\r|\n")
-    line, kind = F.col("line"), F.col("kind")
-    kinds = (
-        F.when(F.col("line_no") == 0, "file")
-        .when(line.rlike(ENTRY), "entry")
-        .when(line.rlike(HEADER), "header")
-        .otherwise("unrecognised")
-    )
-    own_vin = F.when(kind == "header", normal_vin(F.regexp_extract(line, HEADER, 1)))
-    so_far = Window.partitionBy("file_id").orderBy("line_no")
-    return (
-        # Every later step is per file, so this one shuffle of the compact texts serves them all.
-        spread(files, "file_id")
-        .select(*_FILE, F.posexplode(lines).alias("line_no", "line"))
-        .withColumn("line", strip(line))
-        .where("line != '' OR line_no = 0")
-        .withColumn("kind", kinds)
-        .select(
-            *_FILE,
-            "line_no",
-            kind,
-            F.last(own_vin, ignorenulls=True).over(so_far).alias("vin"),
-            F.when(kind == "entry", normal_code(F.regexp_extract(line, ENTRY, 1))).alias("frs"),
-        )
-    )
-
-
-def with_errors(lines: DataFrame) -> DataFrame:
-    """Add each classified line's ``error``, null if it is sound."""
-    of_vin = "OVER (PARTITION BY file_id, vin)"
-    error = f"""
+    # A line takes at least two bytes, its end included.
+    max_lines = (files.agg(F.max(F.octet_length("file_text"))).first()[0] or 0) // 2 + 2
+    of_vin = {"first_line": F.min("line_no"), "entries": F.expr("count_if(frs != '')")}
+    lines = with_totals(_classified(files, max_lines), ["file_id", "vin"], of_vin, max_lines)
+    error = """
         CASE WHEN kind = 'unrecognised' THEN 'unrecognised_line'
              WHEN kind = 'entry' AND vin IS NULL THEN 'entry_before_vin'
              WHEN frs = '' THEN 'empty_frs'
-             WHEN kind = 'header' AND line_no = min(line_no) {of_vin}
-                  AND count_if(frs != '') {of_vin} = 0 THEN 'vin_without_entry'
-             WHEN kind = 'file' AND count(vin) OVER (PARTITION BY file_id) = 0 THEN 'no_vin' END"""
-    return lines.withColumn("error", F.expr(error))
+             WHEN kind = 'header' AND line_no = first_line AND entries = 0
+                  THEN 'vin_without_entry' END"""
+    of_file = {"has_vin": F.bool_or(F.isnotnull("vin")), "errors": F.count("error")}
+    lines = with_totals(lines.withColumn("error", F.expr(error)), ["file_id"], of_file, max_lines)
+    return lines.selectExpr(
+        *_FILE,
+        *_LINE,
+        "if(kind = 'file' AND NOT has_vin, 'no_vin', error) AS error",
+        "errors > 0 OR NOT has_vin AS refused",
+    )
 
 
 def errors_of(lines: DataFrame) -> DataFrame:
-    """The faults among the lines of ``with_errors``."""
+    """The faults among ``checked_lines``."""
     return lines.where("error IS NOT NULL").select("file_id", "line_no", "error", "vin")
 
 
 def check_files(files: DataFrame) -> CheckedFiles:
     """Parse and validate every file, once."""
     lines = materialize(
-        with_errors(classify_lines(files))
-        .withColumn("refused", F.expr("count(error) OVER (PARTITION BY file_id) > 0"))
+        checked_lines(files)
         .where("kind = 'file' OR error IS NOT NULL OR (kind = 'entry' AND NOT refused)")
         .withColumn("line_no", F.expr("if(error IS NULL, 0, line_no)"))
         .distinct(),
@@ -198,3 +182,30 @@ def as_sections(entries: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("entry_no", entry)))["text"]
     section = F.format_string("VIN: %s\n%s\n", "vin", F.array_join(ordered, "\n"))
     return entries.groupBy("vin").agg(section.alias("line"))
+
+
+def _classified(files: DataFrame, max_lines: int) -> DataFrame:
+    texts = F.split(F.concat(F.lit("\n"), drop_byte_order_mark("file_text")), r"\r\n|\r|\n")
+    numbered = (*_FILE, F.posexplode(texts).alias("line_no", "line"))
+    if max_lines <= Limits.of(files.sparkSession).window_rows:
+        # Every later step is then a window per file, so one shuffle of the texts serves them all.
+        lines = spread(files, "file_id").select(*numbered)
+    else:
+        lines = spread(files.select(*numbered), "file_id", "line_no")
+
+    line, kind = F.col("line"), F.col("kind")
+    kinds = (
+        F.when(F.col("line_no") == 0, "file")
+        .when(line.rlike(ENTRY), "entry")
+        .when(line.rlike(HEADER), "header")
+        .otherwise("unrecognised")
+    )
+    values = {
+        "vin": F.when(kind == "header", normal_vin(F.regexp_extract(line, HEADER, 1))),
+        "frs": F.when(kind == "entry", normal_code(F.regexp_extract(line, ENTRY, 1))),
+    }
+    lines = lines.withColumn("line", strip(line)).where("line != '' OR line_no = 0")
+    lines = lines.withColumn("kind", kinds).withColumns(values).drop("line")
+    above = {"vin_above": F.col("vin")}
+    lines = look_back(lines, ["file_id"], ["line_no"], lasts=above, max_rows=max_lines)
+    return lines.withColumn("vin", F.coalesce("vin", "vin_above")).select(*_FILE, *_LINE)

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketloom.runtime import Limits, Stored, materialize
+from ticketloom.runtime import Limits, Stored, lookup, materialize
 
 Order = Sequence[Column | str]
 
@@ -109,6 +109,18 @@ def look_back(
     )
 
 
+def with_totals(
+    frame: DataFrame, group: Sequence[str], totals: Mapping[str, Column], max_rows: int
+) -> DataFrame:
+    """Add aggregates of its whole group to each row. No group exceeds ``max_rows``."""
+    if max_rows <= Limits.of(frame.sparkSession).window_rows:
+        whole = Window.partitionBy(*group)
+        return frame.withColumns({name: total.over(whole) for name, total in totals.items()})
+    rows = materialize(frame).frame
+    summed = rows.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.join(lookup(summed), list(group), "left")
+
+
 def ordered_lists(
     frame: DataFrame, group: Sequence[str], row_id: str, value: str, name: str, max_rows: int
 ) -> DataFrame:

@@ -15,14 +15,14 @@ from ticketloom.sources.tables import read_table
 
 def allowlist_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line of the allowlist files, classified, with the VIN of its section."""
-    lines = allowlist.classify_lines(read_table(spark, data_dir, "allowlist_files"))
+    lines = allowlist.checked_lines(read_table(spark, data_dir, "allowlist_files"))
     return lines.where("line_no > 0").select("file_id", "line_no", "kind", "vin", "frs")
 
 
 def allowlist_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault in the allowlist files, by file and line, for their owners to fix."""
-    lines = allowlist.classify_lines(read_table(spark, data_dir, "allowlist_files"))
-    return allowlist.errors_of(allowlist.with_errors(lines))
+    lines = allowlist.checked_lines(read_table(spark, data_dir, "allowlist_files"))
+    return allowlist.errors_of(lines)
 
 
 def allowlist_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

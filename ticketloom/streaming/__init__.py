@@ -2,5 +2,5 @@
 
 Each takes a streaming frame and an output folder, and returns the started query. No row is dropped
 for being late, so there are no watermarks. The folder also holds the stream's checkpoint: starting
-a job again on the same folder resumes it without losing or repeating a row.
+a job again with the same arguments resumes it without losing or repeating a row.
 """

@@ -24,7 +24,8 @@ _FILES_PER_CORE = 4
 def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Watch a folder for Parquet files that have the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    # By default, a file that arrives with a date over a week old would be passed over.
+    return reader.option("maxFileAge", "36500d").parquet(str(folder))
 
 
 def backfill(
