@@ -10,7 +10,8 @@ from ticketloom.errors import AuditFailed, InvalidInput
 from ticketloom.operators.alignment import align
 from ticketloom.operators.clusters import audit_clusters, label_issues
 from ticketloom.operators.defects import cooccurrence
-from ticketloom.plans.cluster import run_cluster_update, run_clustering
+from ticketloom.plans import analytics
+from ticketloom.plans.cluster import cluster_labels, run_cluster_update, run_clustering
 from ticketloom.plans.common import aligned_issues
 from ticketloom.sinks.editions import Table
 from ticketloom.sinks.report import write_report
@@ -135,6 +136,14 @@ def test_an_update_follows_additions_removals_and_edits(spark, example, tmp_path
     assert stored.current() == edition
 
 
+def test_stored_labels_serve_the_defect_queries(spark, awkward, tmp_path):
+    cluster_labels(spark, awkward.folder, tmp_path, threshold=0.85)
+    labels = Table(spark, tmp_path / "labels").read()
+    for name in ("recurring_defects", "triage_queue", "cluster_keywords"):
+        found = getattr(analytics, name)(spark, awkward.folder, labels=labels)
+        assert_same_rows(rows_of(found), getattr(awkward, name)())
+
+
 def test_cooccurrence_is_the_same_in_small_tiles(spark, awkward):
     labels = label_issues(aligned_issues(spark, awkward.folder, "vin")).frame
     assert_same_rows(rows_of(cooccurrence(labels, tile_size=2)), awkward.defect_cooccurrence())

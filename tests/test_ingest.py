@@ -16,6 +16,7 @@ from ticketloom.schemas import SCHEMAS, FieldIds
 from ticketloom.sinks.editions import Table, current_path
 from ticketloom.sources.text_files import read_allowlist_files
 
+# The vehicles, tickets and faulty files in this module are made up for the tests.
 ALLOWLIST = """VIN: tst0001
 1. FRS.01.02
 2. frs 01. 03.

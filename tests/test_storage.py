@@ -17,6 +17,7 @@ from ticketloom.sources.issue_csv import read_sheets, read_written_records, shee
 from ticketloom.sources.tables import conform, read_table
 from ticketloom.sources.text_files import read_lines, read_text_files
 
+# Values made up to trip a CSV writer or reader.
 AWKWARD = ["", None, " x ", "a,b", '"', 'say ""', "\r", "a\r\nb\n", "C:\\", "#", "NA", "05", "\0"]
 
 

@@ -5,11 +5,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, written_parts
 from ticketloom.__main__ import main
 from ticketloom.encoders import hashed_words
-from ticketloom.plans.workflow import pages_to_report
+from ticketloom.plans.common import ingest_inputs
+from ticketloom.plans.workflow import pages_to_report, run_workflow
+from ticketloom.runtime import DIMENSION_SETTING
 
 
 def writes(folder):
@@ -38,8 +41,13 @@ def test_a_restart_redoes_only_what_is_unfinished_or_changed(spark, awkward, tmp
     pages_to_report(spark, awkward.folder, tmp_path, threshold=0.5)
     assert writes(tmp_path) == [1, 1, 2]
 
+    pages, lists = ingest_inputs(spark, awkward.folder)
+    edited = lists.withColumn("file_text", F.regexp_replace("file_text", "rig1", "rig2"))
+    run_workflow(pages, edited, tmp_path, hashed_words(), threshold=0.5)
+    assert writes(tmp_path) == [2, 2, 3]
 
-def test_three_commands_give_the_report_of_one(spark, awkward, tmp_path, capsys):
+
+def test_three_commands_give_the_report_of_one(spark, awkward, tmp_path, capsys, request):
     def command(line):
         main(line.split())
         return json.loads(capsys.readouterr().out)
@@ -61,6 +69,7 @@ def test_three_commands_give_the_report_of_one(spark, awkward, tmp_path, capsys)
     command(f"run {inputs} {encoder} --single-file --output {whole}")
     assert written_parts(spark, steps / "report") == written_parts(spark, whole / "report")
 
+    request.addfinalizer(lambda: spark.conf.unset(DIMENSION_SETTING))
     queried = command(f"query cluster_audit --data {whole} --dimension 96 --output {whole}")
     assert spark.read.parquet(queried["paths"]["result"]).count() == clustered["counts"]["clusters"]
     with pytest.raises(SystemExit, match="between -1 and 1"):

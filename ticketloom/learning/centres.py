@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from ticketloom.errors import InvalidInput
 from ticketloom.kernels.batches import STRIP_ROWS, lists_of, matrix_of, unit_rows
 from ticketloom.learning.totals import matrix_total
+from ticketloom.runtime import stored_dimension
 
-# Centres are sent to every task, so their number is bounded.
-MAX_CENTRES = 65_536
-
+_MAX_CENTRE_BYTES = 32 * 2**20
 _START_SAMPLE = 4096
 _START_STEPS = 25
 
@@ -32,6 +31,11 @@ class Division:
     centres: np.ndarray
 
 
+def max_centres(spark: SparkSession) -> int:
+    """The most centres that are allowed, as they are all sent to every task."""
+    return _MAX_CENTRE_BYTES // (8 * stored_dimension(spark))
+
+
 def closest(unit: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """The ``count`` nearest centres of each unit vector, in no particular order."""
     picks = []
@@ -48,8 +52,8 @@ def divide(vectors: DataFrame, count: int, max_steps: int = 20, settled: float =
     A fixed-size sample gives the start. Steps over all rows follow, until at most the share
     ``settled`` of them lie nearer to another part's centre than to their own.
     """
-    if not 1 <= count <= MAX_CENTRES:
-        raise InvalidInput(f"the number of centres must lie between 1 and {MAX_CENTRES}")
+    if not 1 <= count <= (most := max_centres(vectors.sparkSession)):
+        raise InvalidInput(f"the number of centres must lie between 1 and {most}")
     vectors = vectors.select("embedding")
     pivots = _start(vectors, count)
     if not len(pivots):

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from ticketloom.errors import InvalidInput
 from ticketloom.kernels.batches import matrix_of, unit_rows
 from ticketloom.learning.centres import (
-    MAX_CENTRES,
     closest,
     divide,
     matrix_table,
+    max_centres,
     nearest_cells,
     table_matrix,
 )
@@ -39,7 +39,7 @@ _ENTRIES = "cell int, id bigint, key string, features array<float>"
 def build_index(issues: DataFrame, folder: str) -> str:
     """Publish an index of aligned issues, and return the path of its edition."""
     spark = issues.sparkSession
-    cells = min(max(1, math.isqrt(issues.count())), MAX_CENTRES)
+    cells = min(max(1, math.isqrt(issues.count())), max_centres(spark))
     pivots = divide(issues, cells, max_steps=1).pivots
     entries = issues.select(
         nearest_cells("embedding", pivots, 1)[0].alias("cell"),
@@ -76,6 +76,7 @@ def search_index(
     pivots = table_matrix(spark.read.schema(_PIVOTS).parquet(f"{edition.path}/pivots"))
     entries = spark.read.schema(_ENTRIES).parquet(f"{edition.path}/entries")
     if not len(pivots):
+        # An empty index: no hits, but the usual columns.
         return nearest(entries, entries, ["cell"], count)
 
     # No cell is empty, so that many cells always hold enough hits.

@@ -73,8 +73,8 @@ def checked_lines(files: DataFrame) -> DataFrame:
         line's ``error`` if it has one, and whether its file is ``refused``.
     """
     require_columns(files, "the allowlist table", *_FILE, "file_text")
-    # A line takes at least two bytes, its end included.
-    max_lines = (files.agg(F.max(F.octet_length("file_text"))).first()[0] or 0) // 2 + 2
+    line_ends = r"octet_length(file_text) - octet_length(replace(replace(file_text, '\n'), '\r'))"
+    max_lines = files.selectExpr(f"coalesce(max({line_ends}), 0) + 2").first()[0]
     of_vin = {"first_line": F.min("line_no"), "entries": F.expr("count_if(frs != '')")}
     lines = with_totals(_classified(files, max_lines), ["file_id", "vin"], of_vin, max_lines)
     error = """

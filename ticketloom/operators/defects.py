@@ -41,7 +41,7 @@ def rank_recurring(labels: Stored) -> DataFrame:
         .where("vehicles > 1")
     )
     order = [F.desc("vehicles"), F.desc("issues"), "cluster_id"]
-    return rank_within(defects, PROGRAM, order, "defect_rank", labels.metrics["clusters"]).select(
+    return rank_within(defects, PROGRAM, order, "defect_rank", labels.rows).select(
         "cluster_id", "program", "defect_rank", "vehicles", "issues", "first_day", "last_day"
     )
 

@@ -1,4 +1,8 @@
-"""Trends, root causes and triage: what the duplicate clusters are found for."""
+"""Trends, root causes and triage: what the duplicate clusters are found for.
+
+The queries about defects cluster the issues first. To cluster once for many of them, pass each the
+result of ``cluster_labels`` as ``labels``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,49 +10,67 @@ from ticketloom.operators import defects, trends, verdicts
 from ticketloom.operators.clusters import THRESHOLD, label_issues
 from ticketloom.operators.vehicles import repeated_defects
 from ticketloom.plans.common import aligned_issues, fetched_tickets
-from ticketloom.runtime import Stored
+from ticketloom.runtime import Stored, materialize
 from ticketloom.schemas import FieldIds
 from ticketloom.sources.tables import read_table
 
+Labels = DataFrame | None
+
 
 def recurring_defects(
-    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, labels: Labels = None
 ) -> DataFrame:
     """The defects seen on several vehicles, ranked, with how widely and for how long."""
-    return defects.rank_recurring(_labels(spark, data_dir, threshold, "vin", "found_datetime"))
+    members = _members(spark, data_dir, threshold, labels, "vin", "found_datetime")
+    return defects.rank_recurring(members)
 
 
-def rising_defects(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def rising_defects(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, labels: Labels = None
+) -> DataFrame:
     """The weeks in which a defect is suddenly reported more often than before."""
-    return defects.find_rising(_labels(spark, data_dir, threshold, "found_datetime").frame)
+    members = _members(spark, data_dir, threshold, labels, "found_datetime")
+    return defects.find_rising(members.frame)
 
 
-def returned_defects(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def returned_defects(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, labels: Labels = None
+) -> DataFrame:
     """Open tickets that duplicate an older, fixed one: a sign that the fix did not hold."""
-    labels = _labels(spark, data_dir, threshold, "status", "found_datetime")
-    return defects.find_returned(labels.frame)
+    members = _members(spark, data_dir, threshold, labels, "status", "found_datetime")
+    return defects.find_returned(members.frame)
 
 
-def triage_queue(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def triage_queue(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, labels: Labels = None
+) -> DataFrame:
     """Each program's work queue, with one entry per open defect and not one per ticket."""
-    return defects.build_queue(_labels(spark, data_dir, threshold, "severity", "status"))
+    members = _members(spark, data_dir, threshold, labels, "severity", "status")
+    return defects.build_queue(members)
 
 
-def cluster_keywords(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def cluster_keywords(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, labels: Labels = None
+) -> DataFrame:
     """The three words that best set each cluster apart in its program."""
-    return defects.keywords(_labels(spark, data_dir, threshold, "summary").frame)
+    members = _members(spark, data_dir, threshold, labels, "summary")
+    return defects.keywords(members.frame)
 
 
-def cluster_frs_lift(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def cluster_frs_lift(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, labels: Labels = None
+) -> DataFrame:
     """How strongly each FRS code is over-represented in each cluster."""
-    return defects.code_lift(_labels(spark, data_dir, threshold, "frs").frame)
+    members = _members(spark, data_dir, threshold, labels, "frs")
+    return defects.code_lift(members.frame)
 
 
 def defect_cooccurrence(
-    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, labels: Labels = None
 ) -> DataFrame:
     """The pairs of defects that show up on the same vehicles."""
-    return defects.cooccurrence(_labels(spark, data_dir, threshold, "vin").frame)
+    members = _members(spark, data_dir, threshold, labels, "vin")
+    return defects.cooccurrence(members.frame)
 
 
 def vehicle_repeats(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -103,5 +125,11 @@ def cluster_disagreements(
     return verdicts.find_disagreements(pairs, threshold)
 
 
-def _labels(spark: SparkSession, data_dir: str, threshold: float, *columns: str) -> Stored:
-    return label_issues(aligned_issues(spark, data_dir, *columns), threshold)
+def _members(
+    spark: SparkSession, data_dir: str, threshold: float, labels: Labels, *columns: str
+) -> Stored:
+    """The given labels, or else new ones, with the named issue columns."""
+    if labels is None:
+        return label_issues(aligned_issues(spark, data_dir, *columns), threshold)
+    issues = read_table(spark, data_dir, "issue_rows").select("source_row", *columns)
+    return materialize(labels.join(issues, "source_row"))

@@ -1,34 +1,33 @@
 """The queries by name, for the command line."""
 
+import importlib
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ticketloom.plans import (
-    allowlists,
-    analytics,
-    cluster,
-    download,
-    embed,
-    ingest,
-    learn,
-    search,
-    sheets,
-    streams,
-    tickets,
-    workflow,
+# The modules of this package that hold queries, in the order in which data flows through them.
+MODULES = (
+    "download",
+    "ingest",
+    "allowlists",
+    "tickets",
+    "sheets",
+    "embed",
+    "cluster",
+    "workflow",
+    "search",
+    "analytics",
+    "learn",
+    "streams",
 )
 
-_PREPARING = (download, ingest, allowlists, tickets, sheets, embed)
-_ANSWERING = (cluster, workflow, search, analytics, learn, streams)
-
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that takes a session and a data folder."""
+    """Every public function of those modules that takes a session and a data folder."""
     return {
         name: function
-        for module in (*_PREPARING, *_ANSWERING)
+        for module in (importlib.import_module(f"{__package__}.{name}") for name in MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

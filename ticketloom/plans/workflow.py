@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +45,8 @@ def run_workflow(
     """Ingest the responses, embed the kept summaries, cluster them and write the report.
 
     Calling this again on the same output folder resumes it: a stage is redone only if it did not
-    finish, or if its settings, its input files or an earlier stage changed. Inputs are known by
-    their file names alone, so give a new ``run_id`` when their content changes in any other way.
+    finish, or if its settings, the inputs or an earlier stage changed. A recorded response is taken
+    never to change; give a new ``run_id`` to redo everything regardless.
 
     Returns:
         The embedded issues with their ``cluster_id``, and ``cluster_no`` unless they are alone.
@@ -82,7 +83,7 @@ def run_workflow(
         )
         return aligned.counts | {name: labels.metrics[name] for name in ("clusters", "clustered")}
 
-    sources = sorted([*pages.inputFiles(), *allowlist_files.inputFiles()])
+    sources = _digest(pages.drop("body"), allowlist_files.select("file_id", "file_text"))
     counts = _run_stages(
         spark,
         f"{output_dir}/_stages",
@@ -144,6 +145,12 @@ def sheets_to_report(
     return run_sheet_report(files, vectors, folder, threshold).rows
 
 
+def _digest(*frames: DataFrame) -> str:
+    """A value that changes with the rows of the frames, but not with their order."""
+    hashes = reduce(DataFrame.union, (frame.selectExpr("xxhash64(*) AS hash") for frame in frames))
+    return str(hashes.selectExpr("sum(cast(hash AS decimal(28)))").first()[0])
+
+
 def _run_stages(
     spark: SparkSession, folder: str, *stages: tuple[Callable[[], dict[str, int]], tuple]
 ) -> dict[str, int]:

@@ -21,12 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ticketloom.functions.vectors import fingerprint
 from ticketloom.kernels.batches import BOTH, LEFT, RIGHT, run_numbers, whole_runs
-from ticketloom.runtime import Limits, Stored, materialize
+from ticketloom.runtime import Limits, Stored, materialize, spread
 
 # Takes the sorted rows of some whole tasks and each row's task number; yields result columns.
 Kernel = Callable[[pa.Table, np.ndarray], Iterable[Mapping[str, Any]]]
 
 _TILE_PAIRS_PER_PARTITION = 4
+_FEW_COPIES = 8
 
 # However short its features, a row takes about as much memory as this many vector elements.
 _MIN_ROW_VALUES = 64
@@ -79,8 +80,12 @@ class Tiling:
         if not self.split_tasks:
             return self.rows.repartition(*self.keys)
         # Tile pairs cost far more than their bytes suggest, so Spark must not merge partitions.
-        busy = min(self.split_tasks, self.rows.sparkSession.sparkContext.defaultParallelism)
-        partitions = max(4 * busy, self.split_tasks // _TILE_PAIRS_PER_PARTITION)
+        spark = self.rows.sparkSession
+        partitions = max(
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+            4 * min(self.split_tasks, spark.sparkContext.defaultParallelism),
+            self.split_tasks // _TILE_PAIRS_PER_PARTITION,
+        )
         return self.rows.repartition(partitions, *self.keys)
 
 
@@ -103,7 +108,8 @@ def crowded_groups(items: DataFrame, group: Sequence[str], also_above: int | Non
     # A task holds two tiles, so a group of two needs no cutting.
     sizes = sizes.withColumn("tiles", F.expr("if(tiles > 2, tiles, 1)"))
     crowded = sizes.where("tiles > 1" + (f" OR group_rows > {also_above}" if also_above else ""))
-    return materialize(crowded, tasks=F.expr("sum(tiles * (tiles + 1) div 2)"))
+    tasks = F.expr("sum(tiles * (tiles + 1) div 2)")
+    return materialize(crowded, tasks=tasks, copies=F.max("tiles"))
 
 
 def by_group_size(
@@ -153,7 +159,7 @@ def pair_tiles(
     tiles = F.coalesce("tiles", F.lit(1))
     own, other = F.col("_own"), F.col("_other")
     rows = (
-        items.join(crowded.lookup(), list(group), "left")
+        _ready_to_copy(items, group, crowded)
         .withColumn("_own", F.pmod(F.xxhash64(*together), tiles))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .select(
@@ -183,7 +189,8 @@ def probe_tiles(
         _tile_count(rows.sparkSession, f"side = {RIGHT}").alias("_across"),
     )
     down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
-    crowded = materialize(grid.where(down * across > 1), tasks=F.sum(down * across))
+    extent = {"tasks": F.sum(down * across), "copies": F.max(F.greatest(down, across))}
+    crowded = materialize(grid.where(down * across > 1), **extent)
     if not crowded.rows:
         return Tiling(rows, group)
     if thin is not None:
@@ -192,7 +199,7 @@ def probe_tiles(
     own = F.pmod(F.xxhash64("id"), F.when(is_query, down).otherwise(across))
     others = F.sequence(F.lit(0), F.when(is_query, across).otherwise(down) - 1)
     tiled = (
-        rows.join(crowded.lookup(), list(group), "left")
+        _ready_to_copy(rows, group, crowded)
         .withColumn("_other", F.explode(others))
         .select(
             *rows.columns,
@@ -234,6 +241,13 @@ def collapse_copies(items: DataFrame, keys: Sequence[str] = ("fingerprint",)) ->
     )
 
 
+def _ready_to_copy(rows: DataFrame, group: Sequence[str], crowded: Stored) -> DataFrame:
+    """Attach the tile counts. Rows that go to many tasks are first spread, to copy in parallel."""
+    if crowded.metrics["copies"] > _FEW_COPIES:
+        rows = spread(rows, "id")
+    return rows.join(crowded.lookup(), list(group), "left")
+
+
 def _facing(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     left, right = queries.withColumn("side", F.lit(LEFT)), corpus.withColumn("side", F.lit(RIGHT))
     return left.unionByName(right, allowMissingColumns=True)
