@@ -10,6 +10,8 @@ import pytest
 from tests.brute_force.expected import Expected
 from tests.support import assert_same_rows, rows_of
 from ticketloom.plans import streams
+from ticketloom.sinks.editions import Table
+from ticketloom.streaming.batches import backfill, maintain
 
 SOURCES = {
     "stream_ingest": "raw_issues",
@@ -53,3 +55,12 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, awkward, tmp_path, name
     deliver_and_check(0, 1)
     forget_last_commit(output)
     deliver_and_check(2)
+
+
+def test_a_single_file_comes_in_several_batches_of_the_callers_session(spark, awkward, tmp_path):
+    seen = []
+    stream = backfill(spark, awkward.folder, "complaints", tmp_path)
+    stream, table = stream.dropDuplicates(["complaint_id"]), Table(spark, tmp_path / "table")
+    maintain(table, stream, lambda batch, _: seen.append(batch)).awaitTermination()
+    assert len(seen) == 3 and all(batch.frame.sparkSession is spark for batch in seen)
+    assert sum(batch.frame.count() for batch in seen) == len(awkward.complaints)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,22 +60,16 @@ def maintain(
     ``apply`` must end by writing to ``table`` with that tag. After a failure Spark repeats the last
     batch, which is passed over if the table shows that it had been applied.
     """
-    spark = table.spark
+    # A stateful stream's session lacks adaptive execution, and with it skew handling. A union with
+    # this empty frame carries a batch over to the caller's session.
+    own_session = table.spark.range(0).select().limit(0)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         # Even a repeated batch is computed, since that is what commits the stream's own state.
         stored, tag = materialize(batch), f"batch{number}"
-        if table.has(tag):
-            return
-        # A stateful stream's session lacks adaptive execution, and with it skew handling. The view
-        # carries the batch over to the caller's session.
-        view = f"batch_{uuid.uuid4().hex}"
-        stored.frame.createGlobalTempView(view)
-        try:
-            rows = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        if not table.has(tag):
+            rows = own_session.unionByName(stored.frame, allowMissingColumns=True)
             apply(Stored(rows, stored.metrics), tag)
-        finally:
-            spark.catalog.dropGlobalTempView(view)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     return writer.option("checkpointLocation", f"{table.folder}/_stream").start()
