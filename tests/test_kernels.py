@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.brute_force import linkage
 from ticketloom.kernels.batches import LEFT, RIGHT, Reach, whole_runs
-from ticketloom.kernels.forest import agglomerate, connect
+from ticketloom.kernels.forest import agglomerate, connect, roots_of
 from ticketloom.kernels.scans import best_partners
 from ticketloom.kernels.spaces import SKETCH_ERROR, Vectors, WordCounts
 
@@ -27,6 +27,9 @@ def vectors(rows):
 def merges_of(space, count, threshold, max_links):
     forest, family = agglomerate(space, np.zeros(count, int), np.ones(count), threshold, max_links)
     assert (family[forest.parent] == family).all()
+    quick, _ = agglomerate(space, np.zeros(count, int), np.ones(count), threshold, max_links, False)
+    root = roots_of(forest.parent)
+    assert (roots_of(quick.parent) == root).all() and (quick.size[root] == forest.size[root]).all()
     merged = np.flatnonzero(forest.parent != np.arange(count))
     return {(forest.parent[r], r, forest.similarity[r], forest.size[r]) for r in merged}
 
@@ -47,6 +50,16 @@ def test_word_merges_follow_the_definition(rows, threshold, max_links):
     assert merges_of(space, len(rows), threshold, max_links) == set(expected)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 60)), min_size=20, max_size=60))
+def test_masses_of_ties_follow_the_definition(picks):
+    templates = ["abcd", "abce", "abfe", "wxyz"]
+    rows = [[*templates[template], str(code)] for template, code in picks]
+    counts = [[word in row for word in sorted(set().union(*rows))] for row in rows]
+    expected = linkage.merges(range(len(rows)), linkage.cosines(counts), 0.5)
+    assert merges_of(WordCounts(pa.chunked_array([rows])), len(rows), 0.5, 1) == set(expected)
+
+
 def test_word_sketch_never_understates_and_different_words_never_match():
     random = np.random.default_rng(1)
     rows = [[f"w{n}" for n in random.integers(0, 900, size)] for size in range(1, 600, 20)]

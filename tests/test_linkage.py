@@ -112,6 +112,15 @@ def test_texts_that_all_tie_merge_in_id_order(spark, limits):
     ]
 
 
+def test_a_template_with_many_codes_beyond_one_task(spark, limits):
+    codes = [*range(70), 3, 40, 41]
+    texts = [[*("abcd" if row < 50 else "abce"), str(code)] for row, code in enumerate(codes)]
+    texts = [texts[row] for row in np.random.default_rng(1).permutation(73)] + [[*"abxy", "7"]]
+    counts = [[word in text for word in sorted(set().union(*texts))] for text in texts]
+    with limits(task_rows=40, task_links=300):
+        assert labels_of(items(spark, texts, "string"), 0.5) == expected_labels(counts, 0.5)
+
+
 def test_blocking_by_rare_words_loses_no_cluster(spark, limits):
     random = np.random.default_rng(7)
     bases = random.zipf(1.3, (40, 7)) % 60

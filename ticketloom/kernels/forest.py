@@ -5,9 +5,12 @@ from __future__ import annotations
 import numpy as np
 
 from ticketloom.kernels.batches import Reach
-from ticketloom.kernels.scans import Links, links_above, strongest
+from ticketloom.kernels.scans import Links, links_above, neighbour_sums, strongest
 from ticketloom.kernels.spaces import Clusters, Space
 
+# A set of rows is recognised by the sums of this many random marks of this many bits.
+MARKS, MARK_BITS = 4, 30
+
 
 def roots_of(parent: np.ndarray) -> np.ndarray:
     """Follow parent pointers to the top."""
@@ -76,13 +79,33 @@ class Forest:
                 else:
                     chain.append(nearest)
 
+    def merge_twins(self, heads: np.ndarray, clusters: Space, reach: Reach, level: float) -> bool:
+        """Merge the *twins* at the highest level left, and tell whether there were any.
+
+        Twins are linked to each other and to exactly the same others at that level. However the
+        ties are then decided, they end up together, so a mass of tied rows needs only one pass.
+        The clusters come out right, but not the record of their merges.
+        """
+        marks = np.random.default_rng(0).integers(2**MARK_BITS, size=(len(heads), MARKS)) * 1.0
+        marks += neighbour_sums(clusters, reach, level, marks)
+        _, first, kind = np.unique(marks, axis=0, return_index=True, return_inverse=True)
+        self.size[heads[first]] = np.bincount(kind, self.size[heads])
+        self.parent[heads] = heads[first[kind]]
+        return len(first) < len(heads)
+
 
 def agglomerate(
-    space: Space, task: np.ndarray, weight: np.ndarray, threshold: float, max_links: int
+    space: Space,
+    task: np.ndarray,
+    weight: np.ndarray,
+    threshold: float,
+    max_links: int,
+    with_tree: bool = True,
 ) -> tuple[Forest, np.ndarray]:
     """Cluster the rows of each task, holding about ``max_links`` links at a time.
 
-    Also returns each row's family: the first row of a set that no link leaves.
+    Also returns each row's family: the first row of a set that no link leaves. Without
+    ``with_tree``, only the forest's roots and their sizes are of use.
     """
     forest, family = Forest(weight), None
     heads, clusters = np.arange(len(task)), space
@@ -93,12 +116,14 @@ def agglomerate(
             family = np.searchsorted(task, task)
         elif family is None:
             family = connect(heads, links.low, links.high)
-        # Only some of the links that tie with the cut-off are here. They decide their merges
-        # rightly once nothing stronger is left, but not before.
-        if cut_off and (links.similarity > cut_off[0]).any():
-            links = links.where(links.similarity > cut_off[0])
-        forest.merge_along(links)
         if not cut_off:
+            forest.merge_along(links)
             return forest, family
+        # Only some of the links that tie with the cut-off are here. They decide their merges
+        # rightly once nothing stronger is left, but not before.
+        if (stronger := links.similarity > cut_off[0]).any():
+            forest.merge_along(links.where(stronger))
+        elif with_tree or not forest.merge_twins(heads, clusters, Reach(task[heads]), cut_off[0]):
+            forest.merge_along(links)
         heads, cluster = np.unique(roots_of(forest.parent), return_inverse=True)
         clusters = Clusters(space, cluster)

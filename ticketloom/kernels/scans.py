@@ -67,6 +67,16 @@ def _link_at(links: Links, place: int) -> tuple[float, int]:
     return float(similarity), int(high)
 
 
+def neighbour_sums(space: Space, reach: Reach, level: float, marks: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the ``marks`` of its partners whose similarity reaches the level."""
+    sums = np.zeros_like(marks)
+    for rows, columns, scores in space.scores_above(reach, np.nextafter(level, -np.inf)):
+        linked = (scores >= level).astype(marks.dtype)
+        sums[rows] += linked @ marks[columns]
+        sums[columns] += linked.T @ marks[rows]
+    return sums
+
+
 def weakest_partners(
     space: Space, reach: Reach, weight: np.ndarray, order: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

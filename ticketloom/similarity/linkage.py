@@ -151,7 +151,7 @@ def _cluster(
         return marked.withColumns(own).drop("features", "weight")
 
     def by_group(few: DataFrame) -> DataFrame:
-        return _in_tasks(few, group, threshold)
+        return _in_tasks(few, group, threshold, with_tree)
 
     def by_copies(many: DataFrame, _: Stored) -> DataFrame:
         distinct = collapse_copies(many.select(*group, "id", "features", "fingerprint"))
@@ -165,14 +165,16 @@ def _cluster(
         return by_group_size(
             materialize(members).frame,
             ["part"],
-            lambda few: _in_tasks(few, ["part"], threshold),
+            lambda few: _in_tasks(few, ["part"], threshold, with_tree),
             lambda giants, _: _across_tasks(giants, threshold, with_tree),
         ).drop("part", "links")
 
     return by_group_size(marked, group, by_group, by_copies).drop("weight")
 
 
-def _in_tasks(items: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
+def _in_tasks(
+    items: DataFrame, group: Sequence[str], threshold: float, with_tree: bool
+) -> DataFrame:
     max_links = Limits.of(items.sparkSession).task_links
     keep = [name for name in items.columns if name != "features"]
 
@@ -180,7 +182,7 @@ def _in_tasks(items: DataFrame, group: Sequence[str], threshold: float) -> DataF
         firsts, weight, original = without_copies(table, task)
         space, ids = space_of(table["features"].take(firsts)), table["id"].to_numpy()[firsts]
 
-        forest, family = agglomerate(space, task[firsts], weight, threshold, max_links)
+        forest, family = agglomerate(space, task[firsts], weight, threshold, max_links, with_tree)
         root = roots_of(forest.parent)
         members = np.flatnonzero(np.bincount(root)[root] > 1)
         members = members[np.argsort(root[members], kind="stable")]
@@ -208,7 +210,7 @@ def _across_tasks(members: DataFrame, threshold: float, with_tree: bool) -> Data
     whole = None if with_tree else _whole_families(members, threshold)
     if whole is not None:
         rows = rows.join(whole, "id", "left_anti")
-    clusters, merges = merge_across_tasks(rows, threshold)
+    clusters, merges = merge_across_tasks(rows, threshold, with_tree)
     scored = weakest_pairs(materialize(rows.join(clusters, "id")).frame, ["cluster_id"])
     labels = materialize(scored if whole is None else scored.unionByName(whole)).frame
     sizes = labels.groupBy("cluster_id").agg(F.sum("weight").alias("size"))

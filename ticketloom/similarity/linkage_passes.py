@@ -18,32 +18,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.kernels.batches import Reach, run_numbers, run_starts
-from ticketloom.kernels.forest import Forest
-from ticketloom.kernels.scans import Links, concatenate, links_above, strongest
+from ticketloom.kernels.batches import Reach, lists_of, matrix_of, run_numbers, run_starts
+from ticketloom.kernels.forest import MARK_BITS, MARKS, Forest
+from ticketloom.kernels.scans import Links, concatenate, links_above, neighbour_sums, strongest
 from ticketloom.kernels.spaces import Clusters, space_of
-from ticketloom.runtime import Limits, spill
+from ticketloom.runtime import Limits, lookup, spill
 from ticketloom.similarity.components import connected_components
 from ticketloom.similarity.tiles import pair_tiles, whole_groups
 
 _MERGES = "id bigint, parent_id bigint, height double, merged_size bigint"
+_PIECE = ("cluster_id", "piece")
 _PIECES_PER_TASK = 16
 
 
-def merge_across_tasks(rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def merge_across_tasks(
+    rows: DataFrame, threshold: float, with_tree: bool
+) -> tuple[DataFrame, DataFrame]:
     """Cluster rows of ``part``, ``id``, ``features`` and ``weight`` within each part.
 
     Returns:
         ``(id, cluster_id)`` for every row, and ``(id, parent_id, height, merged_size)`` for every
-        cluster that was merged into another.
+        cluster that was merged into another. The latter is of use only ``with_tree``.
     """
     spark = rows.sparkSession
     active = spill(rows.withColumn("cluster_id", F.col("id")))
     labels = [active.frame.select("id", "cluster_id").limit(0)]
     merges = [spark.createDataFrame([], _MERGES)]
     while active.rows:
-        links, unfinished = _scan(active.frame, threshold)
-        merges.append(_merge_along(links))
+        pieces, sizes = _cut_into_pieces(active.frame)
+        links, unfinished = _scan(pieces, sizes, threshold)
+        merges.append(_next_merges(pieces, links, with_tree))
         moves = connected_components(merges[-1].selectExpr("id AS a", "parent_id AS b"))
         moved = (
             active.frame.join(moves.toDF("cluster_id", "moved_to"), "cluster_id", "left")
@@ -55,22 +59,29 @@ def merge_across_tasks(rows: DataFrame, threshold: float) -> tuple[DataFrame, Da
     return reduce(DataFrame.union, labels), reduce(DataFrame.union, merges)
 
 
-def _scan(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The cluster links that decide the next merges, and the parts that hold weaker links too."""
-    limits = Limits.of(members.sparkSession)
-    piece_rows = max(1, limits.task_rows // _PIECES_PER_TASK)
+def _cut_into_pieces(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each member's ``piece``, which stays in one tile, and each cluster's ``size``."""
+    piece_rows = max(1, Limits.of(members.sparkSession).task_rows // _PIECES_PER_TASK)
     clusters = spill(
         members.groupBy("cluster_id").agg(
             F.sum("weight").alias("size"), F.ceil(F.count("*") / piece_rows).alias("pieces")
         )
     ).frame
-    # A cluster stays in one tile, unless it is so large that it must be cut into pieces.
     pieces = members.join(clusters, "cluster_id").select(
         *members.columns,
         (F.col("pieces") > 1).alias("is_cut"),
         F.pmod(F.xxhash64("id"), "pieces").alias("piece"),
     )
-    tiling = pair_tiles(pieces, ["part"], together=["cluster_id", "piece"])
+    return pieces, clusters
+
+
+def _scan(pieces: DataFrame, clusters: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The strongest links between clusters, and the parts that hold weaker links too.
+
+    A link is ``tied`` if others of the very same similarity were left out.
+    """
+    limits = Limits.of(pieces.sparkSession)
+    tiling = pair_tiles(pieces, ["part"], together=_PIECE)
     allowance = limits.task_links // max(1, tiling.split_tasks)
 
     def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
@@ -78,7 +89,7 @@ def _scan(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
             yield _strongest_of_task(table.slice(first, length), threshold, allowance)
 
     columns = "part bigint, low bigint, high bigint, similarity double, pairs bigint"
-    found = spill(tiling.run(kernel, columns, order=["cluster_id", "piece", "id"])).frame
+    found = spill(tiling.run(kernel, columns, order=[*_PIECE, "id"])).frame
     cut_offs = (
         found.where("pairs = 0")
         .groupBy("part")
@@ -96,11 +107,48 @@ def _scan(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
         .withColumn("tied", F.expr("similarity <=> cut_off.similarity"))
         .drop("pairs", "cut_off")
     ).frame
-    # Only some of the links that tie with a cut-off are here. They decide their merges rightly once
-    # nothing stronger is left in the part, but not before.
+    return links, cut_offs.select("part")
+
+
+def _next_merges(pieces: DataFrame, links: DataFrame, with_tree: bool) -> DataFrame:
+    """The merges that one scan decides. Tied links count only once nothing stronger is left."""
     stronger = links.where("NOT tied")
     tied = links.where("tied").join(stronger.select("part").distinct(), "part", "left_anti")
-    return stronger.unionByName(tied).drop("tied"), cut_offs.select("part")
+    levels = spill(tied.select("part", "similarity").distinct())
+    if with_tree or not levels.rows:
+        return _merge_along(stronger.unionByName(tied).drop("tied"))
+    twins = spill(_twins(pieces.join(levels.lookup(), "part"))).frame
+    tied = tied.join(twins.select("part").distinct(), "part", "left_anti")
+    merges = _merge_along(stronger.unionByName(tied).drop("tied"))
+    return merges.unionByName(twins.drop("part"), allowMissingColumns=True)
+
+
+def _twins(pieces: DataFrame) -> DataFrame:
+    """``Forest.merge_twins`` across tasks, at the level in the column ``similarity``."""
+    hashes = [f"pmod(xxhash64({n}, cluster_id, piece), {2**MARK_BITS})" for n in range(MARKS)]
+    keep = ["part", *_PIECE, "is_cut"]
+
+    def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
+        for rows in map(table.slice, run_starts(task), np.bincount(task)):
+            piece = run_numbers(rows, ["side", *_PIECE])
+            space, heads = Clusters(space_of(rows["features"]), piece), rows.take(run_starts(piece))
+            reach = Reach(np.zeros(heads.num_rows, np.int64), heads["side"].to_numpy())
+            level, marks = rows["similarity"][0].as_py(), matrix_of(heads["marks"])
+            sums = lists_of(neighbour_sums(space, reach, level, marks))
+            yield {name: heads[name] for name in keep} | {"sums": sums}
+
+    marked = pieces.withColumn("marks", F.expr(f"array({', '.join(hashes)})"))
+    totals = (F.expr(f"{own} + sum(sums[{n}])") for n, own in enumerate(hashes))
+    signed = spill(
+        pair_tiles(marked, ["part"], together=_PIECE)
+        .run(kernel, "sums array<bigint>", keep, order=[*_PIECE, "id"])
+        .where("NOT is_cut")
+        .groupBy("part", *_PIECE)
+        .agg(F.concat_ws("-", *totals).alias("neighbours"))
+    ).frame
+    firsts = signed.groupBy("part", "neighbours").agg(F.min("cluster_id").alias("parent_id"))
+    twins = signed.join(lookup(firsts), ["part", "neighbours"]).where("cluster_id != parent_id")
+    return twins.selectExpr("part", "cluster_id AS id", "parent_id")
 
 
 def _strongest_of_task(table: pa.Table, threshold: float, allowance: int) -> dict:
@@ -109,7 +157,7 @@ def _strongest_of_task(table: pa.Table, threshold: float, allowance: int) -> dic
     If some had to wait, a last row that covers no pairs gives the cut-off. Links of a cluster in
     pieces never wait, as only all of them together tell that cluster's similarity.
     """
-    piece = run_numbers(table, ["side", "cluster_id", "piece"])
+    piece = run_numbers(table, ["side", *_PIECE])
     firsts = run_starts(piece)
     cluster, side, is_cut = (table[c].to_numpy()[firsts] for c in ("cluster_id", "side", "is_cut"))
     weight = np.add.reduceat(table["weight"].to_numpy(), firsts)

@@ -48,11 +48,17 @@ def blocked_tiles(
     threshold: float,
     blocking: Blocking | None,
 ) -> Tiling:
-    """Tasks for the pairs of crowded groups that share a block, or without blocking for all."""
-    if blocking is None:
-        return pair_tiles(items, group, crowded)
-    blocked = blocking(items.join(crowded.lookup(), list(group)), threshold)
-    return pair_tiles(materialize(blocked.select(*items.columns, "block")).frame, [*group, "block"])
+    """Tasks for the pairs of crowded groups that share a block, or else for all their pairs.
+
+    A mass of near copies shares all its blocks, in which case blocking would only repeat the work.
+    """
+    if blocking is not None:
+        blocked = blocking(items.join(crowded.lookup(), list(group)), threshold)
+        blocked, block = materialize(blocked.select(*items.columns, "block")), [*group, "block"]
+        large = crowded_groups(blocked.frame, block)
+        if large.metrics["pairs"] < crowded.metrics["pairs"]:
+            return pair_tiles(blocked.frame, block, large)
+    return pair_tiles(items, group, crowded)
 
 
 def pairs_above(
@@ -107,10 +113,12 @@ def chains_in(tiling: Tiling, threshold: float) -> DataFrame:
         space, reach = space_of(table["features"]), Reach(task, table["side"].to_numpy())
         ids, weight = table["id"].to_numpy(), table["weight"].to_numpy()
         root, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-        for a, b, _ in links_above(space, reach, threshold, np.arange(len(ids))):
-            np.add.at(links, a, weight[b])
-            np.add.at(links, b, weight[a])
-            root = connect(root, a, b)
+        for rows, columns, scores in space.scores_above(reach, threshold):
+            close = scores > threshold
+            links[rows] += np.einsum("ij,j->i", close, weight[columns])
+            links[columns] += np.einsum("ij,i->j", close, weight[rows])
+            i, j = np.nonzero(close & (root[rows, None] != root[columns]))
+            root = connect(root, rows[i], columns[j])
         linked = links > 0
         yield {"id": ids[linked], "family": ids[root[linked]], "links": links[linked]}
 

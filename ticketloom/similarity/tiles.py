@@ -108,8 +108,12 @@ def crowded_groups(items: DataFrame, group: Sequence[str], also_above: int | Non
     # A task holds two tiles, so a group of two needs no cutting.
     sizes = sizes.withColumn("tiles", F.expr("if(tiles > 2, tiles, 1)"))
     crowded = sizes.where("tiles > 1" + (f" OR group_rows > {also_above}" if also_above else ""))
-    tasks = F.expr("sum(tiles * (tiles + 1) div 2)")
-    return materialize(crowded, tasks=tasks, copies=F.max("tiles"))
+    return materialize(
+        crowded,
+        tasks=F.expr("sum(tiles * (tiles + 1) div 2)"),
+        copies=F.expr("max(tiles)"),
+        pairs=F.expr("coalesce(sum(pow(group_rows, 2) / 2), 0)"),
+    )
 
 
 def by_group_size(
