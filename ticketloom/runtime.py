@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, fields
 from typing import Any
 
@@ -42,6 +43,22 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for a while, and then put back what the caller had."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @dataclass(frozen=True)
 class Limits:
     """How much one task may hold. Beyond a limit the work is split; no result is cut short.
@@ -173,7 +190,7 @@ def _width(columns: dict[str, T.DataType]) -> str | None:
     """SQL for the bytes that some columns take in memory, unless that is costly to find out."""
     terms = [f"{16 * len(columns)}L"]
     for name, kind in columns.items():
-        if isinstance(kind, T.StringType):
+        if isinstance(kind, T.StringType | T.BinaryType):
             terms.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
             terms.append(f"8L * coalesce(array_size({name}), 0)")
