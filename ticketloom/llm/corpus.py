@@ -85,9 +85,11 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     return both.drop(*both.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def let(body: str, /, **values: str) -> str:
+    """SQL for ``body`` with some named values, each computed once and visible to those after it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
 
 
 def text_udf(

@@ -5,24 +5,97 @@ them with 0 or 1 for ``quality`` and ``toxic``. ``benchmark`` has ``item_id`` an
 operator changes the texts, its report shows a digest of them.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm import decontamination, near_duplicates, suffix_arrays, suffix_trees
+from ticketloom.llm import (
+    decontamination,
+    labelled,
+    licenses,
+    mixing,
+    near_duplicates,
+    outliers,
+    pseudonyms,
+    quality_ranking,
+    suffix_arrays,
+    suffix_trees,
+    toxicity,
+)
+from ticketloom.llm.license_rules import RULES
 from ticketloom.sources.tables import table_path
 
+KEY_SETTING = "spark.ticketloom.pseudonym.secret"
+SOURCE_WEIGHTS = (1, 2, 3)
+# The plain names whose every occurrence the licence report counts, even where a rule overrules it.
+BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+_PUBLIC_KEY = "ticketloom"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the stored tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The setting ``spark.ticketloom.pseudonym.secret``, or for trials a public key and a warning."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    logging.getLogger("ticketloom").warning("%s is unset: anyone can undo the pseudonyms", KEY_SETTING)
+    return _PUBLIC_KEY
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels of those that are not ``held_out``."""
+    docs = read(spark, data_dir, "documents")
+    labels = labelled.training_labels(read(spark, data_dir, "labels"), "quality")
+    ranker = quality_ranking.fit_ranker(docs, quality_ranking.pairs_from_labels(labels))
+    return quality_ranking.with_quality(docs, ranker, labels=labels).select(
+        "doc_id",
+        labelled.held_out().alias("held_out"),
+        "score",
+        F.col("kept").cast("int").alias("predicted"),
+        "strength",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of those that are not ``held_out``."""
+    docs = read(spark, data_dir, "documents")
+    labels = labelled.training_labels(read(spark, data_dir, "labels"), "toxic")
+    return toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels)).select(
+        "doc_id",
+        labelled.held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("toxic").cast("int").alias("predicted"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies and near copies, and whether it is the one that stays."""
     grouped = near_duplicates.with_duplicate_groups(read(spark, data_dir, "documents"))
     return grouped.select("doc_id", "group_id", "kept")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of four common licences, and all the terms that it states."""
+    numbers = [number for number, rule in enumerate(RULES) if rule.pattern in BASE_PHRASES]
+    scanned = licenses.with_licenses(read(spark, data_dir, "documents"))
+    base = F.filter("detections", lambda found: found.rule.isin(numbers))
+    return scanned.withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.start)) AS first_word",
+        "bigint(array_max(base.start)) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(base.label, licenses)), ',') AS labels",
+        "license_score AS score",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items, and of which."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
@@ -48,6 +121,33 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    return outliers.with_outlier_verdicts(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal identifiers, under ``pseudonym_key``."""
+    docs = read(spark, data_dir, "documents")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark)).select("doc_id", "text", "n_pseudonyms")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's size takes from each document, at ``SOURCE_WEIGHTS``."""
+    planned = mixing.plan_mix(read(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "shard")
+
+
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that earlier documents have."""
     single_spaced = F.trim(F.regexp_replace("text", r"\s+", " "))
