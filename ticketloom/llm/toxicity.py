@@ -23,12 +23,17 @@ from ticketloom.llm import symbols as sym
 from ticketloom.llm.corpus import text_udf, with_fields
 from ticketloom.runtime import lookup
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 96, 72
 _WIDTH, _HIDDEN = 8, 8
 _GRAM_LENGTHS, _GRAM_BITS = (3, 5, 7), 18
 # A word has a vector of its own if so many training texts use it. Others go by their characters.
 _MIN_TEXTS = 3
 _WINDOWS_AT_A_TIME = 512
+_STEPS_PER_ROUND, _WINDOWS_PER_POOL = 60, 24
+_NETWORK_RATE, _VECTOR_RATE = 0.01, 3.0
+# The assumed chance that a text is labelled toxic for no reason that its worst window shows. The loss
+# gives up on such a text, where it would otherwise learn its harmless words by heart.
+_UNEXPLAINED = 0.05
 
 
 class _Reading:
@@ -74,7 +79,8 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, rounds: int = 4, seed: int = 0) -> ToxicityModel:
         """Train on texts with the labels 0 and 1. Equal inputs give equal models."""
-        random, reading = np.random.default_rng(seed), _Reading(texts)
+        novel = _mostly_new(texts, labels)
+        random, reading, labels = np.random.default_rng(seed), _Reading(texts.filter(novel)), labels[novel]
         model, suspicion = cls._start(reading, labels, random)
         has_words = np.diff(reading.window_bounds) > 0
         clean, toxic = (np.flatnonzero(labels[has_words] == label) for label in (0, 1))
@@ -82,15 +88,15 @@ class ToxicityModel:
             model.network["output"][:], model.network["output_bias"][:] = 0, -np.inf
             return model
 
-        optimiser, steps, half = recurrent.Adam(model.network), 100, 64
+        optimiser, steps, size = recurrent.Adam(model.network), _STEPS_PER_ROUND, _WINDOWS_PER_POOL
         rows = sym.find(model.vocabulary, reading.hashes) + 1
         any_clean = np.flatnonzero(np.repeat(labels == 0, np.diff(reading.window_bounds)))
-        targets = np.repeat(np.float32([1, 0, 0]), half)
+        targets = np.repeat(np.float32([1, 0, 0]), size)
         for number in range(rounds):
             worst = _worst(model.logits(reading) if number else suspicion, reading.window_bounds)
             for step in range(steps):
                 pools = (worst[toxic], worst[clean], any_clean)
-                batch = reading.windows[np.concatenate([random.choice(p, half) for p in pools])]
+                batch = reading.windows[np.concatenate([random.choice(p, size) for p in pools])]
                 pace = 1 - (number * steps + step) / (rounds * steps)
                 model._learn(reading, rows, batch, targets, optimiser, pace)
         return model
@@ -138,13 +144,14 @@ class ToxicityModel:
         grams, counts = reading.grams_of(words)
         x = self._inputs(rows[words], grams, counts)[place].reshape(WINDOW, len(batch), -1)
         logits = recurrent.forward(self.network, x, tape := {})
-        errors = (0.5 + 0.5 * np.tanh(logits / 2) - targets) / len(batch)
+        toxic = 0.5 + 0.5 * np.tanh(logits / 2)
+        errors = (toxic - targets * toxic / (toxic + _UNEXPLAINED * (1 - toxic))) / len(batch)
         grads, d_x = recurrent.backward(self.network, tape, errors)
-        optimiser.step(grads, 0.01 * pace)
+        optimiser.step(grads, _NETWORK_RATE * pace)
 
         # Plain gradient steps move a vector by how often its word matters, so rare words stay put.
         d_words = np.zeros((len(words) + 1, 2 * _WIDTH), np.float32)
-        _add_rows(d_words, place, -pace * d_x.reshape(len(place), -1))
+        _add_rows(d_words, place, -_VECTOR_RATE * pace * d_x.reshape(len(place), -1))
         _add_rows(self.word_vectors, rows[words], d_words[:-1, :_WIDTH])
         d_grams = np.repeat(d_words[:-1, _WIDTH:] / np.sqrt(counts[:, None]), counts, axis=0)
         _add_rows(self.gram_vectors, grams, d_grams)
@@ -240,6 +247,18 @@ def _character_grams(words: sym.Words, chosen: np.ndarray) -> tuple[np.ndarray,
     return grams.ravel(), bounds * len(_GRAM_LENGTHS)
 
 
+def _mostly_new(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Which texts share at most half their runs of five words with earlier texts of their label.
+
+    Many near copies of one toxic text would make every one of its words look toxic.
+    """
+    words = sym.Words(texts, sym.FOLDED)
+    starts = np.flatnonzero(sym.within_texts(words.bounds, 5))
+    owner = words.owners()[starts]
+    codes, firsts = sym.numbered(sym.salted(words.grams(5)[starts], labels[owner]))
+    return np.bincount(owner, np.where(owner[firsts][codes] == owner, 1, -1), len(texts)) >= 0
+
+
 def _evidence(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """The log of how much more often toxic texts use something, less two standard errors, or 0."""
     expected = (clean + 1) * (toxic.sum() + 1) / (clean.sum() + 1)
