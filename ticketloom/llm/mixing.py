@@ -41,8 +41,8 @@ def plan_mix(
         weights: The weight of each source, 0 if it is not named. Or else a sequence, which is repeated
             over the sources in the order of their code points, with null last.
         share: The words of the mix, as a share of all words.
-        max_epochs: How often a document may be used. What a source cannot supply is shared among the
-            others by weight.
+        max_epochs: How often a document may be used. A source at that cap gives all it has, whole
+            blocks or not, and what it cannot supply is shared among the others by weight.
         block_words: The unit of a quota. A source gets its target to within about one block.
         shard_words: About how many words a shard has.
 
@@ -69,9 +69,11 @@ def plan_mix(
 
     shard = F.pmod(F.xxhash64(F.lit(seed), "doc"), "shards")
     placed = sizes.join(quotas.lookup(), "name").withColumn("shard", shard)
-    cells = placed.groupBy("name", "shard", F.col("won").alias("seats"))
+    at_cap = (F.col("target") >= F.col("source_size") * max_epochs).alias("at_cap")
+    cells = placed.groupBy("name", "shard", at_cap, F.col("won").alias("seats"))
     cells = store(cells.agg(F.sum("size").alias("shard_size")))
-    words = F.least(F.col("won") * block_words, F.col("shard_size") * max_epochs).alias("words")
+    quota = F.when(~F.col("at_cap"), F.col("won") * block_words)
+    words = F.least(quota, F.col("shard_size") * max_epochs).alias("words")
     filled = apportion(cells.frame, ["name"], "shard", "shard_size", cells.rows)
     filled = store(filled.select("name", "shard", "shard_size", words))
 
