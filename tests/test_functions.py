@@ -136,6 +136,20 @@ def test_only_one_whole_json_object_is_readable(spark):
     assert [row.fields_json for row in found] == readable
 
 
+def test_json_is_readable_exactly_where_a_strict_parser_finds_one_object(spark):
+    # The damaged JSON is made up for the test.
+    whole, draw = '{"summary":"a","list":[1,{"b":"]}"}]}', random.Random(1)
+    tails = [',"z":1', "}] junk", ',"v":{"summary":"b"}', "}]<html>", ",1", "]", ",{}],[{}"]
+    texts = [whole + tail for tail in tails]
+    for _ in range(3000):
+        start = draw.randrange(len(whole) + 1)
+        pasted = "".join(draw.choices([*'{}[],:" 1', '"v":', whole], k=draw.randrange(4)))
+        texts.append(whole[:start] + pasted + whole[start + draw.randrange(3) :])
+    frame = spark.createDataFrame([(t,) for t in texts], "fields_json string")
+    found = [row.readable for row in with_fields(frame, "summary").collect()]
+    assert found == [values.json_object(t) is not None for t in texts] and any(found)
+
+
 def test_field_ids_come_from_the_caller(spark):
     fields = '{"the.car": "v1", "customfield_11731": "v2"}'
     frame = spark.createDataFrame([(fields,)], ["fields_json"])

@@ -24,12 +24,17 @@ def with_json_object(frame: DataFrame, name: str, text: str, schema: str) -> Dat
     for which a session setting is switched on.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows the first value. Inside a wrapper that is an error.
-    wrapped = f"""try_parse_json('[{{"v":' || {text} || '}}]')"""
+    # The parser ignores whatever follows the first value, so the text is parsed inside a list that
+    # ends with the text's own hash. A text that closes or extends the list displaces that hash.
+    seal = f"xxhash64({text})"
     opens_object = f"startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{')"
-    parsed = f"if({opens_object}, try_variant_get({wrapped}, '$[0].v', '{schema}'), NULL)"
+    listed = f"if({opens_object}, try_parse_json('[' || {text} || ',' || {seal} || ']'), NULL)"
+    is_whole = f"try_variant_get(`{name}`, '$[1]', 'bigint') = {seal}"
+    parsed = f"if({is_whole}, try_variant_get(`{name}`, '$[0]', '{schema}'), NULL)"
     # Filters are not pushed through a generator, so no later step can parse the text again.
-    return frame.withColumn(name, F.expr(f"explode(array({parsed}))"))
+    for step in (listed, parsed):
+        frame = frame.withColumn(name, F.expr(f"explode(array({step}))"))
+    return frame
 
 
 def member(value: str, *names: str) -> str:
