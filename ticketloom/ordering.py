@@ -42,19 +42,30 @@ def group_size_bound(stored: Stored, group: Sequence[str]) -> int:
 
 def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Number all rows without gaps. The result is stored, so it is cheap to read repeatedly."""
+    return number_and_count(frame, order, name, start).frame
+
+
+def number_and_count(frame: DataFrame, order: Order, name: str, start: int = 0) -> Stored:
+    """``number_rows``, with the number of rows that it found on the way."""
     sliced = _slices(frame, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice]")
     number = first_of_slice + F.col("_place") % 2**_PARTITION_BIT
-    return sliced.withColumn(name, number).drop("_slice", "_place")
+    numbered = sliced.withColumn(name, number).drop("_slice", "_place")
+    return Stored(numbered, {"rows": sum(sizes.values())})
 
 
 def rank_within(
-    frame: DataFrame, group: Sequence[str], order: Order, name: str, max_rows: int | None = None
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    name: str,
+    max_rows: int | None = None,
+    then_by: Order = (),
 ) -> DataFrame:
-    """Number the rows of each group from 1. See ``look_back`` for ``max_rows``."""
-    counted = look_back(frame, group, order, sums={name: F.lit(1)}, max_rows=max_rows)
+    """Number the rows of each group from 1. See ``look_back`` for the last two arguments."""
+    counted = look_back(frame, group, order, sums={name: F.lit(1)}, max_rows=max_rows, then_by=then_by)
     return counted.withColumn(name, (F.col(name) + 1).cast("int"))
 
 
@@ -66,6 +77,7 @@ def look_back(
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
     max_rows: int | None = None,
+    then_by: Order = (),
 ) -> DataFrame:
     """Add columns that describe the rows strictly before each row in its group.
 
@@ -74,6 +86,8 @@ def look_back(
         sums: New columns that hold the total of an expression, 0 at the start of a group.
         lasts: New columns that hold the last non-null value of an expression.
         max_rows: A number of rows that no group exceeds, if known; else it is measured.
+        then_by: Large values that settle the few ties of ``order``. Unlike those of ``order``, they
+            are never sampled to find the bounds of slices.
     """
     sums, lasts = sums or {}, lasts or {}
     limit = Limits.of(frame.sparkSession).window_rows
@@ -81,9 +95,10 @@ def look_back(
         stored = materialize(frame)
         frame, max_rows = stored.frame, group_size_bound(stored, group)
     if max_rows <= limit:
-        return frame.withColumns(_over(Window.partitionBy(*group).orderBy(*order), sums, lasts))
+        window = Window.partitionBy(*group).orderBy(*order, *then_by)
+        return frame.withColumns(_over(window, sums, lasts))
 
-    sliced, piece = _slices(frame, [*group, *order]), [*group, "_slice"]
+    sliced, piece = _slices(frame, [*group, *order], then_by), [*group, "_slice"]
     summaries = sliced.groupBy(*piece).agg(
         *(F.sum(value).alias(f"_{name}") for name, value in sums.items()),
         *(
@@ -141,9 +156,9 @@ def ordered_lists(
     return packs.groupBy(*group).agg(F.expr(f"flatten({listed('pack', name)})").alias(name))
 
 
-def _slices(frame: DataFrame, order: Order) -> DataFrame:
+def _slices(frame: DataFrame, order: Order, then_by: Order = ()) -> DataFrame:
     """Sort into ranges and store them: range bounds are sampled, so a rerun could move them."""
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order, *then_by)
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     return materialize(ranges.withColumns(places)).frame
 

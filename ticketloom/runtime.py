@@ -18,15 +18,17 @@ from pyspark.sql import types as T
 from ticketloom.errors import InvalidInput
 from ticketloom.functions.vectors import DIMENSION
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every key, which only this store keeps outside the executors' heaps.
+# Streams remember every key, which only this store keeps outside the executors' heaps.
+STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+SESSION_DEFAULTS = STATE_STORE | {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has more generated classes than the default cache holds, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows the building of plans.
@@ -34,6 +36,7 @@ SESSION_DEFAULTS = {
 }
 DIMENSION_SETTING = "spark.ticketloom.dimension"
 
+_LISTED_VALUES = 1000
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
@@ -153,10 +156,10 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
 
 
 def spill(frame: DataFrame, **metrics: Column) -> Stored:
-    """Like ``materialize``, but through Parquet, for the state of a loop.
+    """Like ``materialize``, but through Parquet, for wide rows and for the state of a loop.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies until planning
-    stalls. A table that is read back starts again from its true size.
+    A later step then reads only its own columns. And a checkpoint inherits its plan's size estimate,
+    which every join multiplies until planning stalls, where a table starts from its true size.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "spill")
@@ -178,6 +181,22 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(max(cores, min(usual, 4 * cores)), *keys)
 
 
+def laid_out(frame: DataFrame, column: str) -> DataFrame:
+    """The rows in even parts, sorted by a column, so that Parquet can skip by its values."""
+    return frame.hint("rebalance", column).sortWithinPartitions(column)
+
+
+def among(frame: DataFrame, column: str) -> Column:
+    """A filter that Parquet can use and that all non-null values of a column in ``frame`` pass.
+
+    It lists the values if they are few, and else gives their range.
+    """
+    values = frame.select(column).distinct().limit(_LISTED_VALUES + 1).collect()
+    if len(values) <= _LISTED_VALUES:
+        return F.col(column).isin([row[0] for row in values])
+    return F.col(column).between(*frame.agg(F.min(column), F.max(column)).first())
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     checkpoint_folder(spark)

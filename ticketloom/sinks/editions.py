@@ -3,6 +3,8 @@
 An output is a folder of numbered editions. A write fills a new edition and then marks it as
 finished. Readers see only finished editions, so a rerun replaces the earlier result, and a run that
 stops midway leaves that result as it was. Nothing is deleted. An output has one writer at a time.
+
+For other tools, the file ``_CURRENT`` names the editions in force, newest first, each with its kind.
 """
 
 from __future__ import annotations
@@ -11,31 +13,36 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketloom.errors import InvalidInput
-from ticketloom.runtime import Stored, measured
+from ticketloom.runtime import Stored, laid_out, measured
 
 FULL, APPENDED, CHANGED = "full", "appended", "changed"
 DELETED = "is_deleted"
 
-# A keyed table is rewritten whole once this many editions of changes lie on top of it.
+# The newest editions of a table are folded into one once this many change it or add to it.
 MAX_CHANGED_EDITIONS = 16
 
 _FOLDER = re.compile(r"edition-(\d+)")
-_MARKER = re.compile(r"_FINISHED-([a-z]+)-(.*)")
+_MARKER = re.compile(r"_FINISHED-([a-z]+)(\d*)-(.*)")
 
 
 @dataclass(frozen=True)
 class Edition:
-    """One finished write. Its tag lets a restarted job recognise work that is already done."""
+    """One finished write. Its tag lets a restarted job recognise work that is already done.
+
+    It stands for all editions from the number ``since`` up to its own.
+    """
 
     path: str
     kind: str
     tag: str
+    since: int
 
 
 class Output:
@@ -50,13 +57,13 @@ class Output:
 
     def editions(self) -> Iterator[Edition]:
         """The finished editions that are still in force, newest first."""
-        for number in reversed(self._numbers()):
+        covered = inf
+        for number in (number for number in reversed(self._numbers()) if number < covered):
             path = self._edition_path(number)
             for marker in self._files.globStatus(self._path(f"{path}/_FINISHED-*")):
-                kind, tag = _MARKER.fullmatch(marker.getPath().getName()).groups()
-                yield Edition(path, kind, tag)
-                if kind == FULL:
-                    return
+                kind, since, tag = _MARKER.fullmatch(marker.getPath().getName()).groups()
+                covered = 0 if kind == FULL else int(since or number)
+                yield Edition(path, kind, tag, covered)
 
     def current(self) -> Edition | None:
         """The newest finished edition, if there is one."""
@@ -67,11 +74,18 @@ class Output:
         current = self.current()
         return current is not None and current.tag == tag
 
-    def publish(self, write: Callable[[str], None], tag: str = "", kind: str = FULL) -> str:
+    def publish(
+        self, write: Callable[[str], None], tag: str = "", kind: str = FULL, since: int | None = None
+    ) -> str:
         """Call ``write`` with a new path, make what it wrote current, and return the path."""
         path = self._edition_path(max(self._numbers(), default=0) + 1)
         write(path)
-        self._files.create(self._path(f"{path}/_FINISHED-{kind}-{tag}"), False).close()
+        self._files.create(self._path(f"{path}/_FINISHED-{kind}{since or ''}-{tag}"), False).close()
+        lines = (f"{each.path.rpartition('/')[2]} {each.kind}\n" for each in self.editions())
+        listing = "".join(lines).encode()
+        pointer = self._files.create(self._path(f"{self.folder}/_CURRENT"), True)
+        pointer.write(listing)
+        pointer.close()
         return path
 
     def _edition_path(self, number: int) -> str:
@@ -99,22 +113,38 @@ def current_path(spark: SparkSession, path: str) -> str:
 
 
 class Table(Output):
-    """A Parquet table that is replaced, appended to, or, if it has a key, changed by key."""
+    """A Parquet table that is replaced, appended to, or, if it has a key, changed by key.
+
+    With a ``layout`` column, rows of one value lie together, so a filter on it reads little else.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str] = (), layout: str | None = None
+    ):
         super().__init__(spark, folder)
-        self.key = list(key)
+        self.key, self.layout = list(key), layout
         self._schema: T.StructType | None = None
 
-    def replace(self, rows: DataFrame, tag: str = "", **metrics: Column) -> Stored:
-        """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, tag, FULL, metrics)
+    def replace(
+        self,
+        rows: DataFrame,
+        tag: str = "",
+        check: Callable[[dict], None] | None = None,
+        **metrics: Column,
+    ) -> Stored:
+        """Make ``rows`` the whole table, and return them as read back.
+
+        ``check`` sees the metrics of the written rows. If it raises, the table stays as it was.
+        """
+        return self._write(rows, tag, FULL, metrics, check=check)
 
     def append(self, rows: DataFrame, tag: str = "", **metrics: Column) -> Stored:
         """Add ``rows`` to a table without a key, and return them as read back."""
         if self.key:
             raise InvalidInput(f"{self.folder} has a key; use upsert")
-        return self._write(rows, tag, APPENDED, metrics)
+        added = self._write(rows, tag, APPENDED, metrics)
+        self._compact(tag)
+        return added
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Replace the stored rows of every key that occurs in ``rows``, writing only the changes.
@@ -124,42 +154,80 @@ class Table(Output):
         if not self.key:
             raise InvalidInput(f"{self.folder} has no key; use append")
         self._write(rows, tag, CHANGED, {})
-        if sum(edition.kind == CHANGED for edition in self.editions()) >= MAX_CHANGED_EDITIONS:
-            self.replace(self.read(), tag)
+        self._compact(tag)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not affect the returned frame.
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned frame."""
+        Args:
+            where: A filter for the scans of all editions. With a key, it may use only columns in
+                which all versions of a row agree.
+        """
         editions = list(self.editions())
         if not editions:
             raise InvalidInput(f"no finished table in {self.folder}")
+        return self._merged(editions, where).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
+    def _merged(self, editions: list[Edition], where: Column | None = None) -> DataFrame:
+        """The newest version of each row in some editions, removals included."""
         if self._schema is None:
             self._schema = self.spark.read.parquet(editions[0].path).drop(DELETED).schema
+        schema = T.StructType([*self._schema, T.StructField(DELETED, T.BooleanType())])
+
+        def scan(*paths: str) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            return rows if where is None else rows.where(where)
+
         settled = [edition.path for edition in editions if edition.kind != CHANGED]
         changed = [edition.path for edition in editions if edition.kind == CHANGED]
         if not changed:
-            return self.spark.read.schema(self._schema).parquet(*settled)
+            return scan(*settled)
         if not self.key:
             raise InvalidInput(f"{self.folder} is changed by key; open it with that key")
 
-        changes = self._changes(changed)
+        aged = (scan(path).withColumn("_age", F.lit(age)) for age, path in enumerate(changed, 1))
+        changes = reduce(DataFrame.union, aged)
         newest = F.rank().over(Window.partitionBy(*self.key).orderBy("_age"))
         latest = changes if len(changed) == 1 else changes.withColumn("_age", newest)
-        rows = latest.where(f"_age = 1 AND {DELETED} IS NOT TRUE").drop("_age", DELETED)
+        rows = latest.where("_age = 1").drop("_age")
         if not settled:
             return rows
-        base = self.spark.read.schema(self._schema).parquet(*settled)
-        return rows.unionByName(base.join(changes, self.key, "left_anti"))
+        return rows.unionByName(scan(*settled).join(changes, self.key, "left_anti"))
 
-    def _changes(self, paths: list[str]) -> DataFrame:
-        schema = T.StructType([*self._schema, T.StructField(DELETED, T.BooleanType())])
-        frames = (
-            self.spark.read.schema(schema).parquet(path).withColumn("_age", F.lit(age))
-            for age, path in enumerate(paths, start=1)
-        )
-        return reduce(DataFrame.union, frames)
-
-    def _write(self, rows: DataFrame, tag: str, kind: str, metrics: dict[str, Column]) -> Stored:
-        watched, seen = measured(rows, **metrics)
-        path = self.publish(watched.write.parquet, tag, kind)
+    def _compact(self, tag: str) -> None:
+        """Fold the newest editions into one, and older ones only while they are not much larger.
+
+        So a row is rewritten a few times in its life, and not with every round of small changes.
+        """
+        editions = list(self.editions())
+        if sum(edition.kind != FULL for edition in editions) < MAX_CHANGED_EDITIONS:
+            return
+        sizes = [self._files.getContentSummary(self._path(e.path)).getLength() for e in editions]
+        count = max(2, len(editions) // 2)
+        while count < len(editions) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        if count >= len(editions):
+            self.replace(self.read(), tag)
+        else:
+            folded = editions[:count]
+            self._write(self._merged(folded), tag, folded[0].kind, {}, since=folded[-1].since)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        tag: str,
+        kind: str,
+        metrics: dict[str, Column],
+        since: int | None = None,
+        check: Callable[[dict], None] | None = None,
+    ) -> Stored:
+        watched, seen = measured(laid_out(rows, self.layout) if self.layout else rows, **metrics)
+
+        def write(path: str) -> None:
+            watched.write.parquet(path)
+            if check:
+                check(seen.get)
+
+        path = self.publish(write, tag, kind, since)
         self._schema = T.StructType([field for field in rows.schema if field.name != DELETED])
         return Stored(self.spark.read.schema(self._schema).parquet(path), seen.get)

@@ -18,6 +18,9 @@ _OPTIONAL = {
     "issue_vectors": ("vector_row", "issue_key", "summary"),
 }
 
+# The tables that jobs change by key.
+KEYS = {"issue_vectors": ("source_row",)}
+
 # The tables whose text costs far more to parse than to read, with their unique column.
 _COSTLY_ROWS = {"search_pages": "page_id", "raw_issues": "record_id"}
 
@@ -42,7 +45,7 @@ def conform(frame: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table and ``conform`` it."""
-    written = Table(spark, f"{data_dir}/{name}")
+    written = Table(spark, f"{data_dir}/{name}", KEYS.get(name, ()))
     stored = written.read() if written.current() else spark.read.parquet(table_path(data_dir, name))
     frame = conform(stored, name)
     cores = spark.sparkContext.defaultParallelism
