@@ -1,15 +1,14 @@
 """The live download, against a tracker that is a plain function. Nothing is sent anywhere."""
 
-import io
+import http.client
 import json
-import urllib.error
-import urllib.request
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support import rows_of
 from ticketloom.errors import DownloadFailed
-from ticketloom.plans.download import run_live_download
+from ticketloom.plans.download import latest_pulls, pull_changes, run_live_download
 from ticketloom.sinks.editions import Table
 from ticketloom.sources.tracker import HttpTransport
 
@@ -19,6 +18,8 @@ def tracker(request):
     search, start = json.loads(request["jql"]), request["startAt"]
     assert "customfield_11731" in request["fields"].split(",")
     if start == search.get("fails_at"):
+        if search["status"] is None:
+            raise TimeoutError("timed out")
         return search["status"], "<html>"
     stop = min(start + min(search["cap"], request["maxResults"]), search["held"])
     issues = [{"key": f"T-{number}"} for number in range(start, stop)]
@@ -52,30 +53,48 @@ def test_every_issue_comes_once_however_the_server_pages(spark, tmp_path):
     assert [offset for pull, offset in asked if pull == 2] == [0, 4, 5, 9, 10, 15]
 
 
-@pytest.mark.parametrize("status, message", [(503, "HTTP 503 at offset 10"), (200, "bad_body")])
+def test_a_second_download_is_recorded_beside_the_first(spark, tmp_path):
+    for held in (7, 8):
+        download(spark, tmp_path, {"held": held, "cap": 5, "total": held})
+    pages = Table(spark, tmp_path / "search_pages").read()
+    assert sorted(rows_of(pages.select("pull_id", "page_id"))) == [(0, 0), (0, 1), (1, 2), (1, 3)]
+    assert {row.pull_id for row in latest_pulls(pages).collect()} == {1}
+    assert [row[:4] for row in rows_of(pull_changes(spark, tmp_path))] == [(1, "T-7", 0, "added")]
+
+
+@pytest.mark.parametrize(
+    "status, message",
+    [(503, "HTTP 503 at offset 10"), (200, "bad_body"), (None, "timed out.* at offset 10")],
+)
 def test_a_bad_response_fails_the_run_and_lands_nothing(spark, tmp_path, status, message):
     with pytest.raises(DownloadFailed, match=message):
         download(spark, tmp_path, dict(held=23, cap=5, total=23, fails_at=10, status=status))
     assert not list(tmp_path.iterdir())
 
 
-def test_http_transport_reads_the_credential_only_when_sending(monkeypatch):
-    sent = []
+def test_http_transport_keeps_its_connection_and_reads_the_credential_late(monkeypatch):
+    sent, answers = [], iter([200, 401, ConnectionResetError(), 200])
+
+    def connect(host, timeout):
+        requests = []
+        sent.append(requests)
 
-    def answer(request, timeout):
-        sent.append(request)
-        if len(sent) > 1:
-            raise urllib.error.HTTPError(request.full_url, 401, "no", None, None)
-        response = io.BytesIO(b"{}")
-        response.status = 200
-        return response
+        def respond():
+            if isinstance(status := next(answers), Exception):
+                raise status
+            return SimpleNamespace(status=status, read=lambda: b"{}")
 
-    monkeypatch.setattr(urllib.request, "urlopen", answer)
+        return SimpleNamespace(
+            request=lambda *parts: requests.append((host, *parts)), getresponse=respond, close=list
+        )
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
     # The address and the credential are made up for the test.
-    monkeypatch.setenv("TRACKER_CREDENTIAL", "made-up")
     transport = HttpTransport("https://tracker.invalid/search", "TRACKER_CREDENTIAL")
+    monkeypatch.setenv("TRACKER_CREDENTIAL", "made-up")
     assert transport({"jql": "filter = 1", "startAt": 0}) == (200, "{}")
-    assert transport({})[0] == 401
-    assert sent[0].full_url == "https://tracker.invalid/search?jql=filter+%3D+1&startAt=0"
-    assert sent[0].unredirected_hdrs == {"Authorization": "made-up"}
-    assert "made-up" not in repr(transport)
+    assert [transport({})[0] for _ in range(2)] == [401, 200]
+    assert list(map(len, sent)) == [3, 1]
+    host, _, path, _, headers = sent[0][0]
+    assert (host, path) == ("tracker.invalid", "/search?jql=filter+%3D+1&startAt=0")
+    assert headers["Authorization"] == "made-up" and "made-up" not in repr(transport)

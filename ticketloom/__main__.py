@@ -18,7 +18,7 @@ from ticketloom.operators.clusters import THRESHOLD
 from ticketloom.operators.embedding import BATCH_SIZE
 from ticketloom.plans.catalog import all_queries
 from ticketloom.plans.common import JobResult
-from ticketloom.plans.download import run_live_download
+from ticketloom.plans.download import latest_pulls, run_live_download
 from ticketloom.plans.embed import run_embed_sheets
 from ticketloom.plans.ingest import run_ingest, run_strict_ingest
 from ticketloom.plans.workflow import run_sheet_report, run_workflow
@@ -37,7 +37,7 @@ _OPTIONS = {
     "credential-variable": {"help": "the executors' environment variable with the credential"},
     "credential-header": {"default": "Authorization", "help": "the header that carries it"},
     "connections": {"type": int, "default": 8, "help": "the most requests under way at once"},
-    "pages": {"required": True, "help": "Parquet search responses, as download writes them"},
+    "pages": {"required": True, "help": "Parquet responses; of download's, the latest pulls"},
     "allowlists": {"required": True, "help": "an allowlist file, or a folder or pattern of them"},
     "field": {"action": "append", "default": [], "metavar": "NAME=ID", "help": "another field id"},
     "strict": {"action": "store_true", "help": "use the strict rule, and write the rejects too"},
@@ -95,16 +95,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     if args.dimension:
         spark.conf.set(DIMENSION_SETTING, str(args.dimension))
     query = all_queries()[args.name]
-    writes = "output_dir" in inspect.signature(query).parameters
-    rows = query(spark, args.data, **({"output_dir": args.output} if writes else {}))
+    taken = inspect.signature(query).parameters
+    given = {"threshold": args.threshold, "encoder": args.encoder and _encoder(args)}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(options.keys() - taken.keys()):
+        raise InvalidInput(f"{args.name} takes no {' and no '.join(unknown)}")
+    if "output_dir" in taken:
+        options["output_dir"] = args.output
+    rows = query(spark, args.data, **options)
     table = Table(spark, f"{args.output}/results/{args.name}")
     result = table.replace(rows)
     return JobResult(result.frame, {"rows": result.rows}, {"result": table.current().path})
 
 
 def _ingest_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    pages = conform(spark.read.parquet(current_path(spark, args.pages)), "search_pages")
-    return pages, read_allowlist_files(spark, args.allowlists)
+    downloads = Table(spark, args.pages)
+    pages = latest_pulls(downloads.read()) if downloads.current() else spark.read.parquet(args.pages)
+    return conform(pages, "search_pages"), read_allowlist_files(spark, args.allowlists)
 
 
 def _field_ids(args: argparse.Namespace) -> FieldIds:
@@ -139,7 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_cluster, "sheets vectors threshold stop-on-faults single-file")
     add(_run, "pages allowlists field encoder dimension batch-size threshold single-file run-id")
     names = list(all_queries())
-    query = add(_query, "data dimension")
+    query = add(_query, "data encoder dimension threshold")
+    query.set_defaults(encoder=None, threshold=None)
     query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     return parser
 

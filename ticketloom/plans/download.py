@@ -9,7 +9,7 @@ from ticketloom.errors import DownloadFailed
 from ticketloom.operators.fields import TEXT_FIELDS, with_fields
 from ticketloom.operators.history import download_changes
 from ticketloom.plans.common import JobResult, finish, output_folder
-from ticketloom.runtime import concurrently
+from ticketloom.runtime import concurrently, lookup
 from ticketloom.schemas import FieldIds
 from ticketloom.sinks.editions import Table
 from ticketloom.sources.pages import Download, page_headers, pull_outcomes, replay, unpack
@@ -19,7 +19,7 @@ from ticketloom.sources.tracker import PAGE_SIZE, Transport, fetch_pages
 
 def run_download(pages: DataFrame, output_dir: str) -> JobResult:
     """Land the issues of all complete pulls in ``landed_issues``, and list the ``failed_pulls``."""
-    return _land(unpack(pages), output_dir)
+    return _land(unpack(pages, _as_json), output_dir)
 
 
 def run_live_download(
@@ -32,14 +32,21 @@ def run_live_download(
 ) -> JobResult:
     """Download saved searches and land their issues; see ``fetch_pages`` for the arguments.
 
-    The responses are kept in ``search_pages``, so that an ingest need not ask the tracker again.
+    The responses are added to ``search_pages``, so that an ingest need not ask the tracker again and
+    downloads can be compared. Their ``pull_id`` and ``page_id`` go on from those that are there.
     Nothing is written unless every search is complete.
     """
-    pages = fetch_pages(searches, transport, field_ids, page_size, connections)
-    download = unpack(pages)
+    recorded, first_page = Table(searches.sparkSession, f"{output_dir}/search_pages"), 0
+    if recorded.current():
+        last_pull, last_page = recorded.read().agg(F.max("pull_id"), F.max("page_id")).first()
+        lowest = searches.agg(F.min("pull_id")).first()[0] or 0
+        shift, first_page = max((last_pull or 0) + 1 - lowest, 0), (last_page or 0) + 1
+        searches = searches.withColumn("pull_id", F.col("pull_id") + shift)
+    pages = fetch_pages(searches, transport, field_ids, page_size, connections, first_page)
+    download = unpack(pages, _as_json)
     if failed := download.failed_pulls.first():
         raise DownloadFailed(f"a search could not be read to its end: {failed}")
-    Table(searches.sparkSession, f"{output_dir}/search_pages").replace(pages)
+    recorded.append(pages)
     return _land(download, output_dir)
 
 
@@ -57,21 +64,29 @@ def pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_changes(spark: SparkSession, data_dir: str, field_ids: FieldIds = FieldIds()) -> DataFrame:
     """The tickets added, removed or changed between successive downloads of a saved search."""
     pages = read_table(spark, data_dir, "search_pages")
-    download = unpack(pages)
+    download = unpack(pages, lambda issues: with_fields(issues, *TEXT_FIELDS, field_ids=field_ids))
     names = pages.groupBy("pull_id").agg(F.max_by("search_name", "page_id").alias("search_name"))
     complete = names.join(download.failed_pulls, "pull_id", "left_anti")
-    tickets = with_fields(download.issues, *TEXT_FIELDS, field_ids=field_ids)
-    return download_changes(complete, tickets)
+    return download_changes(complete, download.issues)
+
+
+def latest_pulls(pages: DataFrame) -> DataFrame:
+    """The responses of the last pull of each saved search."""
+    last = pages.groupBy("search_name").agg(F.max("pull_id").alias("pull_id"))
+    return pages.join(lookup(last.select("pull_id")), "pull_id", "left_semi")
+
+
+def _as_json(issues: DataFrame) -> DataFrame:
+    as_json = F.when(~F.is_variant_null("fields"), F.to_json("fields"))
+    return issues.withColumn("fields_json", as_json).drop("fields")
 
 
 def _land(download: Download, output_dir: str) -> JobResult:
     spark = download.issues.sparkSession
-    as_json = F.when(~F.is_variant_null("fields"), F.to_json("fields"))
-    issues = download.issues.withColumn("fields_json", as_json).drop("fields")
     table = Table(spark, f"{output_dir}/landed_issues")
     landed, failed = concurrently(
         spark,
-        lambda: table.replace(issues),
+        lambda: table.replace(download.issues),
         lambda: Table(spark, f"{output_dir}/failed_pulls").replace(download.failed_pulls),
     )
     counts = {"downloaded": landed.rows, "failed_pulls": failed.rows}

@@ -12,13 +12,13 @@ from ticketloom.functions.text import or_empty
 from ticketloom.operators.allowlist import Allowlist, load_allowlist
 from ticketloom.operators.fields import TEXT_FIELDS, with_fields
 from ticketloom.operators.matching import kept_issues, with_strict_verdict
-from ticketloom.ordering import number_rows
+from ticketloom.ordering import number_and_count
 from ticketloom.plans.common import JobResult, finish, ingest_inputs, output_folder
 from ticketloom.runtime import concurrently, materialize
 from ticketloom.schemas import ISSUE_HEADERS, FieldIds
 from ticketloom.sinks.editions import Table
 from ticketloom.sinks.text import write_csv
-from ticketloom.sources.pages import Download, unpack
+from ticketloom.sources.pages import unpack
 
 STRICT_HEADERS = {name: header for name, header in ISSUE_HEADERS.items() if name != "tpv"}
 
@@ -33,10 +33,10 @@ def run_ingest(
     single_file: bool = False,
 ) -> JobResult:
     """Write the issues that the default rule keeps to ``issues_csv``, numbered as they arrived."""
-    allowlist, download, counts = _inputs(pages, allowlist_files, output_dir)
-    tickets = with_fields(download.issues, *TEXT_FIELDS, "vins", field_ids=field_ids)
-    kept = materialize(kept_issues(tickets, allowlist, _ARRIVAL))
-    rows = number_rows(kept.frame, _ARRIVAL, "source_row").select("source_row", *kept.frame.columns)
+    allowlist, tickets, counts = _inputs(pages, allowlist_files, output_dir, "vins", field_ids)
+    issues = kept_issues(tickets, allowlist, _ARRIVAL)
+    kept = number_and_count(issues, _ARRIVAL, "source_row")
+    rows = kept.frame.select("source_row", *issues.columns)
     folder = f"{output_dir}/issues_csv"
     path = write_csv(rows, folder, ISSUE_HEADERS, ["source_row"], single_file, already_sorted=True)
     return finish("ingest", rows, counts | {"kept": kept.rows}, issues_csv=path)
@@ -50,8 +50,7 @@ def run_strict_ingest(
     single_file: bool = False,
 ) -> JobResult:
     """Write the issues that the strict rule keeps to ``kept_csv``, the rest to ``rejected_csv``."""
-    allowlist, download, counts = _inputs(pages, allowlist_files, output_dir)
-    tickets = with_fields(download.issues, *TEXT_FIELDS, "whole_vin", field_ids=field_ids)
+    allowlist, tickets, counts = _inputs(pages, allowlist_files, output_dir, "whole_vin", field_ids)
     judged = with_strict_verdict(tickets, allowlist).withColumnRenamed("whole_vin", "vin")
     texts = (or_empty(name).alias(name) for name in STRICT_HEADERS)
     rows = materialize(judged.select(*_ARRIVAL, "kept", *texts), kept=F.count_if("kept"))
@@ -92,11 +91,16 @@ def ingest_strict(
 
 
 def _inputs(
-    pages: DataFrame, allowlist_files: DataFrame, output_dir: str
-) -> tuple[Allowlist, Download, dict[str, int]]:
+    pages: DataFrame, allowlist_files: DataFrame, output_dir: str, vin: str, field_ids: FieldIds
+) -> tuple[Allowlist, DataFrame, dict[str, int]]:
+    """The allowlist, the downloaded tickets with their text fields and ``vin``, and the counts."""
+
+    def read_fields(issues: DataFrame) -> DataFrame:
+        return with_fields(issues, *TEXT_FIELDS, vin, field_ids=field_ids)
+
     spark = pages.sparkSession
     allowlist, download = concurrently(
-        spark, lambda: load_allowlist(allowlist_files), lambda: unpack(pages)
+        spark, lambda: load_allowlist(allowlist_files), lambda: unpack(pages, read_fields)
     )
     _, failed = concurrently(
         spark,
@@ -104,4 +108,4 @@ def _inputs(
         lambda: Table(spark, f"{output_dir}/failed_pulls").replace(download.failed_pulls),
     )
     counts = {"failed_pulls": failed.rows, "downloaded": download.issue_count}
-    return allowlist, download, allowlist.counts | counts
+    return allowlist, download.issues, allowlist.counts | counts

@@ -2,13 +2,12 @@
 
 A download, or *pull*, reads the page at offset 0 and goes on by the number of issues it received,
 until a page is empty or the stated total is reached. The record may also hold retries and stray
-pages, so each pull is replayed over the small page headers, and only the pages on its path are
-unpacked.
+pages, so each pull is replayed over the small page headers, and only the issues on its path count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,19 +17,21 @@ from pyspark.sql import functions as F
 from ticketloom.errors import require_columns
 from ticketloom.functions.variants import integer_value, with_json_object
 from ticketloom.ordering import group_size_bound
-from ticketloom.runtime import Limits, materialize
+from ticketloom.runtime import Limits, materialize, spill
 
 # The parts of a response that are read. To count issues, any cheap element type will do.
 HEADER_SCHEMA = "struct<total: variant, issues: array<boolean>>"
-ISSUES_SCHEMA = "struct<issues: array<struct<key: string, fields: variant>>>"
+ISSUES_SCHEMA = "struct<total: variant, issues: array<struct<key: string, fields: variant>>>"
+
+_HEADER = ("pull_id", "start_at", "page_id", "issues", "state")
 
 
 @dataclass(frozen=True)
 class Download:
     """The state of every pull, and the issues of those that are complete.
 
-    ``issues`` has ``pull_id``, ``issue_offset``, ``page_id``, ``issue_key`` and ``fields``, a
-    variant.
+    ``issues`` has ``pull_id``, ``issue_offset``, ``page_id``, ``issue_key`` and what was made of
+    the fields.
     """
 
     pulls: DataFrame
@@ -45,19 +46,7 @@ class Download:
 
 def page_headers(pages: DataFrame) -> DataFrame:
     """Reduce each response to its number of ``issues`` and the ``state`` it leaves its pull in."""
-    require_columns(pages, "the responses", "pull_id", "page_id", "start_at", "http_status", "body")
-    parsed = with_json_object(pages, "json", "if(http_status < 400, body, NULL)", HEADER_SCHEMA)
-    state = """
-        CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
-             WHEN json IS NULL THEN 'bad_body'
-             WHEN issues = 0 OR start_at + issues >= total THEN 'complete'
-             ELSE 'more' END"""
-    extent = {
-        "issues": F.expr("coalesce(array_size(json.issues), 0L)"),
-        "total": F.expr(integer_value("json.total")),
-    }
-    page = ("pull_id", "start_at", "page_id")
-    return parsed.withColumns(extent).selectExpr(*page, "issues", f"{state} AS state")
+    return _parsed(pages, HEADER_SCHEMA).select(*_HEADER)
 
 
 def replay(headers: DataFrame) -> DataFrame:
@@ -84,28 +73,46 @@ def pull_outcomes(steps: DataFrame) -> DataFrame:
     )
 
 
-def unpack(pages: DataFrame) -> Download:
-    """Replay all pulls and list the issues of the complete ones. Repeated keys stay."""
-    steps = materialize(replay(page_headers(pages))).frame
+def unpack(pages: DataFrame, read_fields: Callable[[DataFrame], DataFrame]) -> Download:
+    """Replay all pulls and list the issues of the complete ones. Repeated keys stay.
+
+    Each body is parsed once. The issues are stored with the headers of their pages, as Parquet, so
+    the replay reads only the few header columns.
+
+    Args:
+        read_fields: Turns the variant column ``fields`` into the wanted columns, row by row.
+    """
+    elements = F.posexplode_outer("json.issues").alias("place", "issue")
+    listed = _parsed(pages, ISSUES_SCHEMA).select(*_HEADER, elements)
+    listed = listed.selectExpr(*_HEADER, "place", "issue.key AS issue_key", "issue.fields")
+    stored = spill(read_fields(listed)).frame
+
+    steps = materialize(replay(stored.where("place IS NULL OR place = 0").select(*_HEADER))).frame
     complete = steps.where("on_path AND state = 'complete'")
     used = steps.where("on_path AND issues > 0").join(complete, "pull_id", "left_semi")
     used = materialize(used.select("pull_id", "page_id", "issues"), issues=F.sum("issues"))
-    bodies = pages.join(used.lookup(), ["pull_id", "page_id"], "left_semi")
-    elements = F.posexplode("json.issues").alias("place", "issue")
-    issues = (
-        with_json_object(bodies, "json", "body", ISSUES_SCHEMA)
-        .select("pull_id", "page_id", "start_at", elements)
-        .selectExpr(
-            "pull_id",
-            "start_at + place AS issue_offset",
-            "page_id",
-            "issue.key AS issue_key",
-            "issue.fields AS fields",
-        )
+    own = [name for name in stored.columns if name not in (*_HEADER, "place")]
+    issues = stored.join(used.lookup(), ["pull_id", "page_id"], "left_semi").select(
+        "pull_id", F.expr("start_at + place AS issue_offset"), "page_id", *own
     )
     return Download(pull_outcomes(steps), issues, used.metrics["issues"] or 0)
 
 
+def _parsed(pages: DataFrame, schema: str) -> DataFrame:
+    require_columns(pages, "the responses", "pull_id", "page_id", "start_at", "http_status", "body")
+    parsed = with_json_object(pages, "json", "if(http_status < 400, body, NULL)", schema)
+    state = """
+        CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
+             WHEN json IS NULL THEN 'bad_body'
+             WHEN issues = 0 OR start_at + issues >= total THEN 'complete'
+             ELSE 'more' END"""
+    extent = {
+        "issues": F.expr("coalesce(array_size(json.issues), 0L)"),
+        "total": F.expr(integer_value("json.total")),
+    }
+    return parsed.withColumns(extent).withColumn("state", F.expr(state))
+
+
 def _follow(steps: DataFrame) -> DataFrame:
     """Mark the steps that are reached from each ``origin``. Offsets only rise, so one pass does."""
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import http.client
 import json
 import os
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -19,44 +18,56 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ticketloom.errors import DownloadFailed, require_columns
-from ticketloom.runtime import materialize
+from ticketloom.ordering import number_rows
+from ticketloom.runtime import lookup, materialize
 from ticketloom.schemas import SCHEMAS, FieldIds
 
 PAGE_SIZE = 1000
 
-# Takes the parameters of one search request and returns the HTTP status and the body.
+# Takes the parameters of one search request and returns the HTTP status and the body. It raises
+# OSError or HTTPException if no whole response comes.
 Transport = Callable[[Mapping[str, object]], tuple[int, str]]
 
 # Each wave of requests reaches this many times as far as all the waves before it.
 _WAVE_GROWTH = 4
 
-_FETCHED = f"{SCHEMAS['search_pages']}, query string, resume_at bigint, total bigint"
+_FETCHED = f"{SCHEMAS['search_pages']}, query string, resume_at bigint, total bigint, error string"
 
 
-@dataclass(frozen=True)
+@dataclass
 class HttpTransport:
-    """Sends search requests to a tracker's search endpoint.
+    """Sends search requests to a tracker's search endpoint, over one connection per task.
 
     The credential is read on the executors from the environment variable that the caller names, so
-    it never appears in a plan or a log. It is not passed on if the tracker redirects.
+    it never appears in a plan or a log. Redirects are not followed, so it goes to no other host.
     """
 
     url: str
     credential_variable: str | None = None
     credential_header: str = "Authorization"
     timeout_seconds: float = 120
+    _connection: http.client.HTTPConnection | None = field(default=None, init=False, repr=False)
 
     def __call__(self, parameters: Mapping[str, object]) -> tuple[int, str]:
-        address = f"{self.url}?{urllib.parse.urlencode(parameters)}"
-        request = urllib.request.Request(address, headers={"Accept": "application/json"})
+        if self._connection is not None:
+            try:
+                return self._get(parameters)
+            except ConnectionError:
+                # The server may close an idle connection at any time, which is no failure.
+                self._connection.close()
+        address = urllib.parse.urlsplit(self.url)
+        kind = http.client.HTTPConnection if address.scheme == "http" else http.client.HTTPSConnection
+        self._connection = kind(address.netloc, timeout=self.timeout_seconds)
+        return self._get(parameters)
+
+    def _get(self, parameters: Mapping[str, object]) -> tuple[int, str]:
+        headers = {"Accept": "application/json"}
         if self.credential_variable:
-            credential = os.environ[self.credential_variable]
-            request.add_unredirected_header(self.credential_header, credential)
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                return response.status, response.read().decode()
-        except urllib.error.HTTPError as error:
-            return error.code, ""
+            headers[self.credential_header] = os.environ[self.credential_variable]
+        path = urllib.parse.urlsplit(self.url).path
+        self._connection.request("GET", f"{path}?{urllib.parse.urlencode(parameters)}", None, headers)
+        response = self._connection.getresponse()
+        return response.status, response.read().decode(errors="replace")
 
 
 def fetch_pages(
@@ -65,16 +76,21 @@ def fetch_pages(
     field_ids: FieldIds = FieldIds(),
     page_size: int = PAGE_SIZE,
     connections: int = 8,
+    first_page_id: int = 0,
 ) -> DataFrame:
     """Download searches and return the responses, stored, in the form of ``search_pages``.
 
     Offsets are cut into ranges of one page, which are fetched side by side; where the server sends
     short pages, a range asks again until it is full. The ranges go out in growing waves until each
-    search has shown its end, so a missing or wrong total does no harm. An HTTP error fails the run.
+    search has shown its end, so a missing or wrong total does no harm.
 
     Args:
         searches: ``pull_id``, ``search_name`` and the ``query`` that is passed to the tracker.
         connections: The most requests that are under way at once.
+        first_page_id: Where the numbers of the pages start. They rise by pull and offset.
+
+    Raises:
+        DownloadFailed: On an HTTP error, a redirect, a timeout or a lost connection.
     """
     require_columns(searches, "the searches", "pull_id", "search_name", "query")
     schema = T.StructType.fromDDL(_FETCHED)
@@ -86,23 +102,23 @@ def fetch_pages(
             for page in _pages_of(wanted, lambda asked: transport(asked | fixed), page_size):
                 yield pa.RecordBatch.from_pylist([page], arrow_schema)
                 # Failing the task would have Spark send all its requests again, several times.
-                if page["http_status"] >= 400:
+                if page["error"]:
                     return
 
     search = ["pull_id", "search_name", "query"]
-    error = "format_string('HTTP %d at offset %d of %s', http_status, start_at, search_name)"
+    error = "error || format_string(' at offset %d of %s', start_at, search_name)"
     ranges, waves = searches.selectExpr(*search, "0L AS start_at", "true AS is_last"), []
     while True:
         wave = materialize(
             ranges.repartition(connections).mapInArrow(download, schema),
-            error=F.expr(f"min(if(http_status >= 400, {error}, NULL))"),
+            error=F.expr(f"min({error})"),
             unfinished=F.count("resume_at"),
         )
         if wave.metrics["error"]:
             raise DownloadFailed(wave.metrics["error"])
-        waves.append(wave.frame.drop("query", "resume_at", "total"))
+        waves.append(wave.frame.drop("query", "resume_at", "total", "error"))
         if not wave.metrics["unfinished"]:
-            return reduce(DataFrame.union, waves)
+            return _with_page_ids(reduce(DataFrame.union, waves), first_page_id)
         ranges = (
             wave.frame.where("resume_at IS NOT NULL")
             .withColumn("last", F.least("total", _WAVE_GROWTH * F.col("resume_at")) - 1)
@@ -111,13 +127,23 @@ def fetch_pages(
         )
 
 
+def _with_page_ids(pages: DataFrame, first: int) -> DataFrame:
+    place = ["pull_id", "start_at"]
+    ids = lookup(number_rows(pages.select(*place), place, "page_id", first))
+    return pages.drop("page_id").join(ids, place).select(*pages.columns)
+
+
 def _pages_of(wanted: dict, send: Transport, page_size: int) -> Iterator[dict]:
     """The responses that fill one range. A wave's last one says where to go on, if anywhere."""
     offset, stop, finished = wanted["start_at"], wanted["start_at"] + page_size, False
     while offset < stop and not finished:
         asked = {"jql": wanted["query"], "startAt": offset, "maxResults": stop - offset}
-        status, body = send(asked)
-        page = {"page_id": offset, "start_at": offset, "http_status": status, "body": body}
+        try:
+            status, body = send(asked)
+            error = f"HTTP {status}" if status >= 300 else None
+        except (OSError, http.client.HTTPException) as failure:
+            status, body, error = None, "", repr(failure)
+        page = {"start_at": offset, "http_status": status, "body": body, "error": error}
         received, page["total"] = _extent(body)
         offset += received
         finished = not received or (page["total"] is not None and offset >= page["total"])
