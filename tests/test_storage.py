@@ -1,5 +1,7 @@
 """Editions, ordered text files, sheets, and the ordering helpers behind them."""
 
+import csv
+import io
 import random
 from pathlib import Path
 
@@ -36,6 +38,23 @@ def test_upserts_replace_and_delete_by_key_and_are_folded_in(spark, tmp_path, mo
     assert [(edition.kind, edition.tag) for edition in table.editions()] == [("full", "t")]
 
 
+@pytest.mark.parametrize("key", [["id"], []])
+def test_small_writes_are_folded_without_rewriting_a_large_table(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(editions, "MAX_CHANGED_EDITIONS", 3)
+    table = Table(spark, tmp_path, key)
+    table.replace(spark.range(50_000).select("id", F.xxhash64("id").alias("value")))
+    for number in range(5):
+        row = spark.createDataFrame([(number, 0)], "id long, value long")
+        if key:
+            table.upsert(row.withColumn(DELETED, F.lit(number == 0)))
+        else:
+            table.append(row)
+    kind = "changed" if key else "appended"
+    assert (tmp_path / "_CURRENT").read_text() == f"edition-000008 {kind}\nedition-000001 full\n"
+    rows = Table(spark, tmp_path, key).read().selectExpr("count(*)", "count_if(value = 0)").first()
+    assert tuple(rows) == ((49_999, 4) if key else (50_005, 5))
+
+
 def test_a_write_that_stops_midway_leaves_the_earlier_table(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     table = Table(spark, tmp_path, ["id"])
@@ -88,10 +107,22 @@ def test_a_folder_of_files_includes_the_empty_ones(spark, tmp_path):
 
 
 def test_large_sheets_read_the_same_when_spread(spark, awkward):
-    rows = sheet_rows(read_table(spark, awkward.folder, "issue_csv_files"), large_file_bytes=1000)
+    rows = sheet_rows(read_table(spark, awkward.folder, "issue_csv_files"), piece_length=1000)
     assert_same_rows(rows_of(rows.where("source_row >= 0")), awkward.read_issue_csv())
 
 
+@pytest.mark.parametrize("piece_length", [1, 17, 10**6])
+def test_a_sheet_reads_the_same_wherever_it_is_cut(spark, piece_length):
+    draw = random.Random(1)
+    fields = ["a", '5" pipe', "", '"x\ny"', '"\n\n"""', '"a,""\r\n"",b\nc"', '""', "é"]
+    lines = ["Key,Summary", *(",".join(draw.choices(fields, k=2)) for _ in range(200))]
+    text = "\n" * 20 + "".join(line + draw.choice(["\n", "\r\n", "\n\n"]) for line in lines)
+    files = spark.createDataFrame([(1, text), (2, "\n" * 40)], "file_id long, file_text string")
+    found = sorted(row[:4] for row in rows_of(sheet_rows(files, piece_length=piece_length)))
+    records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+    assert found == [(1, n, *record) for n, record in enumerate(records, -1)] + [(2, -1, None, None)]
+
+
 def test_long_fields_and_missing_value_words(spark):
     long = 'a "b",\n' * 40_000
     text = 'Summary,Key\n"' + long.replace('"', '""') + '",NA\nNone,05'

@@ -2,31 +2,36 @@
 
 Spark's CSV reader gives all files of a folder one column order and no record numbers, so sheets
 are read as whole texts and split with Spark's string functions. No type is ever inferred.
+
+A large text is first cut into pieces at line feeds, and the pieces are spread over many tasks. A line
+feed may lie inside quotes, so each piece reports how it would end from either start, inside quotes or
+not. That settles where records really begin, and the pieces are then read side by side.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import drop_byte_order_mark, is_blank, or_empty
-from ticketloom.ordering import number_rows
-from ticketloom.runtime import spread
+from ticketloom.ordering import look_back, number_rows
+from ticketloom.runtime import lookup, spill, spread
 from ticketloom.schemas import ISSUE_HEADERS
 
 NEEDED_TO_CLUSTER = ("issue_key", "program", "summary")
 
-# The records of a file with more bytes than this are spread over many tasks.
-LARGE_FILE_BYTES = 2**20
+# A file is cut at the first line feed after every so many characters.
+PIECE_LENGTH = 2**20
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_MAX_RECORDS_PER_FILE = 2**32
+# Matches a text that starts outside quotes and ends outside them.
+_CLOSED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+(?:[,\n]|\z))*+\z'
 
 
 def csv_records(text: Column | str) -> Column:
     """The records of a CSV text, header first, without line ends and empty lines."""
-    return F.regexp_extract_all(drop_byte_order_mark(text), F.lit(_RECORD), 0)
+    return _records(drop_byte_order_mark(text))
 
 
 def csv_fields(record: Column) -> Column:
@@ -42,25 +47,25 @@ def csv_fields(record: Column) -> Column:
 
 
 def sheet_rows(
-    files: DataFrame, na_values: Sequence[str] = (), large_file_bytes: int = LARGE_FILE_BYTES
+    files: DataFrame, na_values: Sequence[str] = (), piece_length: int = PIECE_LENGTH
 ) -> DataFrame:
     """The records of ``read_sheets``, plus a row with ``source_row`` -1 for each file's header.
 
-    In that row, as in all others, a column is null exactly if the file lacks it.
+    In that row, as in all others, a column is null exactly if the file lacks it. The files are
+    scanned once.
     """
-
-    def records_of(some: DataFrame) -> DataFrame:
-        headers = ", ".join(f"int(array_position(header, '{h}'))" for h in ISSUE_HEADERS.values())
-        return (
-            some.select("file_id", csv_records("file_text").alias("records"))
-            .withColumn("header", csv_fields(F.get("records", 0)))
-            .selectExpr("file_id", f"array({headers}) AS places", "records")
-            .select("file_id", "places", F.posexplode_outer("records").alias("number", "record"))
-        )
-
-    is_large = F.octet_length("file_text") > large_file_bytes
-    of_large = spread(records_of(files.where(is_large)), "file_id", "number")
-    records = records_of(files.where(~is_large)).union(of_large)
+    text = or_empty(drop_byte_order_mark("file_text"))
+    cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{piece_length}}}+[^\n]*+\n?"), 0)
+    is_cut = (F.length("file_text") > piece_length).eqNullSafe(True)
+    listed = F.posexplode(F.when(is_cut, cut).otherwise(F.array(text))).alias("piece", "text")
+    pieces = spill(files.select("file_id", is_cut.alias("is_cut"), listed), cut=F.count_if("is_cut"))
+
+    whole = pieces.frame.where("NOT is_cut").select("file_id", _records("text").alias("records"))
+    runs = whole.select("file_id", _places().alias("places"), F.lit(0).alias("first"), "records")
+    if pieces.metrics["cut"]:
+        runs = runs.unionByName(_runs_of(pieces.frame.where("is_cut"), pieces.metrics["cut"]))
+    numbered = F.posexplode_outer("records").alias("number", "record")
+    records = runs.select("file_id", "places", "first", numbered)
 
     def value(index: int) -> Column:
         place = F.col("places")[index]
@@ -71,7 +76,7 @@ def sheet_rows(
 
     return records.withColumn("fields", csv_fields(F.col("record"))).select(
         "file_id",
-        F.expr("coalesce(number, 0) - 1L").alias("source_row"),
+        F.expr("first + coalesce(number, 0) - 1L").alias("source_row"),
         *(value(index).alias(name) for index, name in enumerate(ISSUE_HEADERS)),
     )
 
@@ -106,12 +111,16 @@ def check_sheets(rows: DataFrame) -> DataFrame:
     )
 
 
-def as_one_sheet(rows: DataFrame) -> DataFrame:
-    """Fold ``file_id`` into ``source_row``, which is then unique and ordered across files."""
-    if "file_id" not in rows.columns:
-        return rows
-    row_id = F.col("file_id") * _MAX_RECORDS_PER_FILE + F.col("source_row")
-    return rows.withColumn("source_row", row_id).drop("file_id")
+def as_one_sheet(sheets: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Fold ``file_id`` into the ``source_row`` of each table, which then runs on from file to file.
+
+    It is null for a row that points to none of the ``records`` of the ``sheets``.
+    """
+    sizes = sheets.select("file_id", "records")
+    firsts = lookup(look_back(sizes, [], ["file_id"], sums={"first": F.col("records")}))
+    row = F.expr("if(source_row BETWEEN 0 AND records - 1, first + source_row, NULL)")
+    joined = (table.join(firsts, "file_id", "left") for table in tables)
+    return [table.withColumn("source_row", row).drop(*firsts.columns) for table in joined]
 
 
 def read_written_records(spark: SparkSession, path: str) -> DataFrame:
@@ -121,3 +130,48 @@ def read_written_records(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = number_rows(records.where("place > 0"), ["file_name", "place"], "record_no")
     return numbered.select("record_no", "csv_record")
+
+
+def _records(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def _places() -> Column:
+    """Where each of the ``ISSUE_HEADERS`` stands in the first of the ``records``, from 1, or 0."""
+
+    def places(header: Column) -> Column:
+        return F.array(*(F.array_position(header, name) for name in ISSUE_HEADERS.values()))
+
+    return F.transform(F.array(csv_fields(F.get("records", 0))), places)[0].cast("array<int>")
+
+
+def _runs_of(pieces: DataFrame, count: int) -> DataFrame:
+    """Rejoin the pieces that a quoted field spans, and number the ``first`` of each run's records."""
+    ends_open = {
+        "from_outside": ~F.col("text").rlike(_CLOSED),
+        "from_inside": ~F.concat(F.lit('"'), "text").rlike(_CLOSED),
+    }
+    pieces = spill(spread(pieces, "file_id", "piece").withColumns(ends_open)).frame
+    # A run goes by its first piece, and takes in the next piece as long as it ends inside quotes.
+    walk = """aggregate(
+        sort_array(collect_list(struct(piece, from_outside, from_inside))),
+        array(0),
+        (runs, own) -> array_append(runs, if(
+            if(runs[own.piece] = own.piece, own.from_outside, own.from_inside),
+            runs[own.piece], own.piece + 1)))"""
+    walked = pieces.groupBy("file_id").agg(F.expr(walk).alias("runs"))
+    run_of = lookup(walked.select("file_id", F.posexplode("runs").alias("piece", "run")))
+    text = F.expr("array_join(sort_array(collect_list(struct(piece, text))).text, '')")
+    runs = spill(
+        spread(pieces.join(run_of, ["file_id", "piece"]), "file_id", "run")
+        .groupBy("file_id", "run")
+        .agg(_records(text).alias("records"))
+        .withColumn("size", F.size("records"))
+    ).frame
+    sizes = runs.select("file_id", "run", "size", _places().alias("places"))
+    firsts = look_back(sizes, ["file_id"], ["run"], sums={"first": F.col("size")}, max_rows=count)
+    places = F.min_by("places", F.when(F.col("size") > 0, F.col("run"))).over(Window.partitionBy("file_id"))
+    known = lookup(firsts.select("file_id", "run", places.alias("places"), "first"))
+    # A file without records keeps one run, which gives its header row.
+    needed = runs.join(known, ["file_id", "run"]).where("size > 0 OR (run = 0 AND places IS NULL)")
+    return needed.select("file_id", "places", "first", "records")

@@ -1,6 +1,6 @@
 """Folders of text files as tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.ordering import number_rows
@@ -17,8 +17,10 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("file_text"),
     )
-    listing = list(enumerate(sorted(texts.inputFiles()), start=1))
-    names = spark.createDataFrame(listing, "file_id bigint, file_name string")
+    # An empty file gives no row, so the names come from Spark's own listing, which stays in the JVM.
+    listing = Column(spark._jvm.functions.lit(texts._jdf.inputFiles()))
+    names = spark.range(1, numPartitions=1).select(F.posexplode(F.sort_array(listing)))
+    names = names.selectExpr("pos + 1L AS file_id", "col AS file_name")
     return names.join(texts, "file_name", "left").fillna({"file_text": ""})
 
 
