@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date, timedelta
+from fractions import Fraction
 from functools import cached_property
 from itertools import combinations
 
@@ -218,7 +219,8 @@ class Expected(Tickets):
         for r in (row for row in self.aligned if row.id in links):
             yield r.id, r.key, r.program, group[r.id], sizes[group[r.id]], links[r.id]
 
-    def cluster_by_wording(self):
+    @cached_property
+    def by_wording(self):
         def wording(rows):
             counts = [Counter(words(row.summary)) for row in rows]
             vocabulary = sorted(set().union(*counts))
@@ -229,7 +231,26 @@ class Expected(Tickets):
             for r in self.issues
             if strip(r.issue_key) and words(r.summary)
         ]
-        return self._labels(shared_only(clusters_of(rows, 0.85, wording)))
+        return clusters_of(rows, 0.85, wording)
+
+    def cluster_by_wording(self):
+        return self._labels(shared_only(self.by_wording))
+
+    def cluster_agreement(self):
+        a, b = (
+            {row.id: cluster for cluster, rows in clusters.items() for row in rows}
+            for clusters in (self.defects, self.by_wording)
+        )
+        for name, rows in self.by_program.items():
+            ids = [row.id for row in rows if row.id in b]
+            pairs = list(combinations(ids, 2))
+            in_a, in_b = ({(i, j) for i, j in pairs if label[i] == label[j]} for label in (a, b))
+            unchanged = len(set(ids) - {end for pair in in_a ^ in_b for end in pair})
+            chance = Fraction(len(in_a) * len(in_b), len(pairs) or 1)
+            room = Fraction(len(in_a) + len(in_b), 2) - chance
+            index = float((len(in_a & in_b) - chance) / room) if room else 1.0
+            if ids:
+                yield name, len(ids), len(in_a), len(in_b), len(in_a & in_b), unchanged, index
 
     def cluster_embeddings(self):
         rows = [r | {"id": r.vec_id, "program": r.label} for r in self.table("embeddings")]
@@ -407,6 +428,22 @@ class Expected(Tickets):
             passes = bool(programs == 1 and lowest + 1e-6 >= 0.85)
             yield master, rows[0].key, len(rows), programs, lowest, passes
 
+    def apply_reviews(self):
+        verdicts = [(a.id, b.id, true) for a, b, true, _ in self.judged if a.program == b.program]
+        start = linkage.components([r.id for r in self.aligned], [v for v in verdicts if v[2]])
+
+        def heeding(rows):
+            similarity, place = scores(rows), {row.id: n for n, row in enumerate(rows)}
+            for a, b in (v[:2] for v in verdicts if v[0] in place and not v[2]):
+                similarity[place[a], place[b]] = similarity[place[b], place[a]] = -1
+            group = np.array([start[row.id] for row in rows])
+            return np.where(group[:, None] == group, 2, similarity)
+
+        for cluster, rows in clusters_of(self.aligned, 0.85, heeding).items():
+            ids = {row.id for row in rows}
+            conflicts = sum(a in ids and b in ids and not true for a, b, true in verdicts)
+            yield from ((r.id, r.key, r.program, cluster, len(rows), conflicts) for r in rows)
+
     def cluster_disagreements(self):
         label = {row.id: cluster for cluster, rows in self.defects.items() for row in rows}
         for a, b, verdict, score in self.judged:

@@ -296,6 +296,23 @@ class Tickets:
                 until = runs[number][0].fetched_at if number < len(runs) else None
                 yield key, number, run[0].status, run[0].fetched_at, until, len(run)
 
+    def open_backlog(self):
+        where, entered_on, before = {}, {}, {}
+        fetches = [(key, t) for key, own in self.fetches_by_key.items() for t in own]
+        for today, news in sorted(grouped(fetches, lambda f: f[1].fetched_at.date()).items()):
+            for key, t in news:
+                is_open = t.status not in ("Resolved", "Closed", "Rejected")
+                where[key] = program(t.program) if is_open else None
+            now = {name: set(keys) for name, keys in grouped(where, where.get).items() if name}
+            for name in {*before, *now}:
+                old, new = before.get(name, set()), now.get(name, set())
+                entered_on |= dict.fromkeys(new - old, today)
+                ages = [(today - entered_on[key]).days for key in new]
+                if old != new:
+                    mean = sum(ages) / len(ages) if ages else None
+                    yield name, today, len(new - old), len(old - new), len(new), mean
+            before = now
+
     def upsert_issues(self):
         for key in {*self.current_issues, *self.fetches_by_key}:
             row = self.current_issues.get(key)

@@ -1,46 +1,44 @@
-"""Blockings keep the pairs that they promise, and are used only where they save work."""
+"""Blockings keep the pairs that they promise, and each pair once."""
 
 import numpy as np
 
 from tests.brute_force import linkage
-from tests.brute_force.values import grouped
-from ticketloom.similarity.blocking import random_cells, rare_words
-from ticketloom.similarity.pairs import blocked_tiles
-from ticketloom.similarity.tiles import crowded_groups
+from tests.support import rows_of
+from ticketloom.similarity.blocking import RANDOM_CELLS, RARE_WORDS
+from ticketloom.similarity.pairs import pairs_above
 
 
-def tiling_of(spark, limits, features, kind, blocking):
+def items_of(spark, features, kind):
     rows = [(number, "g", list(values)) for number, values in enumerate(features)]
-    items = spark.createDataFrame(rows, f"id bigint, g string, features array<{kind}>").checkpoint()
-    with limits(task_rows=len(rows) // 2):
-        return blocked_tiles(items, ["g"], crowded_groups(items, ["g"]), 0.85, blocking)
+    return spark.createDataFrame(rows, f"id bigint, g string, features array<{kind}>").checkpoint()
 
 
-def blocks_of(tiling):
-    rows = tiling.rows.select("id", "block").collect()
-    return {i: {row.block for row in own} for i, own in grouped(rows, lambda row: row.id).items()}
+def blocks_of(items, blocking):
+    blocked = blocking.assign(items, ["g"], 0.85).select("id", "blocks")
+    return {row: set(blocks) for row, blocks in rows_of(blocked)}
 
 
-def test_random_cells_keep_pairs_right_at_the_threshold_and_part_most_others(spark, limits):
+def test_random_cells_keep_pairs_right_at_the_threshold_and_part_most_others(spark):
     axes = np.linalg.qr(np.random.default_rng(1).normal(size=(4000, 64, 2))).Q
     partners = axes @ [0.85, np.sqrt(1 - 0.85**2)]
     vectors = [*axes[:, :, 0].tolist(), *partners.tolist()]
-    blocks = blocks_of(tiling_of(spark, limits, vectors, "float", random_cells))
+    blocks = blocks_of(items_of(spark, vectors, "float"), RANDOM_CELLS)
     assert np.mean([bool(blocks[i] & blocks[i + 4000]) for i in range(4000)]) > 0.98
     assert np.mean([bool(blocks[i] & blocks[i + 1]) for i in range(3999)]) < 0.2
 
 
-def test_rare_words_keep_every_pair_above_the_threshold(spark, limits):
+def test_rare_words_keep_every_pair_above_the_threshold(spark):
     random = np.random.default_rng(2)
     bases = random.zipf(1.2, (100, 8)) % 300
     rows = np.column_stack([bases[random.integers(0, 100, 500)], random.integers(0, 300, (500, 2))])
     texts = [sorted(map(str, row)) for row in rows]
-    blocks = blocks_of(tiling_of(spark, limits, texts, "string", rare_words))
+    blocks = blocks_of(items_of(spark, texts, "string"), RARE_WORDS)
     similar = linkage.cosines([np.bincount(row, minlength=300) for row in rows]) > 0.85
     assert similar.sum() > 1000
     assert all(blocks[a] & blocks[b] for a, b in np.argwhere(similar))
 
 
-def test_near_copies_are_not_compared_once_per_block(spark, limits):
-    vectors = np.random.default_rng(3).normal(1, 0.01, (300, 64)).tolist()
-    assert "block" not in tiling_of(spark, limits, vectors, "float", random_cells).keys
+def test_near_copies_share_many_blocks_but_are_paired_once(spark):
+    items = items_of(spark, np.random.default_rng(3).normal(1, 0.01, (300, 64)).tolist(), "float")
+    pairs = rows_of(pairs_above(items, ["g"], 0.85, RANDOM_CELLS).select("id_a", "id_b"))
+    assert len(pairs) == len(set(pairs)) == 300 * 299 // 2

@@ -11,8 +11,9 @@ from ticketloom.operators.alignment import align
 from ticketloom.operators.clusters import audit_clusters, label_issues
 from ticketloom.operators.defects import cooccurrence
 from ticketloom.plans import analytics
-from ticketloom.plans.cluster import cluster_labels, run_cluster_update, run_clustering
+from ticketloom.plans.cluster import cluster_labels, run_cluster_update, run_clustering, run_review
 from ticketloom.plans.common import aligned_issues
+from ticketloom.runtime import DIMENSION_SETTING, settings
 from ticketloom.sinks.editions import Table
 from ticketloom.sinks.report import write_report
 
@@ -136,6 +137,27 @@ def test_an_update_follows_additions_removals_and_edits(spark, example, tmp_path
     assert stored.current() == edition
 
 
+def test_verdicts_are_heeded_or_reported(spark, example, tmp_path):
+    confirmed = [("K-9", "K-10"), ("K-10", "K-3"), ("K-9", "K-4"), ("K-9", "K-99")]
+    rejected = [("K-7", "K-5"), ("K-3", "K-9")]
+    rows = [(n, *pair, pair in confirmed) for n, pair in enumerate(confirmed + rejected)]
+    reviews = spark.createDataFrame(rows, ["review_id", "key_a", "key_b", "is_duplicate"])
+    reviews = reviews.withColumn("reviewed_at", F.timestamp_seconds("review_id"))
+    with settings(spark, {DIMENSION_SETTING: "2"}):
+        result = run_review(*example, reviews, tmp_path)
+        with pytest.raises(InvalidInput, match="none of the issues has a vector"):
+            run_review(example[0], example[1].limit(0), reviews, tmp_path)
+    stored = sorted(rows_of(Table(spark, tmp_path / "reviewed_labels").read()))
+    assert [row[3] for row in stored] == [0, 1, 0, 0, 4, 5, 6, 6, 8, 9, 9]
+    assert [row[0] for row in stored if row[5]] == [0, 2, 3]
+    assert result.counts == {"aligned": 11, "overruled": 1, "ignored": 2}
+    assert sorted(rows_of(Table(spark, tmp_path / "unheeded_verdicts").read())) == [
+        ("K-3", "K-9", False, "overruled"),
+        ("K-4", "K-9", True, "other_program"),
+        ("K-9", "K-99", True, "unknown_key"),
+    ]
+
+
 def test_stored_labels_serve_the_defect_queries(spark, awkward, tmp_path):
     cluster_labels(spark, awkward.folder, tmp_path, threshold=0.85)
     labels = Table(spark, tmp_path / "labels").read()

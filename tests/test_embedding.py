@@ -1,5 +1,6 @@
 """Encoders and the operator that runs them."""
 
+import re
 import sys
 from types import SimpleNamespace
 
@@ -7,11 +8,14 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import written_csv
-from ticketloom.encoders import Encoder, hashed_words, sentence_model
+from tests.brute_force.values import words
+from tests.support import rows_of, written_csv
+from ticketloom.encoders import Encoder, hashed_words, sentence_model, words_of
 from ticketloom.errors import InvalidInput
 from ticketloom.operators.embedding import embed
-from ticketloom.plans.embed import run_embed, run_embed_sheets
+from ticketloom.plans.embed import refresh_vectors, run_embed, run_embed_sheets
+from ticketloom.sinks.editions import Table
+from ticketloom.sources.tables import read_table
 
 
 def summaries(spark, *texts):
@@ -49,6 +53,38 @@ def test_a_sheet_without_summaries_stops_the_job_on_request(spark, tmp_path, tex
         run_embed_sheets(files, tmp_path, hashed_words(), stop_on_faults=True)
 
 
+def test_a_run_that_loses_all_its_input_fails_and_leaves_the_earlier_vectors(spark, tmp_path):
+    def sheet(text):
+        return spark.createDataFrame([(1, "a.csv", text)], ["file_id", "file_name", "file_text"])
+
+    run_embed_sheets(sheet("Key,Summary\nK-1,door"), tmp_path, hashed_words())
+    with pytest.raises(InvalidInput, match="a.csv has no summary column"):
+        run_embed_sheets(sheet("Key,Title\nK-1,door"), tmp_path, hashed_words())
+    with pytest.raises(InvalidInput, match="none of the issues has a summary"):
+        run_embed(summaries(spark, " ", None), tmp_path, hashed_words())
+    assert Table(spark, tmp_path / "issue_vectors").read().count() == 1
+    assert written_csv(spark, tmp_path / "metadata_csv")[1] == [("0", "K-1", "door")]
+
+
+def test_a_refresh_writes_only_what_changed(spark, tmp_path):
+    def issues(*texts):
+        return summaries(spark, *texts).selectExpr("*", "'K' AS issue_key", "'A' AS program")
+
+    run_embed(issues("a", "b", "c"), tmp_path, hashed_words())
+    Table(spark, tmp_path / "issue_rows").replace(issues("a", "edited", " ", "new"))
+    refreshed = refresh_vectors(spark, tmp_path, tmp_path)
+    written = spark.read.parquet(Table(spark, tmp_path / "issue_vectors").current().path)
+    assert sorted(row.source_row for row in written.collect()) == [1, 2, 3]
+    stored = read_table(spark, tmp_path, "issue_vectors")
+    assert sorted(rows_of(stored)) == sorted(rows_of(refreshed.select(*stored.columns)))
+    assert sorted(row.summary for row in stored.collect()) == ["a", "edited", "new"]
+
+
+def test_the_stand_in_knows_words_as_the_rest_of_the_library_does():
+    texts = ["किला", "काली", "ดี", "ดู", "Cửa_sổ kêu ½ İ", "ΟΔΟΣ 🚗x", ""]
+    assert words_of(texts) == list(map(words, texts))
+
+
 def test_the_stand_in_reads_words_to_the_end_of_the_text():
     long = "word " * 5000
     vectors = hashed_words().load()(["Door, rattles!", "rattles door", "?!", long, f"{long}end"])
@@ -64,13 +100,16 @@ def test_the_sentence_model_is_loaded_late_and_never_replaced(monkeypatch):
         encoder.load()
 
     def model(name):
+        def tokenizer(texts, add_special_tokens, return_offsets_mapping):
+            return {"offset_mapping": [[m.span() for m in re.finditer(r"\w+", t)] for t in texts]}
+
         def encode(texts, batch_size, normalize_embeddings):
             assert name == "BAAI/bge-m3" and batch_size == 2 and normalize_embeddings
-            assert max(map(len, texts)) < 10
+            assert all(len(text.split()) <= 6 for text in texts)
             return np.array([["a" in text, "b" in text] for text in texts], dtype=np.float32)
 
-        return SimpleNamespace(encode=encode, max_seq_length=10)
+        return SimpleNamespace(encode=encode, tokenizer=tokenizer, max_seq_length=10)
 
     package = SimpleNamespace(SentenceTransformer=model)
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
-    assert encoder.load()(["a" * 12 + "bb", "b"]).tolist() == [[12, 2], [0, 1]]
+    assert encoder.load()(["aa " * 12 + "b b", "b" * 50]).tolist() == [[12, 2], [0, 1]]

@@ -17,11 +17,12 @@ from tests.support import (
     written_csv,
     written_parts,
 )
+from ticketloom.errors import AuditFailed
 from ticketloom.learning import duplicates, severity
-from ticketloom.learning.centres import table_matrix
+from ticketloom.learning.centres import Division, assign_themes, divide, table_matrix
 from ticketloom.learning.index import search_index
-from ticketloom.learning.text_encoder import imitate_encoder
-from ticketloom.operators.embedding import with_summary
+from ticketloom.learning.text_encoder import WordEncoder, imitate_encoder
+from ticketloom.operators import embedding
 from ticketloom.operators.verdicts import judged_pairs
 from ticketloom.plans import analytics, cluster, embed, learn, search, streams, workflow
 from ticketloom.plans.catalog import all_queries
@@ -60,7 +61,7 @@ def test_embed_summaries(spark, tables, tmp_path):
 
     metadata = [(str(row[1]), row[2] or "", row[3]) for row in found]
     assert written_csv(spark, tmp_path / "metadata_csv") == ("Source row,Key,Summary", metadata)
-    refused = dict(rows_of(Table(spark, tmp_path / "refused_sheets").read()))
+    refused = dict(rows_of(Table(spark, tmp_path / "refused_sheets").read().drop("file_name")))
     assert refused == {
         file_id: "no_summary_column" if "Summary" in missing else "no_summary"
         for file_id, _, summaries, _, missing, *_ in tables.check_issue_csv()
@@ -82,9 +83,12 @@ def test_refresh_vectors(spark, tables, tmp_path):
     for row in (row for row in found if row[3] == "kept"):
         assert row[4:] == (tables.vectors_by_row[row[0]][0].embedding, "SEM-64")
 
+    table = Table(spark, tmp_path / "issue_vectors")
+    edition = table.current()
     again = sorted(rows_of(embed.refresh_vectors(spark, tables.folder, tmp_path)))
     assert [row[4:] for row in again] == [row[4:] for row in found]
     assert {row[3] for row in again if strip(row[1])} == {"kept"}
+    assert table.current() == edition
 
     uniform = sorted(rows_of(embed.refresh_vectors(spark, tables.folder, one_encoder=True)))
     assert_sound_vectors([row[2] for row in found], [row[4] for row in uniform])
@@ -110,11 +114,15 @@ def test_pages_to_report(spark, tables, tmp_path):
 def test_sheets_to_report(spark, tables, tmp_path):
     found = rows_of(workflow.sheets_to_report(spark, tables.folder, tmp_path))
     vectors = {row[:2]: row[4] for row in rows_of(Table(spark, tmp_path / "issue_vectors").read())}
+    whole = {sheet[0] for sheet in tables.check_issue_csv() if not sheet[4]}
+    refused = Table(spark, tmp_path / "refused_sheets").read().collect()
+    names = {file.file_id: file.file_name for file in tables.table("issue_csv_files")}
+    assert {names[file] for file in names.keys() - whole} <= {row.file_name for row in refused}
+    assert {file for file, _ in vectors} <= whole
     rows = [
-        Row(id=r[0] * 2**32 + r[1], key=strip(r[2]), program=program(r[10]))
-        | {"embedding": vectors[r[:2]]}
-        for r in sorted(tables.read_issue_csv())
-        if r[:2] in vectors and strip(r[2]) and r[10] is not None
+        Row(id=number, key=strip(r[2]), program=program(r[10])) | {"embedding": vectors[r[:2]]}
+        for number, r in enumerate(sorted(r for r in tables.read_issue_csv() if r[0] in whole))
+        if r[:2] in vectors and strip(r[2])
     ]
     listing = list(tables.listing(shared_only(clusters_of(rows, 0.85))))
     assert_same_rows(found, listing)
@@ -125,6 +133,7 @@ def test_sheets_to_report(spark, tables, tmp_path):
 def test_approx_similar_pairs(spark, tables, limits):
     with limits(task_rows=60):
         found = rows_of(search.approx_similar_pairs(spark, tables.folder))
+    assert_same_rows(rows_of(search.approx_similar_pairs(spark, tables.folder)), found)
     true = {pair[:2]: (*pair[:3], pair[5]) for pair in tables.similar_pairs()}
     named = {pair[:2] for pair in found}
     assert_same_rows(found, [true[pair] for pair in named])
@@ -135,6 +144,7 @@ def test_approx_similar_pairs(spark, tables, limits):
 def test_approx_clusters(spark, tables, limits):
     with limits(task_rows=60):
         found = rows_of(cluster.approx_clusters(spark, tables.folder))
+    assert_same_rows(rows_of(cluster.approx_clusters(spark, tables.folder)), found)
     assert_same_rows([row[:3] for row in found], [(r.id, r.key, r.program) for r in tables.aligned])
     label = {row[0]: row[3] for row in found}
     clusters = grouped(tables.aligned, lambda row: label[row.id])
@@ -160,9 +170,11 @@ def test_approx_complaint_search(spark, tables, tmp_path):
         right += sum(-s >= np.sort(similarity)[-5] for s, *_ in chosen)
     assert right >= 0.9 * len(found)
 
-    ticket = tables.aligned[0]
-    later = spark.createDataFrame([(1, ticket.embedding)], "id bigint, features array<float>")
-    assert search_index(later, tmp_path / "index", 1, probes=1).first().similarity == 1
+    hardest = min(tables.usable_complaints, key=lambda complaint: hits[complaint.id][-1][-1])
+    alone = spark.createDataFrame([(hardest.id, hardest.embedding)], "id long, features array<float>")
+    assert_same_rows(
+        rows_of(search_index(alone, tmp_path / "index", 5)), hits[hardest.id]
+    )
 
 
 def test_approx_vehicle_counts(spark, tables):
@@ -200,8 +212,8 @@ def test_quantiles_of_a_group_that_is_sampled(spark, limits, task_rows):
         assert_quantile(population, estimate, share)
 
 
-def test_search_by_text_finds_what_the_withheld_vectors_find(spark, sample):
-    found = rows_of(search.search_by_text(spark, sample.folder))
+def test_search_by_text_finds_what_the_withheld_vectors_find(spark, sample, tmp_path):
+    found = rows_of(search.search_by_text(spark, sample.folder, output_dir=tmp_path))
     best = {row[0]: row[2] for row in found if row[1] == 1}
     assert set(best) == {
         c.id for c in sample.complaints if strip(c.summary) and c.program in sample.by_program
@@ -210,22 +222,33 @@ def test_search_by_text_finds_what_the_withheld_vectors_find(spark, sample):
     known = {alert[0] for alert in sample.stream_duplicate_alerts()}.intersection(best)
     asked = [c for c in sample.usable_complaints if c.id in known]
     assert np.mean([scores([c], [issues[best[c.id]]])[0, 0] > 0.75 for c in asked]) >= 0.9
+    true = {(hit[0], hit[2]) for hit in sample.complaint_search() if hit[0] in best}
+    assert len(true & {(hit[0], hit[2]) for hit in found}) >= 0.6 * len(true)
+
+    encoder = WordEncoder.of(Table(spark, tmp_path / "word_vectors").read())
+    assert encoder.table.rows == len({"", *(w for r in sample.aligned for w in words(r.summary))})
+    questions = spark.createDataFrame([(1, asked[0].summary), (2, "ประตู")], ["id", "summary"])
+    answers = search.run_text_search(questions, aligned_issues(spark, sample.folder), encoder)
+    assert set(rows_of(answers.select("id", "understood"))) == {(1, True), (2, False)}
 
 
 def test_the_learned_encoder_predicts_vectors_that_it_never_saw(spark, sample):
     issues = aligned_issues(spark, sample.folder, "summary")
     withheld = F.crc32("summary") % 5 == 0
     encoder = imitate_encoder(issues.where(~withheld))
-    unseen = with_summary(issues.where(withheld)).collect()
-    predicted = encoder.load()([row.summary for row in unseen])
-    assert np.diag(linkage.cosines(predicted, [row.embedding for row in unseen])).mean() > 0.7
+    unseen = issues.where(withheld).selectExpr("summary", "embedding AS stored").distinct()
+    _, stored, predicted, _ = zip(*rows_of(embedding.embed(unseen, encoder)))
+    similarity = np.diag(linkage.cosines(predicted, stored))
+    assert similarity.mean() > 0.7 and np.mean(similarity > 0.85) > 0.15
 
 
 def test_embed_learned_model(spark, awkward):
     found = rows_of(embed.embed_learned_model(spark, awkward.folder))
     assert_same_rows([row[:4] for row in found], awkward.sheet_summaries())
     assert_sound_vectors([row[3] for row in found], [row[4] for row in found])
-    assert {row[5] for row in found} == {"LEARNED-WORDS-64"}
+    (name,) = {row[5] for row in found}
+    untrained = imitate_encoder(aligned_issues(spark, awkward.folder, "summary").limit(0))
+    assert name.startswith("LEARNED-WORDS-64-") and name != untrained.name
 
 
 def test_learn_duplicates(spark, sample, tmp_path):
@@ -303,11 +326,19 @@ def test_learn_themes(spark, tables, limits, tmp_path):
     assert np.allclose([row[3] for row in found], (unit * centres[theme]).sum(axis=1), atol=1e-9)
     assert np.mean((unit @ centres.T).argmax(axis=1) == theme) >= 0.9
     assert len({(*vector, t) for vector, t in zip(unit, theme)}) == len(np.unique(unit, axis=0))
-    assert np.allclose(table_matrix(Table(spark, tmp_path / "theme_centres").read()), centres)
+    stored = Division.of(Table(spark, tmp_path / "theme_centres").read())
+    later = assign_themes(aligned_issues(spark, tables.folder), stored)
+    assert np.allclose(stored.centres, centres)
+    assert_same_rows(rows_of(later.select("source_row", "theme_no")), [row[::2] for row in found])
     with limits(window_rows=1):
         assert sorted(rows_of(learn.learn_themes(spark, tables.folder))) == found
 
 
+def test_themes_that_have_not_settled_are_refused(spark, sample):
+    with pytest.raises(AuditFailed, match="not settled"):
+        divide(aligned_issues(spark, sample.folder), 20, max_steps=1)
+
+
 def test_compress_vectors(spark, tables, tmp_path):
     found = sorted(rows_of(learn.compress_vectors(spark, tables.folder, tmp_path)))
     assert [row[:2] for row in found] == [(row.id, row.key) for row in tables.aligned]

@@ -10,9 +10,10 @@ from ticketloom.errors import InvalidInput
 from ticketloom.operators.clusters import as_items
 from ticketloom.plans import analytics, cluster, tickets
 from ticketloom.plans.common import aligned_issues
-from ticketloom.runtime import checkpoint_folder, lookup, materialize, spill
+from ticketloom.runtime import among, checkpoint_folder, lookup, materialize, spill
 from ticketloom.similarity.search import matches_by_label
 from ticketloom.similarity.tiles import pair_tiles, probe_tiles
+from ticketloom.streaming.complaints import label_table
 
 
 @pytest.fixture
@@ -101,6 +102,16 @@ def test_a_few_arrivals_do_not_shuffle_the_stored_vectors(spark, awkward, limits
         assert "Exchange" in steps_before_scoring()
 
 
+def test_a_batch_of_one_program_reads_only_that_programs_vectors(spark, tmp_path, plan_of):
+    table, rows = label_table(spark, tmp_path), spark.range(90).selectExpr("id", "'P' || id % 9 AS program")
+    table.replace(rows)
+    table.upsert(rows.limit(20))
+    stored = table.read(among(rows.where("id = 3"), "program"))
+    scans = [line for line in plan_of(stored).splitlines() if line.startswith("PushedFilters")]
+    assert len(scans) == 3 and all("EqualTo(program,P3)" in scan for scan in scans)
+    assert stored.count() == 10
+
+
 @pytest.mark.parametrize("store", [materialize, spill])
 def test_stored_results_lie_in_the_shared_folder_and_need_no_lineage(spark, tmp_path, store):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

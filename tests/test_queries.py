@@ -25,7 +25,7 @@ SIZE_AWARE = """
     cluster_embeddings cluster_frs_lift cluster_report complaint_search defect_cooccurrence
     download_issues ingest_multi merge_tree nearest_issues pull_changes pull_status reject_reasons
     related_groups similar_pairs status_history stream_duplicate_alerts triage_queue
-    update_clusters write_issue_csv
+    update_clusters write_issue_csv apply_reviews
 """.split()
 SIZE_AWARE_IN_SMALL_GROUPS = """
     cluster_audit confirmed_groups cross_program_matches stream_clusters vehicle_repeats

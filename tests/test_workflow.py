@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, written_parts
 from ticketloom.__main__ import main
 from ticketloom.encoders import hashed_words
+from ticketloom.errors import InvalidInput
+from ticketloom.plans.cluster import cluster_report
 from ticketloom.plans.common import ingest_inputs
-from ticketloom.plans.workflow import pages_to_report, run_workflow
+from ticketloom.plans.workflow import pages_to_report, run_workflow, sheets_to_report
 from ticketloom.runtime import DIMENSION_SETTING
+from ticketloom.sinks.editions import Table
 
 
 def writes(folder):
@@ -47,6 +50,23 @@ def test_a_restart_redoes_only_what_is_unfinished_or_changed(spark, awkward, tmp
     assert writes(tmp_path) == [2, 2, 3]
 
 
+def test_sheets_that_cannot_be_clustered_are_refused_by_name(spark, tmp_path):
+    def run(*sheets):
+        files = spark.createDataFrame(sheets, "file_id long, file_name string, file_text string")
+        Table(spark, tmp_path / "issue_csv_files").replace(files)
+        return rows_of(sheets_to_report(spark, tmp_path, tmp_path))
+
+    good = (2**40, "good.csv", "Key,Summary,Program\nK-1,door,A\nK-2,door,A")
+    bad = (1, "bad.csv", "Key,Summary\nK-3,door\nK-4,door")
+    assert run(good, bad) == [("A", 1, 0, 2, "K-1, K-2")]
+    refused = rows_of(Table(spark, tmp_path / "refused_sheets").read())
+    assert refused == [(1, "bad.csv", "no_program_column")]
+    assert Table(spark, tmp_path / "vector_faults").read().isEmpty()
+    with pytest.raises(InvalidInput, match="bad.csv has no program column"):
+        run(bad)
+    assert "K-1, K-2" in "".join(written_parts(spark, tmp_path / "report"))
+
+
 def test_three_commands_give_the_report_of_one(spark, awkward, tmp_path, capsys, request):
     def command(line):
         main(line.split())
@@ -69,8 +89,17 @@ def test_three_commands_give_the_report_of_one(spark, awkward, tmp_path, capsys,
     command(f"run {inputs} {encoder} --single-file --output {whole}")
     assert written_parts(spark, steps / "report") == written_parts(spark, whole / "report")
 
+    with pytest.raises(InvalidInput, match="bad_shape"):
+        cluster_report(spark, whole, whole)
+    assert written_parts(spark, steps / "report") == written_parts(spark, whole / "report")
+
     request.addfinalizer(lambda: spark.conf.unset(DIMENSION_SETTING))
     queried = command(f"query cluster_audit --data {whole} --dimension 96 --output {whole}")
     assert spark.read.parquet(queried["paths"]["result"]).count() == clustered["counts"]["clusters"]
+    command(f"query cluster_report --data {whole} --dimension 96 --threshold 0.9 --output {whole}")
+    title = "HASHED-WORDS-96 issue clusters by Program\nCosine similarity threshold: 0.9000"
+    assert written_parts(spark, whole / "report")[0].startswith(title)
+    with pytest.raises(SystemExit, match="takes no threshold"):
+        command(f"query issue_rollup --data {whole} --threshold 0.9 --output {whole}")
     with pytest.raises(SystemExit, match="between -1 and 1"):
         command(f"cluster {sheets} --vectors {steps}/issue_vectors --threshold 2")

@@ -1,15 +1,22 @@
-"""Text encoders. The caller always chooses one; none is ever swapped in for another."""
+"""Text encoders. None is ever swapped in for another, and every vector names the one that made it.
+
+The commands default to the pretrained model. The queries over stored tables default to the stand-in
+``hashed_words``, so that they run anywhere.
+"""
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from ticketloom.functions.text import WORD_CHARACTERS
 from ticketloom.functions.vectors import DIMENSION
 
 # A public multilingual sentence model (Chen et al. 2024, arXiv:2402.03216) and its dimension.
@@ -19,7 +26,6 @@ DEFAULT_MODEL_DIMENSION = 1024
 Encode = Callable[[Sequence[str]], np.ndarray]
 
 _RESERVED_TOKENS = 4
-_WORD = re.compile(r"(?:[^\W_]|[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}])+")
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,8 @@ def sentence_model(model: str = DEFAULT_MODEL, dimension: int = DEFAULT_MODEL_DI
     """A pretrained model, by name or path, under which texts of like meaning lie close.
 
     The executors need the package ``sentence-transformers``, which uses a GPU if there is one. A
-    text that might not fit the model's window is encoded in pieces, weighted by their length.
+    text with more tokens than the model's window is cut between tokens, and the vectors of the pieces
+    are weighted by their tokens.
     """
 
     def load() -> Encode:
@@ -53,11 +60,17 @@ def sentence_model(model: str = DEFAULT_MODEL, dimension: int = DEFAULT_MODEL_DI
         loaded = SentenceTransformer(model)
         window = loaded.max_seq_length - _RESERVED_TOKENS
 
+        def pieces_of(text: str, tokens: Sequence[tuple[int, int]]) -> list[tuple[str, int]]:
+            cuts = [0, *(start for start, _ in tokens[window::window]), len(text)]
+            sizes = np.clip(len(tokens) - window * np.arange(len(cuts) - 1), 1, window)
+            return [(text[start:stop], size) for (start, stop), size in zip(pairwise(cuts), sizes)]
+
         def encode(texts: Sequence[str]) -> np.ndarray:
-            cut = [[text[i : i + window] for i in range(0, len(text), window)] for text in texts]
-            pieces = [piece for some in cut for piece in some]
-            vectors = loaded.encode(pieces, batch_size=len(texts), normalize_embeddings=True)
-            return _sum_per_text(vectors * np.array([[len(piece)] for piece in pieces]), cut)
+            read = loaded.tokenizer(texts, add_special_tokens=False, return_offsets_mapping=True)
+            cut = list(map(pieces_of, texts, read["offset_mapping"]))
+            pieces, sizes = zip(*(piece for some in cut for piece in some))
+            vectors = loaded.encode(list(pieces), batch_size=len(texts), normalize_embeddings=True)
+            return _sum_per_text(vectors * np.array(sizes)[:, None], cut)
 
         return encode
 
@@ -76,7 +89,7 @@ def hashed_words(dimension: int = DIMENSION) -> Encoder:
             return hashlib.shake_128(word.encode()).digest(dimension)
 
         def encode(texts: Sequence[str]) -> np.ndarray:
-            parts = [words_of(text) or [text] for text in texts]
+            parts = [words or [text] for text, words in zip(texts, words_of(texts))]
             digests = b"".join(digest(word) for words in parts for word in words)
             vectors = np.frombuffer(digests, np.uint8).reshape(-1, dimension) - 127.5
             return _sum_per_text(vectors, parts)
@@ -86,9 +99,11 @@ def hashed_words(dimension: int = DIMENSION) -> Encoder:
     return Encoder(f"HASHED-WORDS-{dimension}", dimension, load)
 
 
-def words_of(text: str) -> list[str]:
-    """The lower-cased words of a text, accents included."""
-    return _WORD.findall(text.lower())
+def words_of(texts: Sequence[str]) -> list[list[str]]:
+    """The words of each text, as ``functions.text.words`` finds them."""
+    lowered = pa.array([text.lower() for text in texts], pa.string())
+    parts = pc.split_pattern_regex(lowered, f"[^{WORD_CHARACTERS}]+").to_pylist()
+    return [[word for word in words if word] for words in parts]
 
 
 def _sum_per_text(vectors: np.ndarray, parts: Sequence[Sequence[str]]) -> np.ndarray:

@@ -8,7 +8,7 @@ class InvalidInput(ValueError):
 
 
 class AuditFailed(RuntimeError):
-    """A cluster holds two members that are less similar than the threshold."""
+    """A result breaks its guarantee, such as a cluster with a pair below the threshold."""
 
 
 class DownloadFailed(RuntimeError):

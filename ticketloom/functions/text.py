@@ -16,7 +16,9 @@ BYTE_ORDER_MARK = "\ufeff"
 # The program under which tickets without one are grouped.
 MISSING_PROGRAM = "<Missing Program>"
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# What words consist of: letters, marks and numbers.
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+
 _NESTED_BRACKET = r"\[[^\[\]]*+\["
 _UP_TO_OPEN_SLASH = r"\A(?:[^\[/]++|\[[^\]]*+\]?)*+"
 _RUN_OR_DELIMITER = r"[^\[\]/]++|[\[\]/]"
@@ -102,4 +104,4 @@ def plain_wording(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of letters, marks and numbers in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{WORD_CHARACTERS}]+"), 0)

@@ -139,6 +139,30 @@ class Clusters(Space):
         return weakest
 
 
+class KeptApart(Space):
+    """Another space, in which a row has no similarity to the ids that it lists, nor they to it."""
+
+    def __init__(self, space: Space, ids: pa.ChunkedArray, apart: pa.ChunkedArray):
+        self.space, self.sketch = space, space.sketch
+        listed = pc.index_in(pc.list_flatten(apart), ids.combine_chunks()).fill_null(-1).to_numpy()
+        a, b = pc.list_parent_indices(apart).to_numpy()[listed >= 0], listed[listed >= 0]
+        ends, partners = np.append(a, b), np.append(b, a)
+        self.partners = partners[np.argsort(ends)]
+        self.offsets = np.searchsorted(np.sort(ends), np.arange(len(ids) + 1))
+
+    def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        scores, (entry, row) = self.space.exact(rows, columns), expand(self.offsets, rows)
+        column = pc.index_in(self.partners[entry], pa.array(columns)).fill_null(-1).to_numpy()
+        scores[row[column >= 0], column[column >= 0]] = -np.inf
+        return scores
+
+
+def space_in(table: pa.Table) -> Space:
+    """The space of a table's ``features``, with its rows kept ``apart`` if it has that column."""
+    space = space_of(table["features"])
+    return KeptApart(space, table["id"], table["apart"]) if "apart" in table.column_names else space
+
+
 def space_of(features: pa.ChunkedArray) -> Space:
     """The space that suits a column: lists of numbers are vectors, lists of strings are words."""
     numeric = pa.types.is_floating(features.type.value_type)

@@ -1,7 +1,7 @@
 """Spherical k-means, for broad defect themes and for the cells of the search index.
 
 MLlib's k-means draws its start from the partitions, so its result changes with the cluster. Here
-the start depends only on the vectors themselves.
+the start depends only on the vectors themselves, and every step covers all of them.
 """
 
 from __future__ import annotations
@@ -13,14 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.errors import InvalidInput
+from ticketloom.errors import AuditFailed, InvalidInput
 from ticketloom.kernels.batches import STRIP_ROWS, lists_of, matrix_of, unit_rows
 from ticketloom.learning.totals import matrix_total
 from ticketloom.runtime import stored_dimension
 
 _MAX_CENTRE_BYTES = 32 * 2**20
-_START_SAMPLE = 4096
-_START_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -30,6 +28,15 @@ class Division:
     pivots: np.ndarray
     centres: np.ndarray
 
+    @classmethod
+    def of(cls, table: DataFrame) -> Division:
+        """The division that ``table`` stored, which assigns later vectors exactly as it did."""
+        return cls(table_matrix(table, "pivot"), table_matrix(table))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Each part's ``number``, its centre as ``direction``, and its ``pivot``."""
+        return matrix_table(spark, self.centres, pivot=self.pivots)
+
 
 def max_centres(spark: SparkSession) -> int:
     """The most centres that are allowed, as they are all sent to every task."""
@@ -46,11 +53,14 @@ def closest(unit: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray
     return np.concatenate(picks)
 
 
-def divide(vectors: DataFrame, count: int, max_steps: int = 20, settled: float = 0.03) -> Division:
+def divide(vectors: DataFrame, count: int, max_steps: int = 100, settled: float = 0.03) -> Division:
     """Divide the usable vectors of the column ``embedding`` into at most ``count`` parts.
 
-    A fixed-size sample gives the start. Steps over all rows follow, until at most the share
-    ``settled`` of them lie nearer to another part's centre than to their own.
+    The ``count`` distinct vectors with the smallest hashes are the first centres. Steps follow until
+    at most the share ``settled`` of all rows lie nearer to another part's centre than to their own.
+
+    Raises:
+        AuditFailed: If that is not reached in ``max_steps``.
     """
     if not 1 <= count <= (most := max_centres(vectors.sparkSession)):
         raise InvalidInput(f"the number of centres must lie between 1 and {most}")
@@ -62,9 +72,9 @@ def divide(vectors: DataFrame, count: int, max_steps: int = 20, settled: float =
     for _ in range(max_steps):
         following, moved = _step(vectors, division.centres, division.pivots)
         if moved <= settled:
-            break
+            return division
         division = following
-    return division
+    raise AuditFailed(f"the centres have not settled after {max_steps} steps")
 
 
 def nearest_cells(embedding: Column | str, pivots: np.ndarray, count: int) -> Column:
@@ -91,33 +101,25 @@ def assign_themes(vectors: DataFrame, division: Division) -> DataFrame:
     return vectors.withColumn("theme", theme("embedding")).select(*vectors.columns, "theme.*")
 
 
-def matrix_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
-    """A small matrix as a table of ``number``, from 1, and ``direction``, for storing it."""
+def matrix_table(spark: SparkSession, matrix: np.ndarray, **others: np.ndarray) -> DataFrame:
+    """Small matrices as a table of ``number``, from 1, ``direction`` and others, for storing them."""
     numbers = np.arange(1, len(matrix) + 1, dtype=np.int32)
-    table = pa.table({"number": numbers, "direction": lists_of(matrix)})
-    return spark.createDataFrame(table).coalesce(1)
+    lists = {name: lists_of(rows) for name, rows in {"direction": matrix, **others}.items()}
+    return spark.createDataFrame(pa.table({"number": numbers} | lists)).coalesce(1)
 
 
-def table_matrix(table: DataFrame) -> np.ndarray:
-    """The matrix that ``matrix_table`` stored."""
-    rows = table.toArrow().sort_by("number")
-    return matrix_of(rows["direction"]) if rows.num_rows else np.empty((0, 0))
+def table_matrix(table: DataFrame, column: str = "direction") -> np.ndarray:
+    """A matrix that ``matrix_table`` stored."""
+    rows = table.select("number", column).toArrow().sort_by("number")
+    return matrix_of(rows[column]) if rows.num_rows else np.empty((0, 0))
 
 
 def _start(vectors: DataFrame, count: int) -> np.ndarray:
     hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
-    smallest = hashed.select("hash").distinct().orderBy("hash").limit(max(count, _START_SAMPLE))
+    smallest = hashed.select("hash").distinct().orderBy("hash").limit(count)
     chosen = hashed.join(F.broadcast(smallest), "hash", "left_semi").dropDuplicates(["hash"])
     table = chosen.toArrow().sort_by("hash")
-    if not table.num_rows:
-        return np.empty((0, 0))
-    sample = unit_rows(matrix_of(table["embedding"]))
-    centres = sample[:count]
-    for _ in range(_START_STEPS if 8 * count <= len(sample) else 0):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, closest(sample, centres)[:, 0], sample)
-        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
-    return centres
+    return unit_rows(matrix_of(table["embedding"])) if table.num_rows else np.empty((0, 0))
 
 
 def _step(

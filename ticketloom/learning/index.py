@@ -1,13 +1,15 @@
 """A stored index for approximate nearest-ticket search (an inverted file; Jégou et al. 2011).
 
-The tickets are divided into about sqrt(n) cells, and a query searches only its nearest cells.
+The tickets are divided into about sqrt(n) cells. A query searches its nearest few, and then every
+further cell that could well hold something better than its last hit. How far it goes depends only on
+the query and the index, so it gets the same hits alone as in any batch.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput
-from ticketloom.kernels.batches import matrix_of, unit_rows
+from ticketloom.kernels.batches import STRIP_ROWS, matrix_of, unit_rows
 from ticketloom.learning.centres import (
     closest,
     divide,
@@ -24,93 +26,111 @@ from ticketloom.learning.centres import (
     nearest_cells,
     table_matrix,
 )
-from ticketloom.ordering import top_rows
-from ticketloom.runtime import concurrently, materialize
+from ticketloom.learning.totals import matrix_total
+from ticketloom.runtime import among, concurrently, laid_out, materialize
 from ticketloom.similarity.search import best_hits, nearest
 from ticketloom.sinks.editions import Output
 
 log = logging.getLogger(__name__)
 
-_TUNING_QUERIES = 400
-_PIVOTS = "number int, direction array<double>"
+# Cells need not be as settled as themes: it is enough that a row is in the cell of its nearest pivot.
+_SETTLED = 0.1
+_PIVOTS = "number int, direction array<double>, tightness array<double>"
 _ENTRIES = "cell int, id bigint, key string, features array<float>"
 
 
 def build_index(issues: DataFrame, folder: str) -> str:
-    """Publish an index of aligned issues, and return the path of its edition."""
+    """Publish an index of all aligned issues, and return the path of its edition.
+
+    With each cell goes its ``tightness``: the mean and the mean square of its rows' cosines to it.
+    """
     spark = issues.sparkSession
-    cells = min(max(1, math.isqrt(issues.count())), max_centres(spark))
-    pivots = divide(issues, cells, max_steps=1).pivots
+    cells, most = max(1, math.isqrt(issues.count())), max_centres(spark)
+    if cells > most:
+        log.warning("using %d cells and not %d, as all go to every task; searches take longer", most, cells)
+    pivots = divide(issues, min(cells, most), settled=_SETTLED).pivots
     entries = issues.select(
         nearest_cells("embedding", pivots, 1)[0].alias("cell"),
         F.col("source_row").alias("id"),
         F.col("issue_key").alias("key"),
         F.col("embedding").alias("features"),
-    ).hint("rebalance", "cell")
+    )
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        unit = unit_rows(matrix_of(batch["embedding"]))
+        cell = closest(unit, pivots)[:, 0]
+        cosine = np.einsum("ij,ij->i", unit, pivots[cell])
+        return np.column_stack([np.bincount(cell, cosine**power, len(pivots)) for power in range(3)])
+
+    def write_pivots(path: str) -> None:
+        total = matrix_total(issues.select("embedding"), (len(pivots), 3), moments)
+        tightness = (total[:, 1:] / total[:, :1]).round(6)
+        matrix_table(spark, pivots, tightness=tightness).write.parquet(f"{path}/pivots")
 
     def write(path: str) -> None:
-        concurrently(
-            spark,
-            lambda: matrix_table(spark, pivots).write.parquet(f"{path}/pivots"),
-            lambda: entries.sortWithinPartitions("cell").write.parquet(f"{path}/entries"),
-        )
+        write_entries = laid_out(entries, "cell").write.parquet
+        concurrently(spark, lambda: write_pivots(path), lambda: write_entries(f"{path}/entries"))
 
     return Output(spark, folder).publish(write)
 
 
-def search_index(
-    queries: DataFrame, folder: str, count: int, recall: float = 0.96, probes: int | None = None
-) -> DataFrame:
+def search_index(queries: DataFrame, folder: str, count: int, recall: float = 0.96) -> DataFrame:
     """Like ``nearest`` over all indexed issues, but a few of the true hits may be missed.
 
     Args:
         queries: Stored items with ``id`` and ``features``.
-        recall: The share of true hits to aim for.
-        probes: The cells to search per query. By default, as many as a sample of these very queries
-            needs to reach ``recall``.
+        recall: The chance to aim for that a true hit's cell is searched.
     """
     spark = queries.sparkSession
     edition = Output(spark, folder).current()
     if edition is None:
         raise InvalidInput(f"no finished index in {folder}")
-    pivots = table_matrix(spark.read.schema(_PIVOTS).parquet(f"{edition.path}/pivots"))
+    cells = spark.read.schema(_PIVOTS).parquet(f"{edition.path}/pivots")
+    pivots, tightness = table_matrix(cells), table_matrix(cells, "tightness")
     entries = spark.read.schema(_ENTRIES).parquet(f"{edition.path}/entries")
     if not len(pivots):
         # An empty index: no hits, but the usual columns.
         return nearest(entries, entries, ["cell"], count)
 
-    # No cell is empty, so that many cells always hold enough hits.
-    probes = min(max(probes or _tune(queries, entries, pivots, count, recall), count), len(pivots))
-    log.info("searching %d of %d cells per query", probes, len(pivots))
-    routed = materialize(queries.withColumn("cell", nearest_cells("features", pivots, probes)))
-    probing = routed.frame.withColumn("cell", F.explode("cell"))
-    if routed.rows * probes < len(pivots):
+    def search(routed: DataFrame) -> DataFrame:
+        probing = materialize(routed).frame.withColumn("cell", F.explode("cell"))
         # The entries are stored by cell, so a small batch reads only the cells that it asks for.
-        wanted = [row["cell"] for row in probing.select("cell").distinct().collect()]
-        entries = entries.where(F.col("cell").isin(wanted))
-    return best_hits(nearest(probing, entries, ["cell"], count), count)
-
-
-def _tune(
-    queries: DataFrame, entries: DataFrame, pivots: np.ndarray, count: int, recall: float
-) -> int:
-    """Search a few queries exactly, and see how far down their lists of cells the hits lie."""
-    chosen = queries.orderBy(F.xxhash64("id")).limit(_TUNING_QUERIES).select("features").toArrow()
-    if not chosen.num_rows:
-        return 1
-    sample = unit_rows(matrix_of(chosen["features"]))
-
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit = unit_rows(matrix_of(batch["features"]))
-            best = closest(sample, unit, min(count, len(unit)))
-            query, hit = np.repeat(np.arange(len(sample)), best.shape[1]), best.ravel()
-            score = np.einsum("ij,ij->i", sample[query], unit[hit])
-            yield pa.record_batch({"query": query, "cell": batch["cell"].take(hit), "score": score})
-
-    vectors = entries.select("cell", "features")
-    found = vectors.mapInArrow(scan, "query long, cell int, score double")
-    hits = top_rows(found, ["query"], [F.desc("score"), "cell"], count, "place").toArrow()
-    depth = np.argsort(np.argsort(-sample @ pivots.T)) + 1
-    needed = depth[hits["query"].to_numpy(), hits["cell"].to_numpy()]
-    return int(np.quantile(needed, recall, method="higher"))
+        return nearest(probing, entries.where(among(probing, "cell")), ["cell"], count)
+
+    # No cell is empty, so that many cells always hold enough hits.
+    first, margin = min(count, len(pivots)), NormalDist().inv_cdf(recall)
+
+    @F.arrow_udf("array<int>")
+    def further_cells(features: pa.Array, last_hit: pa.Array) -> pa.Array:
+        unit, floor = unit_rows(matrix_of(features)), last_hit.to_numpy()[:, None]
+        strips = (slice(row, row + STRIP_ROWS) for row in range(0, len(unit), STRIP_ROWS))
+        return pa.concat_arrays(
+            [_likely_cells(unit[s], floor[s], pivots, tightness, first, margin) for s in strips]
+        )
+
+    near = search(queries.withColumn("cell", nearest_cells("features", pivots, first)))
+    near = materialize(best_hits(near, count)).frame
+    floors = queries.join(near.groupBy("id").agg(F.min("similarity").alias("last_hit")), "id")
+    far = search(floors.withColumn("cell", further_cells("features", "last_hit")))
+    return best_hits(near.unionByName(far), count)
+
+
+def _likely_cells(
+    unit: np.ndarray,
+    floor: np.ndarray,
+    pivots: np.ndarray,
+    tightness: np.ndarray,
+    searched: int,
+    margin: float,
+) -> pa.Array:
+    """The cells, beyond the nearest ``searched``, in which a row of similarity ``floor`` may lie.
+
+    If a row has the cosine s to the query and c to its pivot, the query's cosine to that pivot is
+    about normal, with mean s c and variance (1 - s^2)(1 - c^2) over the dimension.
+    """
+    mean, square = tightness.T
+    variance = (1 - floor**2) * (1 - square) / unit.shape[1] + floor**2 * (square - mean**2)
+    likely = unit @ pivots.T >= floor * mean - margin * np.sqrt(np.maximum(variance, 0))
+    np.put_along_axis(likely, closest(unit, pivots, searched), False, axis=1)
+    offsets = np.append(0, np.cumsum(likely.sum(axis=1))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.nonzero(likely)[1].astype(np.int32))

@@ -1,63 +1,153 @@
 """Learns to imitate an encoder that is no longer at hand, from the vectors that it left behind.
 
-Ridge regression finds a vector for each word, such that the words of a stored summary add up to its
-stored vector. New texts can then be compared with the stored vectors. Translations and synonyms lie
-close wherever the stored vectors say so.
+Ridge regression finds a vector for every word, such that the words of a stored summary add up to its
+stored vector. The model is a table with a row per word, however many there are, and both fitting and
+encoding are joins with it. Translations and synonyms lie close wherever the stored vectors say so.
+
+The imitation is good enough to rank stored tickets for a new text, but not to cluster it with them:
+on unseen summaries its cosine to the true vector is about 0.8, below the usual threshold.
 """
 
-import zlib
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.encoders import Encode, Encoder, words_of
+from ticketloom.errors import InvalidInput
 from ticketloom.functions.text import words
-from ticketloom.kernels.batches import matrix_of, unit_rows
-from ticketloom.learning.totals import matrix_total
-from ticketloom.runtime import stored_dimension
-
-# The commonest words get a vector each. All others are hashed to vectors that they share.
-OWN_VECTORS = 1024
-SHARED_VECTORS = 1024
-
-_MIN_USES = 3
-_RIDGE = 0.1
-
-
-def imitate_encoder(examples: DataFrame) -> Encoder:
-    """Learn an encoder from stored rows of ``summary`` and usable ``embedding``."""
-    dimension = stored_dimension(examples.sparkSession)
-    uses = examples.select(F.explode(F.array_distinct(words("summary"))).alias("word"))
-    common = uses.groupBy("word").count().where(F.col("count") >= _MIN_USES)
-    listed = common.orderBy(F.desc("count"), "word").limit(OWN_VECTORS).collect()
-    place = {row["word"]: number for number, row in enumerate(listed, start=1)}
-    shared = len(place) + 1
-    width = shared + SHARED_VECTORS
-
-    def place_of(word: str) -> int:
-        return place.get(word) or shared + zlib.crc32(word.encode()) % SHARED_VECTORS
-
-    def places(text: str | None) -> np.ndarray:
-        """The places of a text's words, after the place 0 that every text has."""
-        return np.array(sorted({0, *map(place_of, words_of(text or ""))}))
-
-    def moments(batch: pa.RecordBatch) -> np.ndarray:
-        """The normal equations, with each text's word indicators scaled to unit length."""
-        together, toward = np.zeros((width, width)), np.zeros((width, dimension))
-        wanted = unit_rows(matrix_of(batch["embedding"]))
-        for used, vector in zip(map(places, batch["summary"].to_pylist()), wanted):
-            together[used[:, None], used] += 1 / len(used)
-            toward[used] += vector / np.sqrt(len(used))
-        return np.hstack([np.triu(together), toward])
-
-    shape = (width, width + dimension)
-    total = matrix_total(examples.select("summary", "embedding"), shape, moments)
-    upper, toward = np.hsplit(total, [width])
-    weights = np.linalg.solve(upper + np.triu(upper, 1).T + _RIDGE * np.eye(width), toward)
-
-    def load() -> Encode:
-        return lambda texts: np.array([weights[places(text)].sum(axis=0) for text in texts])
-
-    return Encoder(f"LEARNED-WORDS-{dimension}", dimension, load)
+from ticketloom.functions.vectors import fingerprint, unit_vector
+from ticketloom.kernels.batches import codes_of, lists_of, matrix_of, run_starts
+from ticketloom.runtime import Stored, spill, stored_dimension
+from ticketloom.similarity.tiles import whole_groups
+
+_RIDGE = 0.3
+_STEPS = 7
+
+
+@dataclass(frozen=True)
+class WordEncoder:
+    """An encoder that is a table of ``word``, ``vector`` and the ``encoder`` name.
+
+    The empty word is part of every text. Its vector is all that a text of unknown words gets.
+    """
+
+    name: str
+    dimension: int
+    table: Stored
+
+    @classmethod
+    def of(cls, table: DataFrame) -> WordEncoder:
+        """The encoder whose table was stored."""
+        stored = spill(table, name=F.max("encoder"), dimension=F.max(F.size("vector")))
+        if not stored.rows:
+            raise InvalidInput("the table of word vectors is empty")
+        return cls(stored.metrics["name"], stored.metrics["dimension"], stored)
+
+    def encode(self, summaries: DataFrame) -> DataFrame:
+        """Each distinct ``summary`` with its unit ``embedding``."""
+        texts = summaries.withColumn("text", fingerprint("summary"))
+        parts = _uses(texts).join(self.table.lookup().drop("encoder"), "word")
+        vectors = _summed(parts, "text").withColumn("vector", unit_vector("vector"))
+        return texts.join(vectors, "text").select("summary", F.expr("cast(vector AS array<float>)")).toDF(
+            "summary", "embedding"
+        )
+
+    def understood(self, rows: DataFrame) -> DataFrame:
+        """The ``id`` of each row whose ``summary`` has a word that the encoder knows."""
+        uses = rows.select("id", F.explode(words("summary")).alias("word"))
+        return uses.join(self.table.lookup(), "word", "left_semi").select("id").distinct()
+
+
+def imitate_encoder(examples: DataFrame) -> WordEncoder:
+    """Learn an encoder from all rows of ``summary`` and usable ``embedding``.
+
+    A few steps of conjugate gradients solve the regression, each in one pass over the uses of words.
+    The encoder's name ends in a digest of the examples, so two models never pass for one.
+    """
+    spark = examples.sparkSession
+    distinct = examples.select("summary", "embedding").withColumn(
+        "text", fingerprint("summary", "embedding")
+    )
+    texts = spill(distinct.dropDuplicates(["text"]), digest=F.bit_xor(F.xxhash64("text")))
+    dimension = stored_dimension(spark)
+    name = f"LEARNED-WORDS-{dimension}-{(texts.metrics['digest'] or 0) % 2**32:08X}"
+    if not texts.rows:
+        blank = spark.range(1).select(F.lit(""), F.array_repeat(F.lit(1.0), dimension), F.lit(name))
+        return WordEncoder.of(blank.toDF("word", "vector", "encoder"))
+
+    uses = spill(_uses(texts.frame)).frame
+    wanted = uses.join(texts.frame.select("text", unit_vector("embedding").alias("vector")), "text")
+    scales = uses.groupBy("word").agg(F.expr(f"sum(weight * weight) + {_RIDGE} AS scale"))
+    state = _summed(wanted, "word").join(scales, "word").selectExpr(
+        "word",
+        "scale",
+        "transform(vector, x -> 0D) AS vector",
+        "vector AS residual",
+        "transform(vector, x -> x / scale) AS direction",
+    )
+    state = spill(state).frame
+    for _ in range(_STEPS):
+        state = _step(state, uses)
+    return WordEncoder.of(state.select("word", "vector", F.lit(name).alias("encoder")))
+
+
+def _uses(texts: DataFrame) -> DataFrame:
+    """The distinct words of each ``text``, weighted so that their squares add up to one."""
+    listed = texts.select("text", F.array_union(words("summary"), F.array(F.lit(""))).alias("words"))
+    return listed.selectExpr("text", "1 / sqrt(size(words)) AS weight", "explode(words) AS word")
+
+
+def _summed(rows: DataFrame, key: str) -> DataFrame:
+    """The sum of ``weight`` times ``vector`` for each key. Each batch is summed before the shuffle."""
+
+    def add_up(table: pa.Table, *_) -> Iterator[dict]:
+        codes = codes_of(table[key])
+        order = np.argsort(codes, kind="stable")
+        firsts = run_starts(codes[order])
+        terms = matrix_of(table["vector"]) * table["weight"].to_numpy()[:, None]
+        sums = lists_of(np.add.reduceat(terms[order], firsts))
+        yield {key: table[key].take(order[firsts]), "weight": np.ones(len(sums)), "vector": sums}
+
+    def add_up_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(next(add_up(pa.table(batch)))).to_batches()
+
+    columns = "weight double, vector array<double>"
+    partial = rows.select(key, "weight", "vector").mapInArrow(add_up_batches, f"{key} string, {columns}")
+    return whole_groups(partial, [key]).run(add_up, columns, [key], order=[]).drop("weight")
+
+
+def _step(state: DataFrame, uses: DataFrame) -> DataFrame:
+    """Move the vectors along their ``direction``, and choose the next one."""
+
+    def dot(a: str, b: str, divisor: str = "1"):
+        terms = f"zip_with({a}, {b}, (x, y) -> x * y)"
+        return F.expr(f"sum(aggregate({terms}, 0D, (total, term) -> total + term) / {divisor})")
+
+    directions = spill(state.selectExpr("word", "direction AS vector")).lookup()
+    per_text = _summed(uses.join(directions, "word"), "text")
+    moved = spill(
+        state.join(_summed(uses.join(per_text, "text"), "word").toDF("word", "effect"), "word")
+        .withColumn("effect", F.expr(f"zip_with(effect, direction, (e, d) -> e + {_RIDGE}D * d)")),
+        curvature=dot("direction", "effect"),
+        error=dot("residual", "residual", "scale"),
+        overlap=dot("residual", "effect", "scale"),
+        reach=dot("effect", "effect", "scale"),
+    )
+    curvature, error, overlap, reach = map(moved.metrics.get, ("curvature", "error", "overlap", "reach"))
+    if curvature <= 0:
+        return state
+    length = error / curvature
+    kept = (error - 2 * length * overlap + length**2 * reach) / error
+    updates = {
+        "vector": f"zip_with(vector, direction, (v, d) -> v + {length:e} * d)",
+        "residual": f"zip_with(residual, effect, (r, e) -> r - {length:e} * e)",
+    }
+    following = F.expr(f"zip_with(residual, direction, (r, d) -> r / scale + {kept:e} * d)")
+    stepped = moved.frame.withColumns({name: F.expr(sql) for name, sql in updates.items()})
+    return stepped.withColumn("direction", following).drop("effect")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import clean_program, is_blank, or_empty, strip
 from ticketloom.functions.vectors import is_finite, is_zero
-from ticketloom.runtime import lookup, materialize, stored_dimension
+from ticketloom.runtime import lookup, spill, stored_dimension
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +60,9 @@ def align(
 
     Raises:
         InvalidInput: If a needed column is missing, if the vectors say that they come from several
-            encoders, or with ``stop_on_faults`` if any vector has a fault.
+            encoders, if there are vectors and all have a fault, or with ``stop_on_faults`` if any has.
     """
-    checked = materialize(
+    checked = spill(
         _checked(issues, vectors, dimension).select(
             "source_row",
             strip("issue_key").alias("issue_key"),
@@ -80,7 +80,7 @@ def align(
     if checked.metrics["mixed"]:
         raise InvalidInput("the vectors come from several encoders and cannot be compared")
     found = {fault: checked.metrics[fault] for fault in FAULTS if checked.metrics[fault]}
-    if found and stop_on_faults:
+    if found and (stop_on_faults or not checked.metrics["aligned"]):
         raise InvalidInput(f"the vectors do not fit the issues: {found}")
     if found:
         log.warning("set aside faulty vectors: %s", found)

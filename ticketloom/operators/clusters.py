@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import AuditFailed
 from ticketloom.ordering import first_row, ordered_lists, rank_within
-from ticketloom.runtime import Stored, materialize
+from ticketloom.runtime import Stored, lookup, materialize
 from ticketloom.similarity.blocking import Blocking
 from ticketloom.similarity.linkage import (
     AUDIT_TOLERANCE,
@@ -23,7 +23,7 @@ from ticketloom.similarity.linkage import (
     linkage_merges,
 )
 from ticketloom.similarity.pairs import weakest_pairs
-from ticketloom.similarity.search import matches_by_label
+from ticketloom.similarity.search import matches_across_labels
 from ticketloom.similarity.tiles import with_fingerprint
 from ticketloom.sinks.editions import DELETED
 
@@ -58,8 +58,8 @@ def list_clusters(labels: Stored) -> DataFrame:
     members, cluster = labels.frame.where("size > 1"), ["program", "cluster_id", "size"]
     largest = labels.metrics["largest"]
     clusters = ordered_lists(members, cluster, "source_row", "issue_key", "keys", largest)
-    order = [F.desc("size"), "keys", "cluster_id"]
-    numbered = rank_within(clusters, PROGRAM, order, "cluster_no", labels.metrics["clusters"])
+    order, count = [F.desc("size"), F.slice("keys", 1, 2)], labels.metrics["clusters"]
+    numbered = rank_within(clusters, PROGRAM, order, "cluster_no", count, ["keys", "cluster_id"])
     return numbered.selectExpr(
         "program",
         "cluster_no",
@@ -157,15 +157,11 @@ def match_across_programs(
 ) -> DataFrame:
     """The clusters whose representative is similar to that of a cluster in another program."""
     chosen = representatives(labels).select("source_row", "cluster_id").join(issues, "source_row")
-    chosen = materialize(
-        chosen.selectExpr("0 AS fleet", "cluster_id AS id", "embedding AS features", "program")
-    ).frame
-    per_program = matches_by_label(
-        chosen, chosen.withColumnRenamed("program", "label"), ["fleet"], threshold
-    )
+    chosen = chosen.selectExpr("cluster_id AS id", "embedding AS features", "program AS label")
+    chosen = materialize(chosen).frame
     return (
-        per_program.join(chosen.select("id", "program"), "id")
-        .where("label != program")
+        matches_across_labels(chosen, threshold)
+        .join(chosen.selectExpr("id", "label AS program"), "id")
         .groupBy("id", "program")
         .agg(
             F.expr("int(count(*)) AS other_programs"),
@@ -233,3 +229,44 @@ def compare_clusters(old: DataFrame, new: DataFrame) -> DataFrame:
             f"{change} AS change",
         )
     )
+
+
+def compare_labellings(first: DataFrame, second: DataFrame) -> DataFrame:
+    """How far any two label tables agree in each ``program``, on the issues that both have.
+
+    Pairs are counted from the sizes of the clusters and of their overlaps, and never listed.
+
+    Returns:
+        The ``issues``; the pairs that share a cluster in the first (``pairs_a``), in the second
+        (``pairs_b``) and in both; the issues whose cluster mates are ``unchanged``; and the adjusted
+        Rand index, which is 1 for equal clusterings and about 0 for unrelated ones.
+    """
+    both = first.selectExpr("source_row", "program", "cluster_id AS a").join(
+        second.selectExpr("source_row", "cluster_id AS b"), "source_row"
+    )
+    overlaps = materialize(both.groupBy("program", "a", "b").agg(F.count("*").alias("n"))).frame
+
+    def sizes(side: str) -> DataFrame:
+        return lookup(overlaps.groupBy("program", side).agg(F.sum("n").alias(f"n_{side}")))
+
+    def pairs(size: str) -> str:
+        return f"sum(cast(n AS decimal(19)) * ({size} - 1)) div 2"
+
+    # The index with both its terms times all pairs, in whole numbers, so that zero is exact.
+    everything = "cast(cast(issues AS decimal(19)) * (issues - 1) div 2 AS decimal(18))"
+    by_chance = "2 * cast(pairs_a AS decimal(18)) * cast(pairs_b AS decimal(18))"
+    index = f"""try_divide(double(2 * pairs_both * {everything} - {by_chance}),
+        double((pairs_a + pairs_b) * {everything} - {by_chance}))"""
+    return (
+        overlaps.join(sizes("a"), ["program", "a"])
+        .join(sizes("b"), ["program", "b"])
+        .groupBy("program")
+        .agg(
+            F.sum("n").alias("issues"),
+            F.expr(f"{pairs('n_a')} AS pairs_a"),
+            F.expr(f"{pairs('n_b')} AS pairs_b"),
+            F.expr(f"{pairs('n')} AS pairs_both"),
+            F.expr("sum(if(n = n_a AND n = n_b, n, 0)) AS unchanged"),
+        )
+        .withColumn("adjusted_rand", F.expr(f"coalesce({index}, 1D)"))
+    )

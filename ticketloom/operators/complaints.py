@@ -7,9 +7,10 @@ from ticketloom.functions.text import clean_program, known_vin
 from ticketloom.functions.vectors import is_usable
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items
 from ticketloom.ordering import first_row
-from ticketloom.runtime import materialize, stored_dimension
+from ticketloom.runtime import laid_out, materialize, spill, stored_dimension
 from ticketloom.similarity.linkage import complete_linkage
 from ticketloom.similarity.search import matches_by_label
+from ticketloom.similarity.tiles import with_fingerprint
 
 
 def complaint_items(complaints: DataFrame, *columns: str) -> DataFrame:
@@ -64,17 +65,17 @@ def assign_to_defects(
     )
 
 
-def duplicate_alerts(
-    items: DataFrame, issues: DataFrame, threshold: float = THRESHOLD
-) -> DataFrame:
-    """The complaint items that match aligned issues, each with its best match and their number."""
-    known = as_items(issues).withColumn("label", F.lit(0))
-    return (
-        matches_by_label(items, known, PROGRAM, threshold)
-        .withColumnsRenamed({"id": "complaint_id", "hit_id": "source_row"})
-        .join(issues.select("source_row", "issue_key"), "source_row")
-        .select("complaint_id", "program", "source_row", "issue_key", "similarity", "matches")
-    )
+def alert_corpus(issues: DataFrame) -> DataFrame:
+    """Aligned issues, prepared for ``duplicate_alerts`` and stored by program."""
+    known = as_items(issues).selectExpr("program", "id", "features", "issue_key AS key", "0 AS label")
+    return spill(laid_out(with_fingerprint(known, PROGRAM), "program")).frame
+
+
+def duplicate_alerts(items: DataFrame, corpus: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The complaint items that match an ``alert_corpus``, with their best match and their number."""
+    hit = ("hit_id AS source_row", "hit_key AS issue_key", "similarity", "matches")
+    found = matches_by_label(items, corpus, PROGRAM, threshold)
+    return found.selectExpr("id AS complaint_id", "program", *hit)
 
 
 def _has_usable_vector(complaints: DataFrame) -> Column:

@@ -10,8 +10,9 @@ from ticketloom.encoders import Encode, Encoder
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import strip
 from ticketloom.kernels.batches import unit_rows
+from ticketloom.learning.text_encoder import WordEncoder
 from ticketloom.operators.alignment import vector_states
-from ticketloom.runtime import materialize, spread
+from ticketloom.runtime import spill, spread
 
 BATCH_SIZE = 16
 
@@ -22,7 +23,9 @@ def with_summary(rows: DataFrame) -> DataFrame:
     return rows.withColumn("summary", strip("summary")).where("summary != ''")
 
 
-def embed(rows: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> DataFrame:
+def embed(
+    rows: DataFrame, encoder: Encoder | WordEncoder, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """The rows ``with_summary``, plus the summary's unit ``embedding`` and the ``encoder`` name.
 
     Each distinct summary is encoded once. That saves model time, and gives equal summaries equal
@@ -30,7 +33,18 @@ def embed(rows: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> Da
     """
     if batch_size < 1:
         raise InvalidInput(f"the batch size must be positive, not {batch_size}")
+    texts = with_summary(rows)
+    distinct = spread(texts.select("summary").distinct())
+    if isinstance(encoder, WordEncoder):
+        vectors = encoder.encode(distinct)
+    else:
+        vectors = _run_model(distinct, encoder, batch_size)
+    return texts.join(vectors.hint("merge"), "summary").select(
+        *rows.columns, "embedding", F.lit(encoder.name).alias("encoder")
+    )
 
+
+def _run_model(summaries: DataFrame, encoder: Encoder, batch_size: int) -> DataFrame:
     def load() -> Encode:
         encode = encoder.load()
 
@@ -45,12 +59,7 @@ def embed(rows: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> Da
         return unit_vectors
 
     encode = predict_batch_udf(load, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
-    texts = with_summary(rows)
-    distinct = spread(texts.select("summary").distinct())
-    vectors = distinct.withColumn("embedding", encode("summary")).hint("merge")
-    return texts.join(vectors, "summary").select(
-        *rows.columns, "embedding", F.lit(encoder.name).alias("encoder")
-    )
+    return summaries.withColumn("embedding", encode("summary"))
 
 
 def refresh(
@@ -77,7 +86,7 @@ def refresh(
         .when(F.lit(one_encoder) & (made_by != encoder.name), "replaced")
         .otherwise("kept")
     )
-    planned = materialize(
+    planned = spill(
         with_summary(vector_states(issues, vectors, encoder.dimension))
         .withColumns({"action": action, "encoder": made_by})
         .select("source_row", "issue_key", "summary", "action", "embedding", "encoder")

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.text import or_empty, strip
+from ticketloom.functions.dates import utc_day
+from ticketloom.functions.text import clean_program, or_empty, strip
 from ticketloom.operators.allowlist import Allowlist, CheckedFiles
+from ticketloom.operators.defects import is_open
 from ticketloom.operators.fields import TEXT_FIELDS
 from ticketloom.operators.matching import best_pair, issue_columns, tried_pairs
 from ticketloom.ordering import first_row, group_size_bound, look_back
@@ -86,6 +88,50 @@ def status_runs(tickets: DataFrame) -> DataFrame:
     return closed.select(*key, "version_no", "status", "valid_from", "valid_to", "records")
 
 
+def backlog_by_day(tickets: DataFrame) -> DataFrame:
+    """Each program's open tickets at the end of every UTC day on which they changed.
+
+    A ticket is where its latest readable fetch puts it. Only its moves into and out of backlogs are
+    summed, so the work does not grow with the days for which it stays open.
+
+    Returns:
+        The tickets that ``entered`` and ``exited``, the ``open_issues``, and their ``mean_age_days``
+        since they last entered, which is null if there are none.
+    """
+    backlog = F.when(is_open(), clean_program("program"))
+    days = (
+        with_known_key(tickets)
+        .where("readable")
+        .groupBy("issue_key", F.unix_date(utc_day("fetched_at")).alias("day"))
+        .agg(F.max_by(or_empty(backlog), F.struct("fetched_at", "record_id")).alias("backlog"))
+    )
+    # A ticket or a program has one row per day here, so these windows are small whatever the skew.
+    history = Window.partitionBy("issue_key").orderBy("day")
+    moves = days.withColumn("before", F.lag("backlog", 1, "").over(history)).where("backlog != before")
+    ends = "stack(2, backlog, 1, day, before, -1, -since) AS (program, change, entry_days)"
+    so_far = Window.partitionBy("program").orderBy("day")
+    return (
+        moves.withColumn("since", F.lag("day").over(history))
+        .selectExpr("day", ends)
+        .where("program != ''")
+        .groupBy("program", "day")
+        .agg(
+            F.expr("count_if(change > 0) AS entered"),
+            F.expr("count_if(change < 0) AS exited"),
+            F.sum(F.sum("change")).over(so_far).alias("open_issues"),
+            F.sum(F.sum("entry_days")).over(so_far).alias("entry_days"),
+        )
+        .selectExpr(
+            "program",
+            "date_from_unix_date(day) AS backlog_day",
+            "entered",
+            "exited",
+            "open_issues",
+            "try_divide(day * open_issues - entry_days, open_issues) AS mean_age_days",
+        )
+    )
+
+
 def keyed_issues(issues: DataFrame) -> DataFrame:
     """An exported issue table as a table with one row per key and no nulls."""
     return latest_per_key(issues).select(*(or_empty(name).alias(name) for name in ISSUE_HEADERS))

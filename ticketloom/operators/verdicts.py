@@ -7,28 +7,32 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import strip
 from ticketloom.functions.vectors import SIMILARITY_PLACES, cosine
-from ticketloom.operators.clusters import THRESHOLD, as_items
+from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items
 from ticketloom.ordering import first_row
 from ticketloom.runtime import lookup, materialize
 from ticketloom.similarity.components import connected_components
 from ticketloom.similarity.linkage import AUDIT_TOLERANCE
-from ticketloom.similarity.pairs import weakest_pairs
+from ticketloom.similarity.linkage_passes import merge_across_tasks
+from ticketloom.similarity.pairs import check_threshold, weakest_pairs
+from ticketloom.similarity.tiles import collapse_copies, with_fingerprint
 
 
-def judged_pairs(reviews: DataFrame, issues: DataFrame) -> DataFrame:
-    """The latest verdict on each unordered pair of different keys.
-
-    A key stands for its first aligned issue, and a pair with an unknown key drops out.
-
-    Returns:
-        ``key_a`` < ``key_b``, ``is_duplicate``, the two issues as ``a`` and ``b``, ``similarity``.
-    """
-    verdicts = (
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """The latest ``is_duplicate`` of each unordered pair of different keys, ``key_a`` < ``key_b``."""
+    return (
         reviews.withColumns({"key_a": strip("key_a"), "key_b": strip("key_b")})
         .where("key_a != key_b AND is_duplicate IS NOT NULL")
         .groupBy(F.expr("least(key_a, key_b) AS key_a"), F.expr("greatest(key_a, key_b) AS key_b"))
         .agg(F.expr("max_by(is_duplicate, struct(reviewed_at, review_id)) AS is_duplicate"))
     )
+
+
+def judged_pairs(reviews: DataFrame, issues: DataFrame) -> DataFrame:
+    """The ``latest_verdicts``, with the two issues as ``a`` and ``b`` and their ``similarity``.
+
+    A key stands for its first aligned issue, and a pair with an unknown key drops out.
+    """
+    verdicts = latest_verdicts(reviews)
     first = first_row(issues, ["issue_key"], ["source_row"])
     keyed = lookup(first.select("issue_key", F.struct("*").alias("issue")))
     return (
@@ -88,6 +92,53 @@ def group_confirmed(pairs: DataFrame, issues: DataFrame, threshold: float = THRE
     )
 
 
+def cluster_under_verdicts(
+    issues: DataFrame, verdicts: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Complete linkage that starts from the confirmed groups and never joins a rejected pair.
+
+    Args:
+        issues: Aligned issues.
+        verdicts: The source rows ``a`` and ``b`` of two issues of one program, and ``is_duplicate``.
+
+    Returns:
+        Each issue's ``source_row`` and ``cluster_id``, stored.
+    """
+    check_threshold(threshold)
+    groups = connected_components(verdicts.where("is_duplicate")).toDF("id", "cluster_id")
+    ends = verdicts.selectExpr("stack(2, a, b, b, a) AS (id, other)", "is_duplicate")
+    counts = lookup(ends.groupBy("id").count())
+    # A pair is listed by its less reviewed end, so that a much reviewed ticket gets no long list.
+    apart = (
+        ends.join(counts, "id")
+        .join(counts.toDF("other", "other_count"), "other")
+        .groupBy("id")
+        .agg(F.expr("collect_list(other) FILTER (WHERE NOT is_duplicate AND count <= other_count)"))
+        .toDF("id", "apart")
+    )
+    parts = lookup(issues.groupBy("program").agg(F.min("source_row").alias("part")))
+    # Copies end up together and can stand for each other, unless one of them was reviewed.
+    stands_alone = F.isnotnull("apart") | F.lit(threshold >= 1)
+    rows = materialize(
+        with_fingerprint(as_items(issues), PROGRAM)
+        .join(parts, "program")
+        .join(apart.join(groups, "id", "left"), "id", "left")
+        .select(
+            "part",
+            "id",
+            "features",
+            "apart",
+            F.coalesce("cluster_id", "id").alias("cluster_id"),
+            F.when(stands_alone, F.col("id").cast("string")).otherwise(F.col("fingerprint")).alias("kind"),
+        )
+    ).frame
+    distinct = materialize(collapse_copies(rows, ["kind"])).frame
+    labels = merge_across_tasks(distinct.drop("kind"), threshold, with_tree=False)[0]
+    by_kind = lookup(labels.join(distinct.select("id", "kind"), "id").drop("id"))
+    labelled = rows.select("id", "kind").join(by_kind, "kind")
+    return materialize(labelled.selectExpr("id AS source_row", "cluster_id")).frame
+
+
 def find_disagreements(pairs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The judged pairs that the clusters get wrong, and why. Their issues need a ``cluster_id``."""
     cause = (

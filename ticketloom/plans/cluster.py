@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.errors import InvalidInput
 from ticketloom.functions.dates import found_day
 from ticketloom.functions.text import clean_program, or_empty, strip, words
 from ticketloom.functions.vectors import is_usable
-from ticketloom.operators import clusters
+from ticketloom.operators import clusters, verdicts
 from ticketloom.operators.alignment import align
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items, label_issues
 from ticketloom.operators.history import with_known_key
@@ -23,8 +24,8 @@ from ticketloom.plans.common import (
     output_folder,
 )
 from ticketloom.plans.embed import STORED_ENCODER
-from ticketloom.runtime import materialize, stored_dimension
-from ticketloom.similarity.blocking import random_cells, rare_words
+from ticketloom.runtime import lookup, materialize, stored_dimension
+from ticketloom.similarity.blocking import RANDOM_CELLS, RARE_WORDS
 from ticketloom.similarity.linkage import complete_linkage, linkage_merges
 from ticketloom.similarity.pairs import check_threshold, linked_families
 from ticketloom.sinks.editions import Table
@@ -74,13 +75,20 @@ def cluster_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    encoder_name: str = STORED_ENCODER,
+    encoder_name: str | None = None,
     threshold: float = THRESHOLD,
     single_file: bool = False,
     stop_on_faults: bool = False,
 ) -> DataFrame:
-    """Write the readable ``report`` on the duplicate clusters, and return its lines as written."""
+    """Write the readable ``report`` on the duplicate clusters, and return its lines as written.
+
+    Its title names the given encoder, or else the one that the vectors state.
+    """
     found = cluster_issues(spark, data_dir, threshold, stop_on_faults, output_dir)
+    vectors = read_table(spark, data_dir, "issue_vectors")
+    if encoder_name is None and "encoder" in vectors.columns:
+        encoder_name = vectors.agg(F.max("encoder")).first()[0]
+    encoder_name = encoder_name or STORED_ENCODER
     folder = f"{output_folder(spark, output_dir)}/report"
     return read_lines(spark, write_report(found, folder, encoder_name, threshold, single_file))
 
@@ -160,7 +168,7 @@ def related_groups(spark: SparkSession, data_dir: str, threshold: float = THRESH
 
 def approx_clusters(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Labels for programs too large to compare all pairs. A few duplicates may stay apart."""
-    labels = label_issues(aligned_issues(spark, data_dir), threshold, random_cells)
+    labels = label_issues(aligned_issues(spark, data_dir), threshold, RANDOM_CELLS)
     return labels.frame.select("source_row", "issue_key", "program", "cluster_id")
 
 
@@ -168,15 +176,13 @@ def cluster_by_wording(
     spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Duplicate tickets by the words of their summaries, for when there are no vectors."""
-    items = with_known_key(read_table(spark, data_dir, "issue_rows")).select(
-        F.col("source_row").alias("id"),
-        "issue_key",
-        clean_program("program").alias("program"),
-        F.sort_array(words("summary")).alias("features"),
-    )
-    worded = materialize(items).frame.where("size(features) > 0")
-    labels = complete_linkage(worded, PROGRAM, threshold, rare_words).frame
-    return labels.where("size > 1").withColumnRenamed("id", "source_row").selectExpr(*_LABELS)
+    return _wording_labels(spark, data_dir, threshold).where("size > 1").selectExpr(*_LABELS)
+
+
+def cluster_agreement(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """How far the clusters by stored vectors and those by wording agree in each program."""
+    by_vectors = label_issues(aligned_issues(spark, data_dir), threshold).frame
+    return clusters.compare_labellings(by_vectors, _wording_labels(spark, data_dir, threshold))
 
 
 def cluster_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.25) -> DataFrame:
@@ -191,6 +197,71 @@ def cluster_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.
     )
 
 
+def run_review(
+    issues: DataFrame,
+    vectors: DataFrame,
+    reviews: DataFrame,
+    output_dir: str,
+    threshold: float = THRESHOLD,
+) -> JobResult:
+    """Write ``reviewed_labels``: clusters that keep confirmed duplicates together and rejects apart.
+
+    ``conflicts`` counts the rejected pairs inside a cluster, which only a chain of confirmed pairs can
+    put there. Such verdicts are listed in ``unheeded_verdicts`` as ``overruled``, beside those that
+    were ignored for an ``unknown_key`` or an ``other_program``. Faulty vectors go to ``vector_faults``.
+
+    Raises:
+        InvalidInput: If there are issues and none has a sound vector. Nothing is written then.
+    """
+    check_threshold(threshold)
+    spark, aligned = issues.sparkSession, align(issues, vectors)
+    if not aligned.counts["aligned"] and not issues.isEmpty():
+        raise InvalidInput("none of the issues has a vector")
+    pairs = materialize(
+        verdicts.judged_pairs(reviews, aligned.issues).selectExpr(
+            "key_a",
+            "key_b",
+            "is_duplicate",
+            "a.program = b.program AS counts",
+            "a.source_row AS a",
+            "b.source_row AS b",
+        )
+    ).frame
+    labels = verdicts.cluster_under_verdicts(aligned.issues, pairs.where("counts"), threshold)
+
+    placed = pairs.join(labels.toDF("a", "cluster_id"), "a").join(labels.toDF("b", "other"), "b")
+    placed = materialize(placed.selectExpr("*", "NOT is_duplicate AND cluster_id = other AS overruled"))
+    conflicts = placed.frame.groupBy("cluster_id").agg(F.count_if("overruled").alias("conflicts"))
+    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("size"))
+    rows = (
+        aligned.issues.join(labels, "source_row")
+        .join(lookup(sizes.join(conflicts, "cluster_id", "left")), "cluster_id")
+        .selectExpr(*_LABELS, "coalesce(conflicts, 0) AS conflicts")
+    )
+    reason = """CASE WHEN counts IS NULL THEN 'unknown_key'
+                     WHEN NOT counts THEN 'other_program'
+                     WHEN overruled THEN 'overruled' END"""
+    verdict = ["key_a", "key_b", "is_duplicate"]
+    unheeded = verdicts.latest_verdicts(reviews).join(placed.frame, verdict, "left")
+    unheeded = unheeded.selectExpr(*verdict, f"{reason} AS reason").dropna()
+
+    Table(spark, f"{output_dir}/vector_faults").replace(aligned.faults)
+    listed = Table(spark, f"{output_dir}/unheeded_verdicts").replace(
+        unheeded, overruled=F.expr("count_if(reason = 'overruled')")
+    )
+    table, overruled = Table(spark, f"{output_dir}/reviewed_labels"), listed.metrics["overruled"]
+    counts = aligned.counts | {"overruled": overruled, "ignored": listed.rows - overruled}
+    return finish("review", table.replace(rows).frame, counts, labels=table.current().path)
+
+
+def apply_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Every issue's cluster once people's verdicts are heeded, written to ``reviewed_labels``."""
+    reviews, folder = read_table(spark, data_dir, "duplicate_reviews"), output_folder(spark, output_dir)
+    return run_review(*issues_and_vectors(spark, data_dir), reviews, folder, threshold).rows
+
+
 def run_cluster_update(stored: Table, issues: DataFrame, threshold: float = THRESHOLD) -> JobResult:
     """Bring a table of labels, keyed by ``source_row``, up to date with the aligned issues.
 
@@ -222,3 +293,15 @@ def update_clusters(
         early = issues.where(found_day("found_datetime") < F.lit(known_before).cast("date"))
         stored.replace(label_issues(early.drop("found_datetime"), threshold).frame)
     return run_cluster_update(stored, issues.drop("found_datetime"), threshold).rows
+
+
+def _wording_labels(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
+    items = with_known_key(read_table(spark, data_dir, "issue_rows")).select(
+        F.col("source_row").alias("id"),
+        "issue_key",
+        clean_program("program").alias("program"),
+        F.sort_array(words("summary")).alias("features"),
+    )
+    worded = materialize(items).frame.where("size(features) > 0")
+    labels = complete_linkage(worded, PROGRAM, threshold, RARE_WORDS).frame
+    return labels.withColumnRenamed("id", "source_row")

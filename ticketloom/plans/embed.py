@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ticketloom.encoders import Encoder, hashed_words, sentence_model
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import is_blank
 from ticketloom.functions.vectors import unit_vector
-from ticketloom.learning.text_encoder import imitate_encoder
+from ticketloom.learning.text_encoder import WordEncoder, imitate_encoder
 from ticketloom.operators import alignment
 from ticketloom.operators.embedding import BATCH_SIZE, embed, refresh
 from ticketloom.plans.common import (
@@ -21,11 +22,12 @@ from ticketloom.plans.common import (
     issues_and_vectors,
     output_folder,
 )
-from ticketloom.runtime import materialize
-from ticketloom.sinks.editions import Table
+from ticketloom.runtime import materialize, spill
+from ticketloom.schemas import ISSUE_HEADERS
+from ticketloom.sinks.editions import DELETED, Table
 from ticketloom.sinks.text import write_csv
 from ticketloom.sources.issue_csv import sheet_rows
-from ticketloom.sources.tables import read_table
+from ticketloom.sources.tables import KEYS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,7 @@ STAND_IN = hashed_words()
 def run_embed(
     issues: DataFrame,
     output_dir: str,
-    encoder: Encoder,
+    encoder: Encoder | WordEncoder,
     batch_size: int = BATCH_SIZE,
     single_file: bool = False,
 ) -> JobResult:
@@ -49,12 +51,21 @@ def run_embed(
 
     Args:
         issues: ``source_row`` and ``summary``, and optionally ``file_id`` and ``issue_key``.
+
+    Raises:
+        InvalidInput: If there are issues and none has a summary. Earlier outputs then stay current.
     """
+
+    def check(metrics: dict) -> None:
+        if not metrics["rows"] and not issues.isEmpty():
+            raise InvalidInput("none of the issues has a summary")
+
     require_columns(issues, "the issue table", "source_row", "summary")
     columns = [name for name in ("file_id", *METADATA_HEADERS) if name in issues.columns]
     table = Table(issues.sparkSession, f"{output_dir}/issue_vectors")
     vectors = table.replace(
         embed(issues.select(*columns), encoder, batch_size),
+        check=check,
         dimension=F.max(F.size("embedding")),
         keys=F.count("issue_key" if "issue_key" in columns else F.lit(None)),
     )
@@ -72,31 +83,42 @@ def run_embed(
 def run_embed_sheets(
     files: DataFrame,
     output_dir: str,
-    encoder: Encoder,
+    encoder: Encoder | WordEncoder,
     batch_size: int = BATCH_SIZE,
     single_file: bool = False,
     stop_on_faults: bool = False,
+    also_needed: Sequence[str] = (),
 ) -> JobResult:
     """``run_embed`` for issue sheets.
 
-    Sheets without a Summary column or without any summary are listed in ``refused_sheets``. With
-    ``stop_on_faults`` they fail the run before anything is embedded.
+    Sheets without a Summary column, without any summary or without a column that is ``also_needed``
+    are listed in ``refused_sheets``. They fail the run, before anything is embedded, with
+    ``stop_on_faults`` or if no other sheet is left.
     """
-    rows = materialize(sheet_rows(files).select("file_id", *METADATA_HEADERS)).frame
     is_record = F.col("source_row") >= 0
-    reason = (
-        F.when(F.count("summary") == 0, "no_summary_column")
-        .when(F.count_if(is_record & ~is_blank("summary")) == 0, "no_summary")
-        .alias("reason")
-    )
+    columns = dict.fromkeys(["file_id", *METADATA_HEADERS, *also_needed])
+    rows = materialize(sheet_rows(files).select(*columns), sheets=F.count_if(~is_record))
+    reason = F.when(F.count("summary") == 0, "no_summary_column")
+    reason = reason.when(F.count_if(is_record & ~is_blank("summary")) == 0, "no_summary")
+    for name in also_needed:
+        reason = reason.when(F.count(name) == 0, f"no_{ISSUE_HEADERS[name].lower()}_column")
+    names = files.select("file_id", "file_name" if "file_name" in files.columns else "file_id")
+    names = names.toDF("file_id", "name").selectExpr("file_id", "string(name) AS file_name")
     refusals = Table(files.sparkSession, f"{output_dir}/refused_sheets")
-    refused = refusals.replace(rows.groupBy("file_id").agg(reason).dropna()).rows
-    if refused and stop_on_faults:
-        raise InvalidInput(f"{refused} sheets have no summary; see {refusals.folder}")
-    if refused:
-        log.warning("refused %d sheets without a summary", refused)
-    result = run_embed(rows.where(is_record), output_dir, encoder, batch_size, single_file)
-    return JobResult(result.rows, result.counts | {"refused_sheets": refused}, result.paths)
+    refused = refusals.replace(
+        names.join(rows.frame.groupBy("file_id").agg(reason.alias("reason")).dropna(), "file_id"),
+        first=F.expr("min_by(file_name || ' has ' || replace(reason, '_', ' '), file_id)"),
+    )
+    message = f"{refused.rows} sheets are refused; {refused.metrics['first']}; see {refusals.folder}"
+    records = rows.frame.where(is_record)
+    if refused.rows and (stop_on_faults or refused.rows == rows.metrics["sheets"]):
+        raise InvalidInput(message)
+    if refused.rows:
+        log.warning(message)
+    if refused.rows and also_needed:
+        records = records.join(refused.lookup(), "file_id", "left_anti")
+    result = run_embed(records, output_dir, encoder, batch_size, single_file)
+    return JobResult(result.rows, result.counts | {"refused_sheets": refused.rows}, result.paths)
 
 
 def embed_summaries(
@@ -121,9 +143,17 @@ def embed_semantic_model(
 def embed_learned_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """``embed_summaries`` with an encoder learned from the stored vectors, to compare with them."""
-    encoder = imitate_encoder(aligned_issues(spark, data_dir, "summary"))
-    return embed_summaries(spark, data_dir, output_dir, encoder)
+    """``embed_summaries`` with an encoder learned from the stored vectors, to search among them."""
+    folder = output_folder(spark, output_dir)
+    encoder = learn_encoder(aligned_issues(spark, data_dir, "summary"), folder)
+    return run_embed_sheets(read_table(spark, data_dir, "issue_csv_files"), folder, encoder).rows
+
+
+def learn_encoder(issues: DataFrame, output_dir: str) -> WordEncoder:
+    """Learn an encoder from aligned issues, and store it as ``word_vectors`` for ``WordEncoder.of``."""
+    encoder = imitate_encoder(issues)
+    Table(issues.sparkSession, f"{output_dir}/word_vectors").replace(encoder.table.frame)
+    return encoder
 
 
 def refresh_vectors(
@@ -135,16 +165,28 @@ def refresh_vectors(
     batch_size: int = BATCH_SIZE,
     one_encoder: bool = False,
 ) -> DataFrame:
-    """Write up-to-date ``issue_vectors``, encoding only what is new, edited or badly stored."""
+    """Bring ``issue_vectors`` up to date, encoding only what is new, edited or badly stored.
+
+    The first run fills the table in the output folder. Later runs merge their changes into it by
+    source row, and write nothing if there are none.
+    """
     issues, vectors = issues_and_vectors(spark, data_dir)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/issue_vectors")
-    if table.current():
+    table = Table(spark, f"{output_folder(spark, output_dir)}/issue_vectors", KEYS["issue_vectors"])
+    if is_filled := table.current() is not None:
         vectors = table.read()
-    refreshed = table.replace(
+    refreshed = spill(
         refresh(issues, vectors, encoder, stored_encoder, batch_size, one_encoder),
         encoded=F.expr("count_if(action != 'kept')"),
         mixed=F.expr("min(encoder) != max(encoder)"),
     )
+    if is_filled:
+        gone = vectors.select("source_row").join(refreshed.frame, "source_row", "left_anti")
+        encoded = refreshed.frame.where("action != 'kept'").drop("action")
+        changes = materialize(encoded.unionByName(gone.withColumn(DELETED, F.lit(True)), True))
+        if changes.rows:
+            table.upsert(changes.frame)
+    else:
+        table.replace(refreshed.frame.drop("action"))
     log.info("encoded %(encoded)d of %(rows)d summaries", refreshed.metrics)
     if refreshed.metrics["mixed"]:
         log.warning("the table now mixes encoders, which clustering refuses; see one_encoder")

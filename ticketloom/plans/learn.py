@@ -61,7 +61,7 @@ def learn_themes(
     issues = aligned_issues(spark, data_dir)
     division = divide(issues, themes)
     table = Table(spark, f"{output_folder(spark, output_dir)}/theme_centres")
-    table.replace(matrix_table(spark, division.centres))
+    table.replace(division.table(spark))
     themed = assign_themes(issues, division)
     return themed.select("source_row", "program", "theme_no", "centre_similarity")
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from ticketloom.encoders import Encoder
 from ticketloom.functions.text import clean_program
 from ticketloom.learning.index import build_index, search_index
-from ticketloom.learning.text_encoder import imitate_encoder
+from ticketloom.learning.text_encoder import WordEncoder
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items, label_issues
 from ticketloom.operators.complaints import assign_to_defects, complaint_items, group_complaints
 from ticketloom.operators.embedding import embed
 from ticketloom.plans.common import aligned_issues, output_folder
+from ticketloom.plans.embed import learn_encoder
 from ticketloom.runtime import lookup, materialize
-from ticketloom.similarity.blocking import random_cells
+from ticketloom.similarity.blocking import RANDOM_CELLS
 from ticketloom.similarity.pairs import pairs_above, similarity_quantiles
-from ticketloom.similarity.search import nearest
+from ticketloom.similarity.search import nearest, nearest_others
 from ticketloom.sources.tables import read_table
 
 HITS = 5
@@ -37,7 +38,7 @@ def approx_similar_pairs(
 ) -> DataFrame:
     """Nearly all of ``similar_pairs``, for programs too large to compare every pair."""
     items = as_items(aligned_issues(spark, data_dir)).drop("issue_key")
-    pairs = pairs_above(items, PROGRAM, threshold, random_cells)
+    pairs = pairs_above(items, PROGRAM, threshold, RANDOM_CELLS)
     return pairs.selectExpr("id_a AS row_a", "id_b AS row_b", "program", "similarity")
 
 
@@ -52,7 +53,7 @@ def approx_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def nearest_issues(spark: SparkSession, data_dir: str, hits: int = HITS) -> DataFrame:
     """Each ticket's most similar other tickets in its program."""
     issues = _corpus(aligned_issues(spark, data_dir))
-    found = nearest(issues, issues, PROGRAM, hits, skip_own_key=True)
+    found = nearest_others(issues, PROGRAM, hits)
     return found.withColumnsRenamed({"id": "source_row", "hit_id": "hit_row"})
 
 
@@ -74,7 +75,7 @@ def approx_complaint_search(
 
 
 def run_text_search(
-    questions: DataFrame, issues: DataFrame, encoder: Encoder, hits: int = HITS
+    questions: DataFrame, issues: DataFrame, encoder: Encoder | WordEncoder, hits: int = HITS
 ) -> DataFrame:
     """The aligned issues that are closest in meaning to each question.
 
@@ -82,6 +83,10 @@ def run_text_search(
         questions: A unique ``id`` and the text as ``summary``. With a ``program`` column, each
             question is put to its own program; without one, to all tickets.
         encoder: Must place texts as the encoder of the issues' vectors does.
+
+    Returns:
+        The hits of each question, and whether it was ``understood``. That is false if a learned
+        encoder knows none of its words, in which case the hits are merely typical tickets.
     """
     if "program" not in questions.columns:
         questions, issues = (rows.withColumn("program", F.lit("")) for rows in (questions, issues))
@@ -89,19 +94,27 @@ def run_text_search(
         questions = questions.withColumn("program", clean_program("program"))
     answerable = questions.join(lookup(issues.select("program").distinct()), "program", "left_semi")
     asked = materialize(as_items(embed(answerable, encoder), "id")).frame
-    return nearest(asked, _corpus(issues), PROGRAM, hits).selectExpr("id", *_HIT)
+    found = nearest(asked, _corpus(issues), PROGRAM, hits).selectExpr("id", *_HIT)
+    if not isinstance(encoder, WordEncoder):
+        return found.withColumn("understood", F.lit(True))
+    understood = encoder.understood(asked).withColumn("understood", F.lit(True))
+    return found.join(understood, "id", "left").fillna({"understood": False})
 
 
 def search_by_text(
-    spark: SparkSession, data_dir: str, encoder: Encoder | None = None, hits: int = HITS
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder | WordEncoder | None = None,
+    hits: int = HITS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Answer the typed text of each complaint with the closest tickets of its program.
 
-    Without the encoder of the stored vectors, one is learned from them. It then understands the
-    languages in which the tickets are written.
+    Without the encoder of the stored vectors, one is learned from them and stored as
+    ``word_vectors``. It then understands the languages in which the tickets are written.
     """
     issues = aligned_issues(spark, data_dir, "summary")
-    encoder = encoder or imitate_encoder(issues)
+    encoder = encoder or learn_encoder(issues, output_folder(spark, output_dir))
     complaints = read_table(spark, data_dir, "complaints")
     questions = complaints.selectExpr("complaint_id AS id", "program", "summary").distinct()
     return run_text_search(questions, issues, encoder, hits).withColumnRenamed("id", "complaint_id")

@@ -81,6 +81,11 @@ def status_history(
     return Table(spark, f"{output_folder(spark, output_dir)}/status_history").replace(runs).frame
 
 
+def open_backlog(spark: SparkSession, data_dir: str, field_ids: FieldIds = FieldIds()) -> DataFrame:
+    """How many tickets each program had open from day to day, and how long they had been waiting."""
+    return history.backlog_by_day(fetched_tickets(spark, data_dir, field_ids, "status", "program"))
+
+
 def run_upsert(
     target: Table, records: DataFrame, allowlist: Allowlist, field_ids: FieldIds = FieldIds()
 ) -> JobResult:

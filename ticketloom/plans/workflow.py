@@ -18,12 +18,12 @@ from ticketloom.plans.cluster import run_clustering
 from ticketloom.plans.common import JobResult, finish, ingest_inputs, output_folder
 from ticketloom.plans.embed import STAND_IN, run_embed, run_embed_sheets
 from ticketloom.plans.ingest import run_ingest
-from ticketloom.runtime import concurrently, materialize
+from ticketloom.runtime import concurrently, materialize, spill
 from ticketloom.schemas import FieldIds
 from ticketloom.similarity.pairs import check_threshold
 from ticketloom.sinks.editions import Output, Table
 from ticketloom.sinks.report import write_report
-from ticketloom.sources.issue_csv import NEEDED_TO_CLUSTER, as_one_sheet, read_sheets
+from ticketloom.sources.issue_csv import NEEDED_TO_CLUSTER, as_one_sheet, check_sheets, sheet_rows
 from ticketloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -69,16 +69,14 @@ def run_workflow(
     def cluster() -> dict[str, int]:
         aligned = align(issues.read(), vectors.read(), ["summary"], encoder.dimension)
         labels = label_issues(aligned.issues.drop("summary"), threshold)
-        found = materialize(list_clusters(labels)).frame
-        rows = (
-            aligned.issues.join(labels.frame.select("source_row", "cluster_id"), "source_row")
-            .join(found.select("cluster_id", "cluster_no"), "cluster_id", "left")
-            .select(*_ISSUE, "cluster_id", "cluster_no")
-        )
+        found = materialize(list_clusters(labels))
+        numbers = found.lookup().select("cluster_id", "cluster_no")
+        numbered = labels.frame.select("source_row", "cluster_id").join(numbers, "cluster_id", "left")
+        rows = aligned.issues.join(numbered, "source_row").select(*_ISSUE, *numbers.columns)
         concurrently(
             spark,
             lambda: Table(spark, f"{output_dir}/vector_faults").replace(aligned.faults),
-            lambda: write_report(found, report.folder, encoder.name, threshold, single_file),
+            lambda: write_report(found.frame, report.folder, encoder.name, threshold, single_file),
             lambda: clustered.replace(rows),
         )
         return aligned.counts | {name: labels.metrics[name] for name in ("clusters", "clustered")}
@@ -117,19 +115,34 @@ def run_sheet_report(
 ) -> JobResult:
     """Cluster the issues of some sheets by the vectors of ``run_embed_sheets``, and report on them.
 
-    The sheets count as one table. Those without a Key, Summary or Program column take no part.
+    The sheets count as one table. Those without a Key, Summary or Program column take no part, and
+    are counted as ``unusable_sheets``.
+
+    Raises:
+        InvalidInput: If no sheet can take part, or with ``stop_on_faults`` if any cannot.
     """
     sample = vectors.selectExpr("encoder", "array_size(embedding)").dropna().first()
     if sample is None:
         raise InvalidInput("the vector table is empty")
     encoder_name, dimension = sample
-    issues = as_one_sheet(read_sheets(files).dropna(subset=NEEDED_TO_CLUSTER))
-    result = run_clustering(
-        issues, as_one_sheet(vectors), threshold, dimension, stop_on_faults, output_dir
+    rows = spill(sheet_rows(files).select("file_id", "source_row", *NEEDED_TO_CLUSTER)).frame
+    lacking = "missing_columns != ''"
+    sheets = materialize(
+        check_sheets(rows),
+        unusable=F.expr(f"count_if({lacking})"),
+        first=F.expr(f"min(struct(file_id, missing_columns)) FILTER (WHERE {lacking}).missing_columns"),
     )
+    unusable = sheets.metrics["unusable"]
+    if unusable and (stop_on_faults or unusable == sheets.rows):
+        raise InvalidInput(f"{unusable} sheets lack columns, such as {sheets.metrics['first']}")
+    usable = sheets.frame.where(f"NOT {lacking}")
+    vectors = vectors.join(sheets.lookup().where(lacking), "file_id", "left_anti")
+    issues, vectors = as_one_sheet(usable, rows.where("source_row >= 0"), vectors)
+    issues = issues.where("source_row IS NOT NULL")
+    result = run_clustering(issues, vectors, threshold, dimension, stop_on_faults, output_dir)
     found = materialize(result.rows).frame
     report = write_report(found, f"{output_dir}/report", encoder_name, threshold, single_file)
-    return JobResult(found, result.counts, {"report": report})
+    return JobResult(found, result.counts | {"unusable_sheets": unusable}, {"report": report})
 
 
 def sheets_to_report(
@@ -141,7 +154,7 @@ def sheets_to_report(
 ) -> DataFrame:
     """Embed and cluster exported issue sheets, for teams that have those but no tracker access."""
     files, folder = read_table(spark, data_dir, "issue_csv_files"), output_folder(spark, output_dir)
-    vectors = run_embed_sheets(files, folder, encoder).rows
+    vectors = run_embed_sheets(files, folder, encoder, also_needed=("issue_key", "program")).rows
     return run_sheet_report(files, vectors, folder, threshold).rows
 
 

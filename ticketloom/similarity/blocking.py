@@ -1,12 +1,11 @@
-"""Ways to compare only the promising pairs of a crowded group.
+"""Ways to compare only the promising pairs of a group.
 
-A blocking puts each row into a few blocks, and only rows that share a block are compared. It takes
-the items, with their group's size as ``group_rows``, and the threshold. It returns the items once
-per block, with a ``block`` column.
+A blocking puts each row into a few blocks, and only rows that share a block are compared.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +15,29 @@ from pyspark.sql import functions as F
 from ticketloom.kernels.batches import STRIP_ROWS, lists_of, matrix_of, unit_rows
 from ticketloom.runtime import lookup
 
-Blocking = Callable[[DataFrame, float], DataFrame]
-
 # The chance that random_cells separates a pair right at the threshold. Closer pairs fare better.
 MISS_RATE = 0.01
 
 _SEED = 7
+# Unit vectors are scaled by this and rounded. Their products are then exact in single precision, so
+# a row gets the same cells in any batch.
+_GRID = 2**11
+
+
+class Blocking(NamedTuple):
+    """A way to block rows.
+
+    Attributes:
+        assign: Takes the items, their group and the threshold, and adds the list ``blocks``.
+        is_exact: Whether it keeps every pair above the threshold. Only then may it be skipped where
+            comparing all pairs is cheaper, as only then that gives the same result.
+    """
 
+    assign: Callable[[DataFrame, Sequence[str], float], DataFrame]
+    is_exact: bool
 
-def rare_words(items: DataFrame, threshold: float) -> DataFrame:
+
+def rare_words(items: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
     """Block word lists by their rarest words. No pair above the threshold is lost.
 
     If two texts share only words that together make up at most ``threshold`` of one text's length,
@@ -32,7 +45,7 @@ def rare_words(items: DataFrame, threshold: float) -> DataFrame:
     block (Bayardo, Ma and Srikant 2007, "Scaling up all pairs similarity search").
     """
     if threshold < 0:
-        return items.withColumn("block", F.lit(""))
+        return items.withColumn("blocks", F.array(F.lit("")))
     uses = items.select("id", F.explode("features").alias("block"))
     frequency = lookup(uses.groupBy("block").agg(F.count("*").alias("frequency")))
     text = Window.partitionBy("id")
@@ -46,10 +59,10 @@ def rare_words(items: DataFrame, threshold: float) -> DataFrame:
         .withColumn("length", F.sqrt(so_far))
         .where(F.col("length") > threshold - 1e-9)
     )
-    return items.join(blocks.select("id", "block"), "id")
+    return items.join(blocks.groupBy("id").agg(F.collect_list("block").alias("blocks")), "id")
 
 
-def random_cells(items: DataFrame, threshold: float) -> DataFrame:
+def random_cells(items: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
     """Block vectors by the random directions that they point along most. A few pairs are lost.
 
     A group of n rows gets about 4 sqrt(n) directions, which makes the work grow as n^1.5 and not
@@ -58,9 +71,9 @@ def random_cells(items: DataFrame, threshold: float) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def best_cells(features: pa.Array, cells: pa.Array) -> pa.Array:
-        vectors, wanted = unit_rows(matrix_of(features)).astype(np.float32), cells.to_numpy()
+        vectors, wanted = _on_grid(matrix_of(features)), cells.to_numpy()
         directions = np.random.default_rng(_SEED).standard_normal((wanted.max(), vectors.shape[1]))
-        directions = unit_rows(directions).astype(np.float32)
+        directions = _on_grid(directions)
         picks = []
         for count in np.unique(wanted).tolist():
             alike, keep = vectors[wanted == count], cells_per_row(count, threshold)
@@ -69,8 +82,9 @@ def random_cells(items: DataFrame, threshold: float) -> DataFrame:
                 picks.append(lists_of(along.argpartition(-keep)[:, -keep:].astype(np.int32)))
         return pa.concat_arrays(picks).take(np.argsort(np.argsort(wanted, kind="stable")))
 
-    cells = F.ceil(4 * F.sqrt("group_rows"))
-    return items.withColumn("block", F.explode(best_cells("features", cells)))
+    cells = lookup(items.groupBy(*group).agg(F.ceil(4 * F.sqrt(F.count("*"))).alias("_cells")))
+    blocks = best_cells("features", "_cells").alias("blocks")
+    return items.join(cells, list(group)).select(*items.columns, blocks)
 
 
 def cells_per_row(cells: int, threshold: float) -> int:
@@ -87,3 +101,11 @@ def cells_per_row(cells: int, threshold: float) -> int:
         if np.prod(misses) <= MISS_RATE:
             return count
     return cells
+
+
+def _on_grid(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(unit_rows(vectors) * _GRID).astype(np.float32)
+
+
+RARE_WORDS = Blocking(rare_words, is_exact=True)
+RANDOM_CELLS = Blocking(random_cells, is_exact=False)

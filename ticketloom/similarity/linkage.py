@@ -57,7 +57,8 @@ def complete_linkage(
     """Label every item with its cluster, and check each cluster against the vectors.
 
     Args:
-        blocking: How to find the families of a crowded group; by default from all its pairs.
+        blocking: How to find the families; by default from all pairs. One that may lose pairs is
+            used for every group, so that the result does not depend on what fits in a task.
 
     Returns:
         The items without ``features``, plus ``cluster_id``, the cluster's ``size``, ``weakest``
@@ -150,26 +151,30 @@ def _cluster(
         own |= dict.fromkeys(["weakest", "height"], F.lit(1.0))
         return marked.withColumns(own).drop("features", "weight")
 
+    is_exact = blocking is None or blocking.is_exact
+
     def by_group(few: DataFrame) -> DataFrame:
         return _in_tasks(few, group, threshold, with_tree)
 
-    def by_copies(many: DataFrame, _: Stored) -> DataFrame:
+    def by_copies(many: DataFrame) -> DataFrame:
         distinct = collapse_copies(many.select(*group, "id", "features", "fingerprint"))
-        labels = by_group_size(materialize(distinct).frame, group, by_group, by_family)
+        rows = materialize(distinct).frame
+        labels = by_group_size(rows, group, by_group, by_family) if is_exact else by_family(rows)
         return many.drop("features").join(labels.drop(*group, "id", "weight"), "fingerprint")
 
-    def by_family(many: DataFrame, crowded: Stored) -> DataFrame:
-        tiling = blocked_tiles(many.drop("fingerprint"), group, crowded, threshold, blocking)
+    def by_family(many: DataFrame) -> DataFrame:
+        tiling = blocked_tiles(many.drop("fingerprint"), group, threshold, blocking)
         families = chains_in(tiling, threshold).withColumnRenamed("family", "part")
         members = many.join(families, "id", "left").withColumn("part", F.coalesce("part", "id"))
         return by_group_size(
             materialize(members).frame,
             ["part"],
             lambda few: _in_tasks(few, ["part"], threshold, with_tree),
-            lambda giants, _: _across_tasks(giants, threshold, with_tree),
+            lambda giants: _across_tasks(giants, threshold, with_tree),
         ).drop("part", "links")
 
-    return by_group_size(marked, group, by_group, by_copies).drop("weight")
+    labels = by_group_size(marked, group, by_group, by_copies) if is_exact else by_copies(marked)
+    return labels.drop("weight")
 
 
 def _in_tasks(

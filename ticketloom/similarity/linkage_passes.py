@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ticketloom.kernels.batches import Reach, lists_of, matrix_of, run_numbers, run_starts
 from ticketloom.kernels.forest import MARK_BITS, MARKS, Forest
 from ticketloom.kernels.scans import Links, concatenate, links_above, neighbour_sums, strongest
-from ticketloom.kernels.spaces import Clusters, space_of
+from ticketloom.kernels.spaces import Clusters, space_in
 from ticketloom.runtime import Limits, lookup, spill
 from ticketloom.similarity.components import connected_components
 from ticketloom.similarity.tiles import pair_tiles, whole_groups
@@ -36,12 +36,15 @@ def merge_across_tasks(
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster rows of ``part``, ``id``, ``features`` and ``weight`` within each part.
 
+    With a column ``cluster_id``, the rows start in those clusters, each named by its smallest id.
+    With a list ``apart``, a row never shares a merged cluster with the ids that it lists.
+
     Returns:
         ``(id, cluster_id)`` for every row, and ``(id, parent_id, height, merged_size)`` for every
         cluster that was merged into another. The latter is of use only ``with_tree``.
     """
     spark = rows.sparkSession
-    active = spill(rows.withColumn("cluster_id", F.col("id")))
+    active = spill(rows if "cluster_id" in rows.columns else rows.withColumn("cluster_id", F.col("id")))
     labels = [active.frame.select("id", "cluster_id").limit(0)]
     merges = [spark.createDataFrame([], _MERGES)]
     while active.rows:
@@ -131,7 +134,7 @@ def _twins(pieces: DataFrame) -> DataFrame:
     def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
         for rows in map(table.slice, run_starts(task), np.bincount(task)):
             piece = run_numbers(rows, ["side", *_PIECE])
-            space, heads = Clusters(space_of(rows["features"]), piece), rows.take(run_starts(piece))
+            space, heads = Clusters(space_in(rows), piece), rows.take(run_starts(piece))
             reach = Reach(np.zeros(heads.num_rows, np.int64), heads["side"].to_numpy())
             level, marks = rows["similarity"][0].as_py(), matrix_of(heads["marks"])
             sums = lists_of(neighbour_sums(space, reach, level, marks))
@@ -167,7 +170,7 @@ def _strongest_of_task(table: pa.Table, threshold: float, allowance: int) -> dic
     partial: list[Links] = []
 
     def complete_links() -> Iterator[Links]:
-        space, reach = Clusters(space_of(table["features"]), piece), Reach(firsts * 0, side)
+        space, reach = Clusters(space_in(table), piece), Reach(firsts * 0, side)
         for links in links_above(space, reach, threshold, np.argsort(by_id)):
             cut = is_cut[links.low] | is_cut[links.high]
             partial.append(links.where(cut & (cluster[links.low] != cluster[links.high])))

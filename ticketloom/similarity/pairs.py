@@ -4,20 +4,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput
-from ticketloom.kernels.batches import Reach, matrix_of, run_starts, unit_rows
+from ticketloom.kernels.batches import Reach, codes_of, expand, matrix_of, run_starts, unit_rows
 from ticketloom.kernels.forest import connect
 from ticketloom.kernels.scans import links_above, weakest_partners
 from ticketloom.kernels.spaces import space_of
-from ticketloom.runtime import Stored, lookup, materialize
+from ticketloom.runtime import lookup, materialize, spill
 from ticketloom.similarity.blocking import Blocking
 from ticketloom.similarity.components import connected_components
 from ticketloom.similarity.tiles import (
     Tiling,
-    by_group_size,
     collapse_copies,
     columns_at,
     crowded_groups,
@@ -42,23 +42,13 @@ def check_threshold(threshold: float) -> None:
 
 
 def blocked_tiles(
-    items: DataFrame,
-    group: Sequence[str],
-    crowded: Stored,
-    threshold: float,
-    blocking: Blocking | None,
+    items: DataFrame, group: Sequence[str], threshold: float, blocking: Blocking | None
 ) -> Tiling:
-    """Tasks for the pairs of crowded groups that share a block, or else for all their pairs.
-
-    A mass of near copies shares all its blocks, in which case blocking would only repeat the work.
-    """
-    if blocking is not None:
-        blocked = blocking(items.join(crowded.lookup(), list(group)), threshold)
-        blocked, block = materialize(blocked.select(*items.columns, "block")), [*group, "block"]
-        large = crowded_groups(blocked.frame, block)
-        if large.metrics["pairs"] < crowded.metrics["pairs"]:
-            return pair_tiles(blocked.frame, block, large)
-    return pair_tiles(items, group, crowded)
+    """Tasks for the pairs of each group that share a block, or without a blocking for all pairs."""
+    if blocking is None:
+        return pair_tiles(items, group)
+    blocked = spill(blocking.assign(items, group, threshold)).frame
+    return pair_tiles(blocked.withColumn("block", F.explode("blocks")), [*group, "block"])
 
 
 def pairs_above(
@@ -66,6 +56,8 @@ def pairs_above(
 ) -> DataFrame:
     """Each pair of one group whose similarity is strictly above the threshold, once.
 
+    With a blocking, these are the pairs that share a block. The first such block reports them.
+
     Returns:
         The group, ``similarity``, and every other column but ``features`` twice: with the suffix
         ``_a`` for the row with the lower id and ``_b`` for the other.
@@ -74,29 +66,20 @@ def pairs_above(
     carried = [field for field in items.schema if field.name not in (*group, "features")]
     names = [field.name for field in carried]
     columns = [f"{f.name}_{end} {f.dataType.simpleString()}" for f in carried for end in "ab"]
+    is_blocked = blocking is not None
 
     def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
         space, reach = space_of(table["features"]), Reach(task, table["side"].to_numpy())
-        ids = table["id"].to_numpy()
-        for i, j, similarity in links_above(space, reach, threshold, np.arange(len(ids))):
+        ids, met = table["id"].to_numpy(), _EarlierBlocks(table) if is_blocked else None
+        for links in links_above(space, reach, threshold, np.arange(len(ids))):
+            i, j, similarity = links.where(~met.shared(links.low, links.high)) if met else links
             a, b = np.where(ids[i] < ids[j], [i, j], [j, i])
             found = columns_at(table, group, a) | {"similarity": similarity}
             found |= {f"{name}_a": table[name].take(a) for name in names}
             yield found | {f"{name}_b": table[name].take(b) for name in names}
 
-    def score(tiling: Tiling) -> DataFrame:
-        return tiling.run(kernel, ", ".join([*columns, "similarity double"]), keep=group)
-
-    if blocking is None:
-        return score(pair_tiles(items, group))
-    return by_group_size(
-        items,
-        group,
-        lambda few: score(whole_groups(few, group)),
-        lambda many, crowded: score(
-            blocked_tiles(many, group, crowded, threshold, blocking)
-        ).distinct(),
-    )
+    tiling = blocked_tiles(items, group, threshold, blocking)
+    return tiling.run(kernel, ", ".join([*columns, "similarity double"]), keep=group)
 
 
 def chains_in(tiling: Tiling, threshold: float) -> DataFrame:
@@ -234,6 +217,24 @@ def similarity_quantiles(
     )
 
 
+class _EarlierBlocks:
+    """For each row of a task, those of its ``blocks`` that come before the task's own ``block``."""
+
+    def __init__(self, table: pa.Table):
+        blocks, row = pc.list_flatten(table["blocks"]), pc.list_parent_indices(table["blocks"])
+        earlier = pc.less(blocks, table["block"].take(row)).to_numpy()
+        row, self.block = row.to_numpy()[earlier], codes_of(blocks)[earlier]
+        self.offsets = np.searchsorted(row, np.arange(table.num_rows + 1))
+        self.entries = np.append(np.sort(row << 32 | self.block), np.iinfo(np.int64).max)
+
+    def shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs of rows have one of those blocks in common."""
+        entry, pair = expand(self.offsets, a)
+        wanted = b[pair] << 32 | self.block[entry]
+        found = self.entries[np.searchsorted(self.entries, wanted)] == wanted
+        return np.bincount(pair[found], minlength=len(a)) > 0
+
+
 def _quantile_grid(unit: np.ndarray) -> np.ndarray:
     count = len(unit)
     if count * (count - 1) // 2 <= 2 * _SAMPLED_PAIRS:

@@ -40,12 +40,14 @@ class Tiling:
     Attributes:
         split_tasks: The tasks of crowded groups.
         guests: A few rows that are sent to every task. The other rows then stay where they are.
+        is_mutual: Whether both sides are rows of one kind, and not queries facing a corpus.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     split_tasks: int = 0
     guests: pa.Table | None = None
+    is_mutual: bool = True
 
     @property
     def is_split(self) -> bool:
@@ -108,19 +110,15 @@ def crowded_groups(items: DataFrame, group: Sequence[str], also_above: int | Non
     # A task holds two tiles, so a group of two needs no cutting.
     sizes = sizes.withColumn("tiles", F.expr("if(tiles > 2, tiles, 1)"))
     crowded = sizes.where("tiles > 1" + (f" OR group_rows > {also_above}" if also_above else ""))
-    return materialize(
-        crowded,
-        tasks=F.expr("sum(tiles * (tiles + 1) div 2)"),
-        copies=F.expr("max(tiles)"),
-        pairs=F.expr("coalesce(sum(pow(group_rows, 2) / 2), 0)"),
-    )
+    tasks = F.expr("sum(tiles * (tiles + 1) div 2)")
+    return materialize(crowded, tasks=tasks, copies=F.max("tiles"))
 
 
 def by_group_size(
     items: DataFrame,
     group: Sequence[str],
     small: Callable[[DataFrame], DataFrame],
-    large: Callable[[DataFrame, Stored], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Send the groups that fit in a task one way, and the crowded ones, if any, another."""
     crowded = crowded_groups(items, group)
@@ -128,7 +126,7 @@ def by_group_size(
         return small(items)
     few = items.join(crowded.lookup(), list(group), "left_anti")
     many = items.join(crowded.lookup(), list(group), "left_semi")
-    return small(few).unionByName(large(many, crowded))
+    return small(few).unionByName(large(many))
 
 
 def whole_groups(items: DataFrame, group: Sequence[str]) -> Tiling:
@@ -147,17 +145,12 @@ def random_tiles(items: DataFrame, group: Sequence[str]) -> Tiling:
     return whole_groups(rows, [*group, "tile_a"])
 
 
-def pair_tiles(
-    items: DataFrame,
-    group: Sequence[str],
-    crowded: Stored | None = None,
-    together: Sequence[str] = ("id",),
-) -> Tiling:
+def pair_tiles(items: DataFrame, group: Sequence[str], together: Sequence[str] = ("id",)) -> Tiling:
     """Tasks in which every two rows of a group meet exactly once.
 
     Rows that are equal in the columns ``together`` stay in one tile.
     """
-    crowded = crowded or crowded_groups(items, group)
+    crowded = crowded_groups(items, group)
     if not crowded.rows:
         return whole_groups(items, group)
     tiles = F.coalesce("tiles", F.lit(1))
@@ -196,7 +189,7 @@ def probe_tiles(
     extent = {"tasks": F.sum(down * across), "copies": F.max(F.greatest(down, across))}
     crowded = materialize(grid.where(down * across > 1), **extent)
     if not crowded.rows:
-        return Tiling(rows, group)
+        return Tiling(rows, group, is_mutual=False)
     if thin is not None:
         return probe_tiles(queries, materialize(thin(corpus)).frame, group)
 
@@ -211,7 +204,7 @@ def probe_tiles(
             F.when(is_query, F.col("_other")).otherwise(own).alias("tile_b"),
         )
     )
-    return Tiling(tiled, [*group, "tile_a", "tile_b"], crowded.metrics["tasks"])
+    return Tiling(tiled, [*group, "tile_a", "tile_b"], crowded.metrics["tasks"], is_mutual=False)
 
 
 def visiting_queries(queries: DataFrame, corpus: DataFrame, group: Sequence[str]) -> Tiling | None:
@@ -226,7 +219,7 @@ def visiting_queries(queries: DataFrame, corpus: DataFrame, group: Sequence[str]
     rows = _facing(queries, corpus)
     schema = to_arrow_schema(rows.schema.toNullable())
     guests = rows.where(F.col("side") == LEFT).toArrow().cast(schema)
-    return Tiling(rows.where(F.col("side") == RIGHT), group, guests=guests)
+    return Tiling(rows.where(F.col("side") == RIGHT), group, guests=guests, is_mutual=False)
 
 
 def with_fingerprint(items: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketloom.runtime import Stored, materialize
+from ticketloom.runtime import STATE_STORE, Stored, materialize, settings
 from ticketloom.schemas import SCHEMAS
 from ticketloom.sinks.editions import Output, Table
 from ticketloom.sources.tables import conform, table_path
@@ -58,7 +58,8 @@ def maintain(
     """Start a query that hands each micro-batch, stored, and its tag to ``apply``.
 
     ``apply`` must end by writing to ``table`` with that tag. After a failure Spark repeats the last
-    batch, which is passed over if the table shows that it had been applied.
+    batch, which is passed over if the table shows that it had been applied. State is kept in RocksDB
+    unless the session names another store.
     """
     # A stateful stream's session lacks adaptive execution, and with it skew handling. A union with
     # this empty frame carries a batch over to the caller's session.
@@ -72,4 +73,6 @@ def maintain(
             apply(Stored(rows, stored.metrics), tag)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{table.folder}/_stream").start()
+    unset = {name: v for name, v in STATE_STORE.items() if table.spark.conf.get(name, None) is None}
+    with settings(table.spark, unset):
+        return writer.option("checkpointLocation", f"{table.folder}/_stream").start()

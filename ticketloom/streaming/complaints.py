@@ -1,7 +1,7 @@
 """Streams of customer complaints.
 
-A complaint may be delivered again at any time, so the stream's state holds every id seen. The
-session defaults choose the RocksDB state store for that reason.
+A complaint may be delivered again at any time, so the stream's state holds every id seen. A
+batch reads the stored vectors of its own programs only.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD
-from ticketloom.operators.complaints import complaint_items, duplicate_alerts
+from ticketloom.operators.complaints import alert_corpus, complaint_items, duplicate_alerts
 from ticketloom.operators.vehicles import EPISODE_GAP_HOURS, join_episodes, visits
-from ticketloom.runtime import Stored, materialize
+from ticketloom.runtime import Stored, among, materialize
 from ticketloom.similarity.linkage import affected_items, complete_linkage
 from ticketloom.similarity.pairs import check_threshold
 from ticketloom.sinks.editions import Table
@@ -32,17 +32,18 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append one alert for each complaint that matches one of the aligned issues."""
     check_threshold(threshold)
-    table = alert_table(complaints.sparkSession, output_dir)
+    table, corpus = alert_table(complaints.sparkSession, output_dir), alert_corpus(issues)
 
     def append(arrivals: Stored, tag: str) -> None:
-        table.append(duplicate_alerts(arrivals.frame, issues, threshold), tag)
+        known = corpus.where(among(arrivals.frame, "program"))
+        table.append(duplicate_alerts(arrivals.frame, known, threshold), tag)
 
     return maintain(table, complaint_items(complaints), append, trigger)
 
 
 def label_table(spark: SparkSession, output_dir: str) -> Table:
     """The complaints, by ``id``, with the labels and vectors that ``start_clusters`` keeps."""
-    return Table(spark, f"{output_dir}/complaint_labels", ["id"])
+    return Table(spark, f"{output_dir}/complaint_labels", ["id"], layout="program")
 
 
 def start_clusters(
@@ -58,7 +59,7 @@ def start_clusters(
     def relabel(arrivals: Stored, tag: str) -> None:
         items = arrivals.frame
         if table.current():
-            settled = table.read().withColumnRenamed("embedding", "features")
+            settled = table.read(among(items, "program")).withColumnRenamed("embedding", "features")
             items = materialize(affected_items(settled, items, PROGRAM, threshold)).frame
         items = items.withColumn("embedding", F.col("features"))
         table.upsert(complete_linkage(items, PROGRAM, threshold).frame, tag)

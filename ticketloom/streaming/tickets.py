@@ -14,7 +14,7 @@ from ticketloom.operators.embedding import BATCH_SIZE, embed
 from ticketloom.operators.fields import TEXT_FIELDS, with_fields
 from ticketloom.operators.history import with_known_key
 from ticketloom.operators.matching import MATCH_FIELDS, best_pair, kept_issues, tried_pairs
-from ticketloom.runtime import Stored, lookup, materialize
+from ticketloom.runtime import Stored, among, lookup, materialize
 from ticketloom.schemas import FieldIds
 from ticketloom.sinks.editions import Table
 from ticketloom.sources.issue_csv import read_sheets
@@ -128,13 +128,14 @@ def start_pull_status(
 ) -> StreamingQuery:
     """Keep each pull's outcome current, replaying only the pulls that got a new response."""
     table = pull_status_table(pages.sparkSession, output_dir)
-    seen = Table(pages.sparkSession, f"{output_dir}/page_headers")
+    seen = Table(pages.sparkSession, f"{output_dir}/page_headers", layout="pull_id")
 
     def update(headers: Stored, tag: str) -> None:
         if not seen.has(tag):
             seen.append(headers.frame, tag)
         touched = lookup(headers.frame.select("pull_id").distinct())
-        table.upsert(pull_outcomes(replay(seen.read().join(touched, "pull_id", "left_semi"))), tag)
+        history = seen.read(among(headers.frame, "pull_id")).join(touched, "pull_id", "left_semi")
+        table.upsert(pull_outcomes(replay(history)), tag)
 
     return maintain(table, page_headers(pages), update, trigger)
 
