@@ -9,10 +9,12 @@ from pyspark.sql import types as T
 from ticketloom.encoders import Encode, Encoder
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import strip
+from ticketloom.functions.vectors import fingerprint
 from ticketloom.kernels.batches import unit_rows
 from ticketloom.learning.text_encoder import WordEncoder
 from ticketloom.operators.alignment import vector_states
 from ticketloom.runtime import spill, spread
+from ticketloom.sinks.editions import DELETED
 
 BATCH_SIZE = 16
 
@@ -93,3 +95,14 @@ def refresh(
     ).frame
     stale = planned.where("action != 'kept'").drop("embedding", "encoder")
     return planned.where("action = 'kept'").unionByName(embed(stale, encoder, batch_size))
+
+
+def vector_changes(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """The upserts and deletions by ``source_row`` that turn a vector table into its ``refresh``."""
+    encoded = refreshed.where("action != 'kept'").drop("action")
+    digest = fingerprint(*(name for name in encoded.columns if name in stored.columns))
+    only = F.when(F.count("*") == 1, F.max(digest)).alias("digest")
+    known = stored.groupBy("source_row").agg(only)
+    new = encoded.withColumn("digest", digest).join(known, ["source_row", "digest"], "left_anti")
+    gone = known.select("source_row").join(refreshed, "source_row", "left_anti")
+    return new.drop("digest").unionByName(gone.withColumn(DELETED, F.lit(True)), True)

@@ -14,7 +14,7 @@ from ticketloom.functions.text import is_blank
 from ticketloom.functions.vectors import unit_vector
 from ticketloom.learning.text_encoder import WordEncoder, imitate_encoder
 from ticketloom.operators import alignment
-from ticketloom.operators.embedding import BATCH_SIZE, embed, refresh
+from ticketloom.operators.embedding import BATCH_SIZE, embed, refresh, vector_changes
 from ticketloom.plans.common import (
     JobResult,
     aligned_issues,
@@ -24,7 +24,7 @@ from ticketloom.plans.common import (
 )
 from ticketloom.runtime import materialize, spill
 from ticketloom.schemas import ISSUE_HEADERS
-from ticketloom.sinks.editions import DELETED, Table
+from ticketloom.sinks.editions import Table
 from ticketloom.sinks.text import write_csv
 from ticketloom.sources.issue_csv import sheet_rows
 from ticketloom.sources.tables import KEYS, read_table
@@ -180,9 +180,7 @@ def refresh_vectors(
         mixed=F.expr("min(encoder) != max(encoder)"),
     )
     if is_filled:
-        gone = vectors.select("source_row").join(refreshed.frame, "source_row", "left_anti")
-        encoded = refreshed.frame.where("action != 'kept'").drop("action")
-        changes = materialize(encoded.unionByName(gone.withColumn(DELETED, F.lit(True)), True))
+        changes = materialize(vector_changes(vectors, refreshed.frame))
         if changes.rows:
             table.upsert(changes.frame)
     else:

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketloom.encoders import Encoder
 from ticketloom.errors import InvalidInput
@@ -130,7 +131,7 @@ def run_sheet_report(
     sheets = materialize(
         check_sheets(rows),
         unusable=F.expr(f"count_if({lacking})"),
-        first=F.expr(f"min(struct(file_id, missing_columns)) FILTER (WHERE {lacking}).missing_columns"),
+        first=F.expr(f"min_by(missing_columns, file_id) FILTER (WHERE {lacking})"),
     )
     unusable = sheets.metrics["unusable"]
     if unusable and (stop_on_faults or unusable == sheets.rows):
