@@ -115,10 +115,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 @dataclass(frozen=True)
 class Stored:
-    """A computed frame on shared storage, and what was measured while it was written."""
+    """A computed frame on shared storage, and what was measured while it was written.
+
+    Attributes:
+        scratch: The folder that ``spill`` made for it, if it did.
+    """
 
     frame: DataFrame
     metrics: dict[str, Any]
+    scratch: str | None = None
 
     @property
     def rows(self) -> int:
@@ -165,7 +170,7 @@ def spill(frame: DataFrame, **metrics: Column) -> Stored:
     folder = scratch_folder(spark, "spill")
     watched, seen = measured(frame, **metrics)
     watched.write.parquet(folder)
-    return Stored(spark.read.schema(frame.schema).parquet(folder), seen.get)
+    return Stored(spark.read.schema(frame.schema).parquet(folder), seen.get, folder)
 
 
 def lookup(frame: DataFrame) -> DataFrame:
