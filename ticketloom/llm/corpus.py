@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# The folders that ``store`` has made inside the innermost ``self_cleaning`` call.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,27 @@ class Corpus:
 def store(frame: DataFrame, **metrics: Column) -> Stored:
     """Write a step to the shared folder, splitting hot join keys, and free its shuffle files."""
     with settings(frame.sparkSession, _STEP_SETTINGS):
-        return spill(frame, **metrics)
+        stored = spill(frame, **metrics)
+    _STEPS.get([]).append(stored.scratch)
+    return stored
+
+
+def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job ``store`` its result, and then remove the steps that it stored on the way."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        outer = _STEPS.set(steps := [])
+        try:
+            frame = job(*arguments, **options)
+        finally:
+            _STEPS.reset(outer)
+        spark, result = frame.sparkSession, store(frame).frame
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, steps):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
 
 
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.llm.corpus import Corpus
+from ticketloom.llm.corpus import Corpus, self_cleaning
 from ticketloom.llm.phrase_index import PhraseIndex
 
 # The words that sorted spans cover. A span is its start times 2**32 plus its stop.
@@ -44,6 +44,7 @@ def decontaminate(
     return corpus.without(measured.where("contaminated"))
 
 
+@self_cleaning
 def _contamination(
     corpus: Corpus, benchmark: DataFrame, window: int, slop: int, min_percent: int
 ) -> DataFrame:

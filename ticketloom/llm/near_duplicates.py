@@ -24,7 +24,7 @@ from ticketloom.kernels.batches import lists_of, run_starts
 from ticketloom.kernels.forest import connect
 from ticketloom.llm import dart_minhash
 from ticketloom.llm import symbols as sym
-from ticketloom.llm.corpus import Corpus, store, text_udf
+from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf
 from ticketloom.similarity.components import connected_components
 
 # A shingle's hash takes the low bits of a number, and the text that it is in takes the others.
@@ -138,6 +138,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return corpus.without(_later_members(corpus, similarity))
 
 
+@self_cleaning
 def _later_members(corpus: Corpus, similarity: Similarity) -> DataFrame:
     """The ``group`` of every ``doc`` that is not the first of its group."""
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")

@@ -1,7 +1,7 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
 The index is partitioned by document. A shard covers a few megabytes of text and has one row of
-word positions per term, so no list grows with the corpus, however frequent its term. A search reads
+word positions per term, so no list grows with the corpus, however frequent its term. A search moves
 only the lists of the terms that it asks for, and intersects them shard by shard.
 
 Words are runs of ASCII letters and digits and of all other scripts, with A-Z in lower case.

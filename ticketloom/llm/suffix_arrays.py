@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ticketloom.errors import InvalidInput
 from ticketloom.llm import repeats
 from ticketloom.llm import symbols as sym
-from ticketloom.llm.corpus import Corpus, store, text_udf, with_fields
+from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf, with_fields
 from ticketloom.llm.repeats import Router, Windows
 
 _FACTORS = "doc long, start int, length int, source_doc long, source_start int"
@@ -62,6 +62,7 @@ def remove_repeated_bytes(
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+@self_cleaning
 def previous_factors(corpus: Corpus, min_bytes: int, group_suffixes: int = 2**16) -> DataFrame:
     """Matches with earlier text that together cover all repeats of at least ``min_bytes``.
 

@@ -24,7 +24,7 @@ from ticketloom.errors import InvalidInput
 from ticketloom.kernels.batches import run_starts
 from ticketloom.llm import repeats
 from ticketloom.llm import symbols as sym
-from ticketloom.llm.corpus import Corpus, store, text_udf, with_fields
+from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf, with_fields
 from ticketloom.llm.repeats import Router, Windows
 
 # A suffix, and whether its path comes with the word before it and the word after its window.
@@ -56,6 +56,7 @@ def remove_repeated_words(
     return with_fields(marked, cut("text", "removed"))
 
 
+@self_cleaning
 def maximal_repeats(
     corpus: Corpus, min_words: int, group_suffixes: int = 2**16, waves: int = 3
 ) -> DataFrame:
