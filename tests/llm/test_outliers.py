@@ -53,7 +53,7 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     def text(separator):
         return separator.join("".join(rng.choices("abcdefg", k=rng.randrange(2, 9))) for _ in range(90))
 
-    texts = [text(" ") for _ in range(20)] + [text(" | ") for _ in range(20)] + [text("!"), "too short"]
+    texts = [text(" ") for _ in range(20)] + [text(" | ") for _ in range(20)] + [text("! "), "too short"]
     sources = [None] + ["prose"] * 20 + [None] * 19 + ["alone", "prose"]
     found = by_id(with_outlier_verdicts(documents(spark, texts, sources)), "kept", "distance")
     assert {doc for doc, (kept, _) in found.items() if not kept} == {0, 20, 41}
