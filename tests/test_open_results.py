@@ -171,10 +171,10 @@ def test_approx_complaint_search(spark, tables, tmp_path):
     assert right >= 0.9 * len(found)
 
     hardest = min(tables.usable_complaints, key=lambda complaint: hits[complaint.id][-1][-1])
-    alone = spark.createDataFrame([(hardest.id, hardest.embedding)], "id long, features array<float>")
-    assert_same_rows(
-        rows_of(search_index(alone, tmp_path / "index", 5)), hits[hardest.id]
+    alone = spark.createDataFrame(
+        [(hardest.id, hardest.embedding)], "id long, features array<float>"
     )
+    assert_same_rows(rows_of(search_index(alone, tmp_path / "index", 5)), hits[hardest.id])
 
 
 def test_approx_vehicle_counts(spark, tables):

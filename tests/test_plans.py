@@ -103,7 +103,8 @@ def test_a_few_arrivals_do_not_shuffle_the_stored_vectors(spark, awkward, limits
 
 
 def test_a_batch_of_one_program_reads_only_that_programs_vectors(spark, tmp_path, plan_of):
-    table, rows = label_table(spark, tmp_path), spark.range(90).selectExpr("id", "'P' || id % 9 AS program")
+    table = label_table(spark, tmp_path)
+    rows = spark.range(90).selectExpr("id", "'P' || id % 9 AS program")
     table.replace(rows)
     table.upsert(rows.limit(20))
     stored = table.read(among(rows.where("id = 3"), "program"))

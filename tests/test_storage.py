@@ -120,7 +120,8 @@ def test_a_sheet_reads_the_same_wherever_it_is_cut(spark, piece_length):
     files = spark.createDataFrame([(1, text), (2, "\n" * 40)], "file_id long, file_text string")
     found = sorted(row[:4] for row in rows_of(sheet_rows(files, piece_length=piece_length)))
     records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
-    assert found == [(1, n, *record) for n, record in enumerate(records, -1)] + [(2, -1, None, None)]
+    assert found.pop() == (2, -1, None, None)
+    assert found == [(1, number, *record) for number, record in enumerate(records, -1)]
 
 
 def test_long_fields_and_missing_value_words(spark):

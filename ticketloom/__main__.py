@@ -109,8 +109,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 
 def _ingest_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    downloads = Table(spark, args.pages)
-    pages = latest_pulls(downloads.read()) if downloads.current() else spark.read.parquet(args.pages)
+    table = Table(spark, args.pages)
+    pages = latest_pulls(table.read()) if table.current() else spark.read.parquet(args.pages)
     return conform(pages, "search_pages"), read_allowlist_files(spark, args.allowlists)
 
 

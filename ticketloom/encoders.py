@@ -48,8 +48,8 @@ def sentence_model(model: str = DEFAULT_MODEL, dimension: int = DEFAULT_MODEL_DI
     """A pretrained model, by name or path, under which texts of like meaning lie close.
 
     The executors need the package ``sentence-transformers``, which uses a GPU if there is one. A
-    text with more tokens than the model's window is cut between tokens, and the vectors of the pieces
-    are weighted by their tokens.
+    text with more tokens than the model's window is cut between tokens, and the vectors of the
+    pieces are weighted by their tokens.
     """
 
     def load() -> Encode:

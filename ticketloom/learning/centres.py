@@ -56,8 +56,9 @@ def closest(unit: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray
 def divide(vectors: DataFrame, count: int, max_steps: int = 100, settled: float = 0.03) -> Division:
     """Divide the usable vectors of the column ``embedding`` into at most ``count`` parts.
 
-    The ``count`` distinct vectors with the smallest hashes are the first centres. Steps follow until
-    at most the share ``settled`` of all rows lie nearer to another part's centre than to their own.
+    The ``count`` distinct vectors with the smallest hashes are the first centres. Steps follow
+    until at most the share ``settled`` of all rows lie nearer to another part's centre than to
+    their own.
 
     Raises:
         AuditFailed: If that is not reached in ``max_steps``.
@@ -102,7 +103,7 @@ def assign_themes(vectors: DataFrame, division: Division) -> DataFrame:
 
 
 def matrix_table(spark: SparkSession, matrix: np.ndarray, **others: np.ndarray) -> DataFrame:
-    """Small matrices as a table of ``number``, from 1, ``direction`` and others, for storing them."""
+    """Small matrices as a table of ``number``, from 1, ``direction`` and any others."""
     numbers = np.arange(1, len(matrix) + 1, dtype=np.int32)
     lists = {name: lists_of(rows) for name, rows in {"direction": matrix, **others}.items()}
     return spark.createDataFrame(pa.table({"number": numbers} | lists)).coalesce(1)

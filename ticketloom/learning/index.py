@@ -1,8 +1,8 @@
 """A stored index for approximate nearest-ticket search (an inverted file; Jégou et al. 2011).
 
 The tickets are divided into about sqrt(n) cells. A query searches its nearest few, and then every
-further cell that could well hold something better than its last hit. How far it goes depends only on
-the query and the index, so it gets the same hits alone as in any batch.
+further cell that could well hold something better than its last hit. How far it goes depends only
+on the query and the index, so it gets the same hits alone as in any batch.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from ticketloom.sinks.editions import Output
 
 log = logging.getLogger(__name__)
 
-# Cells need not be as settled as themes: it is enough that a row is in the cell of its nearest pivot.
+# Cells need not be as settled as themes: any row is in the cell of its nearest pivot.
 _SETTLED = 0.1
 _PIVOTS = "number int, direction array<double>, tightness array<double>"
 _ENTRIES = "cell int, id bigint, key string, features array<float>"
@@ -47,7 +47,9 @@ def build_index(issues: DataFrame, folder: str) -> str:
     spark = issues.sparkSession
     cells, most = max(1, math.isqrt(issues.count())), max_centres(spark)
     if cells > most:
-        log.warning("using %d cells and not %d, as all go to every task; searches take longer", most, cells)
+        log.warning(
+            "using %d cells and not %d, as all go to every task; searches take longer", most, cells
+        )
     pivots = divide(issues, min(cells, most), settled=_SETTLED).pivots
     entries = issues.select(
         nearest_cells("embedding", pivots, 1)[0].alias("cell"),
@@ -60,7 +62,9 @@ def build_index(issues: DataFrame, folder: str) -> str:
         unit = unit_rows(matrix_of(batch["embedding"]))
         cell = closest(unit, pivots)[:, 0]
         cosine = np.einsum("ij,ij->i", unit, pivots[cell])
-        return np.column_stack([np.bincount(cell, cosine**power, len(pivots)) for power in range(3)])
+        return np.column_stack(
+            [np.bincount(cell, cosine**power, len(pivots)) for power in range(3)]
+        )
 
     def write_pivots(path: str) -> None:
         total = matrix_total(issues.select("embedding"), (len(pivots), 3), moments)

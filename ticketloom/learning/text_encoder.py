@@ -1,8 +1,9 @@
 """Learns to imitate an encoder that is no longer at hand, from the vectors that it left behind.
 
-Ridge regression finds a vector for every word, such that the words of a stored summary add up to its
-stored vector. The model is a table with a row per word, however many there are, and both fitting and
-encoding are joins with it. Translations and synonyms lie close wherever the stored vectors say so.
+Ridge regression finds a vector for every word, such that the words of a stored summary add up to
+its stored vector. The model is a table with a row per word, however many there are, and both
+fitting and encoding are joins with it. Translations and synonyms lie close wherever the stored
+vectors say so.
 
 The imitation is good enough to rank stored tickets for a new text, but not to cluster it with them:
 on unseen summaries its cosine to the true vector is about 0.8, below the usual threshold.
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput
@@ -52,10 +53,8 @@ class WordEncoder:
         """Each distinct ``summary`` with its unit ``embedding``."""
         texts = summaries.withColumn("text", fingerprint("summary"))
         parts = _uses(texts).join(self.table.lookup().drop("encoder"), "word")
-        vectors = _summed(parts, "text").withColumn("vector", unit_vector("vector"))
-        return texts.join(vectors, "text").select("summary", F.expr("cast(vector AS array<float>)")).toDF(
-            "summary", "embedding"
-        )
+        embedding = unit_vector("vector").cast("array<float>").alias("embedding")
+        return texts.join(_summed(parts, "text"), "text").select("summary", embedding)
 
     def understood(self, rows: DataFrame) -> DataFrame:
         """The ``id`` of each row whose ``summary`` has a word that the encoder knows."""
@@ -66,8 +65,8 @@ class WordEncoder:
 def imitate_encoder(examples: DataFrame) -> WordEncoder:
     """Learn an encoder from all rows of ``summary`` and usable ``embedding``.
 
-    A few steps of conjugate gradients solve the regression, each in one pass over the uses of words.
-    The encoder's name ends in a digest of the examples, so two models never pass for one.
+    A few steps of conjugate gradients solve the regression, each in one pass over the uses of
+    words. The encoder's name ends in a digest of the examples, so two models never pass for one.
     """
     spark = examples.sparkSession
     distinct = examples.select("summary", "embedding").withColumn(
@@ -98,12 +97,12 @@ def imitate_encoder(examples: DataFrame) -> WordEncoder:
 
 def _uses(texts: DataFrame) -> DataFrame:
     """The distinct words of each ``text``, weighted so that their squares add up to one."""
-    listed = texts.select("text", F.array_union(words("summary"), F.array(F.lit(""))).alias("words"))
+    listed = texts.withColumn("words", F.array_union(words("summary"), F.array(F.lit(""))))
     return listed.selectExpr("text", "1 / sqrt(size(words)) AS weight", "explode(words) AS word")
 
 
 def _summed(rows: DataFrame, key: str) -> DataFrame:
-    """The sum of ``weight`` times ``vector`` for each key. Each batch is summed before the shuffle."""
+    """The sum of ``weight`` times ``vector`` for each key, begun before the shuffle."""
 
     def add_up(table: pa.Table, *_) -> Iterator[dict]:
         codes = codes_of(table[key])
@@ -118,32 +117,34 @@ def _summed(rows: DataFrame, key: str) -> DataFrame:
             yield from pa.table(next(add_up(pa.table(batch)))).to_batches()
 
     columns = "weight double, vector array<double>"
-    partial = rows.select(key, "weight", "vector").mapInArrow(add_up_batches, f"{key} string, {columns}")
+    terms = rows.select(key, "weight", "vector")
+    partial = terms.mapInArrow(add_up_batches, f"{key} string, {columns}")
     return whole_groups(partial, [key]).run(add_up, columns, [key], order=[]).drop("weight")
 
 
 def _step(state: DataFrame, uses: DataFrame) -> DataFrame:
     """Move the vectors along their ``direction``, and choose the next one."""
 
-    def dot(a: str, b: str, divisor: str = "1"):
+    def dot(a: str, b: str, divisor: str = "1") -> Column:
         terms = f"zip_with({a}, {b}, (x, y) -> x * y)"
         return F.expr(f"sum(aggregate({terms}, 0D, (total, term) -> total + term) / {divisor})")
 
     directions = spill(state.selectExpr("word", "direction AS vector")).lookup()
     per_text = _summed(uses.join(directions, "word"), "text")
+    effects = _summed(uses.join(per_text, "text"), "word").toDF("word", "effect")
+    with_ridge = F.expr(f"zip_with(effect, direction, (e, d) -> e + {_RIDGE}D * d)")
     moved = spill(
-        state.join(_summed(uses.join(per_text, "text"), "word").toDF("word", "effect"), "word")
-        .withColumn("effect", F.expr(f"zip_with(effect, direction, (e, d) -> e + {_RIDGE}D * d)")),
+        state.join(effects, "word").withColumn("effect", with_ridge),
         curvature=dot("direction", "effect"),
         error=dot("residual", "residual", "scale"),
         overlap=dot("residual", "effect", "scale"),
         reach=dot("effect", "effect", "scale"),
     )
-    curvature, error, overlap, reach = map(moved.metrics.get, ("curvature", "error", "overlap", "reach"))
-    if curvature <= 0:
+    sums = moved.metrics
+    if sums["curvature"] <= 0:
         return state
-    length = error / curvature
-    kept = (error - 2 * length * overlap + length**2 * reach) / error
+    length = sums["error"] / sums["curvature"]
+    kept = 1 - (2 * length * sums["overlap"] - length**2 * sums["reach"]) / sums["error"]
     updates = {
         "vector": f"zip_with(vector, direction, (v, d) -> v + {length:e} * d)",
         "residual": f"zip_with(residual, effect, (r, e) -> r - {length:e} * e)",

@@ -60,7 +60,8 @@ def align(
 
     Raises:
         InvalidInput: If a needed column is missing, if the vectors say that they come from several
-            encoders, if there are vectors and all have a fault, or with ``stop_on_faults`` if any has.
+            encoders, if there are vectors and all have a fault, or with ``stop_on_faults`` if any
+            has.
     """
     checked = spill(
         _checked(issues, vectors, dimension).select(

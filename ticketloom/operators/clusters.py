@@ -238,8 +238,8 @@ def compare_labellings(first: DataFrame, second: DataFrame) -> DataFrame:
 
     Returns:
         The ``issues``; the pairs that share a cluster in the first (``pairs_a``), in the second
-        (``pairs_b``) and in both; the issues whose cluster mates are ``unchanged``; and the adjusted
-        Rand index, which is 1 for equal clusterings and about 0 for unrelated ones.
+        (``pairs_b``) and in both; the issues whose cluster mates are ``unchanged``; and the
+        adjusted Rand index, which is 1 for equal clusterings and about 0 for unrelated ones.
     """
     both = first.selectExpr("source_row", "program", "cluster_id AS a").join(
         second.selectExpr("source_row", "cluster_id AS b"), "source_row"

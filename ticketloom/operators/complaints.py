@@ -67,12 +67,16 @@ def assign_to_defects(
 
 def alert_corpus(issues: DataFrame) -> DataFrame:
     """Aligned issues, prepared for ``duplicate_alerts`` and stored by program."""
-    known = as_items(issues).selectExpr("program", "id", "features", "issue_key AS key", "0 AS label")
+    known = as_items(issues).selectExpr(
+        "program", "id", "features", "issue_key AS key", "0 AS label"
+    )
     return spill(laid_out(with_fingerprint(known, PROGRAM), "program")).frame
 
 
-def duplicate_alerts(items: DataFrame, corpus: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The complaint items that match an ``alert_corpus``, with their best match and their number."""
+def duplicate_alerts(
+    items: DataFrame, corpus: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The complaints that match an ``alert_corpus``, each with its best match and their number."""
     hit = ("hit_id AS source_row", "hit_key AS issue_key", "similarity", "matches")
     found = matches_by_label(items, corpus, PROGRAM, threshold)
     return found.selectExpr("id AS complaint_id", "program", *hit)

@@ -95,8 +95,8 @@ def backlog_by_day(tickets: DataFrame) -> DataFrame:
     summed, so the work does not grow with the days for which it stays open.
 
     Returns:
-        The tickets that ``entered`` and ``exited``, the ``open_issues``, and their ``mean_age_days``
-        since they last entered, which is null if there are none.
+        The tickets that ``entered`` and ``exited``, the ``open_issues``, and their
+        ``mean_age_days`` since they last entered, which is null if there are none.
     """
     backlog = F.when(is_open(), clean_program("program"))
     days = (
@@ -107,7 +107,8 @@ def backlog_by_day(tickets: DataFrame) -> DataFrame:
     )
     # A ticket or a program has one row per day here, so these windows are small whatever the skew.
     history = Window.partitionBy("issue_key").orderBy("day")
-    moves = days.withColumn("before", F.lag("backlog", 1, "").over(history)).where("backlog != before")
+    before = F.lag("backlog", 1, "").over(history)
+    moves = days.withColumn("before", before).where("backlog != before")
     ends = "stack(2, backlog, 1, day, before, -1, -since) AS (program, change, entry_days)"
     so_far = Window.partitionBy("program").orderBy("day")
     return (

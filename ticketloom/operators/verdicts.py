@@ -18,7 +18,7 @@ from ticketloom.similarity.tiles import collapse_copies, with_fingerprint
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
-    """The latest ``is_duplicate`` of each unordered pair of different keys, ``key_a`` < ``key_b``."""
+    """The latest ``is_duplicate`` of each pair of different keys, with ``key_a`` < ``key_b``."""
     return (
         reviews.withColumns({"key_a": strip("key_a"), "key_b": strip("key_b")})
         .where("key_a != key_b AND is_duplicate IS NOT NULL")
@@ -99,7 +99,7 @@ def cluster_under_verdicts(
 
     Args:
         issues: Aligned issues.
-        verdicts: The source rows ``a`` and ``b`` of two issues of one program, and ``is_duplicate``.
+        verdicts: ``is_duplicate``, for the source rows ``a`` and ``b`` of one program.
 
     Returns:
         Each issue's ``source_row`` and ``cluster_id``, stored.
@@ -108,7 +108,7 @@ def cluster_under_verdicts(
     groups = connected_components(verdicts.where("is_duplicate")).toDF("id", "cluster_id")
     ends = verdicts.selectExpr("stack(2, a, b, b, a) AS (id, other)", "is_duplicate")
     counts = lookup(ends.groupBy("id").count())
-    # A pair is listed by its less reviewed end, so that a much reviewed ticket gets no long list.
+    # A pair is listed by the end with fewer verdicts, so that a hot ticket gets no long list.
     apart = (
         ends.join(counts, "id")
         .join(counts.toDF("other", "other_count"), "other")
@@ -117,8 +117,8 @@ def cluster_under_verdicts(
         .toDF("id", "apart")
     )
     parts = lookup(issues.groupBy("program").agg(F.min("source_row").alias("part")))
-    # Copies end up together and can stand for each other, unless one of them was reviewed.
-    stands_alone = F.isnotnull("apart") | F.lit(threshold >= 1)
+    # Copies end up together and can stand for each other, unless a verdict names them.
+    own_kind = F.when(F.isnotnull("apart") | F.lit(threshold >= 1), F.col("id").cast("string"))
     rows = materialize(
         with_fingerprint(as_items(issues), PROGRAM)
         .join(parts, "program")
@@ -129,7 +129,7 @@ def cluster_under_verdicts(
             "features",
             "apart",
             F.coalesce("cluster_id", "id").alias("cluster_id"),
-            F.when(stands_alone, F.col("id").cast("string")).otherwise(F.col("fingerprint")).alias("kind"),
+            F.coalesce(own_kind, "fingerprint").alias("kind"),
         )
     ).frame
     distinct = materialize(collapse_copies(rows, ["kind"])).frame

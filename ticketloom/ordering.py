@@ -65,7 +65,9 @@ def rank_within(
     then_by: Order = (),
 ) -> DataFrame:
     """Number the rows of each group from 1. See ``look_back`` for the last two arguments."""
-    counted = look_back(frame, group, order, sums={name: F.lit(1)}, max_rows=max_rows, then_by=then_by)
+    counted = look_back(
+        frame, group, order, sums={name: F.lit(1)}, max_rows=max_rows, then_by=then_by
+    )
     return counted.withColumn(name, (F.col(name) + 1).cast("int"))
 
 

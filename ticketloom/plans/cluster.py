@@ -179,7 +179,9 @@ def cluster_by_wording(
     return _wording_labels(spark, data_dir, threshold).where("size > 1").selectExpr(*_LABELS)
 
 
-def cluster_agreement(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def cluster_agreement(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+) -> DataFrame:
     """How far the clusters by stored vectors and those by wording agree in each program."""
     by_vectors = label_issues(aligned_issues(spark, data_dir), threshold).frame
     return clusters.compare_labellings(by_vectors, _wording_labels(spark, data_dir, threshold))
@@ -204,11 +206,12 @@ def run_review(
     output_dir: str,
     threshold: float = THRESHOLD,
 ) -> JobResult:
-    """Write ``reviewed_labels``: clusters that keep confirmed duplicates together and rejects apart.
+    """Write ``reviewed_labels``: clusters with confirmed pairs together and rejected ones apart.
 
-    ``conflicts`` counts the rejected pairs inside a cluster, which only a chain of confirmed pairs can
-    put there. Such verdicts are listed in ``unheeded_verdicts`` as ``overruled``, beside those that
-    were ignored for an ``unknown_key`` or an ``other_program``. Faulty vectors go to ``vector_faults``.
+    ``conflicts`` counts the rejected pairs inside a cluster, which only a chain of confirmed pairs
+    can put there. Such verdicts are listed in ``unheeded_verdicts`` as ``overruled``, beside those
+    that were ignored for an ``unknown_key`` or an ``other_program``. Faulty vectors go to
+    ``vector_faults``.
 
     Raises:
         InvalidInput: If there are issues and none has a sound vector. Nothing is written then.
@@ -230,7 +233,9 @@ def run_review(
     labels = verdicts.cluster_under_verdicts(aligned.issues, pairs.where("counts"), threshold)
 
     placed = pairs.join(labels.toDF("a", "cluster_id"), "a").join(labels.toDF("b", "other"), "b")
-    placed = materialize(placed.selectExpr("*", "NOT is_duplicate AND cluster_id = other AS overruled"))
+    placed = materialize(
+        placed.selectExpr("*", "NOT is_duplicate AND cluster_id = other AS overruled")
+    )
     conflicts = placed.frame.groupBy("cluster_id").agg(F.count_if("overruled").alias("conflicts"))
     sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("size"))
     rows = (
@@ -258,7 +263,8 @@ def apply_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Every issue's cluster once people's verdicts are heeded, written to ``reviewed_labels``."""
-    reviews, folder = read_table(spark, data_dir, "duplicate_reviews"), output_folder(spark, output_dir)
+    reviews = read_table(spark, data_dir, "duplicate_reviews")
+    folder = output_folder(spark, output_dir)
     return run_review(*issues_and_vectors(spark, data_dir), reviews, folder, threshold).rows
 
 

@@ -32,9 +32,9 @@ def run_live_download(
 ) -> JobResult:
     """Download saved searches and land their issues; see ``fetch_pages`` for the arguments.
 
-    The responses are added to ``search_pages``, so that an ingest need not ask the tracker again and
-    downloads can be compared. Their ``pull_id`` and ``page_id`` go on from those that are there.
-    Nothing is written unless every search is complete.
+    The responses are added to ``search_pages``, so that an ingest need not ask the tracker again
+    and downloads can be compared. Their ``pull_id`` and ``page_id`` go on from those that are
+    there. Nothing is written unless every search is complete.
     """
     recorded, first_page = Table(searches.sparkSession, f"{output_dir}/search_pages"), 0
     if recorded.current():

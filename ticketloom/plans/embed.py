@@ -102,14 +102,14 @@ def run_embed_sheets(
     reason = reason.when(F.count_if(is_record & ~is_blank("summary")) == 0, "no_summary")
     for name in also_needed:
         reason = reason.when(F.count(name) == 0, f"no_{ISSUE_HEADERS[name].lower()}_column")
-    names = files.select("file_id", "file_name" if "file_name" in files.columns else "file_id")
-    names = names.toDF("file_id", "name").selectExpr("file_id", "string(name) AS file_name")
+    file_name = "file_name" if "file_name" in files.columns else "string(file_id)"
+    names = files.selectExpr("file_id", f"{file_name} AS file_name")
     refusals = Table(files.sparkSession, f"{output_dir}/refused_sheets")
     refused = refusals.replace(
         names.join(rows.frame.groupBy("file_id").agg(reason.alias("reason")).dropna(), "file_id"),
         first=F.expr("min_by(file_name || ' has ' || replace(reason, '_', ' '), file_id)"),
     )
-    message = f"{refused.rows} sheets are refused; {refused.metrics['first']}; see {refusals.folder}"
+    message = f"refused {refused.rows} sheets; {refused.metrics['first']}; see {refusals.folder}"
     records = rows.frame.where(is_record)
     if refused.rows and (stop_on_faults or refused.rows == rows.metrics["sheets"]):
         raise InvalidInput(message)
@@ -150,7 +150,7 @@ def embed_learned_model(
 
 
 def learn_encoder(issues: DataFrame, output_dir: str) -> WordEncoder:
-    """Learn an encoder from aligned issues, and store it as ``word_vectors`` for ``WordEncoder.of``."""
+    """Learn an encoder from aligned issues, and store its table as ``word_vectors``."""
     encoder = imitate_encoder(issues)
     Table(issues.sparkSession, f"{output_dir}/word_vectors").replace(encoder.table.frame)
     return encoder

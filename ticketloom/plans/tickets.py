@@ -82,7 +82,7 @@ def status_history(
 
 
 def open_backlog(spark: SparkSession, data_dir: str, field_ids: FieldIds = FieldIds()) -> DataFrame:
-    """How many tickets each program had open from day to day, and how long they had been waiting."""
+    """How many tickets each program had open from day to day, and how long they had waited."""
     return history.backlog_by_day(fetched_tickets(spark, data_dir, field_ids, "status", "program"))
 
 

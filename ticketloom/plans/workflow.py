@@ -72,7 +72,9 @@ def run_workflow(
         labels = label_issues(aligned.issues.drop("summary"), threshold)
         found = materialize(list_clusters(labels))
         numbers = found.lookup().select("cluster_id", "cluster_no")
-        numbered = labels.frame.select("source_row", "cluster_id").join(numbers, "cluster_id", "left")
+        numbered = labels.frame.select("source_row", "cluster_id").join(
+            numbers, "cluster_id", "left"
+        )
         rows = aligned.issues.join(numbered, "source_row").select(*_ISSUE, *numbers.columns)
         concurrently(
             spark,
@@ -131,7 +133,7 @@ def run_sheet_report(
     sheets = materialize(
         check_sheets(rows),
         unusable=F.expr(f"count_if({lacking})"),
-        first=F.expr(f"min_by(missing_columns, file_id) FILTER (WHERE {lacking})"),
+        first=F.expr(f"min_by(missing_columns, if({lacking}, file_id, NULL))"),
     )
     unusable = sheets.metrics["unusable"]
     if unusable and (stop_on_faults or unusable == sheets.rows):

@@ -163,8 +163,9 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
 def spill(frame: DataFrame, **metrics: Column) -> Stored:
     """Like ``materialize``, but through Parquet, for wide rows and for the state of a loop.
 
-    A later step then reads only its own columns. And a checkpoint inherits its plan's size estimate,
-    which every join multiplies until planning stalls, where a table starts from its true size.
+    A later step then reads only its own columns. And a checkpoint inherits its plan's size
+    estimate, which every join multiplies until planning stalls, where a table starts from its true
+    size.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "spill")

@@ -44,7 +44,9 @@ def merge_across_tasks(
         cluster that was merged into another. The latter is of use only ``with_tree``.
     """
     spark = rows.sparkSession
-    active = spill(rows if "cluster_id" in rows.columns else rows.withColumn("cluster_id", F.col("id")))
+    active = spill(
+        rows if "cluster_id" in rows.columns else rows.withColumn("cluster_id", F.col("id"))
+    )
     labels = [active.frame.select("id", "cluster_id").limit(0)]
     merges = [spark.createDataFrame([], _MERGES)]
     while active.rows:

@@ -4,7 +4,7 @@ An output is a folder of numbered editions. A write fills a new edition and then
 finished. Readers see only finished editions, so a rerun replaces the earlier result, and a run that
 stops midway leaves that result as it was. Nothing is deleted. An output has one writer at a time.
 
-For other tools, the file ``_CURRENT`` names the editions in force, newest first, each with its kind.
+For other tools, the file ``_CURRENT`` names the editions in force and their kinds, newest first.
 """
 
 from __future__ import annotations
@@ -75,7 +75,11 @@ class Output:
         return current is not None and current.tag == tag
 
     def publish(
-        self, write: Callable[[str], None], tag: str = "", kind: str = FULL, since: int | None = None
+        self,
+        write: Callable[[str], None],
+        tag: str = "",
+        kind: str = FULL,
+        since: int | None = None,
     ) -> str:
         """Call ``write`` with a new path, make what it wrote current, and return the path."""
         path = self._edition_path(max(self._numbers(), default=0) + 1)

@@ -3,9 +3,9 @@
 Spark's CSV reader gives all files of a folder one column order and no record numbers, so sheets
 are read as whole texts and split with Spark's string functions. No type is ever inferred.
 
-A large text is first cut into pieces at line feeds, and the pieces are spread over many tasks. A line
-feed may lie inside quotes, so each piece reports how it would end from either start, inside quotes or
-not. That settles where records really begin, and the pieces are then read side by side.
+A large text is first cut into pieces at line feeds, and the pieces are spread over many tasks. A
+line feed may lie inside quotes, so each piece reports how it would end from either start, inside
+quotes or not. That settles where records really begin, and the pieces are then read side by side.
 """
 
 from collections.abc import Sequence
@@ -58,7 +58,9 @@ def sheet_rows(
     cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{piece_length}}}+[^\n]*+\n?"), 0)
     is_cut = (F.length("file_text") > piece_length).eqNullSafe(True)
     listed = F.posexplode(F.when(is_cut, cut).otherwise(F.array(text))).alias("piece", "text")
-    pieces = spill(files.select("file_id", is_cut.alias("is_cut"), listed), cut=F.count_if("is_cut"))
+    pieces = spill(
+        files.select("file_id", is_cut.alias("is_cut"), listed), cut=F.count_if("is_cut")
+    )
 
     whole = pieces.frame.where("NOT is_cut").select("file_id", _records("text").alias("records"))
     runs = whole.select("file_id", _places().alias("places"), F.lit(0).alias("first"), "records")
@@ -146,7 +148,7 @@ def _places() -> Column:
 
 
 def _runs_of(pieces: DataFrame, count: int) -> DataFrame:
-    """Rejoin the pieces that a quoted field spans, and number the ``first`` of each run's records."""
+    """Rejoin the pieces that a quoted field spans, and number each run's ``first`` record."""
     ends_open = {
         "from_outside": ~F.col("text").rlike(_CLOSED),
         "from_inside": ~F.concat(F.lit('"'), "text").rlike(_CLOSED),
@@ -170,7 +172,7 @@ def _runs_of(pieces: DataFrame, count: int) -> DataFrame:
     ).frame
     sizes = runs.select("file_id", "run", "size", _places().alias("places"))
     firsts = look_back(sizes, ["file_id"], ["run"], sums={"first": F.col("size")}, max_rows=count)
-    places = F.min_by("places", F.when(F.col("size") > 0, F.col("run"))).over(Window.partitionBy("file_id"))
+    places = F.expr("min_by(places, if(size > 0, run, NULL))").over(Window.partitionBy("file_id"))
     known = lookup(firsts.select("file_id", "run", places.alias("places"), "first"))
     # A file without records keeps one run, which gives its header row.
     needed = runs.join(known, ["file_id", "run"]).where("size > 0 OR (run = 0 AND places IS NULL)")

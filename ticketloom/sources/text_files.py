@@ -17,7 +17,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("file_text"),
     )
-    # An empty file gives no row, so the names come from Spark's own listing, which stays in the JVM.
+    # An empty file gives no row, so the names come from Spark's listing, within the JVM.
     listing = Column(spark._jvm.functions.lit(texts._jdf.inputFiles()))
     names = spark.range(1, numPartitions=1).select(F.posexplode(F.sort_array(listing)))
     names = names.selectExpr("pos + 1L AS file_id", "col AS file_name")

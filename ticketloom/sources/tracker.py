@@ -56,7 +56,8 @@ class HttpTransport:
                 # The server may close an idle connection at any time, which is no failure.
                 self._connection.close()
         address = urllib.parse.urlsplit(self.url)
-        kind = http.client.HTTPConnection if address.scheme == "http" else http.client.HTTPSConnection
+        is_plain = address.scheme == "http"
+        kind = http.client.HTTPConnection if is_plain else http.client.HTTPSConnection
         self._connection = kind(address.netloc, timeout=self.timeout_seconds)
         return self._get(parameters)
 
@@ -65,7 +66,9 @@ class HttpTransport:
         if self.credential_variable:
             headers[self.credential_header] = os.environ[self.credential_variable]
         path = urllib.parse.urlsplit(self.url).path
-        self._connection.request("GET", f"{path}?{urllib.parse.urlencode(parameters)}", None, headers)
+        self._connection.request(
+            "GET", f"{path}?{urllib.parse.urlencode(parameters)}", None, headers
+        )
         response = self._connection.getresponse()
         return response.status, response.read().decode(errors="replace")
 

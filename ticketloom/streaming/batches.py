@@ -58,8 +58,8 @@ def maintain(
     """Start a query that hands each micro-batch, stored, and its tag to ``apply``.
 
     ``apply`` must end by writing to ``table`` with that tag. After a failure Spark repeats the last
-    batch, which is passed over if the table shows that it had been applied. State is kept in RocksDB
-    unless the session names another store.
+    batch, which is passed over if the table shows that it had been applied. State is kept in
+    RocksDB unless the session names another store.
     """
     # A stateful stream's session lacks adaptive execution, and with it skew handling. A union with
     # this empty frame carries a batch over to the caller's session.
