@@ -12,7 +12,6 @@ below that depth, and a repeat of any length comes out as one span.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -22,13 +21,22 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput
 from ticketloom.kernels.batches import run_starts
-from ticketloom.llm import repeats
 from ticketloom.llm import symbols as sym
 from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf, with_fields
-from ticketloom.llm.repeats import Router, Windows
-
-# A suffix, and whether its path comes with the word before it and the word after its window.
-_LEAF = np.dtype([("doc", "i8"), ("start", "i4"), ("before", "?"), ("after", "?")])
+from ticketloom.llm.repeats import (
+    SPANS,
+    Router,
+    Windows,
+    cut_spans,
+    dealt,
+    pack,
+    plan_routes,
+    runs,
+    shared_passages,
+)
+
+# A suffix, the bytes of its path, and whether that has the word before it and after its window.
+_LEAF = np.dtype([("doc", "i8"), ("start", "i4"), ("size", "i4"), ("before", "?"), ("after", "?")])
 _ENDS = "doc long, word int, opens boolean"
 
 
@@ -52,7 +60,7 @@ def remove_repeated_words(
     corpus = Corpus.of(docs)
     spans = maximal_repeats(corpus, min_words, group_suffixes, waves)
     marked = corpus.attach(spans.withColumnRenamed("spans", "removed"))
-    cut = text_udf(_cut, f"text string, n_words long, removed {repeats.SPANS}")
+    cut = text_udf(_cut, f"text string, n_words long, removed {SPANS}")
     return with_fields(marked, cut("text", "removed"))
 
 
@@ -64,34 +72,26 @@ def maximal_repeats(
     if min_words < 2:
         raise InvalidInput(f"min_words must be at least 2, not {min_words}")
     texts = corpus.select(F.lit(0).alias("start"), "text")
-    passages = repeats.shared_passages(corpus, texts, sym.Words, min_words, across_documents=True)
+    passages = shared_passages(corpus, texts, sym.Words, min_words, across_documents=True)
     lengths = sorted({min(2**level, min_words) for level in range(min_words.bit_length() + 1)})
     prefixes = [partial(Windows.prefixes, length=length) for length in lengths]
-    router = Router.fit(passages, sym.Words, min_words, prefixes, group_suffixes)
-
-    def each_chunk(step):
-        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for windows in Windows.of(batch, sym.Words, min_words):
-                    yield step(windows, router)
-
-        return apply
+    router = plan_routes(passages, prefixes, group_suffixes)
 
     def build(packs: pa.Table) -> pa.Table:
         return _repeat_ends(packs, min_words)
 
     found = []
     for wave in range(waves):
-        leaves = each_chunk(partial(_leaves, wave=wave, waves=waves))
-        packs = passages.frame.mapInArrow(leaves, "group long, records binary, paths binary")
+        leaves = partial(_leaves, router=router, wave=wave, waves=waves)
+        packs = passages.scan(leaves, "group long, records binary, paths binary")
         found.append(store(packs.groupBy("group").applyInArrow(build, _ENDS)).frame)
     if len(router.firsts[0]):
-        found.append(passages.frame.mapInArrow(each_chunk(_frequent_ends), _ENDS))
+        found.append(passages.scan(partial(_frequent_ends, router=router), _ENDS))
 
     def in_order(wanted):
         return F.sort_array(F.collect_list(F.when(wanted, F.col("word"))))
 
-    spans = F.arrays_zip(in_order(F.col("opens")), in_order(~F.col("opens"))).cast(repeats.SPANS)
+    spans = F.arrays_zip(in_order(F.col("opens")), in_order(~F.col("opens"))).cast(SPANS)
     return reduce(DataFrame.unionByName, found).groupBy("doc").agg(spans.alias("spans"))
 
 
@@ -131,9 +131,12 @@ class Subtrees:
 def _repeat_ends(packs: pa.Table, depth: int) -> pa.Table:
     """Build the subtrees of one group, and read the ends of maximal repeats off the deep nodes."""
     leaves = sym.Bytes(packs["records"]).data.view(_LEAF)
-    doc, start, before, after = (np.ascontiguousarray(leaves[name]) for name in _LEAF.names)
-    words = sym.Words(packs["paths"]).spellings().dictionary_encode().indices.to_numpy()
-    path = sym.bounds_of(depth + before.astype(np.int64) + after)[:-1] + before
+    doc, start, size, before, after = (np.ascontiguousarray(leaves[name]) for name in _LEAF.names)
+    # Most paths come several times, and are split into words only once.
+    paths = sym.binary_array(sym.Bytes(packs["paths"]).data, sym.bounds_of(size)).dictionary_encode()
+    split = sym.Words(paths.dictionary)
+    words = split.spellings().dictionary_encode().indices.to_numpy()
+    path = split.bounds[paths.indices.to_numpy()] + before
 
     tree = Subtrees(np.argsort(doc), np.zeros(len(doc), np.int64))
     for level in range(depth):
@@ -151,23 +154,25 @@ def _repeat_ends(packs: pa.Table, depth: int) -> pa.Table:
 def _leaves(windows: Windows, router: Router, wave: int, waves: int) -> pa.RecordBatch:
     """The suffixes of one wave, as a row per group with the words of their paths."""
     keys, frequent = router.route(windows)
-    group = repeats.dealt(keys, router.groups)
+    group = dealt(keys, router.groups)
     # A frequent window has spans of its own, so a repeat ends there as it does at a passage's edge.
     in_tree = np.append(windows.valid & ~frequent, False)
     at = np.flatnonzero(in_tree[:-1] & (group % waves == wave))
     leaves = np.zeros(len(at), _LEAF)
     leaves["doc"], leaves["start"] = windows.places(at)
     leaves["before"], leaves["after"] = in_tree[at - 1], in_tree[at + 1]
-    columns, order, bounds = repeats.pack(group[at], leaves)
 
     words = windows.symbols
     spaced = sym.gather(np.append(words.data, np.uint8(0)), words.starts, words.stops + 1)
     word_bounds = sym.bounds_of(words.stops + 1 - words.starts)
     spaced[word_bounds[1:] - 1] = sym.SPACE
-    starts = word_bounds[at - leaves["before"]][order]
-    stops = word_bounds[at + windows.length + leaves["after"]][order]
-    paths = sym.gather(spaced, starts, stops)
-    paths = sym.binary_array(paths, sym.bounds_of(stops - starts)[bounds])
+    starts = word_bounds[at - leaves["before"]]
+    stops = word_bounds[at + windows.length + leaves["after"]]
+    leaves["size"] = stops - starts
+
+    columns, order, bounds = pack(group[at], leaves)
+    paths = sym.gather(spaced, starts[order], stops[order])
+    paths = sym.binary_array(paths, sym.bounds_of(leaves["size"][order])[bounds])
     return pa.record_batch(columns | {"paths": paths})
 
 
@@ -176,7 +181,7 @@ def _frequent_ends(windows: Windows, router: Router) -> pa.RecordBatch:
     keys, frequent = router.route(windows)
     at = np.flatnonzero(frequent)
     frequent[at] = windows.places(at)[0] != router.first_places(keys[at])[0]
-    first, count = repeats.runs(frequent)
+    first, count = runs(frequent)
     doc, start = windows.places(first)
     return pa.record_batch(_ends(doc, start, doc, start + count + (windows.length - 1)))
 
@@ -193,5 +198,5 @@ def _ends(
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     words = sym.Words(texts)
-    kept, removed = repeats.cut_spans(words, spans)
+    kept, removed = cut_spans(words, spans)
     return sym.struct_array(text=kept.view(pa.string()), n_words=words.counts(), removed=removed)
