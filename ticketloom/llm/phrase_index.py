@@ -87,8 +87,8 @@ class PhraseIndex:
         phrases = _Phrases(items, window)
         terms = lookup(spark.createDataFrame(pa.table({"term": phrases.terms})))
 
-        def search_shard(postings: pa.Table) -> pa.Table:
-            return _Shard(postings, phrases.terms).matches(phrases, slop)
+        def search_shard(postings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _Shard(pa.Table.from_batches(postings), phrases.terms).matches(phrases, slop)
 
         lists = self.postings.join(terms, "term", "left_semi")
         needed = lists.unionByName(self.postings.where(F.col("docs").isNotNull()))
@@ -105,7 +105,7 @@ class _Phrases:
         words = sym.Words(items["text"], sym.FOLDED)
         encoded = words.spellings().dictionary_encode()
         self.terms, self.words = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-        self.item_ids, self.longest = items["item_id"], window
+        self.item_ids, self.longest = items["item_id"].combine_chunks(), window
         lengths = np.minimum(words.counts(), window)
         self.item, self.item_start = sym.unroll((words.counts() - lengths + 1) * (lengths > 0))
         self.first, self.length = words.bounds[self.item] + self.item_start, lengths[self.item]
@@ -128,8 +128,8 @@ class _Shard:
         found = self.entries[np.searchsorted(self.entries, (terms << 32) + positions)]
         return np.minimum(found - (terms << 32), 2**31)
 
-    def matches(self, phrases: _Phrases, slop: int) -> pa.Table:
-        """All matches of the phrases whose terms all occur here."""
+    def matches(self, phrases: _Phrases, slop: int) -> Iterator[pa.RecordBatch]:
+        """All matches of the phrases whose terms all occur here, a bounded number at a time."""
         counts = self.counts[phrases.words]
         absent = sym.bounds_of(counts == 0)
         possible = np.flatnonzero(absent[phrases.first + phrases.length] == absent[phrases.first])
@@ -137,19 +137,17 @@ class _Shard:
         sizes = counts[phrases.first[possible, None] + offsets]
         offsets = np.take_along_axis(offsets, np.argsort(sizes, axis=1), axis=1)
 
-        found = [np.zeros((3, 0), np.int64)]
         for part in sym.slices(sizes.min(axis=1) * (slop + 1), 2**20):
-            found.append(self._intersect(phrases, possible[part], offsets[part], slop))
-        phrase, start, stop = np.concatenate(found, axis=1)
-        row = np.searchsorted(self.doc_bounds, start, "right") - 1
-        table = {
-            "doc": self.docs[row],
-            "start": (start - self.doc_bounds[row]).astype(np.int32),
-            "stop": (stop - self.doc_bounds[row]).astype(np.int32),
-            "item_id": phrases.item_ids.take(phrases.item[phrase]),
-            "item_start": phrases.item_start[phrase].astype(np.int32),
-        }
-        return pa.table(table).filter(stop <= self.doc_bounds[row + 1])
+            phrase, start, stop = self._intersect(phrases, possible[part], offsets[part], slop)
+            row = np.searchsorted(self.doc_bounds, start, "right") - 1
+            found = {
+                "doc": self.docs[row],
+                "start": (start - self.doc_bounds[row]).astype(np.int32),
+                "stop": (stop - self.doc_bounds[row]).astype(np.int32),
+                "item_id": phrases.item_ids.take(phrases.item[phrase]),
+                "item_start": phrases.item_start[phrase].astype(np.int32),
+            }
+            yield pa.record_batch(found).filter(stop <= self.doc_bounds[row + 1])
 
     def _intersect(
         self, phrases: _Phrases, asked: np.ndarray, offsets: np.ndarray, slop: int
