@@ -34,28 +34,24 @@ class Corpus:
     Attributes:
         rows: The documents, with the key in one more column.
         key: The name of that column.
-        size: The bytes of all texts.
     """
 
     rows: DataFrame
     key: str
-    size: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> Corpus:
-        """Measure the documents and key them."""
+        """Key the documents. If their ids will do, nothing else is read."""
         require_columns(docs, "documents", "doc_id", "text")
         key, doc_id = _unused_name(docs), F.col("doc_id").try_cast("long")
-        count, ids, size = (
-            docs.select(doc_id.alias("id"), F.octet_length("text").alias("size"))
-            .agg(F.count("*"), F.count_distinct("id"), F.sum("size"))
-            .collect()[0]
-        )
+        count, ids = docs.agg(F.count("*"), F.count_distinct(doc_id)).collect()[0]
         if ids == count:
-            return cls(docs.select("*", doc_id.alias(key)), key, size or 0)
-        wrapped = docs.select(F.struct("*").alias("row"))
-        order = [F.col("row.doc_id").asc_nulls_last(), F.xxhash64(F.to_json("row"))]
-        return cls(number_rows(wrapped, order, key).select("row.*", key), key, size or 0)
+            return cls(docs.select("*", doc_id.alias(key)), key)
+        wrapped = docs.select(
+            F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n")
+        )
+        order = [F.col("row.doc_id").asc_nulls_last(), F.xxhash64(F.to_json("row")), "n"]
+        return cls(number_rows(wrapped, order, key).select("row.*", key), key)
 
     def select(self, *columns: Column | str) -> DataFrame:
         """The key as ``doc``, and the given columns."""

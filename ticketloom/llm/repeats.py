@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ticketloom.kernels.batches import run_starts
 from ticketloom.llm import symbols as sym
 from ticketloom.llm.corpus import Corpus, group_count, store
-from ticketloom.runtime import Stored
 
 Unit = type[sym.Bytes] | type[sym.Words]
 
@@ -64,6 +63,26 @@ class Windows:
         return self._doc[row], start.astype(np.int32)
 
 
+@dataclass(frozen=True)
+class Passages:
+    """Stored rows ``(doc, start, text)`` with so many ``windows`` of ``length`` symbols in all."""
+
+    frame: DataFrame
+    unit: Unit
+    length: int
+    windows: int
+
+    def scan(self, step: Callable[[Windows], pa.RecordBatch], columns: str) -> DataFrame:
+        """The rows that ``step`` makes of the windows, chunk by chunk."""
+        unit, length = self.unit, self.length
+
+        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from map(step, Windows.of(batch, unit, length))
+
+        return self.frame.mapInArrow(apply, columns)
+
+
 def runs(chosen: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first index and the length of each run of chosen neighbours that agree in all keys."""
     joined = np.zeros(len(chosen) + 1, bool)
@@ -97,8 +116,8 @@ def shared_passages(
     length: int,
     *,
     across_documents: bool,
-) -> Stored:
-    """The passages ``(doc, start, text)`` that hold every window which occurs twice.
+) -> Passages:
+    """The passages that hold every window which occurs twice.
 
     Equal windows have the same anchor, and an anchor serves many windows in a row (Schleimer,
     Wilkerson and Aiken 2003). So only anchors are shuffled, and the windows of one that is unique
@@ -107,13 +126,11 @@ def shared_passages(
     Args:
         segments: Passages that hold each window of the corpus once.
         across_documents: Whether only a repeat in another document counts.
-
-    Returns:
-        The stored passages, with the number of their ``windows`` among the metrics.
     """
     anchor = (length + 1) // 2
+    size = corpus.rows.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     # Two in every (length - anchor + 2) windows open a run, and a word takes at least two bytes.
-    expected = corpus.size * (2 if unit is sym.Bytes else 1) // (length - anchor + 2)
+    expected = size * (2 if unit is sym.Bytes else 1) // (length - anchor + 2)
     buckets = group_count(segments, expected, _BUCKET_ANCHORS)
 
     def pack_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +163,8 @@ def shared_passages(
                 columns = {"doc": chunk["doc"].take(row), "start": start, "text": text}
                 yield pa.record_batch(columns | {"windows": stop - start - (length - 1)})
 
-    # Where an anchor goes depends on its batch, so a task that is run again must see the same batches.
+    # Where an anchor goes depends on its batch, so a task that is run again must see the same
+    # batches.
     spans = (
         segments.sortWithinPartitions("doc", "start")
         .mapInArrow(pack_anchors, "group long, records binary")
@@ -154,11 +172,10 @@ def shared_passages(
         .applyInArrow(keep_repeated, "doc long, start int, stop int")
     )
     listed = store(list_spans(spans, "spans")).frame
-    passages = corpus.select("text").join(listed, "doc")
-    return store(
-        passages.mapInArrow(cut_out, "doc long, start int, text binary, windows int"),
-        windows=F.coalesce(F.sum("windows"), F.lit(0)),
-    )
+    marked = corpus.select("text").join(listed, "doc")
+    passages = marked.mapInArrow(cut_out, "doc long, start int, text binary, windows int")
+    stored = store(passages, windows=F.sum("windows"))
+    return Passages(stored.frame.drop("windows"), unit, length, stored.metrics["windows"] or 0)
 
 
 def list_spans(spans: DataFrame, name: str) -> DataFrame:
@@ -189,39 +206,6 @@ class Router:
     crowded: tuple[np.ndarray, ...] = ()
     firsts: tuple[np.ndarray, ...] = (np.zeros(0, np.int64), np.zeros(0, np.int32))
 
-    @classmethod
-    def fit(
-        cls, passages: Stored, unit: Unit, length: int, keys: Sequence[Callable], per_group: int
-    ) -> Router:
-        """Count the windows of each key, and again under finer keys where there are too many.
-
-        Only the 2**21 fullest keys of a level are split, which bounds what tasks are sent. Any
-        other key then has at most that fraction of the windows, and none of them is lost.
-        """
-        total = passages.metrics["windows"]
-        router = cls(keys, group_count(passages.frame, total, per_group))
-        limit = max(total // router.groups // 2, min(_SMALL_KEY, per_group))
-        for level in range(len(keys)):
-            last = level == len(keys) - 1
-            counts = passages.frame.mapInArrow(
-                router._counter(unit, length), "key long, count long, doc long, start int"
-            )
-            fullest = (
-                counts.groupBy("key")
-                .agg(F.sum("count").alias("count"), F.min(F.struct("doc", "start")).alias("first"))
-                .where(F.col("count") > limit)
-                .select("key", "count", *(["first.*"] if last else []))
-            )
-            if total // limit > _CROWDED_KEYS:
-                fullest = fullest.orderBy(F.desc("count"), "key").limit(_CROWDED_KEYS)
-            table = store(fullest).frame.toArrow()
-            found = table["key"].to_numpy().view(np.uint64)
-            order = np.argsort(found)
-            router = replace(router, crowded=(*router.crowded, found[order]))
-            if not len(found):
-                return router
-        return replace(router, firsts=tuple(table[c].to_numpy()[order] for c in ("doc", "start")))
-
     def route(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The key of each window, and whether all its keys counted so far are crowded."""
         keys, crowded = self.keys[0](windows), windows.valid.copy()
@@ -237,19 +221,41 @@ class Router:
         index = np.searchsorted(self.crowded[-1], keys)
         return self.firsts[0][index], self.firsts[1][index]
 
-    def _counter(self, unit: Unit, length: int) -> Callable:
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for windows in Windows.of(batch, unit, length):
-                    keys, crowded = self.route(windows)
-                    first, sizes = runs(crowded, keys)
-                    codes, firsts = sym.numbered(keys[first])
-                    doc, start = windows.places(first[firsts])
-                    key = keys[first[firsts]].view(np.int64)
-                    total = np.bincount(codes, sizes).astype(np.int64)
-                    yield pa.record_batch({"key": key, "count": total, "doc": doc, "start": start})
-
-        return count
+    def count(self, windows: Windows) -> pa.RecordBatch:
+        """The windows of each key of the next level to be counted, and where the first one is."""
+        keys, crowded = self.route(windows)
+        first, sizes = runs(crowded, keys)
+        codes, firsts = sym.numbered(keys[first])
+        doc, start = windows.places(first[firsts])
+        key, count = keys[first[firsts]].view(np.int64), np.bincount(codes, sizes).astype(np.int64)
+        return pa.record_batch({"key": key, "count": count, "doc": doc, "start": start})
+
+
+def plan_routes(passages: Passages, keys: Sequence[Callable], per_group: int) -> Router:
+    """Count the windows of each key, and again under finer keys where there are too many.
+
+    Only the 2**21 fullest keys of a level are split, which bounds what tasks are sent. Any other
+    key then has at most that fraction of the windows, and none of them is lost.
+    """
+    router = Router(keys, group_count(passages.frame, passages.windows, per_group))
+    limit = max(passages.windows // router.groups // 2, min(_SMALL_KEY, per_group))
+    for level in range(1, len(keys) + 1):
+        fullest = (
+            passages.scan(router.count, "key long, count long, doc long, start int")
+            .groupBy("key")
+            .agg(F.sum("count").alias("count"), F.min(F.struct("doc", "start")).alias("first"))
+            .where(F.col("count") > limit)
+            .select("key", "count", *(["first.*"] if level == len(keys) else []))
+        )
+        if passages.windows // limit > _CROWDED_KEYS:
+            fullest = fullest.orderBy(F.desc("count"), "key").limit(_CROWDED_KEYS)
+        table = store(fullest).frame.toArrow()
+        found = table["key"].to_numpy().view(np.uint64)
+        order = np.argsort(found)
+        router = replace(router, crowded=(*router.crowded, found[order]))
+        if not len(found):
+            return router
+    return replace(router, firsts=tuple(table[c].to_numpy()[order] for c in ("doc", "start")))
 
 
 def cut_spans(symbols: sym.Bytes | sym.Words, spans: pa.Array) -> tuple[pa.Array, pa.Array]:
