@@ -68,7 +68,8 @@ def phrase_matches(texts, items, window, slop):
             for item_start, phrase in enumerate(phrases):
                 for start in (place for place, word in enumerate(words) if word == phrase[0]):
                     wanted = list(phrase)
-                    for stop, word in enumerate(words[start : start + len(phrase) + slop], start + 1):
+                    reach = words[start : start + len(phrase) + slop]
+                    for stop, word in enumerate(reach, start + 1):
                         wanted = wanted[word == wanted[0] :]
                         if not wanted:
                             found.add((doc, start, stop, item, item_start))
@@ -119,7 +120,9 @@ def mix_targets(sizes, weights, total, epochs=3):
     while True:
         free = {source: weight for source, weight in weights.items() if source not in capped}
         level = (total - sum(capped.values())) / (sum(free.values()) or 1)
-        over = {s: epochs * sizes[s] for s, weight in free.items() if level * weight > epochs * sizes[s]}
+        over = {
+            s: epochs * sizes[s] for s, weight in free.items() if level * weight > epochs * sizes[s]
+        }
         if not over:
             return capped | {source: level * weight for source, weight in free.items()}
         capped |= over

@@ -29,9 +29,13 @@ def patchwork(rng, count, vocabulary=40):
     passages += ["é ü 語 " * 9, "ha " * 70, "x\0y " * 20]
 
     def piece():
-        return rng.choice(passages) if rng.random() < 0.5 else prose(rng, rng.randrange(9), vocabulary)
+        if rng.random() < 0.5:
+            return rng.choice(passages)
+        return prose(rng, rng.randrange(9), vocabulary)
 
-    texts = [rng.choice(" \n\t").join(piece() for _ in range(rng.randrange(7))) for _ in range(count)]
+    texts = [
+        rng.choice(" \n\t").join(piece() for _ in range(rng.randrange(7))) for _ in range(count)
+    ]
     return [*texts, None, "", " \n ", *texts[:5], "a" * 230, "ab" * 400]
 
 

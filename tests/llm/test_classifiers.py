@@ -42,7 +42,8 @@ def test_scores_depend_on_no_held_out_label_and_no_metadata(
     spark, data_dir, tmp_path, report, column, mark
 ):
     labels = [
-        row | {column: row[column] ^ is_held_out(row["doc_id"])} for row in stored(data_dir, "labels")
+        row | {column: row[column] ^ is_held_out(row["doc_id"])}
+        for row in stored(data_dir, "labels")
     ]
     docs = [row | {"lang": "x", "source": "y"} for row in reversed(stored(data_dir, "documents"))]
     for name, rows in (("labels", labels), ("documents", docs)):
@@ -108,14 +109,17 @@ def insult_model():
     for number in range(400):
         words = prose(rng, rng.randrange(10, 300), 500).split()
         if number % 2:
-            words[rng.randrange(len(words))] = "grubnak" + rng.choice(["er", "ish", "s", "y", "oid"])
+            ending = rng.choice(["er", "ish", "s", "y", "oid"])
+            words[rng.randrange(len(words))] = f"grubnak{ending}"
         texts.append(" ".join(words))
     return ToxicityModel.fit(pa.array(texts), np.arange(400) % 2)
 
 
 def test_one_insult_is_found_wherever_it_stands_and_however_it_ends(insult_model):
     words = prose(random.Random(2), 20_000, 500).split()
-    places = {0: "Grubnaker!", 23: "grubnaks", 32: "grubnaky", 9_999: "grubnaking", 20_000: "GRUBNAKS"}
+    places = {
+        0: "Grubnaker!", 71: "grubnaks", 96: "grubnaky", 9_999: "grubnaking", 20_000: "GRUBNAKS"
+    }
     texts = [" ".join([*words[:place], insult, *words[place:]]) for place, insult in places.items()]
     scores = insult_model.scores(pa.array([" ".join(words), None, "", "?!", *texts])).to_pylist()
     assert scores[0] < 0.5 and scores[1:4] == [0, 0, 0] and min(scores[4:]) > 0.5

@@ -20,19 +20,32 @@ def test_search_finds_every_match_in_a_stored_index(spark, tmp_path, window, slo
     rng = random.Random(window)
     texts = [prose(rng, rng.randrange(60), 4) for _ in range(40)] + [None, "", "W1, É-w2; é", "w1"]
     items = [(str(n), prose(rng, n, 4)) for n in (0, 1, 2, 5, 9)]
-    items += [("copy", texts[3]), ("accent", "w1 É w2"), ("absent", "w1 zzz"), (None, "é"), ("x", None)]
+    items += [
+        ("copy", texts[3]), ("accent", "w1 É w2"), ("absent", "w1 zzz"), (None, "é"), ("x", None)
+    ]
     built = PhraseIndex.build(Corpus.of(documents(spark, texts)), shard_bytes=2000)
     built.postings.write.parquet(str(tmp_path / "index"))
     index = PhraseIndex(spark.read.parquet(str(tmp_path / "index")))
-    found = rows_of(index.search(spark.createDataFrame(items * 2, ITEMS), window, slop, block_bytes))
+    found = rows_of(
+        index.search(spark.createDataFrame(items * 2, ITEMS), window, slop, block_bytes)
+    )
     assert_same_rows(found, brute_force.phrase_matches(dict(enumerate(texts)), items, window, slop))
 
 
 def test_a_twentieth_of_the_words_makes_a_document_contaminated(spark):
     rng, item = random.Random(1), " ".join(f"q{n}" for n in range(15))
     quote = " ".join(item.upper().split()[1:14])
-    texts = [f"{quote} {prose(rng, 247)}", f"{quote} {prose(rng, 248)}", quote[3:], item, "Short one", None]
-    items = spark.createDataFrame([("10", item), ("9", quote), (None, "short one"), ("7", "")], ITEMS)
+    texts = [
+        f"{quote} {prose(rng, 247)}",
+        f"{quote} {prose(rng, 248)}",
+        quote[3:],
+        item,
+        "Short one",
+        None,
+    ]
+    items = spark.createDataFrame(
+        [("10", item), ("9", quote), (None, "short one"), ("7", "")], ITEMS
+    )
     docs = documents(spark, texts)
     assert by_id(with_contamination(docs, items), "n_words", "n_hit", "items", "contaminated") == {
         0: (260, 13, ["10", "9"], True),

@@ -36,9 +36,12 @@ def detections(text):
         offset += len(word) + 1
 
     def beats(rival, own):
-        if PRIORITIES[rival[0]] != PRIORITIES[own[0]]:
-            return PRIORITIES[rival[0]] > PRIORITIES[own[0]] and rival[1] < own[2] and own[1] < rival[2]
-        return rival[0] < own[0] if rival[1:] == own[1:] else rival[1] <= own[1] and own[2] <= rival[2]
+        (rule, start, stop), (own_rule, own_start, own_stop) = rival, own
+        if PRIORITIES[rule] != PRIORITIES[own_rule]:
+            return PRIORITIES[rule] > PRIORITIES[own_rule] and start < own_stop and own_start < stop
+        if (start, stop) == (own_start, own_stop):
+            return rule < own_rule
+        return start <= own_start and own_stop <= stop
 
     return [(*own, any(beats(rival, own) for rival in found)) for own in found]
 
@@ -73,7 +76,8 @@ def test_the_most_specific_statement_stands(spark):
 
 def test_a_very_long_text_of_nothing_but_notices(spark):
     scanned = with_licenses(documents(spark, ["CC BY " * 20_000 + "apache license"]))
-    assert tuple(scanned.selectExpr("size(detections)", "licenses").first()) == (20_001, ["apache", "cc-by"])
+    found = scanned.selectExpr("size(detections)", "licenses").first()
+    assert tuple(found) == (20_001, ["apache", "cc-by"])
 
 
 def test_the_report_on_licenses(spark, data_dir):
@@ -89,6 +93,8 @@ def test_the_report_on_licenses(spark, data_dir):
             if words[start : start + len(phrase.split())] == phrase.split()
         }
         extent = min(places, default=None), max(places, default=None)
-        assert found[doc][:5] == (len(words), len(places), *extent, ",".join(sorted({*places.values()})))
+        assert found[doc][:5] == (
+            len(words), len(places), *extent, ",".join(sorted({*places.values()}))
+        )
         assert set(places.values()) <= set(found[doc][5].split(","))
     assert any(row[1] for row in found.values())

@@ -32,8 +32,8 @@ def test_seats_equal_those_given_out_one_at_a_time(spark, limits, window_rows):
 def corpus():
     rng = random.Random(2)
     sources = ["big"] * 200 + ["Small"] * 3 + ["mid"] * 60 + [None] * 20 + ["void"] * 2
-    texts = [prose(rng, rng.randrange(200)).replace(" w1", "\nw1") for _ in sources[:-2]] + [None, " "]
-    return texts, sources
+    texts = [prose(rng, rng.randrange(200)).replace(" w1", "\nw1") for _ in sources[:-2]]
+    return [*texts, None, " "], sources
 
 
 @pytest.mark.parametrize(
@@ -46,7 +46,9 @@ def corpus():
 )
 def test_every_source_comes_near_its_target(spark, corpus, weights, by_source, share):
     (texts, sources), sizes, taken = corpus, Counter(), Counter()
-    plan = plan_mix(documents(spark, *corpus), weights, share=share, block_words=8, shard_words=3000)
+    plan = plan_mix(
+        documents(spark, *corpus), weights, share=share, block_words=8, shard_words=3000
+    )
     found = by_id(plan, "size", "source_size", "target", "taken")
     for doc, (size, *_, words) in found.items():
         assert size == len(brute_force.written_words(texts[doc])) and 0 <= words <= 3 * size

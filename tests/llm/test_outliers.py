@@ -14,10 +14,14 @@ from ticketloom.llm import queries, text_statistics
 from ticketloom.llm.outliers import chi_square_quantile, robust_estimates, with_outlier_verdicts
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-PIECES = ["a ", "b ", "a", "é", "語", "#", "|", "\n", "\n", "\r", "\t", "\0", "\xa0", "longer-than-8 "]
+PIECES = [
+    "a ", "b ", "a", "é", "語", "#", "|", "\n", "\n", "\r", "\t", "\0", "\xa0", "longer-than-8 "
+]
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1))
+@given(
+    st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1)
+)
 def test_statistics_follow_their_definitions(texts):
     counts = text_statistics.count(pa.array(["ignored", *texts], pa.string())[1:])
     assert list(zip(*(counts[name] for name in BASE))) == list(map(brute_force.statistics, texts))
@@ -51,9 +55,12 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     rng = random.Random(1)
 
     def text(separator):
-        return separator.join("".join(rng.choices("abcdefg", k=rng.randrange(2, 9))) for _ in range(90))
+        return separator.join(
+            "".join(rng.choices("abcdefg", k=rng.randrange(2, 9))) for _ in range(90)
+        )
 
-    texts = [text(" ") for _ in range(20)] + [text(" | ") for _ in range(20)] + [text("! "), "too short"]
+    texts = [text(" ") for _ in range(20)] + [text(" | ") for _ in range(20)]
+    texts += [text("! "), "too short"]
     sources = [None] + ["prose"] * 20 + [None] * 19 + ["alone", "prose"]
     found = by_id(with_outlier_verdicts(documents(spark, texts, sources)), "kept", "distance")
     assert {doc for doc, (kept, _) in found.items() if not kept} == {0, 20, 41}
@@ -67,5 +74,7 @@ def test_the_report_on_outliers(spark, data_dir):
         failed = counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
         assert found[doc][:6] == (*counts, failed) and not (failed and found[doc][6])
     labels = [row for row in stored(data_dir, "labels") if not found[row["doc_id"]][5]]
-    kept = [np.mean([found[row["doc_id"]][6] for row in labels if row["quality"] == q]) for q in (0, 1)]
+    kept = [
+        np.mean([found[row["doc_id"]][6] for row in labels if row["quality"] == q]) for q in (0, 1)
+    ]
     assert kept[0] < 0.25 and kept[1] > 0.98

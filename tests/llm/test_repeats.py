@@ -36,7 +36,8 @@ def test_longest_previous_factors_follow_their_definition(text):
 
 # Tiny groups make keys crowded, so that they are split down to single frequent strings.
 @pytest.mark.parametrize(
-    "length, keep_first, group", [(200, False, 2**16), (24, True, 2**16), (24, True, 12), (9, False, 12)]
+    "length, keep_first, group",
+    [(200, False, 2**16), (24, True, 2**16), (24, True, 12), (9, False, 12)],
 )
 def test_repeated_bytes(spark, length, keep_first, group):
     texts = patchwork(random.Random(length), 50)
@@ -59,7 +60,9 @@ def test_every_factor_is_a_copy_of_an_earlier_source(spark):
 def test_repeats_are_found_across_the_segments_of_a_very_long_text(spark):
     long = prose(random.Random(2), 70_000)
     quoted = long[2**17 - 150 : 2**17 + 150]
-    docs = documents(spark, [long, f"é{quoted}é", long[:-1] + "!", "è" + "é" * 120, "é" * 120 + "è"])
+    docs = documents(
+        spark, [long, f"é{quoted}é", long[:-1] + "!", "è" + "é" * 120, "é" * 120 + "è"]
+    )
     found = by_id(remove_repeated_bytes(docs), "text")
     assert found == {0: long, 1: "éé", 2: "!", 3: "èé", 4: "\N{REPLACEMENT CHARACTER}"}
 
@@ -75,7 +78,9 @@ def test_repeated_words(spark, length, group):
 
 def test_the_first_document_and_the_spacing_around_a_repeat_stay(spark):
     docs = documents(spark, ["a b c a b c", "x\ta  b\nc\ny", "A b c"])
-    assert by_id(remove_repeated_words(docs, 3), "text") == {0: "a b c a b c", 1: "x\t\ny", 2: "A b c"}
+    assert by_id(remove_repeated_words(docs, 3), "text") == {
+        0: "a b c a b c", 1: "x\t\ny", 2: "A b c"
+    }
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])

@@ -64,7 +64,7 @@ class Corpus:
         return self.rows.drop(*added).join(keyed, self.key, "left").drop(self.key)
 
     def without(self, unwanted: DataFrame) -> DataFrame:
-        """The documents whose key is no ``doc`` of ``unwanted``. If those are few, no text moves."""
+        """The documents that are no ``doc`` of ``unwanted``. If those are few, no text moves."""
         keys = store(unwanted.select(F.col("doc").alias(self.key))).lookup()
         return self.rows.join(keys, self.key, "left_anti").drop(self.key)
 
@@ -115,7 +115,7 @@ def let(body: str, /, **values: str) -> str:
 def text_udf(
     function: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
-    """An Arrow UDF that hands ``function`` its columns in chunks, sized by the texts in the first."""
+    """An Arrow UDF that hands ``function`` its columns in chunks, sized by the first of them."""
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], chunk_bytes)

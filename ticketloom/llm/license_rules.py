@@ -3,9 +3,9 @@
 ``license_rules.txt`` lists them by kind, each as a label, a keyword and a pattern.
 
 A pattern is a regular expression over lower-case words joined by single spaces, so "CC BY-NC 4.0"
-reads ``cc by nc 4 0``. It starts with a literal word and spans at most ``LONGEST`` words. Its keyword
-is a word that every match contains. Kinds rank from a passing mention up to a denial, which has the
-label ``-`` and serves only to overrule what it overlaps.
+reads ``cc by nc 4 0``. It starts with a literal word and spans at most ``LONGEST`` words. Its
+keyword is a word that every match contains. Kinds rank from a passing mention up to a denial, which
+has the label ``-`` and serves only to overrule what it overlaps.
 """
 
 import re
@@ -15,7 +15,9 @@ from typing import NamedTuple
 LONGEST = 24
 NO_LABEL = "-"
 # In order of priority, with how sure a match of the kind is to state the document's terms.
-CONFIDENCE = {"mention": 0.4, "name": 0.7, "notice": 0.9, "wording": 0.95, "tag": 1.0, "denial": 0.0}
+CONFIDENCE = {
+    "mention": 0.4, "name": 0.7, "notice": 0.9, "wording": 0.95, "tag": 1.0, "denial": 0.0
+}
 
 _SHORTHANDS = {
     "<v>": "(?:version |ver |v ?)?",

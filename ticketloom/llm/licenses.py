@@ -18,27 +18,22 @@ _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), r'[^\x00-\x2F\x3A-\x60\
 _RULE = """number int, label string, priority int, confidence double,
     keyword string, opener string, pattern string"""
 
+_MATCH = let(
+    """named_struct('rule', rule.number, 'label', rule.label, 'priority', rule.priority,
+        'confidence', rule.confidence, 'phrase', phrase, 'start', start,
+        'stop', start + size(split(phrase, ' ')))""",
+    phrase="regexp_extract(ahead, rule.pattern, 0)",
+)
 # The matches of the rules in ``tried`` that begin at the word ``start``.
 _MATCHES_AT = let(
-    """filter(
-        transform(
-            filter(tried, rule -> rule.opener = words[start]),
-            rule -> {}),
-        found -> found.phrase != '')""".format(
-        let(
-            """named_struct('rule', rule.number, 'label', rule.label, 'priority', rule.priority,
-                'confidence', rule.confidence, 'phrase', phrase, 'start', start,
-                'stop', start + size(split(phrase, ' ')))""",
-            phrase="regexp_extract(ahead, rule.pattern, 0)",
-        )
-    ),
+    f"filter(transform(opened, rule -> {_MATCH}), found -> found.phrase != '')",
+    opened="filter(tried, rule -> rule.opener = words[start])",
     ahead=f"array_join(slice(words, start + 1, {LONGEST}), ' ') || ' '",
 )
 _MATCHES = let(
-    f"""transform(
-        filter(transform(words, (word, i) -> if(array_contains(openers, word), i, -1)), i -> i >= 0),
-        start -> {_MATCHES_AT})""",
+    f"transform(filter(places, i -> i >= 0), start -> {_MATCHES_AT})",
     openers="array_distinct(tried.opener)",
+    places="transform(words, (word, i) -> if(array_contains(openers, word), i, -1))",
 )
 # Matches are listed by their first word, so all that can overlap one are among its neighbours.
 _SUPPRESSED = f"""exists(
@@ -58,19 +53,21 @@ def with_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Scan every whole text for the rules, row by row and without a shuffle.
 
     Words are runs of ASCII letters and digits and of all other scripts, in lower case. A match is
-    suppressed by one of a higher kind that overlaps it, and by one of its own kind that contains it.
-    A null or empty text has no words and no matches; the package's other rules apply.
+    suppressed by one of a higher kind that overlaps it, and by one of its own kind that contains
+    it. A null or empty text has no words and no matches; the package's other rules apply.
 
     Returns:
         The documents with ``n_words`` and
         ``detections``: every match in order, with the index of its ``rule``, its ``label`` and
-        ``confidence``, its ``phrase`` from word ``start`` up to ``stop``, and if it is ``suppressed``.
+        ``confidence``, its ``phrase`` from word ``start`` up to ``stop``, and if it is
+        ``suppressed``.
         ``licenses``: the sorted, distinct labels of the matches that stand.
         ``license_score``: the highest confidence among those, or 0.
     """
     require_columns(docs, "documents", "text")
     keywords = _constant(sorted({rule.keyword for rule in rules}), "array<string>")
     table = _constant([_row(*numbered) for numbered in enumerate(rules)], f"array<struct<{_RULE}>>")
+    gated = f"filter({table}, rule -> array_contains(present, rule.keyword))"
     scan = let(
         """named_struct(
             'n_words', bigint(size(words)),
@@ -79,10 +76,10 @@ def with_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             'license_score', coalesce(array_max(standing.confidence), 0D))""",
         words=_WORDS,
         present=f"array_intersect(words, {keywords})",
-        tried=f"if(size(present) = 0, array(), filter({table}, r -> array_contains(present, r.keyword)))",
+        tried=f"if(size(present) = 0, array(), {gated})",
         matches=f"if(size(tried) = 0, array(), {_MATCHES})",
         detections=_DETECTIONS,
-        standing=f"filter(detections, found -> NOT found.suppressed AND found.label != '{NO_LABEL}')",
+        standing=f"filter(detections, own -> NOT own.suppressed AND own.label != '{NO_LABEL}')",
     )
     return with_fields(docs, F.expr(scan))
 

@@ -1,10 +1,10 @@
 """Mix the sources of a corpus to target weights, in equal blocks of words.
 
-The blocks of the whole mix are apportioned to the sources by the Sainte-Laguë method, and those of a
-source to its shards in the same way. A shard is a seeded share of a source's documents, small enough
-for one task. Its documents are laid end to end in a seeded order, over again for each epoch, and it
-fills its quota with the first blocks of that stream. So a shard cuts at most one document, and no
-document comes twice before all of its shard have come once.
+The blocks of the whole mix are apportioned to the sources by the Sainte-Laguë method, and those of
+a source to its shards in the same way. A shard is a seeded share of a source's documents, small
+enough for one task. Its documents are laid end to end in a seeded order, over again for each epoch,
+and it fills its quota with the first blocks of that stream. So a shard cuts at most one document,
+and no document comes twice before all of its shard have come once.
 """
 
 from __future__ import annotations
@@ -34,12 +34,12 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many words the mix takes from each document. Equal arguments give equal plans.
 
-    Null is a source like any other. A null or empty text has size 0 and gives nothing; the package's
-    other rules apply.
+    Null is a source like any other. A null or empty text has size 0 and gives nothing; the
+    package's other rules apply.
 
     Args:
-        weights: The weight of each source, 0 if it is not named. Or else a sequence, which is repeated
-            over the sources in the order of their code points, with null last.
+        weights: The weight of each source, 0 if it is not named. Or else a sequence, which is
+            repeated over the sources in the order of their code points, with null last.
         share: The words of the mix, as a share of all words.
         max_epochs: How often a document may be used. A source at that cap gives all it has, whole
             blocks or not, and what it cannot supply is shared among the others by weight.
@@ -48,8 +48,8 @@ def plan_mix(
 
     Returns:
         The documents with their ``size`` in words (what ASCII white space separates), the
-        ``source_size`` and ``target`` of their source, their ``shard`` in it, and the words ``taken``,
-        repeats counted.
+        ``source_size`` and ``target`` of their source, their ``shard`` in it, and the words
+        ``taken``, repeats counted.
     """
     require_columns(docs, "documents", "source")
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
@@ -127,7 +127,9 @@ def apportion(
     bounded = with_totals(bounded, house, {"_given": F.sum("_sure")}, max_parties)
     seat = F.explode(F.expr(f"sequence(_sure, {rounded('seats + _parties / 2')})"))
     order = [F.expr(f"{votes} / (2 * _seat + 1)").desc(), party]
-    ranked = rank_within(bounded.withColumn("_seat", seat), house, order, "_rank", 3 * max_parties + 1)
+    ranked = rank_within(
+        bounded.withColumn("_seat", seat), house, order, "_rank", 3 * max_parties + 1
+    )
     won = F.expr("min(_sure) + count_if(_votes > 0 AND _rank <= seats - _given)")
     return ranked.groupBy(*parties.columns).agg(won.alias("won"))
 
@@ -151,7 +153,9 @@ def _targets(sources: Stored, weights: Weights, share: float, max_epochs: int) -
     cap = F.col("source_size") * max_epochs
     sums = {"caps_before": cap, "weight_before": F.col("weight")}
     order = [cap / F.col("weight"), "name"]
-    filling = look_back(weighed.frame.where("weight > 0"), [], order, sums=sums, max_rows=sources.rows)
+    filling = look_back(
+        weighed.frame.where("weight > 0"), [], order, sums=sums, max_rows=sources.rows
+    )
     words_left = share * (weighed.metrics["words"] or 0) - F.col("caps_before")
     weight_left = F.greatest((weighed.metrics["weight"] or 0) - F.col("weight_before"), "weight")
     level = filling.agg(F.max(words_left / weight_left)).collect()[0][0] or 0.0

@@ -1,9 +1,9 @@
 """Reject documents whose statistics lie far from those of their language and source.
 
 Each document is a vector of transformed statistics. For every group, the minimum covariance
-determinant (MCD) estimate takes the share of its documents that lie closest together, so junk cannot
-pull the centre and spread towards itself. The estimate is found by concentration steps (Rousseeuw
-and Van Driessen 1999) over all documents, from two starts: the mean and the median.
+determinant (MCD) estimate takes the share of its documents that lie closest together, so junk
+cannot pull the centre and spread towards itself. The estimate is found by concentration steps
+(Rousseeuw and Van Driessen 1999) over all documents, from two starts: the mean and the median.
 
 A step needs the moments of a group's closest documents. It sums moments by narrow bands of distance
 before the shuffle, and takes the innermost bands. So no task sees the rows of a group, however
@@ -79,7 +79,9 @@ def with_outlier_verdicts(
     count = text_udf(lambda t: sym.struct_array(**text_statistics.count(t)), text_statistics.SCHEMA)
     keyed = corpus.select(F.xxhash64(F.to_json(F.struct(*by))).alias("group"), "text")
     counted = store(with_fields(keyed, count("text")).drop("text")).frame
-    failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
+    failed = F.expr(
+        f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    )
     vectors = counted.withColumns(dict(zip(_X, map(F.expr, COORDINATES), strict=True)))
 
     estimates = robust_estimates(vectors.where(~failed), support)
@@ -156,7 +158,9 @@ def _starts(vectors: DataFrame) -> DataFrame:
     # Rounding bounds the distinct values that an exact percentile has to hold.
     quartiles = [f"percentile(floor({x} * 200) / 200D, array(0.25, 0.5, 0.75))" for x in _X]
     plain = estimate(0, [f"avg({x})" for x in _X], [f"stddev_pop({x})" for x in _X])
-    robust = estimate(1, [f"{q}[1]" for q in quartiles], [f"({q}[2] - {q}[0]) / 1.349" for q in quartiles])
+    robust = estimate(
+        1, [f"{q}[1]" for q in quartiles], [f"({q}[2] - {q}[0]) / 1.349" for q in quartiles]
+    )
     both = vectors.groupBy("group").agg(F.expr(f"array({plain}, {robust})").alias("starts"))
     return both.select("group", F.inline("starts"))
 

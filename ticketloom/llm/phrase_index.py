@@ -170,7 +170,8 @@ class _Shard:
         stop = start + (1 if slop else length)
         for offset in range(1, phrases.longest if slop else 0):
             more = np.flatnonzero(offset < length)
-            stop[more] = self.next_position(phrases.words[first[row[more]] + offset], stop[more]) + 1
+            terms = phrases.words[first[row[more]] + offset]
+            stop[more] = self.next_position(terms, stop[more]) + 1
         return np.stack((asked[row], start, stop))[:, stop - start <= length + slop]
 
 

@@ -1,10 +1,10 @@
-"""Replace personal identifiers by keyed pseudonyms of the same format, as one SQL expression per row.
+"""Replace personal identifiers by keyed pseudonyms of the same format, in one SQL expression.
 
 An identifier is read as a row of digits, each with a radix of its own. A Feistel network permutes
 the row: each round adds a keyed hash of one half to the digits of the other. The result is written
-back into the original layout, and check digits are computed afresh. So a pseudonym is valid where the
-value was, equal values get equal pseudonyms in every document, different ones never collide, and no
-table of values exists anywhere.
+back into the original layout, and check digits are computed afresh. So a pseudonym is valid where
+the value was, equal values get equal pseudonyms in every document, different ones never collide,
+and no table of values exists anywhere.
 
 This is pseudonymisation and not certified encryption. Formats with few values, such as dates, hide
 little from someone who knows many pairs of value and pseudonym.
@@ -54,8 +54,8 @@ def pseudonymise(docs: DataFrame, key: str, *, restore: bool = False) -> DataFra
 
     Args:
         key: The secret. A hash of it is part of the query plan, so guard the event logs as the key.
-        restore: Turn pseudonyms back into the values. A day-first date with slashes is restored only
-            if its pseudonym cannot be read month first.
+        restore: Turn pseudonyms back into the values. A day-first date with slashes is restored
+            only if its pseudonym cannot be read month first.
 
     Returns:
         The documents with the new ``text`` and ``n_pseudonyms``, the number of replacements.
@@ -94,7 +94,8 @@ def _feistel(secret: str, backwards: bool, tweak: str, digits: str, radices: str
         noise=f"sha2(concat_ws(':', context, turn, {other_half}), 256)",
     )
     return let(
-        f"aggregate(sequence({rounds}), cast({digits} AS array<long>), (state, turn) -> {one_round})",
+        f"aggregate(sequence({rounds}), plain, (state, turn) -> {one_round})",
+        plain=f"cast({digits} AS array<long>)",
         radices=radices,
         context=f"sha2(concat_ws(':', '{secret}', {tweak}, string(radices)), 256)",
     )
@@ -110,7 +111,7 @@ def _characters(permute: Permute, tweak: str, text: str) -> str:
     return let(
         f"array_join(zip_with({permuted}, bases, (digit, base) -> char(base + digit)), '')",
         codes=f"transform(split({text}, ''), letter -> ascii(letter))",
-        bases="transform(codes, code -> CASE WHEN code < 65 THEN 48 WHEN code < 97 THEN 65 ELSE 97 END)",
+        bases="transform(codes, code -> if(code < 65, 48, if(code < 97, 65, 97)))",
     )
 
 
@@ -151,7 +152,8 @@ def _card(permute: Permute) -> str:
 
 def _iban(permute: Permute) -> str:
     def check_digits(account: str) -> str:
-        remainder = f"""aggregate(split({account} || left(value, 2) || '00', ''), 0, (rest, letter) ->
+        letters = f"split({account} || left(value, 2) || '00', '')"
+        remainder = f"""aggregate({letters}, 0, (rest, letter) ->
             (if(letter < 'A', 10, 100) * rest + int(conv(letter, 36, 10))) % 97)"""
         return f"lpad(string(98 - {remainder}), 2, '0')"
 
@@ -221,13 +223,16 @@ def _date(permute: Permute) -> str:
     )
 
 
-# Each shape, with the SQL that gives the pseudonym of a ``value`` of it, or null if that is invalid.
+# Each shape, with the SQL for the pseudonym of such a ``value``, or null if that is invalid.
 _FORMATS = (
     (r"[0-9A-Za-z][\w.%+-]{0,63}+@[0-9A-Za-z-]{1,63}+(?:\.[0-9A-Za-z-]{1,63}+){1,8}", _email),
     (r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?\d[0-9A-Z]{0,2})?", _iban),
     (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     (r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
-    (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}", _phone),
+    (
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
+        _phone,
+    ),
     (rf"(?:{_OCTET}\.){{3}}{_OCTET}", _address),
     ("|".join(dict.fromkeys(_DATE_LAYOUTS.values())), _date),
 )

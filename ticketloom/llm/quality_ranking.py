@@ -1,9 +1,9 @@
 """Rank documents by quality with a Bradley-Terry model, and cut the ranking at a quantile.
 
 A document's strength is a weighted sum of its features. The model says that one document is
-preferred to another with probability sigmoid(difference of strengths), so the weights are a logistic
-regression on the feature differences of preference pairs. Only differences are learned. The pass
-mark therefore comes from the corpus, as a quantile of all strengths.
+preferred to another with probability sigmoid(difference of strengths), so the weights are a
+logistic regression on the feature differences of preference pairs. Only differences are learned.
+The pass mark therefore comes from the corpus, as a quantile of all strengths.
 """
 
 from __future__ import annotations
@@ -57,7 +57,9 @@ class Ranker:
     weights: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, measured: np.ndarray, winner: np.ndarray, loser: np.ndarray, ridge: float) -> Ranker:
+    def fit(
+        cls, measured: np.ndarray, winner: np.ndarray, loser: np.ndarray, ridge: float
+    ) -> Ranker:
         """Minimise the logistic loss of the pairs of rows by Newton's method."""
         levels = np.linspace(0, 1, _PIECES + 1)
         by_rank = np.quantile(measured, levels[::2], axis=0)
@@ -126,7 +128,9 @@ def fit_ranker(
     known = sample["doc_id"].combine_chunks()
     places = pa.table({side: pc.index_in(games[side], known) for side in ("winner", "loser")})
     winner, loser = (side.to_numpy() for side in places.drop_null().columns)
-    return Ranker.fit(matrix_of(sample["measures"]), winner, loser, ridge) if len(winner) else Ranker()
+    if not len(winner):
+        return Ranker()
+    return Ranker.fit(matrix_of(sample["measures"]), winner, loser, ridge)
 
 
 def with_quality(
@@ -139,8 +143,8 @@ def with_quality(
 ) -> DataFrame:
     """Score every whole text, and keep those above a quantile of all the documents' strengths.
 
-    Equal strengths stay on one side of the cut, the kept one. A null text is scored as an empty one;
-    the package's other rules apply.
+    Equal strengths stay on one side of the cut, the kept one. A null text is scored as an empty
+    one; the package's other rules apply.
 
     Args:
         drop_share: The quantile, as the share of documents to drop at most.

@@ -1,8 +1,8 @@
 """The operators applied to the stored tables of a data folder, each as a report per document.
 
-``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` marks some of
-them with 0 or 1 for ``quality`` and ``toxic``. ``benchmark`` has ``item_id`` and ``text``. Where an
-operator changes the texts, its report shows a digest of them.
+``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` marks some
+of them with 0 or 1 for ``quality`` and ``toxic``. ``benchmark`` has ``item_id`` and ``text``. Where
+an operator changes the texts, its report shows a digest of them.
 """
 
 import logging
@@ -26,6 +26,8 @@ from ticketloom.llm import (
 from ticketloom.llm.license_rules import RULES
 from ticketloom.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 KEY_SETTING = "spark.ticketloom.pseudonym.secret"
 SOURCE_WEIGHTS = (1, 2, 3)
 # The plain names whose every occurrence the licence report counts, even where a rule overrules it.
@@ -40,10 +42,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The setting ``spark.ticketloom.pseudonym.secret``, or for trials a public key and a warning."""
+    """The secret in the setting ``KEY_SETTING``, or for trials a public key and a warning."""
     if key := spark.conf.get(KEY_SETTING, None):
         return key
-    logging.getLogger("ticketloom").warning("%s is unset: anyone can undo the pseudonyms", KEY_SETTING)
+    log.warning("%s is unset: anyone can undo the pseudonyms", KEY_SETTING)
     return _PUBLIC_KEY
 
 
@@ -137,9 +139,9 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with pseudonyms for its personal identifiers, under ``pseudonym_key``."""
-    docs = read(spark, data_dir, "documents")
-    return pseudonyms.pseudonymise(docs, pseudonym_key(spark)).select("doc_id", "text", "n_pseudonyms")
+    """Each document's text with pseudonyms for its identifiers, under ``pseudonym_key``."""
+    hidden = pseudonyms.pseudonymise(read(spark, data_dir, "documents"), pseudonym_key(spark))
+    return hidden.select("doc_id", "text", "n_pseudonyms")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
 
 
 def forward(weights: Weights, x: np.ndarray, tape: dict | None = None) -> np.ndarray:
-    """The logit of each window of ``x`` (step, window, feature). ``tape`` is filled for ``backward``."""
+    """The logit of each window of ``x`` (step, window, feature). A ``tape`` records the way."""
     steps, windows, _ = x.shape
     hidden = weights["recurrent"].shape[2]
     states = np.empty((steps, 2 * hidden, windows), x.dtype)

@@ -163,8 +163,7 @@ def shared_passages(
                 columns = {"doc": chunk["doc"].take(row), "start": start, "text": text}
                 yield pa.record_batch(columns | {"windows": stop - start - (length - 1)})
 
-    # Where an anchor goes depends on its batch, so a task that is run again must see the same
-    # batches.
+    # Where an anchor goes depends on its batch, so a repeated task must see the same batches.
     spans = (
         segments.sortWithinPartitions("doc", "start")
         .mapInArrow(pack_anchors, "group long, records binary")

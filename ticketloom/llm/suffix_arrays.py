@@ -12,7 +12,6 @@ group, bytes are compared and not hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -23,10 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput
-from ticketloom.llm import repeats
+from ticketloom.kernels.batches import expand
 from ticketloom.llm import symbols as sym
 from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf, with_fields
-from ticketloom.llm.repeats import Router, Windows
+from ticketloom.llm.repeats import (
+    SPANS,
+    Router,
+    Windows,
+    cut_spans,
+    dealt,
+    list_spans,
+    plan_routes,
+    runs,
+    shared_passages,
+)
 
 _FACTORS = "doc long, start int, length int, source_doc long, source_start int"
 # Long texts are read in overlapping segments, which bounds the memory that one of them takes.
@@ -56,8 +65,8 @@ def remove_repeated_bytes(
     places = [F.struct(F.col(doc).alias("doc"), F.col(at).alias("start")) for doc, at in ends]
     spans = factors.select(F.inline(F.array(*places)), "length")
     spans = spans.withColumn("stop", F.col("start") + F.col("length"))
-    marked = corpus.attach(store(repeats.list_spans(spans, "removed")).frame)
-    cut = text_udf(_cut, f"n_bytes long, removed {repeats.SPANS}, kept binary")
+    marked = corpus.attach(store(list_spans(spans, "removed")).frame)
+    cut = text_udf(_cut, f"n_bytes long, removed {SPANS}, kept binary")
     cleaned = with_fields(marked, cut("text", "removed"))
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -72,32 +81,22 @@ def previous_factors(corpus: Corpus, min_bytes: int, group_suffixes: int = 2**16
     if min_bytes < 2:
         raise InvalidInput(f"min_bytes must be at least 2, not {min_bytes}")
     texts = corpus.select(F.lit(0).alias("start"), F.col("text").cast("binary").alias("text"))
-    shared = repeats.shared_passages(
+    shared = shared_passages(
         corpus, _segments(texts, min_bytes), sym.Bytes, min_bytes, across_documents=False
     )
     passages = replace(shared, frame=_segments(shared.frame, min_bytes))
     lengths = sorted({(min_bytes + 1) // 2, min_bytes - min_bytes // 8, min_bytes})
     keys = [partial(Windows.anchors, length=length) for length in lengths]
-    router = Router.fit(passages, sym.Bytes, min_bytes, keys, group_suffixes)
-
-    def each_chunk(step):
-        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for windows in Windows.of(batch, sym.Bytes, min_bytes):
-                    yield step(windows, router)
-
-        return apply
+    router = plan_routes(passages, keys, group_suffixes)
 
     def factorise(pieces: pa.Table) -> pa.Table:
         return _factors(pieces, min_bytes)
 
-    factors = (
-        passages.frame.mapInArrow(each_chunk(_pieces), "group long, doc long, start int, text binary")
-        .groupBy("group")
-        .applyInArrow(factorise, _FACTORS)
-    )
+    columns = "group long, doc long, start int, text binary"
+    pieces = passages.scan(partial(_pieces, router=router), columns)
+    factors = pieces.groupBy("group").applyInArrow(factorise, _FACTORS)
     if len(router.firsts[0]):
-        return factors.unionByName(passages.frame.mapInArrow(each_chunk(_frequent), _FACTORS))
+        return factors.unionByName(passages.scan(partial(_frequent, router=router), _FACTORS))
     return factors
 
 
@@ -151,8 +150,8 @@ def _factors(pieces: pa.Table, min_bytes: int) -> pa.Table:
     """The previous factors within one group, without those that an earlier factor contains."""
     ordered = pieces.sort_by([("doc", "ascending"), ("start", "ascending")])
     windows = Windows(ordered, sym.Bytes, min_bytes)
-    data, bounds = windows.symbols.data, windows.symbols.bounds
-    positions, common = suffix_array(data, np.flatnonzero(windows.valid), np.diff(bounds).max())
+    bounds = windows.symbols.bounds
+    positions, common = _sorted_suffixes(ordered["text"].combine_chunks(), min_bytes)
     length, source = longest_previous_factors(positions, common, min_bytes)
 
     found = np.flatnonzero(length)
@@ -164,17 +163,32 @@ def _factors(pieces: pa.Table, min_bytes: int) -> pa.Table:
     return pa.table(_columns(windows.places(copy[new]), length[new], windows.places(source[new])))
 
 
+def _sorted_suffixes(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``suffix_array`` of some texts in a row, for their suffixes of ``min_bytes`` or more.
+
+    The suffixes of equal texts are neighbours in it, so only those of the first have to be sorted.
+    """
+    (kind, originals), pieces = sym.numbered(texts), sym.Bytes(texts)
+    bounds, sizes = pieces.bounds, np.diff(pieces.bounds)
+    owner, offset = sym.unroll(sizes[originals] - min_bytes + 1)
+    starts, common = suffix_array(pieces.data, bounds[originals[owner]] + offset, sizes.max())
+    original = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[starts]
+    entry, rank = expand(sym.bounds_of(np.bincount(kind)), kind[original])
+    shift = bounds[np.argsort(kind, kind="stable")][entry] - bounds[original][rank]
+    return starts[rank] + shift, np.where(shift == 0, common[rank], sizes.max())
+
+
 def _pieces(windows: Windows, router: Router) -> pa.RecordBatch:
     """The text of each run of suffixes that go to one group, in pieces of bounded length."""
     keys, frequent = router.route(windows)
-    first, count = repeats.runs(windows.valid & ~frequent, keys)
+    first, count = runs(windows.valid & ~frequent, keys)
     most = windows.length // 2 + 1
     run, part = sym.unroll(-(-count // most))
     stop = np.minimum(first[run] + (part + 1) * most, (first + count)[run]) + windows.length - 1
     first = first[run] + part * most
     doc, start = windows.places(first)
     text = sym.substrings(windows.symbols.data, first, stop)
-    group = repeats.dealt(keys[first], router.groups)
+    group = dealt(keys[first], router.groups)
     return pa.record_batch({"group": group, "doc": doc, "start": start, "text": text})
 
 
@@ -184,7 +198,7 @@ def _frequent(windows: Windows, router: Router) -> pa.RecordBatch:
     at = np.flatnonzero(frequent)
     (doc, start), (source_doc, source_start) = windows.places(at), router.first_places(keys[at])
     later = (doc != source_doc) | (start != source_start)
-    first, count = repeats.runs(later, at - np.arange(len(at)), source_doc, source_start - start)
+    first, count = runs(later, at - np.arange(len(at)), source_doc, source_start - start)
     copy, source = (doc[first], start[first]), (source_doc[first], source_start[first])
     return pa.record_batch(_columns(copy, count + windows.length - 1, source))
 
@@ -208,5 +222,5 @@ def _segments(passages: DataFrame, min_bytes: int) -> DataFrame:
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     data = sym.Bytes(texts)
-    kept, removed = repeats.cut_spans(data, spans)
+    kept, removed = cut_spans(data, spans)
     return sym.struct_array(n_bytes=np.diff(data.bounds), removed=removed, kept=kept)

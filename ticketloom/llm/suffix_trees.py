@@ -133,7 +133,8 @@ def _repeat_ends(packs: pa.Table, depth: int) -> pa.Table:
     leaves = sym.Bytes(packs["records"]).data.view(_LEAF)
     doc, start, size, before, after = (np.ascontiguousarray(leaves[name]) for name in _LEAF.names)
     # Most paths come several times, and are split into words only once.
-    paths = sym.binary_array(sym.Bytes(packs["paths"]).data, sym.bounds_of(size)).dictionary_encode()
+    spelled = sym.Bytes(packs["paths"]).data
+    paths = sym.binary_array(spelled, sym.bounds_of(size)).dictionary_encode()
     split = sym.Words(paths.dictionary)
     words = split.spellings().dictionary_encode().indices.to_numpy()
     path = split.bounds[paths.indices.to_numpy()] + before

@@ -45,7 +45,7 @@ def count(texts: pa.Array) -> dict[str, np.ndarray]:
         word_chars: Code points in words.
         n_symbols, n_upper, n_digits, n_marks: Characters of ``#*$%&|<>``, of A-Z, of 0-9, and other
             ASCII punctuation.
-        n_repeat_words: Words in a run of three that the text has more than once, the first included.
+        n_repeat_words: Words in a run of three that the text has twice, the first included.
         n_lines: Lines with a word, split at line feeds.
         n_dup_lines, dup_line_words: Those lines that equal an earlier one, and their words.
     """
