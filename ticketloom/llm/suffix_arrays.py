@@ -142,7 +142,8 @@ def _nearest_smaller(
         larger = positions[nearest[moving]] > positions[moving]
         moving = moving[larger & (shared[moving] >= shortest)]
         passed = nearest[moving]
-        shared[moving], nearest[moving] = np.minimum(shared[moving], shared[passed]), nearest[passed]
+        shared[moving] = np.minimum(shared[moving], shared[passed])
+        nearest[moving] = nearest[passed]
     return positions[nearest], np.where(shared >= shortest, shared, 0)
 
 
