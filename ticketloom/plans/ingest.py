@@ -37,8 +37,8 @@ def run_ingest(
     issues = kept_issues(tickets, allowlist, _ARRIVAL)
     kept = number_and_count(issues, _ARRIVAL, "source_row")
     rows = kept.frame.select("source_row", *issues.columns)
-    folder = f"{output_dir}/issues_csv"
-    path = write_csv(rows, folder, ISSUE_HEADERS, ["source_row"], single_file, already_sorted=True)
+    folder, order = f"{output_dir}/issues_csv", ["source_row"]
+    path = write_csv(rows, folder, ISSUE_HEADERS, order, single_file, already_sorted=kept.rows > 0)
     return finish("ingest", rows, counts | {"kept": kept.rows}, issues_csv=path)
 
 

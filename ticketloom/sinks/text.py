@@ -57,11 +57,11 @@ def write_csv(
         headers: The columns to write, each with its header.
         order: Non-null columns to sort by. They need not be written.
         single_file: Write through one task into one file; for small results.
-        already_sorted: The rows come straight from ``number_rows``, which saves a shuffle.
+        already_sorted: The rows come straight from ``number_rows``, and there is at least one.
     """
     record = F.concat_ws(",", *(csv_field(name) for name in headers))
     ordered = rows.select(*order, record.alias("record"))
-    if single_file or not already_sorted or rows.isEmpty():
+    if single_file or not already_sorted:
         # This row sorts first and stands for the header of the first file.
         header_row = rows.sparkSession.range(1, numPartitions=1).select()
         ordered = _in_order(ordered.unionByName(header_row, True), order, single_file)

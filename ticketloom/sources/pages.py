@@ -49,17 +49,24 @@ def page_headers(pages: DataFrame) -> DataFrame:
     return _parsed(pages, HEADER_SCHEMA).select(*_HEADER)
 
 
-def replay(headers: DataFrame) -> DataFrame:
-    """The latest attempt at each offset, with the number of ``attempts`` and ``on_path``."""
-    latest = materialize(
+def replay(headers: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """The latest attempt at each offset, with the number of ``attempts`` and ``on_path``.
+
+    Args:
+        max_pages: A number of pages that no pull exceeds, if known; else it is measured.
+    """
+    latest = (
         headers.groupBy("pull_id", "start_at")
         .agg(F.expr("max(struct(page_id, issues, state)) AS page"), F.count("*").alias("attempts"))
         .select("pull_id", "start_at", "page.*", "attempts")
     )
     limit = Limits.of(headers.sparkSession).window_rows
-    if group_size_bound(latest, ["pull_id"]) <= limit:
-        return _follow(latest.frame.withColumn("origin", F.lit(0))).drop("origin")
-    return _follow_in_stretches(latest.frame, limit)
+    if max_pages is None or max_pages > limit:
+        stored = materialize(latest)
+        latest, max_pages = stored.frame, group_size_bound(stored, ["pull_id"])
+    if max_pages <= limit:
+        return _follow(latest.withColumn("origin", F.lit(0))).drop("origin")
+    return _follow_in_stretches(latest, limit)
 
 
 def pull_outcomes(steps: DataFrame) -> DataFrame:
@@ -85,14 +92,16 @@ def unpack(pages: DataFrame, read_fields: Callable[[DataFrame], DataFrame]) -> D
     elements = F.posexplode_outer("json.issues").alias("place", "issue")
     listed = _parsed(pages, ISSUES_SCHEMA).select(*_HEADER, elements)
     listed = listed.selectExpr(*_HEADER, "place", "issue.key AS issue_key", "issue.fields")
-    stored = spill(read_fields(listed)).frame
+    opens_page = F.expr("place IS NULL OR place = 0")
+    stored = spill(read_fields(listed), pages=F.count_if(opens_page))
 
-    steps = materialize(replay(stored.where("place IS NULL OR place = 0").select(*_HEADER))).frame
+    headers = stored.frame.where(opens_page).select(*_HEADER)
+    steps = materialize(replay(headers, stored.metrics["pages"])).frame
     complete = steps.where("on_path AND state = 'complete'")
     used = steps.where("on_path AND issues > 0").join(complete, "pull_id", "left_semi")
     used = materialize(used.select("pull_id", "page_id", "issues"), issues=F.sum("issues"))
-    own = [name for name in stored.columns if name not in (*_HEADER, "place")]
-    issues = stored.join(used.lookup(), ["pull_id", "page_id"], "left_semi").select(
+    own = [name for name in stored.frame.columns if name not in (*_HEADER, "place")]
+    issues = stored.frame.join(used.lookup(), ["pull_id", "page_id"], "left_semi").select(
         "pull_id", F.expr("start_at + place AS issue_offset"), "page_id", *own
     )
     return Download(pull_outcomes(steps), issues, used.metrics["issues"] or 0)
