@@ -16,7 +16,9 @@ from ticketloom.llm.symbols import mix
 
 def signed(weights, size):
     owner, element = np.nonzero(weights)
-    return signatures(owner, mix(element.astype(np.uint64)), weights[owner, element], len(weights), size)
+    return signatures(
+        owner, mix(element.astype(np.uint64)), weights[owner, element], len(weights), size
+    )
 
 
 @pytest.mark.parametrize("elements, scale", [(1, 3.0), (5, 0.1), (40, 30.0), (3000, 1.0)])
@@ -39,7 +41,7 @@ def test_bands_catch_pairs_right_at_the_threshold_and_few_far_below_it():
     rng, similarity = random.Random(1), Similarity()
     texts = [prose(rng, 104).split() for _ in range(400)]
     whole, most, fifth = (
-        similarity.buckets(pa.array([" ".join(words[:count]) for words in texts])).to_pylist()
+        similarity.sketch(pa.array([" ".join(words[:count]) for words in texts])).field(1).tolist()
         for count in (104, 84, 24)
     )
     assert all(set(a) & set(b) for a, b in zip(whole, most))
@@ -54,8 +56,8 @@ def edited(rng, text, edits):
 
 
 # Small tiles cut every crowded bucket into several blocks.
-@pytest.mark.parametrize("tile_bytes", [2**21, 20_000])
-def test_groups_equal_those_of_comparing_all_pairs(spark, tile_bytes):
+@pytest.mark.parametrize("tile_shingles", [2**18, 2500])
+def test_groups_equal_those_of_comparing_all_pairs(spark, tile_shingles):
     rng, texts = random.Random(2), [None, "", "!!", "!!", "??", "Two words", "two, WORDS!", "two"]
     for _ in range(4):
         base = prose(rng, 150)
@@ -66,7 +68,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tile_bytes):
     texts += chain + texts[10:14] * 5 + ["go on " * count for count in (40, 45, 90)]
     rng.shuffle(texts)
     expected = brute_force.duplicate_groups(dict(enumerate(texts)))
-    found = with_duplicate_groups(documents(spark, texts), Similarity(tile_bytes=tile_bytes))
+    found = with_duplicate_groups(documents(spark, texts), Similarity(tile_shingles=tile_shingles))
     assert by_id(found, "group_id", "kept") == {doc: (g, g == doc) for doc, g in expected.items()}
 
 
@@ -77,6 +79,17 @@ def test_the_threshold_itself_links_and_the_first_document_stays(spark):
     assert by_id(kept, "text") == {number: texts[number] for number in (0, 2, 3)}
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_in_tiles(spark):
+    class Untiled(Similarity):
+        def forest(self, tile):
+            raise AssertionError("a tile was searched")
+
+    rng = random.Random(4)
+    boilerplate = prose(rng, 160)
+    docs = documents(spark, [f"{boilerplate} {prose(rng, 24, 10**9)}" for _ in range(2000)])
+    assert drop_near_duplicates(docs, Untiled()).count() == 2000
+
+
 def test_the_report_on_near_duplicates(spark, data_dir):
     found = by_id(queries.near_duplicate_groups(spark, data_dir), "group_id")
     assert found == brute_force.duplicate_groups(stored_texts(data_dir))

@@ -6,8 +6,9 @@ their weighted Jaccard similarity, computed in full, reaches the threshold. A gr
 connect.
 
 No bucket of a band is ever expanded into pairs. Exact copies are set aside first. Each member of a
-bucket is then compared with the bucket's first, which connects most of a true group. Only buckets
-that still hold several groups are searched in full, in tiles, and a tile reports a spanning forest.
+bucket is then compared with its most central one, which connects most of a true group. Where a
+bucket still holds several groups, members with too much text of their own to match anyone leave it.
+Only what remains is searched in full, in tiles, and a tile reports a spanning forest.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ticketloom.kernels.batches import lists_of, run_starts
 from ticketloom.kernels.forest import connect
 from ticketloom.llm import dart_minhash
 from ticketloom.llm import symbols as sym
-from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf
+from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf, with_fields
 from ticketloom.similarity.components import connected_components
 
 # A shingle's hash takes the low bits of a number, and the text that it is in takes the others.
@@ -43,14 +44,14 @@ class Similarity:
         shingle_words: The words of a shingle. A shorter text is one shingle.
         bands: How many bands a signature has.
         band_size: The coordinates of a band.
-        tile_bytes: Text on one side of a tile, where a document counts as at least 4 kB.
+        tile_shingles: The shingles on one side of a tile, where a text counts as at least 512.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_size: int = 6
-    tile_bytes: int = 2**21
+    tile_shingles: int = 2**18
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_size) < 1:
@@ -71,15 +72,22 @@ class Similarity:
         owner, shingle = np.divmod(keys[first], np.uint64(2**_HASH_BITS))
         return owner.view(np.int64), shingle >> 1, np.diff(first, append=len(keys))
 
-    def buckets(self, texts: pa.Array) -> pa.Array:
-        """A hash of each band of each text's signature. A text without words has none."""
+    def sketch(self, texts: pa.Array) -> pa.Array:
+        """The ``weight`` of each text, and as ``buckets`` a hash of each band, if it has words."""
         owner, shingle, count = self.shingles(texts)
         size = self.bands * self.band_size
         rows = dart_minhash.signatures(owner, sym.mix(shingle), count, len(texts), size)
         hashed = sym.salted(rows, np.arange(size)).reshape(-1, self.bands, self.band_size)
-        has_words = np.bincount(owner, minlength=len(texts)) > 0
+        weight = np.bincount(owner, count, len(texts)).astype(np.int64)
         buckets = lists_of(hashed.sum(axis=2).view(np.int64))
-        return buckets.take(pa.array(np.arange(len(texts)), mask=~has_words))
+        buckets = buckets.take(pa.array(np.arange(len(texts)), mask=weight == 0))
+        return sym.struct_array(weight=weight, buckets=buckets)
+
+    def listed(self, texts: pa.Array) -> pa.Array:
+        """Each text's distinct shingles with their counts."""
+        owner, shingle, count = self.shingles(texts)
+        entries = sym.struct_array(shingle=shingle.view(np.int64), count=count)
+        return sym.list_array(entries, np.searchsorted(owner, np.arange(len(texts) + 1)))
 
     def linked(self, left: pa.Array, right: pa.Array) -> pa.Array:
         """Whether each text on the left is similar enough to the one beside it."""
@@ -120,7 +128,7 @@ class Similarity:
 
 
 def with_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Give each document the ``group_id`` of its near duplicates, and mark the one that is ``kept``.
+    """Give each document the ``group_id`` of its near duplicates, and mark the one ``kept``.
 
     A group is named by its first document, the kept one: by the smallest id, or by the row's number
     if ids are null or repeated. Texts without words are grouped only with equal texts, null with
@@ -142,34 +150,36 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _later_members(corpus: Corpus, similarity: Similarity) -> DataFrame:
     """The ``group`` of every ``doc`` that is not the first of its group."""
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
-    buckets = text_udf(similarity.buckets, "array<long>")("text").alias("buckets")
-    size = F.octet_length("text").alias("size")
-    sketches = store(corpus.select(digest, size, buckets)).frame
+    sketch = text_udf(similarity.sketch, "weight long, buckets array<long>")("text")
+    sketches = store(with_fields(corpus.select(digest, "text"), sketch).drop("text")).frame
 
-    originals = sketches.groupBy("digest").agg(F.min("doc").alias("original"), F.count("*"))
-    originals = store(originals.where("`count(1)` > 1").select("digest", "original")).lookup()
-    copies = sketches.join(originals, "digest").where("doc != original").select("doc", "original")
-    copies = store(copies)
+    sets = sketches.groupBy("digest").agg(F.min("doc").alias("original"), F.count("*").alias("n"))
+    copies = sketches.join(store(sets.where("n > 1")).lookup(), "digest").where("doc != original")
+    copies = store(copies.select("doc", "original"))
 
     distinct = sketches.join(copies.lookup(), "doc", "left_anti")
-    members = distinct.select("doc", "size", F.explode("buckets").alias("bucket"))
-    groups = store(_connect(corpus, members, similarity).where("id != component").toDF("doc", "group"))
+    members = distinct.select("doc", "weight", F.explode("buckets").alias("bucket"))
+    groups = store(_connect(corpus, members, similarity).toDF("doc", "group").where("doc != group"))
     of_original = groups.lookup().withColumnRenamed("doc", "original")
     copied = copies.frame.join(of_original, "original", "left")
     return groups.frame.union(copied.select("doc", F.coalesce("group", "original")))
 
 
 def _connect(corpus: Corpus, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components of the links among the members ``(doc, size, bucket)`` of each bucket."""
-    leaders = members.groupBy("bucket").agg(F.min("doc").alias("leader"), F.count("*").alias("n"))
-    shared = store(members.join(store(leaders.where("n > 1")).lookup(), "bucket")).frame
-    involved = store(shared.select("doc").distinct()).lookup()
-    texts = store(corpus.select("text").join(involved, "doc", "left_semi")).frame
+    """The components of the links among the members ``(doc, weight, bucket)`` of each bucket."""
+    sizes = store(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = store(members.join(sizes.lookup(), "bucket")).frame
+    # The text that the others of a group were copied from meets more of them than any copy does.
+    met = store(shared.groupBy("doc").agg(F.sum("n").alias("met"))).lookup()
+    leader = F.expr("min_by(doc, (-met, doc)) AS leader")
+    leaders = shared.join(met, "doc").groupBy("bucket").agg(leader)
+    texts = store(corpus.select("text").join(met, "doc", "left_semi")).frame
 
     def text_of(end: str) -> DataFrame:
         return texts.toDF(end, f"text_{end}").hint("merge")
 
-    pairs = shared.where("doc != leader").select("leader", "doc").distinct().toDF("a", "b")
+    pairs = shared.join(store(leaders).lookup(), "bucket").where("doc != leader")
+    pairs = pairs.selectExpr("leader AS a", "doc AS b").distinct()
     linked = text_udf(similarity.linked, "boolean")("text_a", "text_b")
     links = pairs.join(text_of("b"), "b").join(text_of("a"), "a").where(linked)
     links = store(links.select("a", "b")).frame
@@ -180,7 +190,8 @@ def _connect(corpus: Corpus, members: DataFrame, similarity: Similarity) -> Data
 
     # The only pair of a bucket of two has been compared by now.
     crowds = shared.where("n > 2").join(groups.toDF("doc", "group"), "doc", "left")
-    tiles = _tiles(crowds.withColumn("group", F.coalesce("group", "doc")), similarity.tile_bytes)
+    crowds = store(crowds.withColumn("group", F.coalesce("group", "doc")).drop("n")).frame
+    tiles = _tiles(_hopeful(crowds, texts, similarity), similarity.tile_shingles)
     more = store(
         tiles.join(texts.hint("merge"), "doc")
         .select("group", "text", F.inline("tiles"))
@@ -191,14 +202,39 @@ def _connect(corpus: Corpus, members: DataFrame, similarity: Similarity) -> Data
     return connected_components(links.union(more.frame)) if more.rows else groups
 
 
-def _tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
+def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets with several groups, without those that can have no link there.
+
+    A shingle that only one of these texts has counts against every pair with it. That rules out the
+    many texts which are alike only in their boilerplate, without comparing any two.
+    """
+    mixed = members.groupBy("bucket").agg(
+        F.expr("min(group) != max(group) AS mixed"), F.min("weight").alias("lightest")
+    )
+    members = members.join(store(mixed.where("mixed")).lookup(), "bucket")
+    listed = text_udf(similarity.listed, "array<struct<shingle: long, count: long>>")("text")
+    own = (
+        texts.join(store(members.select("doc").distinct()).lookup(), "doc", "left_semi")
+        .select("doc", F.inline(listed))
+        .groupBy("shingle")
+        .agg(F.min("doc").alias("doc"), F.count("*").alias("texts"), F.sum("count").alias("count"))
+        .groupBy("doc")
+        .agg(F.expr("sum(if(texts = 1, count, 0)) AS own"))
+    )
+    best = F.expr("(weight - own) / (own + greatest(weight - own, lightest))")
+    measured = members.join(own, "doc", "left").fillna({"own": 0})
+    hopeful = measured.where(best >= similarity.threshold)
+    return store(hopeful.select("bucket", "doc", "group", "weight")).frame
+
+
+def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """For each ``doc``, its ``group`` and the ``tiles`` in which it meets those of other groups.
 
-    The largest group of a bucket is connected already. So only the others, the strays, are compared:
-    with each other and with that group. Both are cut into blocks, and a tile pairs two blocks.
+    The largest group of a bucket is connected already. So only the others, the strays, are
+    compared: with each other and with that group. Both are cut into blocks, and a tile pairs two
+    blocks.
     """
-    members = store(members.select("bucket", "doc", "group", "size")).frame
-    load = F.sum(F.greatest("size", F.lit(4096))).alias("load")
+    load = F.sum(F.greatest("weight", F.lit(512))).alias("load")
     plans = (
         members.groupBy("bucket", "group")
         .agg(load)
@@ -208,8 +244,8 @@ def _tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
         .select(
             "bucket",
             F.col("main.group").alias("main_group"),
-            F.ceil((F.col("load") - F.col("main.load")) / tile_bytes).alias("stray_blocks"),
-            F.ceil(F.col("main.load") / tile_bytes).alias("main_blocks"),
+            F.ceil((F.col("load") - F.col("main.load")) / tile_shingles).alias("stray_blocks"),
+            F.ceil(F.col("main.load") / tile_shingles).alias("main_blocks"),
         )
     )
     block = """if(group = main_group,
@@ -233,7 +269,8 @@ def _overlaps(
     useful = np.bincount(column) > 1
     useful &= np.bincount(column[np.isin(owner, left)], minlength=len(useful)) > 0
     kept = useful[column]
-    column, owner = np.divmod(np.sort((np.cumsum(useful) - 1)[column[kept]] << 32 | owner[kept]), 2**32)
+    renumbered = (np.cumsum(useful) - 1)[column[kept]]
+    column, owner = np.divmod(np.sort(renumbered << 32 | owner[kept]), 2**32)
     shared, width = np.zeros((len(left), len(right))), 2048
     cuts = np.append(run_starts(column // width), len(column))
     for first, last in zip(cuts[:-1], cuts[1:], strict=True):
