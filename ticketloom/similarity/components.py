@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ticketloom.kernels.forest import connect
 from ticketloom.runtime import Limits, Stored, lookup, materialize, spill
 
+_TASKS_PER_LIMIT = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every end of the edges ``(a, b)`` with the smallest id connected to it.
@@ -22,10 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         ``id`` and ``component``, stored.
     """
-    graph = materialize(edges.select("a", "b").hint("rebalance")).frame
+    graph = materialize(edges.select("a", "b"))
     renamings = [_new_names(graph, seed=0)]
     while renamings[-1].metrics["disputed"]:
-        graph = spill(_renamed_edges(graph, renamings[-1].lookup())).frame
+        graph = spill(_renamed_edges(graph.frame, renamings[-1].lookup()))
         renamings.append(_new_names(graph, seed=len(renamings)))
 
     labels = renamings.pop().frame.select("id", "name").toDF("id", "component")
@@ -39,9 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(named).frame
 
 
-def _new_names(edges: DataFrame, seed: int) -> Stored:
+def _new_names(graph: Stored, seed: int) -> Stored:
     """Each node's ``name``. Seed 0 stands for the order of the ids, which may be final at once."""
-    limit = Limits.of(edges.sparkSession).task_links
+    limit = Limits.of(graph.frame.sparkSession).task_links
+    # The more edges a task sees, the less is left to dispute, so thin partitions are read together.
+    edges = graph.frame.coalesce(_TASKS_PER_LIMIT * graph.rows // limit + 1)
     ranks = [F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in "ab"]
 
     def name_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
