@@ -118,7 +118,9 @@ def test_the_report_hides_every_identifier_under_the_sessions_key(spark, data_di
     private = re.compile(r"\b\d{16}\b|\S+@\S+|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+")
     for doc, (text, count) in found.items():
         values = private.findall(texts[doc])
-        assert count == len(values) and not any(value in text for value in values)
+        no_cards = [v for v in values if v.isdigit() and not (v[0] in "23456" and passes_luhn(v))]
+        assert [value for value in values if value in text] == no_cards
+        assert count == len(values) - len(no_cards)
         assert private.split(text) == private.split(texts[doc])
     assert any(count for _, count in found.values())
     assert by_id(pseudonymise(report, "key", restore=True), "text") == texts
