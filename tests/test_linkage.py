@@ -7,7 +7,7 @@ import pytest
 
 from tests.brute_force import linkage
 from ticketloom.errors import InvalidInput
-from ticketloom.similarity.blocking import random_cells, rare_words
+from ticketloom.similarity.blocking import RANDOM_CELLS, RARE_WORDS
 from ticketloom.similarity.components import connected_components
 from ticketloom.similarity.linkage import affected_items, complete_linkage, linkage_merges
 
@@ -128,14 +128,14 @@ def test_blocking_by_rare_words_loses_no_cluster(spark, limits):
     texts = [sorted(f"w{word}" for word in row) for row in rows]
     counts = [np.bincount(row, minlength=60) for row in rows]
     with limits(task_rows=120):
-        found = labels_of(items(spark, texts, "string"), 0.85, rare_words)
+        found = labels_of(items(spark, texts, "string"), 0.85, RARE_WORDS)
     assert found == expected_labels(counts, 0.85)
 
 
 def test_blocking_by_random_cells_keeps_the_guarantee_and_most_duplicates(spark, limits):
     vectors = defects(1500, seed=8, spread=0.4, dimension=64)
     with limits(task_rows=400):
-        found = labels_of(items(spark, vectors), 0.85, random_cells)
+        found = labels_of(items(spark, vectors), 0.85, RANDOM_CELLS)
     label, similarity = np.array([found[i] for i in range(1500)]), linkage.cosines(vectors)
     assert similarity[label[:, None] == label].min() > 0.85
     assert (label[:, None] == label)[similarity == 1].all()
