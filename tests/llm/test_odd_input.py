@@ -51,7 +51,7 @@ OPERATORS = {
     "toxicity": (
         lambda docs: with_toxicity(docs, fit_toxicity(docs, labels_of(docs))),
         "toxic",
-        {"first": False, "no id": False, "null": False, "empty": False, "long": True},
+        {"same id": False, "null": False, "empty": False, "long": True},
     ),
     "near duplicates": (
         with_duplicate_groups,
@@ -60,11 +60,15 @@ OPERATORS = {
     ),
     "licenses": (with_licenses, "n_words", {"no id": 80, "null": 0, "empty": 0, "long": 300_000}),
     "contamination": (contaminate, "n_hit", {"first": 80, "same id": 0, "no id": 80, "null": 0}),
-    "bytes": (remove_repeated_bytes, "text", {"same id": OTHER, "no id": "", "null": "", "long": LONG}),
+    "bytes": (
+        remove_repeated_bytes, "text", {"same id": OTHER, "no id": "", "null": "", "long": LONG}
+    ),
     "outliers": (with_outlier_verdicts, "kept", {"no id": True, "null": False, "long": True}),
     "pseudonyms": (lambda docs: pseudonymise(docs, "key"), "text", {"null": None, "long": LONG}),
     "mixing": (lambda docs: plan_mix(docs, (1,)), "taken", {"no id": 240, "null": 0, "empty": 0}),
-    "words": (remove_repeated_words, "text", {"same id": OTHER, "no id": "", "null": "", "long": LONG}),
+    "words": (
+        remove_repeated_words, "text", {"same id": OTHER, "no id": "", "null": "", "long": LONG}
+    ),
 }
 
 
@@ -106,8 +110,8 @@ def test_every_row_gets_its_result_and_keeps_its_other_columns(results, name):
 
 @pytest.mark.parametrize("name", ["near duplicates", "bytes", "words"])
 def test_a_repeated_row_is_a_later_copy(results, name):
-    rows = results[name][0].result()[1]
-    assert sorted(bool(row[OPERATORS[name][1]]) for row in rows if row.case == "first") == [False, True]
+    rows, column = results[name][0].result()[1], OPERATORS[name][1]
+    assert sorted(bool(row[column]) for row in rows if row.case == "first") == [False, True]
 
 
 @pytest.mark.parametrize("name", OPERATORS)

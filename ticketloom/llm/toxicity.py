@@ -21,6 +21,7 @@ from ticketloom.errors import require_columns
 from ticketloom.llm import labelled, recurrent
 from ticketloom.llm import symbols as sym
 from ticketloom.llm.corpus import text_udf, with_fields
+from ticketloom.ordering import first_row
 from ticketloom.runtime import lookup
 
 WINDOW, STRIDE = 96, 72
@@ -31,8 +32,8 @@ _MIN_TEXTS = 3
 _WINDOWS_AT_A_TIME = 512
 _STEPS_PER_ROUND, _WINDOWS_PER_POOL = 60, 24
 _NETWORK_RATE, _VECTOR_RATE = 0.01, 3.0
-# The assumed chance that a text is labelled toxic for no reason that its worst window shows. The loss
-# gives up on such a text, where it would otherwise learn its harmless words by heart.
+# The assumed chance that a text is labelled toxic for no reason that its worst window shows. The
+# loss gives up on such a text, where it would otherwise learn its harmless words by heart.
 _UNEXPLAINED = 0.05
 
 
@@ -77,10 +78,13 @@ class ToxicityModel:
     network: recurrent.Weights
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, rounds: int = 4, seed: int = 0) -> ToxicityModel:
+    def fit(
+        cls, texts: pa.Array, labels: np.ndarray, rounds: int = 4, seed: int = 0
+    ) -> ToxicityModel:
         """Train on texts with the labels 0 and 1. Equal inputs give equal models."""
         novel = _mostly_new(texts, labels)
-        random, reading, labels = np.random.default_rng(seed), _Reading(texts.filter(novel)), labels[novel]
+        reading, labels = _Reading(texts.filter(novel)), labels[novel]
+        random = np.random.default_rng(seed)
         model, suspicion = cls._start(reading, labels, random)
         has_words = np.diff(reading.window_bounds) > 0
         clean, toxic = (np.flatnonzero(labels[has_words] == label) for label in (0, 1))
@@ -167,7 +171,9 @@ class ToxicityModel:
         """
         uses = np.sort(reading.codes << 32 | reading.owners)
         word, text = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 2**32)
-        by_word = [np.bincount(word[labels[text] == n], minlength=len(reading.hashes)) for n in (0, 1)]
+        by_word = [
+            np.bincount(word[labels[text] == n], minlength=len(reading.hashes)) for n in (0, 1)
+        ]
         counts = np.diff(reading.gram_bounds)
         by_gram = [np.bincount(reading.grams, np.repeat(n, counts), 2**_GRAM_BITS) for n in by_word]
 
@@ -187,24 +193,19 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a sample of the documents that ``(doc_id, label)`` marks as toxic (1) or not (0).
 
-    The sample has distinct, whole texts, at most ``max_rows`` and ``max_bytes`` of them, and half of
-    each limit goes to either label. Null and contradicted labels are ignored. Without texts of both
-    labels nothing can be learned, and the model scores every text 0.
+    The sample has whole texts, at most ``max_rows`` and ``max_bytes`` of them, and half of each
+    limit goes to either label. Of several texts under one id the smallest is used. Null and
+    contradicted labels are ignored. Without texts of both labels nothing can be learned, and the
+    model scores every text 0.
     """
     require_columns(docs, "documents", "doc_id", "text")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"))
-    sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
-    candidates = (
-        sizes.where(F.col("size").between(1, max_bytes // 2))
-        .join(labelled.settled(labels), "doc_id")
-        .groupBy("draw", "label")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"))
-    )
-    filled = F.expr("sum(size) OVER (PARTITION BY label ORDER BY draw)")
-    chosen = labelled.balanced_sample(candidates, max_rows).withColumn("filled", filled)
-    chosen = chosen.where(F.col("filled") <= max_bytes // 2).select("doc_id", "draw", "label")
-    sample = texts.join(lookup(chosen), ["doc_id", "draw"]).dropDuplicates(["draw", "label"])
-    sample = sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    known = labelled.settled(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = labelled.balanced_sample(known.withColumn("draw", F.xxhash64("doc_id")), max_rows)
+    texts = docs.select("doc_id", "text").join(lookup(chosen), "doc_id")
+    fitting = texts.where(F.octet_length("text").between(1, max_bytes // 2))
+    filled = F.expr("sum(octet_length(text)) OVER (PARTITION BY label ORDER BY draw)")
+    sample = first_row(fitting, ["doc_id"], ["text"]).withColumn("filled", filled)
+    sample = sample.where(F.col("filled") <= max_bytes // 2).toArrow().sort_by("draw")
     return ToxicityModel.fit(sample["text"], sample["label"].to_numpy())
 
 
@@ -252,10 +253,14 @@ def _mostly_new(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 
     Many near copies of one toxic text would make every one of its words look toxic.
     """
-    words = sym.Words(texts, sym.FOLDED)
-    starts = np.flatnonzero(sym.within_texts(words.bounds, 5))
-    owner = words.owners()[starts]
-    codes, firsts = sym.numbered(sym.salted(words.grams(5)[starts], labels[owner]))
+    runs, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in sym.chunks(texts):
+        words = sym.Words(texts[part], sym.FOLDED)
+        starts = np.flatnonzero(sym.within_texts(words.bounds, 5))
+        owners.append(words.owners()[starts] + part.start)
+        runs.append(sym.salted(words.grams(5)[starts], labels[owners[-1]]))
+    owner = np.concatenate(owners)
+    _, firsts, codes = np.unique(np.concatenate(runs), return_index=True, return_inverse=True)
     return np.bincount(owner, np.where(owner[firsts][codes] == owner, 1, -1), len(texts)) >= 0
 
 
