@@ -19,6 +19,8 @@ from ticketloom.runtime import Stored, settings, spill
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks work on small chunks anyway, and a batch is held several times on its way to them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 # The folders that ``store`` has made inside the innermost ``self_cleaning`` call.
 _STEPS: ContextVar[list[str]] = ContextVar("steps")
@@ -119,7 +121,10 @@ def text_udf(
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], chunk_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = [function(*(column[part] for column in columns)) for part in parts]
+        # A worker outlives its task, and would otherwise keep the most that Arrow ever took.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_chunks, returns)
 

@@ -46,6 +46,7 @@ class PhraseIndex:
             for batch in batches:
                 for part in sym.chunks(batch["text"], shard_bytes):
                     yield from _shard(batch[part])
+            pa.default_memory_pool().release_unused()
 
         return cls(store(corpus.select("text").mapInArrow(index, _POSTINGS)).frame)
 
