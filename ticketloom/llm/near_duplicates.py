@@ -26,6 +26,7 @@ from ticketloom.kernels.forest import connect
 from ticketloom.llm import dart_minhash
 from ticketloom.llm import symbols as sym
 from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf, with_fields
+from ticketloom.runtime import lookup
 from ticketloom.similarity.components import connected_components
 
 # A shingle's hash takes the low bits of a number, and the text that it is in takes the others.
@@ -154,7 +155,7 @@ def _later_members(corpus: Corpus, similarity: Similarity) -> DataFrame:
     sketches = store(with_fields(corpus.select(digest, "text"), sketch).drop("text")).frame
 
     sets = sketches.groupBy("digest").agg(F.min("doc").alias("original"), F.count("*").alias("n"))
-    copies = sketches.join(store(sets.where("n > 1")).lookup(), "digest").where("doc != original")
+    copies = sketches.join(lookup(sets.where("n > 1")), "digest").where("doc != original")
     copies = store(copies.select("doc", "original"))
 
     distinct = sketches.join(copies.lookup(), "doc", "left_anti")
@@ -167,10 +168,10 @@ def _later_members(corpus: Corpus, similarity: Similarity) -> DataFrame:
 
 def _connect(corpus: Corpus, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the links among the members ``(doc, weight, bucket)`` of each bucket."""
-    sizes = store(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
-    shared = store(members.join(sizes.lookup(), "bucket")).frame
+    sizes = lookup(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = store(members.join(sizes, "bucket")).frame
     # The text that the others of a group were copied from meets more of them than any copy does.
-    met = store(shared.groupBy("doc").agg(F.sum("n").alias("met"))).lookup()
+    met = lookup(shared.groupBy("doc").agg(F.sum("n").alias("met")))
     leader = F.expr("min_by(doc, (-met, doc)) AS leader")
     leaders = shared.join(met, "doc").groupBy("bucket").agg(leader)
     texts = store(corpus.select("text").join(met, "doc", "left_semi")).frame
@@ -178,7 +179,7 @@ def _connect(corpus: Corpus, members: DataFrame, similarity: Similarity) -> Data
     def text_of(end: str) -> DataFrame:
         return texts.toDF(end, f"text_{end}").hint("merge")
 
-    pairs = shared.join(store(leaders).lookup(), "bucket").where("doc != leader")
+    pairs = shared.join(lookup(leaders), "bucket").where("doc != leader")
     pairs = pairs.selectExpr("leader AS a", "doc AS b").distinct()
     linked = text_udf(similarity.linked, "boolean")("text_a", "text_b")
     links = pairs.join(text_of("b"), "b").join(text_of("a"), "a").where(linked)
@@ -197,7 +198,6 @@ def _connect(corpus: Corpus, members: DataFrame, similarity: Similarity) -> Data
         .select("group", "text", F.inline("tiles"))
         .groupBy("bucket", "row", "column")
         .applyInArrow(span_tile, "a long, b long")
-        .distinct()
     )
     return connected_components(links.union(more.frame)) if more.rows else groups
 
@@ -211,10 +211,10 @@ def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     mixed = members.groupBy("bucket").agg(
         F.expr("min(group) != max(group) AS mixed"), F.min("weight").alias("lightest")
     )
-    members = members.join(store(mixed.where("mixed")).lookup(), "bucket")
+    members = members.join(lookup(mixed.where("mixed")), "bucket")
     listed = text_udf(similarity.listed, "array<struct<shingle: long, count: long>>")("text")
     own = (
-        texts.join(store(members.select("doc").distinct()).lookup(), "doc", "left_semi")
+        texts.join(lookup(members.select("doc").distinct()), "doc", "left_semi")
         .select("doc", F.inline(listed))
         .groupBy("shingle")
         .agg(F.min("doc").alias("doc"), F.count("*").alias("texts"), F.sum("count").alias("count"))
@@ -255,7 +255,7 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
         other -> struct(bucket, least(block, other) AS row, greatest(block, other) AS column,
             block <= other AS left, block >= other AS right))"""
     return (
-        members.join(store(plans).lookup(), "bucket")
+        members.join(lookup(plans), "bucket")
         .withColumn("block", F.expr(block))
         .groupBy("doc")
         .agg(F.min("group").alias("group"), F.flatten(F.collect_list(F.expr(tiles))).alias("tiles"))
