@@ -175,7 +175,11 @@ class ToxicityModel:
             np.bincount(word[labels[text] == n], minlength=len(reading.hashes)) for n in (0, 1)
         ]
         counts = np.diff(reading.gram_bounds)
-        by_gram = [np.bincount(reading.grams, np.repeat(n, counts), 2**_GRAM_BITS) for n in by_word]
+        by_gram = np.zeros((2, 2**_GRAM_BITS))
+        for part in sym.slices(counts, 2**18):
+            grams = reading.grams[reading.gram_bounds[part.start] : reading.gram_bounds[part.stop]]
+            for total, texts in zip(by_gram, by_word, strict=True):
+                total += np.bincount(grams, np.repeat(texts[part], counts[part]), len(total))
 
         common = np.flatnonzero(by_word[0] + by_word[1] >= _MIN_TEXTS)
         common = common[np.argsort(reading.hashes[common])]
