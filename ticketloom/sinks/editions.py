@@ -201,7 +201,7 @@ class Table(Output):
     def _compact(self, tag: str) -> None:
         """Fold the newest editions into one, and older ones only while they are not much larger.
 
-        So a row is rewritten a few times in its life, and not with every round of small changes.
+        So a row is rewritten a few times in its life, and not after every few small changes.
         """
         editions = list(self.editions())
         if sum(edition.kind != FULL for edition in editions) < MAX_CHANGED_EDITIONS:
