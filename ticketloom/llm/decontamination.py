@@ -24,8 +24,9 @@ def with_contamination(
 
     A word is hit if it lies in a match of ``PhraseIndex.search``, which explains ``window`` and
     ``slop``. A null or empty text has no words, hits nothing and is never contaminated. Items that
-    share an id count as one, and an item without an id hits words but is not listed. The package's
-    other rules apply.
+    share an id count as one, and an item without an id hits words but is not listed. Rows with a
+    null or repeated id each get a result, no rows give no rows, and a result column replaces one of
+    its name.
 
     Returns:
         The documents with ``n_words``, ``n_hit``, the ids of the matching ``items`` as sorted text,

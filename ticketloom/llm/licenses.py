@@ -54,7 +54,8 @@ def with_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Words are runs of ASCII letters and digits and of all other scripts, in lower case. A match is
     suppressed by one of a higher kind that overlaps it, and by one of its own kind that contains
-    it. A null or empty text has no words and no matches; the package's other rules apply.
+    it. A null or empty text has no words and no matches. Rows with a null or repeated id each get a
+    result, no rows give no rows, and a result column replaces one of its name.
 
     Returns:
         The documents with ``n_words`` and

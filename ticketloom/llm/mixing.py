@@ -34,8 +34,9 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many words the mix takes from each document. Equal arguments give equal plans.
 
-    Null is a source like any other. A null or empty text has size 0 and gives nothing; the
-    package's other rules apply.
+    Null is a source like any other. A null or empty text has size 0 and gives nothing. Rows with a
+    null or repeated id each get a result, no rows give no rows, and a result column replaces one of
+    its name.
 
     Args:
         weights: The weight of each source, 0 if it is not named. Or else a sequence, which is

@@ -133,7 +133,8 @@ def with_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A group is named by its first document, the kept one: by the smallest id, or by the row's number
     if ids are null or repeated. Texts without words are grouped only with equal texts, null with
-    empty. A repeated row is a copy like any other; the package's other rules apply.
+    empty. A repeated row is a copy like any other. Rows with a null or repeated id each get a
+    result, no rows give no rows, and a result column replaces one of its name.
     """
     corpus = Corpus.of(docs)
     groups = corpus.select().join(_later_members(corpus, similarity), "doc", "left")

@@ -60,8 +60,9 @@ def with_outlier_verdicts(
     """Judge each document by two fixed rules, and then against the others of its group.
 
     Null is a value of a group like any other. A null or empty text has no words and fails the fixed
-    rules. A document that is alone in its group, or like all others in it, is at distance 0. The
-    package's other rules apply.
+    rules. A document that is alone in its group, or like all others in it, is at distance 0. Rows
+    with a null or repeated id each get a result, no rows give no rows, and a result column replaces
+    one of its name.
 
     Args:
         support: The share of a group that its estimate rests on, from 0.5 to 1.

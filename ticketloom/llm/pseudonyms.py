@@ -49,8 +49,9 @@ def pseudonymise(docs: DataFrame, key: str, *, restore: bool = False) -> DataFra
     These are payment cards that pass the Luhn check, IBANs that pass theirs, US social security
     numbers, phone numbers, IPv4 addresses, real dates from 1900 to 2099, and the part of an e-mail
     address before the ``@``. A card keeps its first digit, and IBANs and phones keep their country.
-    What fails its check stays, like all other text. A null text stays null and counts 0; the
-    package's other rules apply.
+    What fails its check stays, like all other text. A null text stays null and counts 0. Rows with
+    a null or repeated id each get a result, no rows give no rows, and a result column replaces one
+    of its name.
 
     Args:
         key: The secret. A hash of it is part of the query plan, so guard the event logs as the key.

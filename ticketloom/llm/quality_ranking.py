@@ -144,7 +144,8 @@ def with_quality(
     """Score every whole text, and keep those above a quantile of all the documents' strengths.
 
     Equal strengths stay on one side of the cut, the kept one. A null text is scored as an empty
-    one; the package's other rules apply.
+    one. Rows with a null or repeated id each get a result, no rows give no rows, and a result
+    column replaces one of its name.
 
     Args:
         drop_share: The quantile, as the share of documents to drop at most.

@@ -49,7 +49,8 @@ def remove_repeated_bytes(
 
     Positions are ordered by document and then by offset in the UTF-8 text. A repeat may lie in the
     same document and overlap its source, but never crosses documents. Null texts are empty, and a
-    repeated row is a later copy; the package's other rules apply.
+    repeated row is a later copy. Rows with a null or repeated id each get a result, no rows give no
+    rows, and a result column replaces one of its name.
 
     Args:
         keep_first: If false, the first occurrence of a repeated string goes as well.

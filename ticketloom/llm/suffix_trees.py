@@ -46,7 +46,8 @@ def remove_repeated_words(
     """Remove every word of a run of ``min_words`` words that a document with a smaller id has too.
 
     Words are what ASCII white space separates, compared as written. Repeats within one document
-    stay. Null texts are empty, and a repeated row is a later copy; the package's other rules apply.
+    stay. Null texts are empty, and a repeated row is a later copy. Rows with a null or repeated id
+    each get a result, no rows give no rows, and a result column replaces one of its name.
 
     Args:
         group_suffixes: Leaves of the subtrees that a task builds at a time.

@@ -217,7 +217,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     """The documents with their ``toxicity`` from 0 to 1, and ``toxic`` if it reaches the threshold.
 
     Every window of every text is scored, row by row and without a shuffle. A null text, or one
-    without words, scores 0; the package's other rules apply.
+    without words, scores 0. Rows with a null or repeated id each get a result, no rows give no
+    rows, and a result column replaces one of its name.
     """
     require_columns(docs, "documents", "text")
     scored = with_fields(docs, F.struct(_score(model).alias("toxicity")))
