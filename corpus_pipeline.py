@@ -1,7 +1,11 @@
-"""From raw documents to a training mix: drop what is toxic, repeated or from a benchmark, hide
-personal identifiers, and weigh the sources.
+"""From raw documents to a training mix.
 
-Every stage takes the session, the documents that the stage before it kept, and the data folder.
+The stages drop what is toxic, repeated or from a benchmark, hide personal identifiers, and weigh
+the sources.
+
+Every stage takes the session, the documents that the stage before it kept, and the data folder. It
+reads texts whole, treats a row with a null or repeated id as a document of its own, passes extra
+columns on, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +17,41 @@ from ticketloom.llm.queries import SOURCE_WEIGHTS, pseudonym_key, read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labels that are not held out, and drop the documents it rejects."""
+    """Learn toxicity from the labels that are not held out, and drop the documents it rejects.
+
+    A null or empty text stays, and without texts of both labels so does every other.
+    """
     labels = labelled.training_labels(read(spark, sf_dir, "labels"), "toxic")
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Repeated rows are copies, and so are null and empty texts. A null id comes last.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth or more is quoted from the benchmark.
+
+    A null or empty text stays.
+    """
     return decontamination.decontaminate(docs, read(spark, sf_dir, "benchmark"))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers, and keep ``n_chars`` true."""
+    """Replace personal identifiers, and keep ``n_chars`` true. A null text stays null."""
     hidden = docs.withColumn("text", pseudonyms.pseudonymised(pseudonym_key(spark))["text"])
     return hidden.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix itself: a row for each use of a document, with its ``epoch`` and its ``size``."""
+    """The mix itself: a row for each use of a document, with its ``epoch`` and its ``size``.
+
+    Null is a source, a text without words is not used, and a new column replaces one of its name.
+    """
     return mixing.take_mix(mixing.plan_mix(docs, SOURCE_WEIGHTS))
 
 
