@@ -67,6 +67,10 @@ def test_repeats_are_found_across_the_segments_of_a_very_long_text(spark):
     assert found == {0: long, 1: "éé", 2: "!", 3: "èé", 4: "\N{REPLACEMENT CHARACTER}"}
 
 
+def test_a_long_run_of_one_byte_keeps_only_its_first(spark):
+    assert by_id(remove_repeated_bytes(documents(spark, ["a" * 300_000])), "text") == {0: "a"}
+
+
 @pytest.mark.parametrize("length, group", [(13, 2**16), (13, 10), (4, 2**16), (2, 10)])
 def test_repeated_words(spark, length, group):
     texts = patchwork(random.Random(length), 80)

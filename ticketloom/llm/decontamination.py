@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from ticketloom.llm.corpus import Corpus, self_cleaning
 from ticketloom.llm.phrase_index import PhraseIndex
 
-# The words that sorted spans cover. A span is its start times 2**32 plus its stop.
-_COVERED = """aggregate(
+# The words that spans cover. A span is its start times 2**32 plus its length.
+_START = "shiftright(span, 32)"
+_STOP = f"{_START} + (span & {2**32 - 1})"
+_COVERED = f"""aggregate(
     sort_array(spans),
     named_struct('words', 0L, 'reach', 0L),
     (seen, span) -> named_struct(
-        'words', seen.words
-            + greatest((span & 4294967295) - greatest(shiftright(span, 32), seen.reach), 0),
-        'reach', greatest(span & 4294967295, seen.reach)),
+        'words', seen.words + greatest({_STOP} - greatest({_START}, seen.reach), 0),
+        'reach', greatest({_STOP}, seen.reach)),
     seen -> seen.words)"""
 
 
@@ -54,7 +55,7 @@ def _contamination(
         index.search(benchmark, window, slop)
         .groupBy("doc")
         .agg(
-            F.expr("collect_set(shiftleft(bigint(start), 32) + stop) AS spans"),
+            F.expr("collect_set(shiftleft(bigint(start), 32) + stop - start) AS spans"),
             F.expr("sort_array(collect_set(item_id)) AS items"),
         )
         .select("doc", F.expr(_COVERED).alias("n_hit"), "items")

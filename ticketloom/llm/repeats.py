@@ -179,8 +179,10 @@ def shared_passages(
 
 def list_spans(spans: DataFrame, name: str) -> DataFrame:
     """Gather rows ``(doc, start, stop)`` into one list of distinct spans per document."""
-    packed = F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop"))
-    unpacked = f"transform({name}, span -> struct(shiftright(span, 32), span & {2**32 - 1}))"
+    # Packed with its stop and not its length, all spans of one length would share a few hash codes.
+    packed = F.expr("collect_set(shiftleft(bigint(start), 32) + stop - start)")
+    start = "shiftright(span, 32)"
+    unpacked = f"transform({name}, span -> struct({start}, {start} + (span & {2**32 - 1})))"
     listed = spans.groupBy("doc").agg(packed.alias(name))
     return listed.withColumn(name, F.expr(unpacked).cast(SPANS))
 
