@@ -15,13 +15,16 @@ from tests.support import assert_same_rows, rows_of
 from ticketloom.errors import InvalidInput
 from ticketloom.llm import queries, sql
 from ticketloom.llm.corpus import Corpus
+from ticketloom.llm.repeats import Passages
 from ticketloom.llm.suffix_arrays import (
     longest_previous_factors,
     previous_factors,
     remove_repeated_bytes,
+    sortable_pieces,
     suffix_array,
 )
 from ticketloom.llm.suffix_trees import remove_repeated_words
+from ticketloom.llm.symbols import Bytes
 
 
 @given(st.lists(st.sampled_from([1, 2, 255]), min_size=1, max_size=60).map(bytes))
@@ -47,9 +50,40 @@ def test_repeated_bytes(spark, length, keep_first, group):
     assert by_id(found, "removed", "kept") == expected
 
 
-def test_every_factor_is_a_copy_of_an_earlier_source(spark):
+def near_copies(count):
+    """Made-up copies of a text of about 1 KB, each with one word replaced."""
+    rng = random.Random(5)
+    words = prose(rng, 170).split()
+    places = (rng.randrange(len(words)) for _ in range(count))
+    return [" ".join([*words[:at], prose(rng, 1), *words[at + 1 :]]) for at in places]
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_crowd_of_near_copies(spark, keep_first):
+    texts = near_copies(300)
+    docs = documents(spark, texts)
+    found = remove_repeated_bytes(docs, keep_first=keep_first, group_suffixes=300)
+    expected = brute_force.repeated_bytes(dict(enumerate(texts)), 200, keep_first)
+    assert by_id(found, "removed", "kept") == expected
+
+
+def test_the_work_per_near_copy_does_not_grow_with_their_number(spark):
+    def per_document(count):
+        docs = documents(spark, near_copies(count))
+        texts = docs.selectExpr("doc_id AS doc", "0 AS start", "binary(text) AS text")
+        pieces = sortable_pieces(Passages(texts, Bytes, 200, 0), 2**17)[0]
+        keys = pieces.selectExpr("key", "length(text) AS bytes", "length(text) - 199 AS suffixes")
+        _, size, suffixes = zip(*keys.groupBy("key").sum("bytes", "suffixes").collect())
+        assert max(suffixes) <= 2**17
+        return np.array([sum(size), previous_factors(Corpus.of(docs), 200).count()]) / count
+
+    assert (per_document(4000) < 1.25 * per_document(1000)).all()
+
+
+@pytest.mark.parametrize("group", [2**16, 12])
+def test_every_factor_is_a_copy_of_an_earlier_source(spark, group):
     texts = patchwork(random.Random(1), 50)
-    factors = previous_factors(Corpus.of(documents(spark, texts)), 30).collect()
+    factors = previous_factors(Corpus.of(documents(spark, texts)), 30, group).collect()
     assert factors
     for doc, start, length, source_doc, source_start in factors:
         assert length >= 30 and (source_doc, source_start) < (doc, start)

@@ -6,14 +6,17 @@ it (Crochemore and Ilie 2008).
 
 No task could sort all suffixes, and none has to. Two suffixes that agree in ``min_bytes`` have the
 same anchor within those bytes, so the suffixes are grouped by anchor and each group gets a suffix
-array of its own. Neighbouring suffixes share their anchor and travel as one piece of text. Within a
-group, bytes are compared and not hashes.
+array of its own. Neighbouring suffixes share their anchor and travel as one piece of text.
+
+Where an anchor has too many suffixes for a task, each piece that equals an earlier one becomes one
+factor of the first, which alone goes on. If the distinct pieces are still too many, they are cut
+again by longer anchors. Hashes only decide where text goes: every factor rests on equal bytes.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +27,24 @@ from pyspark.sql import functions as F
 from ticketloom.errors import InvalidInput
 from ticketloom.kernels.batches import expand
 from ticketloom.llm import symbols as sym
-from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf, with_fields
+from ticketloom.llm.corpus import Corpus, group_count, self_cleaning, store, text_udf, with_fields
 from ticketloom.llm.repeats import (
     SPANS,
-    Router,
+    Passages,
     Windows,
     cut_spans,
-    dealt,
     list_spans,
-    plan_routes,
     runs,
     shared_passages,
 )
+from ticketloom.runtime import Stored
 
+_PIECES = "key long, doc long, start int, text binary"
 _FACTORS = "doc long, start int, length int, source_doc long, source_start int"
 # Long texts are read in overlapping segments, which bounds the memory that one of them takes.
 _SEGMENT_BYTES = 2**17
+# A key is crowded if it has the suffixes of so many usual groups.
+_CROWDED_GROUPS = 2
 
 
 def remove_repeated_bytes(
@@ -86,19 +91,43 @@ def previous_factors(corpus: Corpus, min_bytes: int, group_suffixes: int = 2**16
         corpus, _segments(texts, min_bytes), sym.Bytes, min_bytes, across_documents=False
     )
     passages = replace(shared, frame=_segments(shared.frame, min_bytes))
-    lengths = sorted({(min_bytes + 1) // 2, min_bytes - min_bytes // 8, min_bytes})
-    keys = [partial(Windows.anchors, length=length) for length in lengths]
-    router = plan_routes(passages, keys, group_suffixes)
+    pieces, copies = sortable_pieces(passages, _CROWDED_GROUPS * group_suffixes)
+
+    def factorise(group: pa.Table) -> pa.Table:
+        return _factors(group, min_bytes)
 
-    def factorise(pieces: pa.Table) -> pa.Table:
-        return _factors(pieces, min_bytes)
+    groups = group_count(pieces, passages.windows, group_suffixes)
+    dealt = pieces.withColumn("key", F.pmod(F.xxhash64("key"), F.lit(groups)))
+    factors = dealt.groupBy("key").applyInArrow(factorise, _FACTORS)
+    return reduce(DataFrame.unionByName, copies, factors)
 
-    columns = "group long, doc long, start int, text binary"
-    pieces = passages.scan(partial(_pieces, router=router), columns)
-    factors = pieces.groupBy("group").applyInArrow(factorise, _FACTORS)
-    if len(router.firsts[0]):
-        return factors.unionByName(passages.scan(partial(_frequent, router=router), _FACTORS))
-    return factors
+
+def sortable_pieces(passages: Passages, limit: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Cut passages into pieces ``(key, doc, start, text)``, with at most ``limit`` suffixes a key.
+
+    Also returns the factors of the pieces that were left out as copies. The last anchor is a whole
+    window, so the pieces of one of its keys are equal and a single one is left.
+    """
+    size, pieces, copies = passages.length, [], []
+    for anchor in sorted({(size + 1) // 2, size - size // 8, size}):
+        counts = passages.scan(partial(_key_counts, anchor=anchor), "key long, suffixes long")
+        cut = passages.scan(partial(_pieces, anchor=anchor), _PIECES)
+        crowded = _crowded_keys(counts, limit)
+        pieces.append(cut.join(crowded.lookup(), "key", "left_anti") if crowded.rows else cut)
+        if not crowded.rows:
+            break
+        firsts, later = _without_copies(cut.join(crowded.lookup(), "key", "left_semi"))
+        crowded = _crowded_keys(firsts.withColumn("suffixes", F.length("text") - size + 1), limit)
+        copies.append(later)
+        pieces.append(firsts.join(crowded.lookup(), "key", "left_anti"))
+        if not crowded.rows:
+            break
+        rest = store(firsts.join(crowded.lookup(), "key", "left_semi")).frame
+        passages = replace(passages, frame=rest)
+    else:
+        # Only different windows with one hash can get here.
+        pieces.append(passages.frame)
+    return reduce(DataFrame.unionByName, pieces), copies
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +191,8 @@ def _factors(pieces: pa.Table, min_bytes: int) -> pa.Table:
     piece_end = np.repeat(bounds[1:], np.diff(bounds))
     length = np.minimum.reduce([length[found], piece_end[copy] - copy, piece_end[source] - source])
     new = np.diff(np.maximum.accumulate(copy + length), prepend=0) > 0
-    return pa.table(_columns(windows.places(copy[new]), length[new], windows.places(source[new])))
+    found = [*windows.places(copy[new]), length[new].astype(np.int32), *windows.places(source[new])]
+    return pa.table(found, ["doc", "start", "length", "source_doc", "source_start"])
 
 
 def _sorted_suffixes(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,34 +210,41 @@ def _sorted_suffixes(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, np.nd
     return starts[rank] + shift, np.where(shift == 0, common[rank], sizes.max())
 
 
-def _pieces(windows: Windows, router: Router) -> pa.RecordBatch:
-    """The text of each run of suffixes that go to one group, in pieces of bounded length."""
-    keys, frequent = router.route(windows)
-    first, count = runs(windows.valid & ~frequent, keys)
-    most = windows.length // 2 + 1
+def _key_counts(windows: Windows, anchor: int) -> pa.RecordBatch:
+    keys = windows.anchors(anchor)
+    first, count = runs(windows.valid, keys)
+    codes, distinct = sym.numbered(keys[first])
+    suffixes = np.bincount(codes, count).astype(np.int64)
+    return pa.record_batch({"key": keys[first[distinct]].view(np.int64), "suffixes": suffixes})
+
+
+def _pieces(windows: Windows, anchor: int) -> pa.RecordBatch:
+    """The text of each run of suffixes with one anchor, in pieces of bounded length."""
+    keys = windows.anchors(anchor)
+    first, count = runs(windows.valid, keys)
+    most = windows.length - anchor + 1
     run, part = sym.unroll(-(-count // most))
     stop = np.minimum(first[run] + (part + 1) * most, (first + count)[run]) + windows.length - 1
     first = first[run] + part * most
     doc, start = windows.places(first)
-    text = sym.substrings(windows.symbols.data, first, stop)
-    group = dealt(keys[first], router.groups)
-    return pa.record_batch({"group": group, "doc": doc, "start": start, "text": text})
+    key, text = keys[first].view(np.int64), sym.substrings(windows.symbols.data, first, stop)
+    return pa.record_batch({"key": key, "doc": doc, "start": start, "text": text})
 
 
-def _frequent(windows: Windows, router: Router) -> pa.RecordBatch:
-    """The factors of strings too frequent for any group: each repeats its first occurrence."""
-    keys, frequent = router.route(windows)
-    at = np.flatnonzero(frequent)
-    (doc, start), (source_doc, source_start) = windows.places(at), router.first_places(keys[at])
-    later = (doc != source_doc) | (start != source_start)
-    first, count = runs(later, at - np.arange(len(at)), source_doc, source_start - start)
-    copy, source = (doc[first], start[first]), (source_doc[first], source_start[first])
-    return pa.record_batch(_columns(copy, count + windows.length - 1, source))
+def _crowded_keys(counts: DataFrame, limit: int) -> Stored:
+    totals = counts.groupBy("key").agg(F.sum("suffixes").alias("suffixes"))
+    return store(totals.where(F.col("suffixes") > limit).select("key"))
 
 
-def _columns(copy: tuple, length: np.ndarray, source: tuple) -> dict[str, np.ndarray]:
-    names = ("doc", "start", "length", "source_doc", "source_start")
-    return dict(zip(names, (*copy, length.astype(np.int32), *source), strict=True))
+def _without_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of each set of equal pieces, and each of the others as a factor of that one."""
+    members = store(pieces).frame
+    earliest = F.min(F.struct("doc", "start")).alias("first")
+    firsts = store(members.groupBy("key", "text").agg(earliest).select("key", "first.*", "text"))
+    sources = firsts.lookup().toDF("key", "source_doc", "source_start", "text")
+    equal = members.join(sources, ["key", "text"])
+    later = equal.where("doc != source_doc OR start != source_start")
+    return firsts.frame, later.withColumn("length", F.length("text")).drop("key", "text")
 
 
 def _segments(passages: DataFrame, min_bytes: int) -> DataFrame:
