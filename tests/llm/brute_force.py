@@ -1,6 +1,9 @@
 """What the operators compute, written as literally as possible. ``texts`` map ids to texts."""
 
+import hashlib
+import math
 import re
+import zlib
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -126,3 +129,49 @@ def mix_targets(sizes, weights, total, epochs=3):
         if not over:
             return capped | {source: level * weight for source, weight in free.items()}
         capped |= over
+
+
+def importance(texts, target, longest=1, buckets=10_000, percent=10, min_words=20):
+    """n_features, weight, score and rank of each text."""
+
+    def features(text):
+        runs = (run for n in range(1, longest + 1) for run in windows(folded_words(text), n))
+        return [zlib.crc32(" ".join(run).encode()) % buckets for run in runs]
+
+    own = {doc: features(text) for doc, text in texts.items()}
+    raw = Counter(bucket for found in own.values() for bucket in found)
+    wanted = Counter(bucket for text in target for bucket in features(text))
+    ratio = {
+        bucket: (wanted[bucket] + 1) * all_raw / ((count + 1) * all_wanted)
+        for all_raw, all_wanted in [(raw.total() + buckets, wanted.total() + buckets)]
+        for bucket, count in raw.items()
+    }
+    rows = {}
+    for doc, found in own.items():
+        weight = sum(math.floor(1000 * math.log(ratio[b])) for b in found) // max(len(found), 1)
+        draw = int(hashlib.sha256(f"2024:{doc}".encode()).hexdigest()[:8], 16)
+        noise = math.floor(-1000 * math.log(-math.log((draw + 0.5) / 2**32)))
+        rows[doc] = len(found), weight, weight + noise
+    eligible = [doc for doc, text in texts.items() if len(folded_words(text)) >= min_words]
+    drawn = sorted(eligible, key=lambda doc: (-rows[doc][2], doc))[: len(eligible) * percent // 100]
+    ranks = {doc: rank for rank, doc in enumerate(drawn, 1)}
+    return {doc: (*row, ranks.get(doc)) for doc, row in rows.items()}
+
+
+def hard_negatives(rows, step):
+    """The triples of every ``step``-th id among rows ``(id, vector, label)``."""
+    usable = {
+        row: ([math.floor(256 * x) for x in vector], label)
+        for row, vector, label in rows
+        if None not in (row, vector, label, *(vector or ())) and all(map(math.isfinite, vector))
+    }
+    triples = []
+    for anchor, (own, own_label) in ((row, usable[row]) for row in usable if row % step == 0):
+        score = {row: sum(x * y for x, y in zip(own, other)) for row, (other, _) in usable.items()}
+        ranking = sorted(usable.keys() - {anchor}, key=lambda row: (-score[row], row))
+        others = [row for row in ranking if usable[row][1] != own_label]
+        for good in [row for row in ranking if usable[row][1] == own_label][:5]:
+            hard = [n for n in others if 30 * score[good] <= 100 * score[n] <= 90 * score[good]]
+            for rank, bad in enumerate(hard[:10], 1):
+                triples.append((anchor, good, rank, bad, score[good], score[bad]))
+    return triples

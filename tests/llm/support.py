@@ -1,10 +1,12 @@
 """Small made-up corpora, and reading the sample tables."""
 
+import os
 import random
 
 import duckdb
 import pyarrow.parquet as pq
 
+from ticketloom.llm.queries import PIECE_MODEL
 from ticketloom.sources.tables import table_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -39,6 +41,11 @@ def patchwork(rng, count, vocabulary=40):
     return [*texts, None, "", " \n ", *texts[:5], "a" * 230, "ab" * 400]
 
 
+def piece_model_path():
+    """The public SentencePiece model."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
 def by_id(frame, *columns):
     """The values of some columns for each ``doc_id``, or the value of just one."""
     rows = frame.select("doc_id", *columns).collect()
@@ -59,6 +66,6 @@ def stored_texts(data_dir):
 def sql_rows(statement, data_dir):
     """The rows of a DuckDB statement over the stored tables."""
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             database.read_parquet(table_path(data_dir, name)).create_view(name)
         return database.sql(statement).fetchall()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, prose
+from tests.llm.support import DOCUMENTS, piece_model_path, prose
 from ticketloom.llm.decontamination import with_contamination
 from ticketloom.llm.licenses import with_licenses
 from ticketloom.llm.mixing import plan_mix
@@ -15,6 +15,8 @@ from ticketloom.llm.near_duplicates import with_duplicate_groups
 from ticketloom.llm.outliers import with_outlier_verdicts
 from ticketloom.llm.pseudonyms import pseudonymise
 from ticketloom.llm.quality_ranking import fit_ranker, pairs_from_labels, with_quality
+from ticketloom.llm.resampling import with_importance
+from ticketloom.llm.sentence_pieces import PieceModel, encode
 from ticketloom.llm.suffix_arrays import remove_repeated_bytes
 from ticketloom.llm.suffix_trees import remove_repeated_words
 from ticketloom.llm.toxicity import fit_toxicity, with_toxicity
@@ -45,6 +47,10 @@ def contaminate(docs):
     return with_contamination(docs, items)
 
 
+def weigh(docs):
+    return with_importance(docs, docs.sparkSession.createDataFrame([(TEXT,)], "text string"))
+
+
 # Each operator, one of its columns, and that column's value in the rows that are named.
 OPERATORS = {
     "quality": (rank, "kept", dict.fromkeys(ROWS, True)),
@@ -69,6 +75,12 @@ OPERATORS = {
     "words": (
         remove_repeated_words, "text", {"same id": OTHER, "no id": "", "null": "", "long": LONG}
     ),
+    "pieces": (
+        lambda docs: encode(docs, PieceModel.load(piece_model_path())),
+        "ids",
+        {"null": [], "empty": []},
+    ),
+    "importance": (weigh, "n_features", {"no id": 80, "null": 0, "empty": 0, "long": 300_000}),
 }
 
 

@@ -1,11 +1,13 @@
 """The operators applied to the stored tables of a data folder, each as a report per document.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` marks some
-of them with 0 or 1 for ``quality`` and ``toxic``. ``benchmark`` has ``item_id`` and ``text``. Where
-an operator changes the texts, its report shows a digest of them.
+of them with 0 or 1 for ``quality`` and ``toxic``. ``benchmark`` has ``item_id`` and ``text``, and
+``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Where an operator changes the texts, its
+report shows a digest of them.
 """
 
 import logging
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +21,13 @@ from ticketloom.llm import (
     outliers,
     pseudonyms,
     quality_ranking,
+    resampling,
+    sentence_pieces,
     suffix_arrays,
     suffix_trees,
     toxicity,
 )
+from ticketloom.llm.hard_negatives import mine_hard_negatives
 from ticketloom.llm.license_rules import RULES
 from ticketloom.sources.tables import table_path
 
@@ -30,6 +35,9 @@ log = logging.getLogger(__name__)
 
 KEY_SETTING = "spark.ticketloom.pseudonym.secret"
 SOURCE_WEIGHTS = (1, 2, 3)
+PIECE_MODEL = "piece_bpe_32k.model"
+# One id in so many is an anchor for which negatives are mined.
+ANCHOR_STEP = 100
 # The plain names whose every occurrence the licence report counts, even where a rule overrules it.
 BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
 
@@ -161,5 +169,33 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and the text that they decode to.
+
+    The model is by default ``PIECE_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    model = sentence_pieces.PieceModel.load(path)
+    return sentence_pieces.encode(read(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decoded("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples for every hundredth embedding: its positives, and their hard negatives."""
+    is_anchor = F.col("vec_id") % ANCHOR_STEP == 0
+    return mine_hard_negatives(read(spark, data_dir, "embeddings"), is_anchor)
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like the benchmark, and its rank in the tenth that is drawn."""
+    docs, target = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    weighed = resampling.with_importance(docs, target)
+    return weighed.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
