@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -69,3 +70,14 @@ def limits(spark):
                 spark.conf.unset(name)
 
     return lowered
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """The formatted plan of a frame."""
+
+    def explained(frame):
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explained

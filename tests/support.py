@@ -4,7 +4,9 @@ import csv
 import io
 import json
 import math
+import re
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import numpy as np
@@ -29,6 +31,26 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def with_shuffled_bytes(spark, action):
+    """The result of an action, and the bytes that its tasks shuffled according to an event log."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder:
+        where = "test", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*where, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            result = action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = "".join(path.read_text() for path in Path(folder).rglob("events_*"))
+    return result, sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', events)))
+
+
 def query_rows(spark, name, folder):
     """The rows of a query, with JSON text parsed, as its formatting is free."""
     found = rows_of(all_queries()[name](spark, folder))

@@ -16,15 +16,6 @@ from ticketloom.similarity.tiles import pair_tiles, probe_tiles
 from ticketloom.streaming.complaints import label_table
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
-
-
 def test_fields_are_parsed_once_and_in_the_jvm(spark, awkward, plan_of):
     plan = plan_of(tickets.retention_counts(spark, awkward.folder))
     assert plan.count("parseJson") == 1

@@ -26,6 +26,18 @@ def lists_of(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def binaries_of(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix of bytes as an Arrow binary column."""
+    buffers = [None, pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), buffers).cast(pa.binary())
+
+
+def joined(values: pa.Array, bounds: Sequence[int]) -> pa.Array:
+    """The binary values between each two bounds as one value."""
+    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values.cast(pa.binary()))
+    return pc.binary_join(lists, b"")
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale each row to length one. A row of zeros stays as it is."""
     norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))

@@ -74,6 +74,7 @@ class Limits:
         task_links: Similar pairs held in one task while clustering.
         window_rows: Rows of one group that a single task puts in order.
         broadcast_bytes: Measured size up to which a lookup table is broadcast.
+        code_bits: Bits per element of the codes by which the vectors of a huge group are screened.
     """
 
     task_rows: int = 32_768
@@ -81,6 +82,7 @@ class Limits:
     task_links: int = 4_000_000
     window_rows: int = 1_000_000
     broadcast_bytes: int = 64 * 2**20
+    code_bits: int = 6
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
@@ -130,6 +132,12 @@ class Stored:
         """The number of rows."""
         return self.metrics["rows"]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether it was measured, and found small enough to broadcast."""
+        size = self.metrics.get("bytes")
+        return size is not None and size <= Limits.of(self.frame.sparkSession).broadcast_bytes
+
     def lookup(self) -> DataFrame:
         """The frame as the side of a join whose other side may have hot keys.
 
@@ -137,10 +145,9 @@ class Stored:
         one shape of join in which adaptive execution can split the partition of a hot key, and the
         session is told to split it even where that costs one more shuffle.
         """
-        spark, size = self.frame.sparkSession, self.metrics.get("bytes")
-        if size is not None and size <= Limits.of(spark).broadcast_bytes:
+        if self.is_small:
             return F.broadcast(self.frame)
-        spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        self.frame.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         return self.frame.hint("merge")
 
 
@@ -187,6 +194,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(max(cores, min(usual, 4 * cores)), *keys)
 
 
+def moves_rows(frame: DataFrame) -> bool:
+    """Whether the plan that ``explain`` would show for ``frame`` shuffles or broadcasts."""
+    return "Exchange " in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def laid_out(frame: DataFrame, column: str) -> DataFrame:
     """The rows in even parts, sorted by a column, so that Parquet can skip by its values."""
     return frame.hint("rebalance", column).sortWithinPartitions(column)

@@ -16,6 +16,7 @@ from ticketloom.kernels.spaces import space_of
 from ticketloom.runtime import lookup, materialize, spill
 from ticketloom.similarity.blocking import Blocking
 from ticketloom.similarity.components import connected_components
+from ticketloom.similarity.screening import tiles_above
 from ticketloom.similarity.tiles import (
     Tiling,
     collapse_copies,
@@ -44,9 +45,9 @@ def check_threshold(threshold: float) -> None:
 def blocked_tiles(
     items: DataFrame, group: Sequence[str], threshold: float, blocking: Blocking | None
 ) -> Tiling:
-    """Tasks for the pairs of each group that share a block, or without a blocking for all pairs."""
+    """Tasks for the pairs of a group that share a block, or else for all above the threshold."""
     if blocking is None:
-        return pair_tiles(items, group)
+        return tiles_above(items, group, threshold)
     blocked = spill(blocking.assign(items, group, threshold)).frame
     return pair_tiles(blocked.withColumn("block", F.explode("blocks")), [*group, "block"])
 
@@ -125,7 +126,7 @@ def linked_families(items: DataFrame, group: Sequence[str], threshold: float) ->
     marked = with_fingerprint(items, group)
     distinct = collapse_copies(marked.select(*group, "id", "features", "fingerprint"))
     distinct = materialize(distinct).frame
-    chains = chains_in(pair_tiles(distinct.drop("fingerprint"), group), threshold)
+    chains = chains_in(tiles_above(distinct.drop("fingerprint"), group, threshold), threshold)
     own_copies = (F.col("weight") - 1) * int(threshold < 1)
     linked = materialize(
         distinct.join(chains, "id", "left")

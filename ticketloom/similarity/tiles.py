@@ -110,8 +110,13 @@ def crowded_groups(items: DataFrame, group: Sequence[str], also_above: int | Non
     # A task holds two tiles, so a group of two needs no cutting.
     sizes = sizes.withColumn("tiles", F.expr("if(tiles > 2, tiles, 1)"))
     crowded = sizes.where("tiles > 1" + (f" OR group_rows > {also_above}" if also_above else ""))
+    return tile_counts(crowded)
+
+
+def tile_counts(groups: DataFrame) -> Stored:
+    """Store groups, and count their ``tiles``, their ``tasks`` and the most ``copies`` of a row."""
     tasks = F.expr("sum(tiles * (tiles + 1) div 2)")
-    return materialize(crowded, tasks=tasks, copies=F.max("tiles"))
+    return materialize(groups, tiles=F.sum("tiles"), tasks=tasks, copies=F.max("tiles"))
 
 
 def by_group_size(
@@ -153,20 +158,32 @@ def pair_tiles(items: DataFrame, group: Sequence[str], together: Sequence[str] =
     crowded = crowded_groups(items, group)
     if not crowded.rows:
         return whole_groups(items, group)
+    return meetings(hashed_tiles(items, group, crowded, together), group, crowded.metrics["tasks"])
+
+
+def hashed_tiles(
+    items: DataFrame, group: Sequence[str], crowded: Stored, together: Sequence[str] = ("id",)
+) -> DataFrame:
+    """Give each row a random ``tile``, and all tiles of its group as ``partner_tiles``."""
     tiles = F.coalesce("tiles", F.lit(1))
-    own, other = F.col("_own"), F.col("_other")
-    rows = (
-        _ready_to_copy(items, group, crowded)
-        .withColumn("_own", F.pmod(F.xxhash64(*together), tiles))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(
-            *items.columns,
-            F.least(own, other).alias("tile_a"),
-            F.greatest(own, other).alias("tile_b"),
-            F.when(own == other, BOTH).when(own < other, LEFT).otherwise(RIGHT).alias("side"),
-        )
+    return _ready_to_copy(items, group, crowded).select(
+        *items.columns,
+        F.pmod(F.xxhash64(*together), tiles).alias("tile"),
+        F.sequence(F.lit(0), tiles - 1).alias("partner_tiles"),
+    )
+
+
+def meetings(rows: DataFrame, group: Sequence[str], tasks: int) -> Tiling:
+    """Send each row to the tasks in which its ``tile`` meets its ``partner_tiles``."""
+    own, other = F.col("tile"), F.col("partner_tiles")
+    sent = rows.withColumn("partner_tiles", F.explode(other)).withColumns(
+        {
+            "tile_a": F.least(own, other),
+            "tile_b": F.greatest(own, other),
+            "side": F.when(own == other, BOTH).when(own < other, LEFT).otherwise(RIGHT),
+        }
     )
-    return Tiling(rows, [*group, "tile_a", "tile_b"], crowded.metrics["tasks"])
+    return Tiling(sent.drop("partner_tiles"), [*group, "tile_a", "tile_b"], tasks)
 
 
 def probe_tiles(
