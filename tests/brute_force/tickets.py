@@ -313,6 +313,24 @@ class Tickets:
                     yield name, today, len(new - old), len(old - new), len(new), mean
             before = now
 
+    def resolution_times(self):
+        spans, ends = [], ("Resolved", "Closed", "Rejected")
+        for fetches in self.fetches_by_key.values():
+            seen = [t for t in fetches if t.status is not None]
+            while seen and seen[0].status in ends:
+                seen.pop(0)
+            if seen:
+                last = next((t for t in seen if t.status in ends), seen[-1])
+                days = (last.fetched_at.date() - seen[0].fetched_at.date()).days
+                spans.append((program(seen[0].program), days, last.status in ends))
+        for name, own in grouped(spans, lambda span: span[0]).items():
+            share = 1.0
+            for days in sorted({span[1] for span in own}):
+                at_risk = sum(span[1] >= days for span in own)
+                finished, censored = (own.count((name, days, ended)) for ended in (True, False))
+                share *= 1 - finished / at_risk
+                yield name, days, at_risk, finished, censored, share
+
     def upsert_issues(self):
         for key in {*self.current_issues, *self.fetches_by_key}:
             row = self.current_issues.get(key)
@@ -347,6 +365,10 @@ class Tickets:
         for file_id, (_, rows) in self.sheets.items():
             yield from ((file_id, number, *row) for number, row in enumerate(rows))
 
+    def merge_issue_csv(self):
+        for number, row in enumerate(sorted(self.read_issue_csv())):
+            yield number, *(value or "" for value in row[2:])
+
     def check_issue_csv(self):
         for file_id, (header, rows) in self.sheets.items():
             keys = [strip(row[0]) for row in rows if strip(row[1])]

@@ -101,7 +101,7 @@ def test_a_folder_of_files_includes_the_empty_ones(spark, tmp_path):
     (tmp_path / "b đ.txt").write_text("two\nlines")
     (tmp_path / "a.txt").touch()
     found = read_text_files(spark, tmp_path).select("file_id", "file_text")
-    assert sorted(rows_of(found)) == [(1, ""), (2, "two\nlines")]
+    assert sorted(rows_of(found)) == [(1, ""), (2, "two\nlines\n")]
     with pytest.raises(AnalysisException):
         read_text_files(spark, Path(tmp_path, "missing"))
 

@@ -15,11 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.bloom import BloomFilter
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.dates import found_day
-from ticketloom.functions.text import SPACE, drop_byte_order_mark, normal_code, normal_vin, strip
+from ticketloom.functions.text import SPACE, normal_code, normal_vin, strip
 from ticketloom.ordering import look_back, top_rows, with_totals
-from ticketloom.runtime import Limits, materialize, spread
+from ticketloom.runtime import Limits, lookup, materialize, spread
+from ticketloom.sources.text_files import PIECE_LENGTH, as_pieces
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,7 @@ log = logging.getLogger(__name__)
 HEADER = rf"(?isu)\AVIN{SPACE}*:(.+)"
 ENTRY = r"(?s)\A\p{Nd}+\.(.+)"
 
+_LINE_END = r"\r\n|\r|\n"
 _FILE = ("file_id", "team", "listed_on")
 _LINE = ("line_no", "kind", "vin", "frs")
 
@@ -55,15 +58,28 @@ class Allowlist:
         pairs: Each ``vin`` and ``frs`` with its number of ``files`` and ``last_listed_on``.
         vins: Each listed ``vin``.
         errors: The faults of the refused files.
+        sieve: A filter of the pairs, if they are too many to broadcast themselves.
     """
 
     pairs: DataFrame
     vins: DataFrame
     errors: DataFrame
     counts: dict[str, int]
+    sieve: BloomFilter | None = None
 
+    def mark(self, rows: DataFrame, vin: str, code: str, name: str) -> DataFrame:
+        """Add the column ``name``: whether the columns ``vin`` and ``code`` are listed together.
 
-def checked_lines(files: DataFrame) -> DataFrame:
+        Rows that the sieve rules out are not shuffled. The input is then read twice, unless only
+        the listed rows are asked for.
+        """
+        listed = self.pairs.selectExpr(f"vin AS {vin}", f"frs AS {code}", f"true AS {name}")
+        likely, absent = self.sieve.divide(rows, [vin, code]) if self.sieve else (rows, None)
+        marked = likely.join(listed, [vin, code], "left").fillna({name: False})
+        return marked.unionByName(absent.withColumn(name, F.lit(False))) if self.sieve else marked
+
+
+def checked_lines(files: DataFrame, piece_length: int = PIECE_LENGTH) -> DataFrame:
     """The non-blank lines of each file, classified and validated.
 
     Each file also gets a line 0 of kind ``file``, so that an empty one is not lost from sight.
@@ -73,10 +89,13 @@ def checked_lines(files: DataFrame) -> DataFrame:
         line's ``error`` if it has one, and whether its file is ``refused``.
     """
     require_columns(files, "the allowlist table", *_FILE, "file_text")
+    pieces = as_pieces(files, any_line_end=True, piece_length=piece_length)
     line_ends = r"octet_length(file_text) - octet_length(replace(replace(file_text, '\n'), '\r'))"
-    max_lines = files.selectExpr(f"coalesce(max({line_ends}), 0) + 2").first()[0]
+    extent = pieces.selectExpr("coalesce(max(piece), 0) + 1", f"coalesce(max({line_ends}), 0) + 2")
+    max_pieces, piece_lines = extent.first()
+    max_lines, pieces = max_pieces * piece_lines, _with_lines_before(pieces, max_pieces)
     of_vin = {"first_line": F.min("line_no"), "entries": F.expr("count_if(frs != '')")}
-    lines = with_totals(_classified(files, max_lines), ["file_id", "vin"], of_vin, max_lines)
+    lines = with_totals(_classified(pieces, max_lines), ["file_id", "vin"], of_vin, max_lines)
     error = """
         CASE WHEN kind = 'unrecognised' THEN 'unrecognised_line'
              WHEN kind = 'entry' AND vin IS NULL THEN 'entry_before_vin'
@@ -138,11 +157,13 @@ def load_allowlist(files: DataFrame) -> Allowlist:
     )
     pairs = listed.metrics["pairs"]
     log.info("the allowlist holds %d pairs for %d VINs", pairs, listed.rows - pairs)
+    keys = listed.frame.where("frs IS NOT NULL").select("vin", "frs")
     return Allowlist(
         pairs=listed.lookup().where("frs IS NOT NULL"),
         vins=listed.lookup().where("frs IS NULL").select("vin"),
         errors=checked.errors,
         counts=checked.counts | {"allowed_pairs": pairs, "allowed_vins": listed.rows - pairs},
+        sieve=None if listed.is_small else BloomFilter.of(keys, pairs),
     )
 
 
@@ -184,14 +205,23 @@ def as_sections(entries: DataFrame) -> DataFrame:
     return entries.groupBy("vin").agg(section.alias("line"))
 
 
-def _classified(files: DataFrame, max_lines: int) -> DataFrame:
-    texts = F.split(F.concat(F.lit("\n"), drop_byte_order_mark("file_text")), r"\r\n|\r|\n")
-    numbered = (*_FILE, F.posexplode(texts).alias("line_no", "line"))
-    if max_lines <= Limits.of(files.sparkSession).window_rows:
-        # Every later step is then a window per file, so one shuffle of the texts serves them all.
-        lines = spread(files, "file_id").select(*numbered)
-    else:
-        lines = spread(files.select(*numbered), "file_id", "line_no")
+def _with_lines_before(pieces: DataFrame, max_pieces: int) -> DataFrame:
+    """Add the number of lines in the earlier pieces of the file. Only the counts are shuffled."""
+    if max_pieces == 1:
+        return pieces.withColumn("lines_before", F.lit(0))
+    counts = pieces.select("file_id", "piece", F.regexp_count("file_text", F.lit(_LINE_END)))
+    counts, sums = counts.toDF("file_id", "piece", "lines"), {"lines_before": F.col("lines")}
+    before = look_back(counts, ["file_id"], ["piece"], sums=sums, max_rows=max_pieces)
+    return pieces.join(lookup(before), ["file_id", "piece"])
+
+
+def _classified(pieces: DataFrame, max_lines: int) -> DataFrame:
+    # If every later step is a window per file, one shuffle of the texts serves them all.
+    in_windows = max_lines <= Limits.of(pieces.sparkSession).window_rows
+    pieces = spread(pieces, "file_id") if in_windows else spread(pieces, "file_id", "piece")
+    texts = F.posexplode(F.split(F.concat(F.lit("\n"), "file_text"), _LINE_END))
+    lines = pieces.select(*_FILE, "lines_before", texts.alias("place", "line"))
+    lines = lines.selectExpr(*_FILE, "int(lines_before + place) AS line_no", "line")
 
     line, kind = F.col("line"), F.col("kind")
     kinds = (

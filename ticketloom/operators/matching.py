@@ -27,14 +27,9 @@ def tried_pairs(tickets: DataFrame, allowlist: Allowlist) -> DataFrame:
     """
     suffixed = normal_code(F.concat_ws(".", "frs", "tpv"))
     both = F.when(F.expr("frs != '' AND tpv != ''"), F.array_distinct(F.array("frs", suffixed)))
-    listed = allowlist.pairs.selectExpr("vin", "frs AS code", "true AS listed")
-    return (
-        tickets.withColumn("code", F.explode_outer(both.otherwise(F.array("frs"))))
-        .withColumn("vin", F.explode_outer("vins"))
-        .drop("vins")
-        .join(listed, ["vin", "code"], "left")
-        .withColumn("listed", F.coalesce("listed", F.lit(False)))
-    )
+    coded = tickets.withColumn("code", F.explode_outer(both.otherwise(F.array("frs"))))
+    pairs = coded.withColumn("vin", F.explode_outer("vins")).drop("vins")
+    return allowlist.mark(pairs, "vin", "code", "listed")
 
 
 def all_matches(tickets: DataFrame, allowlist: Allowlist) -> DataFrame:
@@ -64,8 +59,7 @@ def kept_issues(
 
 def with_strict_verdict(tickets: DataFrame, allowlist: Allowlist) -> DataFrame:
     """Add ``kept``: whether ``whole_vin`` and ``frs`` are listed together."""
-    listed = allowlist.pairs.selectExpr("vin AS whole_vin", "frs", "true AS kept")
-    return tickets.join(listed, ["whole_vin", "frs"], "left").fillna({"kept": False})
+    return allowlist.mark(tickets, "whole_vin", "frs", "kept")
 
 
 def count_retention(tickets: DataFrame, allowlist: Allowlist) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.ordering import number_rows
+from ticketloom.errors import AuditFailed
+from ticketloom.ordering import number_and_count, number_rows
 from ticketloom.plans.common import output_folder
-from ticketloom.runtime import concurrently
+from ticketloom.runtime import concurrently, materialize
 from ticketloom.schemas import ISSUE_HEADERS
 from ticketloom.sinks.text import write_csv
 from ticketloom.sources import issue_csv
 from ticketloom.sources.tables import read_table
+from ticketloom.sources.text_files import read_text_files
 
 
 def read_issue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,21 @@ def write_issue_csv(
         spark, export, lambda: number_rows(issues.select("source_row"), ["source_row"], "record_no")
     )
     return expected.join(written, "record_no", "full").select("source_row", "csv_record")
+
+
+def merge_issue_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Merge all sheets into ``merged_csv`` under one header, and show its records as read back.
+
+    Raises:
+        AuditFailed: If the written files do not hold as many records as the sheets.
+    """
+    records, order = materialize(read_issue_csv(spark, data_dir)), ["file_id", "source_row"]
+    folder = f"{output_folder(spark, output_dir)}/merged_csv"
+    path = write_csv(records.frame, folder, ISSUE_HEADERS, order, single_file)
+    written = issue_csv.read_sheets(read_text_files(spark, path))
+    merged = number_and_count(written, order, "record_no")
+    if merged.rows != records.rows:
+        raise AuditFailed(f"{path} holds {merged.rows} records and not {records.rows}")
+    return merged.frame.select("record_no", *ISSUE_HEADERS)

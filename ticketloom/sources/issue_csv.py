@@ -1,14 +1,16 @@
 """Issue sheets: CSV files of tickets, each with a header of its own.
 
-Spark's CSV reader gives all files of a folder one column order and no record numbers, so sheets
-are read as whole texts and split with Spark's string functions. No type is ever inferred.
+Spark's CSV reader gives all files of a folder one column order and no record numbers, and cannot
+split a file whose fields hold line breaks. So sheets are read as the pieces of ``text_files``, and
+taken apart with Spark's string functions. No type is ever inferred.
 
-A large text is first cut into pieces at line feeds, and the pieces are spread over many tasks. A
-line feed may lie inside quotes, so each piece reports how it would end from either start, inside
-quotes or not. That settles where records really begin, and the pieces are then read side by side.
+A piece may start inside quotes, so each reports how it would end from either start, inside quotes
+or not. That settles where records really begin. A piece then hands what ends an earlier record back
+to the piece in which that began, and all are read side by side.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,16 +19,18 @@ from ticketloom.functions.text import drop_byte_order_mark, is_blank, or_empty
 from ticketloom.ordering import look_back, number_rows
 from ticketloom.runtime import lookup, spill, spread
 from ticketloom.schemas import ISSUE_HEADERS
+from ticketloom.sources.text_files import PIECE_LENGTH, as_pieces
 
 NEEDED_TO_CLUSTER = ("issue_key", "program", "summary")
 
-# A file is cut at the first line feed after every so many characters.
-PIECE_LENGTH = 2**20
-
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
+_CLOSED_FIELD = rf'(?:"{_TO_CLOSING_QUOTE}|(?!"))[^,\n]*+'
 # Matches a text that starts outside quotes and ends outside them.
-_CLOSED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+(?:[,\n]|\z))*+\z'
+_CLOSED = rf"\A(?:{_CLOSED_FIELD}(?:[,\n]|\z))*+\z"
+# Matches a text that starts inside quotes, as far as the end of its first record.
+_REST_OF_RECORD = rf"\A{_TO_CLOSING_QUOTE}[^,\n]*+(?:,{_CLOSED_FIELD})*+\n"
 
 
 def csv_records(text: Column | str) -> Column:
@@ -54,13 +58,9 @@ def sheet_rows(
     In that row, as in all others, a column is null exactly if the file lacks it. The files are
     scanned once.
     """
-    text = or_empty(drop_byte_order_mark("file_text"))
-    cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{piece_length}}}+[^\n]*+\n?"), 0)
-    is_cut = (F.length("file_text") > piece_length).eqNullSafe(True)
-    listed = F.posexplode(F.when(is_cut, cut).otherwise(F.array(text))).alias("piece", "text")
-    pieces = spill(
-        files.select("file_id", is_cut.alias("is_cut"), listed), cut=F.count_if("is_cut")
-    )
+    cut = as_pieces(files, piece_length=piece_length)
+    cut = cut.selectExpr("file_id", "is_cut", "piece", "file_text AS text")
+    pieces = spill(cut, cut=F.count_if("is_cut"))
 
     whole = pieces.frame.where("NOT is_cut").select("file_id", _records("text").alias("records"))
     runs = whole.select("file_id", _places().alias("places"), F.lit(0).alias("first"), "records")
@@ -147,27 +147,38 @@ def _places() -> Column:
     return F.transform(F.array(csv_fields(F.get("records", 0))), places)[0].cast("array<int>")
 
 
+def _begun_earlier(pieces: DataFrame, count: int) -> DataFrame:
+    """The pieces that start inside quotes, and as ``run`` the piece where that record began.
+
+    Going through a piece either keeps the state, flips it, or ends in the same one from both. So a
+    state is that of the last such settling piece, flipped once for each flip since.
+    """
+    back = partial(look_back, group=["file_id"], order=["piece"], max_rows=count)
+    flips = F.expr("int(from_outside AND NOT from_inside)")
+    settles = F.expr("if(from_outside = from_inside, int(from_inside) - flips, NULL)")
+    states = back(back(pieces.drop("text"), sums={"flips": flips}), lasts={"settled": settles})
+    states = states.withColumn("inside", F.expr("(coalesce(settled, 0) + flips) % 2 = 1"))
+    states = back(states, lasts={"run": F.expr("if(inside AND rest = 0, NULL, piece)")})
+    return states.where("inside").select("file_id", "piece", "run")
+
+
 def _runs_of(pieces: DataFrame, count: int) -> DataFrame:
-    """Rejoin the pieces that a quoted field spans, and number each run's ``first`` record."""
-    ends_open = {
+    """Read the records that begin in each piece as one run, and number each run's ``first``."""
+    facts = {
         "from_outside": ~F.col("text").rlike(_CLOSED),
         "from_inside": ~F.concat(F.lit('"'), "text").rlike(_CLOSED),
+        "rest": F.length(F.regexp_extract("text", _REST_OF_RECORD, 0)),
     }
-    pieces = spill(spread(pieces, "file_id", "piece").withColumns(ends_open)).frame
-    # A run goes by its first piece, and takes in the next piece as long as it ends inside quotes.
-    walk = """aggregate(
-        sort_array(collect_list(struct(piece, from_outside, from_inside))),
-        array(0),
-        (runs, own) -> array_append(runs, if(
-            if(runs[own.piece] = own.piece, own.from_outside, own.from_inside),
-            runs[own.piece], own.piece + 1)))"""
-    walked = pieces.groupBy("file_id").agg(F.expr(walk).alias("runs"))
-    run_of = lookup(walked.select("file_id", F.posexplode("runs").alias("piece", "run")))
-    text = F.expr("array_join(sort_array(collect_list(struct(piece, text))).text, '')")
+    pieces = spill(spread(pieces, "file_id", "piece").withColumns(facts)).frame
+    pieces = pieces.join(lookup(_begun_earlier(pieces, count)), ["file_id", "piece"], "left")
+    handed_back = "struct(piece, if(rest = 0, text, left(text, rest)) AS text)"
+    ending = F.expr(f"array_join(sort_array(collect_list({handed_back})).text, '') AS ending")
+    endings = lookup(pieces.where("run IS NOT NULL").groupBy("file_id", "run").agg(ending))
     runs = spill(
-        spread(pieces.join(run_of, ["file_id", "piece"]), "file_id", "run")
-        .groupBy("file_id", "run")
-        .agg(_records(text).alias("records"))
+        pieces.where("run IS NULL OR rest > 0")
+        .selectExpr("file_id", "substr(text, if(run IS NULL, 0, rest) + 1) AS own", "piece AS run")
+        .join(endings, ["file_id", "run"], "left")
+        .select("file_id", "run", _records(F.concat_ws("", "own", "ending")).alias("records"))
         .withColumn("size", F.size("records"))
     ).frame
     sizes = runs.select("file_id", "run", "size", _places().alias("places"))

@@ -1,32 +1,98 @@
-"""Folders of text files as tables."""
+"""Text files as tables of *pieces*, so that no task ever holds a whole file.
 
+A piece is a stretch of whole lines. It has its file's ``file_id``, its number in the file from 0 as
+``piece``, its ``file_text``, and ``is_cut``, which is false if the file has no other piece. The
+byte-order mark is not part of it. Whatever takes a table of files also takes one of pieces.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.ordering import number_rows
+from ticketloom.functions.text import drop_byte_order_mark, or_empty
+from ticketloom.kernels.batches import joined, run_numbers, run_starts
+from ticketloom.ordering import number_rows, rank_within, with_totals
+from ticketloom.runtime import materialize, spill
+
+# A piece ends with the first line that takes it beyond about this length.
+PIECE_LENGTH = 2**20
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under a path or pattern, empty files included. Fails if there is no path.
+def read_text_files(
+    spark: SparkSession, path: str, any_line_end: bool = False, piece_length: int = PIECE_LENGTH
+) -> DataFrame:
+    """The pieces of the files under a path or pattern. Fails if there is no such path.
+
+    Spark cuts the files into ranges of bytes, and each task joins the lines that start in its own
+    range. Only the places of the pieces are shuffled, to number them. An empty file has one empty
+    piece, and every line ends in a line feed, even a file's last.
+
+    Args:
+        any_line_end: Whether CR and CRLF end a line too. They then become line feeds.
 
     Returns:
-        ``file_id`` (from 1, in name order), ``file_name``, ``modified_at`` and ``file_text``.
+        Pieces with ``file_name`` and ``modified_at``. File ids count from 1, in name order.
     """
-    texts = spark.read.text(str(path), wholetext=True).select(
+    lines = spark.read.text(str(path), lineSep=None if any_line_end else "\n").select(
         F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("file_text"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("file_text"),
     )
-    # An empty file gives no row, so the names come from Spark's listing, within the JVM.
-    listing = Column(spark._jvm.functions.lit(texts._jdf.inputFiles()))
+
+    def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["file_text"]).to_numpy()
+            stretch = (np.cumsum(sizes) - sizes) // piece_length
+            firsts = run_starts(stretch + run_numbers(batch, ["file_name", "start"]))
+            text = joined(batch["file_text"], [*firsts, batch.num_rows])
+            yield batch.drop_columns("file_text").take(firsts).append_column("file_text", text)
+
+    texts = lines.mapInArrow(join_lines, lines.schema.toNullable())
+    pieces = spill(texts.withColumn("file_text", F.col("file_text").cast("string")))
+    place = ["file_name", "start", "line"]
+    ranked = rank_within(pieces.frame.select(*place), place[:1], place[1:], "piece", pieces.rows)
+    ranked = with_totals(ranked, place[:1], {"is_cut": F.max(F.col("piece") > 1)}, pieces.rows)
+
+    # An empty file gives no line, so the names come from Spark's listing, within the JVM.
+    listing = Column(spark._jvm.functions.lit(lines._jdf.inputFiles()))
     names = spark.range(1, numPartitions=1).select(F.posexplode(F.sort_array(listing)))
     names = names.selectExpr("pos + 1L AS file_id", "col AS file_name")
-    return names.join(texts, "file_name", "left").fillna({"file_text": ""})
+    index = names.join(ranked.withColumn("piece", F.col("piece") - 1), "file_name", "left")
+    index = materialize(index.fillna({"piece": 0, "is_cut": False}))
+    empty = index.frame.where("start IS NULL").withColumn("file_text", F.lit(""))
+    return pieces.frame.join(index.lookup(), place).unionByName(empty, True).drop(*place[1:])
+
+
+def as_pieces(
+    files: DataFrame, any_line_end: bool = False, piece_length: int = PIECE_LENGTH
+) -> DataFrame:
+    """Cut each whole ``file_text`` of a table into pieces. A table of pieces stays as it is."""
+    if "piece" in files.columns:
+        return files
+    rest_of_line = r"[^\r\n]*+\r?\n?" if any_line_end else r"[^\n]*+\n?"
+    text = or_empty(drop_byte_order_mark("file_text"))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{piece_length}}}+{rest_of_line}"), 0)
+    is_cut = (F.length("file_text") > piece_length).eqNullSafe(True)
+    listed = F.posexplode(F.when(is_cut, cut).otherwise(F.array(text))).alias("piece", "file_text")
+    return files.select(*files.drop("file_text").columns, is_cut.alias("is_cut"), listed)
+
+
+def file_names(files: DataFrame) -> DataFrame:
+    """``file_id`` and ``file_name`` of each file in a table of files or of pieces."""
+    name = "file_name" if "file_name" in files.columns else "string(file_id)"
+    firsts = files.where("piece = 0") if "piece" in files.columns else files
+    return firsts.selectExpr("file_id", f"{name} AS file_name")
 
 
 def read_allowlist_files(spark: SparkSession, path: str) -> DataFrame:
-    """Allowlist files as a table. A file's team is its folder and its edition its last change."""
-    return read_text_files(spark, path).withColumns(
+    """Allowlist files as pieces. A file's team is its folder and its edition its last change."""
+    return read_text_files(spark, path, any_line_end=True).withColumns(
         {"team": F.element_at(F.split("file_name", "/"), -2), "listed_on": F.to_date("modified_at")}
     )
 
