@@ -21,7 +21,8 @@ from ticketloom.errors import AuditFailed
 from ticketloom.learning import duplicates, severity
 from ticketloom.learning.centres import Division, assign_themes, divide, table_matrix
 from ticketloom.learning.index import search_index
-from ticketloom.learning.text_encoder import WordEncoder, imitate_encoder
+from ticketloom.learning.subwords import parts_of
+from ticketloom.learning.text_encoder import SubwordEncoder, imitate_encoder
 from ticketloom.operators import embedding
 from ticketloom.operators.verdicts import judged_pairs
 from ticketloom.plans import analytics, cluster, embed, learn, search, streams, workflow
@@ -223,12 +224,15 @@ def test_search_by_text_finds_what_the_withheld_vectors_find(spark, sample, tmp_
     asked = [c for c in sample.usable_complaints if c.id in known]
     assert np.mean([scores([c], [issues[best[c.id]]])[0, 0] > 0.75 for c in asked]) >= 0.9
     true = {(hit[0], hit[2]) for hit in sample.complaint_search() if hit[0] in best}
-    assert len(true & {(hit[0], hit[2]) for hit in found}) >= 0.6 * len(true)
+    assert len(true & {(hit[0], hit[2]) for hit in found}) >= 0.63 * len(true)
 
-    encoder = WordEncoder.of(Table(spark, tmp_path / "word_vectors").read())
-    assert encoder.table.rows == len({"", *(w for r in sample.aligned for w in words(r.summary))})
+    encoder = SubwordEncoder.of(Table(spark, tmp_path / "word_vectors").read())
+    examples = {(row.summary or "", *row.embedding) for row in sample.aligned}
+    uses = Counter(part for own in parts_of([text for text, *_ in examples]) for part in own)
+    assert set(encoder.parts.to_pylist()) == {part for part in uses if uses[part] > 1}
     questions = spark.createDataFrame([(1, asked[0].summary), (2, "ประตู")], ["id", "summary"])
-    answers = search.run_text_search(questions, aligned_issues(spark, sample.folder), encoder)
+    issues = aligned_issues(spark, sample.folder, "summary")
+    answers = search.run_text_search(questions, issues, encoder)
     assert set(rows_of(answers.select("id", "understood"))) == {(1, True), (2, False)}
 
 
@@ -285,6 +289,13 @@ def test_five_pairs_with_one_verdict_still_fill_five_folds(spark, awkward):
     assert all(0.5 < row.probability < 1 for row in scored)
 
 
+def test_weights_that_have_not_settled_are_refused(spark, sample):
+    issues = aligned_issues(spark, sample.folder, *duplicates.ISSUE_COLUMNS)
+    pairs = judged_pairs(read_table(spark, sample.folder, "duplicate_reviews"), issues)
+    with pytest.raises(AuditFailed, match="not settled"):
+        duplicates.cross_validate(pairs, max_steps=1)
+
+
 def test_learn_severity(spark, tables, tmp_path):
     found = rows_of(learn.learn_severity(spark, tables.folder, tmp_path))
     levels = ("Low", "Medium", "High", "Critical")
@@ -355,7 +366,7 @@ def test_compress_vectors(spark, tables, tmp_path):
 @pytest.mark.parametrize(
     "name",
     [name for name in all_queries() if name.startswith(("approx", "learn", "compress", "refresh"))]
-    + ["stream_embed", "search_by_text", "pages_to_report"],
+    + ["stream_embed", "search_by_text", "duplicates_by_text", "encoder_recall", "pages_to_report"],
 )
 def test_empty_tables_give_no_rows(spark, empty, name):
     assert rows_of(all_queries()[name](spark, empty.folder)) == []

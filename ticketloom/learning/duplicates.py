@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.errors import AuditFailed
 from ticketloom.functions.dates import found_day
 from ticketloom.functions.text import known_vin, non_blank, words
 from ticketloom.ordering import number_rows
@@ -62,10 +63,13 @@ def probability(model: Model) -> Column:
     return F.expr(f"round(1 / (1 + exp(-({' + '.join(terms)}))), 6)")
 
 
-def cross_validate(pairs: DataFrame) -> tuple[DataFrame, Model]:
+def cross_validate(pairs: DataFrame, max_steps: int = 200) -> tuple[DataFrame, Model]:
     """Give each judged pair a ``fold`` and the ``probability`` from the other folds' model.
 
     Also returns the model of all pairs.
+
+    Raises:
+        AuditFailed: If the loss of a model still falls after ``max_steps``.
     """
     tallies = {}
     for left_out in _LEFT_OUT:
@@ -88,8 +92,10 @@ def cross_validate(pairs: DataFrame) -> tuple[DataFrame, Model]:
         count, confirmed = (examples.metrics[f"{n}{left_out}"] for n in ("pairs", "confirmed"))
         if confirmed in (0, count):
             return {INTERCEPT: math.log((confirmed + 1) / (count - confirmed + 1))}
-        learner = LogisticRegression(regParam=2 / count, maxIter=25, tol=1e-3)
+        learner = LogisticRegression(regParam=2 / count, maxIter=max_steps, tol=1e-3)
         fitted = learner.fit(training.where(F.col("fold") != left_out))
+        if fitted.summary.totalIterations >= max_steps:
+            raise AuditFailed(f"the weights have not settled after {max_steps} steps")
         return {INTERCEPT: fitted.intercept} | dict(zip(names, map(float, fitted.coefficients)))
 
     *held_out, final = concurrently(pairs.sparkSession, *(partial(fit, n) for n in _LEFT_OUT))

@@ -1,154 +1,243 @@
 """Learns to imitate an encoder that is no longer at hand, from the vectors that it left behind.
 
-Ridge regression finds a vector for every word, such that the words of a stored summary add up to
-its stored vector. The model is a table with a row per word, however many there are, and both
-fitting and encoding are joins with it. Translations and synonyms lie close wherever the stored
-vectors say so.
+A text's vector is the sum of those of its ``subwords``, which a ranking loss fits to the stored
+vectors. Translations, synonyms and misspellings then lie close wherever those vectors say so. In
+each round, every shard of the examples improves its own copy of the vectors that it uses, and Spark
+averages the copies (McDonald, Hall and Mann 2010).
 
-The imitation is good enough to rank stored tickets for a new text, but not to cluster it with them:
-on unseen summaries its cosine to the true vector is about 0.8, below the usual threshold.
+No sum of parts knows what is peculiar to one defect, so its cosine to the true vector stays near
+0.8. ``anchor`` adds that from the stored tickets which the encoder reads as saying the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.errors import InvalidInput
-from ticketloom.functions.text import words
+from ticketloom.encoders import Encode, Encoder
+from ticketloom.errors import AuditFailed, InvalidInput
+from ticketloom.functions.text import or_empty
 from ticketloom.functions.vectors import fingerprint, unit_vector
-from ticketloom.kernels.batches import codes_of, lists_of, matrix_of, run_starts
-from ticketloom.runtime import Stored, spill, stored_dimension
+from ticketloom.kernels.batches import lists_of, matrix_of, run_starts, unit_rows, whole_runs
+from ticketloom.kernels.ranking import descend
+from ticketloom.learning.subwords import ANY_TEXT, LETTERS, PLAIN, parts_of
+from ticketloom.operators.embedding import embed
+from ticketloom.runtime import lookup, materialize, spill, spread, stored_dimension
+from ticketloom.similarity.search import nearest
 from ticketloom.similarity.tiles import whole_groups
 
-_RIDGE = 0.3
-_STEPS = 7
+log = logging.getLogger(__name__)
+
+# Encoding costs little per text, so large batches pay.
+BATCH_SIZE = 2048
+
+_SHARD_ROWS = 2048
+# A word has many runs of letters, so each counts less. They learn while the word itself is hidden.
+_LETTERS_SCALE, _HIDDEN_WORDS = 0.3, 0.3
+# A ticket that the encoder reads as this similar to a text weighs as much as the text's own vector,
+# and its weight doubles with every step of this size beyond.
+_SAME_READING, _DOUBLING = 0.9, 1 / 60
+_ANCHORS = 8
 
 
 @dataclass(frozen=True)
-class WordEncoder:
-    """An encoder that is a table of ``word``, ``vector`` and the ``encoder`` name.
+class SubwordEncoder(Encoder):
+    """An encoder that has a row of ``vectors`` for each of its ``parts``."""
 
-    The empty word is part of every text. Its vector is all that a text of unknown words gets.
-    """
+    parts: pa.Array
+    vectors: np.ndarray
+
+    @classmethod
+    def make(cls, name: str, parts: pa.Array, vectors: np.ndarray) -> SubwordEncoder:
+        """The encoder that sums up those parts of a text which it knows."""
 
-    name: str
-    dimension: int
-    table: Stored
+        def load() -> Encode:
+            def encode(texts: Sequence[str]) -> np.ndarray:
+                known = _numbered(texts, parts)
+                return np.array([vectors[own.values.to_numpy()].sum(axis=0) for own in known])
+
+            return encode
+
+        return cls(name, vectors.shape[1], load, parts, vectors)
 
     @classmethod
-    def of(cls, table: DataFrame) -> WordEncoder:
-        """The encoder whose table was stored."""
-        stored = spill(table, name=F.max("encoder"), dimension=F.max(F.size("vector")))
-        if not stored.rows:
+    def of(cls, table: DataFrame) -> SubwordEncoder:
+        """The encoder whose ``table`` was stored."""
+        stored = table.toArrow()
+        if not stored.num_rows:
             raise InvalidInput("the table of word vectors is empty")
-        return cls(stored.metrics["name"], stored.metrics["dimension"], stored)
+        vectors = matrix_of(stored["vector"]).astype(np.float32)
+        return cls.make(stored["encoder"][0].as_py(), stored["part"].combine_chunks(), vectors)
 
-    def encode(self, summaries: DataFrame) -> DataFrame:
-        """Each distinct ``summary`` with its unit ``embedding``."""
-        texts = summaries.withColumn("text", fingerprint("summary"))
-        parts = _uses(texts).join(self.table.lookup().drop("encoder"), "word")
-        embedding = unit_vector("vector").cast("array<float>").alias("embedding")
-        return texts.join(_summed(parts, "text"), "text").select("summary", embedding)
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Each ``part`` with its ``vector`` and the name of the ``encoder``."""
+        rows = pa.table({"part": self.parts, "vector": lists_of(self.vectors)})
+        return spark.createDataFrame(rows).withColumn("encoder", F.lit(self.name))
 
     def understood(self, rows: DataFrame) -> DataFrame:
-        """The ``id`` of each row whose ``summary`` has a word that the encoder knows."""
-        uses = rows.select("id", F.explode(words("summary")).alias("word"))
-        return uses.join(self.table.lookup(), "word", "left_semi").select("id").distinct()
+        """Each ``id``, and whether the encoder knows a word of its ``summary``, accents aside."""
+        plain_words = self.parts.filter(pc.starts_with(self.parts, PLAIN))
+
+        @F.arrow_udf("boolean")
+        def knows(texts: pa.Array) -> pa.Array:
+            return pc.greater(_numbered(texts.to_pylist(), plain_words).value_lengths(), 0)
 
+        return rows.select("id", knows("summary").alias("understood"))
 
-def imitate_encoder(examples: DataFrame) -> WordEncoder:
+
+def imitate_encoder(
+    examples: DataFrame, max_bytes: int = 2**26, tolerance: float = 0.004, max_rounds: int = 30
+) -> SubwordEncoder:
     """Learn an encoder from all rows of ``summary`` and usable ``embedding``.
 
-    A few steps of conjugate gradients solve the regression, each in one pass over the uses of
-    words. The encoder's name ends in a digest of the examples, so two models never pass for one.
+    Its name ends in a digest of the examples, so two models never pass for one.
+
+    Args:
+        max_bytes: The most that the vectors may take, as every task gets them. The commonest parts
+            get one, and no part that only one example has.
+        tolerance: Training ends with the first round that lowers the mean loss by less.
+
+    Raises:
+        AuditFailed: If that takes more than ``max_rounds``.
     """
-    spark = examples.sparkSession
-    distinct = examples.select("summary", "embedding").withColumn(
-        "text", fingerprint("summary", "embedding")
+    distinct = examples.select(or_empty("summary").alias("summary"), "embedding")
+    distinct = distinct.withColumn("text", fingerprint("summary", "embedding"))
+    texts = spill(
+        spread(distinct, "text").dropDuplicates(["text"]),
+        digest=F.bit_xor(F.xxhash64("text")),
+        dimension=F.max(F.size("embedding")),
     )
-    texts = spill(distinct.dropDuplicates(["text"]), digest=F.bit_xor(F.xxhash64("text")))
-    dimension = stored_dimension(spark)
+    dimension = texts.metrics["dimension"] or stored_dimension(examples.sparkSession)
     name = f"LEARNED-WORDS-{dimension}-{(texts.metrics['digest'] or 0) % 2**32:08X}"
     if not texts.rows:
-        blank = spark.range(1).select(F.lit(""), F.array_repeat(F.lit(1.0), dimension), F.lit(name))
-        return WordEncoder.of(blank.toDF("word", "vector", "encoder"))
-
-    uses = spill(_uses(texts.frame)).frame
-    wanted = uses.join(texts.frame.select("text", unit_vector("embedding").alias("vector")), "text")
-    scales = uses.groupBy("word").agg(F.expr(f"sum(weight * weight) + {_RIDGE} AS scale"))
-    state = _summed(wanted, "word").join(scales, "word").selectExpr(
-        "word",
-        "scale",
-        "transform(vector, x -> 0D) AS vector",
-        "vector AS residual",
-        "transform(vector, x -> x / scale) AS direction",
+        return SubwordEncoder.make(name, pa.array([ANY_TEXT]), np.ones((1, dimension), np.float32))
+
+    parts = _vocabulary(texts.frame, max_bytes // (4 * dimension))
+    numbered = F.arrow_udf(lambda given: _numbered(given.to_pylist(), parts), "array<int>")
+    shard = F.pmod(F.xxhash64("text"), F.lit(-(-texts.rows // _SHARD_ROWS))).alias("shard")
+    coded = texts.frame.select(shard, "text", "embedding", numbered("summary").alias("parts"))
+    shards = materialize(_by_shard(coded, texts.rows).drop("text")).frame
+
+    is_letters = pc.starts_with(parts, LETTERS).to_numpy(zero_copy_only=False)
+    scale, hidden = np.where(is_letters, _LETTERS_SCALE, 1), np.where(is_letters, 0, _HIDDEN_WORDS)
+    hidden[0] = 0
+    state, before = np.zeros((len(parts), dimension + 1), np.float32), inf
+    for number in range(max_rounds):
+        loss = _train_round(shards, state, scale, hidden, number) / texts.rows
+        log.info("the loss after round %d is %.4f", number + 1, loss)
+        if before - loss < tolerance:
+            vectors = (state[:, :-1] * scale[:, None]).astype(np.float32)
+            return SubwordEncoder.make(name, parts, vectors)
+        before = loss
+    raise AuditFailed(f"the word vectors have not settled after {max_rounds} rounds")
+
+
+def anchor(
+    items: DataFrame, stored: DataFrame, group: Sequence[str], encoder: SubwordEncoder
+) -> DataFrame:
+    """Draw learned vectors towards the stored ones of the rows in their group that say the same.
+
+    A text about a known defect thus gets a vector that can be held against the usual threshold. A
+    text that reads like no stored row keeps its direction.
+
+    Args:
+        items: Stored items, whose ``features`` the encoder made.
+        stored: Items with their true ``features`` and their ``summary``.
+    """
+    read = embed(stored.select(*group, "id", "summary"), encoder, BATCH_SIZE)
+    read = materialize(read.selectExpr(*group, "id", "embedding AS features", "'' AS key")).frame
+    weight = F.pow(F.lit(2), (F.col("similarity") - _SAME_READING) / _DOUBLING)
+    alike = nearest(items, read, group, _ANCHORS).withColumn("weight", weight)
+    alike = materialize(alike.where("weight > 0.01")).frame
+    true = stored.select(F.col("id").alias("hit_id"), unit_vector("features").alias("vector"))
+    pulls = (
+        alike.join(lookup(true.join(alike, "hit_id", "left_semi")), "hit_id")
+        .groupBy("id")
+        .agg(F.expr("sort_array(collect_list(struct(hit_rank, weight, vector))) AS pulls"))
     )
-    state = spill(state).frame
-    for _ in range(_STEPS):
-        state = _step(state, uses)
-    return WordEncoder.of(state.select("word", "vector", F.lit(name).alias("encoder")))
+    pulled = """aggregate(pulls, cast(features AS array<double>),
+        (total, pull) -> zip_with(total, pull.vector, (x, y) -> x + pull.weight * y))"""
+    moved = items.join(pulls, "id", "left").withColumn("pulled", F.expr(pulled))
+    features = F.coalesce(unit_vector("pulled").cast("array<float>"), "features")
+    return moved.withColumn("features", features).select(*items.columns)
 
 
-def _uses(texts: DataFrame) -> DataFrame:
-    """The distinct words of each ``text``, weighted so that their squares add up to one."""
-    listed = texts.withColumn("words", F.array_union(words("summary"), F.array(F.lit(""))))
-    return listed.selectExpr("text", "1 / sqrt(size(words)) AS weight", "explode(words) AS word")
+def _numbered(texts: Sequence[str], parts: pa.Array) -> pa.ListArray:
+    """For each text, the places among ``parts`` of those of its own that are there."""
+    own = pa.array(parts_of(texts), pa.list_(pa.string()))
+    place = pc.index_in(own.values, parts)
+    found = np.append(0, np.cumsum(place.is_valid().to_numpy(zero_copy_only=False)))
+    return pa.ListArray.from_arrays(found[own.offsets].astype(np.int32), place.drop_null())
 
 
-def _summed(rows: DataFrame, key: str) -> DataFrame:
-    """The sum of ``weight`` times ``vector`` for each key, begun before the shuffle."""
+def _vocabulary(texts: DataFrame, most: int) -> pa.Array:
+    """``ANY_TEXT`` and then the commonest parts. Equally common ones are all in or all out."""
 
-    def add_up(table: pa.Table, *_) -> Iterator[dict]:
-        codes = codes_of(table[key])
-        order = np.argsort(codes, kind="stable")
-        firsts = run_starts(codes[order])
-        terms = matrix_of(table["vector"]) * table["weight"].to_numpy()[:, None]
-        sums = lists_of(np.add.reduceat(terms[order], firsts))
-        yield {key: table[key].take(order[firsts]), "weight": np.ones(len(sums)), "vector": sums}
-
-    def add_up_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(next(add_up(pa.table(batch)))).to_batches()
-
-    columns = "weight double, vector array<double>"
-    terms = rows.select(key, "weight", "vector")
-    partial = terms.mapInArrow(add_up_batches, f"{key} string, {columns}")
-    return whole_groups(partial, [key]).run(add_up, columns, [key], order=[]).drop("weight")
-
-
-def _step(state: DataFrame, uses: DataFrame) -> DataFrame:
-    """Move the vectors along their ``direction``, and choose the next one."""
-
-    def dot(a: str, b: str, divisor: str = "1") -> Column:
-        terms = f"zip_with({a}, {b}, (x, y) -> x * y)"
-        return F.expr(f"sum(aggregate({terms}, 0D, (total, term) -> total + term) / {divisor})")
-
-    directions = spill(state.selectExpr("word", "direction AS vector")).lookup()
-    per_text = _summed(uses.join(directions, "word"), "text")
-    effects = _summed(uses.join(per_text, "text"), "word").toDF("word", "effect")
-    with_ridge = F.expr(f"zip_with(effect, direction, (e, d) -> e + {_RIDGE}D * d)")
-    moved = spill(
-        state.join(effects, "word").withColumn("effect", with_ridge),
-        curvature=dot("direction", "effect"),
-        error=dot("residual", "residual", "scale"),
-        overlap=dot("residual", "effect", "scale"),
-        reach=dot("effect", "effect", "scale"),
-    )
-    sums = moved.metrics
-    if sums["curvature"] <= 0:
-        return state
-    length = sums["error"] / sums["curvature"]
-    kept = 1 - (2 * length * sums["overlap"] - length**2 * sums["reach"]) / sums["error"]
-    updates = {
-        "vector": f"zip_with(vector, direction, (v, d) -> v + {length:e} * d)",
-        "residual": f"zip_with(residual, effect, (r, e) -> r - {length:e} * e)",
-    }
-    following = F.expr(f"zip_with(residual, direction, (r, d) -> r / scale + {kept:e} * d)")
-    stepped = moved.frame.withColumns({name: F.expr(sql) for name, sql in updates.items()})
-    return stepped.withColumn("direction", following).drop("effect")
+            own = pa.array(parts_of(batch["summary"].to_pylist()), pa.list_(pa.string()))
+            yield pa.record_batch(own.values.value_counts().flatten(), ["part", "uses"])
+
+    counted = texts.select("summary").mapInArrow(count, "part string, uses long")
+    counted = counted.where(F.col("part") != ANY_TEXT).groupBy("part")
+    counted = materialize(counted.agg(F.sum("uses").alias("uses")).where("uses > 1"))
+    least = 0
+    if counted.rows >= most:
+        levels = counted.frame.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+        least = levels["uses"][int(np.searchsorted(np.cumsum(levels["count"]), most))].as_py() + 1
+    chosen = counted.frame.where(F.col("uses") >= least).select("part").toArrow()
+    return pa.concat_arrays([pa.array([ANY_TEXT]), *chosen.sort_by("part")["part"].chunks])
+
+
+def _by_shard(examples: DataFrame, rows: int) -> DataFrame:
+    """Deal the shards out in turn, each in an order that does not depend on the partitions."""
+    spark = examples.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(-(-rows // _SHARD_ROWS), max(usual, spark.sparkContext.defaultParallelism))
+    dealt = examples.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard", "text")
+
+
+def _train_round(
+    shards: DataFrame, state: np.ndarray, scale: np.ndarray, hidden: np.ndarray, number: int
+) -> float:
+    """Move each row of the state by the mean step of the shards that use it. Returns their loss.
+
+    A task adds up the steps of its shards, and shuffles one row per part and one for the loss.
+    """
+    shared = shards.sparkSession.sparkContext.broadcast((state, scale, hidden))
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, scales, chances = shared.value
+        steps = np.zeros((len(start) + 1, start.shape[1] + 1), np.float32)
+        for table in whole_runs(batches, ["shard"]):
+            firsts = run_starts(table["shard"].to_numpy())
+            for rows in map(table.slice, firsts, np.diff(firsts, append=table.num_rows)):
+                used, parts = np.unique(pc.list_flatten(rows["parts"]), return_inverse=True)
+                offsets = np.append(0, np.cumsum(pc.list_value_length(rows["parts"])))
+                true, own = unit_rows(matrix_of(rows["embedding"])).astype(np.float32), start[used]
+                random = np.random.default_rng([number, rows["shard"][0].as_py()])
+                steps[-1] += descend(own, scales[used], chances[used], parts, offsets, true, random)
+                steps[used] += np.pad(own - start[used], ((0, 0), (0, 1)), constant_values=1)
+        touched = np.flatnonzero(steps[:, -1])
+        yield pa.record_batch({"part": touched, "step": lists_of(steps[touched])})
+
+    def add_up(table: pa.Table, part: np.ndarray) -> Iterator[dict]:
+        sums = np.add.reduceat(matrix_of(table["step"]), run_starts(part)).astype(np.float32)
+        yield {"part": table["part"].take(run_starts(part)), "step": lists_of(sums)}
+
+    trained = shards.mapInArrow(train, "part bigint, step array<float>")
+    summed = whole_groups(trained, ["part"]).run(add_up, "step array<float>", ["part"], order=[])
+    total, found = np.zeros((len(state) + 1, state.shape[1] + 1), np.float32), summed.toArrow()
+    shared.destroy()
+    total[found["part"].to_numpy()] = matrix_of(found["step"])
+    state += total[:-1, :-1] / np.maximum(total[:-1, -1:], 1)
+    return float(total[-1, 0])

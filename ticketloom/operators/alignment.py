@@ -1,4 +1,8 @@
-"""Checks stored vectors against the issue table and attaches the sound ones to their issues."""
+"""Checks stored vectors against the issue table and attaches the sound ones to their issues.
+
+Tables in equal buckets of ``source_row`` are *co-located*. They are merged file by file as they are
+read, so no vector is shuffled or written again. Other tables are joined once, into a stored table.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import clean_program, is_blank, or_empty, strip
 from ticketloom.functions.vectors import is_finite, is_zero
-from ticketloom.runtime import lookup, spill, stored_dimension
+from ticketloom.runtime import Stored, lookup, moves_rows, spill, stored_dimension
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +38,7 @@ class Alignment:
 
     Attributes:
         issues: ``source_row``, the stripped ``issue_key``, the clean ``program``, ``embedding`` as
-            stored, and any further issue columns asked for. It is stored, so cheap to read again.
+            stored, and any further issue columns asked for. It is cheap to read again.
         faults: One row per vector and fault.
         counts: The number of ``aligned`` issues and of vectors with each fault that occurs.
     """
@@ -44,9 +48,23 @@ class Alignment:
     counts: dict[str, int]
 
 
+def are_co_located(issues: DataFrame, vectors: DataFrame) -> bool:
+    """Whether Spark can join the two tables on ``source_row`` without moving a row."""
+    keys = _stored(issues, vectors).select("source_row")
+    return not moves_rows(keys.join(issues.select("source_row").hint("merge"), "source_row"))
+
+
+def placeable_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors that alone point to their ``source_row``, and the rest, which can never align."""
+    marked = vectors.join(_repeats(vectors), "source_row", "left")
+    is_alone = F.expr("source_row IS NOT NULL AND repeated IS NULL")
+    alone, rest = (marked.where(kept).select(*vectors.columns) for kept in (is_alone, ~is_alone))
+    return alone, rest
+
+
 def find_faults(issues: DataFrame, vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     """``vector_row``, ``fault`` and ``source_row`` for each of ``FAULTS`` that a vector has."""
-    return _listed(_checked(issues, vectors, dimension))
+    return _listed(_checked(issues, vectors, dimension, are_co_located(issues, vectors)))
 
 
 def align(
@@ -63,21 +81,27 @@ def align(
             encoders, if there are vectors and all have a fault, or with ``stop_on_faults`` if any
             has.
     """
-    checked = spill(
-        _checked(issues, vectors, dimension).select(
-            "source_row",
-            strip("issue_key").alias("issue_key"),
-            clean_program("program").alias("program"),
-            "embedding",
-            *columns,
-            "vector_row",
-            "encoder",
-            "faults",
-        ),
-        aligned=F.expr("count_if(faults = '')"),
-        mixed=F.expr("min(encoder) != max(encoder)"),
-        **{fault: F.expr(f"count_if(contains(faults, '{fault}'))") for fault in FAULTS},
+    in_place = are_co_located(issues, vectors)
+    rows = _checked(issues, vectors, dimension, in_place).select(
+        "source_row",
+        strip("issue_key").alias("issue_key"),
+        clean_program("program").alias("program"),
+        "embedding",
+        *columns,
+        "vector_row",
+        "encoder",
+        "faults",
     )
+    metrics = {
+        "aligned": F.expr("count_if(faults = '')"),
+        "mixed": F.expr("min(encoder) != max(encoder)"),
+        **{fault: F.expr(f"count_if(contains(faults, '{fault}'))") for fault in FAULTS},
+    }
+    if in_place:
+        totals = rows.agg(*(value.alias(name) for name, value in metrics.items()))
+        checked = Stored(rows, totals.first().asDict())
+    else:
+        checked = spill(rows, **metrics)
     if checked.metrics["mixed"]:
         raise InvalidInput("the vectors come from several encoders and cannot be compared")
     found = {fault: checked.metrics[fault] for fault in FAULTS if checked.metrics[fault]}
@@ -146,11 +170,21 @@ def _stored(issues: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _checked(issues: DataFrame, vectors: DataFrame, dimension: int | None) -> DataFrame:
-    stored = _stored(issues, vectors)
-    repeats = stored.groupBy("source_row").agg(F.expr("count(*) > 1 AS repeated")).where("repeated")
-    joined = stored.join(_known(issues), "source_row", "left")
-    return _with_faults(joined.join(lookup(repeats), "source_row", "left"), dimension)
+def _repeats(vectors: DataFrame) -> DataFrame:
+    counted = vectors.groupBy("source_row").agg(F.expr("count(*) > 1 AS repeated"))
+    return lookup(counted.where("repeated"))
+
+
+def _checked(
+    issues: DataFrame, vectors: DataFrame, dimension: int | None, in_place: bool
+) -> DataFrame:
+    stored, known = _stored(issues, vectors), _known(issues)
+    if in_place:
+        repeated = F.expr("count(source_row) OVER (PARTITION BY source_row) > 1")
+        stored, known = stored.withColumn("repeated", repeated), known.hint("merge")
+        return _with_faults(stored.join(known, "source_row", "left"), dimension)
+    joined = stored.join(known, "source_row", "left")
+    return _with_faults(joined.join(_repeats(stored), "source_row", "left"), dimension)
 
 
 def _with_faults(rows: DataFrame, dimension: int | None) -> DataFrame:

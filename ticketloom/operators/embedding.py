@@ -11,7 +11,6 @@ from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import strip
 from ticketloom.functions.vectors import fingerprint
 from ticketloom.kernels.batches import unit_rows
-from ticketloom.learning.text_encoder import WordEncoder
 from ticketloom.operators.alignment import vector_states
 from ticketloom.runtime import spill, spread
 from ticketloom.sinks.editions import DELETED
@@ -25,9 +24,7 @@ def with_summary(rows: DataFrame) -> DataFrame:
     return rows.withColumn("summary", strip("summary")).where("summary != ''")
 
 
-def embed(
-    rows: DataFrame, encoder: Encoder | WordEncoder, batch_size: int = BATCH_SIZE
-) -> DataFrame:
+def embed(rows: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The rows ``with_summary``, plus the summary's unit ``embedding`` and the ``encoder`` name.
 
     Each distinct summary is encoded once. That saves model time, and gives equal summaries equal
@@ -36,11 +33,7 @@ def embed(
     if batch_size < 1:
         raise InvalidInput(f"the batch size must be positive, not {batch_size}")
     texts = with_summary(rows)
-    distinct = spread(texts.select("summary").distinct())
-    if isinstance(encoder, WordEncoder):
-        vectors = encoder.encode(distinct)
-    else:
-        vectors = _run_model(distinct, encoder, batch_size)
+    vectors = _run_model(spread(texts.select("summary").distinct()), encoder, batch_size)
     return texts.join(vectors.hint("merge"), "summary").select(
         *rows.columns, "embedding", F.lit(encoder.name).alias("encoder")
     )

@@ -12,7 +12,8 @@ from ticketloom.encoders import Encoder, hashed_words, sentence_model
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.functions.text import is_blank
 from ticketloom.functions.vectors import unit_vector
-from ticketloom.learning.text_encoder import WordEncoder, imitate_encoder
+from ticketloom.learning import text_encoder
+from ticketloom.learning.text_encoder import SubwordEncoder, imitate_encoder
 from ticketloom.operators import alignment
 from ticketloom.operators.embedding import BATCH_SIZE, embed, refresh, vector_changes
 from ticketloom.plans.common import (
@@ -22,12 +23,14 @@ from ticketloom.plans.common import (
     issues_and_vectors,
     output_folder,
 )
-from ticketloom.runtime import materialize, spill
+from ticketloom.runtime import concurrently, materialize, spill, stored_dimension
 from ticketloom.schemas import ISSUE_HEADERS
+from ticketloom.sinks.buckets import Buckets
 from ticketloom.sinks.editions import Table
 from ticketloom.sinks.text import write_csv
 from ticketloom.sources.issue_csv import sheet_rows
 from ticketloom.sources.tables import KEYS, read_table
+from ticketloom.sources.text_files import file_names
 
 log = logging.getLogger(__name__)
 
@@ -39,18 +42,28 @@ STORED_ENCODER = "SEM-64"
 
 STAND_IN = hashed_words()
 
+# About what an issue or the metadata of a vector takes.
+_ROW_BYTES = 256
+
+
+def row_buckets(spark: SparkSession, rows: int, dimension: int) -> Buckets:
+    """The buckets for a table of so many issues, and for that of their vectors."""
+    return Buckets.sized(spark, "source_row", rows * (_ROW_BYTES + 4 * dimension))
+
 
 def run_embed(
     issues: DataFrame,
     output_dir: str,
-    encoder: Encoder | WordEncoder,
+    encoder: Encoder,
     batch_size: int = BATCH_SIZE,
     single_file: bool = False,
+    buckets: Buckets | None = None,
 ) -> JobResult:
     """Write a unit vector per non-blank summary to ``issue_vectors``, listed in ``metadata_csv``.
 
     Args:
         issues: ``source_row`` and ``summary``, and optionally ``file_id`` and ``issue_key``.
+        buckets: Those of the issue table, so that the two can be aligned without a shuffle.
 
     Raises:
         InvalidInput: If there are issues and none has a summary. Earlier outputs then stay current.
@@ -66,6 +79,7 @@ def run_embed(
     vectors = table.replace(
         embed(issues.select(*columns), encoder, batch_size),
         check=check,
+        buckets=buckets,
         dimension=F.max(F.size("embedding")),
         keys=F.count("issue_key" if "issue_key" in columns else F.lit(None)),
     )
@@ -83,7 +97,7 @@ def run_embed(
 def run_embed_sheets(
     files: DataFrame,
     output_dir: str,
-    encoder: Encoder | WordEncoder,
+    encoder: Encoder,
     batch_size: int = BATCH_SIZE,
     single_file: bool = False,
     stop_on_faults: bool = False,
@@ -102,9 +116,7 @@ def run_embed_sheets(
     reason = reason.when(F.count_if(is_record & ~is_blank("summary")) == 0, "no_summary")
     for name in also_needed:
         reason = reason.when(F.count(name) == 0, f"no_{ISSUE_HEADERS[name].lower()}_column")
-    file_name = "file_name" if "file_name" in files.columns else "string(file_id)"
-    names = files.selectExpr("file_id", f"{file_name} AS file_name")
-    refusals = Table(files.sparkSession, f"{output_dir}/refused_sheets")
+    names, refusals = file_names(files), Table(files.sparkSession, f"{output_dir}/refused_sheets")
     refused = refusals.replace(
         names.join(rows.frame.groupBy("file_id").agg(reason.alias("reason")).dropna(), "file_id"),
         first=F.expr("min_by(file_name || ' has ' || replace(reason, '_', ' '), file_id)"),
@@ -146,13 +158,13 @@ def embed_learned_model(
     """``embed_summaries`` with an encoder learned from the stored vectors, to search among them."""
     folder = output_folder(spark, output_dir)
     encoder = learn_encoder(aligned_issues(spark, data_dir, "summary"), folder)
-    return run_embed_sheets(read_table(spark, data_dir, "issue_csv_files"), folder, encoder).rows
+    return embed_summaries(spark, data_dir, folder, encoder, text_encoder.BATCH_SIZE)
 
 
-def learn_encoder(issues: DataFrame, output_dir: str) -> WordEncoder:
+def learn_encoder(issues: DataFrame, output_dir: str) -> SubwordEncoder:
     """Learn an encoder from aligned issues, and store its table as ``word_vectors``."""
-    encoder = imitate_encoder(issues)
-    Table(issues.sparkSession, f"{output_dir}/word_vectors").replace(encoder.table.frame)
+    spark, encoder = issues.sparkSession, imitate_encoder(issues)
+    Table(spark, f"{output_dir}/word_vectors").replace(encoder.table(spark))
     return encoder
 
 
@@ -209,6 +221,40 @@ def align_vectors(
     return aligned.issues.withColumn("embedding", unit_vector("embedding"))
 
 
+def run_colocation(
+    issues: DataFrame, vectors: DataFrame, output_dir: str, dimension: int | None = None
+) -> JobResult:
+    """Write ``issue_rows`` and ``issue_vectors`` in equal buckets of ``source_row``.
+
+    Every job that takes the output as its data folder then aligns the two without a shuffle, also
+    after ``refresh_vectors``. Vectors whose source row is null or repeated could crowd one bucket
+    and belong to no issue. They go to ``unplaced_vectors``, and no other row is changed or lost.
+    """
+    spark = issues.sparkSession
+    buckets = row_buckets(spark, issues.count(), dimension or stored_dimension(spark))
+    placeable, unplaced = alignment.placeable_vectors(vectors)
+    names = ("issue_rows", "issue_vectors", "unplaced_vectors")
+    tables = [Table(spark, f"{output_dir}/{name}") for name in names]
+    written = concurrently(
+        spark,
+        lambda: tables[0].replace(issues, buckets=buckets),
+        lambda: tables[1].replace(placeable, buckets=buckets),
+        lambda: tables[2].replace(unplaced),
+    )
+    counts = {name: stored.rows for name, stored in zip(names, written)}
+    paths = {name: table.current().path for name, table in zip(names, tables)}
+    return finish("co-location", written[1].frame, counts | {"buckets": buckets.count}, **paths)
+
+
+def colocate_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int | None = None
+) -> DataFrame:
+    """Store issues and vectors in equal buckets, and show them aligned from there, unshuffled."""
+    folder = output_folder(spark, output_dir)
+    run_colocation(*issues_and_vectors(spark, data_dir), folder, dimension)
+    return align_vectors(spark, folder, dimension=dimension)
+
+
 def embedding_coverage(
     spark: SparkSession, data_dir: str, dimension: int | None = None
 ) -> DataFrame:

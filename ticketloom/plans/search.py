@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from ticketloom.encoders import Encoder
 from ticketloom.functions.text import clean_program
 from ticketloom.learning.index import build_index, search_index
-from ticketloom.learning.text_encoder import WordEncoder
+from ticketloom.learning.text_encoder import BATCH_SIZE, SubwordEncoder, anchor
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items, label_issues
-from ticketloom.operators.complaints import assign_to_defects, complaint_items, group_complaints
+from ticketloom.operators.complaints import (
+    alert_corpus,
+    assign_to_defects,
+    complaint_items,
+    duplicate_alerts,
+    group_complaints,
+)
 from ticketloom.operators.embedding import embed
 from ticketloom.plans.common import aligned_issues, output_folder
 from ticketloom.plans.embed import learn_encoder
 from ticketloom.runtime import lookup, materialize
 from ticketloom.similarity.blocking import RANDOM_CELLS
 from ticketloom.similarity.pairs import pairs_above, similarity_quantiles
-from ticketloom.similarity.search import nearest, nearest_others
+from ticketloom.similarity.search import compare_searches, nearest, nearest_others
 from ticketloom.sources.tables import read_table
 
 HITS = 5
@@ -74,37 +80,46 @@ def approx_complaint_search(
     return found.selectExpr("id AS complaint_id", *_HIT)
 
 
-def run_text_search(
-    questions: DataFrame, issues: DataFrame, encoder: Encoder | WordEncoder, hits: int = HITS
-) -> DataFrame:
-    """The aligned issues that are closest in meaning to each question.
+def embed_questions(questions: DataFrame, issues: DataFrame, encoder: Encoder) -> DataFrame:
+    """The questions that have a text and whose program has aligned issues, as stored items.
 
     Args:
-        questions: A unique ``id`` and the text as ``summary``. With a ``program`` column, each
-            question is put to its own program; without one, to all tickets.
+        questions: A unique ``id``, the text as ``summary``, and a ``program``.
+        issues: With their ``summary``, if the encoder is a learned one.
         encoder: Must place texts as the encoder of the issues' vectors does.
+    """
+    questions = questions.withColumn("program", clean_program("program"))
+    answerable = questions.join(lookup(issues.select("program").distinct()), "program", "left_semi")
+    if not isinstance(encoder, SubwordEncoder):
+        return materialize(as_items(embed(answerable, encoder), "id")).frame
+    asked = materialize(as_items(embed(answerable, encoder, BATCH_SIZE), "id")).frame
+    return materialize(anchor(asked, as_items(issues), PROGRAM, encoder)).frame
+
+
+def run_text_search(
+    questions: DataFrame, issues: DataFrame, encoder: Encoder, hits: int = HITS
+) -> DataFrame:
+    """The aligned issues that are closest in meaning to each question; see ``embed_questions``.
+
+    Without a ``program`` column, each question is put to all tickets.
 
     Returns:
         The hits of each question, and whether it was ``understood``. That is false if a learned
         encoder knows none of its words, in which case the hits are merely typical tickets.
     """
     if "program" not in questions.columns:
-        questions, issues = (rows.withColumn("program", F.lit("")) for rows in (questions, issues))
-    else:
-        questions = questions.withColumn("program", clean_program("program"))
-    answerable = questions.join(lookup(issues.select("program").distinct()), "program", "left_semi")
-    asked = materialize(as_items(embed(answerable, encoder), "id")).frame
+        questions, issues = (rows.withColumn("program", F.lit("*")) for rows in (questions, issues))
+    asked = embed_questions(questions, issues, encoder)
     found = nearest(asked, _corpus(issues), PROGRAM, hits).selectExpr("id", *_HIT)
-    if not isinstance(encoder, WordEncoder):
+    if not isinstance(encoder, SubwordEncoder):
         return found.withColumn("understood", F.lit(True))
-    understood = encoder.understood(asked).withColumn("understood", F.lit(True))
-    return found.join(understood, "id", "left").fillna({"understood": False})
+    return found.join(encoder.understood(asked), "id")
 
 
 def search_by_text(
     spark: SparkSession,
     data_dir: str,
-    encoder: Encoder | WordEncoder | None = None,
+    encoder: Encoder | None = None,
     hits: int = HITS,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -113,11 +128,40 @@ def search_by_text(
     Without the encoder of the stored vectors, one is learned from them and stored as
     ``word_vectors``. It then understands the languages in which the tickets are written.
     """
-    issues = aligned_issues(spark, data_dir, "summary")
-    encoder = encoder or learn_encoder(issues, output_folder(spark, output_dir))
-    complaints = read_table(spark, data_dir, "complaints")
-    questions = complaints.selectExpr("complaint_id AS id", "program", "summary").distinct()
-    return run_text_search(questions, issues, encoder, hits).withColumnRenamed("id", "complaint_id")
+    found = run_text_search(*_typed_complaints(spark, data_dir, encoder, output_dir), hits)
+    return found.withColumnRenamed("id", "complaint_id")
+
+
+def duplicates_by_text(
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder | None = None,
+    threshold: float = THRESHOLD,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The complaints whose typed text alone matches a known ticket, for when no vector came along.
+
+    The encoder is that of ``search_by_text``.
+    """
+    questions, issues, encoder = _typed_complaints(spark, data_dir, encoder, output_dir)
+    asked = embed_questions(questions, issues, encoder)
+    return duplicate_alerts(asked, alert_corpus(issues), threshold)
+
+
+def encoder_recall(
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder | None = None,
+    threshold: float = THRESHOLD,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """How much of what the complaints' own vectors find their texts find too, in each program.
+
+    The encoder is that of ``search_by_text``, which never sees a complaint while it learns.
+    """
+    questions, issues, encoder = _typed_complaints(spark, data_dir, encoder, output_dir)
+    asked, true = embed_questions(questions, issues, encoder), _complaints(spark, data_dir)
+    return compare_searches(asked, true, _corpus(issues), PROGRAM, HITS, threshold)
 
 
 def assign_complaints(
@@ -142,3 +186,13 @@ def _corpus(issues: DataFrame) -> DataFrame:
 
 def _complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(complaint_items(read_table(spark, data_dir, "complaints"))).frame
+
+
+def _typed_complaints(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None, output_dir: str | None
+) -> tuple[DataFrame, DataFrame, Encoder]:
+    """The complaints as questions, the aligned issues, and the given encoder or a learned one."""
+    issues = aligned_issues(spark, data_dir, "summary")
+    complaints = read_table(spark, data_dir, "complaints")
+    questions = complaints.selectExpr("complaint_id AS id", "program", "summary").distinct()
+    return questions, issues, encoder or learn_encoder(issues, output_folder(spark, output_dir))

@@ -17,7 +17,7 @@ from ticketloom.operators.clusters import THRESHOLD, label_issues, list_clusters
 from ticketloom.operators.embedding import BATCH_SIZE
 from ticketloom.plans.cluster import run_clustering
 from ticketloom.plans.common import JobResult, finish, ingest_inputs, output_folder
-from ticketloom.plans.embed import STAND_IN, run_embed, run_embed_sheets
+from ticketloom.plans.embed import STAND_IN, row_buckets, run_embed, run_embed_sheets
 from ticketloom.plans.ingest import run_ingest
 from ticketloom.runtime import concurrently, materialize, spill
 from ticketloom.schemas import FieldIds
@@ -61,11 +61,13 @@ def run_workflow(
 
     def ingest() -> dict[str, int]:
         result = run_ingest(pages, allowlist_files, output_dir, field_ids, single_file)
-        issues.replace(result.rows)
+        buckets = row_buckets(spark, result.counts["kept"], encoder.dimension)
+        issues.replace(result.rows, buckets=buckets)
         return result.counts
 
     def embed() -> dict[str, int]:
-        return run_embed(issues.read(), output_dir, encoder, batch_size, single_file).counts
+        options = batch_size, single_file, issues.buckets()
+        return run_embed(issues.read(), output_dir, encoder, *options).counts
 
     def cluster() -> dict[str, int]:
         aligned = align(issues.read(), vectors.read(), ["summary"], encoder.dimension)

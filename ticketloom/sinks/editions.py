@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ticketloom.errors import InvalidInput
 from ticketloom.runtime import Stored, laid_out, measured
+from ticketloom.sinks.buckets import Buckets
 
 FULL, APPENDED, CHANGED = "full", "appended", "changed"
 DELETED = "is_deleted"
@@ -119,7 +120,8 @@ def current_path(spark: SparkSession, path: str) -> str:
 class Table(Output):
     """A Parquet table that is replaced, appended to, or, if it has a key, changed by key.
 
-    With a ``layout`` column, rows of one value lie together, so a filter on it reads little else.
+    With a ``layout`` column, rows of one value lie together, so a filter on it reads little else. A
+    table that was replaced in ``Buckets`` keeps them through all later additions and changes.
     """
 
     def __init__(
@@ -134,19 +136,20 @@ class Table(Output):
         rows: DataFrame,
         tag: str = "",
         check: Callable[[dict], None] | None = None,
+        buckets: Buckets | None = None,
         **metrics: Column,
     ) -> Stored:
         """Make ``rows`` the whole table, and return them as read back.
 
         ``check`` sees the metrics of the written rows. If it raises, the table stays as it was.
         """
-        return self._write(rows, tag, FULL, metrics, check=check)
+        return self._write(rows, tag, FULL, metrics, buckets, check=check)
 
     def append(self, rows: DataFrame, tag: str = "", **metrics: Column) -> Stored:
         """Add ``rows`` to a table without a key, and return them as read back."""
         if self.key:
             raise InvalidInput(f"{self.folder} has a key; use upsert")
-        added = self._write(rows, tag, APPENDED, metrics)
+        added = self._write(rows, tag, APPENDED, metrics, self.buckets())
         self._compact(tag)
         return added
 
@@ -157,9 +160,18 @@ class Table(Output):
         """
         if not self.key:
             raise InvalidInput(f"{self.folder} has no key; use append")
-        self._write(rows, tag, CHANGED, {})
+        self._write(rows, tag, CHANGED, {}, self.buckets())
         self._compact(tag)
 
+    def buckets(self) -> Buckets | None:
+        """The buckets that the table is in, if any."""
+        current = self.current()
+        notes = self._files.globStatus(self._path(f"{current.path}/_BUCKETS-*")) if current else ()
+        for note in notes:
+            _, count, column = note.getPath().getName().split("-", 2)
+            return Buckets(column, int(count))
+        return None
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame.
 
@@ -177,9 +189,10 @@ class Table(Output):
         if self._schema is None:
             self._schema = self.spark.read.parquet(editions[0].path).drop(DELETED).schema
         schema = T.StructType([*self._schema, T.StructField(DELETED, T.BooleanType())])
+        buckets = self.buckets()
 
         def scan(*paths: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*paths)
+            rows = self._scan(schema, paths, buckets)
             return rows if where is None else rows.where(where)
 
         settled = [edition.path for edition in editions if edition.kind != CHANGED]
@@ -188,6 +201,12 @@ class Table(Output):
             return scan(*settled)
         if not self.key:
             raise InvalidInput(f"{self.folder} is changed by key; open it with that key")
+        if buckets:
+            # A union would forget the buckets, so all editions are read in one scan.
+            number = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]+$", 1).cast("long")
+            newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_age")))
+            rows = scan(*changed, *settled).withColumn("_age", number)
+            return rows.withColumn("_age", newest).where("_age = 1").drop("_age")
 
         aged = (scan(path).withColumn("_age", F.lit(age)) for age, path in enumerate(changed, 1))
         changes = reduce(DataFrame.union, aged)
@@ -198,6 +217,18 @@ class Table(Output):
             return rows
         return rows.unionByName(scan(*settled).join(changes, self.key, "left_anti"))
 
+    def _scan(
+        self, schema: T.StructType, paths: Sequence[str], buckets: Buckets | None
+    ) -> DataFrame:
+        if buckets is None:
+            return self.spark.read.schema(schema).parquet(*paths)
+        names = ",".join(path.rpartition("/")[2] for path in paths)
+        return buckets.read(self.spark, schema, f"{self._qualified(self.folder)}/{{{names}}}")
+
+    def _qualified(self, path: str) -> str:
+        """The path in full, as the catalog would look for a relative one in the warehouse."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def _compact(self, tag: str) -> None:
         """Fold the newest editions into one, and older ones only while they are not much larger.
 
@@ -211,10 +242,10 @@ class Table(Output):
         while count < len(editions) and sizes[count] <= 2 * sum(sizes[:count]):
             count += 1
         if count >= len(editions):
-            self.replace(self.read(), tag)
+            self.replace(self.read(), tag, buckets=self.buckets())
         else:
-            folded = editions[:count]
-            self._write(self._merged(folded), tag, folded[0].kind, {}, since=folded[-1].since)
+            kind, since = editions[0].kind, editions[count - 1].since
+            self._write(self._merged(editions[:count]), tag, kind, {}, self.buckets(), since)
 
     def _write(
         self,
@@ -222,16 +253,26 @@ class Table(Output):
         tag: str,
         kind: str,
         metrics: dict[str, Column],
+        buckets: Buckets | None,
         since: int | None = None,
         check: Callable[[dict], None] | None = None,
     ) -> Stored:
-        watched, seen = measured(laid_out(rows, self.layout) if self.layout else rows, **metrics)
+        if buckets:
+            rows = buckets.arrange(rows)
+        elif self.layout:
+            rows = laid_out(rows, self.layout)
+        watched, seen = measured(rows, **metrics)
 
         def write(path: str) -> None:
-            watched.write.parquet(path)
+            if buckets:
+                buckets.write(watched, self._qualified(path))
+                note = f"{path}/_BUCKETS-{buckets.count}-{buckets.column}"
+                self._files.create(self._path(note), False).close()
+            else:
+                watched.write.parquet(path)
             if check:
                 check(seen.get)
 
         path = self.publish(write, tag, kind, since)
         self._schema = T.StructType([field for field in rows.schema if field.name != DELETED])
-        return Stored(self.spark.read.schema(self._schema).parquet(path), seen.get)
+        return Stored(self._scan(self._schema, [path], buckets), seen.get)
