@@ -2,6 +2,10 @@
 
 import http.client
 import json
+from contextlib import nullcontext
+from datetime import timedelta
+from pathlib import Path
+from tempfile import mkdtemp
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +16,9 @@ from ticketloom.plans.download import latest_pulls, pull_changes, run_live_downl
 from ticketloom.sinks.editions import Table
 from ticketloom.sources.tracker import HttpTransport
 
+# Where 23 issues are asked for, in ranges of five and pages of three.
+OFFSETS = [0, 3, 5, 8, 10, 13, 15, 18, 20]
+
 
 def tracker(request):
     """Behaves as its query says: how many issues it holds, sends per page and claims to hold."""
@@ -26,10 +33,10 @@ def tracker(request):
     return 200, json.dumps({"total": search["total"]} | ({"issues": issues} if issues else {}))
 
 
-def download(spark, folder, *searches):
+def download(spark, folder, *searches, transport=tracker, **options):
     rows = [(number, "search", json.dumps(search)) for number, search in enumerate(searches)]
     frame = spark.createDataFrame(rows, "pull_id bigint, search_name string, query string")
-    return run_live_download(frame, tracker, folder, page_size=5, connections=3)
+    return run_live_download(frame, transport, folder, page_size=5, connections=3, **options)
 
 
 def test_every_issue_comes_once_however_the_server_pages(spark, tmp_path):
@@ -72,6 +79,42 @@ def test_a_bad_response_fails_the_run_and_lands_nothing(spark, tmp_path, status,
     assert not list(tmp_path.iterdir())
 
 
+@pytest.fixture
+def attempt(spark, tmp_path):
+    """Downloads 23 issues in short pages, resuming. Gives the offsets that were answered well."""
+
+    def run(fault=None, held=23, within=timedelta(hours=1)):
+        notes, serve = Path(mkdtemp(dir=tmp_path)), tracker
+
+        def transport(request):
+            if fault and request["startAt"] == 13:
+                return fault, "<html>"
+            (notes / str(request["startAt"])).touch(exist_ok=False)
+            return serve(request)
+
+        search, options = dict(held=held, cap=3, total=held), dict(resume_within=within)
+        with pytest.raises(DownloadFailed) if fault else nullcontext():
+            landed = download(spark, tmp_path / "out", search, transport=transport, **options).rows
+            found = sorted(rows_of(landed.select("issue_offset", "issue_key")))
+            assert found == [(number, f"T-{number}") for number in range(held)]
+        return sorted(int(note.name) for note in notes.iterdir())
+
+    return run
+
+
+@pytest.mark.parametrize("fault", [503, 200])
+def test_a_rerun_asks_only_for_the_missing_offsets(attempt, fault):
+    first, second = attempt(fault), attempt()
+    assert {0, 3, 10} <= set(first) and 13 in second
+    assert sorted(first + second) == OFFSETS
+
+
+def test_responses_of_old_other_or_finished_downloads_are_not_reused(attempt):
+    attempt(503)
+    assert attempt(503, within=timedelta(microseconds=1))[0] == 0
+    assert attempt(held=22) == attempt(held=22) == OFFSETS
+
+
 def test_http_transport_keeps_its_connection_and_reads_the_credential_late(monkeypatch):
     sent, answers = [], iter([200, 401, ConnectionResetError(), 200])
 

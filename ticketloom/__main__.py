@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,7 @@ _OPTIONS = {
     "credential-variable": {"help": "the executors' environment variable with the credential"},
     "credential-header": {"default": "Authorization", "help": "the header that carries it"},
     "connections": {"type": int, "default": 8, "help": "the most requests under way at once"},
+    "resume-hours": {"type": float, "default": 12, "help": "for how long a failed run can resume"},
     "pages": {"required": True, "help": "Parquet responses; of download's, the latest pulls"},
     "allowlists": {"required": True, "help": "an allowlist file, or a folder or pattern of them"},
     "field": {"action": "append", "default": [], "metavar": "NAME=ID", "help": "another field id"},
@@ -60,8 +62,8 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     rows = [(number, query, query) for number, query in enumerate(args.search, start=1)]
     searches = spark.createDataFrame(rows, "pull_id bigint, search_name string, query string")
     transport = HttpTransport(args.url, args.credential_variable, args.credential_header)
-    ids = _field_ids(args)
-    return run_live_download(searches, transport, args.output, ids, connections=args.connections)
+    options = {"connections": args.connections, "resume_within": timedelta(hours=args.resume_hours)}
+    return run_live_download(searches, transport, args.output, _field_ids(args), **options)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> JobResult:
@@ -140,7 +142,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    add(_download, "url search credential-variable credential-header connections field")
+    access = "url credential-variable credential-header connections"
+    add(_download, f"{access} search resume-hours field")
     add(_ingest, "pages allowlists strict field single-file")
     add(_embed, "sheets encoder dimension batch-size stop-on-faults single-file")
     add(_cluster, "sheets vectors threshold stop-on-faults single-file")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ticketloom.schemas import FieldIds
 from ticketloom.sinks.editions import Table
 from ticketloom.sources.pages import Download, page_headers, pull_outcomes, replay, unpack
 from ticketloom.sources.tables import read_table
-from ticketloom.sources.tracker import PAGE_SIZE, Transport, fetch_pages
+from ticketloom.sources.tracker import PAGE_SIZE, Progress, Transport, fetch_pages
 
 
 def run_download(pages: DataFrame, output_dir: str) -> JobResult:
@@ -29,24 +31,34 @@ def run_live_download(
     field_ids: FieldIds = FieldIds(),
     page_size: int = PAGE_SIZE,
     connections: int = 8,
+    resume_within: timedelta | None = None,
 ) -> JobResult:
     """Download saved searches and land their issues; see ``fetch_pages`` for the arguments.
 
     The responses are added to ``search_pages``, so that an ingest need not ask the tracker again
     and downloads can be compared. Their ``pull_id`` and ``page_id`` go on from those that are
-    there. Nothing is written unless every search is complete.
+    there. Nothing is landed unless every search is complete.
+
+    Args:
+        resume_within: If given, responses are kept in ``download_progress`` as they come, and a
+            rerun within this time after a failure asks only for the offsets that are missing.
     """
+    kept = Table(searches.sparkSession, f"{output_dir}/download_progress")
+    progress = Progress(kept, resume_within) if resume_within else None
     recorded, first_page = Table(searches.sparkSession, f"{output_dir}/search_pages"), 0
     if recorded.current():
         last_pull, last_page = recorded.read().agg(F.max("pull_id"), F.max("page_id")).first()
         lowest = searches.agg(F.min("pull_id")).first()[0] or 0
         shift, first_page = max((last_pull or 0) + 1 - lowest, 0), (last_page or 0) + 1
         searches = searches.withColumn("pull_id", F.col("pull_id") + shift)
-    pages = fetch_pages(searches, transport, field_ids, page_size, connections, first_page)
+    options = field_ids, page_size, connections, first_page, progress
+    pages = fetch_pages(searches, transport, *options)
     download = unpack(pages, _as_json)
     if failed := download.failed_pulls.first():
         raise DownloadFailed(f"a search could not be read to its end: {failed}")
     recorded.append(pages)
+    if progress:
+        progress.close()
     return _land(download, output_dir)
 
 

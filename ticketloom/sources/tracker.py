@@ -8,7 +8,7 @@ import os
 import urllib.parse
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import astuple, dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from ticketloom.errors import DownloadFailed, require_columns
 from ticketloom.ordering import number_rows
 from ticketloom.runtime import lookup, materialize
 from ticketloom.schemas import SCHEMAS, FieldIds
+from ticketloom.sinks.editions import Table
 
 PAGE_SIZE = 1000
 
@@ -31,7 +32,13 @@ Transport = Callable[[Mapping[str, object]], tuple[int, str]]
 # Each wave of requests reaches this many times as far as all the waves before it.
 _WAVE_GROWTH = 4
 
-_FETCHED = f"{SCHEMAS['search_pages']}, query string, resume_at bigint, total bigint, error string"
+# A response, with what it says about its range of offsets and about its search.
+_FETCHED = (
+    f"{SCHEMAS['search_pages']}, query string, resume_at bigint, total bigint, error string,"
+    " range_start bigint, next_offset bigint, is_sound boolean, ends_range boolean"
+)
+_SEARCH = ("pull_id", "search_name", "query")
+_RANGE = ("pull_id", "range_start")
 
 
 @dataclass
@@ -73,6 +80,30 @@ class HttpTransport:
         return response.status, response.read().decode(errors="replace")
 
 
+@dataclass(frozen=True)
+class Progress:
+    """The sound responses of an unfinished download, kept so that a rerun need not ask again.
+
+    They serve only the same searches with the same fields and page size. As the offsets of a live
+    search shift over time, they all lapse once the oldest of them is ``max_age`` old.
+    """
+
+    table: Table
+    max_age: timedelta
+
+    def resume(self, tag: str, none: DataFrame) -> DataFrame:
+        """The responses committed under this tag, or else ``none``, with which it starts anew."""
+        if self.table.has(tag):
+            committed = self.table.read()
+            if committed.where(F.col("fetched_at") <= F.now() - F.lit(self.max_age)).isEmpty():
+                return committed
+        return self.table.replace(none, tag).frame
+
+    def close(self) -> None:
+        """End the download, so that the next one of the same searches asks for everything."""
+        self.table.publish(lambda _: None, "closed")
+
+
 def fetch_pages(
     searches: DataFrame,
     transport: Transport,
@@ -80,6 +111,7 @@ def fetch_pages(
     page_size: int = PAGE_SIZE,
     connections: int = 8,
     first_page_id: int = 0,
+    progress: Progress | None = None,
 ) -> DataFrame:
     """Download searches and return the responses, stored, in the form of ``search_pages``.
 
@@ -91,6 +123,8 @@ def fetch_pages(
         searches: ``pull_id``, ``search_name`` and the ``query`` that is passed to the tracker.
         connections: The most requests that are under way at once.
         first_page_id: Where the numbers of the pages start. They rise by pull and offset.
+        progress: Where each wave commits its sound responses, also if others failed. A range then
+            starts from the last offset that it has committed.
 
     Raises:
         DownloadFailed: On an HTTP error, a redirect, a timeout or a lost connection.
@@ -108,28 +142,46 @@ def fetch_pages(
                 if page["error"]:
                     return
 
-    search = ["pull_id", "search_name", "query"]
-    error = "error || format_string(' at offset %d of %s', start_at, search_name)"
-    ranges, waves = searches.selectExpr(*search, "0L AS start_at", "true AS is_last"), []
+    committed = searches.sparkSession.createDataFrame([], schema).limit(0)
+    if progress:
+        digest = F.xxhash64(*_SEARCH, F.lit(fixed["fields"]), F.lit(page_size))
+        tag = str(searches.agg(F.hex(F.bit_xor(digest))).first()[0])
+        committed = progress.resume(tag, committed)
+
+    error = F.expr("min(error || format_string(' at offset %d of %s', start_at, search_name))")
+    ranges, waves = searches.selectExpr(*_SEARCH, "0L AS range_start", "true AS is_last"), []
     while True:
-        wave = materialize(
-            ranges.repartition(connections).mapInArrow(download, schema),
-            error=F.expr(f"min({error})"),
-            unfinished=F.count("resume_at"),
-        )
-        if wave.metrics["error"]:
-            raise DownloadFailed(wave.metrics["error"])
-        waves.append(wave.frame.drop("query", "resume_at", "total", "error"))
-        if not wave.metrics["unfinished"]:
-            return _with_page_ids(reduce(DataFrame.union, waves), first_page_id)
+        held = committed.join(ranges, list(_RANGE), "left_semi")
+        asked = _missing(ranges, held).repartition(connections)
+        fetched = materialize(asked.mapInArrow(download, schema), error=error)
+        if progress and fetched.rows:
+            progress.table.append(fetched.frame.where("is_sound"), tag)
+        if fetched.metrics["error"]:
+            raise DownloadFailed(fetched.metrics["error"])
+        waves.append(fetched.frame.unionByName(held))
+        unfinished = materialize(waves[-1].where("resume_at IS NOT NULL").drop("body"))
+        if not unfinished.rows:
+            columns = T.StructType.fromDDL(SCHEMAS["search_pages"]).names
+            return _with_page_ids(reduce(DataFrame.union, waves).select(*columns), first_page_id)
+        last = F.least("total", _WAVE_GROWTH * F.col("resume_at")) - 1
+        starts = f"explode(sequence(resume_at, last, {page_size})) AS range_start"
         ranges = (
-            wave.frame.where("resume_at IS NOT NULL")
-            .withColumn("last", F.least("total", _WAVE_GROWTH * F.col("resume_at")) - 1)
-            .withColumn("start_at", F.expr(f"explode(sequence(resume_at, last, {page_size}))"))
-            .selectExpr(*search, "start_at", f"start_at + {page_size} > last AS is_last")
+            unfinished.frame.withColumn("last", last)
+            .selectExpr(*_SEARCH, "last", starts)
+            .selectExpr(*_SEARCH, "range_start", f"range_start + {page_size} > last AS is_last")
         )
 
 
+def _missing(ranges: DataFrame, held: DataFrame) -> DataFrame:
+    """The ranges that the held responses do not fill, each with the offset to ``start_at``."""
+    reached = held.groupBy(*_RANGE).agg(F.max("next_offset"), F.bool_or("ends_range"))
+    return (
+        ranges.join(reached.toDF(*_RANGE, "reached", "is_full"), list(_RANGE), "left")
+        .where("is_full IS NOT TRUE")
+        .select(*ranges.columns, F.coalesce("reached", "range_start").alias("start_at"))
+    )
+
+
 def _with_page_ids(pages: DataFrame, first: int) -> DataFrame:
     place = ["pull_id", "start_at"]
     ids = lookup(number_rows(pages.select(*place), place, "page_id", first))
@@ -138,7 +190,7 @@ def _with_page_ids(pages: DataFrame, first: int) -> DataFrame:
 
 def _pages_of(wanted: dict, send: Transport, page_size: int) -> Iterator[dict]:
     """The responses that fill one range. A wave's last one says where to go on, if anywhere."""
-    offset, stop, finished = wanted["start_at"], wanted["start_at"] + page_size, False
+    offset, stop, finished = wanted["start_at"], wanted["range_start"] + page_size, False
     while offset < stop and not finished:
         asked = {"jql": wanted["query"], "startAt": offset, "maxResults": stop - offset}
         try:
@@ -147,21 +199,23 @@ def _pages_of(wanted: dict, send: Transport, page_size: int) -> Iterator[dict]:
         except (OSError, http.client.HTTPException) as failure:
             status, body, error = None, "", repr(failure)
         page = {"start_at": offset, "http_status": status, "body": body, "error": error}
-        received, page["total"] = _extent(body)
+        extent = None if error else _extent(body)
+        received, page["total"] = extent or (0, None)
         offset += received
         finished = not received or (page["total"] is not None and offset >= page["total"])
         if wanted["is_last"] and offset >= stop and not finished:
             page["resume_at"] = offset
-        yield wanted | page | {"fetched_at": datetime.now(timezone.utc)}
+        page |= {"is_sound": extent is not None, "ends_range": finished or offset >= stop}
+        yield wanted | page | {"next_offset": offset, "fetched_at": datetime.now(timezone.utc)}
 
 
-def _extent(body: str) -> tuple[int, int | None]:
-    """The number of issues in a response, and its total if that is an integer."""
+def _extent(body: str) -> tuple[int, int | None] | None:
+    """The number of issues in a JSON object, and its total if that is an integer."""
     try:
         page = json.loads(body)
     except ValueError:
         page = None
     if not isinstance(page, dict):
-        return 0, None
+        return None
     issues, total = page.get("issues"), page.get("total")
     return len(issues) if isinstance(issues, list) else 0, total if type(total) is int else None
