@@ -11,8 +11,7 @@ from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items
 from ticketloom.ordering import first_row
 from ticketloom.runtime import lookup, materialize
 from ticketloom.similarity.components import connected_components
-from ticketloom.similarity.linkage import AUDIT_TOLERANCE
-from ticketloom.similarity.linkage_passes import merge_across_tasks
+from ticketloom.similarity.linkage import AUDIT_TOLERANCE, continue_linkage
 from ticketloom.similarity.pairs import check_threshold, weakest_pairs
 from ticketloom.similarity.tiles import collapse_copies, with_fingerprint
 
@@ -133,7 +132,7 @@ def cluster_under_verdicts(
         )
     ).frame
     distinct = materialize(collapse_copies(rows, ["kind"])).frame
-    labels = merge_across_tasks(distinct.drop("kind"), threshold, with_tree=False)[0]
+    labels = continue_linkage(distinct.drop("kind"), threshold)
     by_kind = lookup(labels.join(distinct.select("id", "kind"), "id").drop("id"))
     labelled = rows.select("id", "kind").join(by_kind, "kind")
     return materialize(labelled.selectExpr("id AS source_row", "cluster_id")).frame

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import AuditFailed
-from ticketloom.kernels.batches import Reach, without_copies
+from ticketloom.kernels.batches import Reach, run_numbers, run_starts, without_copies
 from ticketloom.kernels.forest import agglomerate, roots_of
 from ticketloom.kernels.scans import weakest_partners
-from ticketloom.kernels.spaces import space_of
+from ticketloom.kernels.spaces import Clusters, space_in, space_of
 from ticketloom.ordering import rank_within
 from ticketloom.runtime import Limits, Stored, lookup, materialize
 from ticketloom.similarity.blocking import Blocking
@@ -82,6 +82,30 @@ def complete_linkage(
     return stored
 
 
+def continue_linkage(items: DataFrame, threshold: float) -> DataFrame:
+    """Go on merging from given clusters. The items are those of ``merge_across_tasks``.
+
+    Returns:
+        The ``id`` and the final ``cluster_id`` of every item.
+    """
+    max_links = Limits.of(items.sparkSession).task_links
+
+    def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
+        start = run_numbers(table, ["cluster_id"])
+        space, heads = Clusters(space_in(table), start), run_starts(start)
+        forest, _ = agglomerate(space, task[heads], np.bincount(start), threshold, max_links, False)
+        names = table["cluster_id"].take(heads[roots_of(forest.parent)])
+        yield {"id": table["id"], "cluster_id": names.take(start)}
+
+    def in_tasks(few: DataFrame) -> DataFrame:
+        tiling = whole_groups(few, ["part"])
+        return tiling.run(kernel, "id bigint, cluster_id bigint", order=["cluster_id"])
+
+    return by_group_size(
+        items, ["part"], in_tasks, lambda many: merge_across_tasks(many, threshold, False)[0]
+    )
+
+
 def linkage_merges(items: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
     """Every merge that ``complete_linkage`` makes.
 
