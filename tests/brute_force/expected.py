@@ -96,6 +96,8 @@ class Expected(Tickets):
             norm = math.hypot(*row.embedding)
             yield row.id, row.key, row.program, [x / norm for x in row.embedding]
 
+    colocate_vectors = align_vectors
+
     @cached_property
     def states(self):
         sound = {row.id for row in self.aligned}
@@ -205,6 +207,16 @@ class Expected(Tickets):
                 score, best = others[0]
                 yield row.id, row.program, len(near), best.id, best.program, score
 
+    def misfiled_issues(self):
+        for row, similarity in zip(self.aligned, scores(self.aligned)):
+            near = [(similarity[n], self.aligned[n]) for n in np.flatnonzero(similarity > 0.85)]
+            near = sorted((-s, other.id, other) for s, other in near if other is not row)
+            programs = [other.program for *_, other in near]
+            if near and row.program not in programs:
+                score, _, hit = near[0]
+                found = hit.program, hit.id, hit.key, -score, programs.count(hit.program)
+                yield row.id, row.key, row.program, *found
+
     def similar_pairs(self):
         for name, rows in self.by_program.items():
             matrix = scores(rows)
@@ -307,6 +319,24 @@ class Expected(Tickets):
             span = min(times, default=None), max(times, default=None)
             yield cluster, rows[0].program, rows[0].summary, len(rows), len(vehicles(rows)), *span
 
+    def escaped_defects(self):
+        label = {complaint: cluster for complaint, _, cluster, _ in self.assign_complaints()}
+        filed = grouped(self.usable_complaints, lambda complaint: label[complaint.id])
+        found = {"complaint": clusters_of(filed.pop(None, []), 0.85), "ticket": filed}
+        order = sorted(
+            (-len(vehicles(rows)), -len(rows), origin, defect, rows)
+            for origin, defects in found.items()
+            for defect, rows in defects.items()
+        )
+        for name, entries in grouped(order, lambda entry: entry[-1][0].program).items():
+            for rank, (cars, count, origin, defect, rows) in enumerate(entries, start=1):
+                issues = self.defects[defect] if origin == "ticket" else []
+                first = min((row.reported_at for row in rows if row.reported_at), default=None)
+                known = min((row.day for row in issues if row.day), default=None)
+                lead = (first.date() - known).days if first and known else None
+                keys = len({row.key for row in issues})
+                yield origin, defect, name, rank, keys, -count, -cars, first, lead
+
     def stream_clusters(self):
         found = clusters_of(self.usable_complaints, 0.85)
         return [(r.id, r.program, c, len(rows)) for c, rows in found.items() for r in rows]

@@ -166,6 +166,15 @@ def test_stored_labels_serve_the_defect_queries(spark, awkward, tmp_path):
         assert_same_rows(rows_of(found), getattr(awkward, name)())
 
 
+def test_escaped_defects_account_for_every_complaint(spark, awkward, tmp_path):
+    ranked = analytics.escaped_defects(spark, awkward.folder, output_dir=tmp_path).collect()
+    unusable = rows_of(Table(spark, tmp_path / "unusable_complaints").read().select("complaint_id"))
+    assert_same_rows(unusable, [r[:1] for r in awkward.assign_complaints() if "unusable" in r])
+    assert sum(row.complaints for row in ranked) + len(unusable) == len(awkward.complaints)
+    faults = Table(spark, tmp_path / "vector_faults").read()
+    assert_same_rows(rows_of(faults), awkward.vector_faults())
+
+
 def test_cooccurrence_is_the_same_in_small_tiles(spark, awkward):
     labels = label_issues(aligned_issues(spark, awkward.folder, "vin")).frame
     assert_same_rows(rows_of(cooccurrence(labels, tile_size=2)), awkward.defect_cooccurrence())

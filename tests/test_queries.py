@@ -17,6 +17,7 @@ LIMITS = {
     "usual": {},
     "low": {"task_rows": 60, "task_links": 50, "window_rows": 6, "broadcast_bytes": 0},
     "lowest": {"task_rows": 14},
+    "screened": {"task_values": 64 * 12},
 }
 
 # Between them, these take every branch that depends on the size of a group or a lookup table.
@@ -25,11 +26,12 @@ SIZE_AWARE = """
     cluster_embeddings cluster_frs_lift cluster_report complaint_search defect_cooccurrence
     download_issues ingest_multi merge_tree nearest_issues pull_changes pull_status reject_reasons
     related_groups similar_pairs status_history stream_duplicate_alerts triage_queue
-    update_clusters write_issue_csv apply_reviews
+    update_clusters write_issue_csv apply_reviews escaped_defects resolution_times
 """.split()
 SIZE_AWARE_IN_SMALL_GROUPS = """
     cluster_audit confirmed_groups cross_program_matches stream_clusters vehicle_repeats
 """.split()
+SCREENED = "cluster_issues misfiled_issues related_groups similar_pairs".split()
 
 
 class Case(NamedTuple):
@@ -39,6 +41,7 @@ class Case(NamedTuple):
 
 
 CASES = [
+    *(Case(name, "awkward", "screened") for name in SCREENED),
     *(Case(name, "awkward", "lowest") for name in SIZE_AWARE_IN_SMALL_GROUPS),
     *(Case(name, "awkward", "low") for name in SIZE_AWARE),
     *(Case(name, tables) for name in EXACT for tables in ("awkward", "sample", "empty")),

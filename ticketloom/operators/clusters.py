@@ -178,6 +178,33 @@ def match_across_programs(
     )
 
 
+def find_misfiled(issues: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The aligned issues that have a duplicate in another program and none in their own.
+
+    Returns:
+        Each with its most similar issue, and the number of its ``matches`` in that one's program.
+    """
+    items = as_items(issues).selectExpr("id", "features", "program AS label", "issue_key AS key")
+    best = "struct(-similarity, hit_id, label, hit_key, similarity, matches)"
+    return (
+        matches_across_labels(items, threshold, own_too=True)
+        .join(issues.selectExpr("source_row AS id", "issue_key", "program"), "id")
+        .groupBy("id", "issue_key", "program")
+        .agg(F.expr(f"min({best}) AS best"), F.expr("bool_or(label = program) AS is_at_home"))
+        .where("NOT is_at_home")
+        .selectExpr(
+            "id AS source_row",
+            "issue_key",
+            "program",
+            "best.label AS hit_program",
+            "best.hit_id AS hit_row",
+            "best.hit_key",
+            "best.similarity",
+            "best.matches",
+        )
+    )
+
+
 def label_changes(stored: DataFrame, issues: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The upserts and deletions that bring stored labels up to date with the aligned issues.
 

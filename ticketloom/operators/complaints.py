@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.functions.dates import found_day, utc_day
 from ticketloom.functions.text import clean_program, known_vin
 from ticketloom.functions.vectors import is_usable
 from ticketloom.operators.clusters import PROGRAM, THRESHOLD, as_items
-from ticketloom.ordering import first_row
+from ticketloom.ordering import first_row, rank_within
 from ticketloom.runtime import laid_out, materialize, spill, stored_dimension
 from ticketloom.similarity.linkage import complete_linkage
 from ticketloom.similarity.search import matches_by_label
@@ -44,17 +45,7 @@ def assign_to_defects(
     complaints: DataFrame, labels: DataFrame, issues: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
     """File each complaint under the defect to all of whose tickets it is most similar, if any."""
-    members = labels.selectExpr("source_row", "cluster_id AS label").join(issues, "source_row")
-    near = matches_by_label(
-        materialize(complaint_items(complaints)).frame,
-        materialize(as_items(members)).frame,
-        PROGRAM,
-        threshold,
-    )
-    # A defect fits only if as many of its members match as it has.
-    whole = labels.where("source_row = cluster_id").select("cluster_id", "size")
-    fitting = near.join(whole.toDF("label", "matches"), ["label", "matches"])
-    best = first_row(fitting, ["id"], [F.desc("lowest"), "label"])
+    best = _best_fits(materialize(complaint_items(complaints)).frame, labels, issues, threshold)
     best = best.selectExpr("id AS complaint_id", "label", "lowest AS fit")
     outcome = "CASE WHEN NOT usable THEN 'unusable' WHEN fit IS NULL THEN 'new' ELSE 'assigned' END"
     return (
@@ -65,6 +56,53 @@ def assign_to_defects(
     )
 
 
+def rank_escaped(
+    complaints: DataFrame, labels: DataFrame, issues: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Rank each program's defects by the vehicles and then by the complaints that they reached.
+
+    A usable complaint counts once: for the known defect that ``assign_to_defects`` gives it, whose
+    ``origin`` is ``ticket``, or else for its cluster among the complaints that fit none. The labels
+    need ``found_datetime``.
+
+    Returns:
+        Each defect with a complaint, its counts, and ``lead_days``: by how many days testing found
+        it before the first customer did, or null if either day is unknown.
+    """
+    items = materialize(complaint_items(complaints, "vin", "reported_at"))
+    fits = _best_fits(items.frame, labels, issues, threshold).select("id", "label")
+    filed = materialize(items.frame.join(fits, "id", "left")).frame
+    unknown = complete_linkage(filed.where("label IS NULL"), PROGRAM, threshold).frame
+    shown, defect = ("program", "vin", "reported_at"), ["origin", "defect_id"]
+    reports = unknown.selectExpr("'complaint' AS origin", "cluster_id AS defect_id", *shown).union(
+        filed.where("label IS NOT NULL").selectExpr("'ticket'", "label", *shown)
+    )
+    known = labels.groupBy(F.lit("ticket"), "cluster_id").agg(
+        F.count_distinct("issue_key"), F.min(found_day("found_datetime"))
+    )
+    defects = (
+        reports.groupBy(*defect, "program")
+        .agg(
+            F.count("*").alias("complaints"),
+            F.count_distinct(known_vin("vin")).alias("vehicles"),
+            F.min("reported_at").alias("first_reported_at"),
+        )
+        .join(known.toDF(*defect, "tickets", "first_day"), defect, "left")
+        .fillna({"tickets": 0})
+        .withColumn("lead_days", F.datediff(utc_day("first_reported_at"), "first_day"))
+    )
+    order = [F.desc("vehicles"), F.desc("complaints"), *defect]
+    counts = ("tickets", "complaints", "vehicles", "first_reported_at", "lead_days")
+    ranked = rank_within(defects, PROGRAM, order, "defect_rank", items.rows)
+    return ranked.select(*defect, "program", "defect_rank", *counts)
+
+
+def unusable_complaints(complaints: DataFrame) -> DataFrame:
+    """Each complaint without a usable vector, once and without that vector."""
+    unusable = complaints.where(~_has_usable_vector(complaints))
+    return unusable.drop("embedding").dropDuplicates(["complaint_id"])
+
+
 def alert_corpus(issues: DataFrame) -> DataFrame:
     """Aligned issues, prepared for ``duplicate_alerts`` and stored by program."""
     known = as_items(issues).selectExpr(
@@ -82,5 +120,17 @@ def duplicate_alerts(
     return found.selectExpr("id AS complaint_id", "program", *hit)
 
 
+def _best_fits(
+    items: DataFrame, labels: DataFrame, issues: DataFrame, threshold: float
+) -> DataFrame:
+    """For each item that fits a defect, the best one as ``label`` and the fit as ``lowest``."""
+    members = labels.selectExpr("source_row", "cluster_id AS label").join(issues, "source_row")
+    near = matches_by_label(items, materialize(as_items(members)).frame, PROGRAM, threshold)
+    # A defect fits only if as many of its members match as it has.
+    whole = labels.where("source_row = cluster_id").select("cluster_id", "size")
+    fitting = near.join(whole.toDF("label", "matches"), ["label", "matches"])
+    return first_row(fitting, ["id"], [F.desc("lowest"), "label"])
+
+
 def _has_usable_vector(complaints: DataFrame) -> Column:
     return is_usable("embedding", stored_dimension(complaints.sparkSession))

@@ -133,6 +133,60 @@ def backlog_by_day(tickets: DataFrame) -> DataFrame:
     )
 
 
+def open_spans(tickets: DataFrame) -> DataFrame:
+    """For how many UTC days each ticket stayed open after it was first seen so.
+
+    Returns:
+        The ``issue_key``, its clean ``program`` at that first fetch, ``open_days``, and whether it
+        has ``ended``. If not, the days run up to its last fetch. A later reopening does not count.
+    """
+    seen = materialize(
+        with_known_key(tickets)
+        .where("status IS NOT NULL")
+        .select("issue_key", "program", F.struct("fetched_at", "record_id"), is_open())
+        .toDF("issue_key", "program", "fetch", "is_open")
+    ).frame
+    # Aggregates and a join, unlike a window, leave a ticket with countless fetches spread out.
+    starts = (
+        seen.where("is_open")
+        .groupBy("issue_key")
+        .agg(F.min("fetch").alias("start"), clean_program(F.min_by("program", "fetch")))
+        .toDF("issue_key", "start", "program")
+    )
+    end = F.expr("min(fetch.fetched_at) FILTER (WHERE NOT is_open AND fetch > start)")
+    first, last = F.min("start.fetched_at"), F.coalesce(end, F.max("fetch.fetched_at"))
+    days = F.datediff(utc_day(last), utc_day(first))
+    return (
+        seen.drop("program")
+        .join(lookup(starts), "issue_key")
+        .groupBy("issue_key", "program")
+        .agg(days.alias("open_days"), end.isNotNull().alias("ended"))
+    )
+
+
+def survival_by_program(spans: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of each program's ``open_spans`` that is still open.
+
+    Returns:
+        For each ``open_days`` that occurs, the tickets ``at_risk`` for at least so long, those that
+        ``finished`` and were ``censored`` after exactly so long, and the ``open_share`` after it.
+    """
+    # A program has one row per day here, so these windows are small whatever the skew.
+    rising = "OVER (PARTITION BY program ORDER BY open_days)"
+    falling = "OVER (PARTITION BY program ORDER BY open_days DESC)"
+    # A factor of 0, which has no logarithm, leaves no ticket at risk and so comes last.
+    share = f"if(finished = at_risk, 0D, exp(sum(ln(1 - finished / at_risk)) {rising}))"
+    return (
+        spans.groupBy("program", "open_days")
+        .agg(
+            F.expr(f"sum(count(*)) {falling} AS at_risk"),
+            F.expr("count_if(ended) AS finished"),
+            F.expr("count_if(NOT ended) AS censored"),
+        )
+        .withColumn("open_share", F.expr(share))
+    )
+
+
 def keyed_issues(issues: DataFrame) -> DataFrame:
     """An exported issue table as a table with one row per key and no nulls."""
     return latest_per_key(issues).select(*(or_empty(name).alias(name) for name in ISSUE_HEADERS))

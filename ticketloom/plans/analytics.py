@@ -7,11 +7,22 @@ result of ``cluster_labels`` as ``labels``.
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators import defects, trends, verdicts
+from ticketloom.operators.alignment import align
 from ticketloom.operators.clusters import THRESHOLD, label_issues
+from ticketloom.operators.complaints import rank_escaped, unusable_complaints
 from ticketloom.operators.vehicles import repeated_defects
-from ticketloom.plans.common import aligned_issues, fetched_tickets
-from ticketloom.runtime import Stored, materialize
+from ticketloom.plans.common import (
+    JobResult,
+    aligned_issues,
+    fetched_tickets,
+    finish,
+    issues_and_vectors,
+    output_folder,
+)
+from ticketloom.runtime import Stored, concurrently, materialize
 from ticketloom.schemas import FieldIds
+from ticketloom.similarity.pairs import check_threshold
+from ticketloom.sinks.editions import Table
 from ticketloom.sources.tables import read_table
 
 Labels = DataFrame | None
@@ -73,6 +84,39 @@ def defect_cooccurrence(
     return defects.cooccurrence(members.frame)
 
 
+def run_escapes(
+    issues: DataFrame,
+    vectors: DataFrame,
+    complaints: DataFrame,
+    output_dir: str,
+    threshold: float = THRESHOLD,
+) -> JobResult:
+    """Rank the defects behind the complaints, and list what had to be set aside for that.
+
+    Those lists are ``vector_faults`` and ``unusable_complaints`` in the output folder.
+    """
+    check_threshold(threshold)
+    spark, aligned = issues.sparkSession, align(issues, vectors, ["found_datetime"])
+    set_aside = Table(spark, f"{output_dir}/unusable_complaints")
+    labels, unusable, _ = concurrently(
+        spark,
+        lambda: label_issues(aligned.issues, threshold),
+        lambda: set_aside.replace(unusable_complaints(complaints)),
+        lambda: Table(spark, f"{output_dir}/vector_faults").replace(aligned.faults),
+    )
+    ranked = rank_escaped(complaints, labels.frame, aligned.issues, threshold)
+    counts = aligned.counts | {"unusable_complaints": unusable.rows}
+    return finish("escaped defects", ranked, counts, set_aside=set_aside.current().path)
+
+
+def escaped_defects(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, output_dir: str | None = None
+) -> DataFrame:
+    """The defects that reached customers, ranked, and how early testing knew of them, if at all."""
+    inputs = *issues_and_vectors(spark, data_dir), read_table(spark, data_dir, "complaints")
+    return run_escapes(*inputs, output_folder(spark, output_dir), threshold).rows
+
+
 def vehicle_repeats(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Tickets that repeat an earlier defect on the same vehicle, and whether its FRS changed."""
     issues = aligned_issues(spark, data_dir, "vin", "found_datetime", "frs")

@@ -137,6 +137,11 @@ def cross_program_matches(
     return clusters.match_across_programs(label_issues(issues, threshold).frame, issues, threshold)
 
 
+def misfiled_issues(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Tickets whose only duplicates are in other programs, as a blank or wrong program causes."""
+    return clusters.find_misfiled(aligned_issues(spark, data_dir), threshold)
+
+
 def threshold_sweep(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (80, 85, 90, 95)
 ) -> DataFrame:

@@ -86,6 +86,14 @@ def open_backlog(spark: SparkSession, data_dir: str, field_ids: FieldIds = Field
     return history.backlog_by_day(fetched_tickets(spark, data_dir, field_ids, "status", "program"))
 
 
+def resolution_times(
+    spark: SparkSession, data_dir: str, field_ids: FieldIds = FieldIds()
+) -> DataFrame:
+    """How long each program's tickets stay open, counting also those whose end was not seen."""
+    tickets = fetched_tickets(spark, data_dir, field_ids, "status", "program")
+    return history.survival_by_program(history.open_spans(tickets))
+
+
 def run_upsert(
     target: Table, records: DataFrame, allowlist: Allowlist, field_ids: FieldIds = FieldIds()
 ) -> JobResult:
