@@ -8,6 +8,9 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+from xxhash import xxh64_intdigest
+
 
 def written_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -175,3 +178,51 @@ def hard_negatives(rows, step):
             for rank, bad in enumerate(hard[:10], 1):
                 triples.append((anchor, good, rank, bad, score[good], score[bad]))
     return triples
+
+
+def feistel(key, tweak, digits, radices):
+    """Ten rounds, which add a keyed hash of the odd digits to the even ones and the reverse."""
+
+    def digest(*parts):
+        return hashlib.sha256(":".join(map(str, parts)).encode()).hexdigest()
+
+    digits, context = list(digits), digest(digest(key), tweak, radices)
+    for turn in range(10):
+        noise = xxh64_intdigest(digest(context, turn, digits[1 - turn % 2 :: 2]).encode(), 42)
+        for place in range(turn % 2, len(digits), 2):
+            shift = (xxh64_intdigest(place.to_bytes(4, "little"), noise) ^ 2**63) - 2**63
+            digits[place] = (digits[place] + shift) % radices[place]
+    return digits
+
+
+def contamination(texts, items, length=13):
+    """n_words, n_hit and the sorted matching items of each text."""
+    owners = {}
+    for item, words in ((item, folded_words(text)) for item, text in items):
+        for window in windows(words, min(length, len(words))) if words else []:
+            owners.setdefault(window, set()).add(str(item))
+    result, sizes = {}, set(map(len, owners))
+    for doc, text in texts.items():
+        words, hit, found = folded_words(text), set(), set()
+        for start, window in (pair for n in sizes for pair in enumerate(windows(words, n))):
+            if window in owners:
+                hit, found = hit | covered([start], len(window)), found | owners[window]
+        result[doc] = len(words), len(hit), sorted(found)
+    return result
+
+
+def recurrent_logit(weights, inputs):
+    """The logit of one window, a word and a direction at a time."""
+
+    def states(direction, words):
+        state = np.zeros(weights["recurrent"].shape[2])
+        for word in words:
+            given = weights["input"][direction] @ word + weights["gate_bias"][direction, :, 0]
+            own, recalled = np.split(given, 3), np.split(weights["recurrent"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-own[gate] - recalled[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(own[2] + reset * recalled[2])
+            yield state
+
+    both = np.hstack((list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]))
+    attention = [np.exp(weights["query"][0] @ np.tanh(weights["attention"] @ s)) for s in both]
+    return weights["output"][0] @ np.average(both, 0, attention) + weights["output_bias"][0]

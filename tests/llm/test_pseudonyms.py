@@ -3,10 +3,12 @@
 import ipaddress
 import random
 import re
+from contextlib import suppress
 from datetime import date, timedelta
 
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.support import by_id, documents, stored_texts
 from ticketloom.errors import InvalidInput
 from ticketloom.llm import queries
@@ -97,6 +99,52 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark):
         assert text == layouts(date.fromisoformat(text[:10])) != layouts(day)
 
 
+def test_all_dates_with_slashes_are_permuted_onto_each_other(spark):
+    days = [date(1900, 1, 1) + timedelta(offset) for offset in range(73_049)]
+    dates = sorted({format(day, layout) for day in days for layout in ("%m/%d/%Y", "%d/%m/%Y")})
+    texts = [" ".join(dates[start::24]) for start in range(24)]
+    pseudonyms = replaced(spark, texts)
+    assert sorted(" ".join(pseudonyms).split()) == dates
+    assert replaced(spark, pseudonyms, restore=True) == texts
+
+
+def test_a_value_has_one_pseudonym_whatever_stands_around_it(spark):
+    iban, card = "BE68 5390 0754 7034", "4111 1111 1111 1111"
+    cases = [
+        ("{} 2021, {} BANK, {} {}", iban, iban, iban, card),
+        ("AB12 {}, BE12 {}, 2022 {}, 1999 {} {}", *[card] * 5),
+        ("{}-{}, {}-{}", "10.0.0.1", "10.0.0.9", "5/3/2021", "18/11/2021"),
+        ("{}x12, {} 12", "212-555-0100", "+44 20 7946 0958"),
+        ("{} AND <{}>", "SC18 SSCB 1101 0000 0000 0000 1497 USD", "josé.garcia@example.com"),
+    ]
+    values = sorted({value for case in cases for value in case[1:]})
+    alone = dict(zip(values, replaced(spark, values)))
+    assert all(new != old and len(new) == len(old) for old, new in alone.items())
+    assert not re.search("jos|garcia", alone["josé.garcia@example.com"])
+    hidden = pseudonymise(documents(spark, [str.format(*case) for case in cases]), "key")
+    assert by_id(hidden, "text", "n_pseudonyms") == {
+        doc: (text.format(*map(alone.get, own)), len(own)) for doc, (text, *own) in enumerate(cases)
+    }
+
+
+def test_pseudonyms_equal_those_of_a_plain_feistel_network(spark):
+    def moved(day):
+        lowest = [1900, *(1 if n < 10 else 10 if n < 13 else 13 for n in (day.month, day.day))]
+        digits = [n - low for n, low in zip((day.year, day.month, day.day), lowest)]
+        radices = [{1900: 200, 1: 9, 10: 3, 13: 19}[low] for low in lowest]
+        while True:
+            digits = brute_force.feistel("key", "date", digits, radices)
+            with suppress(ValueError):
+                return date(*(digit + low for digit, low in zip(digits, lowest)))
+
+    rng, layout = random.Random(2), "{}{}{}-{}{}{}-{}{}{}{}"
+    days = [date(1900, 1, 1) + timedelta(offset) for offset in range(0, 73_049, 199)]
+    phones = [rng.choices(range(10), k=10) for _ in range(50)]
+    permuted = [brute_force.feistel("key", "phone", digits, [10] * 10) for digits in phones]
+    found = replaced(spark, [*map(str, days), *(layout.format(*digits) for digits in phones)])
+    assert found == [str(moved(day)) for day in days] + [layout.format(*d) for d in permuted]
+
+
 def test_what_is_no_valid_identifier_stays(spark):
     texts = [
         "4111111111111112 2021-02-29 256.1.1.1 1.2.3.4.5 000-12-3456 DE00370400440532013000",

@@ -24,23 +24,43 @@ _ROUNDS = 10
 # The SQL that permutes ``digits`` below ``radices``, differently for each ``tweak``.
 Permute = Callable[..., str]
 
+# The alphabets whose characters are permuted, each within its own, by their first and last: ASCII,
+# accented Latin, Vietnamese, Greek and Cyrillic.
+_ALPHABETS = "09 AZ az ÀÖ ØÞ ßö øÿ Āſ ƀɏ Ḁẟ Ạỹ ΑΡ ΣΫ άώ ЀЯ аџ".split()
+_LETTERS = "".join(f"{first}-{last}" for first, last in _ALPHABETS)
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_MONTHS = "January February March April May June July August September October November December"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
-_MONTH = (
-    "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_MONTH = f"(?:{_MONTHS.replace(' ', '|')})"
+_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
 )
-# In the order in which they are tried. A date with slashes is read month first if it can be.
-_DATE_LAYOUTS = {
-    "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
-    "yyyy/MM/dd": rf"{_YEAR}/\d\d/\d\d",
-    "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
-    "MM/dd/yyyy": rf"\d\d/\d\d/{_YEAR}",
-    "dd/MM/yyyy": rf"\d\d/\d\d/{_YEAR}",
-    "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, {_YEAR}",
-    "d MMMM yyyy": rf"[1-9]\d? {_MONTH} {_YEAR}",
-}
-# The 73,049 days from 1900 to 2099, as two digits.
-_FIRST_DAY, _DAY_RADICES = "date'1900-01-01'", (17, 4297)
+# Over 96 in 100 steps of the walk to a real date end on one, so this many never all miss.
+_WALK_STEPS = 32
 
 
 def pseudonymise(docs: DataFrame, key: str, *, restore: bool = False) -> DataFrame:
@@ -48,15 +68,16 @@ def pseudonymise(docs: DataFrame, key: str, *, restore: bool = False) -> DataFra
 
     These are payment cards that pass the Luhn check, IBANs that pass theirs, US social security
     numbers, phone numbers, IPv4 addresses, real dates from 1900 to 2099, and the part of an e-mail
-    address before the ``@``. A card keeps its first digit, and IBANs and phones keep their country.
-    What fails its check stays, like all other text. A null text stays null and counts 0. Rows with
-    a null or repeated id each get a result, no rows give no rows, and a result column replaces one
-    of its name.
+    address before the ``@``. A card keeps its first digit, IBANs and phones keep their country, and
+    a date keeps the widths of its numbers and whether its day could be a month. What fails its
+    check stays, like all other text. A null text stays null and counts 0. Rows with a null or
+    repeated id each get a result, no rows give no rows, and a result column replaces one of its
+    name.
 
     Args:
         key: The secret. A hash of it is part of the query plan, so guard the event logs as the key.
-        restore: Turn pseudonyms back into the values. A day-first date with slashes is restored
-            only if its pseudonym cannot be read month first.
+        restore: Turn pseudonyms back into the values. That can fail for a card right after another
+            group of four digits, if that group happens to form a valid card with the pseudonym.
 
     Returns:
         The documents with the new ``text`` and ``n_pseudonyms``, the number of replacements.
@@ -71,16 +92,17 @@ def pseudonymised(key: str, *, restore: bool = False) -> Column:
         raise InvalidInput("pseudonyms need a key")
     permute = partial(_feistel, hashlib.sha256(key.encode()).hexdigest(), restore)
     cases = (f"WHEN value RLIKE r'^(?:{shape})$' THEN {form(permute)}" for shape, form in _FORMATS)
-    either = "|".join(shape for shape, _ in _FORMATS)
-    alone = rf"r'(?<![0-9A-Za-z])(?<!\d[.-])(?:{either})(?![0-9A-SU-Za-z]|T\D|[.-]\d)'"
-    pieces = f"zip_with(split(text, {alone}), written, (gap, value) -> concat_ws('', gap, value))"
+    # Only an e-mail address can start with a small letter, so most words try just that shape.
+    numbers = "|".join(shape for shape, _ in _FORMATS[1:])
+    either = rf"{_EMAIL}|(?=[\d(+A-Z])(?:{numbers})"
+    alone = rf"r'(?<![0-9A-Za-z])(?:{either})(?![0-9A-SU-Za-wyz]|[Tx](?!\d))'"
+    pieces = f"zip_with(split(text, {alone}), replaced.text, (gap, new) -> concat_ws('', gap, new))"
     result = let(
         f"""named_struct(
             'text', if(size(found) = 0, text, array_join({pieces}, '')),
-            'n_pseudonyms', bigint(size(array_compact(replaced))))""",
+            'n_pseudonyms', aggregate(replaced.n, 0L, (total, n) -> total + n))""",
         found=f"if(text RLIKE '[0-9@]', regexp_extract_all(text, {alone}, 0), array())",
         replaced=f"transform(found, value -> CASE {' '.join(cases)} END)",
-        written="zip_with(replaced, found, (pseudonym, value) -> coalesce(pseudonym, value))",
     )
     return F.expr(result)
 
@@ -103,29 +125,63 @@ def _feistel(secret: str, backwards: bool, tweak: str, digits: str, radices: str
 
 
 def _characters(permute: Permute, tweak: str, text: str) -> str:
-    """Permute a non-empty text of letters and digits, where each stays in its class."""
+    """Permute a non-empty text of letters and digits, where each stays in its alphabet."""
+    alphabets = ", ".join(f"array({ord(first)}, {ord(last)})" for first, last in _ALPHABETS)
     permuted = permute(
         tweak,
-        digits="zip_with(codes, bases, (code, base) -> code - base)",
-        radices="transform(bases, base -> if(base = 48, 10, 26))",
+        digits="zip_with(codes, ends, (code, own) -> code - own[0])",
+        radices="transform(ends, own -> own[1] - own[0] + 1)",
     )
+    letter = "decode(unhex(lpad(hex(own[0] + digit), 4, '0')), 'UTF-16BE')"
     return let(
-        f"array_join(zip_with({permuted}, bases, (digit, base) -> char(base + digit)), '')",
+        f"array_join(zip_with({permuted}, ends, (digit, own) -> {letter}), '')",
         codes=f"transform(split({text}, ''), letter -> ascii(letter))",
-        bases="transform(codes, code -> if(code < 65, 48, if(code < 97, 65, 97)))",
+        ends=f"""transform(codes,
+            code -> filter(array({alphabets}), own -> own[0] <= code AND code <= own[1])[0])""",
     )
 
 
 def _bare(text: str) -> str:
-    return f"regexp_replace({text}, '[^0-9A-Za-z]', '')"
+    return f"regexp_replace({text}, '[^{_LETTERS}]', '')"
 
 
 def _laid_out(layout: str, text: str) -> str:
     """``layout`` with the characters of ``text`` in place of its letters and digits."""
-    return f"""array_join(zip_with(split({layout}, '[0-9A-Za-z]'), split({text}, ''),
+    return f"""array_join(zip_with(split({layout}, '[{_LETTERS}]'), split({text}, ''),
         (gap, letter) -> concat_ws('', gap, letter)), '')"""
 
 
+def _single(form: Callable[[Permute], str]) -> Callable[[Permute], str]:
+    """Make a format of ``form``, which gives the pseudonym of ``value`` or null."""
+    result = "named_struct('text', coalesce(pseudonym, value), 'n', int(pseudonym IS NOT NULL))"
+    return lambda permute: let(result, pseudonym=form(permute))
+
+
+def _digit_groups(permute: Permute) -> str:
+    """A row of groups may open with an IBAN, and every group after that may open a card.
+
+    So a reading that fails its check hides no valid number that overlaps it.
+    """
+
+    def tried(form: Callable[[Permute], str], shape: str) -> str:
+        written = """named_struct(
+            'text', overlay(done.text, new, at), 'n', done.n + 1, 'free', at + length(new))"""
+        return let(
+            f"if(new IS NULL, done, {written})",
+            value=rf"regexp_extract(substr(done.text, at, 70), r'^(?:{shape})(?!\d)', 0)",
+            new=f"if(value = '', NULL, {form(permute)})",
+        )
+
+    opens_group = "at >= done.free AND (at = 1 OR substr(value, at - 1, 1) = ' ')"
+    return f"""aggregate(
+        sequence(1, length(value)),
+        named_struct('text', value, 'n', 0, 'free', 1),
+        (done, at) -> CASE WHEN NOT ({opens_group}) THEN done
+                           WHEN at = 1 AND value >= 'A' THEN {tried(_iban, _IBAN)}
+                           ELSE {tried(_card, _CARD)} END,
+        done -> named_struct('text', done.text, 'n', done.n))"""
+
+
 def _email(permute: Permute) -> str:
     mailbox = _characters(permute, "'email' || lower(domain)", _bare("mailbox"))
     return let(
@@ -202,38 +258,71 @@ def _address(permute: Permute) -> str:
 
 
 def _date(permute: Permute) -> str:
-    high, low = _DAY_RADICES
-    readings = (
-        f"""if(value RLIKE r'^{shape}$',
-            datediff(date(try_to_timestamp(value || ' 12', '{layout} HH')), {_FIRST_DAY}), NULL)"""
-        for layout, shape in _DATE_LAYOUTS.items()
-    )
-    writings = (
-        f"WHEN days[{place}] IS NOT NULL THEN date_format(moved, '{layout}')"
-        for place, layout in enumerate(_DATE_LAYOUTS)
-    )
+    """Permute year, month and day, and again until they make a real date (cycle walking).
+
+    Month and day stay below 10, from 10 to 12, or above that. So a pseudonym fits every layout of
+    its date, and with slashes is read day first exactly if the date was.
+    """
+
+    def is_real(digits: str) -> str:
+        month = f"make_date(int({digits}[0] + lowest[0]), int({digits}[1] + lowest[1]), 1)"
+        return f"{digits}[2] + lowest[2] <= day(last_day({month}))"
+
+    names = f"split('{_MONTHS}', ' ')"
+    walk = f"""aggregate(sequence(1, {_WALK_STEPS}), cast(start AS array<long>), (walked, step) ->
+        if(step > 1 AND {is_real("walked")}, walked, {permute("'date'", "walked", "spans")}))"""
     renewed = let(
-        f"CASE {' '.join(writings)} END",
-        fresh=permute("'date'", f"array(day div {low}, day % {low})", f"array({high}, {low})"),
-        moved=f"date_add({_FIRST_DAY}, int(fresh[0] * {low} + fresh[1]))",
+        r"""array_join(zip_with(split(value, r'\w+'), fields,
+            (gap, field) -> concat_ws('', gap, field)), '')""",
+        fresh=f"zip_with({walk}, lowest, (digit, low) -> int(digit + low))",
+        fields=f"""zip_with(parts, roles, (part, role) -> if(part < 'A',
+            lpad(string(fresh[role]), length(part), '0'), element_at({names}, fresh[role])))""",
     )
     return let(
-        f"if(day IS NULL, NULL, {renewed})",
-        days=f"array({', '.join(readings)})",
-        day="get(array_compact(days), 0)",
+        f"if(ymd[1] < 1 OR ymd[1] > 12 OR ymd[2] < 1 OR NOT {is_real('start')}, NULL, {renewed})",
+        parts=r"split(value, r'\W+')",
+        numbers=f"transform(parts, p -> if(p < 'A', int(p), int(array_position({names}, p))))",
+        roles=r"""CASE WHEN numbers[0] > 999 THEN array(0, 1, 2)
+                       WHEN numbers[0] > 12 OR value RLIKE r'^\d+[. ]' THEN array(2, 1, 0)
+                       ELSE array(1, 2, 0) END""",
+        ymd="transform(array(0, 1, 2), role -> numbers[int(array_position(roles, role)) - 1])",
+        lowest="transform(ymd, n -> if(n > 999, 1900, if(n > 12, 13, if(n > 9, 10, 1))))",
+        spans="transform(ymd, n -> if(n > 999, 200, if(n > 12, 19, if(n > 9, 3, 9))))",
+        start="zip_with(ymd, lowest, (n, low) -> n - low)",
     )
 
 
-# Each shape, with the SQL for the pseudonym of such a ``value``, or null if that is invalid.
+def _apart(shape: str, joiners: str) -> str:
+    """A shape where none of the ``joiners`` ties it to further digits."""
+    return rf"(?<!\d[{joiners}])(?:{shape})(?![{joiners}]\d)"
+
+
+_DOMAIN = r"[0-9A-Za-z-]{1,63}+(?:\.[0-9A-Za-z-]{1,63}+){1,8}"
+_EMAIL = rf"(?<![{_LETTERS}])[{_LETTERS}][{_LETTERS}\p{{M}}_.%+-]{{0,63}}+@{_DOMAIN}"
+_FIRST_GROUPS = rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})|{_CARD}|\d{{4}}(?: \d{{4}}){{4}}"
+_MORE_GROUPS = r"(?: \d{4}(?![\w@]|[./-]\d| \d{6}))*"
+# An international number ends with the group that holds its eleventh digit, if it has that many.
+_PHONE = (
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+    r"|\+[1-9](?:(?:[ .()-]{0,2}\d){10,14}?|(?:[ .()-]{0,2}\d){7,9})"
+)
+_DATE = "|".join(
+    [
+        _apart(rf"{_YEAR}-\d\d-\d\d", "-"),
+        rf"{_YEAR}/\d\d?/\d\d?",
+        rf"\d\d?/\d\d?/{_YEAR}",
+        rf"\d\d?\.\d\d?\.{_YEAR}",
+        rf"{_MONTH} \d\d?, {_YEAR}",
+        rf"\d\d? {_MONTH} {_YEAR}",
+    ]
+)
+
+# Each shape, with the SQL for the new ``text`` of such a ``value`` and for its ``n`` pseudonyms.
 _FORMATS = (
-    (r"[0-9A-Za-z][\w.%+-]{0,63}+@[0-9A-Za-z-]{1,63}+(?:\.[0-9A-Za-z-]{1,63}+){1,8}", _email),
-    (r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?\d[0-9A-Z]{0,2})?", _iban),
-    (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    (r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
-    (
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
-        _phone,
-    ),
-    (rf"(?:{_OCTET}\.){{3}}{_OCTET}", _address),
-    ("|".join(dict.fromkeys(_DATE_LAYOUTS.values())), _date),
+    (_EMAIL, _single(_email)),
+    (_apart(f"(?:{_FIRST_GROUPS}){_MORE_GROUPS}", ".-"), _digit_groups),
+    (_apart(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", ".-"), _single(_social_security)),
+    (_apart(_PHONE, ".-"), _single(_phone)),
+    (_apart(rf"(?:{_OCTET}\.){{3}}{_OCTET}", "."), _single(_address)),
+    (_apart(_DATE, "."), _single(_date)),
 )
