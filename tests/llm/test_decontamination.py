@@ -1,16 +1,17 @@
 """The positional index, and finding benchmark text with it."""
 
+import hashlib
 import random
 
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.support import by_id, documents, prose, sql_rows
+from tests.llm.support import by_id, documents, prose, sql_rows, stored, stored_texts
 from tests.support import assert_same_rows, rows_of
 from ticketloom.llm import queries, sql
 from ticketloom.llm.corpus import Corpus
 from ticketloom.llm.decontamination import decontaminate, with_contamination
-from ticketloom.llm.phrase_index import PhraseIndex
+from ticketloom.llm.phrase_index import PhraseIndex, windows_of
 
 ITEMS = "item_id string, text string"
 
@@ -58,6 +59,15 @@ def test_a_twentieth_of_the_words_makes_a_document_contaminated(spark):
     assert by_id(decontaminate(docs, items), "text") == {n: texts[n] for n in (1, 2, 5)}
 
 
+def test_a_preamble_of_many_items_matches_once_per_document_and_window(spark):
+    rng, preamble = random.Random(2), " ".join(f"p{n}" for n in range(20))
+    docs = documents(spark, [f"{preamble} {prose(rng, 30)}" for _ in range(200)])
+    items = spark.createDataFrame([(str(n), f"{preamble} q{n}") for n in range(100)], ITEMS)
+    assert PhraseIndex.build(Corpus.of(docs)).find(windows_of(items, 13)).count() == 200 * 8
+    found = by_id(with_contamination(docs, items), "n_hit", "items")
+    assert found == dict.fromkeys(range(200), (20, sorted(map(str, range(100)))))
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert decontaminate(documents(spark, ["a b"]), spark.createDataFrame([], ITEMS)).count() == 1
 
@@ -66,3 +76,10 @@ def test_the_report_on_contamination(spark, data_dir):
     found = rows_of(queries.benchmark_contamination(spark, data_dir))
     assert_same_rows(found, sql_rows(sql.BENCHMARK_CONTAMINATION, data_dir))
     assert any(row[-1] for row in found)
+    items = [(row["item_id"], row["text"]) for row in stored(data_dir, "benchmark")]
+    plain = brute_force.contamination(stored_texts(data_dir), items)
+    expected = [
+        (doc, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest())
+        for doc, (words, hit, ids) in plain.items()
+    ]
+    assert_same_rows([row[:-1] for row in found], expected)

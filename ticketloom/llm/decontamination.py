@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.llm.corpus import Corpus, self_cleaning
-from ticketloom.llm.phrase_index import PhraseIndex
+from ticketloom.llm.corpus import Corpus, self_cleaning, store
+from ticketloom.llm.phrase_index import PhraseIndex, windows_of
+from ticketloom.runtime import lookup
 
 # The words that spans cover. A span is its start times 2**32 plus its length.
 _START = "shiftright(span, 32)"
@@ -50,15 +51,13 @@ def decontaminate(
 def _contamination(
     corpus: Corpus, benchmark: DataFrame, window: int, slop: int, min_percent: int
 ) -> DataFrame:
-    index = PhraseIndex.build(corpus)
+    index, windows = PhraseIndex.build(corpus), windows_of(benchmark, window)
+    matches = index.find(windows, slop)
     hits = (
-        index.search(benchmark, window, slop)
-        .groupBy("doc")
-        .agg(
-            F.expr("collect_set(shiftleft(bigint(start), 32) + stop - start) AS spans"),
-            F.expr("sort_array(collect_set(item_id)) AS items"),
-        )
-        .select("doc", F.expr(_COVERED).alias("n_hit"), "items")
+        matches.groupBy("doc")
+        .agg(F.expr("collect_set(shiftleft(bigint(start), 32) + stop - start) AS spans"))
+        .select("doc", F.expr(_COVERED).alias("n_hit"))
+        .join(_items_of(matches, windows), "doc")
     )
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (
@@ -72,3 +71,19 @@ def _contamination(
             ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
         )
     )
+
+
+def _items_of(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """The sorted ``items`` of each ``doc``. Phrases with the same items are looked up as one."""
+    owners = windows.select("phrase", "item_id").distinct()
+    digest = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in (1, 2))
+    kinds = store(owners.groupBy("phrase").agg(F.struct(*digest).alias("kind")))
+    members = lookup(owners.join(kinds.lookup(), "phrase").select("kind", "item_id").distinct())
+    return (
+        matches.join(kinds.lookup(), "phrase")
+        .select("doc", "kind")
+        .distinct()
+        .join(members, "kind")
+        .groupBy("doc")
+        .agg(F.expr("sort_array(collect_set(item_id)) AS items"))
+    )

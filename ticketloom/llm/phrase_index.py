@@ -2,7 +2,8 @@
 
 The index is partitioned by document. A shard covers a few megabytes of text and has one row of
 word positions per term, so no list grows with the corpus, however frequent its term. A search moves
-only the lists of the terms that it asks for, and intersects them shard by shard.
+only the lists of the terms that it asks for. Each distinct phrase goes to the shards that have its
+rarest term, and the lists are intersected there.
 
 Words are runs of ASCII letters and digits and of all other scripts, with A-Z in lower case.
 """
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput, require_columns
+from ticketloom.functions.vectors import fingerprint
+from ticketloom.kernels.batches import run_numbers, run_starts
 from ticketloom.llm import symbols as sym
 from ticketloom.llm.corpus import Corpus, store
 from ticketloom.runtime import lookup
 
 _POSTINGS = "shard long, term binary, positions binary, docs array<long>, n_words array<long>"
-_MATCHES = "doc long, start int, stop int, item_id string, item_start int"
+_MATCHES = "doc long, start int, stop int, phrase string"
+_WINDOWS = "item_id string, item_start int, words binary"
 
 
 @dataclass(frozen=True)
@@ -65,63 +68,104 @@ class PhraseIndex:
             slop: How many other words may stand between those of a window, which keep their order.
                 With 0, matches are exact phrases. Of the matches that start at one word, the
                 shortest is reported.
-            block_bytes: About how much of the items' text is searched for at a time.
+            block_bytes: About how much text of windows a task searches for at a time.
 
         Returns:
             For each match the ``doc``, its words from ``start`` up to ``stop``, the ``item_id`` as
             text, and ``item_start``, the item's word at which the window begins.
         """
-        require_columns(items, "items", "item_id", "text")
-        if window < 1 or slop < 0:
-            raise InvalidInput(f"need window >= 1 and slop >= 0, not {window} and {slop}")
-        asked = store(items.select(F.col("item_id").cast("string"), "text").distinct())
-        blocks = asked.metrics["bytes"] // block_bytes + 1
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        found = [
-            self._search_block(asked.frame.where(block == number).toArrow(), window, slop)
-            for number in range(blocks)
-        ]
-        return reduce(DataFrame.unionByName, found)
-
-    def _search_block(self, items: pa.Table, window: int, slop: int) -> DataFrame:
-        spark = self.postings.sparkSession
-        phrases = _Phrases(items, window)
-        terms = lookup(spark.createDataFrame(pa.table({"term": phrases.terms})))
-
-        def search_shard(postings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _Shard(pa.Table.from_batches(postings), phrases.terms).matches(phrases, slop)
-
-        lists = self.postings.join(terms, "term", "left_semi")
-        needed = lists.unionByName(self.postings.where(F.col("docs").isNotNull()))
-        return store(needed.groupBy("shard").applyInArrow(search_shard, _MATCHES)).frame
+        asked = windows_of(items, window)
+        found = self.find(asked, slop, block_bytes).join(lookup(asked.drop("words")), "phrase")
+        return found.select("doc", "start", "stop", "item_id", "item_start")
+
+    def find(self, windows: DataFrame, slop: int = 0, block_bytes: int = 2**22) -> DataFrame:
+        """``doc``, ``start``, ``stop`` and ``phrase`` of the matches of some ``windows_of`` items.
+
+        A phrase is searched for once and matches once, however many items have it.
+        """
+        if slop < 0:
+            raise InvalidInput(f"slop must be at least 0, not {slop}")
+        phrases = store(windows.select("phrase", "words").distinct()).frame
+        terms = F.array_distinct(F.split(F.col("words").cast("string"), " ")).cast("array<binary>")
+        uses = phrases.select("phrase", F.explode(terms).alias("term"))
+        lists = self.postings.join(lookup(uses.select("term").distinct()), "term", "left_semi")
+        held = store(lists.select("term", "shard")).frame
+        rarest = (
+            uses.join(lookup(held.groupBy("term").count()), "term", "left")
+            .groupBy("phrase")
+            .agg(F.expr("min(struct(count, term)).term AS term"))
+        )
+        routed = phrases.join(rarest, "phrase").join(held.hint("merge"), "term").drop("term")
+
+        def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            postings, shard = [], None
+            for batch in batches:
+                run = run_numbers(batch, ["shard", "is_phrase"])
+                for rows in map(batch.slice, run_starts(run), np.bincount(run)):
+                    if postings and postings[0]["shard"][0] != rows["shard"][0]:
+                        postings, shard = [], None
+                    if not rows["is_phrase"][0].as_py():
+                        postings.append(rows)
+                        continue
+                    shard = shard or _Shard(pa.Table.from_batches(postings))
+                    for part in sym.chunks(rows["words"], block_bytes):
+                        yield from shard.matches(_Phrases(rows[part], shard.terms), slop)
+
+        needed = (
+            lists.unionByName(self.postings.where(F.col("docs").isNotNull()))
+            .unionByName(routed, allowMissingColumns=True)
+            .withColumn("is_phrase", F.col("phrase").isNotNull())
+        )
+        in_order = needed.repartition("shard").sortWithinPartitions("shard", "is_phrase")
+        return store(in_order.mapInArrow(search_shards, _MATCHES)).frame
+
+
+def windows_of(items: DataFrame, window: int) -> DataFrame:
+    """``item_id``, ``item_start`` and ``words`` of each window, and their digest as ``phrase``."""
+    require_columns(items, "items", "item_id", "text")
+    if window < 1:
+        raise InvalidInput(f"a window must have at least 1 word, not {window}")
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in sym.chunks(batch["text"])):
+            words = sym.Words(rows["text"], sym.FOLDED)
+            lengths = np.minimum(words.counts(), window)
+            item, start = sym.unroll((words.counts() - lengths + 1) * (lengths > 0))
+            owner, offset = sym.unroll(lengths[item])
+            spelled = words.spellings().take((words.bounds[item] + start)[owner] + offset)
+            joined = pc.binary_join(sym.list_array(spelled, sym.bounds_of(lengths[item])), b" ")
+            found = [rows["item_id"].take(item), start.astype(np.int32), joined]
+            yield pa.record_batch(found, ["item_id", "item_start", "words"])
+
+    distinct = items.select(F.col("item_id").cast("string"), "text").distinct()
+    windows = distinct.mapInArrow(cut, _WINDOWS)
+    return store(windows.withColumn("phrase", fingerprint("words"))).frame
 
 
 class _Phrases:
-    """The windows of some items, as ranges ``first`` to ``first + length`` of their ``words``.
+    """Some phrases, as ranges ``first`` to ``first + length`` of their ``words``.
 
-    A word is given as its number among the distinct ``terms``.
+    A word is given as its number among a shard's terms, or as the number after those.
     """
 
-    def __init__(self, items: pa.Table, window: int):
-        words = sym.Words(items["text"], sym.FOLDED)
-        encoded = words.spellings().dictionary_encode()
-        self.terms, self.words = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-        self.item_ids, self.longest = items["item_id"].combine_chunks(), window
-        lengths = np.minimum(words.counts(), window)
-        self.item, self.item_start = sym.unroll((words.counts() - lengths + 1) * (lengths > 0))
-        self.first, self.length = words.bounds[self.item] + self.item_start, lengths[self.item]
+    def __init__(self, rows: pa.RecordBatch, terms: pa.Array):
+        words = sym.Words(rows["words"], sym.FOLDED)
+        numbers = pc.index_in(words.spellings(), terms).fill_null(len(terms))
+        self.names, self.words = rows["phrase"], numbers.to_numpy().astype(np.int64)
+        self.first, self.length = words.bounds[:-1], words.counts()
+        self.longest = self.length.max()
 
 
 class _Shard:
-    """The lists of some terms in one shard, as a single sorted array of (term, position)."""
+    """The lists of some ``terms`` in one shard, as a single sorted array of (term, position)."""
 
-    def __init__(self, postings: pa.Table, terms: pa.Array):
+    def __init__(self, postings: pa.Table):
         self.docs = pc.list_flatten(postings["docs"]).to_numpy()
         self.doc_bounds = sym.bounds_of(pc.list_flatten(postings["n_words"]).to_numpy())
-        lists = sym.Bytes(postings["positions"].take(pc.index_in(terms, postings["term"])))
-        self.bounds = lists.bounds // 4
+        self.terms, lists = postings["term"].combine_chunks(), sym.Bytes(postings["positions"])
+        self.bounds = np.append(lists.bounds, lists.bounds[-1]) // 4
         self.counts = np.diff(self.bounds)
-        entries = np.repeat(np.arange(len(terms)) << 32, self.counts) | lists.data.view("<i4")
+        entries = np.repeat(np.arange(len(self.counts)) << 32, self.counts) | lists.data.view("<i4")
         self.entries = np.append(entries, np.iinfo(np.int64).max)
 
     def next_position(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -145,8 +189,7 @@ class _Shard:
                 "doc": self.docs[row],
                 "start": (start - self.doc_bounds[row]).astype(np.int32),
                 "stop": (stop - self.doc_bounds[row]).astype(np.int32),
-                "item_id": phrases.item_ids.take(phrases.item[phrase]),
-                "item_start": phrases.item_start[phrase].astype(np.int32),
+                "phrase": phrases.names.take(phrase),
             }
             yield pa.record_batch(found).filter(stop <= self.doc_bounds[row + 1])
 
