@@ -79,6 +79,13 @@ def test_the_threshold_itself_links_and_the_first_document_stays(spark):
     assert by_id(kept, "text") == {number: texts[number] for number in (0, 2, 3)}
 
 
+def test_a_group_goes_by_its_first_id_also_beside_null_and_repeated_ids(spark):
+    rows = [(100, "a b"), (200, "a b"), (None, "a b"), (300, "c"), (300, "c"), (None, "d")]
+    grouped = with_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    names = {(row.text, row.group_id) for row in grouped.collect()}
+    assert names == {("a b", 100), ("c", 300), ("d", None)}
+
+
 def test_texts_that_share_only_boilerplate_are_not_compared_in_tiles(spark):
     class Untiled(Similarity):
         def forest(self, tile):

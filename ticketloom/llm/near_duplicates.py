@@ -131,15 +131,16 @@ class Similarity:
 def with_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Give each document the ``group_id`` of its near duplicates, and mark the one ``kept``.
 
-    A group is named by its first document, the kept one: by the smallest id, or by the row's number
-    if ids are null or repeated. Texts without words are grouped only with equal texts, null with
-    empty. A repeated row is a copy like any other. Rows with a null or repeated id each get a
-    result, no rows give no rows, and a result column replaces one of its name.
+    A group goes by the ``doc_id`` of its first document, the kept one, which is its smallest. Texts
+    without words are grouped only with equal texts, null with empty. A repeated row is a copy like
+    any other. Rows with a null or repeated id each get a result, no rows give no rows, and a result
+    column replaces one of its name.
     """
     corpus = Corpus.of(docs)
-    groups = corpus.select().join(_later_members(corpus, similarity), "doc", "left")
-    first = F.col("group").isNull().alias("kept")
-    return corpus.attach(groups.select("doc", F.coalesce("group", "doc").alias("group_id"), first))
+    ids = corpus.select("doc_id")
+    later = _later_members(corpus, similarity).join(ids.toDF("group", "first_id"), "group")
+    groups = ids.join(store(later).frame, "doc", "left").withColumn("kept", F.isnull("group"))
+    return corpus.attach(groups.selectExpr("doc", "if(kept, doc_id, first_id) AS group_id", "kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
