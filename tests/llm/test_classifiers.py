@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.support import by_id, documents, prose, stored
 from ticketloom.errors import InvalidInput
 from ticketloom.llm import queries, recurrent
@@ -86,6 +87,28 @@ def test_the_quantile_drops_the_weakest_share_and_keeps_ties_together(spark):
         with_quality(docs, ranker)
 
 
+def test_the_ranker_is_the_minimum_of_the_plain_pairwise_loss():
+    rng = np.random.default_rng(2)
+    measured, (winner, loser) = rng.uniform(size=(30, 1)), rng.integers(30, size=(2, 200))
+    ranker = Ranker.fit(measured, winner, loser, 0.3)
+
+    def loss(weights):
+        strength = np.interp(measured[:, 0], ranker.knots[0], np.cumsum([0, *weights]))
+        upsets = (np.log1p(np.exp(strength[b] - strength[a])) for a, b in zip(winner, loser))
+        return sum(upsets) + 0.3 * weights @ weights / 2
+
+    nudges = 1e-3 * np.concatenate([np.eye(len(ranker.weights)), -np.eye(len(ranker.weights))])
+    assert all(loss(ranker.weights + nudge) > loss(ranker.weights) for nudge in nudges)
+
+
+def test_the_network_equals_a_plain_loop_over_words():
+    rng = np.random.default_rng(3)
+    weights = {k: rng.normal(size=v.shape) for k, v in recurrent.initial_weights(4, 3, rng).items()}
+    x = rng.normal(size=(7, 5, 4))
+    expected = [brute_force.recurrent_logit(weights, x[:, window]) for window in range(5)]
+    assert np.allclose(recurrent.forward(weights, x), expected)
+
+
 def test_the_gradients_of_the_network_match_finite_differences():
     rng = np.random.default_rng(1)
     shapes = recurrent.initial_weights(4, 3, rng)
@@ -130,6 +153,13 @@ def test_toxic_documents_are_dropped_and_the_others_unchanged(spark, insult_mode
     assert by_id(drop_toxic(docs, insult_model), "text") == {0: "w1 w2 w3", 2: None}
 
 
+def test_a_score_right_at_the_threshold_is_toxic(spark, insult_model):
+    docs = documents(spark, ["w1 w2 w3"])
+    score = by_id(with_toxicity(docs, insult_model), "toxicity")[0]
+    assert by_id(with_toxicity(docs, insult_model, score), "toxic") == {0: True}
+    assert drop_toxic(docs, insult_model, score).isEmpty()
+
+
 def test_without_both_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["a b", "c d"])
     model = fit_toxicity(docs, spark.createDataFrame([(0, 1)], LABELS))

@@ -27,8 +27,6 @@ from ticketloom.runtime import lookup
 WINDOW, STRIDE = 96, 72
 _WIDTH, _HIDDEN = 8, 8
 _GRAM_LENGTHS, _GRAM_BITS = (3, 5, 7), 18
-# A word has a vector of its own if so many training texts use it. Others go by their characters.
-_MIN_TEXTS = 3
 _WINDOWS_AT_A_TIME = 512
 _STEPS_PER_ROUND, _WINDOWS_PER_POOL = 60, 24
 _NETWORK_RATE, _VECTOR_RATE = 0.01, 3.0
@@ -79,13 +77,27 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, texts: pa.Array, labels: np.ndarray, rounds: int = 4, seed: int = 0
+        cls,
+        texts: pa.Array,
+        labels: np.ndarray,
+        rounds: int = 4,
+        seed: int = 0,
+        *,
+        min_texts: int = 3,
+        skip_near_copies: bool = True,
     ) -> ToxicityModel:
-        """Train on texts with the labels 0 and 1. Equal inputs give equal models."""
-        novel = _mostly_new(texts, labels)
+        """Train on texts with the labels 0 and 1. Equal inputs give equal models.
+
+        Args:
+            min_texts: How many texts must use a word for it to get a vector of its own. The other
+                words go by their characters.
+            skip_near_copies: Leave out each text that shares over half its runs of five words with
+                earlier texts of its label.
+        """
+        novel = _mostly_new(texts, labels) | (not skip_near_copies)
         reading, labels = _Reading(texts.filter(novel)), labels[novel]
         random = np.random.default_rng(seed)
-        model, suspicion = cls._start(reading, labels, random)
+        model, suspicion = cls._start(reading, labels, min_texts, random)
         has_words = np.diff(reading.window_bounds) > 0
         clean, toxic = (np.flatnonzero(labels[has_words] == label) for label in (0, 1))
         if not len(clean) or not len(toxic):
@@ -162,7 +174,7 @@ class ToxicityModel:
 
     @classmethod
     def _start(
-        cls, reading: _Reading, labels: np.ndarray, random: np.random.Generator
+        cls, reading: _Reading, labels: np.ndarray, min_texts: int, random: np.random.Generator
     ) -> tuple[ToxicityModel, np.ndarray]:
         """An untrained model, and a first guess at how toxic each window is.
 
@@ -181,7 +193,7 @@ class ToxicityModel:
             for total, texts in zip(by_gram, by_word, strict=True):
                 total += np.bincount(grams, np.repeat(texts[part], counts[part]), len(total))
 
-        common = np.flatnonzero(by_word[0] + by_word[1] >= _MIN_TEXTS)
+        common = np.flatnonzero(by_word[0] + by_word[1] >= min_texts)
         common = common[np.argsort(reading.hashes[common])]
         word_vectors = np.zeros((len(common) + 1, _WIDTH), np.float32)
         gram_vectors = np.zeros((2**_GRAM_BITS, _WIDTH), np.float32)
@@ -193,14 +205,14 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, max_bytes: int = 2**23
+    docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, max_bytes: int = 2**23, **options
 ) -> ToxicityModel:
     """Train on a sample of the documents that ``(doc_id, label)`` marks as toxic (1) or not (0).
 
     The sample has whole texts, at most ``max_rows`` and ``max_bytes`` of them, and half of each
     limit goes to either label. Of several texts under one id the smallest is used. Null and
     contradicted labels are ignored. Without texts of both labels nothing can be learned, and the
-    model scores every text 0.
+    model scores every text 0. The options are those of ``ToxicityModel.fit``.
     """
     require_columns(docs, "documents", "doc_id", "text")
     known = labelled.settled(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -210,7 +222,7 @@ def fit_toxicity(
     filled = F.expr("sum(octet_length(text)) OVER (PARTITION BY label ORDER BY draw)")
     sample = first_row(fitting, ["doc_id"], ["text"]).withColumn("filled", filled)
     sample = sample.where(F.col("filled") <= max_bytes // 2).toArrow().sort_by("draw")
-    return ToxicityModel.fit(sample["text"], sample["label"].to_numpy())
+    return ToxicityModel.fit(sample["text"], sample["label"].to_numpy(), **options)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
