@@ -45,6 +45,7 @@ def test_the_run_returns_the_mix_of_what_the_stages_kept(spark, data_dir, stages
     texts, mix = by_id(stages["mixing"], "text"), corpus_pipeline.run(spark, data_dir).collect()
     assert Counter(mix) == Counter(stages["mix"].collect())
     assert all(texts[row.doc_id].startswith(row.text) for row in mix)
+    assert all(row.n_chars == len(row.text) for row in mix)
     words = sum(len(brute_force.written_words(text)) for text in texts.values())
     assert sum(row.size for row in mix) == pytest.approx(words, rel=0.001)
     assert len({row.doc_id for row in mix}) < min(len(mix), len(texts))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.errors import require_columns
@@ -22,7 +22,7 @@ _STEP_SETTINGS = {
     # Tasks work on small chunks anyway, and a batch is held several times on its way to them.
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
-# The folders that ``store`` has made inside the innermost ``self_cleaning`` call.
+# The folders that ``store`` has made inside the innermost ``self_cleaning`` or ``in_stages``.
 _STEPS: ContextVar[list[str]] = ContextVar("steps")
 
 
@@ -89,14 +89,26 @@ def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             frame = job(*arguments, **options)
         finally:
             _STEPS.reset(outer)
-        spark, result = frame.sparkSession, store(frame).frame
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, steps):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        result = store(frame).frame
+        _remove(frame.sparkSession, steps)
         return result
 
     return run
 
 
+def in_stages(frame: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply and ``store`` each stage in turn, and then remove all that was stored on its way."""
+    outer = _STEPS.set(steps := [])
+    try:
+        for stage in stages:
+            frame = store(stage(frame)).frame
+            _remove(frame.sparkSession, steps[:-1])
+            del steps[:-1]
+    finally:
+        _STEPS.reset(outer)
+    return frame
+
+
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 
@@ -135,6 +147,11 @@ def group_count(frame: DataFrame, items: int, per_group: int) -> int:
     return max(partitions, -(-items // per_group))
 
 
+def _remove(spark: SparkSession, steps: list[str]) -> None:
+    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, steps):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _unused_name(frame: DataFrame) -> str:
     taken, name = {column.lower() for column in frame.columns}, "_doc"
     while name in taken:

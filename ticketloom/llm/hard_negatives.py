@@ -1,7 +1,7 @@
 """Mine hard negatives for contrastive training, exactly, with a tree that Spark holds the top of.
 
 A good negative has another label than its anchor and scores almost as high as a positive, but not
-so high that it is probably mislabelled. That is a search in a window of scores, which ``gnat`` does.
+so high that it is probably mislabelled. That is a search in a window of scores; see ``gnat``.
 
 The root's split points divide the table into *cells*, and Spark sums up their ranges of distance.
 A probe searches the cell that it lies in, and then only the cells that its narrowed annulus still

@@ -57,7 +57,8 @@ HARD_NEGATIVES = """
 WITH vectors AS (
     SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+    WHERE label IS NOT NULL
+        AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 scores AS MATERIALIZED (
     SELECT a.vec_id AS anchor_id, b.vec_id AS id, a.label = b.label AS alike,
         list_inner_product(a.vector, b.vector)::BIGINT AS score
