@@ -8,11 +8,13 @@ reads texts whole, treats a row with a null or repeated id as a document of its
 columns on, and gives no rows for no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm import decontamination, labelled, mixing, near_duplicates, pseudonyms, toxicity
-from ticketloom.llm.corpus import store
+from ticketloom.llm.corpus import in_stages
 from ticketloom.llm.queries import SOURCE_WEIGHTS, pseudonym_key, read
 
 
@@ -44,15 +46,20 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal identifiers, and keep ``n_chars`` true. A null text stays null."""
     hidden = docs.withColumn("text", pseudonyms.pseudonymised(pseudonym_key(spark))["text"])
-    return hidden.withColumn("n_chars", F.length("text").cast("long"))
+    return _with_length(hidden)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix itself: a row for each use of a document, with its ``epoch`` and its ``size``.
 
-    Null is a source, a text without words is not used, and a new column replaces one of its name.
+    ``n_chars`` stays true where a quota cuts a text. Null is a source, a text without words is not
+    used, and a column of ``plan_mix`` replaces one of its name.
     """
-    return mixing.take_mix(mixing.plan_mix(docs, SOURCE_WEIGHTS))
+    return _with_length(mixing.take_mix(mixing.plan_mix(docs, SOURCE_WEIGHTS)))
+
+
+def _with_length(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [
@@ -65,8 +72,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir)).frame
-    return docs
+    """Apply the stages to ``documents``. Each result stays in the shared folder until the next."""
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read(spark, sf_dir, "documents"), stages)
