@@ -7,6 +7,7 @@ import pytest
 
 from tests.brute_force import linkage
 from ticketloom.errors import InvalidInput
+from ticketloom.similarity import linkage_passes
 from ticketloom.similarity.blocking import RANDOM_CELLS, RARE_WORDS
 from ticketloom.similarity.components import connected_components
 from ticketloom.similarity.linkage import affected_items, complete_linkage, linkage_merges
@@ -103,6 +104,23 @@ def test_near_copies_and_a_loose_family_beyond_one_task(spark, limits):
         assert labels_of(items(spark, vectors), 0.7) == expected_labels(vectors, 0.7)
 
 
+def test_only_clusters_with_links_left_out_are_scored_again(spark, limits, monkeypatch):
+    random, scan, scored = np.random.default_rng(10), linkage_passes._scan, []
+
+    def counting(pieces, *rest):
+        scored.append(pieces.count())
+        return scan(pieces, *rest)
+
+    # A long chain, whose links are weaker than all those of the mass at its start.
+    vectors = at_angles(*np.cumsum(random.uniform(1.5, 2.5, 100)), *random.uniform(0, 1, 60))
+    monkeypatch.setattr(linkage_passes, "_scan", counting)
+    with limits(task_rows=80, task_links=300):
+        found = linkage_merges(items(spark, vectors), ["program"], 0.997).collect()
+    expected = linkage.merges(range(160), linkage.cosines(vectors), 0.997)
+    assert sorted((r.kept_id, r.merged_id, r.similarity, r.size) for r in found) == sorted(expected)
+    assert scored[0] == 160 and 0 < max(scored[1:]) < 70
+
+
 def test_texts_that_all_tie_merge_in_id_order(spark, limits):
     texts = [["door", "rattles", "when", "closed", f"code{i}"] for i in range(20)]
     with limits(task_rows=18, task_links=400):

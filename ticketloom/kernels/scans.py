@@ -22,10 +22,14 @@ class Links(NamedTuple):
         """The links that a mask selects."""
         return Links(self.low[mask], self.high[mask], self.similarity[mask])
 
-    def stronger_than(self, similarity: float, high: int) -> Links:
-        """The links that come first in the order of falling similarity, then rising ``high``."""
+    def come_before(self, similarity: float, high: int) -> np.ndarray:
+        """Which links come first in the order of falling similarity, then rising ``high``."""
         tied = (self.similarity == similarity) & (self.high < high)
-        return self.where((self.similarity > similarity) | tied)
+        return (self.similarity > similarity) | tied
+
+    def stronger_than(self, similarity: float, high: int) -> Links:
+        """The links that ``come_before``."""
+        return self.where(self.come_before(similarity, high))
 
 
 def concatenate(blocks: Iterable[Links]) -> Links:

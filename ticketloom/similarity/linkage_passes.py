@@ -5,6 +5,9 @@ tile pair, so even a family in which nearly all pairs are similar never lists it
 that are known to be the strongest of the whole family decide the next merges. A sparse family needs
 one scan; a dense one is scanned again with its fewer, larger clusters.
 
+A cluster with few neighbours gets the whole list of them, however weak. Its links are carried from
+scan to scan and follow the merges, so only clusters that had links left out are ever scored again.
+
 Links are merged by joining all clusters that are each other's best choice at once (Sumengen et al.
 2021, arXiv:2105.11653), until a family's links fit in a task. This is exact because a merge never
 makes a cluster more similar to a third. All state is kept in tables on shared storage.
@@ -29,6 +32,9 @@ from ticketloom.similarity.tiles import pair_tiles, whole_groups
 _MERGES = "id bigint, parent_id bigint, height double, merged_size bigint"
 _PIECE = ("cluster_id", "piece")
 _PIECES_PER_TASK = 16
+_LINKS = "part bigint, low bigint, high bigint, similarity double, pairs bigint"
+# A task lists all links of a cluster that has at most so many there.
+_FEW_NEIGHBOURS = 4
 
 
 def merge_across_tasks(
@@ -44,26 +50,50 @@ def merge_across_tasks(
         cluster that was merged into another. The latter is of use only ``with_tree``.
     """
     spark = rows.sparkSession
-    active = spill(
-        rows if "cluster_id" in rows.columns else rows.withColumn("cluster_id", F.col("id"))
-    )
+    rows = rows if "cluster_id" in rows.columns else rows.withColumn("cluster_id", F.col("id"))
+    active = spill(rows.withColumn("is_stale", F.lit(True)))
     labels = [active.frame.select("id", "cluster_id").limit(0)]
-    merges = [spark.createDataFrame([], _MERGES)]
+    merges, carried = [spark.createDataFrame([], _MERGES)], spark.createDataFrame([], _LINKS)
     while active.rows:
         pieces, sizes = _cut_into_pieces(active.frame)
-        links, unfinished = _scan(pieces, sizes, threshold)
-        merges.append(_next_merges(pieces, links, with_tree))
+        links, waiting = _scan(pieces.where("is_stale"), sizes, carried, threshold)
+        merges.append(_next_merges(pieces, links.where("is_due").drop("is_due"), with_tree))
         moves = connected_components(merges[-1].selectExpr("id AS a", "parent_id AS b"))
-        moved = (
-            active.frame.join(moves.toDF("cluster_id", "moved_to"), "cluster_id", "left")
-            .withColumn("cluster_id", F.coalesce("moved_to", "cluster_id"))
-            .drop("moved_to")
-        )
+        moved = _after(active.frame.drop("is_stale"), "cluster_id", moves)
+        unfinished = lookup(waiting.select("part").distinct())
         labels.append(moved.join(unfinished, "part", "left_anti").select("id", "cluster_id"))
-        active = spill(moved.join(unfinished, "part", "left_semi"))
+
+        stale = _after(waiting, "cluster_id", moves).selectExpr("cluster_id", "true AS is_stale")
+        stale = lookup(stale.distinct())
+        carried = _carried(links.join(unfinished, "part", "left_semi"), moves, stale)
+        staying = moved.join(unfinished, "part", "left_semi")
+        active = spill(staying.join(stale, "cluster_id", "left"))
     return reduce(DataFrame.union, labels), reduce(DataFrame.union, merges)
 
 
+def _after(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """Rename the clusters in a column to those that they were merged into."""
+    moved = rows.join(moves.toDF(column, "moved_to"), column, "left")
+    return moved.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
+
+
+def _carried(links: DataFrame, moves: DataFrame, stale: DataFrame) -> DataFrame:
+    """The links between merged clusters that the next scan of the stale ones will not find."""
+    return (
+        _after(_after(links, "low", moves), "high", moves)
+        .join(stale.toDF("low", "low_stale"), "low", "left")
+        .join(stale.toDF("high", "high_stale"), "high", "left")
+        .where("low != high AND (low_stale IS NULL OR high_stale IS NULL)")
+        .selectExpr(
+            "part",
+            "least(low, high) AS low",
+            "greatest(low, high) AS high",
+            "similarity",
+            "low_size * high_size AS pairs",
+        )
+    )
+
+
 def _cut_into_pieces(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each member's ``piece``, which stays in one tile, and each cluster's ``size``."""
     piece_rows = max(1, Limits.of(members.sparkSession).task_rows // _PIECES_PER_TASK)
@@ -80,10 +110,13 @@ def _cut_into_pieces(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pieces, clusters
 
 
-def _scan(pieces: DataFrame, clusters: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The strongest links between clusters, and the parts that hold weaker links too.
+def _scan(
+    pieces: DataFrame, clusters: DataFrame, carried: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The known links between clusters, and ``part`` and ``cluster_id`` of those with more.
 
-    A link is ``tied`` if others of the very same similarity were left out.
+    A link ``is_due`` if it comes before all that were left out, and ``tied`` if some of those have
+    the very same similarity.
     """
     limits = Limits.of(pieces.sparkSession)
     tiling = pair_tiles(pieces, ["part"], together=_PIECE)
@@ -93,26 +126,27 @@ def _scan(pieces: DataFrame, clusters: DataFrame, threshold: float) -> tuple[Dat
         for first, length in zip(run_starts(task), np.bincount(task)):
             yield _strongest_of_task(table.slice(first, length), threshold, allowance)
 
-    columns = "part bigint, low bigint, high bigint, similarity double, pairs bigint"
-    found = spill(tiling.run(kernel, columns, order=[*_PIECE, "id"])).frame
+    found = spill(tiling.run(kernel, _LINKS, order=[*_PIECE, "id"])).frame
     cut_offs = (
         found.where("pairs = 0")
         .groupBy("part")
         .agg(F.expr("max(struct(similarity, -high AS precedence))").alias("cut_off"))
     )
+    is_due = "cut_off IS NULL OR struct(similarity, -high AS precedence) > cut_off"
     links = spill(
         found.where("pairs > 0")
+        .unionByName(carried)
         .groupBy("part", "low", "high")
         .agg(F.min("similarity").alias("similarity"), F.sum("pairs").alias("pairs"))
         .join(clusters.selectExpr("cluster_id AS low", "size AS low_size"), "low")
         .join(clusters.selectExpr("cluster_id AS high", "size AS high_size"), "high")
         .where("pairs = low_size * high_size")
         .join(cut_offs, "part", "left")
-        .where("cut_off IS NULL OR struct(similarity, -high AS precedence) > cut_off")
+        .withColumn("is_due", F.expr(is_due))
         .withColumn("tied", F.expr("similarity <=> cut_off.similarity"))
         .drop("pairs", "cut_off")
     ).frame
-    return links, cut_offs.select("part")
+    return links, found.where("pairs = 0").selectExpr("part", "low AS cluster_id")
 
 
 def _next_merges(pieces: DataFrame, links: DataFrame, with_tree: bool) -> DataFrame:
@@ -159,8 +193,8 @@ def _twins(pieces: DataFrame) -> DataFrame:
 def _strongest_of_task(table: pa.Table, threshold: float, allowance: int) -> dict:
     """The links between the pieces of one task, each with the number of ``pairs`` that it covers.
 
-    If some had to wait, a last row that covers no pairs gives the cut-off. Links of a cluster in
-    pieces never wait, as only all of them together tell that cluster's similarity.
+    Each cluster whose links had to wait gets a row that covers no pairs and gives the cut-off.
+    Those of a cluster in pieces never wait, as only all of them together tell its similarity.
     """
     piece = run_numbers(table, ["side", *_PIECE])
     firsts = run_starts(piece)
@@ -169,21 +203,34 @@ def _strongest_of_task(table: pa.Table, threshold: float, allowance: int) -> dic
     # Links name pieces by their place in id order, which is the order that breaks ties.
     by_id = np.argsort(cluster, kind="stable")
     cluster, is_cut, weight = cluster[by_id], is_cut[by_id], weight[by_id]
-    partial: list[Links] = []
+    partial, listed, neighbours = [], [], np.zeros(len(firsts), np.int64)
+
+    def ends_of(links: Links) -> np.ndarray:
+        return np.bincount(np.append(links.low, links.high), minlength=len(firsts))
+
+    def with_a_short_list(links: Links) -> Links:
+        is_short = neighbours <= _FEW_NEIGHBOURS
+        return links.where(is_short[links.low] | is_short[links.high])
 
     def complete_links() -> Iterator[Links]:
         space, reach = Clusters(space_in(table), piece), Reach(firsts * 0, side)
         for links in links_above(space, reach, threshold, np.argsort(by_id)):
             cut = is_cut[links.low] | is_cut[links.high]
             partial.append(links.where(cut & (cluster[links.low] != cluster[links.high])))
-            yield links.where(~cut)
+            neighbours[:] += ends_of(links := links.where(~cut))
+            listed.append(with_a_short_list(links))
+            yield links
 
     kept, cut_off = strongest(complete_links(), max(allowance, 2 * len(firsts)))
-    low, high, similarity = concatenate([kept, *partial])
-    pairs = weight[low] * weight[high]
+    bounds = concatenate([])
     if cut_off:
-        low, high = np.append(low, cut_off[1]), np.append(high, cut_off[1])
-        similarity, pairs = np.append(similarity, cut_off[0]), np.append(pairs, 0)
+        weaker = with_a_short_list(concatenate(listed))
+        kept = concatenate([kept, weaker.where(~weaker.come_before(*cut_off))])
+        waiting = np.flatnonzero(ends_of(kept) < neighbours)
+        bounds = Links(waiting, *(np.full(len(waiting), value) for value in cut_off[::-1]))
+    low, high, similarity = concatenate([bounds, kept, *partial])
+    pairs = weight[low] * weight[high]
+    pairs[: len(bounds.low)] = 0
     return {
         "part": np.full(len(low), table["part"][0].as_py()),
         "low": cluster[low],
