@@ -2,6 +2,7 @@ import os
 from contextlib import contextmanager
 from datetime import date
 
+import hypothesis
 import pytest
 
 from tests.awkward_tables import AwkwardTables, write_table
@@ -10,6 +11,10 @@ from tests.support import limit_settings
 from ticketloom.runtime import build_session
 from ticketloom.schemas import SCHEMAS
 
+# The first example of a test pays for lazy imports, and none of them tests speed.
+hypothesis.settings.register_profile("untimed", deadline=None)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

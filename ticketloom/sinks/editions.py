@@ -9,9 +9,11 @@ For other tools, the file ``_CURRENT`` names the editions in force and their kin
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import asdict, dataclass
 from functools import reduce
 from math import inf
 
@@ -87,12 +89,13 @@ class Output:
         write(path)
         self._files.create(self._path(f"{path}/_FINISHED-{kind}{since or ''}-{tag}"), False).close()
         lines = (f"{each.path.rpartition('/')[2]} {each.kind}\n" for each in self.editions())
-        listing = "".join(lines).encode()
-        pointer = self._files.create(self._path(f"{self.folder}/_CURRENT"), True)
-        pointer.write(listing)
-        pointer.close()
+        self._write_text(f"{self.folder}/_CURRENT", "".join(lines))
         return path
 
+    def _write_text(self, path: str, text: str) -> None:
+        with closing(self._files.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
+
     def _edition_path(self, number: int) -> str:
         return f"{self.folder}/edition-{number:06d}"
 
@@ -165,12 +168,8 @@ class Table(Output):
 
     def buckets(self) -> Buckets | None:
         """The buckets that the table is in, if any."""
-        current = self.current()
-        notes = self._files.globStatus(self._path(f"{current.path}/_BUCKETS-*")) if current else ()
-        for note in notes:
-            _, count, column = note.getPath().getName().split("-", 2)
-            return Buckets(column, int(count))
-        return None
+        note = self._bucket_note()
+        return Buckets(note["column"], note["count"]) if note else None
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame.
@@ -186,7 +185,9 @@ class Table(Output):
 
     def _merged(self, editions: list[Edition], where: Column | None = None) -> DataFrame:
         """The newest version of each row in some editions, removals included."""
-        if self._schema is None:
+        if self._schema is None and (note := self._bucket_note()):
+            self._schema = T.StructType.fromJson(note["schema"])
+        elif self._schema is None:
             self._schema = self.spark.read.parquet(editions[0].path).drop(DELETED).schema
         schema = T.StructType([*self._schema, T.StructField(DELETED, T.BooleanType())])
         buckets = self.buckets()
@@ -225,6 +226,14 @@ class Table(Output):
         names = ",".join(path.rpartition("/")[2] for path in paths)
         return buckets.read(self.spark, schema, f"{self._qualified(self.folder)}/{{{names}}}")
 
+    def _bucket_note(self) -> dict | None:
+        """The layout of the current edition and its schema, for empty buckets have no files."""
+        current = self.current()
+        if not current or not self._files.exists(path := self._path(f"{current.path}/_BUCKETS")):
+            return None
+        with closing(self._files.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
     def _qualified(self, path: str) -> str:
         """The path in full, as the catalog would look for a relative one in the warehouse."""
         return self._files.makeQualified(self._path(path)).toString()
@@ -262,17 +271,18 @@ class Table(Output):
         elif self.layout:
             rows = laid_out(rows, self.layout)
         watched, seen = measured(rows, **metrics)
+        schema = rows.drop(DELETED).schema
 
         def write(path: str) -> None:
             if buckets:
                 buckets.write(watched, self._qualified(path))
-                note = f"{path}/_BUCKETS-{buckets.count}-{buckets.column}"
-                self._files.create(self._path(note), False).close()
+                note = asdict(buckets) | {"schema": schema.jsonValue()}
+                self._write_text(f"{path}/_BUCKETS", json.dumps(note))
             else:
                 watched.write.parquet(path)
             if check:
                 check(seen.get)
 
         path = self.publish(write, tag, kind, since)
-        self._schema = T.StructType([field for field in rows.schema if field.name != DELETED])
-        return Stored(self._scan(self._schema, [path], buckets), seen.get)
+        self._schema = schema
+        return Stored(self._scan(schema, [path], buckets), seen.get)
