@@ -141,14 +141,15 @@ def test_the_stages_pass_odd_rows_on(spark, odd, data_dir, rows):
     assert {row.case for row in docs.collect()} == ({"first", "same id", "long"} if rows else set())
 
 
-# The rows that each stage does not pass on, when it is the first to meet them.
-DROPPED = {"near_duplicates": ["first", "no id", "empty"], "mixing": ["null", "empty"]}
-
-
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_meets_the_odd_rows_on_its_own(spark, odd, data_dir, name, stage):
     clashing = odd.withColumns(dict.fromkeys(["epoch", "size", "n_chars"], F.lit("stale")))
     rows = stage(spark, clashing, data_dir).collect()
-    passed = [row.case for row in rows if row.epoch == (0 if name == "mixing" else "stale")]
-    assert sorted(passed + DROPPED.get(name, [])) == sorted(["first", *ROWS])
     assert all(row[extra] == "extra" for row in rows for extra in EXTRAS)
+    if name == "mixing":
+        assert sorted(row.epoch for row in rows if row.case == "no id") == [0, 1, 2]
+        assert all((r.size, r.n_chars) == (len(r.text.split()), len(r.text)) for r in rows)
+        assert sum(row.size for row in rows) == pytest.approx(300_330, abs=32)
+    else:
+        dropped = ["first", "no id", "empty"] if name == "near_duplicates" else []
+        assert sorted([row.case for row in rows] + dropped) == sorted(["first", *ROWS])

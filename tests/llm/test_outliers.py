@@ -1,6 +1,7 @@
 """Text statistics, and robust estimates of what is usual for them."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,12 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import by_id, documents, stored, stored_texts
 from ticketloom.llm import queries, text_statistics
-from ticketloom.llm.outliers import chi_square_quantile, robust_estimates, with_outlier_verdicts
+from ticketloom.llm.outliers import (
+    chi_square_quantile,
+    mcd_estimates,
+    robust_estimates,
+    with_outlier_verdicts,
+)
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 PIECES = [
@@ -51,6 +57,34 @@ def test_the_estimate_ignores_a_fifth_of_outliers_that_would_mask_themselves(spa
     assert np.allclose(np.corrcoef(whitening @ usual.T), np.eye(6), atol=0.1)
 
 
+def test_the_estimate_is_that_of_the_best_of_all_subsets(spark):
+    rng = np.random.default_rng(2)
+    groups = rng.normal(size=(5, 16, 6))
+    groups[:, :2] += rng.normal(0, 12, (5, 2, 6))
+    columns = {f"x{i}": values for i, values in enumerate(groups.reshape(-1, 6).T)}
+    vectors = spark.createDataFrame(pa.table(columns | {"group": np.repeat(np.arange(5), 16)}))
+    estimates = mcd_estimates(vectors, 14 / 16, [1e-12] * 6).frame.collect()
+    assert len(estimates) == 5
+    for estimate in estimates:
+        subsets = map(np.array, combinations(groups[estimate.group], 14))
+        best = min(subsets, key=lambda points: np.linalg.det(np.cov(points.T)))
+        assert np.allclose(estimate.centre, best.mean(axis=0))
+
+
+def test_a_text_that_only_breaks_the_correlation_of_its_group_is_rejected(spark):
+    rng = random.Random(3)
+
+    def text(capitals, digits):
+        words = ["".join(rng.choices("abcdefg", k=5)) for _ in range(400)]
+        words[:capitals] = map(str.upper, words[:capitals])
+        words[-digits:] = (str(rng.randrange(10**4, 10**5)) for _ in range(digits))
+        return " ".join(words)
+
+    texts = [text(30, 130), *(text(count, count) for count in range(10, 160, 3))]
+    kept = by_id(with_outlier_verdicts(documents(spark, texts)), "kept")
+    assert [doc for doc in kept if not kept[doc]] == [0]
+
+
 def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     rng = random.Random(1)
 
@@ -60,11 +94,11 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
         )
 
     texts = [text(" ") for _ in range(20)] + [text(" | ") for _ in range(20)]
-    texts += [text("! "), "too short"]
-    sources = [None] + ["prose"] * 20 + [None] * 19 + ["alone", "prose"]
+    texts += [text("! "), "too short", text(" ")]
+    sources = [None] + ["prose"] * 20 + [None] * 19 + ["alone", "prose", "also alone"]
     found = by_id(with_outlier_verdicts(documents(spark, texts, sources)), "kept", "distance")
-    assert {doc for doc, (kept, _) in found.items() if not kept} == {0, 20, 41}
-    assert found[40][1] == pytest.approx(0, abs=1e-6) and found[41][1] is None
+    assert {doc for doc, (kept, _) in found.items() if not kept} == {0, 20, 40, 41}
+    assert found[41][1] is None
 
 
 def test_the_report_on_outliers(spark, data_dir):

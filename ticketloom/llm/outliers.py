@@ -3,7 +3,9 @@
 Each document is a vector of transformed statistics. For every group, the minimum covariance
 determinant (MCD) estimate takes the share of its documents that lie closest together, so junk
 cannot pull the centre and spread towards itself. The estimate is found by concentration steps
-(Rousseeuw and Van Driessen 1999) over all documents, from two starts: the mean and the median.
+(Rousseeuw and Van Driessen 1999) over all documents, from two starts: the mean and the median. It
+is then taken again over all documents that it finds ordinary, and its covariance is shrunk towards
+that of all groups, the more so the smaller the group.
 
 A step needs the moments of a group's closest documents. It sums moments by narrow bands of distance
 before the shuffle, and takes the innermost bands. So no task sees the rows of a group, however
@@ -12,7 +14,7 @@ large, and the estimates stay a table, however many groups there are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import exp, lgamma, log
 
 import numpy as np
@@ -21,23 +23,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput, require_columns
-from ticketloom.kernels.batches import matrix_of
+from ticketloom.kernels.batches import lists_of, matrix_of
+from ticketloom.learning.totals import matrix_total
 from ticketloom.llm import symbols as sym
 from ticketloom.llm import text_statistics
 from ticketloom.llm.corpus import Corpus, store, text_udf, with_fields
 from ticketloom.ordering import first_row
 from ticketloom.runtime import Stored
 
-# Each coordinate, and the least spread that it is taken to have. Shares are taken by their square
-# root, which evens out their variance. Without a least spread, one symbol in a group that has none
-# would be infinitely far out.
+# Each coordinate, and the variance that counting alone gives it. That of a share's square root is
+# a quarter over the units counted, and repeats come by the line. Its mean over the corpus is added
+# to every covariance, or one symbol in a group that has none would be infinitely far out.
 COORDINATES = {
-    "ln((word_chars + 1) / (n_words + 1))": 0.07,
-    "sqrt(n_symbols / (word_chars + 1))": 0.04,
-    "sqrt(n_upper / (word_chars + 1))": 0.06,
-    "sqrt((n_digits + n_marks) / (word_chars + 1))": 0.06,
-    "sqrt(dup_line_words / (n_words + 1))": 0.18,
-    "sqrt(n_repeat_words / (n_words + 1))": 0.18,
+    "ln((word_chars + 1) / (n_words + 1))": "1 / pow(n_words + 1, 2)",
+    "sqrt(n_symbols / (word_chars + 1))": "0.25D / (word_chars + 1)",
+    "sqrt(n_upper / (word_chars + 1))": "0.25D / (word_chars + 1)",
+    "sqrt((n_digits + n_marks) / (word_chars + 1))": "0.25D / (word_chars + 1)",
+    "sqrt(dup_line_words / (n_words + 1))": "0.25D / (n_lines + 1)",
+    "sqrt(n_repeat_words / (n_words + 1))": "0.25D / (n_lines + 1)",
 }
 _SIZE = len(COORDINATES)
 _X = [f"x{i}" for i in range(_SIZE)]
@@ -46,6 +49,10 @@ _ESTIMATE = "group long, start int, centre array<double>, whitening array<double
 _BANDS_PER_DOUBLING = 32
 # A start is finished when a step lowers the logarithm of its determinant by less than this.
 _TOLERANCE = 1e-3
+# The share of a normal distribution that counts as ordinary when the estimate is taken again.
+_ORDINARY = 0.975
+# A smaller group has no estimate of its own, and the common covariance weighs as so many documents.
+_FEW = 2 * _SIZE
 
 
 def with_outlier_verdicts(
@@ -60,9 +67,10 @@ def with_outlier_verdicts(
     """Judge each document by two fixed rules, and then against the others of its group.
 
     Null is a value of a group like any other. A null or empty text has no words and fails the fixed
-    rules. A document that is alone in its group, or like all others in it, is at distance 0. Rows
-    with a null or repeated id each get a result, no rows give no rows, and a result column replaces
-    one of its name.
+    rules. A group of under twelve ordinary documents is judged by the estimate of the whole corpus.
+    Documents that tie at the edge of the support all count, each in part. Rows with a null or
+    repeated id each get a result, no rows give no rows, and a result column replaces one of its
+    name.
 
     Args:
         support: The share of a group that its estimate rests on, from 0.5 to 1.
@@ -73,51 +81,94 @@ def with_outlier_verdicts(
         ``base_failed``: whether they have under ``min_words`` words, or more than
         ``max_repeat_percent`` of them in repeated runs. Such documents take no part in an estimate.
         ``distance``: the Mahalanobis distance from the group's estimate, null if ``base_failed``.
+        Shares vary more in a short text, so for one below the mean length it is scaled down.
         ``kept``: whether they pass both the rules and the distance.
     """
     require_columns(docs, "documents", *by)
     corpus = Corpus.of(docs)
     count = text_udf(lambda t: sym.struct_array(**text_statistics.count(t)), text_statistics.SCHEMA)
     keyed = corpus.select(F.xxhash64(F.to_json(F.struct(*by))).alias("group"), "text")
-    counted = store(with_fields(keyed, count("text")).drop("text")).frame
     failed = F.expr(
         f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     )
-    vectors = counted.withColumns(dict(zip(_X, map(F.expr, COORDINATES), strict=True)))
+    means = dict(zip(_X, COORDINATES.values(), strict=True)) | {"length": "n_words + 1"}
+    counted = store(
+        with_fields(keyed, count("text")).drop("text"),
+        **{name: F.avg(F.when(~failed, F.expr(value))) for name, value in means.items()},
+    )
+    *noise, length = (counted.metrics[name] or 1.0 for name in means)
+    vectors = counted.frame.withColumns(dict(zip(_X, map(F.expr, COORDINATES), strict=True)))
 
-    estimates = robust_estimates(vectors.where(~failed), support)
-    distance = F.when(~failed, F.sqrt(_squared_distance()))
-    judged = vectors.join(estimates.lookup(), "group", "left").select(
+    estimates = robust_estimates(vectors.where(~failed), support, noise)
+    measured = vectors.join(estimates.lookup().where(F.col("ordinary") >= _FEW), "group", "left")
+    if estimates.metrics["small"]:
+        together = vectors.where(~failed).withColumn("group", F.lit(0).cast("long"))
+        (pooled,) = robust_estimates(together, support, noise).frame.collect()
+        fallback = {name: F.coalesce(name, F.lit(pooled[name])) for name in ("centre", "whitening")}
+        measured = measured.withColumns(fallback)
+    evidence = F.least((F.col("n_words") + 1) / length, F.lit(1.0))
+    distance = F.when(~failed, F.sqrt(evidence * _squared_distance()))
+    judged = measured.select(
         "doc", *text_statistics.NAMES, failed.alias("base_failed"), distance.alias("distance")
     )
     near = F.col("distance") <= chi_square_quantile(level, _SIZE) ** 0.5
     return corpus.attach(store(judged.withColumn("kept", F.coalesce(near, F.lit(False)))).frame)
 
 
-def robust_estimates(vectors: DataFrame, support: float = 0.75) -> Stored:
+def robust_estimates(
+    vectors: DataFrame, support: float = 0.75, noise: Sequence[float] = (1e-12,) * _SIZE
+) -> Stored:
+    """The reweighted and shrunk ``mcd_estimates``, each with its number of ``ordinary`` rows."""
+    limit, narrowing = chi_square_quantile(_ORDINARY, _SIZE), _narrowing(_ORDINARY)
+    measured = vectors.join(mcd_estimates(vectors, support, noise).lookup(), "group")
+    groups = store(measured.where(_squared_distance() <= limit).groupBy("group").agg(_moments()))
+
+    def within(batch: pa.RecordBatch) -> np.ndarray:
+        counts, _, covariances = _covariances(matrix_of(batch["moments"]))
+        return np.append(np.tensordot(counts, covariances, 1), sum(counts - 1))[None]
+
+    (total,) = matrix_total(groups.frame, (1, _SIZE**2 + 1), within)
+    common = total[:-1].reshape(_SIZE, _SIZE) / max(total[-1], 1)
+
+    def shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, centres, own = _covariances(matrix_of(batch["moments"]))
+            weight = counts[:, None, None]
+            blended = (weight * own + _FEW * common) / (weight - 1 + _FEW) / narrowing
+            whitening = np.linalg.inv(np.linalg.cholesky(blended + np.diag(noise)))
+            found = [counts, lists_of(centres), lists_of(whitening[:, _LOWER[0], _LOWER[1]])]
+            names = ["group", "ordinary", "centre", "whitening"]
+            yield pa.record_batch([batch["group"], *found], names)
+
+    columns = "group long, ordinary double, centre array<double>, whitening array<double>"
+    small = F.count_if(F.col("ordinary") < _FEW)
+    return store(groups.frame.mapInArrow(shrink, columns), small=small)
+
+
+def mcd_estimates(vectors: DataFrame, support: float, noise: Sequence[float]) -> Stored:
     """The MCD estimate of each ``group`` of the vectors ``x0``, ``x1`` and so on.
 
+    Args:
+        noise: A positive variance to add to each coordinate.
+
     Returns:
         Its ``centre``, the ``log_det`` of its covariance, and ``whitening``: the lower triangle, by
         rows, of the matrix that turns that covariance into the identity.
     """
     if not 0.5 <= support <= 1:
         raise InvalidInput(f"support must lie between 0.5 and 1, not {support}")
-    # The innermost share of a normal distribution has a smaller covariance, by this factor.
-    shrunk = _chi_square_share(chi_square_quantile(support, _SIZE), _SIZE + 2) / support
+    narrowing = _narrowing(support)
 
     def concentrate(bands: pa.Table) -> pa.Table:
-        return _concentrated(bands, support, shrunk)
+        return _concentrated(bands, support, narrowing, noise)
 
-    products = [F.col(_X[i]) * F.col(_X[j]) for i, j in zip(*_LOWER, strict=True)]
-    moments = F.array(F.count("*"), *map(F.sum, [*_X, *products])).alias("moments")
     band = F.floor(F.log2(_squared_distance() + 1e-4) * _BANDS_PER_DOUBLING).alias("band")
-    estimates = store(_starts(vectors), moving=F.count_if("moving"))
+    estimates = store(_starts(vectors, noise), moving=F.count_if("moving"))
     while estimates.metrics["moving"]:
         stepped = (
             vectors.join(estimates.lookup().where("moving"), "group")
             .groupBy("group", "start", "log_det", band)
-            .agg(moments)
+            .agg(_moments())
             .groupBy("group", "start")
             .applyInArrow(concentrate, f"{_ESTIMATE}, moving boolean")
         )
@@ -140,6 +191,24 @@ def _chi_square_share(value: float, freedom: int) -> float:
     return sum(exp(shape * log(value / 2) - value / 2 - lgamma(shape + 1)) for shape in shapes)
 
 
+def _narrowing(share: float) -> float:
+    """By what factor the innermost share of a normal distribution has a smaller covariance."""
+    return _chi_square_share(chi_square_quantile(share, _SIZE), _SIZE + 2) / share
+
+
+def _moments() -> Column:
+    products = [F.col(_X[i]) * F.col(_X[j]) for i, j in zip(*_LOWER, strict=True)]
+    return F.array(F.count("*"), *map(F.sum, [*_X, *products])).alias("moments")
+
+
+def _covariances(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The count, the centre and the covariance that each row of ``_moments`` stands for."""
+    means, second = moments / moments[:, :1], np.zeros((len(moments), _SIZE, _SIZE))
+    centres, (i, j) = means[:, 1 : _SIZE + 1], _LOWER
+    second[:, i, j] = second[:, j, i] = means[:, _SIZE + 1 :]
+    return moments[:, 0], centres, second - centres[:, :, None] * centres[:, None]
+
+
 def _squared_distance() -> Column:
     terms = [[] for _ in _X]
     for place, (i, j) in enumerate(zip(*_LOWER, strict=True)):
@@ -147,11 +216,11 @@ def _squared_distance() -> Column:
     return F.expr(" + ".join(f"pow({' + '.join(row)}, 2)" for row in terms))
 
 
-def _starts(vectors: DataFrame) -> DataFrame:
+def _starts(vectors: DataFrame, noise: Sequence[float]) -> DataFrame:
     """Two first estimates per group: by mean and deviation, and by median and quartiles."""
 
     def estimate(start: int, centres: list[str], spreads: list[str]) -> str:
-        scales = [f"1 / hypot({s}, {least})" for s, least in zip(spreads, COORDINATES.values())]
+        scales = [f"1 / hypot({spread}, {least**0.5:e})" for spread, least in zip(spreads, noise)]
         whitening = [scales[i] if i == j else "0" for i, j in zip(*_LOWER, strict=True)]
         return f"""struct({start} AS start, array({", ".join(centres)}) AS centre,
             array({", ".join(whitening)}) AS whitening, double('inf') AS log_det, true AS moving)"""
@@ -166,16 +235,16 @@ def _starts(vectors: DataFrame) -> DataFrame:
     return both.select("group", F.inline("starts"))
 
 
-def _concentrated(bands: pa.Table, support: float, shrunk: float) -> pa.Table:
+def _concentrated(
+    bands: pa.Table, support: float, narrowing: float, noise: Sequence[float]
+) -> pa.Table:
     """The estimate from a group's innermost bands. The last of them counts in part."""
     moments = matrix_of(bands.sort_by("band")["moments"])
     counts = moments[:, 0]
     wanted = np.ceil(support * counts.sum())
-    means = np.clip((wanted - np.cumsum(counts)) / counts + 1, 0, 1) @ moments / wanted
-    centre, second = means[1 : _SIZE + 1], np.zeros((_SIZE, _SIZE))
-    second[_LOWER] = second.T[_LOWER] = means[_SIZE + 1 :]
-    least = np.diag(np.square(list(COORDINATES.values())))
-    root = np.linalg.cholesky((second - np.outer(centre, centre)) / shrunk + least)
+    inner = np.clip((wanted - np.cumsum(counts)) / counts + 1, 0, 1) @ moments
+    _, (centre,), (covariance,) = _covariances(inner[None])
+    root = np.linalg.cholesky(covariance / narrowing + np.diag(noise))
     log_det = 2 * np.log(np.diag(root)).sum()
     return pa.table(
         {
