@@ -53,6 +53,13 @@ def test_scores_depend_on_no_held_out_label_and_no_metadata(
     assert after == pytest.approx(before, abs=1e-5)
 
 
+def test_the_quality_report_cuts_at_the_quantile_that_it_states(spark, data_dir):
+    report = queries.quality_scores(spark, data_dir).toPandas().sort_values("strength")
+    (share,) = set(report.drop_share)
+    dropped = round(share * len(report))
+    assert dropped and list(report.predicted) == [0] * dropped + [1] * (len(report) - dropped)
+
+
 def test_null_unknown_and_contradicted_labels_are_left_out(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 7), (5, 0), (5, None)]
     assert by_id(settled(spark.createDataFrame(rows, LABELS)), "label") == {1: 1, 5: 0}

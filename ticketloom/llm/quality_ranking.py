@@ -153,23 +153,31 @@ def with_quality(
         pass_score: The score that a strength at the quantile is given.
 
     Returns:
-        The documents with ``strength``, a ``score`` from 0 to 1 that rises with it, and ``kept``:
-        whether the score reaches ``pass_score``.
+        The documents with ``strength``, a ``score`` from 0 to 1 that rises with it, the
+        ``drop_share`` that was used, and ``kept``: whether the score reaches ``pass_score``.
     """
-    if (drop_share is None) == (labels is None):
-        raise InvalidInput("give either drop_share or labels")
+    if (drop_share is None) == (labels is None) or not 0 <= (drop_share or 0) <= 1:
+        raise InvalidInput("give either a drop_share from 0 to 1 or labels")
     corpus = Corpus.of(docs)
     strength = text_udf(ranker.strengths, "double")("text").alias("strength")
     ranked = store(corpus.select("doc_id", strength)).frame
-    cut = _cut(ranked, drop_share, labels)
+    cuts, shares, errors = _quantiles(ranked, labels)
+    if drop_share is None:
+        best = shares[errors == errors.min()]
+        drop_share = best[(len(best) - 1) // 2] if errors.min() < 0 else 0
+    cut = float(cuts[np.searchsorted(shares, drop_share, "right") - 1])
 
     odds_against = F.exp(cut - F.col("strength") - log(pass_score / (1 - pass_score)))
     scored = ranked.select("doc", "strength", (1 / (1 + odds_against)).alias("score"))
-    return corpus.attach(scored.withColumn("kept", F.col("score") >= pass_score))
+    verdict = {"drop_share": F.lit(float(drop_share)), "kept": F.col("score") >= pass_score}
+    return corpus.attach(scored.withColumns(verdict))
 
 
-def _cut(ranked: DataFrame, drop_share: float | None, labels: DataFrame | None) -> float:
-    """The strength at the quantile, from a histogram of all documents."""
+def _quantiles(ranked: DataFrame, labels: DataFrame | None) -> tuple[np.ndarray, ...]:
+    """Rising strengths, the share of all documents below each, and the labels that it gets wrong.
+
+    They come from a histogram, and wrong labels are counted from those of keeping everything.
+    """
     if labels is None:
         ranked = ranked.withColumn("label", F.lit(None).cast("int"))
     else:
@@ -183,10 +191,6 @@ def _cut(ranked: DataFrame, drop_share: float | None, labels: DataFrame | None)
     )
     bins, docs, net = (column.to_numpy() for column in histogram.columns)
     if not len(bins):
-        return 0.0
+        return (np.zeros(1),) * 3
     cuts = _BIN * np.concatenate(([bins[0] - 1], (bins[:-1] + bins[1:] + 1) / 2, [bins[-1] + 2]))
-    if labels is None:
-        return float(cuts[np.searchsorted(np.cumsum(docs), drop_share * docs.sum(), "right")])
-    errors = np.concatenate(([0], np.cumsum(net)))
-    best = cuts[errors == errors.min()]
-    return float(best[(len(best) - 1) // 2] if errors.min() < 0 else cuts[0])
+    return cuts, np.append(0, np.cumsum(docs)) / docs.sum(), np.append(0, np.cumsum(net))

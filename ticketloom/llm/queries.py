@@ -68,6 +68,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.col("kept").cast("int").alias("predicted"),
         "strength",
+        "drop_share",
     )
 
 
