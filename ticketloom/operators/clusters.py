@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import AuditFailed
 from ticketloom.ordering import first_row, ordered_lists, rank_within
-from ticketloom.runtime import Stored, lookup, materialize
+from ticketloom.runtime import Stored, lookup, materialize, spill
 from ticketloom.similarity.blocking import Blocking
 from ticketloom.similarity.linkage import (
     AUDIT_TOLERANCE,
@@ -24,7 +24,7 @@ from ticketloom.similarity.linkage import (
 )
 from ticketloom.similarity.pairs import weakest_pairs
 from ticketloom.similarity.search import matches_across_labels
-from ticketloom.similarity.tiles import with_fingerprint
+from ticketloom.similarity.tiles import collapse_copies, with_fingerprint
 from ticketloom.sinks.editions import DELETED
 
 log = logging.getLogger(__name__)
@@ -185,10 +185,12 @@ def find_misfiled(issues: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         Each with its most similar issue, and the number of its ``matches`` in that one's program.
     """
     items = as_items(issues).selectExpr("id", "features", "program AS label", "issue_key AS key")
+    distinct = spill(collapse_copies(with_fingerprint(items, ["label"]))).frame
+    alone = distinct.where("weight = 1").selectExpr("id", "key AS issue_key", "label AS program")
     best = "struct(-similarity, hit_id, label, hit_key, similarity, matches)"
     return (
-        matches_across_labels(items, threshold, own_too=True)
-        .join(issues.selectExpr("source_row AS id", "issue_key", "program"), "id")
+        matches_across_labels(distinct, threshold, own_too=True)
+        .join(alone, "id")
         .groupBy("id", "issue_key", "program")
         .agg(F.expr(f"min({best}) AS best"), F.expr("bool_or(label = program) AS is_at_home"))
         .where("NOT is_at_home")
