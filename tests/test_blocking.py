@@ -5,7 +5,7 @@ import numpy as np
 from tests.brute_force import linkage
 from tests.support import rows_of
 from ticketloom.similarity.blocking import RANDOM_CELLS, RARE_WORDS
-from ticketloom.similarity.pairs import pairs_above
+from ticketloom.similarity.pairs import blocked_tiles, chains_in, pairs_above
 
 
 def items_of(spark, features, kind):
@@ -42,3 +42,12 @@ def test_near_copies_share_many_blocks_but_are_paired_once(spark):
     items = items_of(spark, np.random.default_rng(3).normal(1, 0.01, (300, 64)).tolist(), "float")
     pairs = rows_of(pairs_above(items, ["g"], 0.85, RANDOM_CELLS).select("id_a", "id_b"))
     assert len(pairs) == len(set(pairs)) == 300 * 299 // 2
+
+
+def test_a_template_is_scored_in_only_one_of_the_blocks_that_its_texts_share(spark, limits):
+    texts = [[*"abcdefghijklmnopqrst", str(code)] for code in range(90)]
+    items = items_of(spark, texts, "string").selectExpr("*", "1L AS weight")
+    assert len(set.intersection(*blocks_of(items, RARE_WORDS).values())) == 5
+    with limits(task_rows=40):
+        chains = chains_in(blocked_tiles(items, ["g"], 0.85, RARE_WORDS), 0.85)
+    assert sorted(rows_of(chains)) == [(row, 0, 89) for row in range(90)]

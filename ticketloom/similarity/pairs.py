@@ -70,8 +70,9 @@ def pairs_above(
     is_blocked = blocking is not None
 
     def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
-        space, reach = space_of(table["features"]), Reach(task, table["side"].to_numpy())
+        table, reach = _unmet_pairs(table, task)
         ids, met = table["id"].to_numpy(), _EarlierBlocks(table) if is_blocked else None
+        space = space_of(table["features"])
         for links in links_above(space, reach, threshold, np.arange(len(ids))):
             i, j, similarity = links.where(~met.shared(links.low, links.high)) if met else links
             a, b = np.where(ids[i] < ids[j], [i, j], [j, i])
@@ -94,10 +95,10 @@ def chains_in(tiling: Tiling, threshold: float) -> DataFrame:
     """
 
     def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
-        space, reach = space_of(table["features"]), Reach(task, table["side"].to_numpy())
+        table, reach = _unmet_pairs(table, task)
         ids, weight = table["id"].to_numpy(), table["weight"].to_numpy()
         root, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-        for rows, columns, scores in space.scores_above(reach, threshold):
+        for rows, columns, scores in space_of(table["features"]).scores_above(reach, threshold):
             close = scores > threshold
             links[rows] += np.einsum("ij,j->i", close, weight[columns])
             links[columns] += np.einsum("ij,i->j", close, weight[rows])
@@ -235,6 +236,32 @@ class _EarlierBlocks:
         found = self.entries[np.searchsorted(self.entries, wanted)] == wanted
         return np.bincount(pair[found], minlength=len(a)) > 0
 
+    def have_commonest(self, task: np.ndarray) -> np.ndarray:
+        """Which rows have the one of those blocks that most rows of their task have."""
+        row = np.repeat(np.arange(len(task)), np.diff(self.offsets))
+        entries = task[row] << 32 | self.block
+        distinct, rows = np.unique(entries, return_counts=True)
+        ranked = distinct[np.lexsort((-rows, distinct >> 32))]
+        is_commonest = np.isin(entries, ranked[run_starts(ranked >> 32)])
+        return np.bincount(row[is_commonest], minlength=len(task)) > 0
+
+
+def _unmet_pairs(table: pa.Table, task: np.ndarray) -> tuple[pa.Table, Reach]:
+    """The rows of some tasks, and their reach without most pairs that an earlier block holds too.
+
+    A mass of near copies shares all its blocks, and is thus scored in one of them and not in each.
+    """
+    side = table["side"].to_numpy()
+    reach = Reach(task, side)
+    if "block" not in table.column_names:
+        return table, reach
+    have_met = _EarlierBlocks(table).have_commonest(task)
+    order = np.lexsort((have_met, side, task))
+    strangers = np.append(0, np.cumsum(~have_met[order]))
+    within_reach = strangers[reach.stop] - strangers[reach.start]
+    reach.stop = np.where(have_met[order], reach.start + within_reach, reach.stop)
+    return table.take(order), reach
+
 
 def _quantile_grid(unit: np.ndarray) -> np.ndarray:
     count = len(unit)
