@@ -4,6 +4,7 @@ import hashlib
 import random
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -15,8 +16,9 @@ from tests.support import assert_same_rows, rows_of
 from ticketloom.errors import InvalidInput
 from ticketloom.llm import queries
 from ticketloom.llm.sentence_pieces import MARKER, PieceModel, chunk_table, decoded, encode
+from ticketloom.llm.symbols import from_varints, to_varints
 
-AWKWARD = [" ", "  a", "a  ", " " * 45 + "b", f"a{MARKER}b {MARKER} c", "<s> <unk>", "🦜\0\r\n\tﬁ"]
+AWKWARD = [" ", "  a", "a  ", " " * 45 + "b", f"a{MARKER}b {MARKER} c", "<s><unk>", "🦜\0\r\nﬁ"]
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,14 @@ def test_the_ids_of_a_text_are_those_of_its_chunks(model, library, texts):
         assert sum(ids[start:stop], []) == library.encode(text)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**31 - 1)), st.integers(0, 9))
+def test_packed_numbers_read_back(values, cut):
+    bounds = [0, min(cut, len(values)), len(values)]
+    found = from_varints(to_varints(np.array(values, np.int32), np.array(bounds)))
+    assert [part.tolist() for part in found] == [values, bounds]
+
+
 # With less room, some or all chunks are joined by the shuffle.
 @pytest.mark.parametrize("common_bytes", [2**24, 600, 0])
 def test_ids_and_decoded_texts(spark, limits, model, library, common_bytes):

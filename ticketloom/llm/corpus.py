@@ -79,6 +79,11 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
     return stored
 
 
+def discard(step: Stored) -> None:
+    """Remove what ``store`` wrote, once nothing will read it again."""
+    _remove(step.frame.sparkSession, [step.scratch])
+
+
 def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job ``store`` its result, and then remove the steps that it stored on the way."""
 

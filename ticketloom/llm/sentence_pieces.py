@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 from ticketloom.errors import InvalidInput, require_columns
 from ticketloom.llm import symbols as sym
-from ticketloom.llm.corpus import Corpus, store, text_udf, with_fields
+from ticketloom.llm.corpus import Corpus, discard, store, text_udf, with_fields
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -35,7 +35,6 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _VERBATIM = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # Text that is split at a time. The more, the fewer distinct chunks per chunk that it holds.
 _TEXT_BYTES = 2**22
-_SLOT = np.dtype("<i4")
 
 
 @dataclass(frozen=True)
@@ -113,37 +112,40 @@ def encode(docs: DataFrame, model: PieceModel, common_bytes: int = 2**24) -> Dat
         The documents with ``ids`` and ``n_tokens``, the number of those.
     """
     corpus = Corpus.of(docs)
-    table = store(chunk_table(corpus.rows, model)).frame
-    is_common = _most_used(table, common_bytes)
-    common = table.where(is_common).select("chunk", "ids").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([c.combine_chunks() for c in common.columns])
+    packed_ids = F.arrow_udf(_packed_ids, "binary")("ids")
+    table = store(chunk_table(corpus.rows, model).withColumn("ids", packed_ids))
+    is_common = _most_used(table.frame, common_bytes)
+    common = table.frame.where(is_common).toArrow().sort_by([("uses", "descending")])
+    columns = [common[name].combine_chunks() for name in ("chunk", "ids")]
+    shared = docs.sparkSession.sparkContext.broadcast(columns)
 
     def rare_chunks(texts: pa.Array) -> pa.Array:
         chunks, bounds = model.chunks(texts)
-        is_rare = _slots(chunks, shared.value[0]) < 0
+        is_rare = _slots(chunks, shared.value[0]) == 0
         return sym.list_array(chunks.filter(is_rare), sym.bounds_of(is_rare)[bounds])
 
     def packed_slots(texts: pa.Array) -> pa.Array:
         chunks, bounds = model.chunks(texts)
-        slots = _slots(chunks, shared.value[0])
-        return sym.binary_array(slots.view(np.uint8), bounds * _SLOT.itemsize)
+        return sym.to_varints(_slots(chunks, shared.value[0]), bounds)
 
     def assemble(slots: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        return _assembled(slots, shared.value[1], rare_ids.flatten())
+        return _assembled(slots, shared.value[1], pc.split_pattern(rare_ids, b"\0").flatten())
 
     listed = text_udf(rare_chunks, "array<binary>", _TEXT_BYTES)("text")
-    rare = (
-        corpus.select(F.posexplode_outer(listed).alias("position", "chunk"))
-        .join(table.where(~is_common).hint("merge"), "chunk")
-        .repartition("doc")
-        .groupBy("doc")
-        .agg(F.expr("sort_array(collect_list(struct(position, ids))).ids AS ids"))
-    )
+    asked = corpus.select(F.posexplode_outer(listed).alias("position", "chunk"))
+    answers = table.frame.where(~is_common).hint("merge")
+    found = store(asked.join(answers, "chunk").select("doc", "position", "ids"))
+    discard(table)
+    in_order = "sort_array(collect_list(struct(position, string(ids) AS ids))).ids"
+    joined = F.expr(f"binary(array_join({in_order}, char(0))) AS ids")
+    rare = store(found.frame.repartition("doc").groupBy("doc").agg(joined))
+    discard(found)
+
     # Slots are far shorter than their text, which then moves only if the caller goes on to use it.
     slots = text_udf(packed_slots, "binary", _TEXT_BYTES)("text")
     slotted = Corpus(corpus.rows.withColumn("n_tokens", slots), corpus.key)
     encoded = text_udf(assemble, "ids array<int>, n_tokens long")("n_tokens", "ids")
-    return with_fields(slotted.attach(store(rare).lookup()), encoded)
+    return with_fields(slotted.attach(rare.frame), encoded)
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
@@ -162,7 +164,7 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
 def _most_used(table: DataFrame, max_bytes: int) -> Column:
     """A filter for the most used rows of a chunk table, which hold at most ``max_bytes``."""
     # Chunks are ranked by their uses per byte, so that one very long chunk cannot fill the room.
-    size = F.expr("8L + octet_length(chunk) + 4L * size(ids)")
+    size = F.expr("8L + octet_length(chunk) + octet_length(ids)")
     level = F.floor(8 * F.log2(F.col("uses") / size))
     levels = table.groupBy(level.alias("level")).agg(F.sum(size).alias("bytes")).toArrow()
     levels = levels.sort_by([("level", "descending")])
@@ -170,18 +172,23 @@ def _most_used(table: DataFrame, max_bytes: int) -> Column:
     return level > too_low[0].as_py() if len(too_low) else F.lit(True)
 
 
+def _packed_ids(ids: pa.Array) -> pa.Array:
+    """Lists of ids as bytes. They count from 1 there, so that a byte of 0 can separate lists."""
+    bounds = sym.bounds_of(pc.list_value_length(ids).to_numpy())
+    return sym.to_varints(ids.flatten().to_numpy() + 1, bounds)
+
+
 def _slots(chunks: pa.Array, common: pa.Array) -> np.ndarray:
-    """The place of each chunk among the common ones, or -1."""
-    return pc.index_in(chunks, common).fill_null(-1).to_numpy().astype(_SLOT)
+    """The place of each chunk among the common ones from 1, or 0 for a rare one."""
+    return pc.index_in(chunks, common).fill_null(-1).to_numpy() + 1
 
 
-def _assembled(packed: pa.Array, common_ids: pa.Array, rare_ids: pa.Array) -> pa.Array:
-    """Replace each text's slots by ids. The n-th slot of -1 takes the n-th of ``rare_ids``."""
-    texts = sym.Bytes(packed)
-    slots = texts.data.view(_SLOT)
-    is_rare = slots < 0
-    lists = pa.concat_arrays([common_ids.take(slots[~is_rare]), rare_ids.cast(common_ids.type)])
+def _assembled(packed_slots: pa.Array, common_ids: pa.Array, rare_ids: pa.Array) -> pa.Array:
+    """Replace each text's slots by ids. The n-th slot of 0 takes the n-th of ``rare_ids``."""
+    slots, text_bounds = sym.from_varints(packed_slots)
+    is_rare = slots == 0
+    lists = pa.concat_arrays([common_ids.take(slots[~is_rare] - 1), rare_ids])
     place = np.where(is_rare, np.cumsum(is_rare) + (~is_rare).sum(), np.cumsum(~is_rare)) - 1
-    in_order = lists.take(place)
-    bounds = in_order.offsets.to_numpy().astype(np.int64)[texts.bounds // _SLOT.itemsize]
-    return sym.struct_array(ids=sym.list_array(in_order.values, bounds), n_tokens=np.diff(bounds))
+    in_order = sym.Bytes(lists.take(place))
+    ids, bounds = sym.from_varints(sym.binary_array(in_order.data, in_order.bounds[text_bounds]))
+    return sym.struct_array(ids=sym.list_array(ids - 1, bounds), n_tokens=np.diff(bounds))

@@ -114,6 +114,31 @@ def substrings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Ar
     return binary_array(gather(data, starts, stops), bounds_of(stops - starts))
 
 
+def to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between each two bounds as bytes, seven bits to a byte and the lowest first.
+
+    The top bit of a byte says that more follow. Only the number 0 gives a byte of 0.
+    """
+    shifts = np.arange(0, max(int(values.max(initial=0)).bit_length(), 1), 7, values.dtype)
+    rests = values[:, None] >> shifts
+    kept = rests[(rests > 0) | (shifts == 0)]
+    data = kept.astype(np.uint8) | (kept > 0x7F).view(np.uint8) << 7
+    return binary_array(data, np.flatnonzero(np.concatenate(([True], data < 0x80)))[bounds])
+
+
+def from_varints(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit numbers and the bounds that ``to_varints`` was given."""
+    raw = Bytes(packed)
+    edges = np.flatnonzero(np.concatenate(([True], raw.data < 0x80)))
+    values = (raw.data[edges[:-1]] & 0x7F).astype(np.int32)
+    longer, place = np.flatnonzero(np.diff(edges) > 1), 1
+    while len(longer):
+        digits = raw.data[edges[longer] + place].astype(np.int32)
+        values[longer] |= (digits & 0x7F) << 7 * place
+        longer, place = longer[digits >= 0x80], place + 1
+    return values, np.searchsorted(edges, raw.bounds)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number, with zeros after the end."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
