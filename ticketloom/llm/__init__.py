@@ -1,7 +1,7 @@
 """Operators that turn a large collection of documents into training data for language models.
 
-Each takes a DataFrame with an integer ``doc_id`` and a ``text``, and returns its rows with more
-columns. ``queries`` applies them to stored tables. These rules hold for all of them:
+``queries`` applies them to stored tables. All but ``hard_negatives`` take a DataFrame with an
+integer ``doc_id`` and a ``text``, and return its rows with more columns. These rules hold for them:
 
 - A null text is read as an empty one, and a text of any length is read whole.
 - An empty table gives an empty result with the usual columns.
