@@ -23,8 +23,8 @@ from ticketloom.llm.suffix_arrays import (
     sortable_pieces,
     suffix_array,
 )
-from ticketloom.llm.suffix_trees import remove_repeated_words
-from ticketloom.llm.symbols import Bytes
+from ticketloom.llm.suffix_trees import collapsed_pieces, grouped_leaves, remove_repeated_words
+from ticketloom.llm.symbols import Bytes, Words
 
 
 @given(st.lists(st.sampled_from([1, 2, 255]), min_size=1, max_size=60).map(bytes))
@@ -114,6 +114,30 @@ def test_repeated_words(spark, length, group):
     assert kept == brute_force.repeated_words(dict(enumerate(texts)), length)
 
 
+def word_passages(spark, texts, length):
+    rows = documents(spark, texts).selectExpr("doc_id AS doc", "0 AS start", "binary(text) AS text")
+    return Passages(rows, Words, length, sum(len(text.split()) - length + 1 for text in texts))
+
+
+def test_one_copy_of_a_long_text_stands_for_all_in_pieces_of_bounded_length(spark):
+    long = prose(random.Random(6), 3000) + " again" * 2000
+    passages = word_passages(spark, [long, long.replace(" ", " \n"), long], 13)
+    pieces = collapsed_pieces(passages, 2**16).collect()
+    assert all((piece.text is None) == (piece.doc > 0) for piece in pieces)
+    assert sum(piece.stop - piece.start - 12 for piece in pieces) == passages.windows
+    assert max(piece.stop - piece.start for piece in pieces) <= 140
+
+
+def test_a_frequent_window_is_shared_among_groups_that_each_get_its_first_leaf(spark, limits):
+    passages = word_passages(spark, [f"b{n} so on a{n}" for n in range(600)], 2)
+    with limits(broadcast_bytes=0):
+        leaves = grouped_leaves(passages, 30).collect()
+    frequent = [leaf for leaf in leaves if leaf.path == b"so on"]
+    assert {leaf.doc for leaf in frequent} == set(range(600))
+    assert {leaf.group for leaf in frequent} == {leaf.group for leaf in frequent if leaf.doc == 0}
+    assert np.bincount([leaf.group for leaf in leaves]).max() < 200
+
+
 def test_the_first_document_and_the_spacing_around_a_repeat_stay(spark):
     docs = documents(spark, ["a b c a b c", "x\ta  b\nc\ny", "A b c"])
     assert by_id(remove_repeated_words(docs, 3), "text") == {

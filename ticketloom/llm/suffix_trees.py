@@ -1,43 +1,47 @@
 """Remove passages that an earlier document has, with a prefix-partitioned suffix tree of words.
 
-The top of the tree is counted by Spark: a prefix with too many suffixes for a task is lengthened
-until it has few enough. The subtrees below those prefixes are dealt into groups, and each group is
-built on its own (Mansour, Allam, Skiadopoulos and Kalnis 2011, arXiv:1109.6884).
+The top of the tree is counted by Spark and kept as tables: a prefix with too many suffixes for a
+task is lengthened until it has few enough. The subtrees below those prefixes are dealt into groups,
+and each group is built on its own (Mansour, Allam, Skiadopoulos and Kalnis 2011, arXiv:1109.6884).
 
 An internal node at a depth of ``min_words`` is a repeat. For one of its leaves, the repeat is
 maximal on the right if no earlier document follows the leaf into its branch, and maximal on the
-left if none has the same word before it. Only these ends leave a task. So the tree is never needed
-below that depth, and a repeat of any length comes out as one span.
+left if none has the same word before it. Only these ends leave a task, so the tree is never needed
+below that depth.
+
+Equal text would only add equal paths. So passages are first cut into pieces where their own words
+say, and the pieces of one document stand in the tree for all equal ones. Hashes only decide where
+text goes: every repeat rests on equal words.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput
 from ticketloom.kernels.batches import run_starts
 from ticketloom.llm import symbols as sym
-from ticketloom.llm.corpus import Corpus, self_cleaning, store, text_udf, with_fields
-from ticketloom.llm.repeats import (
-    SPANS,
-    Router,
-    Windows,
-    cut_spans,
-    dealt,
-    pack,
-    plan_routes,
-    runs,
-    shared_passages,
+from ticketloom.llm.corpus import (
+    Corpus,
+    discard,
+    group_count,
+    self_cleaning,
+    store,
+    text_udf,
+    with_fields,
 )
+from ticketloom.llm.repeats import SPANS, Passages, Windows, cut_spans, runs, shared_passages
+from ticketloom.runtime import Stored
 
-# A suffix, the bytes of its path, and whether that has the word before it and after its window.
-_LEAF = np.dtype([("doc", "i8"), ("start", "i4"), ("size", "i4"), ("before", "?"), ("after", "?")])
 _ENDS = "doc long, word int, opens boolean"
+# A piece starts at a window whose hash is below those of so many windows on either side.
+_CUT_RADIUS = 12
+_PIECE_WINDOWS = 128
 
 
 def remove_repeated_words(
@@ -72,22 +76,18 @@ def maximal_repeats(
     """For each ``doc`` that repeats earlier ones, the ``spans`` of words, which may overlap."""
     if min_words < 2:
         raise InvalidInput(f"min_words must be at least 2, not {min_words}")
-    texts = corpus.select(F.lit(0).alias("start"), "text")
-    passages = shared_passages(corpus, texts, sym.Words, min_words, across_documents=True)
-    lengths = sorted({min(2**level, min_words) for level in range(min_words.bit_length() + 1)})
-    prefixes = [partial(Windows.prefixes, length=length) for length in lengths]
-    router = plan_routes(passages, prefixes, group_suffixes)
+    pieces = collapsed_pieces(_shared(corpus, min_words), group_suffixes)
+    passages = _still_shared(pieces.where("text IS NOT NULL"), min_words)
+    leaves = grouped_leaves(passages, group_suffixes)
 
-    def build(packs: pa.Table) -> pa.Table:
-        return _repeat_ends(packs, min_words)
+    def build(group: pa.Table) -> pa.Table:
+        return _repeat_ends(group, min_words)
 
-    found = []
+    both_ends = "stack(2, start, true, stop, false) AS (word, opens)"
+    found = [pieces.where("text IS NULL").selectExpr("doc", both_ends)]
     for wave in range(waves):
-        leaves = partial(_leaves, router=router, wave=wave, waves=waves)
-        packs = passages.scan(leaves, "group long, records binary, paths binary")
-        found.append(store(packs.groupBy("group").applyInArrow(build, _ENDS)).frame)
-    if len(router.firsts[0]):
-        found.append(passages.scan(partial(_frequent_ends, router=router), _ENDS))
+        some = leaves.where(F.col("group") % waves == wave)
+        found.append(store(some.groupBy("group").applyInArrow(build, _ENDS)).frame)
 
     def in_order(wanted):
         return F.sort_array(F.collect_list(F.when(wanted, F.col("word"))))
@@ -96,6 +96,72 @@ def maximal_repeats(
     return reduce(DataFrame.unionByName, found).groupBy("doc").agg(spans.alias("spans"))
 
 
+def collapsed_pieces(passages: Passages, per_group: int) -> DataFrame:
+    """Rows ``(piece, doc, start, stop, text)`` that hold each window of the passages once.
+
+    A piece has no ``text`` if it was found equal to one of an earlier document. Equal pieces with
+    over ``per_group`` words in all are compared in several parts, each of which keeps its first.
+    """
+    cut = store(passages.scan(_pieces, "doc long, start int, stop int, text binary"))
+    keyed = cut.frame.withColumn("key", F.xxhash64("text"))
+    parts = F.expr(f"ceil(sum(stop - start) / {per_group}) AS parts")
+    crowded = store(keyed.groupBy("key").agg(parts).where("parts > 1"))
+    part = F.pmod(F.xxhash64("doc", "start"), "parts")
+    is_first = F.col("doc") == F.min("doc").over(Window.partitionBy("text", part))
+    pieces = keyed.join(crowded.lookup(), "key", "left").select(
+        "doc", "start", "stop", F.when(is_first, F.col("text")).alias("text")
+    )
+    numbered = store(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    discard(cut)
+    return numbered.frame
+
+
+def grouped_leaves(passages: Passages, per_group: int) -> DataFrame:
+    """The suffixes of single-spaced passages, each in the ``group`` of its shortest rare prefix.
+
+    A whole window that is still too frequent is a deep node with too many leaves. They are shared
+    among several groups, and each of those also gets the first leaf to compare them with.
+
+    Returns:
+        ``group``, ``doc``, ``start``, and the words of the window as ``path``. That also has the
+        word ``before`` and the word ``after`` them, where these columns are true.
+    """
+    depth, groups = passages.length, group_count(passages.frame, passages.windows, per_group)
+    suffixes = (
+        passages.frame.selectExpr("doc", "start", "split(string(text), ' ') AS words")
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("words") - depth + 1)))
+        .withColumns(
+            {
+                "start": F.expr("start + at - 1"),
+                "before": F.expr("at > 1"),
+                "after": F.expr(f"at + {depth} <= size(words)"),
+                "prefix": F.lit(""),
+                "crowd": F.expr("struct(1L AS parts, struct(doc, start) AS first)"),
+            }
+        )
+    )
+    crowd = F.expr(f"struct(ceil(count(*) / {per_group}) AS parts, min((doc, start)) AS first)")
+    is_crowded = F.col("crowd").isNotNull()
+    for length in sorted({min(2**level, depth) for level in range(depth.bit_length() + 1)}):
+        longer = F.when(is_crowded, _words(F.col("at"), F.lit(length))).otherwise(F.col("prefix"))
+        suffixes = suffixes.withColumn("prefix", longer)
+        counts = suffixes.where(is_crowded).groupBy("prefix").agg(crowd.alias("crowd"))
+        crowded = store(counts.where("crowd.parts > 1"))
+        suffixes = suffixes.drop("crowd").join(crowded.lookup(), "prefix", "left")
+        if not crowded.rows:
+            break
+    else:
+        suffixes = _ending_at(suffixes, crowded, depth)
+
+    parts = """if(crowd.first = (doc, start),
+        sequence(0, crowd.parts - 1), array(pmod(xxhash64(doc, start), crowd.parts)))"""
+    group = F.pmod(F.xxhash64("prefix", "part"), F.lit(groups)).alias("group")
+    path = _words(F.expr("at - int(before)"), F.expr(f"{depth} + int(before) + int(after)"))
+    return suffixes.withColumn("part", F.explode(F.expr(parts))).select(
+        group, "doc", "start", "before", "after", path.cast("binary").alias("path")
+    )
+
+
 class Subtrees:
     """The suffix trees of one group, grown from the root down, one word of depth at a time.
 
@@ -129,13 +195,11 @@ class Subtrees:
         return follows
 
 
-def _repeat_ends(packs: pa.Table, depth: int) -> pa.Table:
+def _repeat_ends(leaves: pa.Table, depth: int) -> pa.Table:
     """Build the subtrees of one group, and read the ends of maximal repeats off the deep nodes."""
-    leaves = sym.Bytes(packs["records"]).data.view(_LEAF)
-    doc, start, size, before, after = (np.ascontiguousarray(leaves[name]) for name in _LEAF.names)
+    doc, start, before, after = (leaves[c].to_numpy() for c in ("doc", "start", "before", "after"))
     # Most paths come several times, and are split into words only once.
-    spelled = sym.Bytes(packs["paths"]).data
-    paths = sym.binary_array(spelled, sym.bounds_of(size)).dictionary_encode()
+    paths = leaves["path"].combine_chunks().dictionary_encode()
     split = sym.Words(paths.dictionary)
     words = split.spellings().dictionary_encode().indices.to_numpy()
     path = split.bounds[paths.indices.to_numpy()] + before
@@ -153,39 +217,54 @@ def _repeat_ends(packs: pa.Table, depth: int) -> pa.Table:
     return pa.table(_ends(doc[opens], start[opens], doc[closes], start[closes] + depth))
 
 
-def _leaves(windows: Windows, router: Router, wave: int, waves: int) -> pa.RecordBatch:
-    """The suffixes of one wave, as a row per group with the words of their paths."""
-    keys, frequent = router.route(windows)
-    group = dealt(keys, router.groups)
-    # A frequent window has spans of its own, so a repeat ends there as it does at a passage's edge.
-    in_tree = np.append(windows.valid & ~frequent, False)
-    at = np.flatnonzero(in_tree[:-1] & (group % waves == wave))
-    leaves = np.zeros(len(at), _LEAF)
-    leaves["doc"], leaves["start"] = windows.places(at)
-    leaves["before"], leaves["after"] = in_tree[at - 1], in_tree[at + 1]
+def _shared(corpus: Corpus, min_words: int) -> Passages:
+    texts = corpus.select(F.lit(0).alias("start"), "text")
+    return shared_passages(corpus, texts, sym.Words, min_words, across_documents=True)
+
+
+def _still_shared(pieces: DataFrame, min_words: int) -> Passages:
+    """The passages of these pieces that another of them may have too, placed in their documents."""
+    shared = _shared(Corpus(pieces, "piece"), min_words)
+    placed = shared.frame.toDF("piece", "offset", "text").join(pieces.drop("text"), "piece")
+    placed = placed.selectExpr("doc", "start + offset AS start", "text")
+    return Passages(store(placed).frame, sym.Words, min_words, shared.windows)
+
+
+def _pieces(windows: Windows) -> pa.RecordBatch:
+    """Single-spaced pieces of bounded length, which equal passages mostly cut at equal places."""
+    most = np.iinfo(np.uint64).max
+    keys = np.where(windows.valid, windows.prefixes(windows.length), most)
+    margin = np.full(_CUT_RADIUS, most, np.uint64)
+    least = sym.slide(np.concatenate((margin, keys, margin)), _CUT_RADIUS, np.minimum)
+    is_cut = keys < np.minimum(least[: len(keys)], least[_CUT_RADIUS + 1 :])
+    first, count = runs(windows.valid, np.cumsum(is_cut))
+    run, part = sym.unroll(-(-count // _PIECE_WINDOWS))
+    size = np.minimum(count[run] - part * _PIECE_WINDOWS, _PIECE_WINDOWS) + windows.length - 1
+    first = first[run] + part * _PIECE_WINDOWS
 
     words = windows.symbols
     spaced = sym.gather(np.append(words.data, np.uint8(0)), words.starts, words.stops + 1)
-    word_bounds = sym.bounds_of(words.stops + 1 - words.starts)
-    spaced[word_bounds[1:] - 1] = sym.SPACE
-    starts = word_bounds[at - leaves["before"]]
-    stops = word_bounds[at + windows.length + leaves["after"]]
-    leaves["size"] = stops - starts
-
-    columns, order, bounds = pack(group[at], leaves)
-    paths = sym.gather(spaced, starts[order], stops[order])
-    paths = sym.binary_array(paths, sym.bounds_of(leaves["size"][order])[bounds])
-    return pa.record_batch(columns | {"paths": paths})
-
-
-def _frequent_ends(windows: Windows, router: Router) -> pa.RecordBatch:
-    """The repeats under deep nodes with too many leaves for a task, which counting has found."""
-    keys, frequent = router.route(windows)
-    at = np.flatnonzero(frequent)
-    frequent[at] = windows.places(at)[0] != router.first_places(keys[at])[0]
-    first, count = runs(frequent)
+    bounds = sym.bounds_of(words.stops + 1 - words.starts)
+    spaced[bounds[1:] - 1] = sym.SPACE
+    text = sym.substrings(spaced, bounds[first], bounds[first + size] - 1)
     doc, start = windows.places(first)
-    return pa.record_batch(_ends(doc, start, doc, start + count + (windows.length - 1)))
+    stop = (start + size).astype(np.int32)
+    return pa.record_batch({"doc": doc, "start": start, "stop": stop, "text": text})
+
+
+def _words(first: Column, count: Column) -> Column:
+    return F.concat_ws(" ", F.slice("words", first, count))
+
+
+def _ending_at(suffixes: DataFrame, frequent: Stored, depth: int) -> DataFrame:
+    """End repeats on both sides of each frequent window, as no group sees all its branches."""
+    for side, step in (("before", -1), ("after", 1)):
+        beside = F.when(F.col(side), _words(F.col("at") + step, F.lit(depth)))
+        marks = frequent.lookup().selectExpr("prefix AS beside", "true AS is_edge")
+        marked = suffixes.withColumn("beside", beside).join(marks, "beside", "left")
+        goes_on = F.expr(f"{side} AND is_edge IS NULL AND crowd IS NULL")
+        suffixes = marked.withColumn(side, goes_on).drop("beside", "is_edge")
+    return suffixes
 
 
 def _ends(
