@@ -139,6 +139,16 @@ def test_a_template_with_many_codes_beyond_one_task(spark, limits):
         assert labels_of(items(spark, texts, "string"), 0.5) == expected_labels(counts, 0.5)
 
 
+def test_blocked_templates_beyond_one_task_keep_their_weakest_pairs(spark, limits):
+    texts = [[*("abcdefgh", "pqrstuvwxyz", "ab")[row % 3], str(row)] for row in range(150)]
+    counts = [[word in text for word in sorted(set().union(*texts))] for text in texts]
+    with limits(task_rows=40):
+        labels = complete_linkage(items(spark, texts, "string"), ["program"], 0.85, RARE_WORDS)
+    rows = labels.frame.collect()
+    assert {row.id: row.cluster_id for row in rows} == expected_labels(counts, 0.85)
+    assert all(row.weakest == round((8 / 9, 11 / 12, 1)[row.id % 3], 12) for row in rows)
+
+
 def test_blocking_by_rare_words_loses_no_cluster(spark, limits):
     random = np.random.default_rng(7)
     bases = random.zipf(1.3, (40, 7)) % 60

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -103,17 +104,25 @@ class Reach:
     """For each row of some tasks, sorted by task and side, the range of rows it is compared with.
 
     Many small tasks thus share one matrix product. Each pair comes up once, from its earlier row,
-    or with ``both_ways`` from each of its rows.
+    or with ``both_ways`` from each of its rows. Rows of one ``camp`` meet the same others.
     """
 
     def __init__(self, task: np.ndarray, side: np.ndarray | int = BOTH, both_ways: bool = False):
         place = 3 * task + side
+        self.task, self.camp = task, place
         facing = np.where(side == BOTH, place, 3 * task + (LEFT + RIGHT - side))
         self.start = np.searchsorted(place, facing, "left")
         self.stop = np.searchsorted(place, facing, "right")
         if not both_ways:
             self.start = np.maximum(self.start, np.arange(1, len(task) + 1))
 
+    def among(self, rows: np.ndarray) -> Reach:
+        """The same pairs among some ascending rows, which are numbered anew."""
+        part = copy(self)
+        part.task, part.camp = self.task[rows], self.camp[rows]
+        part.start, part.stop = np.searchsorted(rows, [self.start[rows], self.stop[rows]])
+        return part
+
     def strips(self) -> Iterator[tuple[np.ndarray, slice]]:
         """A few rows at a time, with the span of rows that they reach between them."""
         active = np.flatnonzero(self.start < self.stop)

@@ -16,8 +16,10 @@ from ticketloom.functions.vectors import SIMILARITY_PLACES
 from ticketloom.kernels.batches import (
     STRIP_ROWS,
     Reach,
+    binaries_of,
     codes_of,
     expand,
+    joined,
     matrix_of,
     run_starts,
     unit_rows,
@@ -40,6 +42,13 @@ class Space:
         """The similarity of every row to every column, rounded to ``SIMILARITY_PLACES``."""
         raise NotImplementedError
 
+    def profiles(self, task: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each row, and its similarity to the rows of its task with that number.
+
+        Such rows are equally similar to any third row of the task. By default each has its own.
+        """
+        return np.arange(len(task)), np.ones(len(task))
+
     def scores_above(
         self, reach: Reach, floor: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -105,6 +114,17 @@ class WordCounts(Space):
         dots /= np.sqrt(np.outer(self.square[rows], self.square[columns]))
         return np.round(dots, SIMILARITY_PLACES, out=dots)
 
+    def profiles(self, task: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row = np.repeat(np.arange(len(task)), np.diff(self.offsets))
+        use = codes_of(pa.chunked_array([task[row] << 32 | self.word]))
+        shared = np.bincount(use)[use] > 1
+        row, count = row[shared], self.count[shared]
+        entries = binaries_of((self.word[shared] << 32 | count)[:, None].view(np.uint8))
+        spelled = joined(entries, np.searchsorted(row, np.arange(len(task) + 1)))
+        profile = self.square.astype(np.int64) * len(task) + codes_of(pa.chunked_array([spelled]))
+        mutual = np.bincount(row, count**2, len(task)) / self.square
+        return codes_of(pa.chunked_array([profile])), mutual.round(SIMILARITY_PLACES)
+
     def _counts(self, entries: np.ndarray, owner: np.ndarray, words: np.ndarray) -> np.ndarray:
         counts = np.zeros((owner[-1] + 1, len(words)))
         wanted = np.isin(self.word[entries], words)

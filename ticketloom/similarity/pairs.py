@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import InvalidInput
 from ticketloom.kernels.batches import Reach, codes_of, expand, matrix_of, run_starts, unit_rows
-from ticketloom.kernels.forest import connect
-from ticketloom.kernels.scans import links_above, weakest_partners
+from ticketloom.kernels.look_alikes import LookAlikes
+from ticketloom.kernels.scans import links_above
 from ticketloom.kernels.spaces import space_of
 from ticketloom.runtime import lookup, materialize, spill
 from ticketloom.similarity.blocking import Blocking
@@ -97,13 +97,7 @@ def chains_in(tiling: Tiling, threshold: float) -> DataFrame:
     def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
         table, reach = _unmet_pairs(table, task)
         ids, weight = table["id"].to_numpy(), table["weight"].to_numpy()
-        root, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-        for rows, columns, scores in space_of(table["features"]).scores_above(reach, threshold):
-            close = scores > threshold
-            links[rows] += np.einsum("ij,j->i", close, weight[columns])
-            links[columns] += np.einsum("ij,i->j", close, weight[rows])
-            i, j = np.nonzero(close & (root[rows, None] != root[columns]))
-            root = connect(root, rows[i], columns[j])
+        root, links = LookAlikes(table["features"], reach, weight).chains(threshold)
         linked = links > 0
         yield {"id": ids[linked], "family": ids[root[linked]], "links": links[linked]}
 
@@ -170,9 +164,8 @@ def weakest_pairs(items: DataFrame, group: Sequence[str]) -> DataFrame:
 
     def kernel(table: pa.Table, task: np.ndarray) -> Iterator[dict]:
         reach = Reach(task, table["side"].to_numpy(), both_ways=True)
-        weakest, partner, total = weakest_partners(
-            space_of(table["features"]), reach, table["weight"].to_numpy(), np.arange(len(task))
-        )
+        alike = LookAlikes(table["features"], reach, table["weight"].to_numpy())
+        weakest, partner, total = alike.weakest()
         found = {"weakest": np.minimum(weakest, 1), "partner": table["id"].take(partner)}
         yield {name: table[name] for name in keep} | found | {"total": total}
 
@@ -260,6 +253,7 @@ def _unmet_pairs(table: pa.Table, task: np.ndarray) -> tuple[pa.Table, Reach]:
     strangers = np.append(0, np.cumsum(~have_met[order]))
     within_reach = strangers[reach.stop] - strangers[reach.start]
     reach.stop = np.where(have_met[order], reach.start + within_reach, reach.stop)
+    reach.camp = 2 * reach.camp + have_met[order]
     return table.take(order), reach
 
 
