@@ -58,6 +58,25 @@ def test_the_closest_cosines_of_one_tile_and_of_two():
     assert np.allclose(codes.closest_cosines(left, left)[0], within.max(1))
 
 
+@pytest.mark.parametrize("floor", [-1, 0.3, 0.8])
+def test_a_floor_hides_no_cosine_above_it(floor):
+    left, right = np.split(unit_rows(bundles(1800, 2000, 0.4, 64)), [1100])
+    across, within = left @ right.T, left @ left.T - 9 * np.eye(1100)
+    found = *codes.closest_cosines(left, right, floor), codes.closest_cosines(left, left, floor)[0]
+    for got, wanted in zip(found, (across.max(1), across.max(0), within.max(1))):
+        assert (wanted > floor).any()
+        assert np.allclose(np.maximum(got, floor), np.maximum(wanted, floor))
+
+
+def test_settled_rows_are_sent_on_only_to_meet_unsettled_ones(spark, limits):
+    vectors = bundles(600, 200, 0.2, 64)
+    items = items_of(spark, vectors).selectExpr("*", "id % 5 > 0 AS settled")
+    with limits(task_values=64 * 100):
+        sent = screening.tiles_above(items, ["g"], 0.85).rows.select("id")
+    wanted = [(a, b) for a, b, _ in true_pairs(vectors, 0.85) if a % 5 == 0 or b % 5 == 0]
+    assert set(rows_of(sent)) == {(row,) for pair in wanted for row in pair}
+
+
 @pytest.mark.parametrize(
     "threshold, code_bits, broadcast_bytes", [(0.85, 6, 2**26), (0.6, 2, 0), (-0.9, 8, 2**26)]
 )
