@@ -1,5 +1,7 @@
 """The in-task helpers against their definitions, on many small inputs full of ties."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -104,3 +106,22 @@ def test_whole_runs_keeps_all_rows_and_cuts_no_run(keys, size):
     tables = [table["k"].to_pylist() for table in whole_runs(batches, ["k"])]
     assert sum(tables, []) == keys
     assert sum(len(set(table)) for table in tables) == len(set(keys))
+
+
+def test_small_tasks_of_wide_rows_come_in_bounded_portions():
+    batch = pa.record_batch({"k": np.arange(9000) // 3, "text": [""] * 6000 + ["x" * 9000] * 3000})
+    tables = list(whole_runs([batch], ["k"]))
+    assert pa.concat_tables(tables) == pa.table(batch)
+    assert all(table.num_rows % 3 == 0 and table.nbytes < 5 * 2**20 for table in tables)
+
+
+def test_scoring_many_texts_takes_little_more_memory_than_their_scores():
+    words = np.random.default_rng(0).integers(300, size=(40_000, 6))
+    space = WordCounts(pa.chunked_array([words.astype(str).tolist()]))
+    tracemalloc.start()
+    scores = space.exact(np.arange(128), np.arange(len(words)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    left, right = ([np.bincount(w, minlength=300) for w in s] for s in (words[:128], words[::97]))
+    assert np.allclose(scores[:, ::97], linkage.cosines(left, right))
+    assert peak < 2 * scores.nbytes

@@ -15,6 +15,9 @@ LEFT, RIGHT, BOTH = 0, 1, 2
 # Rows scored at a time: enough for a fast matrix product, few enough to keep the scores in cache.
 STRIP_ROWS = 128
 
+# A kernel needs many times the bytes of its rows, so small tasks reach it in portions of this size.
+_PORTION_BYTES = 2**22
+
 
 def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long numeric lists as a matrix of doubles."""
@@ -82,12 +85,13 @@ def expand(offsets: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no run of equal keys is cut in two."""
+    """Regroup sorted batches so that no run of equal keys is cut in two.
+
+    Beyond its first run, a table holds a bounded number of bytes, however wide its rows are.
+    """
     held: list[pa.RecordBatch] = []
     held_key = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in _portions(batches):
         last_key = batch.select(keys)[-1:]
         if held and last_key.equals(held_key):
             held.append(batch)
@@ -100,6 +104,14 @@ def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterat
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows > 1 and batch.nbytes > _PORTION_BYTES:
+            yield from _portions([batch[: batch.num_rows // 2], batch[batch.num_rows // 2 :]])
+        elif batch.num_rows:
+            yield batch
+
+
 class Reach:
     """For each row of some tasks, sorted by task and side, the range of rows it is compared with.
 

@@ -31,6 +31,7 @@ _SCALE = 10.0**SIMILARITY_PLACES
 _COLUMNS_IN_CACHE = 1024
 _WORD_BUCKETS = 128
 _WORDS_AT_A_TIME = 256
+_TEXTS_AT_A_TIME = 4096
 
 
 class Space:
@@ -105,6 +106,13 @@ class WordCounts(Space):
         np.add.at(self.sketch, (row, bucket), self.count / np.sqrt(self.square[row]))
 
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        scores = np.empty((len(rows), len(columns)))
+        for first in range(0, len(columns), _TEXTS_AT_A_TIME):
+            some = slice(first, first + _TEXTS_AT_A_TIME)
+            scores[:, some] = self._cosines(rows, columns[some])
+        return scores
+
+    def _cosines(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         left, right = expand(self.offsets, rows), expand(self.offsets, columns)
         shared = np.intersect1d(self.word[left[0]], self.word[right[0]])
         dots = np.zeros((len(rows), len(columns)))
