@@ -6,6 +6,7 @@ from tests.brute_force import linkage
 from tests.support import rows_of
 from ticketloom.similarity.blocking import RANDOM_CELLS, RARE_WORDS
 from ticketloom.similarity.pairs import blocked_tiles, chains_in, pairs_above
+from ticketloom.similarity.tiles import pair_tiles
 
 
 def items_of(spark, features, kind):
@@ -51,3 +52,10 @@ def test_a_template_is_scored_in_only_one_of_the_blocks_that_its_texts_share(spa
     with limits(task_rows=40):
         chains = chains_in(blocked_tiles(items, ["g"], 0.85, RARE_WORDS), 0.85)
     assert sorted(rows_of(chains)) == [(row, 0, 89) for row in range(90)]
+
+
+def test_tiles_of_texts_are_sized_by_the_memory_that_words_take(spark, limits):
+    items = items_of(spark, [map(str, range(row, row + 60)) for row in range(600)], "string")
+    with limits(task_values=64 * 800):
+        tiling = pair_tiles(items, ["g"])
+    assert max(rows_of(tiling.rows.groupBy(*tiling.keys).count().select("count")))[0] < 150

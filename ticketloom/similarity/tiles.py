@@ -14,7 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +31,8 @@ _FEW_COPIES = 8
 
 # However short its features, a row takes about as much memory as this many vector elements.
 _MIN_ROW_VALUES = 64
+# A word that is being numbered and counted takes as much as this many.
+_WORD_VALUES = 8
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ def crowded_groups(items: DataFrame, group: Sequence[str], also_above: int | Non
     sizes = items.groupBy(*group).agg(
         F.expr("count(*) AS group_rows"),
         F.expr("min(id) AS first_id"),
-        _tile_count(items.sparkSession).alias("tiles"),
+        _tile_count(items).alias("tiles"),
     )
     # A task holds two tiles, so a group of two needs no cutting.
     sizes = sizes.withColumn("tiles", F.expr("if(tiles > 2, tiles, 1)"))
@@ -199,8 +201,8 @@ def probe_tiles(
     """
     rows, is_query = _facing(queries, corpus), F.col("side") == LEFT
     grid = rows.groupBy(*group).agg(
-        _tile_count(rows.sparkSession, f"side = {LEFT}").alias("_down"),
-        _tile_count(rows.sparkSession, f"side = {RIGHT}").alias("_across"),
+        _tile_count(rows, f"side = {LEFT}").alias("_down"),
+        _tile_count(rows, f"side = {RIGHT}").alias("_across"),
     )
     down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
     extent = {"tasks": F.sum(down * across), "copies": F.max(F.greatest(down, across))}
@@ -267,15 +269,17 @@ def _facing(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
 
 
-def _tile_count(spark: SparkSession, counted: str = "true") -> Column:
+def _tile_count(rows: DataFrame, counted: str = "true") -> Column:
     """An aggregate: into how many tiles to cut the ``counted`` rows of a group.
 
     Every row is shuffled once per tile. So once there are enough tile pairs to keep all cores busy,
     tiles grow as far as memory allows before there are more of them.
     """
-    limits = Limits.of(spark)
+    spark, limits = rows.sparkSession, Limits.of(rows.sparkSession)
     enough = max(3, math.isqrt(8 * spark.sparkContext.defaultParallelism))
     for_time = f"ceil(2 * count_if({counted}) / {limits.task_rows})"
-    values = f"sum(if({counted}, greatest(array_size(features), {_MIN_ROW_VALUES}), 0))"
+    are_words = rows.schema["features"].dataType.elementType == T.StringType()
+    own = f"{_WORD_VALUES if are_words else 1}L * array_size(features)"
+    values = f"sum(if({counted}, greatest({own}, {_MIN_ROW_VALUES}), 0))"
     for_memory = f"ceil(2 * {values} / {limits.task_values})"
     return F.expr(f"greatest(least({for_time}, {enough}), {for_memory}, 1)")
