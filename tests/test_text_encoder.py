@@ -10,6 +10,7 @@ import pytest
 from tests.brute_force import linkage
 from tests.brute_force.expected import scores
 from tests.brute_force.values import strip
+from tests.support import with_shuffled_bytes
 from ticketloom.errors import AuditFailed
 from ticketloom.kernels.batches import unit_rows
 from ticketloom.kernels.ranking import ranking_loss
@@ -99,6 +100,22 @@ def test_shards_learn_one_model_in_any_partitions_and_within_its_room(spark, iss
     assert first.name == second.name and np.allclose(first.vectors, second.vectors, atol=1e-5)
 
 
+def test_training_shuffles_no_more_for_more_partitions(spark):
+    cores, parts = spark.sparkContext.defaultParallelism, 2000
+
+    def one_round(partitions):
+        shards = spark.range(6 * cores, numPartitions=partitions).selectExpr(
+            "id AS shard", "array(1F, float(id)) AS embedding", f"sequence(0, {parts - 1}) AS parts"
+        )
+        state = np.zeros((parts, 3), np.float32)
+        given = shards, state, np.ones(parts), np.zeros(parts), 0
+        return state, with_shuffled_bytes(spark, lambda: text_encoder._train_round(*given))[1]
+
+    (state, few), (same_state, many) = one_round(cores), one_round(6 * cores)
+    assert state.any() and np.allclose(state, same_state, atol=1e-6)
+    assert 0 < many < 1.2 * few
+
+
 def test_vectors_that_have_not_settled_are_refused(issues):
     with pytest.raises(AuditFailed, match="not settled"):
         imitate_encoder(issues, max_rounds=1)

@@ -19,7 +19,7 @@ from math import inf
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.encoders import Encode, Encoder
@@ -122,9 +122,9 @@ def imitate_encoder(
 
     parts = _vocabulary(texts.frame, max_bytes // (4 * dimension))
     numbered = F.arrow_udf(lambda given: _numbered(given.to_pylist(), parts), "array<int>")
-    shard = F.pmod(F.xxhash64("text"), F.lit(-(-texts.rows // _SHARD_ROWS))).alias("shard")
-    coded = texts.frame.select(shard, "text", "embedding", numbered("summary").alias("parts"))
-    shards = materialize(_by_shard(coded, texts.rows).drop("text")).frame
+    dealt = _by_shard(texts.frame, -(-texts.rows // _SHARD_ROWS))
+    coded = dealt.select("shard", "embedding", numbered("summary").alias("parts"))
+    shards = materialize(coded).frame
 
     is_letters = pc.starts_with(parts, LETTERS).to_numpy(zero_copy_only=False)
     scale, hidden = np.where(is_letters, _LETTERS_SCALE, 1), np.where(is_letters, 0, _HIDDEN_WORDS)
@@ -157,15 +157,19 @@ def anchor(
     weight = F.pow(F.lit(2), (F.col("similarity") - _SAME_READING) / _DOUBLING)
     alike = nearest(items, read, group, _ANCHORS).withColumn("weight", weight)
     alike = materialize(alike.where("weight > 0.01")).frame
-    true = stored.select(F.col("id").alias("hit_id"), unit_vector("features").alias("vector"))
+    true = stored.selectExpr("id AS hit_id", "features AS vector")
     pulls = (
         alike.join(lookup(true.join(alike, "hit_id", "left_semi")), "hit_id")
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(hit_rank, weight, vector))) AS pulls"))
     )
-    pulled = """aggregate(pulls, cast(features AS array<double>),
-        (total, pull) -> zip_with(total, pull.vector, (x, y) -> x + pull.weight * y))"""
-    moved = items.join(pulls, "id", "left").withColumn("pulled", F.expr(pulled))
+
+    # Vectors travel as they are stored, at half the size of their unit vectors.
+    def drawn(total: Column, pull: Column) -> Column:
+        return F.zip_with(total, unit_vector(pull["vector"]), lambda x, y: x + pull["weight"] * y)
+
+    pulled = F.aggregate("pulls", F.col("features").cast("array<double>"), drawn)
+    moved = items.join(pulls, "id", "left").withColumn("pulled", pulled)
     features = F.coalesce(unit_vector("pulled").cast("array<float>"), "features")
     return moved.withColumn("features", features).select(*items.columns)
 
@@ -197,12 +201,14 @@ def _vocabulary(texts: DataFrame, most: int) -> pa.Array:
     return pa.concat_arrays([pa.array([ANY_TEXT]), *chosen.sort_by("part")["part"].chunks])
 
 
-def _by_shard(examples: DataFrame, rows: int) -> DataFrame:
-    """Deal the shards out in turn, each in an order that does not depend on the partitions."""
+def _by_shard(examples: DataFrame, shards: int) -> DataFrame:
+    """Deal the shards out evenly, each in an order that does not depend on the partitions."""
     spark = examples.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(-(-rows // _SHARD_ROWS), max(usual, spark.sparkContext.defaultParallelism))
-    dealt = examples.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(shards, cores * -(-usual // cores))
+    examples = examples.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
+    dealt = examples.repartitionById(tasks, F.expr(f"int(shard * {tasks} div {shards})"))
     return dealt.sortWithinPartitions("shard", "text")
 
 
@@ -212,6 +218,7 @@ def _train_round(
     """Move each row of the state by the mean step of the shards that use it. Returns their loss.
 
     A task adds up the steps of its shards, and shuffles one row per part and one for the loss.
+    That is nearly a whole model, so there is only one task per core, however many the examples.
     """
     shared = shards.sparkSession.sparkContext.broadcast((state, scale, hidden))
 
@@ -234,7 +241,8 @@ def _train_round(
         sums = np.add.reduceat(matrix_of(table["step"]), run_starts(part)).astype(np.float32)
         yield {"part": table["part"].take(run_starts(part)), "step": lists_of(sums)}
 
-    trained = shards.mapInArrow(train, "part bigint, step array<float>")
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    trained = shards.coalesce(cores).mapInArrow(train, "part bigint, step array<float>")
     summed = whole_groups(trained, ["part"]).run(add_up, "step array<float>", ["part"], order=[])
     total, found = np.zeros((len(state) + 1, state.shape[1] + 1), np.float32), summed.toArrow()
     shared.destroy()
