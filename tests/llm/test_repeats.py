@@ -13,7 +13,7 @@ from tests.llm import brute_force
 from tests.llm.support import by_id, documents, patchwork, prose, sql_rows, stored_texts
 from tests.support import assert_same_rows, rows_of
 from ticketloom.errors import InvalidInput
-from ticketloom.llm import queries, sql
+from ticketloom.llm import queries, sql, suffix_trees
 from ticketloom.llm.corpus import Corpus
 from ticketloom.llm.repeats import Passages
 from ticketloom.llm.suffix_arrays import (
@@ -138,6 +138,23 @@ def test_a_frequent_window_is_shared_among_groups_that_each_get_its_first_leaf(s
     assert np.bincount([leaf.group for leaf in leaves]).max() < 200
 
 
+def test_the_top_of_the_tree_is_counted_in_one_scan_without_a_join(spark, monkeypatch, plan_of):
+    passages = word_passages(spark, [f"of the a{n} b{n} c{n}" for n in range(900)], 4)
+    steps, store = [], suffix_trees.store
+
+    def recorded(frame, **metrics):
+        steps.append(frame)
+        return store(frame, **metrics)
+
+    monkeypatch.setattr(suffix_trees, "store", recorded)
+    leaves = grouped_leaves(passages, 600).collect()
+    assert ["Join" in plan_of(step) for step in steps] == [False, False]
+    assert sorted(rows_of(steps[0])) == [(1, "of"), (1, "the"), (2, "of the")]
+    assert sorted(rows_of(steps[1])) == [("of", 4), ("the", 2)]
+    assert len(leaves) == len({(leaf.doc, leaf.start) for leaf in leaves}) == passages.windows
+    assert np.bincount([leaf.group for leaf in leaves]).max() < 600
+
+
 def test_the_first_document_and_the_spacing_around_a_repeat_stay(spark):
     docs = documents(spark, ["a b c a b c", "x\ta  b\nc\ny", "A b c"])
     assert by_id(remove_repeated_words(docs, 3), "text") == {

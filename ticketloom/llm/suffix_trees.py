@@ -35,13 +35,16 @@ from ticketloom.llm.corpus import (
     text_udf,
     with_fields,
 )
-from ticketloom.llm.repeats import SPANS, Passages, Windows, cut_spans, runs, shared_passages
+from ticketloom.llm.repeats import SPANS, Passages, Windows, cut_spans, dealt, runs, shared_passages
 from ticketloom.runtime import Stored
 
 _ENDS = "doc long, word int, opens boolean"
+_CROWD = "struct<parts: long, first: struct<doc: long, start: int>>"
 # A piece starts at a window whose hash is below those of so many windows on either side.
 _CUT_RADIUS = 12
 _PIECE_WINDOWS = 128
+# Prefixes are counted in so many steps to a full group, and are crowded from this share of one.
+_COUNT_STEPS, _NEARLY_FULL = 256, 3 / 4
 
 
 def remove_repeated_words(
@@ -116,9 +119,40 @@ def collapsed_pieces(passages: Passages, per_group: int) -> DataFrame:
     return numbered.frame
 
 
+def crowded_prefixes(passages: Passages, per_group: int) -> Stored:
+    """The ``length`` and ``prefix`` of the nodes whose suffixes fill a group, or nearly do.
+
+    One scan counts all suffixes at all lengths, and none of them becomes a row. A chunk rounds its
+    counts to whole steps, up or down without bias, so it emits about one row per step of suffixes
+    at most. A full group's count is then off by a sixteenth or so, which only affects how even the
+    groups are. The metric ``longest`` is the greatest length, or 0.
+    """
+    step = max(1, per_group // _COUNT_STEPS)
+
+    def count(windows: Windows) -> pa.RecordBatch:
+        words, suffixes, found = windows.symbols, np.flatnonzero(windows.valid), []
+        doc, start = windows.places(suffixes)
+        dither = dealt(sym.salted(doc.view(np.uint64), start), step)
+        for length in _prefix_lengths(windows.length):
+            codes, firsts = sym.numbered(windows.prefixes(length)[suffixes])
+            uses = (np.bincount(codes) + dither[firsts]) // step * step
+            first, uses = suffixes[firsts[uses > 0]], uses[uses > 0]
+            prefix = sym.substrings(words.data, *words.byte_ranges(first, first + length))
+            lengths = np.full(len(first), length)
+            found.append(sym.struct_array(length=lengths, prefix=prefix, uses=uses))
+        return pa.RecordBatch.from_struct_array(pa.concat_arrays(found))
+
+    counts = passages.scan(count, "length long, prefix binary, uses long")
+    counts = counts.groupBy("length", "prefix").agg(F.sum("uses").alias("uses"))
+    crowded = counts.where(F.col("uses") > _NEARLY_FULL * per_group)
+    longest = F.expr("coalesce(max(length), 0)")
+    return store(crowded.selectExpr("length", "string(prefix) AS prefix"), longest=longest)
+
+
 def grouped_leaves(passages: Passages, per_group: int) -> DataFrame:
-    """The suffixes of single-spaced passages, each in the ``group`` of its shortest rare prefix.
+    """The suffixes of single-spaced passages, each in the ``group`` of a rare prefix.
 
+    One lookup of its first word gives a suffix the length at which that word's prefixes are rare.
     A whole window that is still too frequent is a deep node with too many leaves. They are shared
     among several groups, and each of those also gets the first leaf to compare them with.
 
@@ -135,23 +169,18 @@ def grouped_leaves(passages: Passages, per_group: int) -> DataFrame:
                 "start": F.expr("start + at - 1"),
                 "before": F.expr("at > 1"),
                 "after": F.expr(f"at + {depth} <= size(words)"),
-                "prefix": F.lit(""),
-                "crowd": F.expr("struct(1L AS parts, struct(doc, start) AS first)"),
+                "prefix": F.element_at("words", F.col("at")),
+                "crowd": F.lit(None).cast(_CROWD),
             }
         )
     )
-    crowd = F.expr(f"struct(ceil(count(*) / {per_group}) AS parts, min((doc, start)) AS first)")
-    is_crowded = F.col("crowd").isNotNull()
-    for length in sorted({min(2**level, depth) for level in range(depth.bit_length() + 1)}):
-        longer = F.when(is_crowded, _words(F.col("at"), F.lit(length))).otherwise(F.col("prefix"))
-        suffixes = suffixes.withColumn("prefix", longer)
-        counts = suffixes.where(is_crowded).groupBy("prefix").agg(crowd.alias("crowd"))
-        crowded = store(counts.where("crowd.parts > 1"))
-        suffixes = suffixes.drop("crowd").join(crowded.lookup(), "prefix", "left")
-        if not crowded.rows:
-            break
-    else:
-        suffixes = _ending_at(suffixes, crowded, depth)
+    crowded = crowded_prefixes(passages, per_group)
+    suffixes = suffixes.join(_rare_lengths(crowded, depth).lookup(), "prefix", "left")
+    suffixes = suffixes.withColumn("prefix", _words(F.col("at"), F.coalesce("length", F.lit(1))))
+    is_deep = crowded.metrics["longest"] == depth
+    if is_deep and (frequent := _frequent_windows(suffixes, crowded, per_group)).rows:
+        suffixes = suffixes.drop("crowd").join(frequent.lookup(), "prefix", "left")
+        suffixes = _ending_at(suffixes, frequent, depth)
 
     parts = """if(crowd.first = (doc, start),
         sequence(0, crowd.parts - 1), array(pmod(xxhash64(doc, start), crowd.parts)))"""
@@ -256,6 +285,23 @@ def _words(first: Column, count: Column) -> Column:
     return F.concat_ws(" ", F.slice("words", first, count))
 
 
+def _prefix_lengths(depth: int) -> list[int]:
+    return sorted({min(2**level, depth) for level in range(depth.bit_length() + 1)})
+
+
+def _rare_lengths(crowded: Stored, depth: int) -> Stored:
+    """Each first word of a crowded prefix, as ``prefix``, and the ``length`` beyond its longest."""
+    roots = crowded.frame.groupBy(F.substring_index("prefix", " ", 1).alias("prefix"))
+    return store(roots.agg(F.expr(f"int(least(2 * max(length), {depth})) AS length")))
+
+
+def _frequent_windows(suffixes: DataFrame, likely: Stored, per_group: int) -> Stored:
+    """The windows with too many leaves for a group, with their ``parts`` and ``first`` leaf."""
+    crowd = F.expr(f"struct(ceil(count(*) / {per_group}) AS parts, min((doc, start)) AS first)")
+    leaves = suffixes.join(likely.lookup(), "prefix", "left_semi")
+    return store(leaves.groupBy("prefix").agg(crowd.alias("crowd")).where("crowd.parts > 1"))
+
+
 def _ending_at(suffixes: DataFrame, frequent: Stored, depth: int) -> DataFrame:
     """End repeats on both sides of each frequent window, as no group sees all its branches."""
     for side, step in (("before", -1), ("after", 1)):
